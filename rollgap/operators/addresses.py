@@ -60,11 +60,16 @@ def _street_endings(addresses: DataFrame) -> DataFrame:
     Only endings of a length that occurs there are cut. That turns the comparison of all streets with each other
     into an equi-join, however many streets share the number and postcode.
     """
-    lengths = addresses.groupBy(*_HOUSE).agg(F.expr("collect_set(length(oa_street)) AS _lengths"))
+    lengths = addresses.groupBy(*_HOUSE).agg(
+        F.expr("bit_or(shiftleft(1L, length(oa_street) % 64)) AS _lengths"),
+        F.expr("min(length(oa_street)) AS _shortest"),
+        F.expr("max(length(oa_street)) AS _longest"),
+    )
     return (
-        addresses.join(lengths.where("size(_lengths) > 1"), _HOUSE)
-        .selectExpr("*", "explode(_lengths) AS _length")
-        .where("_length < length(oa_street)")
+        addresses.join(lengths.where("_shortest < _longest"), _HOUSE)
+        .where("_shortest < length(oa_street)")
+        .selectExpr("*", "explode(sequence(_shortest, length(oa_street) - 1)) AS _length")
+        .where("getbit(_lengths, _length % 64) = 1")
         .withColumns({"longer_street": F.col("oa_street"), "oa_street": F.expr("right(oa_street, _length)")})
     )
 
@@ -75,8 +80,8 @@ def drop_shorter_streets(addresses: DataFrame) -> DataFrame:
     Sources often list ``N MAIN ST`` a second time as ``MAIN ST``. The ending is literal and may start inside a word.
     """
     keys = [*_HOUSE, "oa_street"]
-    endings = _street_endings(addresses).select(*keys).distinct()
-    return addresses.join(endings, keys, "left_anti").select(*addresses.columns)
+    shorter = _street_endings(addresses).select(*keys).join(addresses, keys, "left_semi").distinct()
+    return addresses.join(shorter, keys, "left_anti").select(*addresses.columns)
 
 
 def shorter_streets(addresses: DataFrame) -> DataFrame:

@@ -9,17 +9,17 @@ The work and the size of a cell's row grow with the number of features that over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.runtime import BROADCAST_BYTES, broadcast_if_small, checkpoint_measured
+from rollgap.runtime import BROADCAST_BYTES, broadcast_if_small, checkpoint_measured, task_count
 
 _EDGE_BYTES = 56
 _PIECE_BYTES = 120
 
-# A power of four, so that division is exact and a layer needs few grids; about one cell per four vertices.
-_CELL_SIDE = """
-    power(4, round(log(4, greatest(
+# Cells are 4^level wide, so that division is exact and a layer needs few grids; about one cell per four vertices.
+_LEVEL = """
+    int(round(log(4, greatest(
         array_max(polygon[0].x) - array_min(polygon[0].x), array_max(polygon[0].y) - array_min(polygon[0].y), 1e-6
     ) / sqrt(size(flatten(polygon)) / 4))))
 """
@@ -61,31 +61,32 @@ def ring_edges(rings: DataFrame) -> DataFrame:
 def _cover(layer: DataFrame, id_col: str, srid: int) -> DataFrame:
     """One row per grid cell that a polygon reaches, with the pieces of all polygons there."""
     geom = f"if(srid = {srid}, geom, raise_error(concat('expected a layer in SRID {srid}, not ', srid)))"
+    n_tasks = task_count(layer.sparkSession)
     rings = (
         layer.selectExpr(f"{id_col} AS id", f"posexplode({geom}) AS (part, polygon)")
-        .repartition("id", "part")
-        .selectExpr("*", f"{_CELL_SIDE} AS side")
-        .selectExpr("id", "part", "side", "explode(polygon) AS ring")
+        .repartition(n_tasks, "id", "part")
+        .selectExpr("*", f"{_LEVEL} AS level")
+        .selectExpr("id", "part", "level", "power(4, level) AS side", "explode(polygon) AS ring")
     )
     border_cells = (
         ring_edges(rings)
         .selectExpr("*", "explode(sequence(floor(x1 / side), floor(x2 / side))) AS cx")
-        .repartition("side", "cx")
+        .repartition(n_tasks, "level", "cx")
         .selectExpr("*", "floor(x2 / side) > cx AS leaves", "floor(least(y1, y2) / side) AS lowest")
         .selectExpr("*", "explode(sequence(lowest, floor(greatest(y1, y2) / side))) AS cy")
-        .groupBy("side", "cx", "id", "part", "cy")
+        .groupBy("level", "cx", "id", "part", "cy")
         .agg(
             F.expr("collect_list(struct(x1, y1, x2, y2, leaves)) AS edges"),
             F.expr("count_if(leaves AND cy = lowest) AS leaving"),
         )
     )
-    southwards = Window.partitionBy("side", "cx", "id", "part").orderBy(F.desc("cy"))
+    southwards = "OVER (PARTITION BY level, cx, id, part ORDER BY cy DESC)"
     # Below an odd number of leaving edges the column is inside the polygon, down to the next border cell.
     pieces = (
-        border_cells.withColumns({"passed": F.sum("leaving").over(southwards), "next": F.lead("cy").over(southwards)})
+        border_cells.selectExpr("*", f"sum(leaving) {southwards} AS passed", f"lead(cy) {southwards} AS next")
         .selectExpr("*", "explode(sequence(if(passed % 2 = 1, next + 1, cy), cy)) AS filled")
         .selectExpr(
-            "side",
+            "level",
             "cx",
             "filled AS cy",
             "id",
@@ -93,7 +94,7 @@ def _cover(layer: DataFrame, id_col: str, srid: int) -> DataFrame:
             "if(filled = cy, edges, array()) AS edges",
         )
     )
-    return pieces.groupBy("side", "cx", "cy").agg(
+    return pieces.groupBy("level", "cx", "cy").agg(
         F.expr("collect_list(struct(id, crossings, edges)) AS pieces"),
         F.expr(f"sum({_PIECE_BYTES} + {_EDGE_BYTES} * size(edges)) AS n_bytes"),
     )
@@ -109,23 +110,24 @@ class AreaIndex:
         self.id_col = id_col
         self._broadcast_bytes = broadcast_bytes
         self._cells, measured = checkpoint_measured(
-            _cover(layer, id_col, srid), sides=F.collect_set("side"), n_bytes=F.sum("n_bytes")
+            _cover(layer, id_col, srid), levels=F.collect_set("level"), n_bytes=F.sum("n_bytes")
         )
-        self._sides = sorted(measured["sides"]) or [1.0]
+        self._levels = sorted(measured["levels"]) or [0]
         self._n_bytes = measured["n_bytes"] or 0
 
     def lookup(self, points: DataFrame, x: str, y: str, *, include_border: bool, output: str = "areas") -> DataFrame:
         """Add the ids of the features that hold each point, as an array. Works on streams too."""
         found = points
-        for number, side in enumerate(self._sides):
-            cells = self._cells.where(f"side = {side!r}D").selectExpr("cx _cx", "cy _cy", f"pieces _pieces{number}")
+        for number, level in enumerate(self._levels):
+            side = 4.0**level
+            cells = self._cells.where(f"level = {level}").selectExpr("cx _cx", "cy _cy", f"pieces _pieces{number}")
             # NaN and infinity would otherwise be floored into a real cell.
             in_cell = F.expr(
                 f"_cx = floor({x} / {side!r}D) AND _cy = floor({y} / {side!r}D) AND abs({x}) + abs({y}) < 1e15"
             )
             cells = broadcast_if_small(cells, self._n_bytes, self._broadcast_bytes)
             found = found.join(cells, in_cell, "left").drop("_cx", "_cy")
-        pieces = " || ".join(f"coalesce(_pieces{number}, array())" for number in range(len(self._sides)))
+        pieces = " || ".join(f"coalesce(_pieces{number}, array())" for number in range(len(self._levels)))
         holders = _HOLDERS.format(pieces=pieces, x=x, y=y, include_border=include_border)
         return found.select(*points.columns, F.expr(holders).alias(output))
 

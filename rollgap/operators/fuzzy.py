@@ -9,7 +9,7 @@ import heapq
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ BUNDLE_SIZE = 1500
 
 _FEW_PAIRS = 48
 _SCORED = "array<struct<text:string,candidate:string,rank_score:double,score:double>>"
+_PAIR = pa.struct({"text": pa.string(), "candidate": pa.string(), "rank_score": pa.float64(), "score": pa.float64()})
 
 
 def _bundles(texts: DataFrame, candidates: DataFrame, block: Sequence[str], size: int) -> DataFrame:
@@ -52,7 +53,7 @@ def _prospects(texts: Sequence[str], candidates: Sequence[str], cutoff: float) -
         yield ((ceilings[place], candidates[place]) for place in hopeful[np.argsort(-ceilings[hopeful])])
 
 
-def _score_bundle(texts: Sequence[str], candidates: Sequence[str], cutoff: float, top: int | None) -> list[dict]:
+def _score_bundle(texts: Sequence[str], candidates: Sequence[str], cutoff: float, top: int | None) -> list[tuple]:
     scored = []
     for text, prospects in zip(texts, _prospects(texts, candidates, cutoff)):
         best, needed = [], cutoff
@@ -62,10 +63,7 @@ def _score_bundle(texts: Sequence[str], candidates: Sequence[str], cutoff: float
             if (rank_score := ratio(candidate, text)) >= needed:
                 (heapq.heappushpop if len(best) == top else heapq.heappush)(best, (rank_score, candidate))
                 needed = best[0][0] if len(best) == top else cutoff
-        scored += (
-            {"text": text, "candidate": candidate, "rank_score": rank_score, "score": ratio(text, candidate)}
-            for rank_score, candidate in best
-        )
+        scored += ((text, candidate, rank_score, ratio(text, candidate)) for rank_score, candidate in best)
     return scored
 
 
@@ -84,9 +82,10 @@ def similar_pairs(
     among a text's ``top`` best by (rank score, candidate) may be left out; the caller makes the final choice.
     """
 
-    @F.pandas_udf(_SCORED)
-    def score_bundles(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([_score_bundle(*bundle, cutoff, top) for bundle in zip(left, right)], dtype=object)
+    @F.arrow_udf(_SCORED)
+    def score_bundles(left: pa.Array, right: pa.Array) -> pa.Array:
+        scored = [_score_bundle(*bundle, cutoff, top) for bundle in zip(left.to_pylist(), right.to_pylist())]
+        return pa.array(scored, pa.list_(_PAIR))
 
     bundles = _bundles(texts, candidates, block, bundle_size)
     return bundles.select(*block, "n_candidates", F.inline(score_bundles("texts", "candidates")))

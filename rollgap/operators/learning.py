@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.ordering import with_row_index
-from rollgap.runtime import checkpoint, concurrently, materialize, union_all
+from rollgap.runtime import checkpoint, concurrently, materialize, scratch_dir, union_all
 
 N_FOLDS = 5
 
@@ -47,7 +47,10 @@ def cross_validate(rows: DataFrame, label: str, penalty: float) -> tuple[DataFra
 
     def fit(held_out: int) -> LogisticRegressionModel:
         estimator = LogisticRegression(regParam=penalty, standardization=False, weightCol="count", maxIter=60, tol=1e-5)
-        return estimator.fit(training.where(F.col("fold") != held_out))
+        # A fresh model's training summary holds the session, which Spark 4.1 cannot always send to a task.
+        path = scratch_dir(spark, "model")
+        estimator.fit(training.where(F.col("fold") != held_out)).save(path)
+        return LogisticRegressionModel.load(path)
 
     *fold_models, model = concurrently(spark, *(partial(fit, fold) for fold in range(N_FOLDS + 1)))
     scored = (with_probability(rows.where(F.col("fold") == fold), fitted) for fold, fitted in enumerate(fold_models))

@@ -18,10 +18,14 @@ ANSWER = [*STATUSES, "ss_lon", "ss_lat"]
 Provider = Callable[[DataFrame], DataFrame]
 
 
-def directory_provider(directory: DataFrame) -> Provider:
-    """A provider that answers from a postal directory, with each request's best candidate."""
-    best = first_per_key(directory, REQUEST, ["candidate_index", "entry_id"]).select(*REQUEST, *ANSWER)
-    return lambda requests: best
+def best_candidates(directory: DataFrame) -> DataFrame:
+    """The answer to each request of a postal directory: its best candidate, and of equal ones the first entered."""
+    return first_per_key(directory, REQUEST, ["candidate_index", "entry_id"]).select(*REQUEST, *ANSWER)
+
+
+def table_provider(answers: DataFrame) -> Provider:
+    """A provider whose answers are all known beforehand, one row per request."""
+    return lambda requests: answers
 
 
 def look_up(rows: DataFrame, key: str, provider: Provider) -> DataFrame:

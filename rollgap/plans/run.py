@@ -15,9 +15,10 @@ from rollgap.operators.addresses import ADDRESS_COLUMNS
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.geometry import reproject, with_metres, with_points
-from rollgap.operators.lookups import Provider, directory_provider
+from rollgap.operators.lookups import Provider, best_candidates, table_provider
 from rollgap.operators.voters import VOTER_ADDRESS
 from rollgap.plans.stages import Stages, stage
+from rollgap.runtime import spread
 from rollgap.sources.geo_tables import declare_geometry
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.service import ServiceProvider
@@ -104,7 +105,7 @@ class Run(Stages):
     @stage
     def raw_addresses(self) -> DataFrame:
         """The address rows as loaded."""
-        return self.inputs.addresses()
+        return spread(self.inputs.addresses())
 
     @stage
     def valid_addresses(self) -> DataFrame:
@@ -186,12 +187,17 @@ class Run(Stages):
 
     # Lookups
 
+    @stage(reused=True)
+    def postal_answers(self) -> DataFrame:
+        """The postal directory's answer to each request."""
+        return best_candidates(self.inputs.table("postal_directory"))
+
     @stage
     def provider(self) -> Provider:
         """Answers requests: the live service if there is one, else the postal directory."""
         if self.settings.service is not None:
             return ServiceProvider(self.settings.service, self.warehouse)
-        return directory_provider(self.inputs.table("postal_directory"))
+        return table_provider(self.postal_answers)
 
     @stage
     def validation_cache(self) -> LookupCache:

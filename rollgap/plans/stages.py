@@ -63,7 +63,8 @@ class Stages:
 
     def need(self, *names: str) -> list[Any]:
         """The named stages, built side by side."""
-        return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
+        concurrently(self.spark, *(partial(getattr, self, name) for name in names if name not in self._values))
+        return [self._values[name] for name in names]
 
     def counts(self, *names: str) -> dict[str, int]:
         """The number of rows in each of the named stages."""

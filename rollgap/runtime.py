@@ -112,5 +112,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail does not leave executors idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        others = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions[1:]]
+        return [action() for action in actions[:1]] + [future.result() for future in others]

@@ -81,7 +81,7 @@ def _hits(
         touching = materialize(touching.selectExpr(*columns, "cx", "cy", "weight", decided).hint("rebalance"))
         hits.append(touching.where("decided").select(*columns, "weight"))
 
-        probes = touching.where("NOT decided")
+        probes = touching.where("NOT decided").drop("weight", "decided")
         if one_per:
             probes = probes.join(hits[-1].select(*one_per).distinct(), list(one_per), "left_anti")
         for axis in ("cx", "cy"):

@@ -37,12 +37,12 @@ def heat_map_overlay(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def projected_heat_map(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 100, smoothing: float = 1.3
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 100, sigma: float = 1.3
 ) -> DataFrame:
     """A coarse, complete heat map of the eligible homes on the state grid, scaled from 0 to 1 for a figure."""
     homes = Run(spark, data_dir, settings).eligible_homes
     grid = density.grid_over(homes, "x", "y", size, size)
-    cells = density.heat_map(homes, "x", "y", grid, smoothing)
+    cells = density.heat_map(homes, "x", "y", grid, sigma)
     return density.with_scaled(materialize(cells if homes.isEmpty() else density.all_cells(cells, grid)))
 
 

@@ -1,15 +1,7 @@
-WITH grid AS ({projected_points degree_points=boundary_degrees}), edges AS (
-    SELECT * FROM boundary_vertices WHERE layer = 'precinct'
-    UNION ALL
-    SELECT v.* REPLACE (p.x AS x1, p.y AS y1, q.x AS x2, q.y AS y2)
-    FROM boundary_vertices v
-    JOIN grid p ON p.lon = x1 AND p.lat = y1
-    LEFT JOIN grid q ON q.lon = x2 AND q.lat = y2
-    WHERE layer != 'precinct'
-), rings AS (
+WITH rings AS (
     SELECT layer, feature_id, polygon_no, ring_no, min(x1) AS west, min(y1) AS south, max(x1) AS east, max(y1) AS north,
            abs(fsum((x2 - x1) * (y1 + y2))) / 2 AS area, sum(sqrt((x2 - x1) ^ 2 + (y2 - y1) ^ 2)) AS border
-    FROM edges GROUP BY ALL
+    FROM grid_edges GROUP BY ALL
 )
 SELECT layer, feature_id, min(west) AS min_x, min(south) AS min_y, max(east) AS max_x, max(north) AS max_y,
        sum(if(ring_no = 1, area, -area)) AS area_m2, sum(border) AS border_m

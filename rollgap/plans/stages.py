@@ -101,12 +101,12 @@ class Stages:
             return self._values[name]
 
     def _choose_tag(self) -> str:
-        """The last run's tag if it is to be resumed and would give the same tables, else a new one."""
+        """A new tag or, to resume, that of the last run with the same inputs and parameters."""
         decisive = replace(self.settings, out_dir=None, resume=False, heat_map=True)
         fingerprint = hashlib.sha256(repr((decisive, self.inputs.stamps())).encode()).hexdigest()[:12]
-        last = self.warehouse.latest("runs")
-        if self.settings.resume and last is not None and last.tag.startswith(fingerprint):
-            return last.tag
+        alike = [run.tag for run in self.warehouse.versions("runs") if run.tag.startswith(fingerprint)]
+        if self.settings.resume and alike:
+            return alike[-1]
         tag = f"{fingerprint}-{uuid.uuid4().hex[:8]}"
         self.warehouse.publish_json("runs", {"data_dir": self.inputs.folder.path, "settings": repr(decisive)}, tag=tag)
         return tag

@@ -15,7 +15,7 @@ class Settings:
 
     Attributes:
         out_dir: Folder for stored tables and lookup caches. By default a new one under ``spark.checkpoint.dir``.
-        resume: Reuse the tables of the last run in ``out_dir``, if its inputs and parameters were the same.
+        resume: Reuse the tables in ``out_dir`` from the last run with the same inputs and parameters.
         address_files: Folder of CSV files to read in place of the ``address_points`` table.
         voter_files: Folder of tab-separated files to read in place of the ``voter_records`` table.
         service: A live address service to ask in place of the ``postal_directory`` table.

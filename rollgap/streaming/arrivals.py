@@ -39,11 +39,20 @@ class Inbox:
 
         Progress and state are kept in the warehouse. Writes under the tag take effect exactly once.
         """
+
+        def handle(batch: DataFrame, number: int) -> None:
+            # Computing the batch is what advances the state, so it must happen even if a replay stores nothing.
+            try:
+                batch.persist().write.format("noop").mode("append").save()
+                store(batch, f"batch-{number}")
+            finally:
+                batch.unpersist()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.folder.path}/checkpoints/{name}")
-            .foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
+            .foreachBatch(handle)
             .trigger(**trigger)
             .start()
         )

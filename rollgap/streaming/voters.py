@@ -53,10 +53,8 @@ def stream_voter_matching(spark: SparkSession, data_dir: str, inbox: Inbox, sett
     )
 
     def store(batch: DataFrame, tag: str) -> None:
-        batch.persist()
         for name, condition in tables.items():
             warehouse.append(name, batch.where(condition), tag=tag)
-        batch.unpersist()
 
     wait_for(inbox.start(matched, warehouse, "voter_matching", store))
     found, queued = (warehouse.read(name, matched.schema) for name in tables)

@@ -1,14 +1,17 @@
 """Ratcliff-Obershelp similarity of address keys. Spark has no built-in for it, so it runs in Arrow batches."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_BITS = 64
-_MATRIX_CELLS = 1 << 15
+_WORD_BITS = 31
+_FULL_WORD = (1 << _WORD_BITS) - 1
+_MATRIX_CELLS = 30_000
 
 
 def ratio(a: str, b: str) -> float:
@@ -35,33 +38,52 @@ def ratio(a: str, b: str) -> float:
     return 2 * matched / (len(a) + len(b))
 
 
-def ratio_ceilings(rows: Sequence[str], columns: Sequence[str]) -> np.ndarray:
-    """A matrix of values that ``ratio`` cannot exceed in either direction, at a hundredth of its cost.
+def _common_subsequences(rows: list[str], columns: list[str], n_words: int) -> np.ndarray:
+    """The length of the longest common subsequence of each row and column, bit-parallel (Hyyrö, 2004).
 
-    Matched characters form a common subsequence, and the longest one is counted bit-parallel (Hyyrö, 2004).
-    Characters that do not fit the machine word are all assumed to match.
+    Each row fits ``n_words`` words of one bit per character; a word's top bit takes the carry.
     """
     alphabet = {char: code for code, char in enumerate(set().union(*rows), start=1)}
-    places = np.zeros((len(alphabet) + 1, len(rows)), np.uint64)
-    for number, text in enumerate(rows):
-        codes = [alphabet[char] for char in text[:_WORD_BITS]]
-        np.bitwise_or.at(places[:, number], codes, np.uint64(1) << np.arange(len(codes), dtype=np.uint64))
-
-    row_lengths = np.array([len(text) for text in rows])
-    column_lengths = np.array([len(text) for text in columns])
-    common = np.zeros((len(columns), len(rows)), np.int64)
-    for batch in np.array_split(np.argsort(column_lengths), min(len(columns), 1 + common.size // _MATRIX_CELLS)):
-        letters = np.zeros((column_lengths[batch[-1]], len(batch)), np.intp)
-        for slot, column in enumerate(batch):
-            letters[: column_lengths[column], slot] = [alphabet.get(char, 0) for char in columns[column]]
-        unmatched = ~np.zeros((len(batch), len(rows)), np.uint64)
-        for letter in letters:
-            hits = unmatched & places[letter]
-            unmatched = (unmatched + hits) | (unmatched - hits)
-        common[batch] = np.bitwise_count(~unmatched)
-    common = np.minimum(common + np.maximum(row_lengths - _WORD_BITS, 0), column_lengths[:, None])
-    total = row_lengths + column_lengths[:, None]
-    return np.where(total > 0, 2 * common / np.maximum(total, 1), 1.0).T
+    places = np.zeros((n_words, len(alphabet) + 1, len(rows)), np.uint32)
+    for place, chars in enumerate(zip_longest(*rows)):
+        word, bit = divmod(place, _WORD_BITS)
+        places[word, [alphabet.get(char, 0) for char in chars], np.arange(len(rows))] |= 1 << bit
+    places[:, 0] = 0
+
+    lengths = np.empty((len(columns), len(rows)), np.int32)
+    by_length = np.argsort([len(text) for text in columns])
+    for batch in np.array_split(by_length, min(len(columns), 1 + lengths.size // _MATRIX_CELLS)):
+        unmatched = np.full((n_words, len(batch), len(rows)), _FULL_WORD, np.uint32)
+        for chars in zip_longest(*(columns[column] for column in batch)):
+            codes, total = [alphabet.get(char, 0) for char in chars], None
+            for word, word_places in zip(unmatched, places):
+                hits = word & word_places.take(codes, axis=0)
+                total = word + hits if total is None else word + hits + (total >> _WORD_BITS)
+                word ^= hits
+                word |= total
+                word &= _FULL_WORD
+        lengths[batch] = n_words * _WORD_BITS - np.bitwise_count(unmatched).sum(axis=0)
+    return lengths.T
+
+
+def ratio_ceilings(rows: Sequence[str], columns: Sequence[str]) -> np.ndarray:
+    """A matrix of values that ``ratio`` cannot exceed in either direction, at well under a hundredth of its cost.
+
+    The characters that ``ratio`` matches form a common subsequence, so the longest one bounds them. A start and an
+    end that all texts share, such as house number and ZIP, belong to it without being compared.
+    """
+    texts = [*rows, *columns]
+    head = len(commonprefix(texts))
+    tail = len(commonprefix([text[head:][::-1] for text in texts]))
+    middles = [text[head : len(text) - tail] for text in texts]
+    n_words = np.array([1 << (len(text) // _WORD_BITS).bit_length() for text in middles[: len(rows)]])
+
+    common = np.full((len(rows), len(columns)), head + tail, np.int32)
+    for size in np.unique(n_words).tolist():
+        alike = np.flatnonzero(n_words == size)
+        common[alike] += _common_subsequences([middles[row] for row in alike], middles[len(rows) :], size)
+    total = np.add.outer([len(text) for text in rows], [len(text) for text in columns])
+    return np.divide(2 * common, total, out=np.ones(total.shape), where=total > 0)
 
 
 def similarity(a: Column | str, b: Column | str) -> Column:

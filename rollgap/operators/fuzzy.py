@@ -7,6 +7,7 @@ could win is skipped.
 
 import heapq
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,22 +43,23 @@ def _bundles(texts: DataFrame, candidates: DataFrame, block: Sequence[str], size
     )
 
 
-def _prospects(texts: Sequence[str], candidates: Sequence[str], cutoff: float) -> Iterator[Iterator[tuple[float, str]]]:
-    """For each text, the candidates that might reach the cutoff, as (ceiling, candidate) by falling ceiling."""
-    if len(texts) * len(candidates) <= _FEW_PAIRS:
-        for _ in texts:
-            yield ((1.0, candidate) for candidate in candidates)
-        return
-    for ceilings in ratio_ceilings(texts, candidates):
-        hopeful = np.flatnonzero(ceilings >= cutoff)
-        yield ((ceilings[place], candidates[place]) for place in hopeful[np.argsort(-ceilings[hopeful])])
+def _by_falling_ceiling(ceilings: np.ndarray, candidates: Sequence[str]) -> Iterator[tuple[float, str]]:
+    # Few are ever taken, so picking them one by one is cheaper than sorting.
+    for _ in candidates:
+        place = ceilings.argmax()
+        yield ceilings[place], candidates[place]
+        ceilings[place] = -1
 
 
 def _score_bundle(texts: Sequence[str], candidates: Sequence[str], cutoff: float, top: int | None) -> list[tuple]:
+    if len(texts) * len(candidates) <= _FEW_PAIRS:
+        prospects = repeat([(1.0, candidate) for candidate in candidates])
+    else:
+        prospects = (_by_falling_ceiling(ceilings, candidates) for ceilings in ratio_ceilings(texts, candidates))
     scored = []
-    for text, prospects in zip(texts, _prospects(texts, candidates, cutoff)):
+    for text, hopeful in zip(texts, prospects):
         best, needed = [], cutoff
-        for ceiling, candidate in prospects:
+        for ceiling, candidate in hopeful:
             if ceiling < needed:
                 break
             if (rank_score := ratio(candidate, text)) >= needed:

@@ -23,6 +23,7 @@ from rollgap.plans import (
     matching,
     models,
     points,
+    raw_files,
     voters,
 )
 from rollgap.runtime import build_session
@@ -34,6 +35,7 @@ from rollgap.streaming import voters as voter_streams
 from rollgap.streaming.arrivals import Inbox
 
 _MODULES = (
+    raw_files,
     all_stages,
     boundaries,
     voters,

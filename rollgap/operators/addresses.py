@@ -12,6 +12,8 @@ from rollgap.functions.keys import DEFAULT_RULES, RuleSet, address_key
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.geometry import with_points
 from rollgap.operators.ordering import first_per_key
+from rollgap.operators.skew import skew_join
+from rollgap.runtime import checkpoint_counted
 
 # What the linkage needs to know about an address.
 ADDRESS_COLUMNS = ["row_id", "oa_street_address", "oa_number", "oa_street", "oa_postcode", "oa_lon", "oa_lat"]
@@ -66,7 +68,7 @@ def _street_endings(addresses: DataFrame) -> DataFrame:
         F.expr("max(length(oa_street)) AS _longest"),
     )
     return (
-        addresses.join(lengths.where("_shortest < _longest"), _HOUSE)
+        skew_join(addresses, lengths.where("_shortest < _longest"), _HOUSE)
         .where("_shortest < length(oa_street)")
         .selectExpr("*", "explode(sequence(_shortest, length(oa_street) - 1)) AS _length")
         .where("getbit(_lengths, _length % 64) = 1")
@@ -74,14 +76,32 @@ def _street_endings(addresses: DataFrame) -> DataFrame:
     )
 
 
-def drop_shorter_streets(addresses: DataFrame) -> DataFrame:
+def _longest_by_sorting(addresses: DataFrame) -> DataFrame:
+    """Spelled backwards, a street that ends another is the start of the next different one in order."""
+    house = ", ".join(_HOUSE)
+    in_order = f"OVER (PARTITION BY _hash, {house} ORDER BY _backwards)"
+    return (
+        addresses.selectExpr("*", f"xxhash64({house}) AS _hash", "reverse(oa_street) AS _backwards")
+        .selectExpr("*", f"lead(_backwards, 1, '') {in_order} AS _next")
+        .selectExpr("*", f"max(_next) {in_order} AS _next_different")
+        .where("_next_different = _backwards OR NOT startswith(_next_different, _backwards)")
+        .select(*addresses.columns)
+    )
+
+
+def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = 1000) -> DataFrame:
     """Drop a row whose street is the ending of another's at the same number and postcode.
 
     Sources often list ``N MAIN ST`` a second time as ``MAIN ST``. The ending is literal and may start inside a word.
+    Up to ``sorted_rows`` streets of one number and postcode are sorted in one task; more are joined on their endings.
     """
+    crowded, n_crowded = checkpoint_counted(addresses.groupBy(*_HOUSE).count().where(F.col("count") > sorted_rows))
+    if not n_crowded:
+        return _longest_by_sorting(addresses)
+    few, many = (skew_join(addresses, crowded, _HOUSE, how) for how in ("left_anti", "left_semi"))
     keys = [*_HOUSE, "oa_street"]
-    shorter = _street_endings(addresses).select(*keys).join(addresses, keys, "left_semi").distinct()
-    return addresses.join(shorter, keys, "left_anti").select(*addresses.columns)
+    longest = many.join(_street_endings(many).select(*keys).distinct(), keys, "left_anti")
+    return _longest_by_sorting(few).unionByName(longest).select(*addresses.columns)
 
 
 def shorter_streets(addresses: DataFrame) -> DataFrame:

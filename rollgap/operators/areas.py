@@ -17,29 +17,38 @@ from rollgap.runtime import BROADCAST_BYTES, broadcast_if_small, checkpoint_meas
 _EDGE_BYTES = 56
 _PIECE_BYTES = 120
 
-# Cells are 4^level wide, so that division is exact and a layer needs few grids; about one cell per four vertices.
+# Cells are 4^level wide, so that division is exact and a layer needs few grids.
 _LEVEL = """
     int(round(log(4, greatest(
         array_max(polygon[0].x) - array_min(polygon[0].x), array_max(polygon[0].y) - array_min(polygon[0].y), 1e-6
-    ) / sqrt(size(flatten(polygon)) / 4))))
+    ) / sqrt(size(flatten(polygon)) * {cells_per_vertex}))))
 """
 
 # Counts the edges that a ray from the point to the east crosses; the count is null on an edge. Edges east of the
 # cell form chains, and a chain is crossed an odd number of times if just one of its ends lies north of the point.
-# Those ends belong to the edges that leave the cell's column: in the cell itself, or north of it in `crossings`.
+# Those ends belong to the edges that leave the cell's column: here (`exit_y`) or further north (`crossings`).
 _HOLDERS = """
     array_distinct(filter({pieces}, piece -> coalesce(
-        aggregate(piece.edges, piece.crossings, (n, e) -> n + int(e.leaves AND e.y2 > {y}) + CASE
-            WHEN {x} > e.x2 OR {y} < least(e.y1, e.y2) OR {y} > greatest(e.y1, e.y2) THEN 0
-            WHEN {x} < e.x1 THEN int((e.y1 > {y}) != (e.y2 > {y}))
-            WHEN (e.x2 - e.x1) * ({y} - e.y1) = (e.y2 - e.y1) * ({x} - e.x1) THEN NULL
-            ELSE int((e.y1 > {y}) != (e.y2 > {y})
-                AND ((e.x2 - e.x1) * ({y} - e.y1) > (e.y2 - e.y1) * ({x} - e.x1)) = (e.y2 > e.y1))
+        aggregate(piece.edges, piece.crossings, (n, e) -> CASE
+            WHEN {y} > e.north THEN n
+            WHEN {y} < e.south THEN if(e.exit_y > {y}, n + 1, n)
+            ELSE if(e.exit_y > {y}, n + 1, n) + CASE
+                WHEN (e.north_x - e.south_x) * ({y} - e.south) > (e.north - e.south) * ({x} - e.south_x)
+                    THEN if({y} < e.north, 1, 0)
+                WHEN (e.north_x - e.south_x) * ({y} - e.south) < (e.north - e.south) * ({x} - e.south_x)
+                    OR ({x} - e.south_x) * ({x} - e.north_x) > 0 THEN 0
+            END
         END) % 2 = 1,
         {include_border}
     )).id)
 """
 
+_EDGE = """struct(
+    least(y1, y2) AS south, if(y1 <= y2, x1, x2) AS south_x,
+    greatest(y1, y2) AS north, if(y1 <= y2, x2, x1) AS north_x,
+    if(leaves, y2, NULL) AS exit_y
+)"""
+
 
 def ring_edges(rings: DataFrame) -> DataFrame:
     """Replace a ``ring`` column by one row per edge, from its western end (x1, y1) to its eastern (x2, y2).
@@ -58,14 +67,14 @@ def ring_edges(rings: DataFrame) -> DataFrame:
     )
 
 
-def _cover(layer: DataFrame, id_col: str, srid: int) -> DataFrame:
+def _cover(layer: DataFrame, id_col: str, srid: int, cells_per_vertex: float) -> DataFrame:
     """One row per grid cell that a polygon reaches, with the pieces of all polygons there."""
     geom = f"if(srid = {srid}, geom, raise_error(concat('expected a layer in SRID {srid}, not ', srid)))"
     n_tasks = task_count(layer.sparkSession)
     rings = (
         layer.selectExpr(f"{id_col} AS id", f"posexplode({geom}) AS (part, polygon)")
         .repartition(n_tasks, "id", "part")
-        .selectExpr("*", f"{_LEVEL} AS level")
+        .selectExpr("*", f"{_LEVEL.format(cells_per_vertex=cells_per_vertex)} AS level")
         .selectExpr("id", "part", "level", "power(4, level) AS side", "explode(polygon) AS ring")
     )
     border_cells = (
@@ -76,7 +85,7 @@ def _cover(layer: DataFrame, id_col: str, srid: int) -> DataFrame:
         .selectExpr("*", "explode(sequence(lowest, floor(greatest(y1, y2) / side))) AS cy")
         .groupBy("level", "cx", "id", "part", "cy")
         .agg(
-            F.expr("collect_list(struct(x1, y1, x2, y2, leaves)) AS edges"),
+            F.expr(f"collect_list({_EDGE}) AS edges"),
             F.expr("count_if(leaves AND cy = lowest) AS leaving"),
         )
     )
@@ -103,14 +112,22 @@ def _cover(layer: DataFrame, id_col: str, srid: int) -> DataFrame:
 class AreaIndex:
     """A polygon layer (``geom``, ``srid`` and a unique id), cut into cells once for any number of lookups.
 
-    The cells are broadcast if their measured size allows it, and then a lookup shuffles nothing.
+    The cells are broadcast if their measured size allows it, and then a lookup shuffles nothing. More
+    ``cells_per_vertex`` make the index larger and each lookup cheaper.
     """
 
-    def __init__(self, layer: DataFrame, id_col: str, srid: int, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(
+        self,
+        layer: DataFrame,
+        id_col: str,
+        srid: int,
+        broadcast_bytes: int = BROADCAST_BYTES,
+        cells_per_vertex: float = 0.25,
+    ):
         self.id_col = id_col
         self._broadcast_bytes = broadcast_bytes
         self._cells, measured = checkpoint_measured(
-            _cover(layer, id_col, srid), levels=F.collect_set("level"), n_bytes=F.sum("n_bytes")
+            _cover(layer, id_col, srid, cells_per_vertex), levels=F.collect_set("level"), n_bytes=F.sum("n_bytes")
         )
         self._levels = sorted(measured["levels"]) or [0]
         self._n_bytes = measured["n_bytes"] or 0

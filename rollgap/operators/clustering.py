@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollgap.operators.components import connected_components, relabel
 from rollgap.operators.dendrogram import single_linkage
 from rollgap.operators.nearest import distinct_sites, with_site_cores
+from rollgap.operators.skew import skew_join
 from rollgap.operators.spanning_tree import site_tree
 from rollgap.operators.tile_search import TILE_SITES
 from rollgap.runtime import TASK_ROWS, checkpoint, checkpoint_measured, materialize, union_all
@@ -35,7 +36,7 @@ def _condense(nodes: DataFrame, min_size: int, n_nodes: int, task_rows: int) ->
     ties = large.where("level = parent_level").selectExpr("node AS src", "parent AS dst")
     pieces = relabel(large.where("level < parent_level"), connected_components(ties, n_nodes, task_rows), "parent")
     splits = pieces.groupBy("parent").count().where("count > 1")
-    births = materialize(pieces.join(splits, "parent", "left_semi").select("node", "parent", "size"))
+    births = materialize(skew_join(pieces, splits, ["parent"], "left_semi").select("node", "parent", "size"))
 
     continuing = nodes.join(births, "node", "left_anti").selectExpr("node AS src", "parent AS dst")
     members = connected_components(continuing, n_nodes, task_rows)
@@ -146,7 +147,7 @@ def cluster_points(
     members, clusters = _condense(nodes, min_cluster_size, 2 * size["n_sites"], task_rows)
 
     in_clusters = relabel(sites.selectExpr("x", "y", "lowest_id", "id AS cluster"), members, "cluster")
-    chosen = materialize(in_clusters.join(_choose(clusters, size["n_points"], task_rows), "cluster"))
+    chosen = materialize(skew_join(in_clusters, _choose(clusters, size["n_points"], task_rows), ["cluster"]))
     names = chosen.groupBy("winner").agg(F.min("lowest_id").alias("hdb_labels"))
-    labels = chosen.join(names, "winner").selectExpr(f"x AS {x}", f"y AS {y}", "hdb_labels")
+    labels = skew_join(chosen, names, ["winner"]).selectExpr(f"x AS {x}", f"y AS {y}", "hdb_labels")
     return points.join(labels, [x, y], "left").fillna(NOISE, ["hdb_labels"]).select(*points.columns, "hdb_labels")

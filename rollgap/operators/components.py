@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollgap.operators.skew import skew_join
 from rollgap.runtime import TASK_ROWS, checkpoint, checkpoint_counted
 
 _LABELS = "node long, component long"
@@ -58,7 +59,7 @@ def relabel(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     result = df
     for name in columns:
         known = labels.selectExpr(f"node AS {name}", "component AS _label")
-        result = result.join(known, name, "left").withColumn(name, F.coalesce("_label", name)).drop("_label")
+        result = skew_join(result, known, [name], "left").withColumn(name, F.coalesce("_label", name)).drop("_label")
     return result.select(*df.columns)
 
 
@@ -70,7 +71,7 @@ def connected_components(edges: DataFrame, at_most: int | None = None, task_rows
     Mirrokni and Włodarczyk, 2018), and the edges of a hub simply fill several ranges. ``at_most`` is a known bound
     on the number of edges, which can save counting them.
     """
-    edges = edges.select("src", "dst").where("src != dst")
+    edges = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").where("src != dst")
     n_edges = at_most
     if n_edges is None or n_edges > task_rows:
         edges, n_edges = checkpoint_counted(edges)
@@ -91,4 +92,4 @@ def connected_components(edges: DataFrame, at_most: int | None = None, task_rows
     for earlier in reversed(merges):
         labels = checkpoint(relabel(earlier, labels, "component"))
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return checkpoint(labels.join(lowest, "component").selectExpr("node", "lowest AS component"))
+    return checkpoint(skew_join(labels, lowest, ["component"]).selectExpr("node", "lowest AS component"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.components import connected_components
+from rollgap.operators.skew import skew_join
 from rollgap.operators.spanning_tree import find_root
 from rollgap.runtime import TASK_ROWS, checkpoint
 
@@ -39,7 +40,7 @@ def _after(early: DataFrame, late: DataFrame, task_rows: int) -> DataFrame:
     pieces = uses.groupBy("node", "size").agg(F.min("merge").alias("merge"), F.max("merge_level").alias("level"))
     top = F.expr("struct(min(merge) AS node, sum(size) AS size, max(level) AS level) AS top")
     tops = pieces.join(labels, "node").groupBy("component").agg(top)
-    moved = checkpoint(labels.join(tops, "component").selectExpr("node AS piece", "top"))
+    moved = checkpoint(skew_join(labels, tops, ["component"]).selectExpr("node AS piece", "top"))
     for end in _ENDS:
         found = late.join(moved, F.expr(f"{end}.node = piece"), "left")
         late = found.withColumn(end, F.coalesce("top", end)).drop("piece", "top")

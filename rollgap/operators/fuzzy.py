@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.functions.similarity import ratio, ratio_ceilings
+from rollgap.operators.skew import skew_join
 from rollgap.runtime import task_count, union_all
 
 BUNDLE_SIZE = 1500
@@ -34,7 +35,7 @@ def _bundles(texts: DataFrame, candidates: DataFrame, block: Sequence[str], size
     both = union_all([texts.select(*block, "text"), candidates.select(*block, "candidate")])
     sizes = both.groupBy(*block).agg(F.count("text").alias("n_texts"), F.count("candidate").alias("n_candidates"))
     return (
-        both.join(sizes.where("n_texts > 0 AND n_candidates > 0"), list(block))
+        skew_join(both, sizes.where("n_texts > 0 AND n_candidates > 0"), block)
         .selectExpr("*", f"{bundle_numbers('text')} AS _i")
         .selectExpr("*", f"{bundle_numbers('candidate')} AS _j")
         .repartition(task_count(texts.sparkSession), *block, "_i", "_j")

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.ordering import with_row_index
+from rollgap.operators.skew import skew_join
 from rollgap.runtime import checkpoint, concurrently, materialize, scratch_dir, union_all
 
 N_FOLDS = 5
@@ -66,8 +67,8 @@ def with_out_of_fold_share(rows: DataFrame, label: str, key: str, output: str) -
         return others.groupBy(*keys, F.col("other").alias("fold")).agg(F.expr("try_divide(sum(n_true), sum(n)) AS share"))
 
     by_key, overall = outside_folds(key), outside_folds().withColumnRenamed("share", "overall")
-    share: Column = F.coalesce("share", "overall", F.lit(0.5))
-    return rows.join(by_key, [key, "fold"], "left").join(overall, "fold", "left").select(*rows.columns, share.alias(output))
+    found = skew_join(rows, by_key, [key, "fold"], "left").join(overall, "fold", "left")
+    return found.select(*rows.columns, F.coalesce("share", "overall", F.lit(0.5)).alias(output))
 
 
 def area_under_curve(rows: DataFrame, label: str, score: str) -> float | None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollgap.functions.keys import DEFAULT_RULES, RuleSet, voter_key
 from rollgap.operators.fuzzy import similar_pairs
 from rollgap.operators.ordering import first_per_key, last_per_key, top_per_key
+from rollgap.operators.skew import skew_join
 from rollgap.operators.voters import VOTER_ADDRESS
 from rollgap.runtime import union_all
 
@@ -128,7 +129,7 @@ def with_miss_reason(voters: DataFrame, searched: DataFrame, known: DataFrame) -
     }
     informed = voters
     for flag, values in facts.items():
-        informed = informed.join(values.distinct().withColumn(flag, F.lit(True)), values.columns, "left")
+        informed = skew_join(informed, values.distinct().withColumn(flag, F.lit(True)), values.columns, "left")
     reason = """CASE
         WHEN '' IN (vf_streetno, vf_streetname, vf_zip5) THEN 'incomplete'
         WHEN _known THEN 'outside_districts'

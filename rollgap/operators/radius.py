@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.components import connected_components, relabel
+from rollgap.operators.skew import skew_join
 from rollgap.runtime import checkpoint, checkpoint_counted, materialize, union_all
 
 CELL_SITES = 64
@@ -70,13 +71,13 @@ def _hits(
     while True:
         sites = _in_cells(sites, side, "sx", "sy")
         crowded, n_crowded = checkpoint_counted(sites.groupBy(*cell).count().where(f"count > {cell_sites}"))
-        sparse = sites.join(crowded, cell, "left_anti") if n_crowded else sites
+        sparse = skew_join(sites, crowded, cell, "left_anti") if n_crowded else sites
         hits.append(probes.join(sparse, cell).where(near_site).select(*columns, "weight"))
         if not n_crowded:
             return union_all(hits)
 
-        sites = materialize(sites.join(crowded, cell, "left_semi"))
-        touching = probes.join(sites.groupBy(*cell).agg(*map(F.expr, summary)), cell).where(near_box)
+        sites = materialize(skew_join(sites, crowded, cell, "left_semi"))
+        touching = skew_join(probes, sites.groupBy(*cell).agg(*map(F.expr, summary)), cell).where(near_box)
         decided = f"{near_extreme if one_per else covers_box} AS decided"
         touching = materialize(touching.selectExpr(*columns, "cx", "cy", "weight", decided).hint("rebalance"))
         hits.append(touching.where("decided").select(*columns, "weight"))
@@ -110,7 +111,7 @@ def count_within(
     side, sites = 2.0 * max(radius, _SMALLEST_RADIUS), _sites(points, weight=weight)
     hits = _hits(_probe_cells(sites.select("x", "y"), radius, side), sites, radius, side, cell_sites)
     counts = hits.groupBy("x", "y").agg(F.sum("weight").alias(output))
-    return points.join(counts, ["x", "y"]).select(*points.columns, output)
+    return skew_join(points, counts, ["x", "y"]).select(*points.columns, output)
 
 
 def links_within(
@@ -126,9 +127,9 @@ def links_within(
     side, cell = 0.7 * radius, [*by, "cx", "cy"]
     sites = _in_cells(_sites(points, by, f"min({id_col}) AS id"), side)
     heads = sites.groupBy(*cell).agg(F.min("id").alias("dst"))
-    members = _in_cells(points.selectExpr(*by, "x", "y", f"{id_col} AS src"), side).join(heads, cell)
+    members = skew_join(_in_cells(points.selectExpr(*by, "x", "y", f"{id_col} AS src"), side), heads, cell)
 
-    homes = sites.join(heads, cell).selectExpr(*by, "x", "y", "dst AS src", "struct(cx, cy) AS home")
+    homes = skew_join(sites, heads, cell).selectExpr(*by, "x", "y", "dst AS src", "struct(cx, cy) AS home")
     probes = _probe_cells(homes, radius, side).withColumn("target", F.struct("cx", "cy")).where("target > home")
     hits = _hits(probes.drop("home"), sites, radius, side, cell_sites, by, one_per=["src", "target"])
     bridges = hits.select(*by, "src", "target.*").distinct().join(heads, cell)
@@ -140,5 +141,5 @@ def dense_clusters(points: DataFrame, id_col: str, radius: float, min_points: in
     counted = checkpoint(count_within(points, radius, "n_near"))
     is_dense = F.col("n_near") >= min_points
     labels = connected_components(links_within(counted.where(is_dense), id_col, radius))
-    labelled = relabel(counted.withColumn("cluster_id", F.col(id_col)), labels, "cluster_id")
+    labelled = relabel(counted.withColumn("cluster_id", F.col(id_col).cast("long")), labels, "cluster_id")
     return labelled.withColumn("cluster_id", F.when(is_dense, F.col("cluster_id")).otherwise(-1))

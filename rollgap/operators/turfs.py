@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollgap.functions.geometry import z_order
 from rollgap.operators.ordering import with_row_index
+from rollgap.operators.skew import skew_join
 from rollgap.runtime import checkpoint_measured, materialize, task_count, union_all
 
 BLOCK_TURFS = 200
@@ -47,7 +48,7 @@ def _along_curve(rows: DataFrame, group: str, u: str, v: str, tie: str) -> DataF
     rows = rows.selectExpr("*", f"{u} AS _u", f"{v} AS _v")
     span = "greatest(max(_u) - min(_u), max(_v) - min(_v), 1) _span"
     frames = rows.groupBy(group).agg(*map(F.expr, ("min(_u) _u0", "min(_v) _v0", span, "count(*) n_places")))
-    curve = rows.join(frames, group).withColumn("_z", z_order(*map(F.col, ("_u", "_v", "_u0", "_v0", "_span"))))
+    curve = skew_join(rows, frames, [group]).withColumn("_z", z_order(*map(F.col, ("_u", "_v", "_u0", "_v0", "_span"))))
     return with_row_index(curve.drop("_u", "_v", "_u0", "_v0", "_span"), [group], ["_z", tie], "place").drop("_z")
 
 
@@ -67,7 +68,7 @@ def _with_closest_turf(sites: DataFrame, group: str) -> DataFrame:
         cell = f"floor(centre_{axis} / side)"
         seekers = seekers.selectExpr("*", f"explode(sequence({cell} - 1, {cell} + 1)) AS c{axis}")
     offers = turfs.selectExpr(group, "turf AS rival", "centre_x AS rx", "centre_y AS ry")
-    offers = offers.join(turfs.select(group, "side").distinct(), group)
+    offers = skew_join(offers, turfs.select(group, "side").distinct(), [group])
     rivals = seekers.join(offers.selectExpr("*", "floor(rx / side) cx", "floor(ry / side) cy"), [group, "side", "cx", "cy"])
     rivals = rivals.where("hypot(centre_x - rx, centre_y - ry) <= reach").select(group, "turf", "anchor", "rival", "rx", "ry")
 
@@ -90,7 +91,7 @@ def split_into_turfs(
     sites = points.groupBy(group, "x", "y").agg(F.count("*").alias("weight"), F.min(id_col).alias("first_id"))
     counts = sites.groupBy(group).agg(F.expr(f"int(least(ceil(sum(weight) / {turf_size}), count(*))) AS n_turfs"))
     carried = [*sites.columns, "n_turfs"]
-    started = _along_curve(sites.join(counts, group), group, "x", "y", "first_id")
+    started = _along_curve(skew_join(sites, counts, [group]), group, "x", "y", "first_id")
     blocks = started.selectExpr(*carried, "place * n_turfs DIV n_places AS turf").selectExpr("*", "turf AS place")
 
     finished = []
@@ -105,12 +106,12 @@ def split_into_turfs(
             _with_closest_turf(settled.where(f"n_turfs > {block_turfs}"), group), n=F.expr("count_if(closest != turf)")
         )
         restless = judged.where("closest != turf").select(group).distinct()
-        finished.append(judged.join(restless, group, "left_anti").drop("closest"))
+        finished.append(skew_join(judged, restless, [group], "left_anti").drop("closest"))
         if not moved["n"]:
             break
         # Each pass lays its curve at a new angle, so the borders between blocks do not stay where they were.
         cos, sin = (f"{turn(_GOLDEN_ANGLE * len(finished))!r}D" for turn in (math.cos, math.sin))
-        unsettled = judged.join(restless, group, "left_semi")
+        unsettled = skew_join(judged, restless, [group], "left_semi")
         centres = unsettled.select(group, "turf", "centre_x", "centre_y").distinct()
         turned = f"centre_x * {cos} - centre_y * {sin}", f"centre_x * {sin} + centre_y * {cos}"
         places = _along_curve(centres, group, *turned, "turf")

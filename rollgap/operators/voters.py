@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollgap.functions.keys import DEFAULT_RULES, RuleSet, precinct_key, spaced, voter_key
 from rollgap.operators.ordering import last_per_key, with_previous
+from rollgap.operators.skew import skew_join
 
 # All that matching looks at. Voters who agree in it share one outcome, so it is worked out once for them.
 VOTER_ADDRESS = ["vf_streetno", "vf_zip5", "vf_street_address"]
@@ -52,7 +53,7 @@ def address_changes(voters: DataFrame) -> DataFrame:
     """The records whose key differs from that of the person's record before, which is added as ``previous``."""
     records = voters.select(PERSON, *RECENCY, "vf_street_address", "source_file")
     keys = records.groupBy(PERSON).agg(F.expr("min(vf_street_address) != max(vf_street_address) AS moved"))
-    histories = records.join(keys.where("moved"), PERSON, "left_semi")
+    histories = skew_join(records, keys.where("moved"), [PERSON], "left_semi")
     steps = with_previous(histories, [PERSON], RECENCY, ["vf_street_address", "source_file"])
     return steps.where("previous.vf_street_address != vf_street_address")
 

@@ -12,6 +12,7 @@ from rollgap.operators.addresses import ADDRESS_COLUMNS, invalid_reason, shorter
 from rollgap.operators.components import connected_components, relabel
 from rollgap.operators.geometry import with_metres
 from rollgap.operators.radius import links_within
+from rollgap.operators.skew import skew_join
 from rollgap.plans.run import Run
 from rollgap.runtime import materialize
 from rollgap.settings import DEFAULTS, Settings
@@ -87,12 +88,13 @@ def address_entities(spark: SparkSession, data_dir: str, settings: Settings = DE
     prepared = with_metres(Run(spark, data_dir, settings).prepared_addresses)
     places = materialize(prepared.selectExpr("row_id", "upper(oa_street_address) AS key", "oa_number", "x", "y"))
     firsts = places.groupBy("key").agg(F.min("row_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
-    same_key = places.join(firsts, "key").selectExpr("row_id AS src", "dst")
+    same_key = skew_join(places, firsts, ["key"]).selectExpr("row_id AS src", "dst")
     same_spot = links_within(places, "row_id", settings.mask_metres, by=["oa_number"])
     labels = connected_components(same_key.unionByName(same_spot))
     sizes = labels.groupBy(F.col("component").alias("entity_id")).agg(F.count("*").alias("entity_size"))
     entities = relabel(places.selectExpr("row_id", "row_id AS entity_id"), labels, "entity_id")
-    return entities.join(sizes, "entity_id", "left").selectExpr("row_id", "entity_id", "coalesce(entity_size, 1) entity_size")
+    sized = skew_join(entities, sizes, ["entity_id"], "left")
+    return sized.selectExpr("row_id", "entity_id", "coalesce(entity_size, 1) AS entity_size")
 
 
 def zip_precinct_crosswalk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ def unregistered_homes(spark: SparkSession, data_dir: str, settings: Settings =
     return run.unregistered_homes.select(*_TAGGED_HOME, *_HOME_COLUMNS)
 
 
+def unregistered_homes_by_claim(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The main job with a home listed once per voter record that nearly matched it, and once if there is none."""
+    return unregistered_homes(spark, data_dir, replace(settings, keep_rejected_claims=True))
+
+
 def _compare_rules(run: Run, rules: str) -> DataFrame:
     """The tagged homes of a run and of a stored variant under other rules, with their keys in either."""
     other = run.variant(rules, keep=("unregistered_homes",), rules=rules)

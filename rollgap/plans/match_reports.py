@@ -9,6 +9,7 @@ from rollgap.functions.keys import words
 from rollgap.operators.geometry import with_metres
 from rollgap.operators.linkage import MATCH_TIERS
 from rollgap.operators.ordering import first_per_key
+from rollgap.operators.skew import skew_join
 from rollgap.operators.voters import VOTER_ADDRESS
 from rollgap.plans.run import Run
 from rollgap.runtime import union_all
@@ -106,8 +107,7 @@ def precinct_mismatches(spark: SparkSession, data_dir: str, settings: Settings =
     elsewhere = "size(array_remove(areas, vf_cntyvtd)) = greatest(size(areas), 1)"
     known = run.precinct_boundaries.selectExpr("cntyvtd AS vf_cntyvtd", "true AS known")
     return (
-        voters.where("vf_cntyvtd IS NOT NULL")
-        .join(found, VOTER_ADDRESS)
+        skew_join(voters.where("vf_cntyvtd IS NOT NULL"), found, VOTER_ADDRESS)
         .where(elsewhere)
         .join(known, "vf_cntyvtd", "left")
         .selectExpr("record_id", "match_tier", "vf_cntyvtd", "array_min(areas) found_cntyvtd", "known IS TRUE stated_exists")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollgap.functions.geometry import LONLAT_BOUNDS, bounds, box, is_usable, vertex
 from rollgap.functions.projection import STATE_GRID, WGS84
+from rollgap.functions.wkt import point_from_wkt, point_to_wkt
 from rollgap.operators import nearest
 from rollgap.operators.addresses import with_repaired_postcodes
 from rollgap.operators.areas import AreaIndex
@@ -34,6 +35,16 @@ def project_address_points(spark: SparkSession, data_dir: str, settings: Setting
     return run.store("address_points_3081", declare_geometry(projected, "point", STATE_GRID)).select("row_id", "geom.*")
 
 
+def address_wkt_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store every address row with its point as well-known text, as a spatial database loads it, and decode it again."""
+    run = Run(spark, data_dir, settings)
+    is_finite = F.abs(F.col("oa_lon") + F.col("oa_lat")) < float("inf")
+    points = with_points(run.raw_addresses, "oa_lon", "oa_lat")
+    texts = points.withColumn("wkt", F.when(is_finite, point_to_wkt(F.col("geom")))).drop("geom")
+    decoded = run.store("addresses_wkt", texts).withColumn("geom", point_from_wkt(F.col("wkt")))
+    return decoded.selectExpr("row_id", "srid", "wkt", "geom.x AS lon", "geom.y AS lat")
+
+
 def repair_postcodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a copy of the address table with the postcode of each point's ZIP area, and say what that changed."""
     run = Run(spark, data_dir, settings)

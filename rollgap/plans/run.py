@@ -72,7 +72,7 @@ class Run(Stages):
     @stage
     def district_index(self) -> AreaIndex:
         """Finds the chosen districts at a longitude and latitude."""
-        return AreaIndex(self.chosen_districts, "geoid", WGS84)
+        return AreaIndex(self.chosen_districts, "geoid", WGS84, cells_per_vertex=2)
 
     @stage
     def precinct_index(self) -> AreaIndex:
@@ -183,7 +183,9 @@ class Run(Stages):
     @stage(reused=True)
     def voterless_addresses(self) -> DataFrame:
         """The selected addresses with neither an exact nor an accepted fuzzy voter."""
-        return linkage.voterless_addresses(*self.need("leftover_addresses", "fuzzy_matches"))
+        per_claim = self.settings.keep_rejected_claims
+        leftovers, matches = self.need("leftover_addresses", "scored_voters" if per_claim else "fuzzy_matches")
+        return linkage.voterless_addresses(leftovers, matches, per_claim)
 
     # Lookups
 

@@ -59,8 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_dir(spark)}/rollgap/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, below one that is named for the application."""
+    return f"{shared_dir(spark)}/rollgap/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later steps read only the columns they need and know the true size."""
     path = scratch_dir(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

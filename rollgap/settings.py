@@ -23,6 +23,7 @@ class Settings:
         districts: The districts that the voter files cover.
         cutoff: Similarity below which an address is no candidate for a voter.
         threshold: Similarity from which the best candidate is accepted.
+        keep_rejected_claims: Repeat a voterless address for each voter record whose match to it was rejected.
         mask_metres: An address this close to a located voter is taken to be that voter's home.
         min_cluster_size: The fewest homes that make a cluster.
         large_cluster: Clusters with more homes than this are reported as large.
@@ -41,6 +42,7 @@ class Settings:
     districts: tuple[str, ...] = ("4810", "4821", "4825")
     cutoff: float = 0.6
     threshold: float = 0.867
+    keep_rejected_claims: bool = False
     mask_metres: float = 10.0
     min_cluster_size: int = 10
     large_cluster: int = 80

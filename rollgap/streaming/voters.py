@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollgap.operators.ordering import first_per_key
+from rollgap.operators.skew import thin_repeats
 from rollgap.operators.voters import PERSON, current_records, with_precinct_key, with_voter_keys
 from rollgap.plans.run import Run
 from rollgap.runtime import materialize
@@ -79,7 +80,7 @@ def stream_precinct_activity(spark: SparkSession, data_dir: str, inbox: Inbox, s
     warehouse, name, key = run.warehouse, "precinct_activity", ["vf_cntyvtd", "week_start"]
     records = with_precinct_key(inbox.read(spark, "voter_records"), run.inputs.table("county_codes"))
     countable = F.expr("updated_at IS NOT NULL AND vf_cntyvtd IS NOT NULL")
-    changes = records.where(countable).select(PERSON, "updated_at", "vf_cntyvtd").dropDuplicates()
+    changes = thin_repeats(records.where(countable).select(PERSON, "updated_at", "vf_cntyvtd")).dropDuplicates()
     weeks = changes.groupBy("vf_cntyvtd", F.expr(_WEEK_START)).agg(
         F.count("*").alias("n_changes"), F.max("updated_at").alias("last_change")
     )

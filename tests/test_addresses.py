@@ -59,4 +59,6 @@ def test_shorter_streets_equal_a_comparison_of_all_pairs(spark):
         if longer := [(-len(s), n, s) for n, same, _, s in rows if same == number and s != street and s.endswith(street)]:
             expected.append((row_id, *min(longer)[1:]))
     assert rows_of(addresses.shorter_streets(table), "row_id", "kept_row_id", "kept_street") == expected
-    assert rows_of(addresses.drop_shorter_streets(table)) == [row for row in rows if row[0] not in {e[0] for e in expected}]
+    survivors = [row for row in rows if row[0] not in {dropped[0] for dropped in expected}]
+    for sorted_rows in (100, 1000):
+        assert rows_of(addresses.drop_shorter_streets(table, sorted_rows)) == survivors

@@ -18,13 +18,16 @@ from rollgap.runtime import checkpoint_counted
 # What the linkage needs to know about an address.
 ADDRESS_COLUMNS = ["row_id", "oa_street_address", "oa_number", "oa_street", "oa_postcode", "oa_lon", "oa_lat"]
 
+# The most streets of one house number and postcode that are sorted together.
+SORTED_ROWS = 1000
+
 _HOUSE = ["oa_postcode", "oa_number"]
 
 
 def invalid_reason() -> Column:
     """Why a row names no home: ``no_number``, ``zero_number`` or ``no_street``. Null for a valid row."""
-    number = F.col("oa_number")
-    return F.when(number == "", "no_number").when(number == "0", "zero_number").when(F.col("oa_street") == "", "no_street")
+    number, street = F.col("oa_number"), F.col("oa_street")
+    return F.when(number == "", "no_number").when(number == "0", "zero_number").when(street == "", "no_street")
 
 
 def valid_addresses(addresses: DataFrame) -> DataFrame:
@@ -62,6 +65,7 @@ def _street_endings(addresses: DataFrame) -> DataFrame:
     Only endings of a length that occurs there are cut. That turns the comparison of all streets with each other
     into an equi-join, however many streets share the number and postcode.
     """
+    # One bit per length; lengths 64 apart share a bit, which only costs a needless ending.
     lengths = addresses.groupBy(*_HOUSE).agg(
         F.expr("bit_or(shiftleft(1L, length(oa_street) % 64)) AS _lengths"),
         F.expr("min(length(oa_street)) AS _shortest"),
@@ -89,7 +93,7 @@ def _longest_by_sorting(addresses: DataFrame) -> DataFrame:
     )
 
 
-def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = 1000) -> DataFrame:
+def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = SORTED_ROWS) -> DataFrame:
     """Drop a row whose street is the ending of another's at the same number and postcode.
 
     Sources often list ``N MAIN ST`` a second time as ``MAIN ST``. The ending is literal and may start inside a word.

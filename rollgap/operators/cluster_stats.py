@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.clustering import NOISE
@@ -45,14 +45,21 @@ def size_histogram(sizes: DataFrame) -> DataFrame:
     A bin includes its lower edge ``lo``; the last also includes its upper edge ``hi``.
     """
     n, low, high, quartiles = sizes.selectExpr(
-        "count(*)", "min(size)", "max(size)", "percentile(size, array(0.25, 0.75))"
+        "count(*)", "coalesce(min(size), 0)", "coalesce(max(size), 0)", "percentile(size, array(0.25, 0.75))"
     ).first()
-    if n and high > low:
+    if high > low:
         n_bins = automatic_bins(n, high - low, quartiles[1] - quartiles[0])
-        bin_no = f"least((size - {low}) * {n_bins} DIV {high - low}, {n_bins - 1})"
+        bin_of_size = F.expr(f"int(least((size - {low}) * {n_bins} DIV {high - low}, {n_bins - 1}))")
     else:
-        n_bins, bin_no, low, high = min(n, 1), "0", (low or 0) - 0.5, (low or 0) + 0.5
-    edges = (f"{low}D + (id + {step}) * {high - low}D / {n_bins or 1} AS {name}" for step, name in enumerate(("lo", "hi")))
-    bins = sizes.sparkSession.range(n_bins).selectExpr("int(id) AS bin_no", *edges)
-    counts = sizes.selectExpr(f"int({bin_no}) AS bin_no").groupBy("bin_no").agg(F.count("*").alias("n_clusters"))
+        n_bins, bin_of_size = 1, F.lit(0)
+        low, high = low - 0.5, high + 0.5
+
+    def edge(number: Column) -> Column:
+        return low + number * (high - low) / n_bins
+
+    number = F.col("id")
+    bins = sizes.sparkSession.range(n_bins if n else 0).select(
+        number.cast("int").alias("bin_no"), edge(number).alias("lo"), edge(number + 1).alias("hi")
+    )
+    counts = sizes.select(bin_of_size.alias("bin_no")).groupBy("bin_no").agg(F.count("*").alias("n_clusters"))
     return bins.join(counts, "bin_no", "left").fillna(0, ["n_clusters"])

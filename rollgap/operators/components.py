@@ -38,22 +38,45 @@ def _lowest_connected(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name each source of a partition after the node of lowest rank that its edges here connect it to."""
-    if edges := partition_columns(batches):
-        ends = np.concatenate([edges["src"], edges["dst"]])
-        nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
-        by_rank = np.argsort(np.concatenate([edges["src_rank"], edges["dst_rank"]])[first], kind="stable")
-        nodes, (left, right) = nodes[by_rank], np.split(np.argsort(by_rank)[numbers], 2)
-        sources = np.unique(left)
-        components = nodes[_lowest_connected(len(nodes), left, right)[sources]]
-        yield pa.record_batch({"node": nodes[sources], "component": components})
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge once from each of its ends, ``src`` and ``dst``."""
+    if not (edges := partition_columns(batches)):
+        return
+    ends = np.concatenate([edges["src"], edges["dst"]])
+    ranks = np.concatenate([edges["src_rank"], edges["dst_rank"]])
+    nodes, first_use, end_numbers = np.unique(ends, return_index=True, return_inverse=True)
+
+    # From here on the nodes are numbered by rising rank.
+    by_rank = np.argsort(ranks[first_use], kind="stable")
+    nodes = nodes[by_rank]
+    left, right = np.split(np.argsort(by_rank)[end_numbers], 2)
+    sources = np.unique(left)
+    lowest = _lowest_connected(len(nodes), left, right)
+    yield pa.record_batch({"node": nodes[sources], "component": nodes[lowest[sources]]})
+
+
+def find_root(parents: dict[int, int], node: int) -> int:
+    """The root of a node in a forest of parent links, shortening the way there for the next search."""
+    while (parent := parents.get(node, node)) != node:
+        grandparent = parents.get(parent, parent)
+        parents[node] = grandparent
+        node = grandparent
+    return node
+
+
+def one_way(edges: DataFrame) -> DataFrame:
+    """The edges between different nodes, each from its lower end ``src`` to its higher end ``dst``."""
+    return edges.where("src != dst").withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
     rest = [name for name in edges.columns if name not in ("src", "dst")]
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *rest)
 
 
+def in_ranges(edges: DataFrame, n_edges: int, task_rows: int) -> DataFrame:
+    """Every edge once from each end, in partitions of about ``task_rows`` that hold consecutive sources."""
+    return _both_ways(edges).repartitionByRange(1 + 2 * n_edges // task_rows, "src", "dst")
+
+
 def relabel(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in the given columns by their components. A node without a label stands for itself."""
     result = df
@@ -78,14 +101,15 @@ def connected_components(edges: DataFrame, at_most: int | None = None, task_rows
 
     merges = []
     while n_edges > task_rows:
-        ranges = both_ways(edges).repartitionByRange(-(-2 * n_edges // task_rows), "src", "dst")
-        ranked = ranges.selectExpr("*", *(f"xxhash64({end}, {len(merges)}) AS {end}_rank" for end in ("src", "dst")))
-        labels = ranked.mapInArrow(_label_partition, _LABELS).groupBy("node").agg(F.min("component").alias("component"))
-        merges.append(checkpoint(labels))
-        merged = relabel(edges, merges[-1], "src", "dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst")
-        edges, n_edges = checkpoint_counted(merged.where("src != dst").distinct())
-
-    rest = both_ways(edges.repartition(1)).selectExpr("*", "src AS src_rank", "dst AS dst_rank")
+        seed = F.lit(len(merges))
+        ranks = {"src_rank": F.xxhash64("src", seed), "dst_rank": F.xxhash64("dst", seed)}
+        partial_labels = in_ranges(edges, n_edges, task_rows).withColumns(ranks).mapInArrow(_label_partition, _LABELS)
+        labels = checkpoint(partial_labels.groupBy("node").agg(F.min("component").alias("component")))
+        edges, n_edges = checkpoint_counted(one_way(relabel(edges, labels, "src", "dst")).distinct())
+        merges.append(labels)
+
+    # At most task_rows edges are left.
+    rest = _both_ways(edges.repartition(1)).selectExpr("*", "src AS src_rank", "dst AS dst_rank")
     labels = checkpoint(rest.mapInArrow(_label_partition, _LABELS))
     if not merges:
         return labels

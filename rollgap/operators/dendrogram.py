@@ -1,48 +1,50 @@
-"""The single-linkage hierarchy of a spanning tree, without passing the tree through one task.
+"""The single-linkage hierarchy of a spanning tree, built in bands of bounded size.
 
-The edges are sorted into bands of bounded size. A band can be merged on its own once each of its edges knows which
+The edges are sorted by weight and cut into bands. A band can be merged on its own once each of its edges knows which
 components the earlier bands have built at its two ends. That is settled for all bands together by halving: the
 components of each earlier half relabel the later half (Wang, Yu, Gu and Shun, 2021).
 """
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.operators.components import connected_components
+from rollgap.operators.components import connected_components, find_root
 from rollgap.operators.skew import skew_join
-from rollgap.operators.spanning_tree import find_root
-from rollgap.runtime import TASK_ROWS, checkpoint
+from rollgap.runtime import TASK_ROWS, checkpoint, task_count
 
-_ENDS = ("a", "b")
-_FACTS = ("node", "size", "level")
-_NODES = {"node": "long", "size": "long", "level": "double", "parent": "long", "parent_level": "double"}
+_NODES = "node long, size long, level double, parent long, parent_level double"
 
 
-def _merge_band(band: pd.DataFrame) -> pd.DataFrame:
-    parents, facts, rows = {}, {}, []
-    in_order = band.drop(columns="band").sort_values("node", ascending=False)
-    for node, level, *ends in zip(*(in_order[name].tolist() for name in in_order)):
+def _merge_band(band: pa.Table) -> pa.Table:
+    """Carry out a band's merges in order. The ends ``a`` and ``b`` are the (node, size, level) before the band."""
+    band = band.sort_by([("node", "descending")])
+    ends_a, ends_b = (zip(*(field.to_pylist() for field in band[end].flatten())) for end in ("a", "b"))
+    parents, merged, rows = {}, {}, []
+    for node, level, *ends in zip(band["node"].to_pylist(), band["level"].to_pylist(), ends_a, ends_b):
         size = 0
-        for end in (ends[:3], ends[3:]):
-            child = facts.pop(find_root(parents, end[0]), end)
-            rows.append((*child, node, level))
-            parents[child[0]] = node
-            size += child[1]
-        facts[node] = (node, size, level)
-    return pd.DataFrame(rows, columns=list(_NODES))
+        for end in ends:
+            child, child_size, child_level = merged.pop(find_root(parents, end[0]), end)
+            rows.append((child, child_size, child_level, node, level))
+            parents[child] = node
+            size += child_size
+        merged[node] = (node, size, level)
+    return pa.table(list(zip(*rows)), names=["node", "size", "level", "parent", "parent_level"])
 
 
 def _after(early: DataFrame, late: DataFrame, task_rows: int) -> DataFrame:
     """The late merges, with each end replaced by the top of the component that the early merges build around it."""
     labels = connected_components(early.selectExpr("a.node AS src", "b.node AS dst"), task_rows=task_rows)
-    uses = early.selectExpr("inline(array(a, b))", "node AS merge", "level AS merge_level")
-    pieces = uses.groupBy("node", "size").agg(F.min("merge").alias("merge"), F.max("merge_level").alias("level"))
-    top = F.expr("struct(min(merge) AS node, sum(size) AS size, max(level) AS level) AS top")
-    tops = pieces.join(labels, "node").groupBy("component").agg(top)
-    moved = checkpoint(skew_join(labels, tops, ["component"]).selectExpr("node AS piece", "top"))
-    for end in _ENDS:
-        found = late.join(moved, F.expr(f"{end}.node = piece"), "left")
+    pieces = (
+        early.selectExpr("inline(array(a, b))", "node AS merge", "level AS merge_level")
+        .groupBy("node", "size")
+        .agg(F.min("merge").alias("last_merge"), F.max("merge_level").alias("level"))
+    )
+    top = F.struct(F.min("last_merge").alias("node"), F.sum("size").alias("size"), F.max("level").alias("level"))
+    tops = pieces.join(labels, "node").groupBy("component").agg(top.alias("top"))
+    absorbed = checkpoint(skew_join(labels, tops, ["component"]).selectExpr("node AS piece", "top"))
+    for end in ("a", "b"):
+        found = late.join(absorbed, F.col(f"{end}.node") == F.col("piece"), "left")
         late = found.withColumn(end, F.coalesce("top", end)).drop("piece", "top")
     return late
 
@@ -53,17 +55,22 @@ def single_linkage(leaves: DataFrame, tree: DataFrame, n_leaves: int, task_rows:
     ``leaves`` has a non-negative ``node``, a ``size`` and a ``level``; ``tree`` joins nodes ``a`` and ``b`` at a
     ``level``. Merges get negative numbers that fall as they get later, so an ancestor always has a lower number.
     """
-    for end in _ENDS:
-        tree = tree.join(leaves.select(F.col("node").alias(end), F.struct(*_FACTS).alias(f"{end}_facts")), end)
-    n_bands = max(1, -(-n_leaves // task_rows))
-    ordered = tree.repartitionByRange(n_bands, "level", *_ENDS).sortWithinPartitions("level", *_ENDS)
+    for end in ("a", "b"):
+        tree = tree.join(leaves.selectExpr(f"node AS {end}", f"struct(node, size, level) AS leaf_{end}"), end)
+    n_bands = 1 + n_leaves // task_rows
+    ordered = tree.repartitionByRange(n_bands, "level", "a", "b").sortWithinPartitions("level", "a", "b")
     merges = checkpoint(
         ordered.selectExpr(
-            "spark_partition_id() AS band", "-1 - monotonically_increasing_id() AS node", "level", "a_facts a", "b_facts b"
+            "spark_partition_id() AS band",
+            "-1 - monotonically_increasing_id() AS node",
+            "level",
+            "leaf_a AS a",
+            "leaf_b AS b",
         )
     )
     for bit in reversed(range((n_bands - 1).bit_length())):
-        early, late = (merges.where(f"getbit(band, {bit}) = {half}") for half in (0, 1))
+        is_early = F.getbit("band", F.lit(bit)) == 0
+        early, late = merges.where(is_early), merges.where(~is_early)
         merges = checkpoint(early.unionByName(_after(early, late, task_rows)))
-    flat = merges.selectExpr("band", "node", "level", *(f"{end}.{fact} {end}_{fact}" for end in _ENDS for fact in _FACTS))
-    return flat.groupBy("band").applyInPandas(_merge_band, ", ".join(map(" ".join, _NODES.items())))
+    bands = merges.repartition(min(2 * n_bands, task_count(tree.sparkSession)), "band")
+    return bands.groupBy("band").applyInArrow(_merge_band, _NODES)

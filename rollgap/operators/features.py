@@ -44,9 +44,8 @@ def _abbreviated(word: Column, names: dict[str, str]) -> Column:
 
 def _key_parts(key: str) -> dict[str, Column]:
     """The number, direction, name, type and ZIP of a tidied key, each ``''`` if it is absent."""
-    pattern = (
-        rf"(?s)\A(\S*)(?: ({_any_spelling(DIRECTIONS)})(?= ))?(.*?)(?: ({_any_spelling(STREET_TYPES)}))?(?: (\d{{5}}\S*))?\z"
-    )
+    any_direction, any_type = _any_spelling(DIRECTIONS), _any_spelling(STREET_TYPES)
+    pattern = rf"(?s)\A(\S*)(?: ({any_direction})(?= ))?(.*?)(?: ({any_type}))?(?: (\d{{5}}\S*))?\z"
     number, direction, name, kind, zip_code = (F.regexp_extract(key, pattern, group) for group in range(1, 6))
     return {
         f"{key}_number": number,
@@ -64,7 +63,7 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
     another numbered road. So the keys are taken apart and compared part by part.
     """
     tidied = {
-        short: F.trim(voter_key(F.regexp_replace(name, r"[\s ]+", " "), DEFAULT_RULES))
+        short: F.trim(voter_key(F.regexp_replace(name, r"[\s\xA0]+", " "), DEFAULT_RULES))
         for short, name in (("_v", "voter_key"), ("_a", "address_key"))
     }
     parts = pairs.withColumns(tidied).withColumns({**_key_parts("_v"), **_key_parts("_a")})

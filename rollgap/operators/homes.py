@@ -29,7 +29,8 @@ def mask_near_voters(addresses: DataFrame, voter_points: DataFrame, metres: floa
 def with_delivery_status(addresses: DataFrame, validation_cache: DataFrame) -> DataFrame:
     """Add the cached statuses and ``status_fault``, the first of them that says nobody lives there, or null."""
     statuses = validation_cache.select("oa_street_address", *STATUSES)
-    return addresses.join(statuses, "oa_street_address", "left").selectExpr(*addresses.columns, *STATUSES, _STATUS_FAULT)
+    validated = addresses.join(statuses, "oa_street_address", "left")
+    return validated.selectExpr(*addresses.columns, *STATUSES, _STATUS_FAULT)
 
 
 def eligible_homes(addresses: DataFrame) -> DataFrame:

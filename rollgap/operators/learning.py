@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rollgap.operators.ordering import with_row_index
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import checkpoint, concurrently, materialize, scratch_dir, union_all
+from rollgap.runtime import checkpoint, checkpoint_counted, concurrently, scratch_dir, union_all
 
 N_FOLDS = 5
 
 _ROWS_PER_TASK = 100_000
+_NO_FOLD = -1
 
 
 def with_folds(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -32,48 +33,55 @@ def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFra
     return model.transform(rows).select(*rows.columns, probability.alias("probability"))
 
 
-def cross_validate(rows: DataFrame, label: str, penalty: float) -> tuple[DataFrame, LogisticRegressionModel]:
-    """Score each ``fold`` with a model of the other folds' labelled rows; also return a model of all of them.
+def _training_rows(rows: DataFrame, label: str) -> DataFrame:
+    """The labelled rows in a fixed order, with equal ones merged into a ``count``.
 
-    Two blank rows, one of each label, are always trained on, so a fold with one label or none still has a model.
+    Two blank rows, one of each label, are added, so that even a table with one label or none gives a model.
     """
-    spark = rows.sparkSession
-    labelled = rows.where(F.col(label).isNotNull()).select("features", F.col(label).cast("double").alias("label"), "fold")
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), rows.schema["features"].metadata["ml_attr"]["num_attrs"]))
-    blanks = spark.range(0, 2, 1, 1).select(blank.alias("features"), F.expr("double(id) AS label"), F.expr("-1 AS fold"))
-    # Equal rows are merged into one weighted row, which leaves little of a table of categories.
-    merged = materialize(labelled.unionByName(blanks).groupBy("features", "label", "fold").count())
+    labelled = rows.selectExpr("features", f"double({label}) AS label", "fold").where("label IS NOT NULL")
+    n_features = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+    blanks = rows.sparkSession.range(2, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), n_features)).alias("features"),
+        F.col("id").cast("double").alias("label"),
+        F.lit(_NO_FOLD).alias("fold"),
+    )
+    merged, n_rows = checkpoint_counted(labelled.unionByName(blanks).groupBy("features", "label", "fold").count())
     order = F.xxhash64("features"), "label", "fold"
-    training = checkpoint(merged.repartition(1 + merged.count() // _ROWS_PER_TASK, *order).sortWithinPartitions(*order))
+    return checkpoint(merged.repartition(1 + n_rows // _ROWS_PER_TASK, *order).sortWithinPartitions(*order))
+
+
+def _fit(training: DataFrame, penalty: float) -> LogisticRegressionModel:
+    estimator = LogisticRegression(regParam=penalty, standardization=False, weightCol="count", maxIter=60, tol=1e-5)
+    # A fresh model's training summary holds the session, which Spark 4.1 cannot always send to a task.
+    path = scratch_dir(training.sparkSession, "model")
+    estimator.fit(training).save(path)
+    return LogisticRegressionModel.load(path)
 
-    def fit(held_out: int) -> LogisticRegressionModel:
-        estimator = LogisticRegression(regParam=penalty, standardization=False, weightCol="count", maxIter=60, tol=1e-5)
-        # A fresh model's training summary holds the session, which Spark 4.1 cannot always send to a task.
-        path = scratch_dir(spark, "model")
-        estimator.fit(training.where(F.col("fold") != held_out)).save(path)
-        return LogisticRegressionModel.load(path)
 
-    *fold_models, model = concurrently(spark, *(partial(fit, fold) for fold in range(N_FOLDS + 1)))
-    scored = (with_probability(rows.where(F.col("fold") == fold), fitted) for fold, fitted in enumerate(fold_models))
+def cross_validate(rows: DataFrame, label: str, penalty: float) -> tuple[DataFrame, LogisticRegressionModel]:
+    """Score each ``fold`` with a model of the other folds' labelled rows; also return a model of all of them."""
+    training, fold = _training_rows(rows, label), F.col("fold")
+    subsets = [training, *(training.where(fold != held_out) for held_out in range(N_FOLDS))]
+    model, *fold_models = concurrently(rows.sparkSession, *(partial(_fit, subset, penalty) for subset in subsets))
+    scored = (with_probability(rows.where(fold == number), fitted) for number, fitted in enumerate(fold_models))
     return union_all(scored).drop("features"), model
 
 
 def with_out_of_fold_share(rows: DataFrame, label: str, key: str, output: str) -> DataFrame:
     """Add the share of true labels among the other folds' rows with the same key, else among all their rows."""
-    counts = rows.groupBy(key, "fold").agg(F.count_if(label).alias("n_true"), F.count(label).alias("n"))
-
-    def outside_folds(*keys: str) -> DataFrame:
-        others = counts.selectExpr("*", f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold)) AS other")
-        return others.groupBy(*keys, F.col("other").alias("fold")).agg(F.expr("try_divide(sum(n_true), sum(n)) AS share"))
-
-    by_key, overall = outside_folds(key), outside_folds().withColumnRenamed("share", "overall")
+    counts = rows.groupBy(key, "fold").agg(F.count_if(label).alias("n_true"), F.count(label).alias("n_labelled"))
+    for_other_folds = counts.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold))"))
+    share = F.try_divide(F.sum("n_true"), F.sum("n_labelled"))
+    by_key = for_other_folds.groupBy(key, "fold").agg(share.alias("of_key"))
+    overall = for_other_folds.groupBy("fold").agg(share.alias("of_all"))
     found = skew_join(rows, by_key, [key, "fold"], "left").join(overall, "fold", "left")
-    return found.select(*rows.columns, F.coalesce("share", "overall", F.lit(0.5)).alias(output))
+    return found.select(*rows.columns, F.coalesce("of_key", "of_all", F.lit(0.5)).alias(output))
 
 
 def area_under_curve(rows: DataFrame, label: str, score: str) -> float | None:
     """The area under the ROC curve over the labelled rows; None unless both labels occur."""
-    labelled = rows.where(F.col(label).isNotNull()).groupBy(F.col(label).cast("double").alias("label"), score).count()
-    if labelled.select("label").distinct().count() < 2:
+    tally = checkpoint(rows.selectExpr(f"double({label}) AS label", score).dropna().groupBy("label", score).count())
+    lowest, highest = tally.selectExpr("min(label)", "max(label)").first()
+    if lowest == highest:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count", numBins=0).evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count", numBins=0).evaluate(tally)

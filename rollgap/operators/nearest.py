@@ -65,7 +65,7 @@ def with_site_cores(sites: DataFrame, k: int, tile_sites: int = TILE_SITES) -> D
 
 
 def core_distances(points: DataFrame, id_col: str, x: str, y: str, k: int, tile_sites: int = TILE_SITES) -> DataFrame:
-    """Add ``core_distance``, the k-th smallest of a row's distances to all rows, itself and coincident ones included."""
+    """Add ``core_distance``, the k-th smallest of a row's distances to all rows, its own included."""
     cores = with_site_cores(distinct_sites(points, id_col, x, y), k, tile_sites)
     found = points.join(cores.selectExpr(f"x AS {x}", f"y AS {y}", "core AS core_distance"), [x, y])
     return found.select(*points.columns, "core_distance")

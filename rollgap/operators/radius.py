@@ -1,15 +1,17 @@
 """Questions about a fixed radius around points (``x``, ``y``), answered by equi-joins on grid cells.
 
-Coincident points are first merged into one weighted *site*. A probe is compared with single sites only in cells
-that hold few of them. A crowded cell is judged as a whole by its bounding box, and split further where the rim of
-the probe's circle runs through it, so a dense spot never produces all of its pairs.
+Coincident points are first merged into one weighted *site*. A *probe* is a point in one of the cells that its circle
+touches. It is compared with single sites only in cells that hold few of them. A crowded cell is judged as a whole by
+its bounding box, and split further where the rim of the circle runs through it, so a dense spot never produces all
+of its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.components import connected_components, relabel
@@ -19,97 +21,128 @@ from rollgap.runtime import checkpoint, checkpoint_counted, materialize, union_a
 CELL_SITES = 64
 
 _SPLIT = 4
-_SMALLEST_RADIUS = 1e-6
+_SMALLEST_SIDE = 1e-6
 
 
-def _in_cells(df: DataFrame, side: float, x: str = "x", y: str = "y") -> DataFrame:
-    return df.withColumns({"cx": F.expr(f"floor({x} / {side!r}D)"), "cy": F.expr(f"floor({y} / {side!r}D)")})
+@dataclass(frozen=True)
+class _Grid:
+    """Square cells in which to search a radius. Only points that agree in the ``by`` columns see each other."""
 
+    radius: float
+    side: float
+    by: Sequence[str] = ()
 
-def _probe_cells(points: DataFrame, radius: float, side: float) -> DataFrame:
-    """Each point once per cell that the box around its circle touches."""
-    reach = radius * (1 + 1e-9)
-    for axis in "xy":
-        cells = f"sequence(floor(({axis} - {reach!r}D) / {side!r}D), floor(({axis} + {reach!r}D) / {side!r}D))"
-        points = points.selectExpr("*", f"explode({cells}) AS c{axis}")
-    return points
+    @property
+    def cell(self) -> list[str]:
+        """The columns that name a cell."""
+        return [*self.by, "cx", "cy"]
 
+    def place(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+        """Add the cell that holds each point."""
+        return points.withColumns({"cx": self._number(F.col(x)), "cy": self._number(F.col(y))})
 
-def _sites(points: DataFrame, by: Sequence[str] = (), *aggregates: str, weight: str = "1") -> DataFrame:
-    merged = points.groupBy(*by, "x", "y").agg(*map(F.expr, (f"sum({weight}) AS weight", *aggregates)))
-    return materialize(merged).where("x IS NOT NULL AND y IS NOT NULL")
+    def probes(self, points: DataFrame) -> DataFrame:
+        """Each point once per cell that the box around its circle touches."""
+        reach = self.radius * (1 + 1e-9)
+        for name, axis in (("cx", F.col("x")), ("cy", F.col("y"))):
+            numbers = F.sequence(self._number(axis - reach), self._number(axis + reach))
+            points = points.withColumn(name, F.explode(numbers))
+        return points
 
+    def reaches(self, dx: str, dy: str) -> Column:
+        """Whether an offset is within the radius. Boxes and sites share this formula, so they never disagree."""
+        return F.expr(f"({dx}) * ({dx}) + ({dy}) * ({dy})") <= float(self.radius) ** 2
 
-def _hits(
-    probes: DataFrame,
-    sites: DataFrame,
-    radius: float,
-    side: float,
-    cell_sites: int,
-    by: Sequence[str] = (),
-    one_per: Sequence[str] = (),
-) -> DataFrame:
-    """The probes' rows, once per site or whole cell within the radius in their cell (``cx``, ``cy``), with its weight.
+    def _number(self, coordinate: Column) -> Column:
+        return F.floor(coordinate / float(self.side))
 
-    With ``one_per``, the search only promises at least one hit for each value of those columns that has any.
-    """
-    cell, limit = [*by, "cx", "cy"], f"{radius * radius!r}D"
-    columns = [name for name in probes.columns if name not in ("cx", "cy")]
 
-    def within(dx: str, dy: str) -> str:
-        return f"({dx}) * ({dx}) + ({dy}) * ({dy}) <= {limit}"
+def _grid_of_four(radius: float) -> _Grid:
+    """The grid in which a circle touches four cells."""
+    return _Grid(radius, max(2 * radius, _SMALLEST_SIDE))
+
+
+def _sites(points: DataFrame, by: Sequence[str] = (), *aggregates: Column, weight: str | None = None) -> DataFrame:
+    total = F.sum(weight) if weight else F.count("*")
+    return materialize(points.groupBy(*by, "x", "y").agg(total.alias("weight"), *aggregates)).dropna(subset=["x", "y"])
+
 
-    near_site = within("x - sx", "y - sy")
-    near_box = within("greatest(x0 - x, x - x1, 0)", "greatest(y0 - y, y - y1, 0)")
-    covers_box = within("greatest(x - x0, x1 - x)", "greatest(y - y0, y1 - y)")
-    near_extreme = " OR ".join(within(f"x - {end}.sx", f"y - {end}.sy") for end in ("west", "east"))
-    summary = ("count(*) n", "sum(weight) weight", "min(sx) x0", "min(sy) y0", "max(sx) x1", "max(sy) y1")
-    if one_per:
-        summary += ("min(struct(sx, sy)) west", "max(struct(sx, sy)) east")
+def _judge_cells(probes: DataFrame, sites: DataFrame, grid: _Grid, any_site_will_do: bool) -> DataFrame:
+    """The probes that reach the box around their cell's sites, with the cell's ``weight`` and ``decided``.
 
-    sites, hits = sites.selectExpr(*by, "x AS sx", "y AS sy", "weight"), []
+    A probe is decided if it reaches the whole box or, where any site will do, one of two sample sites.
+    """
+    site = F.struct("site_x", "site_y")
+    cells = sites.groupBy(*grid.cell).agg(
+        F.sum("weight").alias("weight"),
+        F.min("site_x").alias("west"),
+        F.max("site_x").alias("east"),
+        F.min("site_y").alias("south"),
+        F.max("site_y").alias("north"),
+        F.min(site).alias("one"),
+        F.max(site).alias("other"),
+    )
+    reaches_box = grid.reaches("greatest(west - x, x - east, 0)", "greatest(south - y, y - north, 0)")
+    if any_site_will_do:
+        decided = grid.reaches("x - west", "y - one.site_y") | grid.reaches("x - east", "y - other.site_y")
+    else:
+        decided = grid.reaches("greatest(x - west, east - x)", "greatest(y - south, north - y)")
+    touching = skew_join(probes, cells, grid.cell).where(reaches_box)
+    return materialize(touching.select(*probes.columns, "weight", decided.alias("decided")).hint("rebalance"))
+
+
+def _in_subcells(probes: DataFrame) -> DataFrame:
+    for name in ("cx", "cy"):
+        first = F.col(name) * _SPLIT
+        probes = probes.withColumn(name, F.explode(F.sequence(first, first + (_SPLIT - 1))))
+    return probes
+
+
+def _hits(probes: DataFrame, sites: DataFrame, grid: _Grid, cell_sites: int, one_per: Sequence[str] = ()) -> DataFrame:
+    """The probes' rows, once per site or whole subcell of their cell that is within the radius, with its ``weight``.
+
+    With ``one_per``, the search only promises at least one hit for each value of those columns that has any.
+    """
+    hit = [name for name in probes.columns if name not in ("cx", "cy")] + ["weight"]
+    sites = sites.selectExpr(*grid.by, "x AS site_x", "y AS site_y", "weight")
+    hits = []
     while True:
-        sites = _in_cells(sites, side, "sx", "sy")
-        crowded, n_crowded = checkpoint_counted(sites.groupBy(*cell).count().where(f"count > {cell_sites}"))
-        sparse = skew_join(sites, crowded, cell, "left_anti") if n_crowded else sites
-        hits.append(probes.join(sparse, cell).where(near_site).select(*columns, "weight"))
+        sites = grid.place(sites, "site_x", "site_y")
+        crowded, n_crowded = checkpoint_counted(sites.groupBy(*grid.cell).count().where(F.col("count") > cell_sites))
+        sparse = skew_join(sites, crowded, grid.cell, "left_anti") if n_crowded else sites
+        hits.append(probes.join(sparse, grid.cell).where(grid.reaches("x - site_x", "y - site_y")).select(hit))
         if not n_crowded:
             return union_all(hits)
 
-        sites = materialize(skew_join(sites, crowded, cell, "left_semi"))
-        touching = skew_join(probes, sites.groupBy(*cell).agg(*map(F.expr, summary)), cell).where(near_box)
-        decided = f"{near_extreme if one_per else covers_box} AS decided"
-        touching = materialize(touching.selectExpr(*columns, "cx", "cy", "weight", decided).hint("rebalance"))
-        hits.append(touching.where("decided").select(*columns, "weight"))
-
-        probes = touching.where("NOT decided").drop("weight", "decided")
+        sites = materialize(skew_join(sites, crowded, grid.cell, "left_semi"))
+        judged = _judge_cells(probes, sites, grid, any_site_will_do=bool(one_per))
+        decided = judged.where("decided").select(hit)
+        hits.append(decided)
+        undecided = judged.where("NOT decided").drop("weight", "decided")
         if one_per:
-            probes = probes.join(hits[-1].select(*one_per).distinct(), list(one_per), "left_anti")
-        for axis in ("cx", "cy"):
-            probes = probes.withColumn(axis, F.expr(f"explode(sequence({axis} * {_SPLIT}, ({axis} + 1) * {_SPLIT} - 1))"))
-        side /= _SPLIT
+            undecided = skew_join(undecided, decided.select(*one_per).distinct(), one_per, "left_anti")
+        probes, grid = _in_subcells(undecided), replace(grid, side=grid.side / _SPLIT)
 
 
 def flag_near(
     points: DataFrame, id_col: str, others: DataFrame, radius: float, output: str, cell_sites: int = CELL_SITES
 ) -> DataFrame:
     """Add a column that is 1 if one of the other points lies within the radius, inclusive, and else 0."""
-    side = 2.0 * max(radius, _SMALLEST_RADIUS)
-    probes = _probe_cells(points.select(id_col, "x", "y"), radius, side)
-    near = _hits(probes, _sites(others), radius, side, cell_sites, one_per=[id_col])
+    grid = _grid_of_four(radius)
+    near = _hits(grid.probes(points.select(id_col, "x", "y")), _sites(others), grid, cell_sites, one_per=[id_col])
     flags = near.select(id_col).distinct().withColumn(output, F.lit(1))
     return points.join(flags, id_col, "left").fillna(0, [output]).select(*points.columns, output)
 
 
 def count_within(
-    points: DataFrame, radius: float, output: str, weight: str = "1", cell_sites: int = CELL_SITES
+    points: DataFrame, radius: float, output: str, weight: str | None = None, cell_sites: int = CELL_SITES
 ) -> DataFrame:
     """Add the number, or total weight, of the rows within the radius, the row itself included.
 
     Rows without a point are dropped.
     """
-    side, sites = 2.0 * max(radius, _SMALLEST_RADIUS), _sites(points, weight=weight)
-    hits = _hits(_probe_cells(sites.select("x", "y"), radius, side), sites, radius, side, cell_sites)
+    grid, sites = _grid_of_four(radius), _sites(points, weight=weight)
+    hits = _hits(grid.probes(sites.select("x", "y")), sites, grid, cell_sites)
     counts = hits.groupBy("x", "y").agg(F.sum("weight").alias(output))
     return skew_join(points, counts, ["x", "y"]).select(*points.columns, output)
 
@@ -119,21 +152,21 @@ def links_within(
 ) -> DataFrame:
     """Few edges (``src``, ``dst``) that connect the same ids as all pairs within the radius with equal ``by``.
 
-    The cells are so small that all points of one are linked. Each point is tied to the lowest id of its cell, and
-    two cells need a single pair within reach to be tied to each other.
+    A cell's diagonal is shorter than the radius, so all points of one are linked. Each is tied to the cell's lowest
+    id, and two cells need a single pair within reach to be tied to each other.
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
-    side, cell = 0.7 * radius, [*by, "cx", "cy"]
-    sites = _in_cells(_sites(points, by, f"min({id_col}) AS id"), side)
-    heads = sites.groupBy(*cell).agg(F.min("id").alias("dst"))
-    members = skew_join(_in_cells(points.selectExpr(*by, "x", "y", f"{id_col} AS src"), side), heads, cell)
-
-    homes = skew_join(sites, heads, cell).selectExpr(*by, "x", "y", "dst AS src", "struct(cx, cy) AS home")
-    probes = _probe_cells(homes, radius, side).withColumn("target", F.struct("cx", "cy")).where("target > home")
-    hits = _hits(probes.drop("home"), sites, radius, side, cell_sites, by, one_per=["src", "target"])
-    bridges = hits.select(*by, "src", "target.*").distinct().join(heads, cell)
-    return union_all(links.select("src", "dst") for links in (members, bridges))
+    grid = _Grid(radius, 0.7 * radius, by)
+    sites = grid.place(_sites(points, by, F.min(id_col).alias("lowest")))
+    heads = sites.groupBy(*grid.cell).agg(F.min("lowest").alias("head"))
+    members = skew_join(grid.place(points.selectExpr(*by, "x", "y", f"{id_col} AS src")), heads, grid.cell)
+
+    askers = skew_join(sites, heads, grid.cell).selectExpr(*by, "x", "y", "head AS src", "struct(cx, cy) AS home")
+    probes = grid.probes(askers).withColumn("target", F.struct("cx", "cy")).where("target > home").drop("home")
+    hits = _hits(probes, sites, grid, cell_sites, one_per=["src", "target"])
+    bridges = hits.select(*by, "src", "target.*").distinct().join(heads, grid.cell)
+    return union_all([members, bridges]).selectExpr("src", "head AS dst")
 
 
 def dense_clusters(points: DataFrame, id_col: str, radius: float, min_points: int) -> DataFrame:

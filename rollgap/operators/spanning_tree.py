@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollgap.operators.components import both_ways, connected_components, partition_columns, relabel
+from rollgap.operators.components import connected_components, find_root, in_ranges, one_way, partition_columns, relabel
 from rollgap.operators.nearest import distinct_sites, norm, with_site_cores
 from rollgap.operators.ordering import first_per_key
 from rollgap.operators.tile_search import TILE_SITES, search
@@ -23,6 +23,7 @@ from rollgap.runtime import TASK_ROWS, checkpoint, checkpoint_counted, materiali
 
 # ``a`` < ``b`` name an edge for good; ``src`` and ``dst`` are the contracted nodes that it currently joins.
 _EDGES = "src long, dst long, a long, b long, weight double"
+_SIFTED = f"{_EDGES}, certain boolean"
 
 
 @dataclass(frozen=True)
@@ -53,20 +54,14 @@ class _LightestInCone:
         weight = np.maximum(distance, np.maximum(askers["core"], sites["core"]))
         order = np.lexsort((sites["id"], distance, weight, askers["slot"]))
         best = order[np.unique(askers["slot"][order], return_index=True)[1]]
-        (src, dst), (a, b) = (np.sort([askers[name][best], sites[name][best]], axis=0) for name in ("slot", "id"))
+        src, dst = askers["slot"][best], sites["slot"][best]
+        a, b = np.sort([askers["id"][best], sites["id"][best]], axis=0)
         return pa.record_batch({"src": src, "dst": dst, "a": a, "b": b, "weight": weight[best]})
 
 
 _CONES = [_LightestInCone(*cone) for cone in product("xy", (1, -1), (1, -1))]
 
 
-def find_root(parents: dict[int, int], node: int) -> int:
-    """The root of a node in a forest of parent links, shortening the way there for the next search."""
-    while (parent := parents.get(node, node)) != node:
-        parents[node] = node = parents.get(parent, parent)
-    return node
-
-
 def _sift_partition(batches: Iterator[pa.RecordBatch], is_whole_graph: bool) -> Iterator[pa.RecordBatch]:
     """Kruskal's algorithm on a range of the graph: drop the edges that close a cycle, and mark the ``certain`` ones.
 
@@ -95,18 +90,19 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
     """
     settled, n_before = [], None
     while True:
-        ordered = edges.where("src != dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst", "a", "b", "weight")
-        edges, n_edges = checkpoint_counted(first_per_key(ordered, ["src", "dst"], ["weight", "a", "b"]))
+        edges, n_edges = checkpoint_counted(first_per_key(one_way(edges), ["src", "dst"], ["weight", "a", "b"]))
         if n_edges == n_before:
+            # Ranges too short to hold all edges of any node settle nothing.
             task_rows *= 2
         if n_edges <= task_rows:
             break
-        ranges = both_ways(edges).repartitionByRange(-(-2 * n_edges // task_rows), "src", "dst")
-        sifted = checkpoint(ranges.mapInArrow(lambda part: _sift_partition(part, False), f"{_EDGES}, certain boolean"))
+        ranges = in_ranges(edges, n_edges, task_rows)
+        sifted = checkpoint(ranges.mapInArrow(lambda part: _sift_partition(part, False), _SIFTED))
         settled.append(sifted.where("certain").select("a", "b", "weight").distinct())
         labels = connected_components(sifted.where("certain"), task_rows=task_rows)
         edges, n_before = relabel(sifted.where("NOT certain"), labels, "src", "dst"), n_edges
-    rest = edges.repartition(1).mapInArrow(lambda part: _sift_partition(part, True), f"{_EDGES}, certain boolean")
+    # At most task_rows edges are left.
+    rest = edges.repartition(1).mapInArrow(lambda part: _sift_partition(part, True), _SIFTED)
     return union_all([*settled, rest.select("a", "b", "weight")])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollgap.functions.geometry import z_order
 from rollgap.operators.box_tree import BOX, BoxTree, kd_order, merge_boxes, site_boxes
-from rollgap.runtime import BROADCAST_BYTES, checkpoint_counted, checkpoint_measured, task_count
+from rollgap.runtime import BROADCAST_BYTES, arrow_rows, checkpoint_counted, checkpoint_measured, task_count
 
 TILE_SITES = 4096
 
@@ -30,8 +30,10 @@ _TILES_PER_TASK = 128
 _TILES_PER_CUT = 16
 
 # ``slot`` is unique and rises along the curve. A site of weight 0 only asks and is never an answer.
-_SITE_FIELDS = [("id", "i8"), ("x", "f8"), ("y", "f8"), ("weight", "i8"), ("core", "f8"), ("asks", "i8"), ("slot", "i8")]
-_SITE = np.dtype(_SITE_FIELDS)
+_SITE = np.dtype(
+    [("id", "i8"), ("x", "f8"), ("y", "f8"), ("weight", "i8"), ("core", "f8"), ("asks", "i8"), ("slot", "i8")]
+)
+_GIVEN_COLUMNS = _SITE.names[:-1]
 _ASKER = np.dtype([("id", "i8"), ("x", "f8"), ("y", "f8"), ("core", "f8"), ("slot", "i8")])
 _PROBE = np.dtype([("asker", _ASKER), ("question", "i8"), ("bound", "f8")])
 
@@ -60,6 +62,7 @@ def _compact_runs(z: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Join batches until they have ``n_rows`` rows."""
     held = []
     for batch in batches:
         held.append(batch)
@@ -71,10 +74,11 @@ def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
 
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a partition that is sorted by ``z`` into tiles. A tile is named after its first slot."""
     slot = TaskContext.get().partitionId() << 36
     for table in _gathered(batches, size * _TILES_PER_CUT):
         sites = np.zeros(len(table), _SITE)
-        for name in _SITE.names[:-1]:
+        for name in _GIVEN_COLUMNS:
             sites[name] = table[name].to_numpy()
         for run in _compact_runs(table["z"].to_numpy(), size):
             tile = sites[run].take(kd_order(sites["x"][run], sites["y"][run]))
@@ -108,29 +112,43 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return sites[sites["asks"] > 0][list(_ASKER.names)].astype(_ASKER), sites[sites["weight"] > 0]
 
 
+def _probes(askers: np.ndarray, question_no: int, bound: np.ndarray) -> np.ndarray:
+    probes = np.empty(len(askers), _PROBE)
+    probes["asker"], probes["question"], probes["bound"] = askers, question_no, bound
+    return probes
+
+
+def _parcels(tiles: np.ndarray, probes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each tile, with all probes that go to it."""
+    order = np.argsort(tiles, kind="stable")
+    addressees, starts = np.unique(tiles[order], return_index=True)
+    for tile, parcel in zip(addressees, np.split(probes.take(order), starts[1:])):
+        yield pa.record_batch({"tile": [tile], "probes": [parcel.tobytes()]})
+
+
 def _send(
     batches: Iterator[pa.RecordBatch], names: np.ndarray, boxes: np.ndarray, questions: Sequence[Question], limit: float
 ) -> Iterator[pa.RecordBatch]:
+    """Bound each asker's answers in its own tile, and address it to all tiles whose boxes are within that bound."""
     directory = BoxTree(boxes)
-    for packed in (value.as_py() for batch in batches for value in batch["sites"]):
-        askers, findable = _unpack(packed)
-        home, probes, targets = BoxTree(site_boxes(findable)), [], []
-        for number, question in enumerate(questions):
+    for home in arrow_rows(batches):
+        askers, findable = _unpack(home["sites"])
+        neighbours = BoxTree(site_boxes(findable))
+        tiles, probes = [], []
+        for question_no, question in enumerate(questions):
             bound = np.full(len(askers), limit)
-            home.search(question.assess, askers, bound)
+            neighbours.search(question.assess, askers, bound)
             asker, tile = directory.search(question.assess, askers, bound)
-            probes.append(np.empty(len(asker), _PROBE))
-            probes[-1]["asker"], probes[-1]["question"], probes[-1]["bound"] = askers.take(asker), number, bound[asker]
-            targets.append(names[tile])
-        order = np.argsort(targets := np.concatenate(targets), kind="stable")
-        tiles, starts = np.unique(targets[order], return_index=True)
-        for tile, parcel in zip(tiles, np.split(np.concatenate(probes).take(order), starts[1:])):
-            yield pa.record_batch({"tile": [tile], "probes": [parcel.tobytes()]})
+            tiles.append(names[tile])
+            probes.append(_probes(askers.take(asker), question_no, bound[asker]))
+        yield from _parcels(np.concatenate(tiles), np.concatenate(probes))
 
 
 def _answer(batches: Iterator[pa.RecordBatch], questions: Sequence[Question]) -> Iterator[pa.RecordBatch]:
-    for parcel in (row for batch in batches for row in batch.to_pylist()):
-        probes, (_, findable) = np.frombuffer(parcel["probes"], _PROBE), _unpack(parcel["sites"])
+    """Answer each parcel from the sites of the tile that it was sent to."""
+    for parcel in arrow_rows(batches):
+        probes = np.frombuffer(parcel["probes"], _PROBE)
+        _, findable = _unpack(parcel["sites"])
         tree = BoxTree(site_boxes(findable))
         for number in np.unique(probes["question"]):
             asked = probes[probes["question"] == number]
@@ -148,7 +166,7 @@ def search(
     ``sites`` has ``id``, finite ``x`` and ``y``, ``weight``, ``core`` and ``asks``. Nothing that costs more than
     ``limit`` is looked for.
     """
-    tiles = _tiles(sites.select(*_SITE.names[:-1]), tile_sites)
+    tiles = _tiles(sites.select(*_GIVEN_COLUMNS), tile_sites)
     listed = tiles.where("length(box) > 0").select("tile", "box").collect()
     boxes = np.frombuffer(b"".join(row.box for row in listed), BOX)
     order = kd_order(boxes["x"], boxes["y"])

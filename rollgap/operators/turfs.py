@@ -1,16 +1,16 @@
 """Splitting each group of points (``x``, ``y``) into compact turfs by k-means.
 
-Turfs start as equal stretches of a Z-order curve. Lloyd's algorithm then runs to convergence within blocks of a
-bounded number of turfs, which for nearly every group is the whole group. A group of several blocks is checked as
-a whole: points that are closer to another block's turf move there, the blocks are cut anew, and it is settled
-again. Every step lowers the sum of squared distances, so this ends.
+Coincident points are merged into weighted *sites*, and turfs start as equal stretches of a Z-order curve. Lloyd's
+algorithm then runs to convergence within *blocks* of a bounded number of turfs, which for nearly every group is the
+whole group. A group of several blocks is checked as a whole: sites that are closer to another block's turf move
+there, the blocks are cut anew, and it is settled again. Every step lowers the sum of squared distances, so this ends.
 """
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.functions.geometry import z_order
@@ -24,60 +24,132 @@ _MATRIX_CELLS = 1 << 16
 _TOLERANCE_METRES = 0.5
 _GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 
+_SITE = ["grp", "x", "y", "weight", "first_id", "n_turfs"]
+_TURF = ["grp", "turf"]
+
+
+def _closest_centres(x: np.ndarray, y: np.ndarray, centre_x: np.ndarray, centre_y: np.ndarray) -> np.ndarray:
+    pieces = np.array_split(np.arange(len(x)), 1 + len(x) * len(centre_x) // _MATRIX_CELLS)
+    squares = ((x[piece, None] - centre_x) ** 2 + (y[piece, None] - centre_y) ** 2 for piece in pieces)
+    return np.concatenate([square.argmin(axis=1) for square in squares])
+
 
 def _settle_block(sites: pd.DataFrame) -> pd.DataFrame:
     """Lloyd's algorithm from the current turfs. A turf that all its sites would leave keeps the one that fits best."""
     sites = sites.sort_values(["x", "y"])
-    x, y, weight = (sites[name].to_numpy() for name in ("x", "y", "weight"))
+    x, y, weight = sites["x"].to_numpy(), sites["y"].to_numpy(), sites["weight"].to_numpy()
     turfs, member = np.unique(sites["turf"].to_numpy(), return_inverse=True)
-    pieces = np.array_split(np.arange(len(x)), 1 + len(x) * len(turfs) // _MATRIX_CELLS)
     while True:
-        cx, cy = (np.bincount(member, weight * axis) / np.bincount(member, weight) for axis in (x, y))
-        closest = np.concatenate([((x[p, None] - cx) ** 2 + (y[p, None] - cy) ** 2).argmin(axis=1) for p in pieces])
-        own, best = (np.hypot(x - cx[turf], y - cy[turf]) for turf in (member, closest))
-        moves = own - best > _TOLERANCE_METRES / 2
+        turf_weight = np.bincount(member, weight)
+        centre_x = np.bincount(member, weight * x) / turf_weight
+        centre_y = np.bincount(member, weight * y) / turf_weight
+        closest = _closest_centres(x, y, centre_x, centre_y)
+        to_own = np.hypot(x - centre_x[member], y - centre_y[member])
+        to_closest = np.hypot(x - centre_x[closest], y - centre_y[closest])
+        moves = to_own - to_closest > _TOLERANCE_METRES / 2
         for deserted in np.setdiff1d(member, member[~moves]):
-            moves[np.where(member == deserted, own, np.inf).argmin()] = False
+            moves[np.where(member == deserted, to_own, np.inf).argmin()] = False
         if not moves.any():
-            return sites.assign(turf=turfs[member], centre_x=cx[member], centre_y=cy[member])
+            return sites.assign(turf=turfs[member], centre_x=centre_x[member], centre_y=centre_y[member])
         member = np.where(moves, closest, member)
 
 
-def _along_curve(rows: DataFrame, group: str, u: str, v: str, tie: str) -> DataFrame:
-    """Add each row's ``place`` along a Z-order curve over its group, and the group's ``n_places``."""
-    rows = rows.selectExpr("*", f"{u} AS _u", f"{v} AS _v")
-    span = "greatest(max(_u) - min(_u), max(_v) - min(_v), 1) _span"
-    frames = rows.groupBy(group).agg(*map(F.expr, ("min(_u) _u0", "min(_v) _v0", span, "count(*) n_places")))
-    curve = skew_join(rows, frames, [group]).withColumn("_z", z_order(*map(F.col, ("_u", "_v", "_u0", "_v0", "_span"))))
-    return with_row_index(curve.drop("_u", "_v", "_u0", "_v0", "_span"), [group], ["_z", tie], "place").drop("_z")
+def _settle(sites: DataFrame, block_turfs: int) -> DataFrame:
+    """Settle every run of ``block_turfs`` turfs, in the order of their ``place``, and add the turfs' centres."""
+    blocks = sites.selectExpr(*_SITE, "turf", f"place DIV {block_turfs} AS block", "0D AS centre_x", "0D AS centre_y")
+    dealt_out = blocks.repartition(task_count(sites.sparkSession), "grp", "block")
+    return dealt_out.groupBy("grp", "block").applyInPandas(_settle_block, blocks.schema).drop("block")
 
 
-def _with_closest_turf(sites: DataFrame, group: str) -> DataFrame:
-    """Add ``closest``: the turf of the group that a site should move to, else its own.
+def _along_curve(rows: DataFrame, u: Column, v: Column, tie: str) -> DataFrame:
+    """Add each row's ``place`` along a Z-order curve through the (u, v) of its group."""
+    placed = rows.withColumns({"u": u, "v": v})
+    frames = placed.groupBy("grp").agg(
+        F.min("u").alias("min_u"),
+        F.min("v").alias("min_v"),
+        F.expr("greatest(max(u) - min(u), max(v) - min(v), 1)").alias("span"),
+    )
+    z = z_order(F.col("u"), F.col("v"), F.col("min_u"), F.col("min_v"), F.col("span"))
+    curve = skew_join(placed, frames, ["grp"]).select(*rows.columns, z.alias("z"))
+    return with_row_index(curve, ["grp"], ["z", tie], "place").drop("z")
 
-    Only a centre within twice a turf's radius can be closer to one of its sites. Those rivals are found on a grid
-    that suits the radius.
-    """
-    sites = sites.selectExpr("*", "hypot(x - centre_x, y - centre_y) AS own")
-    turfs = sites.groupBy(group, "turf", "centre_x", "centre_y").agg(
-        F.expr("2 * max(own) AS reach"), F.expr("min_by(first_id, struct(own, first_id)) AS anchor")
+
+def _first_turfs(points: DataFrame, turf_size: int) -> DataFrame:
+    """The sites of each group, dealt out to its turfs in equal stretches."""
+    sites = points.groupBy("grp", "x", "y").agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
+    sizes = sites.groupBy("grp").agg(
+        F.count("*").alias("n_sites"),
+        F.least(F.ceil(F.sum("weight") / turf_size), F.count("*")).cast("int").alias("n_turfs"),
+    )
+    in_order = _along_curve(skew_join(sites, sizes, ["grp"]), F.col("x"), F.col("y"), "first_id")
+    return in_order.selectExpr(*_SITE, "place * n_turfs DIV n_sites AS turf").withColumn("place", F.col("turf"))
+
+
+def _rivals(turfs: DataFrame) -> DataFrame:
+    """Each turf with the centres of its group that lie within its ``reach``, found on a grid that suits the reach."""
+    sized = turfs.withColumn("side", F.expr("power(2, ceil(log2(greatest(reach, 1))))"))
+    own_cell = {"cx": F.expr("floor(centre_x / side)"), "cy": F.expr("floor(centre_y / side)")}
+    seekers = (
+        sized.withColumns(own_cell)
+        .withColumn("cx", F.expr("explode(sequence(cx - 1, cx + 1))"))
+        .withColumn("cy", F.expr("explode(sequence(cy - 1, cy + 1))"))
+    )
+    cell = ["grp", "side", "cx", "cy"]
+    centres = (
+        skew_join(turfs, sized.select("grp", "side").distinct(), ["grp"])
+        .withColumns(own_cell)
+        .selectExpr(*cell, "turf AS rival", "centre_x AS rival_x", "centre_y AS rival_y")
     )
-    turfs = materialize(turfs.selectExpr("*", "power(2, ceil(log2(greatest(reach, 1)))) AS side"))
-    seekers = turfs
-    for axis in "xy":
-        cell = f"floor(centre_{axis} / side)"
-        seekers = seekers.selectExpr("*", f"explode(sequence({cell} - 1, {cell} + 1)) AS c{axis}")
-    offers = turfs.selectExpr(group, "turf AS rival", "centre_x AS rx", "centre_y AS ry")
-    offers = skew_join(offers, turfs.select(group, "side").distinct(), [group])
-    rivals = seekers.join(offers.selectExpr("*", "floor(rx / side) cx", "floor(ry / side) cy"), [group, "side", "cx", "cy"])
-    rivals = rivals.where("hypot(centre_x - rx, centre_y - ry) <= reach").select(group, "turf", "anchor", "rival", "rx", "ry")
-
-    options = sites.join(rivals, [group, "turf"]).selectExpr("*", "hypot(x - rx, y - ry) AS away")
-    better = options.where(f"own - away > {_TOLERANCE_METRES}").groupBy(group, "turf", "first_id", "anchor")
-    wishes = sites.join(better.agg(F.expr("min(struct(away, rival)).rival AS wish")), [group, "turf", "first_id"], "left")
-    stayers = wishes.groupBy(group, "turf").agg(F.expr("count_if(wish IS NULL) AS n_staying"))
-    closest = "if(n_staying = 0 AND first_id = anchor, turf, coalesce(wish, turf)) AS closest"
-    return wishes.join(stayers, [group, "turf"]).selectExpr(*sites.columns[:-1], closest)
+    close = seekers.join(centres, cell).where("hypot(centre_x - rival_x, centre_y - rival_y) <= reach")
+    return close.select(*_TURF, "rival", "rival_x", "rival_y")
+
+
+def _with_next_turf(sites: DataFrame) -> DataFrame:
+    """Add ``next_turf``: the closest turf of the whole group, unless moving there would leave a turf empty."""
+    measured = sites.withColumn("to_own", F.expr("hypot(x - centre_x, y - centre_y)"))
+    # Only a centre within twice a turf's radius can be closer to one of its sites.
+    turfs = materialize(measured.groupBy(*_TURF, "centre_x", "centre_y").agg((2 * F.max("to_own")).alias("reach")))
+    wishes = (
+        measured.join(_rivals(turfs), _TURF)
+        .withColumn("to_rival", F.expr("hypot(x - rival_x, y - rival_y)"))
+        .where(F.col("to_own") - F.col("to_rival") > _TOLERANCE_METRES)
+        .groupBy("grp", "first_id")
+        .agg(F.min_by("rival", F.struct("to_rival", "rival")).alias("wish"))
+    )
+    wishing = measured.join(wishes, ["grp", "first_id"], "left")
+    keeper = F.expr("min_by(first_id, struct(wish IS NOT NULL, to_own, first_id))").alias("keeper")
+    with_keepers = wishing.join(wishing.groupBy(*_TURF).agg(keeper), _TURF)
+    return with_keepers.selectExpr(*sites.columns, "if(first_id = keeper, turf, coalesce(wish, turf)) AS next_turf")
+
+
+def _moved(sites: DataFrame, angle: float) -> DataFrame:
+    """The sites in their next turfs, which are put in a new order along a curve laid at that angle."""
+    x, y = F.col("centre_x"), F.col("centre_y")
+    u, v = x * math.cos(angle) - y * math.sin(angle), x * math.sin(angle) + y * math.cos(angle)
+    places = _along_curve(sites.select(*_TURF, x, y).distinct(), u, v, "turf")
+    return sites.selectExpr(*_SITE, "next_turf AS turf").join(places.select(*_TURF, "place"), _TURF)
+
+
+def _converge(sites: DataFrame, block_turfs: int) -> DataFrame:
+    """Settle blocks and move sites between them until every group is at rest."""
+    is_one_block = F.col("n_turfs") <= block_turfs
+    at_rest, angle = [], 0.0
+    while True:
+        settled, found = checkpoint_measured(_settle(sites, block_turfs), n_unchecked=F.count_if(~is_one_block))
+        at_rest.append(settled.where(is_one_block))
+        if not found["n_unchecked"]:
+            return union_all(at_rest)
+
+        moves = F.col("next_turf") != F.col("turf")
+        checked, found = checkpoint_measured(_with_next_turf(settled.where(~is_one_block)), n_moves=F.count_if(moves))
+        restless = checked.where(moves).select("grp").distinct()
+        at_rest.append(skew_join(checked, restless, ["grp"], "left_anti").drop("next_turf"))
+        if not found["n_moves"]:
+            return union_all(at_rest)
+
+        # A new angle keeps the borders between blocks from staying where they were.
+        angle += _GOLDEN_ANGLE
+        sites = _moved(skew_join(checked, restless, ["grp"], "left_semi"), angle)
 
 
 def split_into_turfs(
@@ -86,39 +158,12 @@ def split_into_turfs(
     """Add ``n_turfs``, ``turf_no`` and the turf's ``centre_x`` and ``centre_y``.
 
     A group of n rows gets ceil(n / turf_size) turfs, or one per distinct point if that is fewer. They are numbered
-    from 0 by their lowest id, which must be unique within the group.
+    from 0 by their lowest id, which must not occur at two points of a group.
     """
-    sites = points.groupBy(group, "x", "y").agg(F.count("*").alias("weight"), F.min(id_col).alias("first_id"))
-    counts = sites.groupBy(group).agg(F.expr(f"int(least(ceil(sum(weight) / {turf_size}), count(*))) AS n_turfs"))
-    carried = [*sites.columns, "n_turfs"]
-    started = _along_curve(skew_join(sites, counts, [group]), group, "x", "y", "first_id")
-    blocks = started.selectExpr(*carried, "place * n_turfs DIV n_places AS turf").selectExpr("*", "turf AS place")
-
-    finished = []
-    while True:
-        blocks = blocks.selectExpr(*carried, "turf", f"place DIV {block_turfs} block", "0D centre_x", "0D centre_y")
-        grouped = blocks.repartition(task_count(points.sparkSession), group, "block").groupBy(group, "block")
-        settled, most = checkpoint_measured(grouped.applyInPandas(_settle_block, blocks.schema), n=F.max("n_turfs"))
-        finished.append(settled.where(f"n_turfs <= {block_turfs}"))
-        if (most["n"] or 0) <= block_turfs:
-            break
-        judged, moved = checkpoint_measured(
-            _with_closest_turf(settled.where(f"n_turfs > {block_turfs}"), group), n=F.expr("count_if(closest != turf)")
-        )
-        restless = judged.where("closest != turf").select(group).distinct()
-        finished.append(skew_join(judged, restless, [group], "left_anti").drop("closest"))
-        if not moved["n"]:
-            break
-        # Each pass lays its curve at a new angle, so the borders between blocks do not stay where they were.
-        cos, sin = (f"{turn(_GOLDEN_ANGLE * len(finished))!r}D" for turn in (math.cos, math.sin))
-        unsettled = skew_join(judged, restless, [group], "left_semi")
-        centres = unsettled.select(group, "turf", "centre_x", "centre_y").distinct()
-        turned = f"centre_x * {cos} - centre_y * {sin}", f"centre_x * {sin} + centre_y * {cos}"
-        places = _along_curve(centres, group, *turned, "turf")
-        blocks = unsettled.selectExpr(*carried, "closest AS turf").join(places, [group, "turf"])
-
-    sites = union_all(finished)
-    firsts = sites.groupBy(group, "turf").agg(F.min("first_id").alias("first_id"))
-    numbers = with_row_index(firsts, [group], ["first_id"]).selectExpr(group, "turf", "int(row_index) AS turf_no")
-    turfs = sites.join(numbers, [group, "turf"]).select(group, "x", "y", "n_turfs", "turf_no", "centre_x", "centre_y")
-    return points.join(turfs, [group, "x", "y"]).select(*points.columns, *turfs.columns[3:])
+    narrow = points.selectExpr(f"{group} AS grp", f"{id_col} AS id", "x", "y")
+    sites = _converge(_first_turfs(narrow, turf_size), block_turfs)
+    numbers = with_row_index(sites.groupBy(*_TURF).agg(F.min("first_id").alias("lowest")), ["grp"], ["lowest"])
+    turfs = sites.join(numbers, _TURF).selectExpr(
+        f"grp AS {group}", "x", "y", "n_turfs", "int(row_index) AS turf_no", "centre_x", "centre_y"
+    )
+    return points.join(turfs, [group, "x", "y"]).select(*points.columns, "n_turfs", "turf_no", "centre_x", "centre_y")

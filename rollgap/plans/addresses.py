@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollgap.functions.geometry import LONLAT_BOUNDS, is_usable
+from rollgap.functions.geometry import is_usable
 from rollgap.operators.addresses import ADDRESS_COLUMNS, invalid_reason, shorter_streets
 from rollgap.operators.components import connected_components, relabel
 from rollgap.operators.geometry import with_metres
@@ -41,18 +41,23 @@ def profile_address_files(spark: SparkSession, data_dir: str, settings: Settings
     The dropped rows are kept in a quarantine table.
     """
     run = Run(spark, data_dir, settings)
-    judged = run.raw_addresses.withColumn("reason", invalid_reason())
+    judged = run.inputs.addresses().withColumn("reason", invalid_reason())
     run.store("quarantine/invalid_addresses", judged.where("reason IS NOT NULL"))
-    figures = (
-        "count(*) AS n_rows",
-        *(f"count_if(reason = '{reason}') AS n_{reason}" for reason in ("no_number", "zero_number", "no_street")),
-        "count_if(reason IS NULL) AS n_valid",
-        "count_if(oa_postcode = '') AS n_no_postcode",
-        "count_if(NOT usable) AS n_no_point",
-        *(f"{name[:3]}(oa_{name[4:]}) FILTER (WHERE usable) AS {name}" for name in LONLAT_BOUNDS),
+    reason, usable = F.col("reason"), is_usable(F.col("oa_lon"), F.col("oa_lat"))
+    lon, lat = F.when(usable, F.col("oa_lon")), F.when(usable, F.col("oa_lat"))
+    return judged.groupBy("source_file").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(reason == "no_number").alias("n_no_number"),
+        F.count_if(reason == "zero_number").alias("n_zero_number"),
+        F.count_if(reason == "no_street").alias("n_no_street"),
+        F.count_if(reason.isNull()).alias("n_valid"),
+        F.count_if(F.col("oa_postcode") == "").alias("n_no_postcode"),
+        F.count_if(~usable).alias("n_no_point"),
+        F.min(lon).alias("min_lon"),
+        F.min(lat).alias("min_lat"),
+        F.max(lon).alias("max_lon"),
+        F.max(lat).alias("max_lat"),
     )
-    located = judged.withColumn("usable", is_usable(F.col("oa_lon"), F.col("oa_lat")))
-    return located.groupBy("source_file").agg(*map(F.expr, figures))
 
 
 def duplicate_address_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,7 +81,8 @@ def shorter_street_removals(spark: SparkSession, data_dir: str, settings: Settin
     """
     removed = shorter_streets(Run(spark, data_dir, settings).distinct_addresses)
     whole_words = "endswith(kept_street, ' ' || oa_street) AS whole_words"
-    return removed.selectExpr("row_id", "oa_number", "oa_postcode", "oa_street", "kept_row_id", "kept_street", whole_words)
+    own = ["row_id", "oa_number", "oa_postcode", "oa_street"]
+    return removed.selectExpr(*own, "kept_row_id", "kept_street", whole_words)
 
 
 def address_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

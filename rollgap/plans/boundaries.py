@@ -73,8 +73,8 @@ def boundary_wkt_round_trip(spark: SparkSession, data_dir: str, settings: Settin
 
 def write_layer_geojson(run: Run, name: str, layer: str, features: DataFrame) -> str:
     """Export a layer in degrees with one GeoJSON feature per line, and return the folder."""
-    lines = _named(layer, features).select(geojson.feature(geojson.shape_geometry(F.col("geom")), "layer", "feature_id"))
-    return run.warehouse.publish(name, lines.write.text, tag=run.tag)
+    line = geojson.feature(geojson.shape_geometry(F.col("geom")), "layer", "feature_id")
+    return run.warehouse.publish(name, _named(layer, features).select(line).write.text, tag=run.tag)
 
 
 def export_boundary_geojson(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,5 +102,5 @@ def precinct_district_shares(spark: SparkSession, data_dir: str, settings: Setti
     precincts, districts = inputs.layer("precinct"), reproject(inputs.layer("district"), STATE_GRID)
     areas = precincts.select("cntyvtd", geometry.area(F.col("geom")).alias("area"))
     shared = common_areas(precincts, "cntyvtd", districts, "geoid").join(areas, "cntyvtd")
-    shares = shared.selectExpr("cntyvtd", "geoid", "try_divide(common_area, area) AS area_share").where("area_share > 0")
-    return shares.withColumn("area_share", F.least("area_share", F.lit(1.0)))
+    share = F.try_divide("common_area", "area")
+    return shared.where(share > 0).select("cntyvtd", "geoid", F.least(share, F.lit(1.0)).alias("area_share"))

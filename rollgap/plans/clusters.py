@@ -79,7 +79,9 @@ def reachability_spanning_tree(spark: SparkSession, data_dir: str, settings: Set
     return tree.selectExpr("a AS row_id_a", "b AS row_id_b", "weight")
 
 
-def clusters_at_radius(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, metres: float = 100.0) -> DataFrame:
+def clusters_at_radius(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, metres: float = 100.0
+) -> DataFrame:
     """Cluster the eligible homes at one walking density: a smallest cluster's worth of homes within ``metres``."""
     homes = Run(spark, data_dir, settings).eligible_homes.select("row_id", "x", "y")
     return dense_clusters(homes, "row_id", metres, settings.min_cluster_size).drop("x", "y")

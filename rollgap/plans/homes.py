@@ -49,8 +49,10 @@ def unregistered_homes(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings, keep=["unregistered_homes"])
 
     def count_voters() -> dict[str, int]:
-        figures = "coalesce(sum(n_records), 0) AS located_voters", "count(DISTINCT vf_street_address) AS voter_addresses"
-        return run.placements.selectExpr(*figures).first().asDict()
+        counts = run.placements.selectExpr(
+            "coalesce(sum(n_records), 0) AS located_voters", "count(DISTINCT vf_street_address) AS voter_addresses"
+        )
+        return counts.first().asDict()
 
     n_homes, about_voters = concurrently(spark, lambda: run.unregistered_homes.count(), count_voters)
     run.report("unregistered_homes", **about_voters, homes=n_homes)
@@ -115,8 +117,9 @@ def precinct_registration_gap(spark: SparkSession, data_dir: str, settings: Sett
     voterless = run.voterless_addresses.selectExpr("row_id", "true AS voterless")
     addresses = with_metres(run.selected_addresses.join(voterless, "row_id", "left"))
     held = run.precinct_index.join(addresses, "x", "y", include_border=False)
+    is_matched = F.col("voterless").isNull()
     counts = [
-        held.groupBy("cntyvtd").agg(F.expr("count(*) AS n_addresses"), F.expr("count_if(voterless IS NULL) AS n_matched")),
+        held.groupBy("cntyvtd").agg(F.count("*").alias("n_addresses"), F.count_if(is_matched).alias("n_matched")),
         homes.groupBy("cntyvtd").agg(F.count("*").alias("n_unregistered")),
         voters.groupBy(F.col("vf_cntyvtd").alias("cntyvtd")).agg(F.count_distinct(PERSON).alias("n_voters")),
     ]
@@ -127,7 +130,9 @@ def precinct_registration_gap(spark: SparkSession, data_dir: str, settings: Sett
     return with_rank_by_count(materialize(shares), "n_unregistered")
 
 
-def top_streets_per_precinct(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 5) -> DataFrame:
+def top_streets_per_precinct(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 5
+) -> DataFrame:
     """The streets with the most unregistered homes in each precinct, and where canvassers find them."""
     homes = Run(spark, data_dir, settings).unregistered_homes
     streets = homes.groupBy("cntyvtd", F.upper("oa_street").alias("street"), "oa_postcode").agg(
@@ -148,7 +153,8 @@ def single_family_homes(spark: SparkSession, data_dir: str, settings: Settings =
 
 def mask_distance_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many addresses other masking distances would hide, and how many homes they would leave."""
-    voterless, voters, validations = Run(spark, data_dir, settings).need("voterless_addresses", "voter_points", "validations")
+    run = Run(spark, data_dir, settings)
+    voterless, voters, validations = run.need("voterless_addresses", "voter_points", "validations")
     measured = nearest(with_metres(voterless), "row_id", voters, "record_id", limit=max(SWEPT_METRES))
     outcomes = (
         f"""struct(

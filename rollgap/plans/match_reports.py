@@ -59,7 +59,8 @@ def fuzzy_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings
 def street_word_swaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The word pairs that alone separate accepted fuzzy matches; frequent ones deserve a rewrite rule."""
     accepted = Run(spark, data_dir, settings).fuzzy_matches.where("accepted")
-    pairs = accepted.groupBy("vf_street_address", F.upper("fuzzy_match").alias("address")).agg(F.expr("sum(n_records) n"))
+    address = F.upper("fuzzy_match").alias("address")
+    pairs = accepted.groupBy("vf_street_address", address).agg(F.sum("n_records").alias("n"))
     split = pairs.withColumns({"voter_word": words("vf_street_address"), "address_word": words("address")})
     swaps = "filter(arrays_zip(voter_word, address_word), pair -> pair.voter_word != pair.address_word) AS swaps"
     return (
@@ -110,5 +111,6 @@ def precinct_mismatches(spark: SparkSession, data_dir: str, settings: Settings =
         skew_join(voters.where("vf_cntyvtd IS NOT NULL"), found, VOTER_ADDRESS)
         .where(elsewhere)
         .join(known, "vf_cntyvtd", "left")
-        .selectExpr("record_id", "match_tier", "vf_cntyvtd", "array_min(areas) found_cntyvtd", "known IS TRUE stated_exists")
+        .withColumns({"found_cntyvtd": F.array_min("areas"), "stated_exists": F.col("known").isNotNull()})
+        .select("record_id", "match_tier", "vf_cntyvtd", "found_cntyvtd", "stated_exists")
     )

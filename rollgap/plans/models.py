@@ -22,8 +22,9 @@ _LOWEST_PERMILLE = 600
 
 
 def _scored_reviews(run: Run) -> DataFrame:
-    scores = {"rank_score": similarity("address_key", "voter_key"), "fuzzy_score": similarity("voter_key", "address_key")}
-    return run.inputs.table("match_reviews").withColumns(scores)
+    return run.inputs.table("match_reviews").withColumns(
+        {"rank_score": similarity("address_key", "voter_key"), "fuzzy_score": similarity("voter_key", "address_key")}
+    )
 
 
 def score_address_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,8 +41,11 @@ def calibrate_match_threshold(spark: SparkSession, data_dir: str, settings: Sett
     highest_passed = closest - (F.col("fuzzy_score") < closest / 1000).cast("int")
     # Pairs that pass nowhere gather just below the range. From here on there are only some four hundred rows.
     level = F.greatest(F.when(F.col("rank_score") >= settings.cutoff, highest_passed), F.lit(_LOWEST_PERMILLE - 1))
-    tally = scored.groupBy(level.alias("level")).agg(F.expr("count_if(is_same) same"), F.expr("count_if(!is_same) other"))
-    levels = spark.range(_LOWEST_PERMILLE - 1, 1001).selectExpr("int(id) AS level").join(tally, "level", "left").fillna(0)
+    tally = scored.groupBy(level.alias("level")).agg(
+        F.count_if("is_same").alias("same"), F.count_if(~F.col("is_same")).alias("other")
+    )
+    all_levels = spark.range(_LOWEST_PERMILLE - 1, 1001).selectExpr("int(id) AS level")
+    levels = all_levels.join(tally, "level", "left").fillna(0)
 
     passing = Window.orderBy(F.desc("level"))
     failing = passing.rowsBetween(1, Window.unboundedFollowing)
@@ -58,7 +62,9 @@ def calibrate_match_threshold(spark: SparkSession, data_dir: str, settings: Sett
     return rated.withColumn("is_best", (place == 1) & F.col("f1").isNotNull())
 
 
-def _keep_model(run: Run, name: str, model: LogisticRegressionModel, scored: DataFrame, label: str, baseline: str) -> None:
+def _keep_model(
+    run: Run, name: str, model: LogisticRegressionModel, scored: DataFrame, label: str, baseline: str
+) -> None:
     """Save a model, and report its cross-validated quality beside that of a baseline score."""
     _, model_auc, baseline_auc = concurrently(
         run.spark,

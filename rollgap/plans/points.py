@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def project_address_points(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def address_wkt_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store every address row with its point as well-known text, as a spatial database loads it, and decode it again."""
+    """Store every address row with its point as well-known text for a spatial database, and decode it again."""
     run = Run(spark, data_dir, settings)
     is_finite = F.abs(F.col("oa_lon") + F.col("oa_lat")) < float("inf")
     points = with_points(run.raw_addresses, "oa_lon", "oa_lat")
@@ -104,10 +106,11 @@ def store_and_search_points(spark: SparkSession, data_dir: str, settings: Settin
     table.append(with_points(rows.where(_usable()), "oa_lon", "oa_lat"), run.tag)
 
     boxes = run.inputs.layer("district").select("geoid", *bounds(F.col("geom"), LONLAT_BOUNDS))
-    overall = boxes.selectExpr(*(f"coalesce({name[:3]}({name}), 0)" for name in LONLAT_BOUNDS)).first()
+    overall = boxes.select(F.min("min_lon"), F.min("min_lat"), F.max("max_lon"), F.max("max_lat")).first()
     index = AreaIndex(set_srid(boxes.withColumn("geom", box(*map(F.col, LONLAT_BOUNDS))), WGS84), "geoid", WGS84)
     found = index.join(table.search(*overall).select("geom.*"), "x", "y", include_border=True)
-    return boxes.join(found.groupBy("geoid").agg(F.count("*").alias("n_points")), "geoid", "left").fillna(0, ["n_points"])
+    counts = found.groupBy("geoid").agg(F.count("*").alias("n_points"))
+    return boxes.join(counts, "geoid", "left").fillna(0, ["n_points"])
 
 
 def export_point_shapefiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -116,7 +119,7 @@ def export_point_shapefiles(spark: SparkSession, data_dir: str, settings: Settin
     texts = ["oa_number", "oa_street", "oa_unit", "oa_postcode"]
     point = F.when(_usable(), vertex(F.col("oa_lon"), F.col("oa_lat")))
     points = set_srid(spread(run.inputs.table("address_points")).select("row_id", *texts, point.alias("geom")), WGS84)
-    folder = run.warehouse.publish("shapefiles/address_points", lambda path: write_point_shapefiles(points, path, WGS84))
+    folder = run.warehouse.publish("shapefiles/address_points", partial(write_point_shapefiles, points, srid=WGS84))
 
     features, refused = read_shapefiles(spark, folder)
     if damaged := refused.first():

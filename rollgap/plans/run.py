@@ -55,7 +55,7 @@ class Run(Stages):
 
     @stage
     def precinct_boundaries(self) -> DataFrame:
-        """The precincts in degrees. ``grid_geom`` keeps their exact shapes in metres, where their edges are straight."""
+        """The precincts in degrees. ``grid_geom`` keeps their exact shapes in metres, where edges are straight."""
         layer = self.inputs.layer("precinct").withColumn("grid_geom", F.col("geom"))
         return declare_geometry(reproject(layer, WGS84), "polygon", WGS84)
 

@@ -3,7 +3,8 @@ WITH judged AS (
     FROM range(600, 1001) AS swept(t)
     LEFT JOIN (SELECT * FROM score_address_pairs JOIN match_reviews USING (review_id)) ON true
 ), rated AS (
-    SELECT threshold_permille, count(*) FILTER (passes AND is_same) AS tp, count(*) FILTER (passes AND NOT is_same) AS fp,
+    SELECT threshold_permille, count(*) FILTER (passes AND is_same) AS tp,
+           count(*) FILTER (passes AND NOT is_same) AS fp,
            count(*) FILTER (is_same AND NOT passes) AS fn, tp / nullif(tp + fp, 0) AS match_precision,
            tp / nullif(tp + fn, 0) AS match_recall, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
     FROM judged GROUP BY threshold_permille

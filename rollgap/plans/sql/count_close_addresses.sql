@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT row_id, x, y, oa_lon, oa_lat FROM project_address_points JOIN address_points USING (row_id) WHERE x IS NOT NULL
+    SELECT row_id, x, y, oa_lon, oa_lat
+    FROM project_address_points JOIN address_points USING (row_id) WHERE x IS NOT NULL
 )
 SELECT a.row_id, count(*) - 1 AS n_within,
        count(*) FILTER (a.oa_lon = b.oa_lon AND a.oa_lat = b.oa_lat) - 1 AS n_same_point

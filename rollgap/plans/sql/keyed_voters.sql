@@ -1,6 +1,7 @@
 SELECT v.*,
        list_reduce(
-           [[upper(concat_ws(' ', vf_streetno, vf_streetprefix, vf_streetname, vf_streettype, vf_zip5))]] || voter_rewrites,
+           [[upper(concat_ws(' ', vf_streetno, vf_streetprefix, vf_streetname, vf_streettype, vf_zip5))]]
+           || voter_rewrites,
            lambda k, r: [replace(k[1], r[1], r[2])]
        )[1] AS vf_street_address,
        upper(concat_ws(' ', vf_streetno, vf_streetname, vf_streettype, vf_zip5)) AS vf_street_address_no_prefix,

@@ -5,6 +5,7 @@ WITH waiting AS (
     SELECT 'geocode', vf_street_address
     FROM fuzzy_match_voters ANTI JOIN geocode_cache USING (vf_street_address) WHERE NOT accepted
 )
-SELECT kind, lookup_key, left(lookup_key, greatest(length(lookup_key) - 6, 0)) AS street, right(lookup_key, 5) AS zipcode,
+SELECT kind, lookup_key, left(lookup_key, greatest(length(lookup_key) - 6, 0)) AS street,
+       right(lookup_key, 5) AS zipcode,
        count(*) AS n_waiting
 FROM waiting GROUP BY kind, lookup_key

@@ -9,5 +9,6 @@ WITH held AS (
            (SELECT count(DISTINCT vf_voter_file_vanid) FROM keyed_voters WHERE vf_cntyvtd = p.cntyvtd) AS n_voters
     FROM precinct_areas p
 )
-SELECT *, n_unregistered / nullif(n_addresses, 0) AS unregistered_share, rank() OVER (ORDER BY n_unregistered DESC) AS place
+SELECT *, n_unregistered / nullif(n_addresses, 0) AS unregistered_share,
+       rank() OVER (ORDER BY n_unregistered DESC) AS place
 FROM counted

@@ -4,5 +4,6 @@ WITH found AS ({blurred_counts binned_points=binned_grid_points}), cells AS (
     LEFT JOIN found USING (grid_row, grid_col)
     WHERE EXISTS (SELECT 1 FROM found)
 )
-SELECT *, coalesce((density - min(density) OVER ()) / nullif(max(density) OVER () - min(density) OVER (), 0), 0) AS scaled
+SELECT *,
+       coalesce((density - min(density) OVER ()) / nullif(max(density) OVER () - min(density) OVER (), 0), 0) AS scaled
 FROM cells

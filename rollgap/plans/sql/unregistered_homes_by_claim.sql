@@ -1,4 +1,5 @@
 WITH claimed AS (
-    SELECT h.*, unnest(range(greatest(n_rejected, 1))) AS claim FROM unregistered_homes h JOIN fuzzy_claims USING (row_id)
+    SELECT h.*, unnest(range(greatest(n_rejected, 1))) AS claim
+    FROM unregistered_homes h JOIN fuzzy_claims USING (row_id)
 )
 SELECT * EXCLUDE (claim) FROM claimed

@@ -55,7 +55,13 @@ def voter_households(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def precinct_voter_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each precinct's people by sex, housing and age, counting a person only at their latest record."""
-    described = ["vf_cntyvtd", "vf_street_address", "vf_sex", "vf_multi_unit", plausible_age(F.col("vf_age")).alias("age")]
+    described = [
+        "vf_cntyvtd",
+        "vf_street_address",
+        "vf_sex",
+        "vf_multi_unit",
+        plausible_age(F.col("vf_age")).alias("age"),
+    ]
     people = current_records(Run(spark, data_dir, settings).prepared_voters.select(PERSON, *RECENCY, *described))
     return (
         people.where("vf_cntyvtd IS NOT NULL")
@@ -89,7 +95,9 @@ def approx_distinct_voter_addresses(spark: SparkSession, data_dir: str, settings
     voters = Run(spark, data_dir, settings).keyed_voters
     sketches = distinct_sketch("vf_street_address").alias("addresses"), distinct_sketch(PERSON).alias("people")
     counties = materialize(voters.groupBy("vf_countyname").agg(F.count("*").alias("n_records"), *sketches))
-    overall = counties.selectExpr("'all'", "''", "coalesce(sum(n_records), 0)", "hll_union_agg(addresses)", "hll_union_agg(people)")
+    overall = counties.selectExpr(
+        "'all'", "''", "coalesce(sum(n_records), 0)", "hll_union_agg(addresses)", "hll_union_agg(people)"
+    )
     estimates = (f"hll_sketch_estimate({name}) AS approx_{name}" for name in ("addresses", "people"))
     both = counties.selectExpr("'county' AS grain", "*").union(overall)
     return both.selectExpr("grain", "vf_countyname", "n_records", *estimates)

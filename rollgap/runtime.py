@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """The rows of a task's Arrow batches, where each stands for much work, such as a file or a tile."""
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def for_each_partition(df: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Like ``DataFrame.foreachPartition``, but with Arrow batches. A task may be repeated, and so may ``action``."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(batches)
+        return iter(())
+
+    df.mapInArrow(act, df.schema).write.format("noop").mode("append").save()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail does not leave executors idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -68,7 +68,12 @@ class GeoTable:
         geom = F.col("geom")
         limits = [geom[name[-1]].alias(name) for name in XY_BOUNDS] if self.kind == "point" else bounds(geom)
         half = _HALF_GLOBE_DEGREES if in_degrees(self.srid) else _HALF_GLOBE_METRES
-        # The hash lets the rows of one crowded point spread over several files.
-        places = {"_z": z_order(F.col("min_x"), F.col("min_y"), -half, -half, 2 * half), "_tie": F.xxhash64(*df.columns)}
-        placed = declare_geometry(df, self.kind, self.srid).select("*", *limits).withColumns(places)
-        return placed.repartitionByRange(*places).sortWithinPartitions("_z").drop(*places)
+        return (
+            declare_geometry(df, self.kind, self.srid)
+            .select("*", *limits)
+            .withColumn("_z", z_order(F.col("min_x"), F.col("min_y"), -half, -half, 2 * half))
+            # The hash lets the rows of one crowded point spread over several files.
+            .repartitionByRange("_z", F.xxhash64(*df.columns))
+            .sortWithinPartitions("_z")
+            .drop("_z")
+        )

@@ -81,7 +81,8 @@ class Inputs:
         problems = []
         for name in names:
             try:
-                self.optional(name) if name in OPTIONAL_TABLES else self.table(name)
+                read = self.optional if name in OPTIONAL_TABLES else self.table
+                read(name)
             except SchemaError as error:
                 problems.append(str(error))
         if problems:

@@ -8,6 +8,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from rollgap.operators.lookups import REQUEST
-from rollgap.runtime import materialize
+from rollgap.runtime import arrow_rows, for_each_partition, materialize
 from rollgap.sources.files import file_names, write_file
 from rollgap.sources.warehouse import Warehouse
 
@@ -85,18 +86,17 @@ def _journal_line(request: Request, answer: Answer | None) -> bytes:
     return json.dumps({**request._asdict(), "found": answer is not None, **fields}).encode() + b"\n"
 
 
-def _ask_partition(service: Service, journal: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask_partition(service: Service, journal: str, batches: Iterator[pa.RecordBatch]) -> None:
     """Send one sorted partition. Each file is named for the requests done, which a repeated attempt then skips."""
     folder = f"{journal}/{TaskContext.get().partitionId()}"
     done = max((int(name.removesuffix(".json")) for name in file_names(folder) if name.endswith(".json")), default=0)
-    remaining = islice((Request(**row) for batch in batches for row in batch.to_pylist()), done, None)
+    remaining = islice((Request(**row) for row in arrow_rows(batches)), done, None)
     client = None
     while requests := list(islice(remaining, service.batch_size)):
         client = client or service.connect()
         lines = [_journal_line(*pair) for pair in _call(service, client, requests)]
         done += len(requests)
         write_file(f"{folder}/{done}.json", lines)
-    return iter(())
 
 
 class ServiceProvider:
@@ -123,11 +123,9 @@ class ServiceProvider:
             unanswered = unanswered.join(self.warehouse.read(_ANSWERS), REQUEST, "left_anti")
         shares = materialize(unanswered).repartition(self.service.concurrency, *REQUEST).sortWithinPartitions(*REQUEST)
 
-        service, name = self.service, f"{_JOURNALS}/{uuid.uuid4().hex}"
-        journal = f"{self.warehouse.folder.path}/{name}"
-        self.warehouse.folder.create(name)
-        sent = shares.mapInArrow(lambda batches: _ask_partition(service, journal, batches), shares.schema)
-        sent.write.format("noop").mode("append").save()
+        journal = f"{_JOURNALS}/{uuid.uuid4().hex}"
+        self.warehouse.folder.create(journal)
+        for_each_partition(shares, partial(_ask_partition, self.service, f"{self.warehouse.folder.path}/{journal}"))
 
         self._collect_journals()
         return self.warehouse.read(_ANSWERS).where("found").drop("found")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from rollgap.operators.ordering import last_per_key
 from rollgap.sources.files import Folder
 
-_VERSION_NAME = re.compile(r"(?P<number>\d+)\.(?P<mode>full|added)\.(?P<tag>[\w-]+)(?P<done>\.done)?")
+_VERSION_NAME = re.compile(r"(?P<folder>(?P<number>\d+)\.(?P<mode>full|added)\.(?P<tag>[\w-]+))(?P<done>\.done)?")
 _UNTAGGED = "untagged"
 _MAX_CHANGE_SETS = 8
 
@@ -46,11 +46,9 @@ class Warehouse:
 
     def versions(self, name: str) -> list[Version]:
         """The finished writes of a table, oldest first."""
-        return [
-            Version(f"{self.folder.path}/{name}/{found[0].removesuffix('.done')}", found["mode"] == "full", found["tag"])
-            for found in self._listing(name)
-            if found["done"]
-        ]
+        finished = (found for found in self._listing(name) if found["done"])
+        table = f"{self.folder.path}/{name}"
+        return [Version(f"{table}/{found['folder']}", found["mode"] == "full", found["tag"]) for found in finished]
 
     def latest(self, name: str) -> Version | None:
         """The last finished write of a table, if there is one."""
@@ -76,10 +74,10 @@ class Warehouse:
         self.folder.write_text(f"{name}/{version}.done")
         return path
 
-    def publish_json(self, name: str, content: dict[str, Any], *, tag: str = _UNTAGGED) -> str:
-        """Store a small document, such as a report, and return the path of its file."""
+    def publish_json(self, name: str, content: dict[str, Any], *, tag: str = _UNTAGGED) -> None:
+        """Store a small document, such as a report, as the ``part.json`` of a new version."""
         text = json.dumps(content, indent=2)
-        return self.publish(name, lambda path: Folder(self.spark, path).write_text("part.json", text), tag=tag) + "/part.json"
+        self.publish(name, lambda path: Folder(self.spark, path).write_text("part.json", text), tag=tag)
 
     def replace(self, name: str, df: DataFrame, *, tag: str = _UNTAGGED, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the whole table and return the stored rows. ``df`` may itself read the table."""

@@ -29,8 +29,8 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with missing text as ``''``. A file counts however old its time stamp is."""
-        reader = spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return reader.parquet(self.folder).fillna("")
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.schema(ddl(table)).parquet(self.folder).fillna("")
 
     def start(
         self, stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, str], object]

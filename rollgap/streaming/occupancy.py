@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollgap.operators.ordering import last_per_key
-from rollgap.operators.voters import PERSON
+from rollgap.operators.voters import PERSON, RECENCY
 from rollgap.plans.run import Run
 from rollgap.settings import DEFAULTS, Settings
 from rollgap.sources.warehouse import Warehouse
@@ -69,8 +69,11 @@ def stream_addresses_without_voters(
     run = Run(spark, data_dir, settings)
     warehouse = run.warehouse
     if not warehouse.exists(_COUNTS):
-        addresses = run.store(_ADDRESSES, run.selected_addresses.selectExpr("upper(oa_street_address) key", "oa_postcode"))
-        run.store(_COUNTS, _per_zip(addresses.selectExpr("oa_postcode", "1 n_addresses", "1 n_without", "0 n_left")))
-    records = keyed_arrivals(run, inbox).selectExpr(PERSON, "struct(updated_at, record_id) recency", "vf_street_address key")
+        keyed = run.selected_addresses.selectExpr("upper(oa_street_address) AS key", "oa_postcode")
+        addresses = run.store(_ADDRESSES, keyed)
+        run.store(_COUNTS, _per_zip(addresses.selectExpr("*", "1 AS n_addresses", "1 AS n_without", "0 AS n_left")))
+    records = keyed_arrivals(run, inbox).select(
+        PERSON, F.struct(*RECENCY).alias("recency"), F.col("vf_street_address").alias("key")
+    )
     wait_for(inbox.start(records, warehouse, "occupancy", lambda batch, tag: _apply_batch(warehouse, batch, tag)))
     return warehouse.read(_COUNTS)

@@ -45,12 +45,13 @@ def stream_voter_matching(spark: SparkSession, data_dir: str, inbox: Inbox, sett
     """
     run = Run(spark, data_dir, settings)
     warehouse, tables = run.warehouse, {"matched_arrivals": "n_addresses > 0", "fuzzy_queue": "n_addresses = 0"}
-    keyed = run.selected_addresses.selectExpr("upper(oa_street_address) vf_street_address", "row_id", "oa_lon", "oa_lat")
+    place = ["row_id", "oa_lon", "oa_lat"]
+    keyed = run.selected_addresses.selectExpr("upper(oa_street_address) AS vf_street_address", *place)
     addresses = materialize(first_per_key(keyed, ["vf_street_address"], ["row_id"], F.count("*").alias("n")))
     matched = (
         keyed_arrivals(run, inbox)
         .join(addresses, "vf_street_address", "left")
-        .selectExpr("record_id", "vf_street_address", "int(coalesce(n, 0)) AS n_addresses", "row_id", "oa_lon", "oa_lat")
+        .selectExpr("record_id", "vf_street_address", "int(coalesce(n, 0)) AS n_addresses", *place)
     )
 
     def store(batch: DataFrame, tag: str) -> None:
@@ -71,7 +72,9 @@ def stream_geocode_cache(spark: SparkSession, data_dir: str, inbox: Inbox, setti
     return cache.read().selectExpr(*SCHEMAS["geocode_cache"], "added_by IS NOT NULL AS looked_up")
 
 
-def stream_precinct_activity(spark: SparkSession, data_dir: str, inbox: Inbox, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_precinct_activity(
+    spark: SparkSession, data_dir: str, inbox: Inbox, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count record changes per precinct and week; a resent row counts once, and a late one updates its own week.
 
     Rows without a time or a precinct key are set aside.
@@ -84,9 +87,9 @@ def stream_precinct_activity(spark: SparkSession, data_dir: str, inbox: Inbox, s
     weeks = changes.groupBy("vf_cntyvtd", F.expr(_WEEK_START)).agg(
         F.count("*").alias("n_changes"), F.max("updated_at").alias("last_change")
     )
-    aside = "quarantine/uncountable_changes"
+    uncountable, aside = records.where(~countable), "quarantine/uncountable_changes"
     wait_for(
         inbox.start(weeks, warehouse, name, lambda changed, tag: warehouse.upsert(name, changed, key, tag=tag)),
-        inbox.start(records.where(~countable), warehouse, aside, lambda rows, tag: warehouse.append(aside, rows, tag=tag)),
+        inbox.start(uncountable, warehouse, aside, lambda rows, tag: warehouse.append(aside, rows, tag=tag)),
     )
     return warehouse.read_merged(name, key, weeks.schema)

@@ -72,7 +72,9 @@ def assert_reachability_tree(edges: list[tuple[int, int, float]], xy: np.ndarray
     a, b, weight = map(np.array, zip(*edges))
     core = core_distances(xy, k)
     assert (a < b).all() and len(components(range(len(xy)), edges)) == 1
-    np.testing.assert_allclose(weight, np.maximum(np.hypot(*(xy[a] - xy[b]).T), np.maximum(core[a], core[b])), rtol=1e-12)
+    np.testing.assert_allclose(
+        weight, np.maximum(np.hypot(*(xy[a] - xy[b]).T), np.maximum(core[a], core[b])), rtol=1e-12
+    )
     np.testing.assert_allclose(sorted(weight), sorted(edge[2] for edge in reachability_tree(xy, k)), rtol=1e-12)
 
 
@@ -88,7 +90,9 @@ def hdbscan(xy: np.ndarray, ids, min_size: int, min_samples: int | None = None)
             staying = large[0] if len(large) == 1 else set()
             stability += (len(alive) - len(staying)) * (1 / heaviest - born)
             if len(large) > 1:
-                children = [follow(piece, [edge for edge in edges if edge[0] in piece], 1 / heaviest) for piece in large]
+                children = [
+                    follow(piece, [edge for edge in edges if edge[0] in piece], 1 / heaviest) for piece in large
+                ]
             alive, edges = staying, [edge for edge in edges if edge[0] in staying]
         below = sum(best for best, _ in children)
         if born and stability >= below:

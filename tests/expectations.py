@@ -29,7 +29,9 @@ def _labelled_homes(plain: PlainSql) -> pd.DataFrame:
     homes = _table(plain, "unregistered_homes")[["row_id", "cntyvtd", "oa_lon", "oa_lat"]]
     if len(homes) < 20:
         return homes.assign(hdb_labels=-1)
-    return homes.assign(hdb_labels=brute_force.hdbscan(homes[["oa_lon", "oa_lat"]].to_numpy(), homes.row_id.tolist(), 10))
+    return homes.assign(
+        hdb_labels=brute_force.hdbscan(homes[["oa_lon", "oa_lat"]].to_numpy(), homes.row_id.tolist(), 10)
+    )
 
 
 def _clusters(plain: PlainSql):
@@ -135,7 +137,8 @@ def export_boundary_geojson(found: pd.DataFrame, plain: PlainSql) -> None:
         rings = [(place, np.array(ring)) for polygon in polygons for place, ring in enumerate(polygon)]
         assert all((ring[0] == ring[-1]).all() and (_signed_area(ring) > 0) == (place == 0) for place, ring in rings)
         positions = np.concatenate([ring for _, ring in rings])
-        assert row.n_rings == len(rings) == len(polygons) + row.n_holes and row.n_positions == len(positions) == row.n_vertices
+        assert row.n_rings == len(rings) == len(polygons) + row.n_holes
+        assert row.n_positions == len(positions) == row.n_vertices
         extent = [*positions.min(axis=0), *positions.max(axis=0)]
         assert extent == pytest.approx([row.min_lon, row.min_lat, row.max_lon, row.max_lat], abs=1e-9)
 
@@ -160,7 +163,9 @@ def precinct_district_shares(found: pd.DataFrame, plain: PlainSql) -> None:
         for district, border in districts.items():
             border = border[(border[:, 1::2].max(axis=1) >= south) & (border[:, 1::2].min(axis=1) <= north)]
             pairs = [(own[:, None], stretches(border, y)) for y, own in lines.items()] if len(border) else []
-            common = sum((np.minimum(a[..., 1], b[:, 1]) - np.maximum(a[..., 0], b[:, 0])).clip(0).sum() for a, b in pairs)
+            common = sum(
+                (np.minimum(a[..., 1], b[:, 1]) - np.maximum(a[..., 0], b[:, 0])).clip(0).sum() for a, b in pairs
+            )
             assert shares.get((precinct, district), 0) == pytest.approx(common / length, abs=0.005)
 
 
@@ -171,7 +176,9 @@ def approx_distinct_voter_addresses(found: pd.DataFrame, plain: PlainSql) -> Non
     for grain, county, n_records, *estimates in _rows(found):
         rows = groups[grain, county]
         assert n_records == len(rows)
-        assert estimates == pytest.approx([rows.vf_street_address.nunique(), rows.vf_voter_file_vanid.nunique()], 0.05, 2)
+        assert estimates == pytest.approx(
+            [rows.vf_street_address.nunique(), rows.vf_voter_file_vanid.nunique()], 0.05, 2
+        )
 
 
 def approx_crowded_addresses(found: pd.DataFrame, plain: PlainSql) -> None:
@@ -217,10 +224,14 @@ def learn_match_model(found: pd.DataFrame, plain: PlainSql) -> None:
 
 def predict_residential(found: pd.DataFrame, plain: PlainSql) -> None:
     addresses = _table(plain, "prepare_addresses")
-    rows = found.merge(addresses).merge(_table(plain, "service_answers"), left_on="oa_street_address", right_on="lookup_key")
+    rows = found.merge(addresses).merge(
+        _table(plain, "service_answers"), left_on="oa_street_address", right_on="lookup_key"
+    )
     assert len(rows) == len(addresses) and rows.probability.between(0, 1).all()
     assert np.ptp(np.bincount(rows.fold, minlength=5)) <= 1
-    assert list(rows.is_residential) == [{"Residential": True, "Commercial": False}.get(use) for use in rows.residential]
+    assert list(rows.is_residential) == [
+        {"Residential": True, "Commercial": False}.get(use) for use in rows.residential
+    ]
 
     labelled = rows.dropna(subset="is_residential")
     labels, words = labelled.is_residential.astype(bool), labelled.oa_street.map(lambda s: s.upper().split(" ")[-1])

@@ -18,7 +18,9 @@ from rollgap.sources.schemas import SCHEMAS, ddl
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples, or dicts in which a missing column is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:

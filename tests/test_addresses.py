@@ -42,21 +42,32 @@ def test_postcodes_come_from_the_smallest_holding_area(spark, zips):
 
 
 def test_the_first_row_of_a_key_is_kept_whole(spark, zips):
-    rows = [address(9, "1", "MC NEIL", -97.5, oa_unit="B"), address(4, "1", "MCNEIL", None), address(7, "1", "McNeil", -97.1)]
+    rows = [
+        address(9, "1", "MC NEIL", -97.5, oa_unit="B"),
+        address(4, "1", "MCNEIL", None),
+        address(7, "1", "McNeil", -97.1),
+    ]
     kept = addresses.dedupe_addresses(addresses.clean_addresses(raw(spark, rows), zips))
-    assert rows_of(kept, "row_id", "oa_street", "oa_lon", "oa_unit") == [(4, "MCNEIL", None, ""), (7, "McNeil", -97.1, "")]
+    assert rows_of(kept, "row_id", "oa_street", "oa_lon", "oa_unit") == [
+        (4, "MCNEIL", None, ""),
+        (7, "McNeil", -97.1, ""),
+    ]
 
 
 def test_shorter_streets_equal_a_comparison_of_all_pairs(spark):
     choose = random.Random(5)
     streets = ["".join(choose.choices("A %_é", k=choose.randint(1, 5))) for _ in range(500)]
     streets += ["X" * 64 + "OAK", "OAK", "CLOAK", "oak", "Y" * 200, "Y" * 136, "Y" * 136]
-    rows = [(n, "1" if n % 5 or n >= 500 else choose.choice("234"), "78701", street) for n, street in enumerate(streets)]
+    rows = [
+        (n, "1" if n % 5 or n >= 500 else choose.choice("234"), "78701", street) for n, street in enumerate(streets)
+    ]
     table = frame(spark, "row_id long, oa_number string, oa_postcode string, oa_street string", rows)
 
     expected = []
     for row_id, number, _, street in rows:
-        if longer := [(-len(s), n, s) for n, same, _, s in rows if same == number and s != street and s.endswith(street)]:
+        if longer := [
+            (-len(s), n, s) for n, same, _, s in rows if same == number and s != street and s.endswith(street)
+        ]:
             expected.append((row_id, *min(longer)[1:]))
     assert rows_of(addresses.shorter_streets(table), "row_id", "kept_row_id", "kept_street") == expected
     survivors = [row for row in rows if row[0] not in {dropped[0] for dropped in expected}]

@@ -35,7 +35,9 @@ def layer(spark, shapes, id_col="name", srid=3081):
 
 @pytest.fixture(scope="module")
 def located():
-    return [(number, name, locate(place, shape)) for number, place in enumerate(PLACES) for name, shape in SHAPES.items()]
+    return [
+        (number, name, locate(place, shape)) for number, place in enumerate(PLACES) for name, shape in SHAPES.items()
+    ]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
@@ -67,7 +69,9 @@ def test_a_layer_in_another_srid_is_refused(spark):
 
 def test_common_areas_are_exact(spark):
     def far_away(shapes):
-        return {name: [[[(x + 1e6, y + 9e5) for x, y in r] for r in p] for p in shape] for name, shape in shapes.items()}
+        return {
+            name: [[[(x + 1e6, y + 9e5) for x, y in r] for r in p] for p in shape] for name, shape in shapes.items()
+        }
 
     parcels = {
         "across the hole": [[rectangle(-6, 2, 6, 3)[::-1]]],
@@ -76,5 +80,9 @@ def test_common_areas_are_exact(spark):
         "slanted": [[ring((6, -10), (10, -6), (6, -6))]],
         "with a hole": [[rectangle(-3, -3, 0, 0), rectangle(-1, -1, -0.5, -0.5)]],
     }
-    found = common_areas(layer(spark, far_away(parcels)), "name", layer(spark, far_away({"frame": SHAPES["frame"]}), "r"), "r")
-    assert dict(rows_of(found, "name", "common_area")) == pytest.approx({"across the hole": 4, "slanted": 4, "with a hole": 0.75})
+    found = common_areas(
+        layer(spark, far_away(parcels)), "name", layer(spark, far_away({"frame": SHAPES["frame"]}), "r"), "r"
+    )
+    assert dict(rows_of(found, "name", "common_area")) == pytest.approx(
+        {"across the hole": 4, "slanted": 4, "with a hole": 0.75}
+    )

@@ -56,11 +56,15 @@ def test_too_few_points_have_no_tree(spark):
 
 
 def labelled(spark, sizes, n_noise=0):
-    return frame(spark, "hdb_labels long", [(label,) for label, size in [*enumerate(sizes), (-1, n_noise)] for _ in range(size)])
+    return frame(
+        spark, "hdb_labels long", [(label,) for label, size in [*enumerate(sizes), (-1, n_noise)] for _ in range(size)]
+    )
 
 
 def test_summary_counts_noise_as_a_label_but_no_cluster(spark):
-    assert cluster_stats.size_summary(labelled(spark, [10, 20, 90], 7), 80).first() == pytest.approx((4, 7, 90, 1, 40, 35.590261))
+    assert cluster_stats.size_summary(labelled(spark, [10, 20, 90], 7), 80).first() == pytest.approx(
+        (4, 7, 90, 1, 40, 35.590261)
+    )
     assert cluster_stats.size_summary(labelled(spark, [], 3), 80).first() == (1, 3, None, 0, None, None)
 
 
@@ -70,7 +74,10 @@ def test_summary_counts_noise_as_a_label_but_no_cluster(spark):
         ([], []),
         ([12, 12], [(0, 11.5, 12.5, 2)]),
         ([10, 10, 10, 10, 22], [(0, 10, 13, 4), (1, 13, 16, 0), (2, 16, 19, 0), (3, 19, 22, 1)]),
-        ([10, 10, 10, 11, 11, 12, 12, 20], [(0, 10, 12, 5), (1, 12, 14, 2), (2, 14, 16, 0), (3, 16, 18, 0), (4, 18, 20, 1)]),
+        (
+            [10, 10, 10, 11, 11, 12, 12, 20],
+            [(0, 10, 12, 5), (1, 12, 14, 2), (2, 14, 16, 0), (3, 16, 18, 0), (4, 18, 20, 1)],
+        ),
     ],
 )
 def test_histogram_bins(spark, sizes, expected):

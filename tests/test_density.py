@@ -12,7 +12,9 @@ def dense_heat_map(xy, shape, sigma):
     bell = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * sigma**2))
     surface = np.log(np.maximum(counts, 1))
     for axis in (0, 1):
-        surface = np.apply_along_axis(lambda v: np.convolve(np.pad(v, reach, "edge"), bell / bell.sum(), "valid"), axis, surface)
+        surface = np.apply_along_axis(
+            lambda v: np.convolve(np.pad(v, reach, "edge"), bell / bell.sum(), "valid"), axis, surface
+        )
     return counts, surface
 
 
@@ -30,7 +32,14 @@ def test_heat_map_equals_dense_arrays_up_to_the_edges(spark, shape, sigma):
 def test_one_place_is_widened_to_a_unit_square(spark):
     points = points_frame(spark, [(-97, 30)] * 10)
     grid = density.grid_over(points, "x", "y", 21, 21)
-    assert grid.description() == {"west": -97.5, "east": -96.5, "south": 29.5, "north": 30.5, "n_rows": 21, "n_cols": 21}
+    assert grid.description() == {
+        "west": -97.5,
+        "east": -96.5,
+        "south": 29.5,
+        "north": 30.5,
+        "n_rows": 21,
+        "n_cols": 21,
+    }
     centre = density.heat_map(points, "x", "y", grid, 1.5).where("n > 0").first()
     assert centre == pytest.approx((10, 10, 10, 0.162878), abs=1e-6)
 
@@ -51,4 +60,8 @@ def test_north_is_on_top(spark):
 
 def test_a_flat_surface_scales_to_zero(spark):
     assert rows_of(density.with_scaled(frame(spark, "density double", [(2.0,)] * 2))) == [(2, 0)] * 2
-    assert rows_of(density.with_scaled(frame(spark, "density double", [(1.0,), (2.0,), (5.0,)]))) == [(1, 0), (2, 0.25), (5, 1)]
+    assert rows_of(density.with_scaled(frame(spark, "density double", [(1.0,), (2.0,), (5.0,)]))) == [
+        (1, 0),
+        (2, 0.25),
+        (5, 1),
+    ]

@@ -56,7 +56,8 @@ def test_measures_ignore_ring_direction(spark):
 
 def test_well_known_text_has_fixed_decimals(spark):
     text = shape_value(spark, [[ring((1e-7, -2), (12345678.5, 0.123456789), (0, 1))]], wkt.shape_to_wkt)
-    assert text == "POLYGON ((0.0000001 -2.0000000, 12345678.5000000 0.1234568, 0.0000000 1.0000000, 0.0000001 -2.0000000))"
+    start = "0.0000001 -2.0000000"
+    assert text == f"POLYGON (({start}, 12345678.5000000 0.1234568, 0.0000000 1.0000000, {start}))"
 
 
 @pytest.mark.parametrize(
@@ -74,7 +75,14 @@ def test_other_writers_spacing_is_read(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["", "POINT (1 2)", "POLYGON EMPTY", "POLYGON ((0 0, 1 0, 0 1))", "POLYGON ((0 0, 1 0, 0 1, 2 2))", "POLYGON ((0 0 0))"],
+    [
+        "",
+        "POINT (1 2)",
+        "POLYGON EMPTY",
+        "POLYGON ((0 0, 1 0, 0 1))",
+        "POLYGON ((0 0, 1 0, 0 1, 2 2))",
+        "POLYGON ((0 0 0))",
+    ],
 )
 def test_other_text_fails(spark, text):
     with pytest.raises(PySparkException, match="not the well-known text"):
@@ -82,7 +90,9 @@ def test_other_text_fails(spark, text):
 
 
 def test_points_survive_well_known_text(spark):
-    texts = frame(spark, f"geom {POINT_TYPE}", [((-97.5, 30.0),), (None,)]).select(wkt.point_to_wkt(F.col("geom")).alias("t"))
+    texts = frame(spark, f"geom {POINT_TYPE}", [((-97.5, 30.0),), (None,)]).select(
+        wkt.point_to_wkt(F.col("geom")).alias("t")
+    )
     assert rows_of(texts.select("t", wkt.point_from_wkt(F.col("t")))) == [
         (None, None),
         ("POINT (-97.5000000 30.0000000)", (-97.5, 30.0)),
@@ -91,16 +101,24 @@ def test_points_survive_well_known_text(spark):
 
 def test_geojson_turns_shells_left_and_holes_right(spark):
     line = shape_value(
-        spark, FRAME_AND_ISLAND, lambda geom: geojson.feature(geojson.shape_geometry(geom), F.lit('a "b"').alias("name"))
+        spark,
+        FRAME_AND_ISLAND,
+        lambda geom: geojson.feature(geojson.shape_geometry(geom), F.lit('a "b"').alias("name")),
     )
     turned = [[rectangle(0, 0, 4, 4), rectangle(1, 1, 2, 2)[::-1]], FRAME_AND_ISLAND[1]]
     feature = json.loads(line)
-    assert (feature["type"], feature["properties"], feature["geometry"]["type"]) == ("Feature", {"name": 'a "b"'}, "MultiPolygon")
+    assert (feature["type"], feature["properties"], feature["geometry"]["type"]) == (
+        "Feature",
+        {"name": 'a "b"'},
+        "MultiPolygon",
+    )
     assert plain(feature["geometry"]["coordinates"]) == turned
     assert plain(spark.range(1).select(geojson.shape_from_feature(F.lit(line))).first()[0]) == turned
 
 
 @pytest.mark.parametrize(("n_corners", "kind"), [(1, "Point"), (2, "LineString"), (3, "Polygon")])
 def test_flat_outlines_are_valid_geojson(spark, n_corners, kind):
-    text = shape_value(spark, FRAME_AND_ISLAND, lambda geom: geojson.outline_geometry(F.slice(geom[1][0], 1, n_corners)))
+    text = shape_value(
+        spark, FRAME_AND_ISLAND, lambda geom: geojson.outline_geometry(F.slice(geom[1][0], 1, n_corners))
+    )
     assert json.loads(text)["type"] == kind

@@ -11,7 +11,11 @@ from tests import expectations
 from tests.plain_sql import PlainSql, assert_same_table
 from tests.tables import frame, read_report, rows_of
 
-JOBS = {name: job for name, job in cli.jobs().items() if list(inspect.signature(job).parameters)[1:3] == ["data_dir", "settings"]}
+JOBS = {
+    name: job
+    for name, job in cli.jobs().items()
+    if list(inspect.signature(job).parameters)[1:3] == ["data_dir", "settings"]
+}
 
 
 @pytest.fixture(scope="module")
@@ -47,13 +51,21 @@ def test_saved_models_score_new_rows(spark, test_data, data_dir, settings):
     models.learn_match_model(spark, data_dir, settings)
     quality = read_report(settings, models.MATCH_MODEL)
     assert quality["model_auc"] > quality["baseline_auc"]
-    pairs = [(0, "12 MAPLEWOOD DR 78701", "12 Maplewood Drive 78701"), (1, "12 ELM ST 78701", "12 BIRCHFIELD CT 78701"), (2, "", "")]
-    scored = models.score_new_pairs(frame(spark, "id int, voter_key string, address_key string", pairs), settings.out_dir)
+    pairs = [
+        (0, "12 MAPLEWOOD DR 78701", "12 Maplewood Drive 78701"),
+        (1, "12 ELM ST 78701", "12 BIRCHFIELD CT 78701"),
+        (2, "", ""),
+    ]
+    scored = models.score_new_pairs(
+        frame(spark, "id int, voter_key string, address_key string", pairs), settings.out_dir
+    )
     same, different, blank = (probability for _, probability in rows_of(scored, "id", "probability"))
     assert same > 0.8 and different < 0.2 and 0 <= blank <= 1
 
     models.predict_residential(spark, str(test_data / "sf0.001"), settings)
     places = [(0, "12", "ELM LN", ""), (1, "12", "TRADE BLVD", "STE 200"), (2, None, None, None)]
     addresses = frame(spark, "id int, oa_number string, oa_street string, oa_unit string", places)
-    home, office, blank = (p for _, p in rows_of(models.score_new_addresses(addresses, settings.out_dir), "id", "probability"))
+    home, office, blank = (
+        p for _, p in rows_of(models.score_new_addresses(addresses, settings.out_dir), "id", "probability")
+    )
     assert home > 0.8 > office and 0 <= blank <= 1

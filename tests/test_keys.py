@@ -8,12 +8,16 @@ from tests.tables import frame, rows_of, voter
 
 
 def applied(spark, function, texts) -> dict:
-    return dict(rows_of(frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text")))))
+    return dict(
+        rows_of(frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text"))))
+    )
 
 
 def test_rewrites_ignore_word_boundaries_but_not_case(spark):
     expected = {"MC NEIL": "MCNEIL", "AMC DR": "AMCDR", "County Road 1": "County Road 1", "OLD HIGHWAY 7": "OLD HWY 7"}
-    assert applied(spark, lambda text: keys.standardize(text, keys.DEFAULT_RULES.address_rewrites), expected) == expected
+    assert applied(
+        spark, lambda text: keys.standardize(text, keys.DEFAULT_RULES.address_rewrites), expected
+    ) == expected
 
 
 def test_one_pass_only_halves_a_run_of_spaces(spark):
@@ -36,7 +40,9 @@ def test_an_unknown_rule_set_is_refused():
 
 def test_precincts_are_zero_filled_but_never_cut(spark):
     names = ["12", "12345", "", "-1", "+", "3A", "12-WEST", "é"]
-    assert applied(spark, lambda name: keys.precinct_key(F.lit("453"), name), names) == {n: "453" + n.zfill(4) for n in names}
+    assert applied(spark, lambda name: keys.precinct_key(F.lit("453"), name), names) == {
+        n: "453" + n.zfill(4) for n in names
+    }
 
 
 def test_keys_split_by_code_point_even_when_short(spark):
@@ -46,7 +52,17 @@ def test_keys_split_by_code_point_even_when_short(spark):
 
 
 def test_only_plain_adult_ages_count(spark):
-    expected = {"18": 18, "120": 120, "045": 45, "17": None, "999": None, "NA": None, " 40": None, "40\n": None, "٤٠": None}
+    expected = {
+        "18": 18,
+        "120": 120,
+        "045": 45,
+        "17": None,
+        "999": None,
+        "NA": None,
+        " 40": None,
+        "40\n": None,
+        "٤٠": None,
+    }
     assert applied(spark, plausible_age, expected) == expected
 
 
@@ -57,8 +73,8 @@ def test_voter_keys_and_flags(spark):
     ]
     voters = with_voter_keys(frame(spark, ddl("voter_records"), rows).fillna(""))
     keyed = with_precinct_key(voters, frame(spark, ddl("county_codes"), [("Lakeland", "7")]))
-    columns = "vf_street_address", "vf_street_address_no_prefix", "vf_street_address_no_type", "vf_multi_unit", "vf_cntyvtd"
-    assert rows_of(keyed, *columns) == [
+    columns = "vf_street_address", "vf_street_address_no_prefix", "vf_street_address_no_type"
+    assert rows_of(keyed, *columns, "vf_multi_unit", "vf_cntyvtd") == [
         ("12A N MCRÍO DR 78701", "12A MC RÍO DR 78701", "12a Mc Río 78701", "y", "70001"),
         ("7 STRASSE 78701", "7 STRASSE  78701", "7 Straße 78701", "n", None),
     ]

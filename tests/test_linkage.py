@@ -44,9 +44,13 @@ def test_cutoff_threshold_direction_and_ties(spark):
 
 def test_rejected_claims_repeat_an_address_only_on_request(spark):
     homes = addresses(spark, "1 A 7", "2 B 7", "3 C 7")
-    claims = frame(spark, "fuzzy_match string, accepted boolean", [("1 A 7", False)] * 2 + [("2 B 7", True), ("2 B 7", False)])
+    claims = frame(
+        spark, "fuzzy_match string, accepted boolean", [("1 A 7", False)] * 2 + [("2 B 7", True), ("2 B 7", False)]
+    )
     assert rows_of(linkage.voterless_addresses(homes, claims), "row_id") == [(0,), (2,)]
-    assert rows_of(linkage.voterless_addresses(homes, claims, keep_rejected_claims=True), "row_id") == [(0,), (0,), (1,), (2,)]
+    assert rows_of(
+        linkage.voterless_addresses(homes, claims, keep_rejected_claims=True), "row_id"
+    ) == [(0,), (0,), (1,), (2,)]
 
 
 @pytest.mark.parametrize(("top", "bundle_size"), [(1, 25), (3, 1000), (None, 40)])
@@ -56,12 +60,16 @@ def test_a_crowded_block_gives_the_same_as_scoring_all_pairs(spark, top, bundle_
         sorted({(n % 9 == 0, "".join(choose.choices("ABÑ ", k=choose.choice([0, 5, 8, 9, 70])))) for n in range(130)})
         for _ in range(2)
     )
-    sides = frame(spark, "block boolean, text string", texts), frame(spark, "block boolean, candidate string", candidates)
+    sides = frame(spark, "block boolean, text string", texts), frame(
+        spark, "block boolean, candidate string", candidates
+    )
     found = similar_pairs(*sides, ["block"], 0.6, top, bundle_size).collect()
     for block, text in texts:
         rivals = [candidate for same, candidate in candidates if same == block]
         scored = [(ratio(rival, text), rival, ratio(text, rival), len(rivals)) for rival in rivals]
-        own = [(r.rank_score, r.candidate, r.score, r.n_candidates) for r in found if (r.block, r.text) == (block, text)]
+        own = [
+            (r.rank_score, r.candidate, r.score, r.n_candidates) for r in found if (r.block, r.text) == (block, text)
+        ]
         assert sorted(own, reverse=True)[:top] == sorted((row for row in scored if row[0] >= 0.6), reverse=True)[:top]
 
 
@@ -75,10 +83,11 @@ def test_other_zips_are_searched_with_few_misses(spark, full_search_keys, least_
 
     streets = ["".join(choose.choices("AEILMNORST", k=choose.randint(6, 18))) + " DR" for _ in range(220)]
     homes = [(street, str(choose.randrange(10_000, 99_999))) for street in streets]
-    asked = {
-        f"1 {choose.choice([street, misspelt(street, 'AE')])} {choose.choice(['', '55555', zip_code, misspelt(zip_code, '01')])}"
-        for street, zip_code in homes
-    }
+    asked = set()
+    for street, zip_code in homes:
+        said_street = choose.choice([street, misspelt(street, "AE")])
+        said_zip = choose.choice(["", "55555", zip_code, misspelt(zip_code, "01")])
+        asked.add(f"1 {said_street} {said_zip}")
     keys = [f"1 {street.title()} {zip_code}" for street, zip_code in homes]
     true_pairs = {
         (text, number, key, score)

@@ -27,7 +27,10 @@ def warehouse(spark, settings):
 
 def test_the_best_candidate_is_taken_as_it_is(spark):
     provider = directory(
-        spark, answer(1, "1 OAK ST", candidate_index=1), answer(3, "1 OAK ST", "Commercial"), answer(2, "1 OAK ST", None)
+        spark,
+        answer(1, "1 OAK ST", candidate_index=1),
+        answer(3, "1 OAK ST", "Commercial"),
+        answer(2, "1 OAK ST", None),
     )
     found = look_up(keys(spark, "1 Oak St 78701", "1 OAK ST 78702", ""), "oa_street_address", provider)
     assert rows_of(found, "oa_street_address", "residential", "active") == [

@@ -24,7 +24,9 @@ def test_mask_and_counts_equal_all_pairs(spark, cell_sites):
 
 
 def test_the_radius_is_inclusive_and_null_is_nowhere(spark):
-    points = frame(spark, "id long, x double, y double", [(0, 6.0, 8.0), (1, 6.0, 8.01), (2, None, None), (3, 0.0, 0.0)])
+    points = frame(
+        spark, "id long, x double, y double", [(0, 6.0, 8.0), (1, 6.0, 8.01), (2, None, None), (3, 0.0, 0.0)]
+    )
     others = frame(spark, "x double, y double", [(0.0, 0.0), (None, None)])
     assert rows_of(radius.flag_near(points, "id", others, 10, "near"), "id", "near") == [(0, 1), (1, 0), (2, 0), (3, 1)]
     assert rows_of(radius.flag_near(points, "id", others, 0, "near").where("near = 1"), "id") == [(3,)]

@@ -16,7 +16,9 @@ def skewed(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     choose = random.Random(1)
-    rows = [(choose.choice(["hot", "hot", None, f"k{n % 40}"]), choose.choice([None, 1, 2, n]), -n * 3) for n in range(900)]
+    rows = [
+        (choose.choice(["hot", "hot", None, f"k{n % 40}"]), choose.choice([None, 1, 2, n]), -n * 3) for n in range(900)
+    ]
     return frame(session, "key string, time int, id long", rows)
 
 
@@ -38,7 +40,9 @@ def test_previous_row_equals_a_window(skewed):
 
 
 def test_first_and_last_rows_treat_null_as_lowest(skewed):
-    ends = skewed.withColumns({"first": F.lag("id").over(history()).isNull(), "last": F.lead("id").over(history()).isNull()})
+    ends = skewed.withColumns(
+        {"first": F.lag("id").over(history()).isNull(), "last": F.lead("id").over(history()).isNull()}
+    )
     assert rows_of(ordering.first_per_key(skewed, *HISTORY)) == rows_of(ends.where("first"), *skewed.columns)
     assert rows_of(ordering.last_per_key(skewed, *HISTORY)) == rows_of(ends.where("last"), *skewed.columns)
 

@@ -35,4 +35,8 @@ def test_long_texts_are_compared_to_their_ends():
 
 def test_null_counts_as_empty(spark):
     pairs = frame(spark, "a string, b string", [(None, None), (None, "x"), ("ab", "b")])
-    assert rows_of(pairs.select("a", "b", similarity("a", "b"))) == [(None, None, 1), (None, "x", 0), ("ab", "b", 2 / 3)]
+    assert rows_of(pairs.select("a", "b", similarity("a", "b"))) == [
+        (None, None, 1),
+        (None, "x", 0),
+        ("ab", "b", 2 / 3),
+    ]

@@ -35,7 +35,12 @@ FATES = [
     ("duplicate", house(8, row_id=13, oa_unit="B")),
     ("shorter_street", house(7, row_id=14)),
 ]
-VOTERS = [voter(1, "1", "MAPLE"), voter(2, "2", "Maples"), voter(3, "3", "PRIVATE", "LN"), voter(4, None, None, None, None)]
+VOTERS = [
+    voter(1, "1", "MAPLE"),
+    voter(2, "2", "Maples"),
+    voter(3, "3", "PRIVATE", "LN"),
+    voter(4, None, None, None, None),
+]
 DIRECTORY = [
     answer(1, "3 PRIVATE LN", ss_lon=-97.747, ss_lat=30.25005),
     answer(2, "3 MAPLE ST"),
@@ -79,14 +84,18 @@ def town(tmp_path):
 
 
 def test_every_address_meets_its_fate(spark, town):
-    assert rows_of(homes.address_outcomes(spark, town), "row_id", "outcome") == [(row["row_id"], fate) for fate, row in FATES]
+    assert rows_of(homes.address_outcomes(spark, town), "row_id", "outcome") == [
+        (row["row_id"], fate) for fate, row in FATES
+    ]
 
 
 def test_parameters_reach_the_main_job_from_the_command_line(spark, town, settings):
     Path(town, "geocode_cache.parquet").unlink()
     options = ["--data-dir", town, "--out-dir", settings.out_dir, "--mask-metres", "5", "--districts", "4810,4803"]
     cli.main(["unregistered_homes", *options])
-    assert rows_of(Warehouse(spark, settings.out_dir).read("results/unregistered_homes"), "row_id") == [(3,), (7,), (8,)]
+    assert rows_of(
+        Warehouse(spark, settings.out_dir).read("results/unregistered_homes"), "row_id"
+    ) == [(3,), (7,), (8,)]
     assert read_report(settings, "unregistered_homes") == {"located_voters": 4, "voter_addresses": 4, "homes": 3}
 
 

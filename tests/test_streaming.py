@@ -30,7 +30,9 @@ ARRIVALS = [
 def run_with_a_stop(spark, tmp_path, settings, monkeypatch):
     homes = [address(n, str(n), "OAK ST", -97.5) for n in (1, 2, 3, 4)] + [address(0, "2", "Oak St", -97.25)]
     cached = [("1 OAK ST 78701", "invalid")]
-    data = write_inputs(tmp_path / "data", address_points=homes, geocode_cache=cached, postal_directory=[answer(1, "2 OAK ST")])
+    data = write_inputs(
+        tmp_path / "data", address_points=homes, geocode_cache=cached, postal_directory=[answer(1, "2 OAK ST")]
+    )
     inbox, publish = Inbox(str(tmp_path / "inbox"), files_per_batch=1), Warehouse.publish
 
     def publish_then_stop(warehouse, name, write, **options):

@@ -13,7 +13,22 @@ from rollgap.sources.warehouse import Warehouse
 from tests.tables import address, frame, read_report, rows_of, voter, write_inputs
 
 CSV_HEADER = ",".join(ADDRESS_HEADER)
-ODD_TEXTS = [None, "", "NA", "007", " padded ", 'say "hi", ok', '"', '""', "a\tb", "two\nlines", "a\r\nb", "\\", "#1", "ñ\xa0"]
+ODD_TEXTS = [
+    None,
+    "",
+    "NA",
+    "007",
+    " padded ",
+    'say "hi", ok',
+    '"',
+    '""',
+    "a\tb",
+    "two\nlines",
+    "a\r\nb",
+    "\\",
+    "#1",
+    "ñ\xa0",
+]
 
 
 def deliver(folder, files: dict[str, list[str]]) -> str:
@@ -29,18 +44,26 @@ def voter_line(person, name="OAK", age="40"):
 
 
 def test_address_rows_survive_csv(spark, tmp_path):
-    rows = [address(n, text, text, [None, 0.1 + 0.2, -math.inf][n % 3], oa_hash=text) for n, text in enumerate(ODD_TEXTS)]
+    rows = [
+        address(n, text, text, [None, 0.1 + 0.2, -math.inf][n % 3], oa_hash=text) for n, text in enumerate(ODD_TEXTS)
+    ]
     rows += [address(90 + n, "1", "A", 1e-300, source_file=name) for n, name in enumerate(["", "007", "a/b c=%.csv"])]
     table = frame(spark, ddl("address_points"), rows)
     delimited.write_address_rows(table, str(tmp_path / "rows"))
-    assert rows_of(delimited.read_address_rows(spark, str(tmp_path / "rows")), *table.columns) == rows_of(table.fillna(""))
+    assert rows_of(
+        delimited.read_address_rows(spark, str(tmp_path / "rows")), *table.columns
+    ) == rows_of(table.fillna(""))
 
 
 def test_voter_rows_survive_tabs(spark, tmp_path):
     when = datetime(2024, 3, 10, 2, 30, 0, 123456, timezone.utc)
-    table = frame(spark, ddl("voter_records"), [voter(n, t, t, updated_at=t and when or None) for n, t in enumerate(ODD_TEXTS)])
+    table = frame(
+        spark, ddl("voter_records"), [voter(n, t, t, updated_at=t and when or None) for n, t in enumerate(ODD_TEXTS)]
+    )
     delimited.write_voter_rows(table, str(tmp_path / "rows"))
-    assert rows_of(delimited.read_voter_rows(spark, str(tmp_path / "rows")), *table.columns) == rows_of(table.fillna(""))
+    assert rows_of(
+        delimited.read_voter_rows(spark, str(tmp_path / "rows")), *table.columns
+    ) == rows_of(table.fillna(""))
 
 
 def test_address_lines_are_judged_one_by_one(spark, tmp_path):
@@ -53,7 +76,10 @@ def test_address_lines_are_judged_one_by_one(spark, tmp_path):
         "1,2,3": "wrong number of fields",
         " ": "wrong number of fields",
         "1,2,,,,,,,,,,": "wrong number of fields",
-        **{f"1,{lat},,,,,,,,,": "coordinate is not a number" for lat in ("north", "NaN", "Infinity", "1e999", "1d", " ")},
+        **{
+            f"1,{lat},,,,,,,,,": "coordinate is not a number"
+            for lat in ("north", "NaN", "Infinity", "1e999", "1d", " ")
+        },
     }
     files = {
         "a b/50%+.csv": [CSV_HEADER, *verdicts, ""],
@@ -82,13 +108,20 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     folder = deliver(tmp_path / "in", {"long.csv": [CSV_HEADER, *(f",,{line},A,,,,,,," for line in range(2, 400))]})
-    assert rows_of(read_address_delivery(session, folder).rows, "line_no", "oa_number") == [(n, str(n)) for n in range(2, 400)]
+    assert rows_of(read_address_delivery(session, folder).rows, "line_no", "oa_number") == [
+        (n, str(n)) for n in range(2, 400)
+    ]
 
 
 def test_voter_columns_are_taken_by_name(spark, tmp_path):
     shuffled = ["Extra", *(f" {name} " for name in reversed(VOTER_HEADER)), "Sex"]
     files = {
-        "a.txt": ["\t".join(shuffled), "\t".join(["x", *reversed(voter_line("007", '"OAK').split("\t")), "M"]), "", "short"],
+        "a.txt": [
+            "\t".join(shuffled),
+            "\t".join(["x", *reversed(voter_line("007", '"OAK').split("\t")), "M"]),
+            "",
+            "short",
+        ],
         "b.txt": ["\t".join(VOTER_HEADER[1:]), voter_line("1")[2:]],
     }
     delivery = read_voter_delivery(spark, deliver(tmp_path / "in", files))
@@ -100,7 +133,9 @@ def test_voter_columns_are_taken_by_name(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", [deliveries.load_address_files, deliveries.load_voter_files, deliveries.ingest_shapefiles])
+@pytest.mark.parametrize(
+    "job", [deliveries.load_address_files, deliveries.load_voter_files, deliveries.ingest_shapefiles]
+)
 def test_an_empty_delivery_loads_nothing(spark, tmp_path, job):
     assert job(spark, deliver(tmp_path / "in", {})).isEmpty()
 

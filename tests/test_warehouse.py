@@ -31,7 +31,10 @@ def test_a_stopped_write_leaves_the_old_table(spark, warehouse):
     with pytest.raises(KeyboardInterrupt):
         warehouse.publish("t", write_and_stop)
     with pytest.raises(Exception, match="broken"):
-        warehouse.append("t", spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("broken")).alias("id")))
+        warehouse.append(
+            "t",
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("broken")).alias("id")),
+        )
     warehouse.append("t", spark.range(5, 6))
     assert rows_of(warehouse.read("t")) == [(0,), (5,)]
 

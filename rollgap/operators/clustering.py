@@ -1,31 +1,29 @@
 """Exact HDBSCAN (Campello, Moulavi and Sander, 2013) as one global clustering on Spark.
 
-Core distances, spanning tree and hierarchy come from their own modules. Here the hierarchy is condensed into
-clusters and the most stable of them are chosen. Edges of equal weight are removed together, so the result depends
-neither on the partitioning nor on which of several equally light trees was found.
+The steps are core distances, the spanning tree, its hierarchy, the condensing of that into clusters, and the choice
+of the most stable of them. Edges of equal weight are removed together, so the result depends neither on the
+partitioning nor on which of several equally light trees was found.
 """
 
-from collections import defaultdict
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollgap.operators.cluster_selection import most_stable
 from rollgap.operators.components import connected_components, relabel
 from rollgap.operators.dendrogram import single_linkage
 from rollgap.operators.nearest import distinct_sites, with_site_cores
 from rollgap.operators.skew import skew_join
 from rollgap.operators.spanning_tree import site_tree
 from rollgap.operators.tile_search import TILE_SITES
-from rollgap.runtime import TASK_ROWS, checkpoint, checkpoint_measured, materialize, union_all
+from rollgap.runtime import TASK_ROWS, checkpoint_measured, materialize
 
 NOISE = -1
 
 # The least that a pair can weigh, which keeps the density of coincident points finite.
 _LEAST_WEIGHT = "1e-12"
 
-_WINNERS = "cluster long, best double, winner long"
-
 
 def _condense(nodes: DataFrame, min_size: int, n_nodes: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
     """The cluster that each node of the hierarchy belongs to, and the clusters below the root.
@@ -33,11 +31,13 @@ def _condense(nodes: DataFrame, min_size: int, n_nodes: int, task_rows: int) ->
     A cluster is named after the node at which it is born. It has a ``parent``, a ``size`` and a ``stability``.
     """
     large = nodes.where(f"size >= {min_size}")
+    # Merges at one level are a single event, named after the last of them.
     ties = large.where("level = parent_level").selectExpr("node AS src", "parent AS dst")
     pieces = relabel(large.where("level < parent_level"), connected_components(ties, n_nodes, task_rows), "parent")
     splits = pieces.groupBy("parent").count().where("count > 1")
     births = materialize(skew_join(pieces, splits, ["parent"], "left_semi").select("node", "parent", "size"))
 
+    # Every other node stays in the cluster of its parent.
     continuing = nodes.join(births, "node", "left_anti").selectExpr("node AS src", "parent AS dst")
     members = connected_components(continuing, n_nodes, task_rows)
     lifetimes = relabel(large, members, "node").groupBy("node")
@@ -46,77 +46,6 @@ def _condense(nodes: DataFrame, min_size: int, n_nodes: int, task_rows: int) ->
     return members, clusters
 
 
-def _choose_in_forest(clusters: pd.DataFrame) -> pd.DataFrame:
-    """Per cluster, the ``best`` stability within it and the ``winner``: the ``pick`` of its highest chosen ancestor.
-
-    A cluster is chosen if its stability is at least ``aside`` plus the best of its children.
-    """
-    rows = list(clusters.sort_values(["size", "cluster"]).itertuples())
-    below, winners = defaultdict(float), {}
-    for row in rows:
-        below[row.cluster] += row.aside
-        below[row.parent] += max(row.stability, below[row.cluster])
-    for row in reversed(rows):
-        if row.parent in winners or row.stability >= below[row.cluster]:
-            winners[row.cluster] = winners.get(row.parent, row.pick)
-    return pd.DataFrame(
-        {
-            "cluster": [row.cluster for row in rows],
-            "best": [max(row.stability, below[row.cluster]) for row in rows],
-            "winner": pd.array([winners.get(row.cluster) for row in rows], "Int64"),
-        }
-    )
-
-
-def _choose_in_trunk(trunk: DataFrame) -> DataFrame:
-    """The winners among clusters that form paths (``part``), given the best stability ``aside`` of each cluster.
-
-    A path acts like a single cluster: at best it offers one of its clusters plus all that branches off above it.
-    """
-    downwards = Window.partitionBy("part").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
-    offers = trunk.withColumn("offer", F.col("stability") + F.coalesce(F.sum("aside").over(downwards), F.lit(0.0)))
-    paths = offers.groupBy("part").agg(
-        F.expr("max_by(parent_part, size) AS parent"),
-        F.expr("max(size) AS size"),
-        F.expr("max(offer) AS stability"),
-        F.expr("max_by(cluster, struct(offer, size)) AS pick"),
-        F.expr("sum(aside) AS aside"),
-    )
-    chosen = paths.withColumnRenamed("part", "cluster").groupBy().applyInPandas(_choose_in_forest, _WINNERS)
-    # On the winner's own path, the clusters above it (which have lower numbers) are not part of it.
-    return trunk.join(chosen.selectExpr("cluster AS part", "winner"), "part").where("winner <= cluster")
-
-
-def _choose(clusters: DataFrame, n_points: int, task_rows: int) -> DataFrame:
-    """Excess-of-mass selection: each ``cluster`` that lies in a chosen one, with that ``winner``.
-
-    Clusters fall into tiers of ``task_rows`` points. Those of the lowest form small whole subtrees. Within any
-    higher tier a cluster has at most one child, so they form paths, of which there are about two per ``task_rows``
-    points (Reid-Miller, Miller and Modugno, 1993).
-    """
-    clusters = clusters.selectExpr("*", "0D AS aside", "cluster AS pick", f"size DIV {task_rows} AS tier")
-    if n_points <= task_rows:
-        return clusters.groupBy().applyInPandas(_choose_in_forest, _WINNERS).select("cluster", "winner").dropna()
-
-    clusters = checkpoint(clusters)
-    same_tier = clusters.join(clusters.selectExpr("cluster AS parent", "tier"), ["parent", "tier"], "left_semi")
-    parts = connected_components(same_tier.selectExpr("cluster AS src", "parent AS dst"), task_rows=task_rows)
-    placed = clusters.selectExpr("*", "cluster AS part", "parent AS parent_part")
-    placed = checkpoint(relabel(placed, parts, "part", "parent_part"))
-
-    twigs = placed.where("tier = 0").withColumn("share", F.pmod(F.xxhash64("part"), F.lit(n_points // task_rows)))
-    local = checkpoint(twigs.groupBy("share").applyInPandas(_choose_in_forest, _WINNERS).join(twigs, "cluster"))
-    twig_tops = local.where("cluster = part").selectExpr("part", "parent AS cluster", "best")
-
-    aside = twig_tops.groupBy("cluster").agg(F.sum("best").alias("aside"))
-    trunk = placed.where("tier > 0").drop("aside").join(aside, "cluster", "left").fillna(0.0, ["aside"])
-    trunk_winners = checkpoint(_choose_in_trunk(trunk).select("cluster", "winner"))
-
-    overruled = twig_tops.join(trunk_winners, "cluster").selectExpr("part", "winner AS ancestor")
-    twig_winners = local.join(overruled, "part", "left").selectExpr("cluster", "coalesce(ancestor, winner) AS winner")
-    return union_all([trunk_winners, twig_winners.dropna()])
-
-
 def cluster_points(
     points: DataFrame,
     id_col: str,
@@ -147,7 +76,8 @@ def cluster_points(
     members, clusters = _condense(nodes, min_cluster_size, 2 * size["n_sites"], task_rows)
 
     in_clusters = relabel(sites.selectExpr("x", "y", "lowest_id", "id AS cluster"), members, "cluster")
-    chosen = materialize(skew_join(in_clusters, _choose(clusters, size["n_points"], task_rows), ["cluster"]))
+    winners = most_stable(clusters, size["n_points"], task_rows)
+    chosen = materialize(skew_join(in_clusters, winners, ["cluster"]))
     names = chosen.groupBy("winner").agg(F.min("lowest_id").alias("hdb_labels"))
     labels = skew_join(chosen, names, ["winner"]).selectExpr(f"x AS {x}", f"y AS {y}", "hdb_labels")
     return points.join(labels, [x, y], "left").fillna(NOISE, ["hdb_labels"]).select(*points.columns, "hdb_labels")

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from rollgap.functions.geometry import POINT_TYPE
 
 Point = tuple[float, float]
 
+_POINTS_AT_ONCE = 10_000
+_HULLS_AT_ONCE = 1000
+_HULLS_PER_MERGE = 256
+_HULLS = pa.schema({"key": pa.int64(), "corners": pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))})
+
 
 def _turns_left(a: Point, b: Point, c: Point) -> bool:
     forward, backward = (b[0] - a[0]) * (c[1] - a[1]), (b[1] - a[1]) * (c[0] - a[0])
@@ -32,26 +39,34 @@ def hull_corners(points: list[Point]) -> list[Point]:
     return corners or ordered
 
 
-def _batch_corners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        groups = {}
-        for key, x, y in zip(*(batch[name].tolist() for name in batch)):
-            groups.setdefault(key, []).append((x, y))
-        corners = [(key, *corner) for key, points in groups.items() for corner in hull_corners(points)]
-        yield pd.DataFrame(corners, columns=batch.columns)
+def _running_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The hull of each key in rows of (key, x, y) sorted by key, never holding more than its corners and one chunk."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for key, group in groupby(rows, itemgetter(0)):
+        corners = []
+        while more := [(x, y) for _, x, y in islice(group, _POINTS_AT_ONCE)]:
+            corners = hull_corners(corners + more)
+        yield {"key": key, "corners": corners}
 
 
-def convex_hulls(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
-    """One row per key with the array of its hull's ``corners``; points along an edge are no corners.
+def _hulls_per_partition(points: DataFrame) -> DataFrame:
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hulls = _running_hulls(batches)
+        while some := list(islice(hulls, _HULLS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, _HULLS)
 
-    A corner of the whole is a corner in its own batch, so only those are shuffled, however large a group is.
-    """
+    ordered = points.select("key", "x", "y").sortWithinPartitions("key")
+    return ordered.mapInArrow(outline, f"key long, corners array<{POINT_TYPE}>")
 
-    @F.pandas_udf(f"array<{POINT_TYPE}>")
-    def outline(groups: pd.Series) -> pd.Series:
-        hulls = (hull_corners([(point["x"], point["y"]) for point in group]) for group in groups)
-        return pd.Series([[dict(zip("xy", corner)) for corner in hull] for hull in hulls], dtype=object)
 
-    narrow = points.selectExpr(key, f"{x} AS x", f"{y} AS y").dropna().sortWithinPartitions(key)
-    candidates = narrow.mapInPandas(_batch_corners, narrow.schema)
-    return candidates.groupBy(key).agg(outline(F.collect_list(F.struct("x", "y"))).alias("corners"))
+def convex_hulls(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
+    """One row per whole-number key with the array of its hull's ``corners``; points along an edge are no corners.
+
+    A corner of the whole is a corner of its own part. So each partition is outlined where it is, and only corners
+    are shuffled, to be merged in two steps, however large a group is.
+    """
+    local = _hulls_per_partition(points.selectExpr(f"bigint({key}) AS key", f"{x} AS x", f"{y} AS y").dropna())
+    share = F.floor(F.spark_partition_id() / _HULLS_PER_MERGE).alias("share")
+    merged = _hulls_per_partition(local.select("key", share, F.inline("corners")).repartition("key", "share"))
+    whole = _hulls_per_partition(merged.select("key", F.inline("corners")).repartition("key"))
+    return whole.withColumnRenamed("key", key)

@@ -37,6 +37,15 @@ def voters_without_match(voters: DataFrame, addresses: DataFrame) -> DataFrame:
     return voters.join(addresses, _same_key(), "left_anti")
 
 
+def match_by_key(voters: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The exact pairs and both kinds of leftover from a single join, told apart by ``side``.
+
+    That is ``both`` for a pair, and ``voter`` or ``address`` for a row whose other columns are null.
+    """
+    side = "CASE WHEN row_id IS NULL THEN 'voter' WHEN vf_street_address IS NULL THEN 'address' ELSE 'both' END"
+    return voters.join(addresses, _same_key(), "full").withColumn("side", F.expr(side))
+
+
 def _close_candidates(voter_addresses: DataFrame, addresses: DataFrame, cutoff: float, top: int) -> DataFrame:
     texts = voter_addresses.selectExpr("vf_streetno", "vf_zip5", "vf_street_address AS text")
     candidates = addresses.selectExpr("oa_number vf_streetno", "oa_postcode vf_zip5", "oa_street_address candidate")

@@ -2,7 +2,7 @@
 
 Sites are sorted along a Z-order curve and cut into compact tiles of bounded size, however unevenly they lie. Each
 site first searches its own tile, which bounds how far its answer can be. It is then sent, in parcels, to just the
-tiles whose boxes lie within that bound. A tile that many others ask gets many parcels, not one large group.
+other tiles whose boxes lie within that bound. A tile that many ask gets many parcels, not one large group.
 
 Only one box per tile is collected and broadcast. Tiles grow with the data so that their number stays bounded.
 """
@@ -11,23 +11,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rollgap.functions.geometry import z_order
 from rollgap.operators.box_tree import BOX, BoxTree, kd_order, merge_boxes, site_boxes
-from rollgap.runtime import BROADCAST_BYTES, arrow_rows, checkpoint_counted, checkpoint_measured, task_count
+from rollgap.runtime import BROADCAST_BYTES, arrow_rows, checkpoint, checkpoint_counted, checkpoint_measured, task_count
 
 TILE_SITES = 4096
 
 _MAX_TILES = BROADCAST_BYTES // BOX.itemsize
 _TILES_PER_TASK = 128
 _TILES_PER_CUT = 16
+_PARCELS_AT_ONCE = 16
+_ASKERS_AT_ONCE = 1024
 
 # ``slot`` is unique and rises along the curve. A site of weight 0 only asks and is never an answer.
 _SITE = np.dtype(
@@ -106,10 +112,22 @@ def _tiles(sites: DataFrame, size: int) -> DataFrame:
         size *= 4
 
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A tile's asking sites and its findable sites."""
-    sites = np.frombuffer(packed, _SITE)
-    return sites[sites["asks"] > 0][list(_ASKER.names)].astype(_ASKER), sites[sites["weight"] > 0]
+class _Tile:
+    """A tile's sites inside a task."""
+
+    def __init__(self, packed: bytes):
+        sites = np.frombuffer(packed, _SITE)
+        self.askers = sites[sites["asks"] > 0][list(_ASKER.names)].astype(_ASKER)
+        self._findable = sites[sites["weight"] > 0]
+        self._tree = BoxTree(site_boxes(self._findable))
+
+    def answers(self, question: Question, askers: np.ndarray, bound: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """This tile's part of the askers' answers. ``bound`` is tightened in place."""
+        for start in range(0, len(askers), _ASKERS_AT_ONCE):
+            some = slice(start, start + _ASKERS_AT_ONCE)
+            asker, site = self._tree.search(question.assess, askers[some], bound[some])
+            if len(asker):
+                yield question.answer(askers[some].take(asker), self._findable.take(site))
 
 
 def _probes(askers: np.ndarray, question_no: int, bound: np.ndarray) -> np.ndarray:
@@ -126,36 +144,42 @@ def _parcels(tiles: np.ndarray, probes: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"tile": [tile], "probes": [parcel.tobytes()]})
 
 
-def _send(
+def _search_at_home(
     batches: Iterator[pa.RecordBatch], names: np.ndarray, boxes: np.ndarray, questions: Sequence[Question], limit: float
 ) -> Iterator[pa.RecordBatch]:
-    """Bound each asker's answers in its own tile, and address it to all tiles whose boxes are within that bound."""
+    """Answer each asker from its own tile, and address it to the other tiles whose boxes could do as well."""
     directory = BoxTree(boxes)
-    for home in arrow_rows(batches):
-        askers, findable = _unpack(home["sites"])
-        neighbours = BoxTree(site_boxes(findable))
+    for row in arrow_rows(batches):
+        home = _Tile(row["sites"])
         tiles, probes = [], []
         for question_no, question in enumerate(questions):
-            bound = np.full(len(askers), limit)
-            neighbours.search(question.assess, askers, bound)
-            asker, tile = directory.search(question.assess, askers, bound)
-            tiles.append(names[tile])
-            probes.append(_probes(askers.take(asker), question_no, bound[asker]))
+            bound = np.full(len(home.askers), limit)
+            yield from home.answers(question, home.askers, bound)
+            asker, tile = directory.search(question.assess, home.askers, bound)
+            away = names[tile] != row["tile"]
+            tiles.append(names[tile[away]])
+            probes.append(_probes(home.askers.take(asker[away]), question_no, bound[asker[away]]))
         yield from _parcels(np.concatenate(tiles), np.concatenate(probes))
 
 
-def _answer(batches: Iterator[pa.RecordBatch], questions: Sequence[Question]) -> Iterator[pa.RecordBatch]:
-    """Answer each parcel from the sites of the tile that it was sent to."""
-    for parcel in arrow_rows(batches):
-        probes = np.frombuffer(parcel["probes"], _PROBE)
-        _, findable = _unpack(parcel["sites"])
-        tree = BoxTree(site_boxes(findable))
-        for number in np.unique(probes["question"]):
-            asked = probes[probes["question"] == number]
-            askers = asked["asker"].copy()
-            asker, site = tree.search(questions[number].assess, askers, asked["bound"].copy())
-            if len(asker):
-                yield questions[number].answer(askers.take(asker), findable.take(site))
+def _search_away(batches: Iterator[pa.RecordBatch], questions: Sequence[Question]) -> Iterator[pa.RecordBatch]:
+    """Answer each parcel from the tile that it was sent to. A tile's parcels follow each other."""
+    for packed, parcels in groupby(arrow_rows(batches), itemgetter("sites")):
+        tile = _Tile(packed)
+        while some := list(islice(parcels, _PARCELS_AT_ONCE)):
+            probes = np.frombuffer(b"".join(parcel["probes"] for parcel in some), _PROBE)
+            for question_no in np.unique(probes["question"]):
+                asked = probes[probes["question"] == question_no]
+                yield from tile.answers(questions[question_no], asked["asker"].copy(), asked["bound"].copy())
+
+
+def _directory(tiles: DataFrame) -> Broadcast:
+    """The names and boxes of the tiles in which something can be found. ``_tiles`` has bounded their number."""
+    listed = tiles.where("length(box) > 0").select("tile", "box").collect()
+    names = np.array([row.tile for row in listed], np.int64)
+    boxes = np.frombuffer(b"".join(row.box for row in listed), BOX)
+    order = kd_order(boxes["x"], boxes["y"])
+    return tiles.sparkSession.sparkContext.broadcast((names[order], boxes[order]))
 
 
 def search(
@@ -167,14 +191,16 @@ def search(
     ``limit`` is looked for.
     """
     tiles = _tiles(sites.select(*_GIVEN_COLUMNS), tile_sites)
-    listed = tiles.where("length(box) > 0").select("tile", "box").collect()
-    boxes = np.frombuffer(b"".join(row.box for row in listed), BOX)
-    order = kd_order(boxes["x"], boxes["y"])
-    names = np.array([row.tile for row in listed], np.int64)
-    directory = sites.sparkSession.sparkContext.broadcast((names[order], boxes[order]))
-
-    parcels = tiles.select("sites").mapInArrow(
-        lambda batches: _send(batches, *directory.value, questions, float(limit)), "tile long, probes binary"
-    )
-    delivered = parcels.join(tiles.select("tile", "sites").hint("merge"), "tile")
-    return delivered.mapInArrow(lambda batches: _answer(batches, questions), schema)
+    directory = _directory(tiles)
+    answer_or_parcel = StructType.fromDDL(f"{schema}, tile long, probes binary")
+    fields = to_arrow_schema(answer_or_parcel)
+
+    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _search_at_home(batches, *directory.value, questions, float(limit)):
+            blanks = {field.name: pa.nulls(len(batch), field.type) for field in fields}
+            yield pa.record_batch(blanks | dict(zip(batch.column_names, batch.columns)))
+
+    found = checkpoint(tiles.select("tile", "sites").mapInArrow(first_pass, answer_or_parcel))
+    at_home = found.where("tile IS NULL").drop("tile", "probes")
+    delivered = found.select("tile", "probes").join(tiles.select("tile", "sites").hint("merge"), "tile")
+    return at_home.unionByName(delivered.mapInArrow(lambda batches: _search_away(batches, questions), schema))

@@ -25,8 +25,8 @@ TABLES = (
     "prepared_voters",
     "voter_addresses",
     *ADDRESS_TABLES,
+    "key_matches",
     *EXACT_TABLES,
-    "leftover_voter_addresses",
     *FUZZY_TABLES,
     "placements",
     *LOCATED_TABLES,

@@ -74,7 +74,7 @@ def cluster_outlines(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def reachability_spanning_tree(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The minimum spanning tree of the eligible homes; cutting it at a weight gives the clusters of that density."""
-    homes = Run(spark, data_dir, settings).eligible_homes
+    homes = Run(spark, data_dir, settings, keep=["eligible_homes"]).eligible_homes
     tree = reachability_tree(homes, "row_id", "oa_lon", "oa_lat", settings.min_cluster_size)
     return tree.selectExpr("a AS row_id_a", "b AS row_id_b", "weight")
 
@@ -83,5 +83,5 @@ def clusters_at_radius(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, metres: float = 100.0
 ) -> DataFrame:
     """Cluster the eligible homes at one walking density: a smallest cluster's worth of homes within ``metres``."""
-    homes = Run(spark, data_dir, settings).eligible_homes.select("row_id", "x", "y")
+    homes = Run(spark, data_dir, settings, keep=["eligible_homes"]).eligible_homes.select("row_id", "x", "y")
     return dense_clusters(homes, "row_id", metres, settings.min_cluster_size).drop("x", "y")

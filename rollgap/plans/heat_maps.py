@@ -29,7 +29,7 @@ def unregistered_heat_map(spark: SparkSession, data_dir: str, settings: Settings
 
 def heat_map_overlay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store what a web map needs to draw the heat map: coloured north-up cells, their bounds, and the districts."""
-    run = Run(spark, data_dir, settings)
+    run = Run(spark, data_dir, settings, keep=["eligible_homes"])
     pixels = density.colourize(density.georeference(run.heat_map_cells, run.heat_map_grid))
     run.warehouse.publish_json("overlay/bounds", run.heat_map_grid.description(), tag=run.tag)
     write_layer_geojson(run, "overlay/districts", "district", run.chosen_districts)
@@ -40,7 +40,7 @@ def projected_heat_map(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 100, sigma: float = 1.3
 ) -> DataFrame:
     """A coarse, complete heat map of the eligible homes on the state grid, scaled from 0 to 1 for a figure."""
-    homes = Run(spark, data_dir, settings).eligible_homes
+    homes = Run(spark, data_dir, settings, keep=["eligible_homes"]).eligible_homes
     grid = density.grid_over(homes, "x", "y", size, size)
     cells = density.heat_map(homes, "x", "y", grid, sigma)
     return density.with_scaled(materialize(cells if homes.isEmpty() else density.all_cells(cells, grid)))

@@ -91,7 +91,7 @@ def unregistered_homes_folded_case(spark: SparkSession, data_dir: str, settings:
 
 def address_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every raw address row, the step at which it left the search, or ``unregistered`` if it never did."""
-    run = Run(spark, data_dir, settings, keep=["judged_addresses"])
+    run = Run(spark, data_dir, settings, keep=["selected_addresses", "judged_addresses"])
     # From the last table to the first: what became of a row that got this far and no further.
     endings = [
         (run.unregistered_homes, F.lit("unregistered")),
@@ -112,7 +112,7 @@ def address_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def precinct_registration_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all precincts by their unregistered homes, beside their addresses, matched addresses and people."""
-    run = Run(spark, data_dir, settings)
+    run = Run(spark, data_dir, settings, keep=["selected_addresses"])
     homes, voters = run.need("unregistered_homes", "prepared_voters")
     voterless = run.voterless_addresses.selectExpr("row_id", "true AS voterless")
     addresses = with_metres(run.selected_addresses.join(voterless, "row_id", "left"))
@@ -169,7 +169,7 @@ def mask_distance_sweep(spark: SparkSession, data_dir: str, settings: Settings =
 
 def nearest_voter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each eligible home, the closest located voter at any distance: the neighbour who might knock."""
-    homes, voters = Run(spark, data_dir, settings).need("eligible_homes", "voter_points")
+    homes, voters = Run(spark, data_dir, settings, keep=["eligible_homes"]).need("eligible_homes", "voter_points")
     return nearest(homes, "row_id", voters, "record_id").selectExpr("row_id", "record_id", "distance AS distance_m")
 
 

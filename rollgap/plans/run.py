@@ -123,7 +123,7 @@ class Run(Stages):
         """The clean address table."""
         return addresses.drop_shorter_streets(self.distinct_addresses)
 
-    @stage(reused=True)
+    @stage
     def selected_addresses(self) -> DataFrame:
         """The clean addresses in or on the border of a chosen district."""
         prepared, districts = self.need("prepared_addresses", "district_index")
@@ -131,26 +131,31 @@ class Run(Stages):
 
     # Matching by equal key
 
+    @stage(reused=True)
+    def key_matches(self) -> DataFrame:
+        """The distinct voter addresses and the selected addresses, paired where their keys are equal."""
+        return linkage.match_by_key(*self.need("voter_addresses", "selected_addresses"))
+
+    @stage
+    def leftover_addresses(self) -> DataFrame:
+        """The selected addresses without an exact voter."""
+        return self.key_matches.where("side = 'address'").select(ADDRESS_COLUMNS)
+
+    @stage
+    def leftover_voter_addresses(self) -> DataFrame:
+        """The distinct voter addresses without an exact address."""
+        return self.key_matches.where("side = 'voter'").drop("side", *ADDRESS_COLUMNS)
+
     @stage
     def exact_pairs(self) -> DataFrame:
         """Voter records with each selected address of their key."""
         return linkage.exact_pairs(*self.need("keyed_voters", "selected_addresses"))
 
-    @stage(reused=True)
-    def leftover_addresses(self) -> DataFrame:
-        """The selected addresses without an exact voter."""
-        return linkage.addresses_without_match(*self.need("selected_addresses", "voter_addresses"))
-
     @stage
     def leftover_voters(self) -> DataFrame:
         """The voter records without an exact address."""
         return linkage.voters_without_match(*self.need("keyed_voters", "selected_addresses"))
 
-    @stage(reused=True)
-    def leftover_voter_addresses(self) -> DataFrame:
-        """The distinct addresses of the leftover voters."""
-        return linkage.voters_without_match(*self.need("voter_addresses", "selected_addresses"))
-
     # Matching by similar key
 
     @stage(reused=True)
@@ -162,7 +167,7 @@ class Run(Stages):
     @stage
     def scored_voters(self) -> DataFrame:
         """The leftover voter records with the fuzzy match of their address."""
-        records, matches = self.need("leftover_voters", "fuzzy_matches")
+        records, matches = self.need("keyed_voters", "fuzzy_matches")
         return records.join(matches.drop("n_records", "first_record_id"), VOTER_ADDRESS)
 
     @stage
@@ -232,7 +237,7 @@ class Run(Stages):
     def placements(self) -> DataFrame:
         """Each distinct voter address with its tier and point; twice if it equals the keys of two addresses."""
         geocodes = self.geocodes
-        exact = linkage.exact_pairs(self.voter_addresses, self.selected_addresses)
+        exact = self.key_matches.where("side = 'both'")
         fuzzy = linkage.fuzzy_pairs(self.fuzzy_matches, self.leftover_addresses)
         return linkage.combine_tiers(exact, fuzzy, self.unmatched_voter_addresses, geocodes)
 
@@ -266,7 +271,7 @@ class Run(Stages):
         """The masked addresses with their delivery status."""
         return homes.with_delivery_status(*self.need("masked_addresses", "validations"))
 
-    @stage(reused=True)
+    @stage
     def eligible_homes(self) -> DataFrame:
         """The homes in use that have no voter at or near them."""
         return declare_geometry(homes.eligible_homes(self.judged_addresses), "point", STATE_GRID)

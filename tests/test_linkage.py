@@ -25,6 +25,8 @@ def test_exact_matching_folds_only_the_address(spark):
     assert rows_of(linkage.exact_pairs(voters, homes), "row_id") == [(0,), (1,)]
     assert rows_of(linkage.addresses_without_match(homes, voters), "row_id") == [(2,)]
     assert rows_of(linkage.voters_without_match(voters, homes), "vf_streetno") == [("2",)]
+    sides = rows_of(linkage.match_by_key(voters, homes), "row_id", "side")
+    assert sides == [(None, "voter"), (0, "both"), (1, "both"), (2, "address")]
 
 
 def test_cutoff_threshold_direction_and_ties(spark):

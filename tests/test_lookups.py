@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from rollgap.operators.lookups import best_candidates, look_up, table_provider
+from rollgap.runtime import for_each_partition
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.schemas import ddl
 from rollgap.sources.service import Answer, Service, ServiceProvider
@@ -81,18 +82,35 @@ def billed_service(ledger: Path) -> Service:
     return Service(connect, concurrency=1, batch_size=7, attempts=2, backoff_seconds=0)
 
 
-def test_a_service_is_paid_once_per_request_across_a_failure(spark, warehouse, tmp_path):
-    def billed():
-        return Counter(line for bill in tmp_path.glob("*.bill") for line in bill.read_text().splitlines())
+def billed(ledger: Path) -> Counter:
+    return Counter(line for bill in ledger.glob("*.bill") for line in bill.read_text().splitlines())
+
 
+def test_a_service_is_paid_once_per_request_across_a_failure(spark, warehouse, tmp_path):
     wanted = keys(spark, *(f"{number} {street} 78701" for number in range(100) for street in "Aa"))
     cache = LookupCache(warehouse, "validation_cache")
     (tmp_path / "down").touch()
     with pytest.raises(Exception, match="the service is down"):
         cache.refresh(wanted, ServiceProvider(billed_service(tmp_path), warehouse), "first")
-    assert cache.read().isEmpty() and 0 < len(billed()) < 100
+    assert cache.read().isEmpty() and 0 < len(billed(tmp_path)) < 100
 
     (tmp_path / "down").unlink()
     cache.refresh(wanted, ServiceProvider(billed_service(tmp_path), warehouse), "second")
-    assert billed() == Counter(f"{number} A" for number in range(100))
+    assert billed(tmp_path) == Counter(f"{number} A" for number in range(100))
     assert rows_of(cache.read().groupBy("residential").count()) == [("Residential", 198), ("invalid", 2)]
+
+
+def test_a_repeated_task_skips_what_its_first_attempt_sent(spark, warehouse, tmp_path, monkeypatch):
+    def lose_the_first_attempt(df, action):
+        def twice(batches):
+            whole = list(batches)
+            action(batch.slice(0, 10) for batch in whole[:1])
+            action(iter(whole))
+
+        for_each_partition(df, twice)
+
+    monkeypatch.setattr("rollgap.sources.service.for_each_partition", lose_the_first_attempt)
+    wanted = keys(spark, *(f"{number} B 78701" for number in range(30)))
+    found = look_up(wanted, "oa_street_address", ServiceProvider(billed_service(tmp_path), warehouse))
+    assert rows_of(found, "residential") == [("Residential",)] * 30
+    assert billed(tmp_path) == Counter(f"{number} B" for number in range(30))

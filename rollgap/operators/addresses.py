@@ -12,8 +12,7 @@ from rollgap.functions.keys import DEFAULT_RULES, RuleSet, address_key
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.geometry import with_points
 from rollgap.operators.ordering import first_per_key
-from rollgap.operators.skew import skew_join
-from rollgap.runtime import checkpoint_counted
+from rollgap.operators.skew import skew_join, split_crowded
 
 # What the linkage needs to know about an address.
 ADDRESS_COLUMNS = ["row_id", "oa_street_address", "oa_number", "oa_street", "oa_postcode", "oa_lon", "oa_lat"]
@@ -99,10 +98,9 @@ def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = SORTED_ROWS) -
     Sources often list ``N MAIN ST`` a second time as ``MAIN ST``. The ending is literal and may start inside a word.
     Up to ``sorted_rows`` streets of one number and postcode are sorted in one task; more are joined on their endings.
     """
-    crowded, n_crowded = checkpoint_counted(addresses.groupBy(*_HOUSE).count().where(F.col("count") > sorted_rows))
-    if not n_crowded:
-        return _longest_by_sorting(addresses)
-    few, many = (skew_join(addresses, crowded, _HOUSE, how) for how in ("left_anti", "left_semi"))
+    few, many = split_crowded(addresses, _HOUSE, sorted_rows)
+    if many is None:
+        return _longest_by_sorting(few)
     keys = [*_HOUSE, "oa_street"]
     longest = many.join(_street_endings(many).select(*keys).distinct(), keys, "left_anti")
     return _longest_by_sorting(few).unionByName(longest).select(*addresses.columns)

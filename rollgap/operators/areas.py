@@ -28,7 +28,7 @@ _LEVEL = """
 # cell form chains, and a chain is crossed an odd number of times if just one of its ends lies north of the point.
 # Those ends belong to the edges that leave the cell's column: here (`exit_y`) or further north (`crossings`).
 _HOLDERS = """
-    array_distinct(filter({pieces}, piece -> coalesce(
+    filter({pieces}, piece -> coalesce(
         aggregate(piece.edges, piece.crossings, (n, e) -> CASE
             WHEN {y} > e.north THEN n
             WHEN {y} < e.south THEN if(e.exit_y > {y}, n + 1, n)
@@ -40,7 +40,7 @@ _HOLDERS = """
             END
         END) % 2 = 1,
         {include_border}
-    )).id)
+    )).id
 """
 
 _EDGE = """struct(
@@ -67,8 +67,8 @@ def ring_edges(rings: DataFrame) -> DataFrame:
     )
 
 
-def _cover(layer: DataFrame, id_col: str, srid: int, cells_per_vertex: float) -> DataFrame:
-    """One row per grid cell that a polygon reaches, with the pieces of all polygons there."""
+def _border_cells(layer: DataFrame, id_col: str, srid: int, cells_per_vertex: float) -> DataFrame:
+    """Per polygon and cell, the ``edges`` whose boxes touch the cell, and how many are ``leaving`` its column there."""
     geom = f"if(srid = {srid}, geom, raise_error(concat('expected a layer in SRID {srid}, not ', srid)))"
     n_tasks = task_count(layer.sparkSession)
     rings = (
@@ -77,7 +77,7 @@ def _cover(layer: DataFrame, id_col: str, srid: int, cells_per_vertex: float) ->
         .selectExpr("*", f"{_LEVEL.format(cells_per_vertex=cells_per_vertex)} AS level")
         .selectExpr("id", "part", "level", "power(4, level) AS side", "explode(polygon) AS ring")
     )
-    border_cells = (
+    return (
         ring_edges(rings)
         .selectExpr("*", "explode(sequence(floor(x1 / side), floor(x2 / side))) AS cx")
         .repartition(n_tasks, "level", "cx")
@@ -89,6 +89,10 @@ def _cover(layer: DataFrame, id_col: str, srid: int, cells_per_vertex: float) ->
             F.expr("count_if(leaves AND cy = lowest) AS leaving"),
         )
     )
+
+
+def _cover(border_cells: DataFrame) -> DataFrame:
+    """One row per cell on the border or in the interior of a polygon, with the ``pieces`` of all polygons there."""
     southwards = "OVER (PARTITION BY level, cx, id, part ORDER BY cy DESC)"
     # Below an odd number of leaving edges the column is inside the polygon, down to the next border cell.
     pieces = (
@@ -126,27 +130,23 @@ class AreaIndex:
     ):
         self.id_col = id_col
         self._broadcast_bytes = broadcast_bytes
-        self._cells, measured = checkpoint_measured(
-            _cover(layer, id_col, srid, cells_per_vertex), levels=F.collect_set("level"), n_bytes=F.sum("n_bytes")
-        )
+        cells = _cover(_border_cells(layer, id_col, srid, cells_per_vertex))
+        self._cells, measured = checkpoint_measured(cells, levels=F.collect_set("level"), n_bytes=F.sum("n_bytes"))
         self._levels = sorted(measured["levels"]) or [0]
         self._n_bytes = measured["n_bytes"] or 0
 
     def lookup(self, points: DataFrame, x: str, y: str, *, include_border: bool, output: str = "areas") -> DataFrame:
         """Add the ids of the features that hold each point, as an array. Works on streams too."""
-        found = points
+        found, untested = points.withColumn(output, F.array()), []
         for number, level in enumerate(self._levels):
-            side = 4.0**level
-            cells = self._cells.where(f"level = {level}").selectExpr("cx _cx", "cy _cy", f"pieces _pieces{number}")
-            # NaN and infinity would otherwise be floored into a real cell.
-            in_cell = F.expr(
-                f"_cx = floor({x} / {side!r}D) AND _cy = floor({y} / {side!r}D) AND abs({x}) + abs({y}) < 1e15"
-            )
-            cells = broadcast_if_small(cells, self._n_bytes, self._broadcast_bytes)
-            found = found.join(cells, in_cell, "left").drop("_cx", "_cy")
-        pieces = " || ".join(f"coalesce(_pieces{number}, array())" for number in range(len(self._levels)))
-        holders = _HOLDERS.format(pieces=pieces, x=x, y=y, include_border=include_border)
-        return found.select(*points.columns, F.expr(holders).alias(output))
+            untested.append(f"_pieces{number}")
+            found = self._with_pieces(found, x, y, level, untested[-1])
+            # Edges are tested once at the end, unless they would have to be carried through a further shuffle.
+            if level == self._levels[-1] or self._n_bytes > self._broadcast_bytes:
+                pieces = " || ".join(f"coalesce({name}, array())" for name in untested)
+                holders = F.expr(_HOLDERS.format(pieces=pieces, x=x, y=y, include_border=include_border))
+                found, untested = found.withColumn(output, F.array_union(output, holders)).drop(*untested), []
+        return found
 
     def join(self, points: DataFrame, x: str, y: str, *, include_border: bool) -> DataFrame:
         """One row per point and feature that holds it, with the feature's id."""
@@ -156,6 +156,14 @@ class AreaIndex:
         """The points that some feature holds, each once."""
         return self._explode(points, x, y, include_border, "slice(areas, 1, 1)").drop(self.id_col)
 
+    def _with_pieces(self, points: DataFrame, x: str, y: str, level: int, output: str) -> DataFrame:
+        cells = self._cells.where(f"level = {level}").selectExpr("cx AS _cx", "cy AS _cy", f"pieces AS {output}")
+        cells = broadcast_if_small(cells, self._n_bytes, self._broadcast_bytes)
+        side = f"{4.0**level!r}D"
+        # NaN and infinity would otherwise be floored into a real cell.
+        in_cell = F.expr(f"_cx = floor({x} / {side}) AND _cy = floor({y} / {side}) AND abs({x}) + abs({y}) < 1e15")
+        return points.join(cells, in_cell, "left").drop("_cx", "_cy")
+
     def _explode(self, points: DataFrame, x: str, y: str, include_border: bool, ids: str) -> DataFrame:
         # An inner explode would make Catalyst copy the whole test into a filter and run it three times.
         found = self.lookup(points, x, y, include_border=include_border)

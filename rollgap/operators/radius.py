@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.components import connected_components, relabel
-from rollgap.operators.skew import skew_join
-from rollgap.runtime import checkpoint, checkpoint_counted, materialize, union_all
+from rollgap.operators.skew import skew_join, split_crowded
+from rollgap.runtime import checkpoint, materialize, union_all
 
 CELL_SITES = 64
 
@@ -107,14 +107,12 @@ def _hits(probes: DataFrame, sites: DataFrame, grid: _Grid, cell_sites: int, one
     sites = sites.selectExpr(*grid.by, "x AS site_x", "y AS site_y", "weight")
     hits = []
     while True:
-        sites = grid.place(sites, "site_x", "site_y")
-        crowded, n_crowded = checkpoint_counted(sites.groupBy(*grid.cell).count().where(F.col("count") > cell_sites))
-        sparse = skew_join(sites, crowded, grid.cell, "left_anti") if n_crowded else sites
+        sparse, crowded = split_crowded(grid.place(sites, "site_x", "site_y"), grid.cell, cell_sites)
         hits.append(probes.join(sparse, grid.cell).where(grid.reaches("x - site_x", "y - site_y")).select(hit))
-        if not n_crowded:
+        if crowded is None:
             return union_all(hits)
 
-        sites = materialize(skew_join(sites, crowded, grid.cell, "left_semi"))
+        sites = materialize(crowded)
         judged = _judge_cells(probes, sites, grid, any_site_will_do=bool(one_per))
         decided = judged.where("decided").select(hit)
         hits.append(decided)

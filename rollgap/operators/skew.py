@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollgap.runtime import checkpoint
+
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is sure to split a crowded key of ``rows`` over many tasks.
@@ -20,6 +22,14 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``limit`` rows, and the rows of all other keys, or None if there are no others."""
+    crowded = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return rows, None
+    return skew_join(rows, crowded, keys, "left_anti"), skew_join(rows, crowded, keys, "left_semi")
+
+
 def thin_repeats(df: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch. Deduplicating a stream has no such step before its shuffle."""
 

@@ -12,7 +12,7 @@ from rollgap.functions.wkt import shape_from_wkt, shape_to_wkt
 from rollgap.operators.geometry import reproject
 from rollgap.operators.overlap import common_areas
 from rollgap.plans.run import Run
-from rollgap.runtime import task_count, union_all
+from rollgap.runtime import materialize, task_count, union_all
 from rollgap.settings import DEFAULTS, Settings
 from rollgap.sources.geo_tables import declare_geometry
 from rollgap.sources.schemas import LAYER_IDS
@@ -100,7 +100,7 @@ def precinct_district_shares(spark: SparkSession, data_dir: str, settings: Setti
     """The share of each precinct's area that lies in each district, which shows what the voter files cover."""
     inputs = Run(spark, data_dir, settings).inputs
     precincts, districts = inputs.layer("precinct"), reproject(inputs.layer("district"), STATE_GRID)
-    areas = precincts.select("cntyvtd", geometry.area(F.col("geom")).alias("area"))
+    areas = materialize(precincts.select("cntyvtd", geometry.area(F.col("geom")).alias("area")))
     shared = common_areas(precincts, "cntyvtd", districts, "geoid").join(areas, "cntyvtd")
     share = F.try_divide("common_area", "area")
     return shared.where(share > 0).select("cntyvtd", "geoid", F.least(share, F.lit(1.0)).alias("area_share"))

@@ -12,7 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
@@ -78,16 +78,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and evaluate the named aggregates in the same pass."""
-    observation = Observation()
-    stored = checkpoint(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    """Checkpoint ``df`` and evaluate the named aggregates over it."""
+    stored = checkpoint(df)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and count its rows in the same pass."""
-    stored, measured = checkpoint_measured(df, n=F.count("*"))
-    return stored, measured["n"]
+    """Checkpoint ``df`` and count its rows."""
+    stored = checkpoint(df)
+    return stored, stored.count()
 
 
 def broadcast_if_small(df: DataFrame, n_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -53,25 +54,26 @@ _MODULES = (
     voter_streams,
     occupancy,
 )
-_SETTINGS = [field for field in fields(Settings) if field.name != "service"]
+_REQUIRED = inspect.Parameter.empty
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs that can be run from the command line: all but those that need a service client from Python."""
+    """All jobs by name: the public functions of the job modules that take settings."""
     found = {}
     for module in _MODULES:
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                parameters = inspect.signature(function).parameters
-                if "settings" in parameters and "service" not in parameters:
-                    found[name] = function
+        for name, value in vars(module).items():
+            is_own_function = inspect.isfunction(value) and value.__module__ == module.__name__
+            if is_own_function and not name.startswith("_") and "settings" in inspect.signature(value).parameters:
+                found[name] = value
     return found
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = "--" + name.replace("_", "-")
-    if default is inspect.Parameter.empty:
-        parser.add_argument(flag, required=True, type=Inbox if name == "inbox" else str)
+    if default is _REQUIRED:
+        parser.add_argument(flag, required=True)
+    elif name == "service":
+        parser.add_argument(flag, type=pkgutil.resolve_name, help="a Service object, as package.module:NAME")
     elif isinstance(default, bool):
         parser.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
     elif isinstance(default, tuple):
@@ -84,13 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollgap", description="Find the homes that a voter roll misses.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        text = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "settings"):
-                _add_option(command, parameter.name, parameter.default)
-        for field in _SETTINGS:
-            _add_option(command, field.name, inspect.Parameter.empty if field.name == "out_dir" else field.default)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.partition("\n")[0].replace("%", "%%"), description=text)
+        parameters = inspect.signature(job).parameters
+        options = {key: parameter.default for key, parameter in parameters.items() if key not in ("spark", "settings")}
+        if "inbox" in options:
+            options |= {"files_per_batch": Inbox.files_per_batch, "interval": Inbox.interval}
+        options |= {field.name: field.default for field in fields(Settings)} | {"out_dir": _REQUIRED}
+        for option, default in options.items():
+            _add_option(command, option, default)
     return parser
 
 
@@ -98,7 +102,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store what it returns under ``results/JOB`` in the output folder, and show the first rows."""
     arguments = vars(_parser().parse_args(argv))
     name = arguments.pop("job")
-    settings = Settings(**{field.name: arguments.pop(field.name) for field in _SETTINGS})
+    settings = Settings(**{field.name: arguments.pop(field.name) for field in fields(Settings)})
+    if "inbox" in arguments:
+        arguments["inbox"] = Inbox(arguments["inbox"], arguments.pop("files_per_batch"), arguments.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rollgap").setLevel(logging.INFO)
 

@@ -11,11 +11,11 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.functions.similarity import ratio, ratio_ceilings
-from rollgap.operators.skew import skew_join
+from rollgap.operators.skew import skew_join, split_crowded
 from rollgap.runtime import task_count, union_all
 
 BUNDLE_SIZE = 1500
@@ -25,22 +25,33 @@ _SCORED = "array<struct<text:string,candidate:string,rank_score:double,score:dou
 _PAIR = pa.struct({"text": pa.string(), "candidate": pa.string(), "rank_score": pa.float64(), "score": pa.float64()})
 
 
-def _bundles(texts: DataFrame, candidates: DataFrame, block: Sequence[str], size: int) -> DataFrame:
-    """Rows of about ``size`` texts and candidates at most, in which each pair of a block meets exactly once."""
+def _cut_into_bundles(crowded: DataFrame, block: Sequence[str], size: int) -> DataFrame:
+    """Deal each side of a block out into shares of about ``size``, and repeat each share for all of the other side."""
+
+    def shares(side: str) -> Column:
+        n_shares = F.ceil(F.col(f"n_{side}s") / size)
+        own, every = F.array(F.pmod(F.xxhash64(side), n_shares)), F.sequence(F.lit(0), n_shares - 1)
+        return F.explode(F.when(F.col(side).isNotNull(), own).otherwise(every))
 
-    def bundle_numbers(side: str) -> str:
-        count = f"ceil(n_{side}s / {size})"
-        return f"explode(if({side} IS NULL, sequence(0L, {count} - 1), array(pmod(xxhash64({side}), {count}))))"
+    sizes = crowded.groupBy(*block).agg(F.count("text").alias("n_texts"), F.count("candidate").alias("n_candidates"))
+    sized = skew_join(crowded, sizes.where("n_texts > 0 AND n_candidates > 0"), block)
+    return sized.withColumn("text_share", shares("text")).withColumn("candidate_share", shares("candidate"))
 
+
+def _bundles(texts: DataFrame, candidates: DataFrame, block: Sequence[str], size: int) -> DataFrame:
+    """Rows of about ``size`` texts and candidates at most, in which each pair of a block meets exactly once."""
     both = union_all([texts.select(*block, "text"), candidates.select(*block, "candidate")])
-    sizes = both.groupBy(*block).agg(F.count("text").alias("n_texts"), F.count("candidate").alias("n_candidates"))
+    ordinary, crowded = split_crowded(both, block, size)
+    cut = ["text_share", "candidate_share", "n_candidates"]
+    rows = ordinary.withColumns(dict.fromkeys(cut, F.lit(None).cast("long")))
+    if crowded is not None:
+        rows = union_all([rows, _cut_into_bundles(crowded, block, size)])
     return (
-        skew_join(both, sizes.where("n_texts > 0 AND n_candidates > 0"), block)
-        .selectExpr("*", f"{bundle_numbers('text')} AS _i")
-        .selectExpr("*", f"{bundle_numbers('candidate')} AS _j")
-        .repartition(task_count(texts.sparkSession), *block, "_i", "_j")
-        .groupBy(*block, "_i", "_j", "n_candidates")
+        rows.repartition(task_count(texts.sparkSession), *block, *cut)
+        .groupBy(*block, *cut)
         .agg(F.collect_list("text").alias("texts"), F.collect_list("candidate").alias("candidates"))
+        .where("size(texts) > 0 AND size(candidates) > 0")
+        .withColumn("n_candidates", F.coalesce("n_candidates", F.size("candidates")))
     )
 
 

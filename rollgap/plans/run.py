@@ -14,7 +14,7 @@ from rollgap.operators import addresses, density, homes, linkage, voters
 from rollgap.operators.addresses import ADDRESS_COLUMNS
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.clustering import cluster_points
-from rollgap.operators.geometry import reproject, with_metres, with_points
+from rollgap.operators.geometry import reproject, set_srid, with_metres, with_points
 from rollgap.operators.lookups import Provider, best_candidates, table_provider
 from rollgap.operators.voters import VOTER_ADDRESS
 from rollgap.plans.stages import Stages, stage
@@ -45,13 +45,13 @@ class Run(Stages):
 
     @stage
     def zip_boundaries(self) -> DataFrame:
-        """The ZIP areas in degrees."""
-        return declare_geometry(reproject(self.inputs.layer("zip"), WGS84), "multipolygon", WGS84)
+        """The ZIP areas. They arrive in NAD83 degrees, which count as equal to WGS84."""
+        return declare_geometry(set_srid(self.inputs.layer("zip"), WGS84), "multipolygon", WGS84)
 
     @stage
     def district_boundaries(self) -> DataFrame:
-        """All districts in degrees."""
-        return declare_geometry(reproject(self.inputs.layer("district"), WGS84), "multipolygon", WGS84)
+        """All districts, which arrive like the ZIP areas."""
+        return declare_geometry(set_srid(self.inputs.layer("district"), WGS84), "multipolygon", WGS84)
 
     @stage
     def precinct_boundaries(self) -> DataFrame:

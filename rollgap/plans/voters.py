@@ -55,14 +55,9 @@ def voter_households(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def precinct_voter_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each precinct's people by sex, housing and age, counting a person only at their latest record."""
-    described = [
-        "vf_cntyvtd",
-        "vf_street_address",
-        "vf_sex",
-        "vf_multi_unit",
-        plausible_age(F.col("vf_age")).alias("age"),
-    ]
-    people = current_records(Run(spark, data_dir, settings).prepared_voters.select(PERSON, *RECENCY, *described))
+    voters = Run(spark, data_dir, settings).prepared_voters.withColumn("age", plausible_age(F.col("vf_age")))
+    described = ["vf_cntyvtd", "vf_street_address", "vf_sex", "vf_multi_unit", "age"]
+    people = current_records(voters.select(PERSON, *RECENCY, *described))
     return (
         people.where("vf_cntyvtd IS NOT NULL")
         .groupBy("vf_cntyvtd")
@@ -93,14 +88,27 @@ def voter_moves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def approx_distinct_voter_addresses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the distinct addresses and people per county, and overall by merging the counties' sketches."""
     voters = Run(spark, data_dir, settings).keyed_voters
-    sketches = distinct_sketch("vf_street_address").alias("addresses"), distinct_sketch(PERSON).alias("people")
-    counties = materialize(voters.groupBy("vf_countyname").agg(F.count("*").alias("n_records"), *sketches))
+    counties = materialize(
+        voters.groupBy("vf_countyname").agg(
+            F.count("*").alias("n_records"),
+            distinct_sketch("vf_street_address").alias("addresses"),
+            distinct_sketch(PERSON).alias("people"),
+        )
+    )
     overall = counties.selectExpr(
-        "'all'", "''", "coalesce(sum(n_records), 0)", "hll_union_agg(addresses)", "hll_union_agg(people)"
+        "'all' AS grain",
+        "'' AS vf_countyname",
+        "coalesce(sum(n_records), 0) AS n_records",
+        "hll_union_agg(addresses) AS addresses",
+        "hll_union_agg(people) AS people",
+    )
+    return overall.unionByName(counties.withColumn("grain", F.lit("county"))).select(
+        "grain",
+        "vf_countyname",
+        "n_records",
+        F.hll_sketch_estimate("addresses").alias("approx_addresses"),
+        F.hll_sketch_estimate("people").alias("approx_people"),
     )
-    estimates = (f"hll_sketch_estimate({name}) AS approx_{name}" for name in ("addresses", "people"))
-    both = counties.selectExpr("'county' AS grain", "*").union(overall)
-    return both.selectExpr("grain", "vf_countyname", "n_records", *estimates)
 
 
 def approx_crowded_addresses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

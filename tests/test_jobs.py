@@ -11,11 +11,13 @@ from tests import expectations
 from tests.plain_sql import PlainSql, assert_same_table
 from tests.tables import frame, read_report, rows_of
 
-JOBS = {
-    name: job
-    for name, job in cli.jobs().items()
-    if list(inspect.signature(job).parameters)[1:3] == ["data_dir", "settings"]
-}
+
+def needs_only_tables(job) -> bool:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
+
+
+JOBS = {name: job for name, job in cli.jobs().items() if needs_only_tables(job)}
 
 
 @pytest.fixture(scope="module")

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +22,15 @@ def frequent_counts(df: DataFrame, key: str, n_counters: int) -> DataFrame:
     Each task keeps a Misra-Gries summary, and such summaries add up (Agarwal and others, 2012).
     """
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = []
         for batch in batches:
-            counts = pd.concat([counts, batch[key].value_counts()]).groupby(level=0, sort=False).sum()
+            sums = pa.Table.from_batches([*summary, batch]).group_by(key, use_threads=False).aggregate([("n", "sum")])
+            counts = sums["n_sum"].to_numpy()
             if len(counts) > n_counters:
-                counts -= counts.nlargest(n_counters + 1).iloc[-1]
-                counts = counts[counts > 0]
-        if counts is not None:
-            yield pd.DataFrame({key: counts.index, "estimate": counts.to_numpy()})
+                counts = counts - np.partition(counts, -n_counters - 1)[-n_counters - 1]
+            summary = pa.table([sums[key], counts], schema=batch.schema).filter(counts > 0).to_batches()
+        yield from summary
 
-    summaries = df.select(key).mapInPandas(summarize, f"{key} string, estimate long")
-    return summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    rows = df.selectExpr(key, "1L AS n")
+    return rows.mapInArrow(summarize, rows.schema).groupBy(key).agg(F.sum("n").alias("estimate"))

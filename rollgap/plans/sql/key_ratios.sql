@@ -10,7 +10,10 @@ WITH RECURSIVE pieces(a, b, rest_a, rest_b, matched) AS (
         SELECT *, instr(rest_b, substr(rest_a, best[2], -best[1])) AS found
         FROM (
             SELECT *, list_min([
-                [-len([k FOR k IN range(1, length(rest_a) - i + 2) IF contains(rest_b, substr(rest_a, i, k))]), i]
+                [-len([
+                    k FOR k IN generate_series(1, least(length(rest_a) - i + 1, length(rest_b)))
+                    IF contains(rest_b, substr(rest_a, i, k))
+                ]), i]
                 FOR i IN range(1, length(rest_a) + 1)
             ]) AS best
             FROM pieces WHERE rest_a != '' AND rest_b != ''

@@ -67,7 +67,8 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities; Spark can otherwise fail to join the result with its own origin.
+    return df.checkpoint().toDF(*df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -62,3 +62,18 @@ def test_frequent_counts_fall_short_by_a_bounded_amount(skewed):
     true_counts, estimates = Counter(row.key for row in keys.collect()), dict(rows_of(frequent_counts(keys, "key", 5)))
     assert len(estimates) < len(true_counts)
     assert all(0 <= count - estimates.get(key, 0) <= 900 / 6 for key, count in true_counts.items())
+
+
+def test_frequent_counts_compare_whole_keys_across_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    keys = frame(session, "key string", [("a\0b",), ("a\0c",), ("",), ("a\0b",), ("a",)]).coalesce(1)
+    assert rows_of(frequent_counts(keys, "key", 9)) == [("", 1), ("a", 1), ("a\0b", 2), ("a\0c", 1)]
+
+
+def test_an_index_can_be_joined_to_its_origin_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(6).selectExpr("id AS row", "id % 3 AS key")
+    indexed = ordering.with_row_index(rows.select("key").distinct(), [], ["key"])
+    assert rows_of(rows.join(indexed, "key"), "row", "row_index") == [(row, row % 3) for row in range(6)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollgap.operators.components import connected_components, relabel
-from rollgap.runtime import TASK_ROWS, checkpoint
+from rollgap.runtime import TASK_ROWS, materialize
 
 _WINNERS = "cluster long, best double, winner long"
 
@@ -70,7 +70,7 @@ def _choose_in_trunk(trunk: DataFrame) -> DataFrame:
 
 def _with_parts(clusters: DataFrame, tier_size: int, task_rows: int) -> DataFrame:
     """Add ``tier``, ``part`` and ``parent_part``. A part is named after its highest cluster."""
-    tiered = checkpoint(clusters.withColumn("tier", F.expr(f"size DIV {tier_size}")))
+    tiered = materialize(clusters.withColumn("tier", F.expr(f"size DIV {tier_size}")))
     same_tier = tiered.join(tiered.selectExpr("cluster AS parent", "tier"), ["parent", "tier"], "left_semi")
     parts = connected_components(same_tier.selectExpr("cluster AS src", "parent AS dst"), task_rows=task_rows)
     return relabel(tiered.selectExpr("*", "cluster AS part", "parent AS parent_part"), parts, "part", "parent_part")
@@ -86,13 +86,13 @@ def most_stable(clusters: DataFrame, n_points: int, task_rows: int = TASK_ROWS)
 
     # Tiers grow with very large data, so that the paths, which meet in one task, stay as few as a tier's points.
     tier_size = max(task_rows, int(n_points**0.5))
-    placed = checkpoint(_with_parts(clusters, tier_size, task_rows))
+    placed = materialize(_with_parts(clusters, tier_size, task_rows))
     twigs, trunk = placed.where("tier = 0"), placed.where("tier > 0")
-    twigs = checkpoint(twigs.join(_choose_in_twigs(twigs, n_points // tier_size), "cluster"))
+    twigs = materialize(twigs.join(_choose_in_twigs(twigs, n_points // tier_size), "cluster"))
     twig_tops = twigs.where("cluster = part").selectExpr("part", "parent AS cluster", "best")
 
     aside = twig_tops.groupBy("cluster").agg(F.sum("best").alias("aside"))
-    trunk_winners = checkpoint(_choose_in_trunk(trunk.join(aside, "cluster", "left").fillna(0.0, ["aside"])))
+    trunk_winners = materialize(_choose_in_trunk(trunk.join(aside, "cluster", "left").fillna(0.0, ["aside"])))
 
     overruled = twig_tops.join(trunk_winners, "cluster").selectExpr("part", "winner AS ancestor")
     twig_winners = twigs.join(overruled, "part", "left").selectExpr("cluster", "coalesce(ancestor, winner) AS winner")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import TASK_ROWS, checkpoint, checkpoint_counted
+from rollgap.runtime import TASK_ROWS, materialize
 
 _LABELS = "node long, component long"
 
@@ -97,23 +97,25 @@ def connected_components(edges: DataFrame, at_most: int | None = None, task_rows
     edges = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").where("src != dst")
     n_edges = at_most
     if n_edges is None or n_edges > task_rows:
-        edges, n_edges = checkpoint_counted(edges)
+        edges = materialize(edges)
+        n_edges = edges.count()
 
     merges = []
     while n_edges > task_rows:
         seed = F.lit(len(merges))
         ranks = {"src_rank": F.xxhash64("src", seed), "dst_rank": F.xxhash64("dst", seed)}
         partial_labels = in_ranges(edges, n_edges, task_rows).withColumns(ranks).mapInArrow(_label_partition, _LABELS)
-        labels = checkpoint(partial_labels.groupBy("node").agg(F.min("component").alias("component")))
-        edges, n_edges = checkpoint_counted(one_way(relabel(edges, labels, "src", "dst")).distinct())
+        labels = materialize(partial_labels.groupBy("node").agg(F.min("component").alias("component")))
+        edges = materialize(one_way(relabel(edges, labels, "src", "dst")).distinct())
+        n_edges = edges.count()
         merges.append(labels)
 
     # At most task_rows edges are left.
     rest = _both_ways(edges.repartition(1)).selectExpr("*", "src AS src_rank", "dst AS dst_rank")
-    labels = checkpoint(rest.mapInArrow(_label_partition, _LABELS))
+    labels = materialize(rest.mapInArrow(_label_partition, _LABELS))
     if not merges:
         return labels
     for earlier in reversed(merges):
-        labels = checkpoint(relabel(earlier, labels, "component"))
+        labels = materialize(relabel(earlier, labels, "component"))
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return checkpoint(skew_join(labels, lowest, ["component"]).selectExpr("node", "lowest AS component"))
+    return materialize(skew_join(labels, lowest, ["component"]).selectExpr("node", "lowest AS component"))

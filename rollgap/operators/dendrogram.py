@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollgap.operators.components import connected_components, find_root
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import TASK_ROWS, checkpoint, task_count
+from rollgap.runtime import TASK_ROWS, materialize, task_count
 
 _NODES = "node long, size long, level double, parent long, parent_level double"
 
@@ -42,7 +42,7 @@ def _after(early: DataFrame, late: DataFrame, task_rows: int) -> DataFrame:
     )
     top = F.struct(F.min("last_merge").alias("node"), F.sum("size").alias("size"), F.max("level").alias("level"))
     tops = pieces.join(labels, "node").groupBy("component").agg(top.alias("top"))
-    absorbed = checkpoint(skew_join(labels, tops, ["component"]).selectExpr("node AS piece", "top"))
+    absorbed = materialize(skew_join(labels, tops, ["component"]).selectExpr("node AS piece", "top"))
     for end in ("a", "b"):
         found = late.join(absorbed, F.col(f"{end}.node") == F.col("piece"), "left")
         late = found.withColumn(end, F.coalesce("top", end)).drop("piece", "top")
@@ -59,7 +59,7 @@ def single_linkage(leaves: DataFrame, tree: DataFrame, n_leaves: int, task_rows:
         tree = tree.join(leaves.selectExpr(f"node AS {end}", f"struct(node, size, level) AS leaf_{end}"), end)
     n_bands = 1 + n_leaves // task_rows
     ordered = tree.repartitionByRange(n_bands, "level", "a", "b").sortWithinPartitions("level", "a", "b")
-    merges = checkpoint(
+    merges = materialize(
         ordered.selectExpr(
             "spark_partition_id() AS band",
             "-1 - monotonically_increasing_id() AS node",
@@ -71,6 +71,6 @@ def single_linkage(leaves: DataFrame, tree: DataFrame, n_leaves: int, task_rows:
     for bit in reversed(range((n_bands - 1).bit_length())):
         is_early = F.getbit("band", F.lit(bit)) == 0
         early, late = merges.where(is_early), merges.where(~is_early)
-        merges = checkpoint(early.unionByName(_after(early, late, task_rows)))
+        merges = materialize(early.unionByName(_after(early, late, task_rows)))
     bands = merges.repartition(min(2 * n_bands, task_count(tree.sparkSession)), "band")
     return bands.groupBy("band").applyInArrow(_merge_band, _NODES)

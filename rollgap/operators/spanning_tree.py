@@ -19,7 +19,7 @@ from rollgap.operators.components import connected_components, find_root, in_ran
 from rollgap.operators.nearest import distinct_sites, norm, with_site_cores
 from rollgap.operators.ordering import first_per_key
 from rollgap.operators.tile_search import TILE_SITES, search
-from rollgap.runtime import TASK_ROWS, checkpoint, checkpoint_counted, materialize, union_all
+from rollgap.runtime import TASK_ROWS, materialize, union_all
 
 # ``a`` < ``b`` name an edge for good; ``src`` and ``dst`` are the contracted nodes that it currently joins.
 _EDGES = "src long, dst long, a long, b long, weight double"
@@ -90,14 +90,15 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
     """
     settled, n_before = [], None
     while True:
-        edges, n_edges = checkpoint_counted(first_per_key(one_way(edges), ["src", "dst"], ["weight", "a", "b"]))
+        edges = materialize(first_per_key(one_way(edges), ["src", "dst"], ["weight", "a", "b"]))
+        n_edges = edges.count()
         if n_edges == n_before:
             # Ranges too short to hold all edges of any node settle nothing.
             task_rows *= 2
         if n_edges <= task_rows:
             break
         ranges = in_ranges(edges, n_edges, task_rows)
-        sifted = checkpoint(ranges.mapInArrow(lambda part: _sift_partition(part, False), _SIFTED))
+        sifted = materialize(ranges.mapInArrow(lambda part: _sift_partition(part, False), _SIFTED))
         settled.append(sifted.where("certain").select("a", "b", "weight").distinct())
         labels = connected_components(sifted.where("certain"), task_rows=task_rows)
         edges, n_before = relabel(sifted.where("NOT certain"), labels, "src", "dst"), n_edges

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollgap.functions.geometry import z_order
 from rollgap.operators.ordering import with_row_index
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import checkpoint_measured, materialize, task_count, union_all
+from rollgap.runtime import materialize, task_count, union_all
 
 BLOCK_TURFS = 200
 
@@ -135,16 +135,16 @@ def _converge(sites: DataFrame, block_turfs: int) -> DataFrame:
     is_one_block = F.col("n_turfs") <= block_turfs
     at_rest, angle = [], 0.0
     while True:
-        settled, found = checkpoint_measured(_settle(sites, block_turfs), n_unchecked=F.count_if(~is_one_block))
+        settled = materialize(_settle(sites, block_turfs))
+        unchecked = settled.where(~is_one_block)
         at_rest.append(settled.where(is_one_block))
-        if not found["n_unchecked"]:
+        if unchecked.isEmpty():
             return union_all(at_rest)
 
-        moves = F.col("next_turf") != F.col("turf")
-        checked, found = checkpoint_measured(_with_next_turf(settled.where(~is_one_block)), n_moves=F.count_if(moves))
-        restless = checked.where(moves).select("grp").distinct()
+        checked = materialize(_with_next_turf(unchecked))
+        restless = checked.where("next_turf != turf").select("grp").distinct()
         at_rest.append(skew_join(checked, restless, ["grp"], "left_anti").drop("next_turf"))
-        if not found["n_moves"]:
+        if restless.isEmpty():
             return union_all(at_rest)
 
         # A new angle keeps the borders between blocks from staying where they were.

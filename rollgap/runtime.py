@@ -65,7 +65,11 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    Loops must use ``materialize`` instead. A checkpoint keeps Spark's size estimate, which every join multiplies, and
+    after a dozen passes that number has so many digits that planning takes minutes.
+    """
     shared_dir(df.sparkSession)
     # Renaming gives the columns new identities; Spark can otherwise fail to join the result with its own origin.
     return df.checkpoint().toDF(*df.columns)

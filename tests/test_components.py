@@ -18,7 +18,10 @@ def test_chains_hubs_and_tangles(spark, task_rows):
     ]
     table = frame(spark, "src long, dst long", [*edges, *edges[:20], (9999, 9999)])
     expected = lowest_in_component({node for edge in edges for node in edge}, edges)
-    assert rows_of(connected_components(table, task_rows=task_rows)) == sorted(expected.items())
+    labels = connected_components(table, task_rows=task_rows)
+    assert rows_of(labels) == sorted(expected.items())
+    # An estimate that compounded from pass to pass would soon make planning itself the slowest step.
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**7
 
 
 def test_no_edges(spark):

@@ -24,7 +24,7 @@ def partition_columns(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def _lowest_connected(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to n - 1, the lowest node that the edges connect it to."""
     root = np.arange(n)
     while len(left):
@@ -49,7 +49,7 @@ def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     nodes = nodes[by_rank]
     left, right = np.split(np.argsort(by_rank)[end_numbers], 2)
     sources = np.unique(left)
-    lowest = _lowest_connected(len(nodes), left, right)
+    lowest = lowest_connected(len(nodes), left, right)
     yield pa.record_batch({"node": nodes[sources], "component": nodes[lowest[sources]]})
 
 

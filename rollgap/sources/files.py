@@ -5,13 +5,17 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollgap.runtime import arrow_rows, task_count
+
+_LISTING = pa.schema({"name": pa.string(), "path": pa.string(), "size": pa.int64()})
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration knows."""
@@ -81,6 +85,33 @@ def file_names(folder: str) -> list[str]:
     return [info.base_name for info in filesystem.get_file_info(arrow_fs.FileSelector(inner, allow_not_found=True))]
 
 
+def _entries(root: str, below: str, recursive: bool) -> pa.Table:
+    """What lies in a folder below ``root``. Folders have no size."""
+    filesystem, inner = _resolve(root)
+    infos = filesystem.get_file_info(arrow_fs.FileSelector(posixpath.join(inner, below), recursive=recursive))
+    names = [posixpath.relpath(info.path, inner) for info in infos]
+    return pa.table([names, [f"{root}/{name}" for name in names], [info.size for info in infos]], schema=_LISTING)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``name``, full ``path`` and ``size`` of every file in and below a folder, which must exist.
+
+    Spark's own listing hides names that start with ``_`` or ``.``; this one hides nothing. Tasks list the subfolders.
+    """
+    root = Folder(spark, folder).path
+    top = _entries(root, "", recursive=False)
+    entries = spark.createDataFrame(top)
+    if not top["size"].null_count:
+        return entries
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in arrow_rows(batches):
+            yield from _entries(root, row["name"], recursive=True).to_batches()
+
+    subfolders = entries.where("size IS NULL").repartition(min(top["size"].null_count, task_count(spark)), "name")
+    return entries.union(subfolders.mapInArrow(descend, entries.schema)).where("size IS NOT NULL")
+
+
 def write_file(path: str, chunks: Iterable[bytes]) -> None:
     """Write a file from within a task. It gets its name only when whole, so a lost attempt leaves no part of it."""
     filesystem, inner = _resolve(path)

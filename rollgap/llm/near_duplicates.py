@@ -13,17 +13,20 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollgap.llm.parcels import PARCELS, by_group, pack, unpack
 from rollgap.llm.shingles import shingle_sets
 from rollgap.llm.tasks import chunks, row_key, rows_by_key, store_and_release, text_fields, whole_text
 from rollgap.llm.token_groups import GROUP_SETS, open_groups, place, qualifying_pairs, store_groups
+from rollgap.llm.words import as_objects
 from rollgap.operators.components import connected_components
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import broadcast_if_small, materialize
+from rollgap.runtime import broadcast_if_small, concurrently, materialize, task_count
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -32,10 +35,12 @@ _SET = ["set_hash", "set_check", "n_shingles"]
 _SIGNATURE_TOKENS = 9
 _BYTES_PER_WANTED_ROW = 128
 
-
-def _set_hashes(sets: list[np.ndarray]) -> dict[str, np.ndarray]:
-    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets), "<i8")
-    return {"set_hash": digests[0::2], "set_check": digests[1::2], "n_shingles": np.array([len(s) for s in sets])}
+# The sieve sees this much more of the hash range than the share of tokens that it has to find alone.
+_SIEVE_MARGIN = Fraction(3, 20)
+_SIEVE_TOKENS_PER_TASK = 1_000_000
+_POSTINGS = pa.schema({"token": pa.uint32(), "node": pa.int64()})
+_TALLIES = pa.schema({"node": pa.int64(), "n_alone": pa.int64()})
+_SHARED = -1
 
 
 def _id_order() -> Column:
@@ -43,75 +48,91 @@ def _id_order() -> Column:
     return F.struct(F.col("key.doc_id").isNull(), "key")
 
 
+def _describe(texts: DataFrame, size: int, low_share: Fraction) -> DataFrame:
+    """Per row a number ``node``, the hash and size of its set, its lowest tokens, and all in the ``low`` hash range."""
+    highest = int(low_share * (2**64 - 1)) - 2**63
+
+    def describe(batches: Iterator[pa.Array]) -> Iterator[dict]:
+        for sets in (shingle_sets(batch, size) for batch in batches):
+            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets), "<i8")
+            yield {
+                "set_hash": digests[0::2],
+                "set_check": digests[1::2],
+                "n_shingles": [len(tokens) for tokens in sets],
+                "signature": pa.array([tokens[:_SIGNATURE_TOKENS] for tokens in sets], pa.list_(pa.int64())),
+                "low": [tokens[tokens <= highest].astype("<i8").tobytes() for tokens in sets],
+            }
+
+    fields = text_fields(describe, "set_hash long, set_check long, n_shingles long, signature array<long>, low binary")
+    return texts.withColumns(fields).drop("text").withColumn("node", F.monotonically_increasing_id())
+
+
+def _tokens_alone(sets: DataFrame, n_tokens: int) -> DataFrame:
+    """Per ``node``, at least how many of its ``low`` tokens are in no other set: ``n_alone``.
+
+    Every set reports all tokens that it has in that range, so one that is found alone is truly alone. Within a task's
+    share only 32 bits of each are compared, which can only make a token look shared.
+    """
+    n_groups = max(n_tokens // _SIEVE_TOKENS_PER_TASK + 1, task_count(sets.sparkSession))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lows = as_objects(batch["low"])
+            owners = np.repeat(batch["node"].to_numpy(), [len(low) // 8 for low in lows])
+            tokens = pd.Index(np.frombuffer(b"".join(lows), "<u8"))
+            # A token leaves a batch once, however many of its sets have it.
+            first, owners = ~tokens.duplicated(), np.where(tokens.duplicated(keep=False), _SHARED, owners)
+            high, low = np.divmod(tokens.to_numpy()[first], 1 << 32)
+            yield pack(pa.record_batch([low.astype(np.uint32), owners[first]], _POSTINGS), high % n_groups)
+
+    def sift(parcels: pa.Table) -> pa.Table:
+        tokens, owners = (column.to_numpy() for column in unpack(parcels, _POSTINGS).columns)
+        nodes, counts = np.unique(owners[~pd.Index(tokens).duplicated(keep=False)], return_counts=True)
+        return pa.table(pack(pa.record_batch([nodes, counts], _TALLIES), nodes % n_groups))
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        tallies = unpack(parcels, _TALLIES).group_by("node", use_threads=False).aggregate([("n_alone", "sum")])
+        return tallies.rename_columns({"n_alone_sum": "n_alone"})
+
+    sifted = by_group(sets.select("node", "low").mapInArrow(post, PARCELS), n_groups, sift, PARCELS)
+    return by_group(sifted, n_groups, add_up, "node long, n_alone long")
+
+
 class _Join:
-    """The steps that both kinds of result share. ``rows`` has a row per document and ``nodes`` one per distinct set."""
+    """The steps that both kinds of result share. ``rows`` has a row per document and ``nodes`` one per distinct set.
+
+    Of the nodes that may have a partner, ``sets`` has the ``shingles`` and ``families`` the ``family`` and size.
+    """
 
     def __init__(self, docs: DataFrame, shingle_words: int, threshold: float):
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._size = shingle_words
-        self._texts = docs.select(row_key().alias("key"), whole_text())
-        self.rows = materialize(self._describe_rows())
-        self.nodes = materialize(
-            self.rows.where("n_shingles > 0")
-            .groupBy(*_SET, "signature")
-            .agg(F.min_by("key", _id_order()).alias("key"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-
-    def _describe_rows(self) -> DataFrame:
-        size = self._size
-
-        def describe(batches: Iterator[pa.Array]) -> Iterator[dict]:
-            for texts in batches:
-                sets = shingle_sets(texts, size)
-                lowest = pa.array([tokens[:_SIGNATURE_TOKENS] for tokens in sets], pa.list_(pa.int64()))
-                yield {**_set_hashes(sets), "signature": lowest}
-
-        fields = "set_hash long, set_check long, n_shingles long, signature array<long>"
-        return self._texts.withColumns(text_fields(describe, fields)).drop("text")
-
-    def _loners(self) -> DataFrame:
-        """Sets that are proved to have no partner: more than ``1 - t`` of their tokens are in no other set.
-
-        Only tokens in the low part of the hash range are counted. Every set reports all that it has there, so each
-        token found alone is truly alone, and a set that escapes the proof is merely searched for in vain.
-        """
-        size, slack = self._size, 1 - self.threshold
-        highest = min(int(Fraction(5, 2) * slack * 2**64), 2**64 - 1) - 2**63
-
-        def low_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                sets = shingle_sets(chunk["text"], size)
-                low = [tokens[tokens <= highest] for tokens in sets]
-                owners = pa.record_batch(_set_hashes(sets)).select(["set_hash", "n_shingles"])
-                repeated = owners.take(np.repeat(np.arange(len(sets)), [len(tokens) for tokens in low]))
-                yield repeated.append_column("token", pa.array(np.concatenate(low)))
-
-        return (
-            self._texts.select("text")
-            .mapInArrow(low_tokens, "set_hash long, n_shingles long, token long")
-            .groupBy("token")
-            .agg(*(F.min(name).alias(name) for name in ("set_hash", "n_shingles")), F.max("set_hash").alias("last"))
-            .where("set_hash = last")
-            .groupBy("set_hash", "n_shingles")
-            .count()
-            .where(F.col("count") * slack.denominator > F.col("n_shingles") * slack.numerator)
+        slack, texts = 1 - self.threshold, docs.select(row_key().alias("key"), whole_text())
+        low_share = min(slack + _SIEVE_MARGIN, 1)
+        rows = materialize(_describe(texts, shingle_words, low_share))
+        first = F.min_by(F.struct("node", "key", "signature"), _id_order()).alias("first")
+        self.rows = rows.select("key", *_SET)
+        self.nodes = store_and_release(rows.where("n_shingles > 0").groupBy(*_SET).agg(first).select(*_SET, "first.*"))
+
+        n_tokens = int(low_share * (self.nodes.agg(F.sum("n_shingles")).first()[0] or 0))
+        alone = _tokens_alone(rows.join(self.nodes.hint("shuffle_hash"), "node", "left_semi"), n_tokens)
+        may_link = F.coalesce("n_alone", F.lit(0)) * slack.denominator <= F.col("n_shingles") * slack.numerator
+        candidates = store_and_release(self.nodes.join(alone, "node", "left").where(may_link))
+        self.sets, self.families = concurrently(
+            docs.sparkSession,
+            lambda: store_and_release(_fetch_sets(texts, candidates, shingle_words)),
+            lambda: materialize(_families(candidates)),
         )
 
-    def candidates(self) -> tuple[DataFrame, DataFrame]:
-        """The ``shingles`` of each ``node`` that may have a partner, and its ``family`` and ``n_shingles``."""
-        size = self._size
 
-        def shingle(batches: Iterator[pa.Array]) -> Iterator[dict]:
-            for texts in batches:
-                yield {"shingles": [tokens.astype("<i8").tobytes() for tokens in shingle_sets(texts, size)]}
+def _fetch_sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    def shingle(batches: Iterator[pa.Array]) -> Iterator[dict]:
+        for batch in batches:
+            yield {"shingles": [tokens.astype("<i8").tobytes() for tokens in shingle_sets(batch, size)]}
 
-        nodes = store_and_release(self.nodes.join(self._loners(), ["set_hash", "n_shingles"], "left_anti"))
-        wanted = broadcast_if_small(nodes.select("key", "node"), nodes.count() * _BYTES_PER_WANTED_ROW)
-        sets = self._texts.join(wanted, "key").withColumns(text_fields(shingle, "shingles binary"))
-        return store_and_release(sets.select("node", "shingles")), materialize(_families(nodes))
+    wanted = broadcast_if_small(nodes.select("key", "node"), nodes.count() * _BYTES_PER_WANTED_ROW)
+    return texts.join(wanted, "key").withColumns(text_fields(shingle, "shingles binary")).select("node", "shingles")
 
 
 def _families(nodes: DataFrame) -> DataFrame:
@@ -136,8 +157,8 @@ def _links(join: _Join, group_sets: int) -> DataFrame:
     In a crowded family every group would qualify for every other. So each first meets only its family's hub, which
     is linear. What that connects is regrouped into one block, and is then compared with outsiders alone.
     """
-    sets, families = join.candidates()
-    places = materialize(place(families, group_sets).withColumn("block", F.col("group")))
+    sets, families = join.sets, join.families
+    places = materialize(place(families, group_sets))
     crowded, known = places.where("hub IS NOT NULL"), None
     if not crowded.isEmpty():
         spokes = crowded.where("group != hub").selectExpr("group", "hub AS other").distinct()
@@ -149,15 +170,15 @@ def _links(join: _Join, group_sets: int) -> DataFrame:
         places = materialize(place(regrouped, group_sets).withColumn("block", F.coalesce("component", "group")))
 
     groups = store_groups(sets, places)
-    pairs = qualifying_pairs(groups, places.select("group", "block").distinct(), join.threshold)
-    links = open_groups(groups, pairs, join.threshold)
+    links = open_groups(groups, qualifying_pairs(groups, join.threshold), join.threshold)
     return links if known is None else links.union(known)
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, threshold: float, group_sets: int) -> DataFrame:
     """Per row its ``key`` and ``n_shingles``, and the key of its component's first row: ``keeper``, null if blank."""
     join = _Join(docs, shingle_words, threshold)
-    labels = connected_components(_links(join, group_sets))
+    links = _links(join, group_sets)
+    labels = connected_components(links, links.count())
     nodes = join.nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     keepers = nodes.groupBy("component").agg(F.min_by("key", _id_order()).alias("keeper"))
     return skew_join(join.rows, skew_join(nodes, keepers, ["component"]).select(*_SET, "keeper"), _SET, "left")
@@ -208,10 +229,8 @@ def similar_pairs(
     different copies of one text have as many links as pairs; ask for components if that is not wanted.
     """
     join = _Join(docs.where("doc_id IS NOT NULL"), shingle_words, threshold)
-    sets, families = join.candidates()
-    groups = store_groups(sets, place(families, group_sets))
-    pairs = qualifying_pairs(groups, groups.selectExpr("group", "group AS block"), join.threshold)
-    links = open_groups(groups, pairs, join.threshold, every_link=True)
+    groups = store_groups(join.sets, materialize(place(join.families, group_sets)))
+    links = open_groups(groups, qualifying_pairs(groups, join.threshold), join.threshold, every_link=True)
     for end in ("src", "dst"):
         links = skew_join(links, join.nodes.selectExpr(f"node AS {end}", f"key.doc_id AS {end}_id"), [end])
     members = skew_join(join.rows, join.nodes.selectExpr(*_SET, "key AS first"), _SET, "left")

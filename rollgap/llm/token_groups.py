@@ -14,31 +14,34 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.llm.shingles import Group
 from rollgap.llm.tasks import store_and_release
 from rollgap.operators.components import lowest_connected
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import task_count
+from rollgap.runtime import broadcast_if_small
 
 GROUP_SETS = 256
 _GROUP_SHINGLES = 250_000
+_BYTES_PER_LISTED_ROW = 80
 
 
 def place(sets: DataFrame, group_sets: int) -> DataFrame:
     """Add a ``group``: the set's family, or an even part of it if it has too many sets or tokens for one task.
 
-    ``hub`` names the first part of such a crowded family, and is null for the others.
+    ``hub`` names the first part of such a crowded family, and is null for the others. A ``block`` is some groups that
+    are known to be connected; to begin with, each is its own.
     """
     load = F.greatest(F.count("*") / group_sets, F.least(F.sum("n_shingles") / _GROUP_SHINGLES, F.count("*")))
     families = sets.groupBy("family").agg(F.ceil(load).alias("n_parts"), F.min("node").alias("first"))
 
-    def group_of(node: str):
+    def group_of(node: str) -> Column:
         return F.xxhash64("family", F.pmod(F.xxhash64(node), F.col("n_parts")))
 
-    columns = {"group": group_of("node"), "hub": F.when(F.col("n_parts") > 1, group_of("first"))}
+    hub = F.when(F.col("n_parts") > 1, group_of("first"))
+    columns = {"group": group_of("node"), "block": group_of("node"), "hub": hub}
     return skew_join(sets, families, ["family"]).withColumns(columns).drop("n_parts", "first")
 
 
@@ -50,21 +53,21 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         tokens = pa.array([group.tokens for group in groups], pa.list_(pa.int64()))
         sets = pa.array([group.to_bytes() for group in groups], pa.binary())
-        yield pa.record_batch({"group": batch["group"], "tokens": tokens, "sets": sets})
+        yield pa.record_batch({"group": batch["group"], "block": batch["block"], "tokens": tokens, "sets": sets})
 
 
 def store_groups(sets: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per ``group`` of ``places``, with the union of its sets as ``tokens`` and the ``sets`` themselves."""
+    """One row per ``group`` of the stored ``places``, with its ``block``, its ``sets`` and their union ``tokens``."""
+    listed = broadcast_if_small(places.select("node", "group", "block"), places.count() * _BYTES_PER_LISTED_ROW)
     members = F.collect_set(F.struct("node", "shingles")).alias("members")
-    gathered = sets.join(places.select("node", "group"), "node").groupBy("group").agg(members)
-    return store_and_release(gathered.mapInArrow(_unite, "group long, tokens array<long>, sets binary"))
+    gathered = sets.join(listed, "node").groupBy("group", "block").agg(members)
+    return store_and_release(gathered.mapInArrow(_unite, "group long, block long, tokens array<long>, sets binary"))
 
 
-def qualifying_pairs(groups: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
+def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``group``, ``other`` in which the matrix cannot rule out a link, each once.
 
-    ``blocks`` puts every group in a ``block``. Groups of one block are known to be connected and are never paired, so
-    a block may have any number of groups that all hold the same tokens.
+    Groups of one block are never paired, so a block may have any number of groups that all hold the same tokens.
     """
 
     def choose_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +78,7 @@ def qualifying_pairs(groups: DataFrame, blocks: DataFrame, threshold: Fraction)
             ]
             yield batch.select(["group", "block"]).append_column("tokens", pa.array(probes, pa.list_(pa.int64())))
 
-    matrix = groups.join(blocks, "group").select("group", "block", F.explode("tokens").alias("token"))
+    matrix = groups.select("group", "block", F.explode("tokens").alias("token"))
     spread = (
         matrix.groupBy("token")
         .agg(F.count("*").alias("n_groups"), (F.min("block") < F.max("block")).alias("crosses"))
@@ -124,9 +127,13 @@ def open_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction, every_
     # The smaller group of a pair travels to the larger, which is shuffled only once however many come to it.
     sizes = groups.select("group", F.struct(F.length("sets"), "group").alias("rank"))
     ranked = skew_join(skew_join(pairs, sizes, ["group"]), sizes.toDF("other", "other_rank"), ["other"])
-    visits = ranked.selectExpr("least(rank, other_rank).group AS guest", "greatest(rank, other_rank).group AS group")
-    guests = skew_join(visits, groups.selectExpr("group AS guest", "sets AS queries"), ["guest"])
-    between = skew_join(guests, groups.select("group", "sets"), ["group"]).select("queries", "sets")
-    within = groups.repartition(task_count(groups.sparkSession), "group").selectExpr("binary(NULL) AS queries", "sets")
+    visits = store_and_release(
+        ranked.selectExpr("least(rank, other_rank).group AS guest", "greatest(rank, other_rank).group AS group")
+    )
+    named = visits.select("group").union(visits.select("guest"))
+    opened = groups.join(broadcast_if_small(named, named.count() * _BYTES_PER_LISTED_ROW), "group", "left_semi")
+    guests = skew_join(visits, opened.selectExpr("group AS guest", "sets AS queries"), ["guest"])
+    between = skew_join(guests, opened.select("group", "sets"), ["group"]).select("queries", "sets")
+    within = groups.selectExpr("binary(NULL) AS queries", "sets")
     schema = "src long, dst long, similarity double" if every_link else "src long, dst long"
     return store_and_release(between.union(within).mapInArrow(compare, schema))

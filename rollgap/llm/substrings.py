@@ -10,16 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollgap.llm.parcels import PARCELS, by_group, pack, unpack
 from rollgap.llm.suffix_trees import ANCHOR_WORDS, Windows, repeats_of_earlier
 from rollgap.llm.tasks import chunks, id_and_text, store_and_release
 from rollgap.llm.words import Words, as_lists, bounds_of, positions_in, run_sums
@@ -83,17 +82,8 @@ def _plan(docs: DataFrame, size: int, group_windows: int) -> _Partitioning:
     return _Partitioning(n_groups, prefixes[order], crowded["witness"].to_numpy()[order])
 
 
-def _pack(rows: pa.RecordBatch) -> bytes:
-    return zstandard.compress(rows.serialize(), 1)
-
-
-def _unpack(parcels: pa.ChunkedArray, schema: pa.Schema) -> pa.Table:
-    batches = [pa.ipc.read_record_batch(zstandard.decompress(parcel.as_buffer()), schema) for parcel in parcels]
-    return pa.Table.from_batches(batches, schema).combine_chunks()
-
-
-def _parcels(chunk: pa.RecordBatch, size: int, plan: _Partitioning) -> Iterator[dict]:
-    """A chunk's suffixes as one compressed parcel per group. A row per suffix would double the shuffle."""
+def _parcels(chunk: pa.RecordBatch, size: int, plan: _Partitioning) -> Iterator[pa.RecordBatch]:
+    """A chunk's suffixes as one parcel per group, and the spans that are ``settled`` already as parcels of their own."""
     windows = Windows.of(chunk["text"], size)
     owners = windows.words.owners()[windows.starts]
 
@@ -106,20 +96,17 @@ def _parcels(chunk: pa.RecordBatch, size: int, plan: _Partitioning) -> Iterator[
     prefixes, whole = windows.shortest_prefixes(plan.crowded)
     witnesses = plan.witnesses[positions_in(plan.crowded, prefixes[whole])]
     settled = whole[chunk["doc_id"].to_numpy()[owners[whole]] > witnesses]
-    if len(settled):
-        firsts, lengths = windows.stretches(settled)
-        spans = places(firsts)
-        parcel = _pack(pa.record_batch({**spans, "end": spans["start"] + lengths}, _SPANS))
-        yield {"group": spans["doc_id"][0].as_py() % plan.n_groups, "settled": True, "parcel": parcel}
+    firsts, lengths = windows.stretches(settled)
+    spans = places(firsts)
+    repeats = pa.record_batch({**spans, "end": spans["start"] + lengths}, _SPANS)
+    parcels = pack(repeats, repeats["doc_id"].to_numpy() % plan.n_groups)
+    yield parcels.append_column("settled", pa.repeat(True, len(parcels)))
 
-    groups = (prefixes % np.uint64(plan.n_groups)).astype(np.int64)
+    groups = prefixes % np.uint64(plan.n_groups)
     firsts, lengths = windows.stretches(np.delete(np.arange(len(groups)), settled), windows.anchors, groups)
-    order = np.argsort(groups[firsts], kind="stable")
-    firsts, lengths = firsts[order], lengths[order]
     suffixes = {"n_before": (windows.anchors - windows.starts)[firsts], "words": windows.text(firsts, lengths)}
-    leaves = pa.record_batch({**places(firsts), **suffixes}, _LEAVES)
-    for start, end in pairwise([*np.flatnonzero(np.diff(groups[firsts], prepend=-1)), len(firsts)]):
-        yield {"group": groups[firsts[start]], "settled": False, "parcel": _pack(leaves.slice(start, end - start))}
+    parcels = pack(pa.record_batch({**places(firsts), **suffixes}, _LEAVES), groups[firsts])
+    yield parcels.append_column("settled", pa.repeat(False, len(parcels)))
 
 
 def _repeated_spans(docs: DataFrame, size: int, group_windows: int) -> DataFrame:
@@ -128,11 +115,10 @@ def _repeated_spans(docs: DataFrame, size: int, group_windows: int) -> DataFrame
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            if parcels := list(_parcels(chunk, size, plan)):
-                yield pa.RecordBatch.from_pylist(parcels)
+            yield from _parcels(chunk, size, plan)
 
     def search(group: pa.Table) -> pa.Table:
-        leaves = _unpack(group["parcel"].filter(pc.invert(group["settled"])), _LEAVES)
+        leaves = unpack(group.filter(pc.invert(group["settled"])), _LEAVES)
         suffixes = Words.of(leaves["words"].combine_chunks())
         found, starts, ends = repeats_of_earlier(
             suffixes, leaves["n_before"].to_numpy(), leaves["doc_id"].to_numpy(), size
@@ -140,13 +126,11 @@ def _repeated_spans(docs: DataFrame, size: int, group_windows: int) -> DataFrame
         rows = leaves.select(["doc_id", "version", "start"]).take(found)
         offsets = rows["start"].to_numpy()
         spans = pa.table([rows["doc_id"], rows["version"], offsets + starts, offsets + ends], schema=_SPANS)
-        return pa.concat_tables([spans, _unpack(group["parcel"].filter(group["settled"]), _SPANS)])
+        return pa.concat_tables([spans, unpack(group.filter(group["settled"]), _SPANS)])
 
+    parcels = docs.mapInArrow(deal, f"{PARCELS}, settled boolean")
     return store_and_release(
-        docs.mapInArrow(deal, "group long, settled boolean, parcel binary")
-        .repartition(plan.n_groups, "group")
-        .groupBy("group")
-        .applyInArrow(search, "doc_id long, version int, start int, end int")
+        by_group(parcels, plan.n_groups, search, "doc_id long, version int, start int, end int")
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         .selectExpr("doc_id", "version", "spans.start AS starts", "spans.end AS ends")

@@ -7,6 +7,7 @@ whose bad lines are set aside instead, are read by :mod:`rollgap.sources.deliver
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollgap.sources.schemas import SCHEMAS, ddl
 
@@ -23,10 +24,27 @@ _DIALECT = {
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task each.
 _ROWS_PER_FILE = 1_000_000
 
+# A file above this size is searched for such line breaks, and is read by many tasks if it has none.
+LARGE_BYTES = 256 << 20
 
-def _read(spark: SparkSession, folder: str, table: str, separator: str) -> DataFrame:
-    reader = spark.read.schema(ddl(table)).options(**_DIALECT)
-    return reader.csv(folder, sep=separator, multiLine=True, enforceSchema=False, mode="FAILFAST").fillna("")
+
+def _splittable(spark: SparkSession, folder: str, large_bytes: int) -> list[str]:
+    """The large files in which every line closes its quotes, so that a record starts after each line break."""
+    lines = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > large_bytes)
+    stays_open = F.expr("""bool_or((length(value) - length(replace(value, '"'))) % 2 = 1) AS stays_open""")
+    files = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(stays_open)
+    return [row.path for row in files.where("NOT stays_open").collect()]
+
+
+def _read(spark: SparkSession, folder: str, table: str, separator: str, large_bytes: int) -> DataFrame:
+    def rows(multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(ddl(table)).options(**_DIALECT)
+        return reader.csv(folder, sep=separator, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+
+    if not (paths := _splittable(spark, folder, large_bytes)):
+        return rows(True).fillna("")
+    is_split = F.col("_metadata.file_path").isin(paths)
+    return rows(False).where(is_split).union(rows(True).where(~is_split)).fillna("")
 
 
 def _write(rows: DataFrame, folder: str, table: str, separator: str) -> None:
@@ -35,14 +53,14 @@ def _write(rows: DataFrame, folder: str, table: str, separator: str) -> None:
     writer.csv(folder, sep=separator)
 
 
-def read_address_rows(spark: SparkSession, folder: str) -> DataFrame:
+def read_address_rows(spark: SparkSession, folder: str, large_bytes: int = LARGE_BYTES) -> DataFrame:
     """Read CSV files of address rows. Blanks, ``NA`` and leading zeros stay text."""
-    return _read(spark, folder, "address_points", ",")
+    return _read(spark, folder, "address_points", ",", large_bytes)
 
 
-def read_voter_rows(spark: SparkSession, folder: str) -> DataFrame:
+def read_voter_rows(spark: SparkSession, folder: str, large_bytes: int = LARGE_BYTES) -> DataFrame:
     """Read tab-separated files of voter rows. Blanks, ``NA`` and leading zeros stay text."""
-    return _read(spark, folder, "voter_records", "\t")
+    return _read(spark, folder, "voter_records", "\t", large_bytes)
 
 
 def write_address_rows(rows: DataFrame, folder: str) -> None:

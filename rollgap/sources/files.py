@@ -9,12 +9,11 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rollgap.runtime import arrow_rows, task_count
 
-_LISTING = pa.schema({"name": pa.string(), "path": pa.string(), "size": pa.int64()})
+_LISTING = pa.schema({"name": pa.string(), "path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
 class Folder:
@@ -58,12 +57,6 @@ class Folder:
         finally:
             stream.close()
 
-    def relative_name(self, file_uri: Column) -> Column:
-        """The path below this folder, for a file source's percent-encoded ``_metadata.file_path``."""
-        depth = self._child("").depth()
-        below = F.regexp_replace(file_uri, rf"^[\w+.-]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-        return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-
 
 def _resolve(path: str) -> tuple[arrow_fs.FileSystem, str]:
     remote = re.fullmatch(r"(?!file:)([\w+.-]+://[^/]*)(/.*)", path)
@@ -90,11 +83,12 @@ def _entries(root: str, below: str, recursive: bool) -> pa.Table:
     filesystem, inner = _resolve(root)
     infos = filesystem.get_file_info(arrow_fs.FileSelector(posixpath.join(inner, below), recursive=recursive))
     names = [posixpath.relpath(info.path, inner) for info in infos]
-    return pa.table([names, [f"{root}/{name}" for name in names], [info.size for info in infos]], schema=_LISTING)
+    paths = [f"{root}/{name}" for name in names]
+    return pa.table([names, paths, [info.size for info in infos], [info.mtime_ns for info in infos]], schema=_LISTING)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``name``, full ``path`` and ``size`` of every file in and below a folder, which must exist.
+    """The relative ``name``, full ``path``, ``size`` and time ``modified`` of every file below an existing folder.
 
     Spark's own listing hides names that start with ``_`` or ``.``; this one hides nothing. Tasks list the subfolders.
     """

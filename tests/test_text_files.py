@@ -104,13 +104,29 @@ def test_address_lines_are_judged_one_by_one(spark, tmp_path):
     ]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    folder = deliver(tmp_path / "in", {"long.csv": [CSV_HEADER, *(f",,{line},A,,,,,,," for line in range(2, 400))]})
-    assert rows_of(read_address_delivery(session, folder).rows, "line_no", "oa_number") == [
-        (n, str(n)) for n in range(2, 400)
+@pytest.mark.parametrize("range_bytes", [7, 700])
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, range_bytes):
+    lines = [f"\ufeff{CSV_HEADER}", *(f",,{line},Ñ,,,,,,," for line in range(2, 200))]
+    endings = ["\n", "\r\n", "\r"]
+    (tmp_path / "long.csv").write_bytes("".join(line + endings[n % 3] for n, line in enumerate(lines)).strip().encode())
+    deliver(tmp_path, {f"cut.csv.parts/{part}": lines[part * 17 :][:17] for part in range(12)})
+    rows = read_address_delivery(spark, str(tmp_path), range_bytes).rows
+    assert rows_of(rows, "source_file", "line_no", "oa_number", "oa_street") == [
+        (name, n, str(n), "Ñ") for name in ("cut.csv", "long.csv") for n in range(2, 200)
     ]
+    assert len(rows.inputFiles()) > 3
+
+
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = [address(n, "1", 'say "hi"', 1.0) for n in range(400)]
+    rows += [address(n, "1", "two\nlines", 1.0, source_file="broken") for n in range(400, 800)]
+    table = frame(session, ddl("address_points"), rows)
+    delimited.write_address_rows(table, str(tmp_path / "rows"))
+    found = delimited.read_address_rows(session, str(tmp_path / "rows"), large_bytes=2000)
+    assert rows_of(found, *table.columns) == rows_of(table.fillna(""))
+    assert len(set(rows_of(found.where("row_id < 400").selectExpr("spark_partition_id()")))) > 5
 
 
 def test_voter_columns_are_taken_by_name(spark, tmp_path):

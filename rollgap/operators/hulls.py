@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,26 @@ def hull_corners(points: list[Point]) -> list[Point]:
     return corners or ordered
 
 
+def _outer_points(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Drop the points that lie clearly inside the octagon of their key's extreme points (Akl and Toussaint, 1978)."""
+    keys, x, y = (column.to_numpy() for column in batch.columns)
+    _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+
+    def furthest(reach: np.ndarray) -> np.ndarray:
+        is_best = reach == np.maximum.reduceat(reach, firsts)[groups]
+        return np.maximum.reduceat(np.where(is_best, np.arange(len(keys)), firsts[groups]), firsts)[groups]
+
+    corners = [furthest(reach) for reach in (x, x + y, y, y - x, -x, -x - y, -y, x - y)]
+    inside = (corners[0] != corners[4]) & (corners[2] != corners[6])
+    for a, b in pairwise([*corners, corners[0]]):
+        forward, backward = (x[b] - x[a]) * (y - y[a]), (y[b] - y[a]) * (x - x[a])
+        inside &= (a == b) | (forward - backward > 1e-12 * (np.abs(forward) + np.abs(backward)))
+    return batch.filter(pa.array(~inside))
+
+
 def _running_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The hull of each key in rows of (key, x, y) sorted by key, never holding more than its corners and one chunk."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    rows = (row for batch in batches if batch.num_rows for row in zip(*_outer_points(batch).to_pydict().values()))
     for key, group in groupby(rows, itemgetter(0)):
         corners = []
         while more := [(x, y) for _, x, y in islice(group, _POINTS_AT_ONCE)]:

@@ -14,6 +14,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollgap.operators.components import connected_components, find_root, in_ranges, one_way, partition_columns, relabel
 from rollgap.operators.nearest import distinct_sites, norm, with_site_cores
@@ -25,6 +26,9 @@ from rollgap.runtime import TASK_ROWS, materialize, union_all
 _EDGES = "src long, dst long, a long, b long, weight double"
 _SIFTED = f"{_EDGES}, certain boolean"
 
+# A pass that leaves more than this share of the edges has stalled.
+_STALLED = 0.9
+
 
 @dataclass(frozen=True)
 class _LightestInCone:
@@ -83,22 +87,30 @@ def _sift_partition(batches: Iterator[pa.RecordBatch], is_whole_graph: bool) ->
     yield pa.record_batch({**{name: values[kept] for name, values in edges.items()}, "certain": certain})
 
 
+def _lightest_of_each_node(edges: DataFrame) -> DataFrame:
+    """A step of Borůvka's algorithm: every node's lightest edge is ``certain``, which at least halves the nodes."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "weight", "a", "b")
+    lightest = first_per_key(ends, ["node"], ["weight", "a", "b"]).selectExpr("a", "b", "true AS certain")
+    return edges.join(lightest.distinct(), ["a", "b"], "left").fillna(False, ["certain"])
+
+
 def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The edges (``a``, ``b``, ``weight``) of the minimum spanning forest; ties go to the lower ``a`` and ``b``.
 
     It takes fewest passes when the node numbers ``src`` and ``dst`` of an edge tend to be close.
     """
-    settled, n_before = [], None
+    settled, n_before = [], np.inf
     while True:
         edges = materialize(first_per_key(one_way(edges), ["src", "dst"], ["weight", "a", "b"]))
         n_edges = edges.count()
-        if n_edges == n_before:
-            # Ranges too short to hold all edges of any node settle nothing.
-            task_rows *= 2
         if n_edges <= task_rows:
             break
-        ranges = in_ranges(edges, n_edges, task_rows)
-        sifted = materialize(ranges.mapInArrow(lambda part: _sift_partition(part, False), _SIFTED))
+        if n_edges > _STALLED * n_before:
+            # Ranges too short to hold all edges of a node settle nothing for it.
+            sifted = materialize(_lightest_of_each_node(edges))
+        else:
+            ranges = in_ranges(edges, n_edges, task_rows)
+            sifted = materialize(ranges.mapInArrow(lambda part: _sift_partition(part, False), _SIFTED))
         settled.append(sifted.where("certain").select("a", "b", "weight").distinct())
         labels = connected_components(sifted.where("certain"), task_rows=task_rows)
         edges, n_before = relabel(sifted.where("NOT certain"), labels, "src", "dst"), n_edges

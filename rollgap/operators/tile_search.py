@@ -2,7 +2,7 @@
 
 Sites are sorted along a Z-order curve and cut into compact tiles of bounded size, however unevenly they lie. Each
 site first searches its own tile, which bounds how far its answer can be. It is then sent, in parcels, to just the
-other tiles whose boxes lie within that bound. A tile that many ask gets many parcels, not one large group.
+other tiles whose boxes lie within that bound. A tile that very many ask answers them in several tasks.
 
 Only one box per tile is collected and broadcast. Tiles grow with the data so that their number stays bounded.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import Protocol
 
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from rollgap.functions.geometry import z_order
 from rollgap.operators.box_tree import BOX, BoxTree, kd_order, merge_boxes, site_boxes
+from rollgap.operators.skew import skew_join
 from rollgap.runtime import BROADCAST_BYTES, arrow_rows, checkpoint, checkpoint_counted, checkpoint_measured, task_count
 
 TILE_SITES = 4096
@@ -32,7 +33,7 @@ TILE_SITES = 4096
 _MAX_TILES = BROADCAST_BYTES // BOX.itemsize
 _TILES_PER_TASK = 128
 _TILES_PER_CUT = 16
-_PARCELS_AT_ONCE = 16
+_GATHERED_BYTES = 16 << 20
 _ASKERS_AT_ONCE = 1024
 
 # ``slot`` is unique and rises along the curve. A site of weight 0 only asks and is never an answer.
@@ -147,11 +148,14 @@ def _parcels(tiles: np.ndarray, probes: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _search_at_home(
     batches: Iterator[pa.RecordBatch], names: np.ndarray, boxes: np.ndarray, questions: Sequence[Question], limit: float
 ) -> Iterator[pa.RecordBatch]:
-    """Answer each asker from its own tile, and address it to the other tiles whose boxes could do as well."""
+    """Answer each asker from its own tile, and address it to the other tiles whose boxes could do as well.
+
+    A task's tiles lie together and ask the same neighbours, so their probes are gathered into few, large parcels.
+    """
     directory = BoxTree(boxes)
+    tiles, probes, n_bytes = [], [], 0
     for row in arrow_rows(batches):
         home = _Tile(row["sites"])
-        tiles, probes = [], []
         for question_no, question in enumerate(questions):
             bound = np.full(len(home.askers), limit)
             yield from home.answers(question, home.askers, bound)
@@ -159,27 +163,39 @@ def _search_at_home(
             away = names[tile] != row["tile"]
             tiles.append(names[tile[away]])
             probes.append(_probes(home.askers.take(asker[away]), question_no, bound[asker[away]]))
+            n_bytes += probes[-1].nbytes
+        if n_bytes > _GATHERED_BYTES:
+            yield from _parcels(np.concatenate(tiles), np.concatenate(probes))
+            tiles, probes, n_bytes = [], [], 0
+    if n_bytes:
         yield from _parcels(np.concatenate(tiles), np.concatenate(probes))
 
 
 def _search_away(batches: Iterator[pa.RecordBatch], questions: Sequence[Question]) -> Iterator[pa.RecordBatch]:
     """Answer each parcel from the tile that it was sent to. A tile's parcels follow each other."""
-    for packed, parcels in groupby(arrow_rows(batches), itemgetter("sites")):
-        tile = _Tile(packed)
-        while some := list(islice(parcels, _PARCELS_AT_ONCE)):
-            probes = np.frombuffer(b"".join(parcel["probes"] for parcel in some), _PROBE)
+    for _, parcels in groupby(arrow_rows(batches), itemgetter("tile")):
+        tile = None
+        for parcel in parcels:
+            tile, probes = tile or _Tile(parcel["sites"]), np.frombuffer(b"".join(parcel["probes"]), _PROBE)
             for question_no in np.unique(probes["question"]):
                 asked = probes[probes["question"] == question_no]
                 yield from tile.answers(questions[question_no], asked["asker"].copy(), asked["bound"].copy())
 
 
+def _deliveries(parcels: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each tile with all its parcels, or with a share of them if they are too many for one row."""
+    loads = parcels.groupBy("tile").agg(F.ceil(F.sum(F.length("probes")) / _GATHERED_BYTES).alias("n_shares"))
+    shares = skew_join(parcels, loads, ["tile"]).groupBy("tile", F.pmod(F.xxhash64("probes"), F.col("n_shares")))
+    gathered = shares.agg(F.collect_list("probes").alias("probes")).select("tile", "probes")
+    return gathered.join(tiles.select("tile", "sites").hint("merge"), "tile")
+
+
 def _directory(tiles: DataFrame) -> Broadcast:
     """The names and boxes of the tiles in which something can be found. ``_tiles`` has bounded their number."""
-    listed = tiles.where("length(box) > 0").select("tile", "box").collect()
-    names = np.array([row.tile for row in listed], np.int64)
-    boxes = np.frombuffer(b"".join(row.box for row in listed), BOX)
+    listed = tiles.where("length(box) > 0").select("tile", "box").toArrow()
+    boxes = np.frombuffer(b"".join(listed["box"].to_numpy()), BOX)
     order = kd_order(boxes["x"], boxes["y"])
-    return tiles.sparkSession.sparkContext.broadcast((names[order], boxes[order]))
+    return tiles.sparkSession.sparkContext.broadcast((listed["tile"].to_numpy()[order], boxes[order]))
 
 
 def search(
@@ -202,5 +218,5 @@ def search(
 
     found = checkpoint(tiles.select("tile", "sites").mapInArrow(first_pass, answer_or_parcel))
     at_home = found.where("tile IS NULL").drop("tile", "probes")
-    delivered = found.select("tile", "probes").join(tiles.select("tile", "sites").hint("merge"), "tile")
+    delivered = _deliveries(found.where("tile IS NOT NULL").select("tile", "probes"), tiles)
     return at_home.unionByName(delivered.mapInArrow(lambda batches: _search_away(batches, questions), schema))

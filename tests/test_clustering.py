@@ -1,11 +1,14 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from rollgap.operators import cluster_stats
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.hulls import convex_hulls
-from rollgap.operators.spanning_tree import reachability_tree
+from rollgap.operators.spanning_tree import minimum_spanning_forest, reachability_tree
 from rollgap.operators.turfs import split_into_turfs
+from rollgap.runtime import TASK_ROWS
 from tests import brute_force
 from tests.brute_force import scattered
 from tests.tables import frame, points_frame, rows_of
@@ -42,6 +45,25 @@ def test_labels_equal_the_definition(spark, xy, sizes, limits):
     assert labels_of(spark, xy, *sizes, **limits) == expected
 
 
+def test_more_sites_than_a_task_takes_get_the_labels_of_their_villages(spark):
+    # Each village is a full 11 by 11 lattice, too even to split, and far from the next.
+    homes = spark.range(1700 * 121).selectExpr("id", "id div 121 AS village")
+    x, y = "double(village % 40 * 99 + id % 11) AS x", "double(village div 40 * 70 + id div 11 % 11) AS y"
+    labelled = cluster_points(homes.selectExpr("*", x, y), "id", "x", "y", 10)
+    assert labelled.where("hdb_labels = village * 121").count() == 1700 * 121 > TASK_ROWS
+
+
+def test_a_graph_too_dense_for_any_range_is_still_contracted(spark):
+    weights = RANDOM.permutation(24 * 23 // 2).astype(float)
+    edges = [(a, b, a, b, weight) for (a, b), weight in zip(combinations(range(24), 2), weights)]
+    graph, joined, tree = frame(spark, "src long, dst long, a long, b long, weight double", edges), {0}, []
+    while len(joined) < 24:
+        *_, a, b, weight = min((edge for edge in edges if len(joined & set(edge[:2])) == 1), key=lambda edge: edge[4])
+        joined |= {a, b}
+        tree.append((a, b, weight))
+    assert rows_of(minimum_spanning_forest(graph, task_rows=16)) == sorted(tree)
+
+
 def test_two_stacks_are_two_clusters(spark):
     assert labels_of(spark, [(0, 0)] * 10 + [(1, 1)] * 10, 10) == [100] * 10 + [110] * 10
 

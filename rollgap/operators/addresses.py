@@ -45,7 +45,7 @@ def with_repaired_postcodes(addresses: DataFrame, zips: AreaIndex) -> DataFrame:
 
 
 def clean_addresses(addresses: DataFrame, zips: AreaIndex, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    """The valid rows with a repaired postcode, their key ``oa_street_address`` and a point. Works on streams too."""
+    """The valid rows with a repaired postcode, their key ``oa_street_address`` and a point."""
     valid = valid_addresses(addresses).withColumn("_given_postcode", F.col("oa_postcode"))
     postcode = "oa_postcode" if rules.key_has_repaired_postcode else "_given_postcode"
     key = address_key("oa_number", "oa_street", postcode, rules)

@@ -9,10 +9,13 @@ The work and the size of a cell's row grow with the number of features that over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.runtime import BROADCAST_BYTES, broadcast_if_small, checkpoint_measured, task_count
+from rollgap.operators.skew import skew_join
+from rollgap.runtime import BROADCAST_BYTES, checkpoint, task_count
 
 _EDGE_BYTES = 56
 _PIECE_BYTES = 120
@@ -50,6 +53,11 @@ _EDGE = """struct(
 )"""
 
 
+def _is_finite(x: str, y: str) -> str:
+    """NaN and infinity would otherwise be floored into a real cell."""
+    return f"abs({x}) + abs({y}) < 1e15"
+
+
 def ring_edges(rings: DataFrame) -> DataFrame:
     """Replace a ``ring`` column by one row per edge, from its western end (x1, y1) to its eastern (x2, y2).
 
@@ -116,8 +124,8 @@ def _cover(border_cells: DataFrame) -> DataFrame:
 class AreaIndex:
     """A polygon layer (``geom``, ``srid`` and a unique id), cut into cells once for any number of lookups.
 
-    The cells are broadcast if their measured size allows it, and then a lookup shuffles nothing. More
-    ``cells_per_vertex`` make the index larger and each lookup cheaper.
+    As many grids are broadcast as their measured sizes allow. If that is all of them a lookup shuffles nothing, and
+    else it shuffles the points' rows once. More ``cells_per_vertex`` make the index larger and each lookup cheaper.
     """
 
     def __init__(
@@ -129,24 +137,29 @@ class AreaIndex:
         cells_per_vertex: float = 0.25,
     ):
         self.id_col = id_col
-        self._broadcast_bytes = broadcast_bytes
-        cells = _cover(_border_cells(layer, id_col, srid, cells_per_vertex))
-        self._cells, measured = checkpoint_measured(cells, levels=F.collect_set("level"), n_bytes=F.sum("n_bytes"))
-        self._levels = sorted(measured["levels"]) or [0]
-        self._n_bytes = measured["n_bytes"] or 0
+        self._cells = checkpoint(_cover(_border_cells(layer, id_col, srid, cells_per_vertex)))
+        sizes = dict(self._cells.groupBy("level").sum("n_bytes").collect())
+        levels = sorted(sizes, key=sizes.get)
+        n_small = sum(total <= broadcast_bytes for total in accumulate(map(sizes.get, levels)))
+        self._broadcast_levels, self._shuffled_levels = levels[:n_small], levels[n_small:]
 
     def lookup(self, points: DataFrame, x: str, y: str, *, include_border: bool, output: str = "areas") -> DataFrame:
-        """Add the ids of the features that hold each point, as an array. Works on streams too."""
-        found, untested = points.withColumn(output, F.array()), []
-        for number, level in enumerate(self._levels):
-            untested.append(f"_pieces{number}")
-            found = self._with_pieces(found, x, y, level, untested[-1])
-            # Edges are tested once at the end, unless they would have to be carried through a further shuffle.
-            if level == self._levels[-1] or self._n_bytes > self._broadcast_bytes:
-                pieces = " || ".join(f"coalesce({name}, array())" for name in untested)
-                holders = F.expr(_HOLDERS.format(pieces=pieces, x=x, y=y, include_border=include_border))
-                found, untested = found.withColumn(output, F.array_union(output, holders)).drop(*untested), []
-        return found
+        """Add the ids of the features that hold each point, as an array."""
+
+        def holders(*columns: str) -> Column:
+            pieces = " || ".join(f"coalesce({name}, array())" for name in columns)
+            return F.expr(_HOLDERS.format(pieces=pieces, x=x, y=y, include_border=include_border))
+
+        found = points.withColumn(output, F.array())
+        if self._shuffled_levels or not self._broadcast_levels:
+            found = self._shuffled_lookup(points, x, y, holders("pieces"), output)
+        names = [f"_pieces{number}" for number in range(len(self._broadcast_levels))]
+        for name, level in zip(names, self._broadcast_levels):
+            cells = self._cells.where(f"level = {level}").selectExpr("cx AS _cx", "cy AS _cy", f"pieces AS {name}")
+            side = f"{4.0**level!r}D"
+            in_cell = F.expr(f"_cx = floor({x} / {side}) AND _cy = floor({y} / {side}) AND {_is_finite(x, y)}")
+            found = found.join(F.broadcast(cells), in_cell, "left").drop("_cx", "_cy")
+        return found.withColumn(output, F.array_union(output, holders(*names))).drop(*names) if names else found
 
     def join(self, points: DataFrame, x: str, y: str, *, include_border: bool) -> DataFrame:
         """One row per point and feature that holds it, with the feature's id."""
@@ -156,13 +169,20 @@ class AreaIndex:
         """The points that some feature holds, each once."""
         return self._explode(points, x, y, include_border, "slice(areas, 1, 1)").drop(self.id_col)
 
-    def _with_pieces(self, points: DataFrame, x: str, y: str, level: int, output: str) -> DataFrame:
-        cells = self._cells.where(f"level = {level}").selectExpr("cx AS _cx", "cy AS _cy", f"pieces AS {output}")
-        cells = broadcast_if_small(cells, self._n_bytes, self._broadcast_bytes)
-        side = f"{4.0**level!r}D"
-        # NaN and infinity would otherwise be floored into a real cell.
-        in_cell = F.expr(f"_cx = floor({x} / {side}) AND _cy = floor({y} / {side}) AND abs({x}) + abs({y}) < 1e15")
-        return points.join(cells, in_cell, "left").drop("_cx", "_cy")
+    def _shuffled_lookup(self, points: DataFrame, x: str, y: str, holders: Column, output: str) -> DataFrame:
+        """Only the distinct places visit the grids that are too large to broadcast, and all of those in one join."""
+        levels = F.lit(self._shuffled_levels).cast("array<int>")
+        places = points.select(x, y).where(_is_finite(x, y)).distinct().withColumn("level", F.explode(levels))
+        asking = places.selectExpr("*", f"floor({x} / power(4, level)) AS cx", f"floor({y} / power(4, level)) AS cy")
+        held = (
+            skew_join(asking, self._cells.hint("merge"), ["level", "cx", "cy"])
+            .select(x, y, F.explode_outer(holders).alias("_id"))
+            .where("_id IS NOT NULL")
+            .groupBy(x, y)
+            .agg(F.collect_set("_id").alias("_ids"))
+        )
+        found = skew_join(points, held, [x, y], "left").withColumn(output, F.coalesce("_ids", F.array()))
+        return found.select(*dict.fromkeys([*points.columns, output]))
 
     def _explode(self, points: DataFrame, x: str, y: str, include_border: bool, ids: str) -> DataFrame:
         # An inner explode would make Catalyst copy the whole test into a filter and run it three times.

@@ -40,7 +40,7 @@ def located():
     ]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
+@pytest.mark.parametrize("broadcast_bytes", [0, 20_000, 1 << 30])
 def test_join_equals_exact_arithmetic(spark, located, broadcast_bytes):
     index, points = AreaIndex(layer(spark, SHAPES), "name", 3081, broadcast_bytes), points_frame(spark, PLACES)
     for include_border, wanted in ((True, {"inside", "border"}), (False, {"inside"})):

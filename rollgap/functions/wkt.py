@@ -21,7 +21,9 @@ _SHAPE_TEXT = rf"(?i)\A\s*+(?:POLYGON\s*+{_POLYGON}|MULTIPOLYGON\s*+{_list_patte
 _POINT_TEXT = rf"(?i)\A\s*+POINT\s*+\(\s*+({_NUMBER})\s++({_NUMBER})\s*+\)\s*+\z"
 
 
-def _position(point: Column, decimals: int) -> Column:
+def _position(point: Column, decimals: int | None) -> Column:
+    if decimals is None:
+        return F.concat_ws(" ", point["x"], point["y"])
     pattern = F.lit("0." + "0" * decimals)
     return F.concat_ws(" ", *(F.call_function("format_number", point[axis], pattern) for axis in "xy"))
 
@@ -34,8 +36,8 @@ def _refuse(text: Column, expected: str) -> Column:
     return F.raise_error(F.concat(F.lit(f"not the well-known text of {expected}: "), F.left(text, F.lit(80))))
 
 
-def point_to_wkt(point: Column, decimals: int = 7) -> Column:
-    """``POINT (x y)``, or null for a null point."""
+def point_to_wkt(point: Column, decimals: int | None = None) -> Column:
+    """``POINT (x y)``, or null for a null point. Unless ``decimals`` are given, it reads back exactly."""
     return F.when(point.isNotNull(), F.concat(F.lit("POINT ("), _position(point, decimals), F.lit(")")))
 
 

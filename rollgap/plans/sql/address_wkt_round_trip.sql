@@ -1,5 +1,5 @@
 WITH written AS (
-    SELECT row_id, if(isfinite(oa_lon + oa_lat), [printf('%.7f', oa_lon), printf('%.7f', oa_lat)], NULL) AS texts
+    SELECT row_id, if(isfinite(oa_lon + oa_lat), [oa_lon::VARCHAR, oa_lat::VARCHAR], NULL) AS texts
     FROM address_points
 )
 SELECT row_id, 4326 AS srid, 'POINT (' || texts[1] || ' ' || texts[2] || ')' AS wkt,

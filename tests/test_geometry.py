@@ -90,13 +90,12 @@ def test_other_text_fails(spark, text):
 
 
 def test_points_survive_well_known_text(spark):
-    texts = frame(spark, f"geom {POINT_TYPE}", [((-97.5, 30.0),), (None,)]).select(
-        wkt.point_to_wkt(F.col("geom")).alias("t")
-    )
-    assert rows_of(texts.select("t", wkt.point_from_wkt(F.col("t")))) == [
-        (None, None),
-        ("POINT (-97.5000000 30.0000000)", (-97.5, 30.0)),
-    ]
+    places = [None, (-97.5, 30.0), (0.1 + 0.2, -1e-300), (1e300, 1 / 3)]
+    points = frame(spark, f"geom {POINT_TYPE}", [(place,) for place in places])
+    text = wkt.point_to_wkt(F.col("geom"))
+    decoded = rows_of(points.select(wkt.point_from_wkt(text), text, wkt.point_to_wkt(F.col("geom"), 7)))
+    assert [row[0] for row in decoded] == places
+    assert [row[1:] for row in decoded[:2]] == [(None, None), ("POINT (-97.5 30.0)", "POINT (-97.5000000 30.0000000)")]
 
 
 def test_geojson_turns_shells_left_and_holes_right(spark):

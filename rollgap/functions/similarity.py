@@ -94,3 +94,14 @@ def similarity(a: Column | str, b: Column | str) -> Column:
         return pd.Series([ratio(one or "", other or "") for one, other in zip(left, right)], dtype="float64")
 
     return ratios(a, b)
+
+
+def similarity_both_ways(a: Column | str, b: Column | str) -> Column:
+    """A struct of the ``ratio`` from ``a`` to ``b``, ``forth``, and from ``b`` to ``a``, ``back``; null is empty."""
+
+    @F.pandas_udf("forth double, back double")
+    def ratios(left: pd.Series, right: pd.Series) -> pd.DataFrame:
+        pairs = zip(left.fillna(""), right.fillna(""))
+        return pd.DataFrame([(ratio(*pair), ratio(*pair[::-1])) for pair in pairs], columns=["forth", "back"])
+
+    return ratios(a, b)

@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.operators.ordering import with_row_index
 from rollgap.operators.skew import skew_join
 from rollgap.runtime import checkpoint, checkpoint_counted, concurrently, scratch_dir, union_all
 
@@ -21,10 +20,8 @@ _NO_FOLD = -1
 
 
 def with_folds(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``fold``: the distinct keys are shuffled by their hash and dealt out in turn, so the folds are even."""
-    shuffled = rows.select(*keys).distinct().withColumn("_hash", F.xxhash64(*keys))
-    folds = with_row_index(shuffled, [], ["_hash", *keys]).selectExpr(*keys, f"int(row_index % {N_FOLDS}) AS fold")
-    return rows.join(folds, keys).select(*rows.columns, "fold")
+    """Add ``fold`` by a hash of the keys: about even, and the same for a key whatever other rows there are."""
+    return rows.withColumn("fold", F.pmod(F.xxhash64(*keys), F.lit(N_FOLDS)).cast("int"))
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -34,20 +31,24 @@ def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFra
 
 
 def _training_rows(rows: DataFrame, label: str) -> DataFrame:
-    """The labelled rows in a fixed order, with equal ones merged into a ``count``.
-
-    Two blank rows, one of each label, are added, so that even a table with one label or none gives a model.
-    """
+    """The labelled rows in a fixed order, with equal ones merged into a ``count``."""
     labelled = rows.selectExpr("features", f"double({label}) AS label", "fold").where("label IS NOT NULL")
-    n_features = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
-    blanks = rows.sparkSession.range(2, numPartitions=1).select(
+    merged, n_rows = checkpoint_counted(labelled.groupBy("features", "label", "fold").count())
+    order = F.xxhash64("features"), "label", "fold"
+    return checkpoint(merged.repartition(1 + n_rows // _ROWS_PER_TASK, *order).sortWithinPartitions(*order))
+
+
+def _with_both_labels(training: DataFrame, present: set[float]) -> DataFrame:
+    """A fit needs both labels, so a blank row stands in for one that is absent."""
+    if len(present) == 2:
+        return training
+    n_features = training.schema["features"].metadata["ml_attr"]["num_attrs"]
+    blanks = training.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), n_features)).alias("features"),
         F.col("id").cast("double").alias("label"),
-        F.lit(_NO_FOLD).alias("fold"),
+        F.lit(1).alias("count"),
     )
-    merged, n_rows = checkpoint_counted(labelled.unionByName(blanks).groupBy("features", "label", "fold").count())
-    order = F.xxhash64("features"), "label", "fold"
-    return checkpoint(merged.repartition(1 + n_rows // _ROWS_PER_TASK, *order).sortWithinPartitions(*order))
+    return union_all([training, blanks.where(~F.col("label").isin(list(present)))])
 
 
 def _fit(training: DataFrame, penalty: float) -> LogisticRegressionModel:
@@ -61,7 +62,11 @@ def _fit(training: DataFrame, penalty: float) -> LogisticRegressionModel:
 def cross_validate(rows: DataFrame, label: str, penalty: float) -> tuple[DataFrame, LogisticRegressionModel]:
     """Score each ``fold`` with a model of the other folds' labelled rows; also return a model of all of them."""
     training, fold = _training_rows(rows, label), F.col("fold")
-    subsets = [training, *(training.where(fold != held_out) for held_out in range(N_FOLDS))]
+    seen = training.select("fold", "label").distinct().collect()
+    subsets = [
+        _with_both_labels(training.where(fold != held_out), {row.label for row in seen if row.fold != held_out})
+        for held_out in (_NO_FOLD, *range(N_FOLDS))
+    ]
     model, *fold_models = concurrently(rows.sparkSession, *(partial(_fit, subset, penalty) for subset in subsets))
     scored = (with_probability(rows.where(fold == number), fitted) for number, fitted in enumerate(fold_models))
     return union_all(scored).drop("features"), model

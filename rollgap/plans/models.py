@@ -6,10 +6,11 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollgap.functions.similarity import similarity
+from rollgap.functions.similarity import similarity_both_ways
 from rollgap.operators import learning
 from rollgap.operators.features import with_address_features, with_pair_features
 from rollgap.operators.lookups import look_up
+from rollgap.operators.skew import skew_join
 from rollgap.plans.run import Run
 from rollgap.runtime import concurrently, materialize
 from rollgap.settings import DEFAULTS, Settings
@@ -22,9 +23,11 @@ _LOWEST_PERMILLE = 600
 
 
 def _scored_reviews(run: Run) -> DataFrame:
-    return run.inputs.table("match_reviews").withColumns(
-        {"rank_score": similarity("address_key", "voter_key"), "fuzzy_score": similarity("voter_key", "address_key")}
-    )
+    """The reviews with both similarities. A pair that was reviewed several times is scored once."""
+    reviews, pair = run.inputs.table("match_reviews"), ["voter_key", "address_key"]
+    scores = similarity_both_ways(*pair)
+    scored = reviews.select(*pair).distinct().withColumns({"rank_score": scores.back, "fuzzy_score": scores.forth})
+    return skew_join(reviews, scored, pair)
 
 
 def score_address_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -43,6 +43,11 @@ def _auc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - n_true * (n_true + 1) / 2) / (n_true * n_false)
 
 
+def _about_even(folds: pd.Series) -> bool:
+    """Each fold is within three standard deviations of a fifth."""
+    return (np.abs(np.bincount(folds, minlength=5) - len(folds) / 5) <= 3 * math.sqrt(len(folds) * 4 / 25)).all()
+
+
 def _signed_area(ring: np.ndarray) -> float:
     x, y = (ring - ring[0]).T
     return (x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
@@ -207,7 +212,7 @@ def approx_cross_zip_matches(found: pd.DataFrame, plain: PlainSql) -> None:
         for key, row_id, address in pairs.query("vf_zip5 != oa_postcode")[found.columns[:3]].to_numpy()
         if (score := brute_force.ratio(key, address.upper())) >= 0.867
     }
-    assert len(found) == len(true_pairs.intersection(_rows(found))) >= math.floor(0.9 * len(true_pairs))
+    assert _rows(found) == sorted(true_pairs)
 
 
 def learn_match_model(found: pd.DataFrame, plain: PlainSql) -> None:
@@ -215,7 +220,7 @@ def learn_match_model(found: pd.DataFrame, plain: PlainSql) -> None:
     scored = found.merge(reviews.drop(columns="is_same"))
     folds = scored.groupby(["voter_key", "address_key"]).fold
     assert len(scored) == len(reviews) and scored.probability.between(0, 1).all()
-    assert (folds.nunique() == 1).all() and np.ptp(np.bincount(folds.first(), minlength=5)) <= 1
+    assert (folds.nunique() == 1).all() and _about_even(folds.first())
     labelled = scored.dropna(subset="is_same")
     labels = labelled.is_same.astype(bool)
     if min(labels.sum(), (~labels).sum()) >= 200:
@@ -228,7 +233,7 @@ def predict_residential(found: pd.DataFrame, plain: PlainSql) -> None:
         _table(plain, "service_answers"), left_on="oa_street_address", right_on="lookup_key"
     )
     assert len(rows) == len(addresses) and rows.probability.between(0, 1).all()
-    assert np.ptp(np.bincount(rows.fold, minlength=5)) <= 1
+    assert _about_even(rows.fold)
     assert list(rows.is_residential) == [
         {"Residential": True, "Commercial": False}.get(use) for use in rows.residential
     ]

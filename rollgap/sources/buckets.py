@@ -1,0 +1,39 @@
+"""Copies of tables that are laid out by key, for jobs that look up a few keys again and again."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from rollgap.runtime import scratch_dir, task_count
+
+
+class Buckets:
+    """Rows in the shared scratch folder, bucketed by ``keys``. A lookup shuffles its own keys and none of these rows."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._path = scratch_dir(rows.sparkSession, "buckets")
+        self._n_buckets = task_count(rows.sparkSession)
+        self.add(rows)
+
+    def add(self, rows: DataFrame) -> None:
+        """Store more rows of the same columns."""
+        spark, table = rows.sparkSession, f"rollgap_{uuid.uuid4().hex}"
+        location = self._path.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark knows buckets only through its catalog. The entry is external, so dropping it leaves the files.
+        spark.sql(
+            f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(self._keys)}) INTO {self._n_buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            rows.repartition(self._n_buckets, *self._keys).write.insertInto(table)
+            self._rows = spark.table(table).select("*")
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
+    def among(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``."""
+        return self._rows.join(wanted.select(*self._keys).distinct().hint("shuffle_hash"), self._keys, "left_semi")

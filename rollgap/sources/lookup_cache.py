@@ -35,16 +35,31 @@ class LookupCache:
 
     def refresh(self, rows: DataFrame, provider: Provider, added_by: str) -> DataFrame:
         """Look up the keys of ``rows`` that the cache lacks, append the answers in one step, and return them."""
-        answers = look_up(pending_keys(rows, self.read(), self.key), self.key, provider)
-        return self.warehouse.append(self.name, self._entries(answers.withColumn("added_by", F.lit(added_by))))
+        return self._add(pending_keys(rows, self.read(), self.key), provider, added_by)
 
-    def renew(self, provider: Provider) -> DataFrame:
-        """Ask about every key again, store the statuses that differ, and return all entries with ``changed``."""
-        renewed = materialize(renew_answers(self.read().select(self.key, *self.fields, "added_by"), self.key, provider))
+    def refresh_batch(self, rows: DataFrame, provider: Provider, added_by: str) -> DataFrame:
+        """Like ``refresh``, for one of many small batches: the cache is laid out by key once and never shuffled."""
+        known = self.warehouse.read_among(self.name, [self.key], rows)
+        return self._add(materialize(pending_keys(rows, known, self.key)), provider, added_by)
+
+    def renew(self, provider: Provider, added_by: str | None = None) -> DataFrame:
+        """Ask about every key again, store the statuses that differ, and return all entries with ``changed``.
+
+        If ``added_by`` is given, the entries that changed are credited to it.
+        """
+        renewed = renew_answers(self.read().select(self.key, *self.fields, "added_by"), self.key, provider)
+        credit = F.coalesce(F.when(F.col("changed"), added_by), "added_by")
+        renewed = materialize(renewed.withColumn("added_by", credit))
         if not renewed.where("changed").isEmpty():
             self.warehouse.replace(self.name, self._entries(renewed))
         return renewed
 
+    def _add(self, pending: DataFrame, provider: Provider, added_by: str) -> DataFrame:
+        answers = look_up(pending, self.key, provider).withColumn("added_by", F.lit(added_by))
+        added = self.warehouse.append(self.name, self._entries(answers))
+        self.warehouse.compact(self.name)
+        return added
+
     def _entries(self, answers: DataFrame) -> DataFrame:
         key, lon, lat = F.col(self.key), F.col("ss_lon"), F.col("ss_lat")
         return answers.select(

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollgap.operators.ordering import last_per_key
+from rollgap.sources.buckets import Buckets
 from rollgap.sources.files import Folder
 
 _VERSION_NAME = re.compile(r"(?P<folder>(?P<number>\d+)\.(?P<mode>full|added)\.(?P<tag>[\w-]+))(?P<done>\.done)?")
 _UNTAGGED = "untagged"
-_MAX_CHANGE_SETS = 8
+
+# Opening a change set costs about as much as reading this many bytes, and a few of them are not worth a rewrite.
+_OPEN_COST_BYTES = 4 << 20
+_TOLERATED_BYTES = 8 * _OPEN_COST_BYTES
 
 
 class Version(NamedTuple):
@@ -43,6 +47,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._schemas: dict[str, StructType] = {}
+        self._sizes: dict[str, int] = {}
+        self._buckets: dict[tuple[str, ...], tuple[Buckets, list[str]]] = {}
 
     def versions(self, name: str) -> list[Version]:
         """The finished writes of a table, oldest first."""
@@ -96,22 +102,49 @@ class Warehouse:
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], *, tag: str = _UNTAGGED) -> DataFrame:
         """Insert or replace rows by key, for ``read_merged``, and return the changes stored under the tag.
 
-        Only the changes are written; every few of them are folded into a new full version.
+        Only the changes are written, until ``compact`` finds them worth folding.
         """
         stored = self.append(name, changes.withColumn("_version", F.lit(self._next_number(name))), tag=tag)
-        if len(self._live(name)) > _MAX_CHANGE_SETS:
-            self.replace(name, last_per_key(self.read(name), keys, ["_version"]))
+        self.compact(name, lambda rows: last_per_key(rows, keys, ["_version"]))
         return stored.drop("_version")
 
+    def compact(self, name: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite a table as one version once its change sets outweigh the last full one.
+
+        A row is thus rewritten only a few times, however many small writes there are.
+        """
+        full, *changes = (self._size(version.path) for version in self._live(name))
+        if sum(changes) + len(changes) * _OPEN_COST_BYTES > full + _TOLERATED_BYTES:
+            self.replace(name, fold(self.read(name)))
+
+    def read_among(self, name: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``, for a job that asks again and again.
+
+        The table is laid out by key on the first call, and later calls add only what was appended since.
+        """
+        paths = [version.path for version in self._live(name)]
+        buckets, copied = self._buckets.pop((name, *keys), (None, []))
+        if copied[:1] != paths[:1]:
+            buckets = Buckets(self._read(paths), keys)
+        elif added := paths[len(copied) :]:
+            buckets.add(self._read(added))
+        self._buckets[(name, *keys)] = buckets, paths
+        return buckets.among(wanted)
+
     def read_merged(
         self, name: str, keys: Sequence[str], schema: StructType | None = None, among: DataFrame | None = None
     ) -> DataFrame:
         """The current row per key of a table that ``upsert`` maintains, or just for the keys of ``among``."""
         if not self.exists(name):
             return self.read(name, schema)
-        rows = self.read(name) if among is None else self.read(name).join(among, list(keys), "left_semi")
+        rows = self.read(name) if among is None else self.read_among(name, keys, among)
         return last_per_key(rows, keys, ["_version"]).drop("_version")
 
+    def _size(self, path: str) -> int:
+        if path not in self._sizes:
+            _, self._sizes[path] = Folder(self.spark, path).stamp()
+        return self._sizes[path]
+
     def _listing(self, name: str) -> list[re.Match]:
         return [found for found in map(_VERSION_NAME.fullmatch, self.folder.names(name)) if found]
 

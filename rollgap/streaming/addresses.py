@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollgap.operators.addresses import clean_addresses
+from rollgap.operators.addresses import ADDRESS_COLUMNS, clean_addresses
 from rollgap.operators.ordering import first_per_key
 from rollgap.plans.run import Run
+from rollgap.runtime import materialize
 from rollgap.settings import DEFAULTS, Settings
 from rollgap.streaming.arrivals import Inbox, wait_for
 
@@ -15,12 +16,25 @@ from rollgap.streaming.arrivals import Inbox, wait_for
 def stream_address_dedupe(spark: SparkSession, data_dir: str, inbox: Inbox, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean arriving address rows and keep, per key, the one with the lowest ``row_id`` and the number seen.
 
-    The result does not depend on the order in which rows arrive.
+    The result does not depend on the order in which rows arrive. The stored table is the only state, so each batch
+    is planned adaptively and a crowded cell of the ZIP lookup is split like in any other job.
     """
     run = Run(spark, data_dir, settings)
-    warehouse, name, key = run.warehouse, "address_keys", ["oa_street_address"]
-    cleaned = clean_addresses(inbox.read(spark, "address_points"), run.zip_index, run.rules)
-    rows = cleaned.select(*key, "row_id", "oa_postcode", "oa_lon", "oa_lat")
-    firsts = first_per_key(rows, key, ["row_id"], F.count("*").alias("n_rows"))
-    wait_for(inbox.start(firsts, warehouse, name, lambda changed, tag: warehouse.upsert(name, changed, key, tag=tag)))
-    return warehouse.read_merged(name, key, firsts.schema)
+    warehouse, zips, name, key = run.warehouse, run.zip_index, "address_keys", ["oa_street_address"]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        cleaned = clean_addresses(rows, zips, run.rules)
+        return cleaned.selectExpr(*key, "row_id", "oa_postcode", "oa_lon", "oa_lat", "1L AS n_rows")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        firsts = first_per_key(rows, key, ["row_id"], F.sum("n_rows").alias("total"))
+        return firsts.withColumn("n_rows", F.col("total")).drop("total")
+
+    def store(batch: DataFrame, tag: str) -> None:
+        arrived = materialize(merged(keyed(batch)))
+        known = warehouse.read_merged(name, key, arrived.schema, among=arrived)
+        warehouse.upsert(name, merged(arrived.unionByName(known)), key, tag=tag)
+
+    arrivals = inbox.read(spark, "address_points").select("row_id", *ADDRESS_COLUMNS[2:])
+    wait_for(inbox.start(arrivals, warehouse, name, store))
+    return warehouse.read_merged(name, key, keyed(arrivals).schema)

@@ -11,6 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rollgap.sources.schemas import ddl
 from rollgap.sources.warehouse import Warehouse
 
+# State is kept for every key for good, so it belongs on disk, and a batch should upload only what it changed.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -37,8 +45,12 @@ class Inbox:
     ) -> StreamingQuery:
         """Hand each micro-batch's new or changed rows to ``store``, with a tag that is the same on a replay.
 
-        Progress and state are kept in the warehouse. Writes under the tag take effect exactly once.
+        Progress and state are kept in the warehouse. Writes under the tag take effect exactly once. State goes to
+        RocksDB, unless the session has chosen a store.
         """
+        conf = stream.sparkSession.conf
+        for setting, value in _STATE_CONF.items():
+            conf.set(setting, conf.get(setting, value))
 
         def handle(batch: DataFrame, number: int) -> None:
             # Computing the batch is what advances the state, so it must happen even if a replay stores nothing.

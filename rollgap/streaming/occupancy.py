@@ -46,7 +46,7 @@ def _apply_batch(warehouse: Warehouse, records: DataFrame, tag: str) -> None:
     changed = warehouse.upsert(_KEYS, counted.where("NOT n_people <=> n_before"), ["key"], tag=tag)
 
     if warehouse.latest(_COUNTS).tag != tag:
-        differences = changed.join(warehouse.read(_ADDRESSES), "key").selectExpr(
+        differences = changed.join(warehouse.read_among(_ADDRESSES, ["key"], changed), "key").selectExpr(
             "oa_postcode",
             "0 AS n_addresses",
             "int(n_people = 0) - int(coalesce(n_before, 0) = 0) AS n_without",

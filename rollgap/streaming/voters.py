@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollgap.operators.lookups import REQUEST, best_candidates
 from rollgap.operators.ordering import first_per_key
-from rollgap.operators.skew import thin_repeats
+from rollgap.operators.skew import skew_join, thin_repeats
 from rollgap.operators.voters import PERSON, current_records, with_precinct_key, with_voter_keys
 from rollgap.plans.run import Run
-from rollgap.runtime import materialize
+from rollgap.runtime import materialize, union_all
 from rollgap.settings import DEFAULTS, Settings
+from rollgap.sources.buckets import Buckets
 from rollgap.sources.schemas import SCHEMAS
 from rollgap.streaming.arrivals import Inbox, wait_for
 
@@ -47,28 +49,33 @@ def stream_voter_matching(spark: SparkSession, data_dir: str, inbox: Inbox, sett
     warehouse, tables = run.warehouse, {"matched_arrivals": "n_addresses > 0", "fuzzy_queue": "n_addresses = 0"}
     place = ["row_id", "oa_lon", "oa_lat"]
     keyed = run.selected_addresses.selectExpr("upper(oa_street_address) AS vf_street_address", *place)
-    addresses = materialize(first_per_key(keyed, ["vf_street_address"], ["row_id"], F.count("*").alias("n")))
-    matched = (
-        keyed_arrivals(run, inbox)
-        .join(addresses, "vf_street_address", "left")
-        .selectExpr("record_id", "vf_street_address", "int(coalesce(n, 0)) AS n_addresses", *place)
-    )
+    key = ["vf_street_address"]
+    addresses = Buckets(first_per_key(keyed, key, ["row_id"], F.count("*").alias("n")), key)
+
+    def match(records: DataFrame) -> DataFrame:
+        found = skew_join(records, addresses.among(records), key, "left")
+        return found.selectExpr("record_id", *key, "int(coalesce(n, 0)) AS n_addresses", *place)
 
     def store(batch: DataFrame, tag: str) -> None:
+        matched = materialize(match(batch))
         for name, condition in tables.items():
-            warehouse.append(name, batch.where(condition), tag=tag)
+            warehouse.append(name, matched.where(condition), tag=tag)
+            warehouse.compact(name)
 
-    wait_for(inbox.start(matched, warehouse, "voter_matching", store))
-    found, queued = (warehouse.read(name, matched.schema) for name in tables)
-    return found.unionByName(queued)
+    arrivals = keyed_arrivals(run, inbox).select("record_id", *key)
+    wait_for(inbox.start(arrivals, warehouse, "voter_matching", store))
+    schema = match(spark.createDataFrame([], arrivals.schema)).schema
+    return union_all(warehouse.read(name, schema) for name in tables)
 
 
 def stream_geocode_cache(spark: SparkSession, data_dir: str, inbox: Inbox, settings: Settings = DEFAULTS) -> DataFrame:
     """Geocode each arriving voter key that the cache lacks, once, and return the whole cache."""
     run = Run(spark, data_dir, settings)
     cache, provider = run.need("geocode_cache", "provider")
+    if settings.service is None:
+        provider = Buckets(best_candidates(run.inputs.table("postal_directory")), REQUEST).among
     keys = keyed_arrivals(run, inbox).select("vf_street_address")
-    wait_for(inbox.start(keys, run.warehouse, cache.name, lambda batch, tag: cache.refresh(batch, provider, tag)))
+    wait_for(inbox.start(keys, run.warehouse, cache.name, lambda batch, tag: cache.refresh_batch(batch, provider, tag)))
     return cache.read().selectExpr(*SCHEMAS["geocode_cache"], "added_by IS NOT NULL AS looked_up")
 
 

@@ -33,6 +33,10 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def points_frame(spark: SparkSession, xy, first_id: int = 0) -> DataFrame:
     rows = [(first_id + number, float(x), float(y)) for number, (x, y) in enumerate(xy)]
     return frame(spark, "id long, x double, y double", rows)

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from rollgap.sources.warehouse import Warehouse
 from rollgap.streaming import voters
 from rollgap.streaming.addresses import stream_address_dedupe
-from rollgap.streaming.arrivals import Inbox
+from rollgap.streaming.arrivals import Inbox, wait_for
 from rollgap.streaming.occupancy import stream_addresses_without_voters
-from tests.tables import address, answer, rows_of, voter, write_inputs, write_table
+from tests.tables import address, answer, plan_of, rows_of, voter, write_inputs, write_table
 
 
 def record(record_id, person, number, day, **more):
@@ -65,13 +65,25 @@ def test_the_lowest_row_wins_even_if_it_arrives_last(run_with_a_stop):
     ]
 
 
-def test_a_late_record_never_replaces_a_newer(run_with_a_stop):
+def test_a_late_record_never_replaces_a_newer(run_with_a_stop, settings):
     people = run_with_a_stop(voters.stream_current_voters)
     assert rows_of(people, "vf_voter_file_vanid", "record_id", "vf_cntyvtd", "n_records") == [
         ("ann", 4, "70001", 3),
         ("bo", 6, "70001", 3),
         ("cy", 7, None, 2),
     ]
+    assert any(Path(settings.out_dir).glob("checkpoints/current_voters/state/*/*/*.changelog"))
+
+
+def test_batches_without_state_are_planned_adaptively(spark, tmp_path, settings):
+    inbox, plans = Inbox(str(tmp_path / "inbox")), []
+    write_table(Path(inbox.folder) / "0.parquet", "voter_records", ARRIVALS[0])
+
+    def store(batch, _):
+        plans.append(plan_of(batch.join(spark.range(9).toDF("record_id").hint("merge"), "record_id")))
+
+    wait_for(inbox.start(inbox.read(spark, "voter_records"), Warehouse(spark, settings.out_dir), "plans", store))
+    assert plans[0].startswith("AdaptiveSparkPlan")
 
 
 def test_every_record_is_matched_or_queued_once(run_with_a_stop, spark, settings):

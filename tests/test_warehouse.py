@@ -8,7 +8,7 @@ from rollgap.operators.geometry import with_points
 from rollgap.runtime import shared_dir
 from rollgap.sources.geo_tables import GeoTable
 from rollgap.sources.warehouse import Warehouse
-from tests.tables import frame, points_frame, rectangle, rows_of
+from tests.tables import frame, plan_of, points_frame, rectangle, rows_of
 
 
 @pytest.fixture
@@ -66,6 +66,29 @@ def test_upserts_survive_being_folded(spark, warehouse):
     assert rows_of(warehouse.read_merged("t", ["key"])) == [(0, 8), (1, 9), (2, 10), (3, 7)]
 
 
+def test_changes_are_folded_only_once_they_outweigh_the_table(spark, warehouse, monkeypatch):
+    for name in ("_OPEN_COST_BYTES", "_TOLERATED_BYTES"):
+        monkeypatch.setattr(f"rollgap.sources.warehouse.{name}", 0)
+    for n_rows in (50_000, *[10] * 10, 60_000):
+        assert sum(version.is_full for version in warehouse.versions("t")) <= 1
+        warehouse.upsert("t", spark.range(n_rows, numPartitions=1), ["id"])
+    assert warehouse.latest("t").is_full and warehouse.read("t").count() == 60_000
+
+
+def test_looking_up_keys_shuffles_no_stored_row(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, wanted = Warehouse(session, str(tmp_path)), session.range(5, 400, 100)
+    for start, expected in ((0, [5]), (100, [5, 105])):
+        warehouse.append("t", session.range(start, start + 100))
+        found = warehouse.read_among("t", ["id"], wanted)
+        assert plan_of(found).count("Exchange") == 1 and "Bucketed: true" in plan_of(found)
+        assert rows_of(found) == [(key,) for key in expected]
+    warehouse.replace("t", session.range(200, 300))
+    assert rows_of(warehouse.read_among("t", ["id"], wanted)) == [(205,)]
+    assert not session.catalog.listTables()
+
+
 def test_a_point_table_is_searched_by_box_at_the_scan(spark, warehouse):
     table = GeoTable(warehouse, "points", "point", 4326)
     table.append(with_points(points_frame(spark, [(0, 0), (1, 1)]), "x", "y"), "first")

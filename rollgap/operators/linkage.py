@@ -22,9 +22,9 @@ def _same_key() -> Column:
     return F.expr("upper(oa_street_address) = vf_street_address")
 
 
-def exact_pairs(voters: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each voter with every address whose upper-cased key is the voter's key."""
-    return voters.join(addresses, _same_key())
+def exact_pairs(voters: DataFrame, addresses: DataFrame, how: str = "inner") -> DataFrame:
+    """Each voter with every address whose upper-cased key is the voter's key. A ``left`` join keeps the others too."""
+    return voters.join(addresses, _same_key(), how)
 
 
 def addresses_without_match(addresses: DataFrame, voters: DataFrame) -> DataFrame:
@@ -86,11 +86,12 @@ def voterless_addresses(addresses: DataFrame, matches: DataFrame, keep_rejected_
     """The addresses that no accepted match took, each once.
 
     With ``keep_rejected_claims``, an address that was chosen appears instead once per rejected row of ``matches``,
-    whether or not another was accepted. That weights it by the doubtful voters who point at it.
+    whether or not another was accepted, with that row's ``claim_record_id`` and ``claim_score``.
     """
     chosen = F.expr("fuzzy_match = oa_street_address")
     if keep_rejected_claims:
-        return addresses.join(matches, chosen, "left").where("accepted IS NOT TRUE").select(*addresses.columns)
+        claimed = addresses.join(matches, chosen, "left").where("accepted IS NOT TRUE")
+        return claimed.selectExpr(*addresses.columns, "record_id AS claim_record_id", "fuzzy_score AS claim_score")
     return addresses.join(matches.where("accepted").select("fuzzy_match").distinct(), chosen, "left_anti")
 
 

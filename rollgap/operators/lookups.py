@@ -23,9 +23,9 @@ def best_candidates(directory: DataFrame) -> DataFrame:
     return first_per_key(directory, REQUEST, ["candidate_index", "entry_id"]).select(*REQUEST, *ANSWER)
 
 
-def table_provider(answers: DataFrame) -> Provider:
-    """A provider whose answers are all known beforehand, one row per request."""
-    return lambda requests: answers
+def directory_provider(directory: DataFrame) -> Provider:
+    """A provider that picks its answers from a postal directory, for the requests that are made and no others."""
+    return lambda requests: best_candidates(directory.join(requests, REQUEST, "left_semi"))
 
 
 def look_up(rows: DataFrame, key: str, provider: Provider) -> DataFrame:

@@ -20,6 +20,8 @@ from rollgap.sources.schemas import SCHEMAS
 
 STAGE_COUNTS = "stage_counts"
 
+_JOB = "all_stages"
+
 TABLES = (
     *BOUNDARY_TABLES,
     "prepared_voters",
@@ -50,8 +52,8 @@ _COUNTED_AS_NAMED = (
 
 def _last_run_stopped(spark: SparkSession, settings: Settings) -> bool:
     warehouse = open_warehouse(spark, settings)
-    started, finished = warehouse.latest("runs"), warehouse.latest(STAGE_COUNTS)
-    return started is not None and (finished is None or finished.tag != started.tag)
+    started = [run.tag for run in warehouse.versions("runs") if run.tag.endswith(_JOB)]
+    return bool(started) and all(finished.tag != started[-1] for finished in warehouse.versions(STAGE_COUNTS))
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,7 +63,8 @@ def run_all_stages(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     inputs and parameters are unchanged. After a finished run, a new one replaces all tables but keeps the caches.
     """
     tables = (*TABLES, "heat_map_cells") if settings.heat_map else TABLES
-    run = Run(spark, data_dir, replace(settings, resume=settings.resume or _last_run_stopped(spark, settings)), tables)
+    resume = settings.resume or _last_run_stopped(spark, settings)
+    run = Run(spark, data_dir, replace(settings, resume=resume), tables, _JOB)
     unread = {"match_reviews", "postal_directory"} if settings.service else {"match_reviews"}
     run.inputs.check(name for name in SCHEMAS if name not in unread)
 

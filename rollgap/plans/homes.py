@@ -49,18 +49,22 @@ def unregistered_homes(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings, keep=["unregistered_homes"])
 
     def count_voters() -> dict[str, int]:
-        counts = run.placements.selectExpr(
+        counts = run.key_matches.where("side != 'address'").selectExpr(
             "coalesce(sum(n_records), 0) AS located_voters", "count(DISTINCT vf_street_address) AS voter_addresses"
         )
         return counts.first().asDict()
 
     n_homes, about_voters = concurrently(spark, lambda: run.unregistered_homes.count(), count_voters)
     run.report("unregistered_homes", **about_voters, homes=n_homes)
-    return run.unregistered_homes.select(*_TAGGED_HOME, *_HOME_COLUMNS)
+    claim = ["claim_record_id", "claim_score"] if settings.keep_rejected_claims else []
+    return run.unregistered_homes.select(*_TAGGED_HOME, *_HOME_COLUMNS, *claim)
 
 
 def unregistered_homes_by_claim(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The main job with a home listed once per voter record that nearly matched it, and once if there is none."""
+    """The main job with a home listed once per voter record that nearly matched it, and once if there is none.
+
+    ``claim_record_id`` and ``claim_score`` name that record and its similarity, so that a person can check the claim.
+    """
     return unregistered_homes(spark, data_dir, replace(settings, keep_rejected_claims=True))
 
 

@@ -15,7 +15,7 @@ from rollgap.operators.addresses import ADDRESS_COLUMNS
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.geometry import reproject, set_srid, with_metres, with_points
-from rollgap.operators.lookups import Provider, best_candidates, table_provider
+from rollgap.operators.lookups import Provider, directory_provider
 from rollgap.operators.voters import VOTER_ADDRESS
 from rollgap.plans.stages import Stages, stage
 from rollgap.runtime import spread
@@ -41,6 +41,15 @@ class Run(Stages):
         other._values.update(zip(_INDEXES, self.need(*_INDEXES)))
         return other
 
+    def starting_from(self, **stages: DataFrame) -> Run:
+        """A run with the same parameters, boundaries and caches in which the given tables stand for those stages."""
+        settings = replace(self.settings, out_dir=None, resume=False)
+        other = Run(self.spark, self.inputs.folder.path, settings)
+        shared = (*_INDEXES, "validation_cache", "geocode_cache", "provider")
+        other._values.update(zip(shared, self.need(*shared)), **stages)
+        other.tag = self.tag
+        return other
+
     # Boundaries
 
     @stage
@@ -136,9 +145,16 @@ class Run(Stages):
         """The distinct voter addresses and the selected addresses, paired where their keys are equal."""
         return linkage.match_by_key(*self.need("voter_addresses", "selected_addresses"))
 
+    @stage(reused=True)
+    def record_matches(self) -> DataFrame:
+        """Every voter record with each selected address of its key, or with nulls, for jobs that list the records."""
+        return linkage.exact_pairs(*self.need("keyed_voters", "selected_addresses"), how="left")
+
     @stage
     def leftover_addresses(self) -> DataFrame:
-        """The selected addresses without an exact voter."""
+        """The selected addresses without an exact voter. A run that stores the pairs need not match the keys again."""
+        if "exact_pairs" in self.keep:
+            return self.selected_addresses.join(self.record_matches.select("row_id").distinct(), "row_id", "left_anti")
         return self.key_matches.where("side = 'address'").select(ADDRESS_COLUMNS)
 
     @stage
@@ -149,11 +165,13 @@ class Run(Stages):
     @stage
     def exact_pairs(self) -> DataFrame:
         """Voter records with each selected address of their key."""
-        return linkage.exact_pairs(*self.need("keyed_voters", "selected_addresses"))
+        return self.record_matches.where("row_id IS NOT NULL")
 
     @stage
     def leftover_voters(self) -> DataFrame:
         """The voter records without an exact address."""
+        if "exact_pairs" in self.keep:
+            return self.record_matches.where("row_id IS NULL").drop(*ADDRESS_COLUMNS)
         return linkage.voters_without_match(*self.need("keyed_voters", "selected_addresses"))
 
     # Matching by similar key
@@ -194,17 +212,12 @@ class Run(Stages):
 
     # Lookups
 
-    @stage(reused=True)
-    def postal_answers(self) -> DataFrame:
-        """The postal directory's answer to each request."""
-        return best_candidates(self.inputs.table("postal_directory"))
-
     @stage
     def provider(self) -> Provider:
         """Answers requests: the live service if there is one, else the postal directory."""
         if self.settings.service is not None:
             return ServiceProvider(self.settings.service, self.warehouse)
-        return table_provider(self.postal_answers)
+        return directory_provider(self.inputs.table("postal_directory"))
 
     @stage
     def validation_cache(self) -> LookupCache:

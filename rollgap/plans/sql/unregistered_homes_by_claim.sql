@@ -1,5 +1,2 @@
-WITH claimed AS (
-    SELECT h.*, unnest(range(greatest(n_rejected, 1))) AS claim
-    FROM unregistered_homes h JOIN fuzzy_claims USING (row_id)
-)
-SELECT * EXCLUDE (claim) FROM claimed
+SELECT h.*, record_id AS claim_record_id, fuzzy_score AS claim_score
+FROM unregistered_homes h LEFT JOIN fuzzy_match_voters ON fuzzy_match = oa_street_address

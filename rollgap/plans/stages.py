@@ -49,15 +49,20 @@ def stage(build: Callable | None = None, *, reused: bool = False) -> Any:
 
 
 class Stages:
-    """The inputs, the warehouse and the finished stages of one run. ``keep`` names the stages to store."""
+    """The inputs, the warehouse and the finished stages of one run. ``keep`` names the stages to store.
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, keep: Iterable[str] = ()):
+    A run that names its ``job`` resumes that job's last run, whatever other jobs have run in the folder since.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, keep: Iterable[str] = (), job: str = ""
+    ):
         self.spark = spark
         self.settings = settings
         self.keep = tuple(keep)
         self.inputs = Inputs(spark, data_dir, settings.address_files, settings.voter_files)
         self.warehouse = open_warehouse(spark, settings)
-        self.tag = self._choose_tag() if settings.out_dir else "run"
+        self.tag = self._choose_tag(job) if settings.out_dir else "run"
         self._values: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = {}
 
@@ -100,13 +105,13 @@ class Stages:
                     self._values[name] = materialize(build()) if reused else build()
             return self._values[name]
 
-    def _choose_tag(self) -> str:
+    def _choose_tag(self, job: str) -> str:
         """A new tag or, to resume, that of the last run with the same inputs and parameters."""
         decisive = replace(self.settings, out_dir=None, resume=False, heat_map=True)
         fingerprint = hashlib.sha256(repr((decisive, self.inputs.stamps())).encode()).hexdigest()[:12]
         alike = [run.tag for run in self.warehouse.versions("runs") if run.tag.startswith(fingerprint)]
         if self.settings.resume and alike:
-            return alike[-1]
-        tag = f"{fingerprint}-{uuid.uuid4().hex[:8]}"
+            return ([tag for tag in alike if tag.endswith(job)] or alike)[-1]
+        tag = f"{fingerprint}-{uuid.uuid4().hex[:8]}-{job}".rstrip("-")
         self.warehouse.publish_json("runs", {"data_dir": self.inputs.folder.path, "settings": repr(decisive)}, tag=tag)
         return tag

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from rollgap.operators import linkage
@@ -46,13 +47,16 @@ def test_cutoff_threshold_direction_and_ties(spark):
 
 def test_rejected_claims_repeat_an_address_only_on_request(spark):
     homes = addresses(spark, "1 A 7", "2 B 7", "3 C 7")
-    claims = frame(
-        spark, "fuzzy_match string, accepted boolean", [("1 A 7", False)] * 2 + [("2 B 7", True), ("2 B 7", False)]
-    )
+    rows = [(5, "1 A 7", 0.7, False), (6, "1 A 7", 0.7, False), (7, "2 B 7", 0.9, True), (8, "2 B 7", 0.8, False)]
+    claims = frame(spark, "record_id long, fuzzy_match string, fuzzy_score double, accepted boolean", rows)
     assert rows_of(linkage.voterless_addresses(homes, claims), "row_id") == [(0,), (2,)]
-    assert rows_of(
-        linkage.voterless_addresses(homes, claims, keep_rejected_claims=True), "row_id"
-    ) == [(0,), (0,), (1,), (2,)]
+    by_claim = linkage.voterless_addresses(homes, claims, keep_rejected_claims=True)
+    assert rows_of(by_claim, "row_id", "claim_record_id", "claim_score") == [
+        (0, 5, 0.7),
+        (0, 6, 0.7),
+        (1, 8, 0.8),
+        (2, None, None),
+    ]
 
 
 @pytest.mark.parametrize(("top", "bundle_size"), [(1, 25), (3, 1000), (None, 40)])
@@ -75,27 +79,44 @@ def test_a_crowded_block_gives_the_same_as_scoring_all_pairs(spark, top, bundle_
         assert sorted(own, reverse=True)[:top] == sorted((row for row in scored if row[0] >= 0.6), reverse=True)[:top]
 
 
-@pytest.mark.parametrize(("full_search_keys", "least_recall"), [(1000, 1.0), (0, 0.95)])
-def test_other_zips_are_searched_with_few_misses(spark, full_search_keys, least_recall):
+def pairs_across_zips(asked, keys, threshold):
+    """By brute force. A pair is skipped only if the two keys have too few characters in common, in any order."""
+    counts = np.array([np.bincount(list(key.upper().encode()), minlength=128) for key in keys])
+    for text in asked:
+        common = np.minimum(counts, np.bincount(list(text.encode()), minlength=128)).sum(axis=1)
+        for number in np.flatnonzero(2 * common >= (threshold - 1e-9) * (counts.sum(axis=1) + len(text))):
+            key = keys[number]
+            if text.split(" ")[-1] != key.split(" ")[-1] and (score := ratio(text, key.upper())) >= threshold:
+                yield text, number, key, score
+
+
+def test_other_zips_are_searched_without_a_miss_under_a_common_number(spark):
     choose = random.Random(8)
 
     def misspelt(text, alphabet):
         place = choose.randrange(len(text))
         return text[:place] + choose.choice([*alphabet, "", text[place] * 2]) + text[place + 1 :]
 
-    streets = ["".join(choose.choices("AEILMNORST", k=choose.randint(6, 18))) + " DR" for _ in range(220)]
+    streets = ["".join(choose.choices("AEILMNORST", k=choose.randint(6, 18))) + " DR" for _ in range(1100)]
     homes = [(street, str(choose.randrange(10_000, 99_999))) for street in streets]
-    asked = set()
+    asked = {f"1200 CURWNYKBP DR {town}45" for town in range(400, 460)}
     for street, zip_code in homes:
         said_street = choose.choice([street, misspelt(street, "AE")])
         said_zip = choose.choice(["", "55555", zip_code, misspelt(zip_code, "01")])
-        asked.add(f"1 {said_street} {said_zip}")
-    keys = [f"1 {street.title()} {zip_code}" for street, zip_code in homes]
-    true_pairs = {
-        (text, number, key, score)
-        for text in asked
-        for number, key in enumerate(keys)
-        if text.split(" ")[-1] != key[-5:] and (score := ratio(text, key.upper())) >= 0.867
-    }
-    found = rows_of(cross_zip_matches(voter_addresses(spark, *asked), addresses(spark, *keys), 0.867, full_search_keys))
-    assert len(found) == len(true_pairs.intersection(found)) >= least_recall * len(true_pairs) > 50
+        asked.add(f"1200 {said_street} {said_zip}")
+    keys = [f"1200 {street.title()} {zip_code}" for street, zip_code in homes]
+    keys += [f"1200 CURWOYKBP DR {town}90" for town in range(400, 460)]
+
+    found = rows_of(cross_zip_matches(voter_addresses(spark, *asked), addresses(spark, *keys), 0.867))
+    assert found == sorted(pairs_across_zips(asked, keys, 0.867)) and len(found) > 300
+    assert ("1200 CURWNYKBP DR 42945", "1200 CURWOYKBP DR 42990") in [row[::2] for row in found]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 0.8, 0.9])
+def test_no_threshold_loses_a_pair(spark, threshold):
+    choose = random.Random(1)
+    asked, keys = (
+        sorted({" " + "".join(choose.choices("ABCD", k=choose.randint(0, 8))) for _ in range(150)}) for _ in range(2)
+    )
+    found = rows_of(cross_zip_matches(voter_addresses(spark, *asked), addresses(spark, *keys), threshold))
+    assert found == sorted(pairs_across_zips(asked, keys, threshold)) and found

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from rollgap.operators.lookups import best_candidates, look_up, table_provider
+from rollgap.operators.lookups import directory_provider, look_up
 from rollgap.runtime import for_each_partition
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.schemas import ddl
@@ -18,7 +18,7 @@ def keys(spark, *texts):
 
 
 def directory(spark, *answers):
-    return table_provider(best_candidates(frame(spark, ddl("postal_directory"), answers)))
+    return directory_provider(frame(spark, ddl("postal_directory"), answers))
 
 
 @pytest.fixture

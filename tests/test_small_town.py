@@ -9,6 +9,7 @@ import pytest
 from rollgap import Settings, cli
 from rollgap.plans import homes
 from rollgap.plans.all_stages import run_all_stages
+from rollgap.plans.voters import voter_households
 from rollgap.sources.inputs import SchemaError
 from rollgap.sources.warehouse import Warehouse
 from tests.tables import address, answer, read_report, rows_of, voter, write_inputs
@@ -114,6 +115,7 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(spark, town, set
         patch.setattr(Warehouse, "replace", store_or_stop)
         run_all_stages(spark, town, settings)
     assert times_written() == [1, 0, 0]
+    voter_households(spark, town, settings)
 
     assert dict(rows_of(run_all_stages(spark, town, settings))) == COUNTS
     assert times_written() == [1, 1, 1]

@@ -24,6 +24,7 @@ from rollgap.plans import (
     matching,
     models,
     points,
+    publishing,
     raw_files,
     voters,
 )
@@ -47,6 +48,7 @@ _MODULES = (
     match_reports,
     lookups,
     homes,
+    publishing,
     clusters,
     heat_maps,
     models,

@@ -77,6 +77,12 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def mean_vertex(shape: Column) -> tuple[Column, Column]:
+    """The mean x and y of a shape's vertices, closing ones included."""
+    points = vertices(shape)
+    return _total(points["x"]) / F.size(points), _total(points["y"]) / F.size(points)
+
+
 def _sum_over_edges(ring: Column, term: Callable[[Column, Column], Column]) -> Column:
     n_edges = F.size(ring) - 1
     return _total(F.zip_with(F.slice(ring, 1, n_edges), F.slice(ring, 2, n_edges), term))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollgap.sources.delimited import read_address_rows, read_voter_rows
 from rollgap.sources.files import Folder
 from rollgap.sources.schemas import LAYER_SRIDS, SCHEMAS, column_name
+from rollgap.sources.warehouse import Warehouse
 
 OPTIONAL_TABLES = ("validation_cache", "geocode_cache")
 
@@ -46,13 +47,17 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 class Inputs:
-    """Reads ``<data_dir>/<table>.parquet``. Addresses and voters may come from folders of text files instead."""
+    """Reads the tables that were imported into ``data_dir``, or else ``<data_dir>/<table>.parquet``.
+
+    Addresses and voters may come from folders of text files instead.
+    """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, address_files: str | None = None, voter_files: str | None = None
     ):
         self.spark = spark
-        self.folder = Folder(spark, data_dir)
+        self._imported = Warehouse(spark, data_dir)
+        self.folder = self._imported.folder
         self._text_folders = {"address_points": address_files, "voter_records": voter_files}
         self._tables: dict[str, DataFrame] = {}
 
@@ -62,7 +67,7 @@ class Inputs:
 
     def optional(self, name: str) -> DataFrame | None:
         """An input table, or None if the folder lacks it."""
-        return self.table(name) if self.folder.exists(f"{name}.parquet") else None
+        return self.table(name) if self._imported.exists(name) or self.folder.exists(f"{name}.parquet") else None
 
     def addresses(self) -> DataFrame:
         """The raw address rows, with missing text as ``''``."""
@@ -90,7 +95,7 @@ class Inputs:
 
     def stamps(self) -> list:
         """Values that change whenever an input is replaced."""
-        tables = [self.folder.stamp(f"{name}.parquet") for name in SCHEMAS]
+        tables = [self._imported.latest(name) or self.folder.stamp(f"{name}.parquet") for name in SCHEMAS]
         texts = [Folder(self.spark, folder).stamp() for folder in self._text_folders.values() if folder]
         return [self.folder.path, *tables, *texts]
 
@@ -98,6 +103,8 @@ class Inputs:
         if name not in self._tables:
             if folder := self._text_folders.get(name):
                 rows = (read_address_rows if name == "address_points" else read_voter_rows)(self.spark, folder)
+            elif self._imported.exists(name):
+                rows = self._imported.read(name)
             elif self.folder.exists(f"{name}.parquet"):
                 rows = self.spark.read.parquet(f"{self.folder.path}/{name}.parquet")
             else:

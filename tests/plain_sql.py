@@ -16,7 +16,8 @@ class PlainSql:
     """The results of the statements over one folder of input tables, each computed once."""
 
     def __init__(self, data_dir: str, texts: dict[str, str] | None = None):
-        self._texts = texts or sql.statements()
+        self.data_dir = data_dir
+        self.texts = texts or sql.statements()
         self._connection = duckdb.connect()
         self._connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
@@ -24,7 +25,7 @@ class PlainSql:
             self._connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
 
     def table(self, name: str) -> pa.Table:
-        for step, text in sql.steps(name, self._texts).items():
+        for step, text in sql.steps(name, self.texts).items():
             self._connection.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
         return self.query(f"SELECT * FROM {name}")
 

@@ -1,15 +1,17 @@
 """Every job on the sample tables, against its plain SQL or else against a brute-force expectation."""
 
 import inspect
+import re
 
 import pytest
 
 from rollgap import Settings, cli
 from rollgap.plans import models, sql
 from rollgap.plans.all_stages import run_all_stages
-from tests import expectations
+from rollgap.sources.warehouse import Warehouse
+from tests import expectations, outputs
 from tests.plain_sql import PlainSql, assert_same_table
-from tests.tables import frame, read_report, rows_of
+from tests.tables import frame, plan_of, read_report, rows_of
 
 
 def needs_only_tables(job) -> bool:
@@ -18,6 +20,7 @@ def needs_only_tables(job) -> bool:
 
 
 JOBS = {name: job for name, job in cli.jobs().items() if needs_only_tables(job)}
+ALL_PAIRS = re.compile("CartesianProduct|NestedLoopJoin")
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +41,9 @@ def finished_run(spark, data_dir, tmp_path_factory):
     return settings
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job(spark, data_dir, plain, finished_run, name):
-    needs_untouched_caches = name in ("pending_lookups", "renew_validation_cache")
-    found = JOBS[name](spark, data_dir, Settings() if needs_untouched_caches else finished_run).toArrow()
+def assert_as_expected(name, result, plain):
+    assert not ALL_PAIRS.search(plan_of(result))
+    found = result.toArrow()
     assert found.num_rows
     if name in sql.statements():
         assert_same_table(found, plain.table(name))
@@ -49,6 +51,37 @@ def test_job(spark, data_dir, plain, finished_run, name):
         getattr(expectations, name)(found.to_pandas(), plain)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_job(spark, data_dir, plain, finished_run, settings, name):
+    needs_untouched_caches = name in ("pending_lookups", "renew_validation_cache")
+    settings = settings if needs_untouched_caches else finished_run
+    assert_as_expected(name, JOBS[name](spark, data_dir, settings), plain)
+    if check := getattr(outputs, name, None):
+        check(Warehouse(spark, settings.out_dir), plain)
+
+
+@pytest.fixture(scope="module")
+def odd_tables(test_data):
+    """The tables with nulls, repeated rows and repeated keys, where the samples have them."""
+    folder = str(test_data / ("odd" if (test_data / "odd").exists() else "sf0.001"))
+    return folder, PlainSql(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["exact_match_voters", "fuzzy_match_voters", "locate_voters", "unregistered_homes", "cluster_sizes"]
+)
+def test_main_job_from_a_cold_start_on_odd_rows(spark, odd_tables, name):
+    folder, plain = odd_tables
+    statements = spark._jsparkSession.sharedState().statusStore()
+    first = statements.executionsCount() and statements.executionsList().last().executionId() + 1
+    assert_as_expected(name, JOBS[name](spark, folder), plain)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = map(statements.execution, range(first, statements.executionsList().last().executionId() + 1))
+    plans = [statement.get().physicalPlanDescription() for statement in ran if statement.isDefined()]
+    assert len(plans) > 5 and not ALL_PAIRS.search("".join(plans))
+
+
 def test_saved_models_score_new_rows(spark, test_data, data_dir, settings):
     models.learn_match_model(spark, data_dir, settings)
     quality = read_report(settings, models.MATCH_MODEL)

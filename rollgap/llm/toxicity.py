@@ -42,7 +42,10 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems that set toxic examples apart most clearly."""
+    """The words and stems that set toxic examples apart most clearly.
+
+    A stem must be in more examples than any longer term that starts with it, or it would only invite false matches.
+    """
     fold = folding()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +70,9 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) ->
         .where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= F.col("n") * (1 + 2 * toxic_share) / 3))
         .orderBy(F.desc(F.col("n_toxic") * F.log(lift)), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    best = ranked.select("term", "n").limit(max_terms).collect()
+    needless = {(f"{term[:length]}*", n) for term, n in best for length in _STEM_LENGTHS if term[length:] != "*"}
+    return [term for term, n in best if (term, n) not in needless]
 
 
 def _densities(examples: DataFrame, terms: list[str], start: Lexicon) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollgap.llm.parcels import PARCELS, by_group, pack, unpack
 from rollgap.llm.shingles import shingle_sets
-from rollgap.llm.tasks import chunks, row_key, rows_by_key, store_and_release, text_fields, whole_text
+from rollgap.llm.tasks import row_key, rows_by_key, store_and_release, text_fields, whole_text
 from rollgap.llm.token_groups import GROUP_SETS, open_groups, place, qualifying_pairs, store_groups
 from rollgap.llm.words import as_objects
 from rollgap.operators.components import connected_components

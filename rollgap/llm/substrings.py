@@ -83,7 +83,7 @@ def _plan(docs: DataFrame, size: int, group_windows: int) -> _Partitioning:
 
 
 def _parcels(chunk: pa.RecordBatch, size: int, plan: _Partitioning) -> Iterator[pa.RecordBatch]:
-    """A chunk's suffixes as one parcel per group, and the spans that are ``settled`` already as parcels of their own."""
+    """A chunk's suffixes as one parcel per group, and parcels of the spans that are ``settled`` already."""
     windows = Windows.of(chunk["text"], size)
     owners = windows.words.owners()[windows.starts]
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from hashlib import sha256
 
 DOCS = "doc_id long, text string"
 
@@ -15,6 +16,10 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0d]+", text or "")
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def prose(seed, n_words, n_distinct=5000):
     """Words that are drawn evenly from an invented vocabulary."""
     chance = random.Random(seed)
@@ -31,7 +36,7 @@ def edited(text, *places, word="typo"):
 
 def odd_documents(first_id=9000):
     """Null, empty, blank and very long texts, a missing id, a repeated row, and one id with two texts."""
-    texts = [None, "", " \t\n", "one", "é ü\x1c 😀", prose("long", 60_000), "x" * 300_000, "ha " * 5000]
+    texts = [None, "", " \t\n", "one", "é\u00a0ü\x1c 😀", prose("long", 60_000), "x" * 300_000, "ha " * 5000]
     repeated, shared_id = (first_id + 20, prose("repeated", 40)), first_id + 21
     others = [(None, prose("no id", 40)), repeated, repeated, (shared_id, prose("a", 40)), (shared_id, prose("b", 40))]
     return [*enumerate(texts, first_id), *others]

@@ -20,8 +20,9 @@ ENCODER = bpe._Encoder(VOCABULARY)
 
 AWKWARD = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "'s", "'S", "''ll", "don't", " ", "\n", "?"),
-    *("ΟΔΟΣ", "İ", "ſ", "ß", "é", "́", "̸", " ", "\u0085", "\x1c", "\x00", "­", "½²3", "K"),
-    *("日本語", "한", "👩‍👩‍👧", "\U00011b00", "aaaaaaa", "banana", "µ", "ª"),
+    *("ΟΔΟΣ", "İ", "ſ", "ß", "e\u0301", "\u0301", "\u0338", "\u00a0", "\u0085"),
+    *("\x1c", "\x00", "\u00ad", "½²3", "\u212a"),
+    *("日本語", "한", "👩\u200d👩\u200d👧", "\U00011b00", "aaaaaaa", "banana", "µ", "ª"),
 ]
 
 

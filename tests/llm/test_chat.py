@@ -2,12 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
-from hashlib import sha256
 
 import pytest
 
 from rollgap.llm.chat import audit_examples, expand_prefix_targets, parse_turns, unescape
-from tests.llm.corpus import bag, frame
+from tests.llm.corpus import bag, digest, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
 CONTROL = ["\\", "#", "###", "### assistant: ", "</turn>", "</turn", "\n", "\\h", "\\e", ":", " ", "😀", "ok"]
@@ -37,7 +36,7 @@ def audits(rows):
     for conv_id, turns in in_order(rows).items():
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), sha256(listed.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        yield conv_id, len(turns), digest(listed), len(trained), digest(trained)
 
 
 @pytest.mark.parametrize("page_turns", [3, 128])

@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from rollgap.llm import queries
-from tests.llm.corpus import bag, base_counts, components, known_secrets, without_earlier_windows, words_of
+from rollgap.llm import queries, sql
+from tests.llm.corpus import bag, base_counts, components, digest, known_secrets, without_earlier_windows, words_of
 from tests.llm.test_bpe import LIBRARY, library_ids
+from tests.plain_sql import PlainSql, assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -24,13 +25,15 @@ def rows_of(folder, table="documents", columns=("doc_id", "text")):
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def digest(text):
-    return sha256(text.encode()).hexdigest()
+def labels_of(folder, column):
+    return dict(rows_of(folder, "labels", ["doc_id", column]))
 
 
 def test_repeated_passages(spark, folder):
-    expected = [(i, n, n_removed, digest(kept)) for i, kept, n, n_removed in without_earlier_windows(rows_of(folder), 13)]
-    assert bag(queries.repeated_passages(spark, folder)) == Counter(expected)
+    found = queries.repeated_passages(spark, folder)
+    expected = [(i, *counts, digest(kept)) for i, kept, *counts in without_earlier_windows(rows_of(folder), 13)]
+    assert bag(found) == Counter(expected)
+    assert_same_table(found.toArrow(), PlainSql(folder).query(sql.REPEATED_PASSAGES))
 
 
 def test_secret_spans(spark, folder):
@@ -52,19 +55,21 @@ def test_token_digests(spark, folder):
 
 
 def test_quality_verdicts(spark, folder):
-    found, labels = queries.quality_verdicts(spark, folder).collect(), dict(rows_of(folder, "labels", ["doc_id", "quality"]))
+    found, labels = queries.quality_verdicts(spark, folder).collect(), labels_of(folder, "quality")
     assert Counter(row[:6] for row in found) == Counter((i, *base_counts(text)) for i, text in rows_of(folder))
     judged = [row.kept == labels[row.doc_id] for row in found if row.doc_id in labels and not row.base_failed]
     assert np.mean(judged) > 0.99
 
 
 def test_close_copies(spark, folder):
-    assert bag(queries.close_copies(spark, folder)) == Counter(components(rows_of(folder), 3, 0.9))
+    found = queries.close_copies(spark, folder)
+    assert bag(found) == Counter(components(rows_of(folder), 3, 0.9))
+    assert_same_table(found.toArrow(), PlainSql(folder).query(sql.CLOSE_COPIES))
 
 
 def test_toxicity_on_held_out_labels(spark, test_data):
     folder = str(test_data / "sf0.1")
-    found, labels = queries.toxicity_scores(spark, folder).collect(), dict(rows_of(folder, "labels", ["doc_id", "toxic"]))
+    found, labels = queries.toxicity_scores(spark, folder).collect(), labels_of(folder, "toxic")
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in labels)

@@ -13,9 +13,10 @@ from rollgap.llm.secret_scan import Scanner, common_identifiers, redact_secrets,
 from tests.llm.corpus import bag, frame, known_secrets, odd_documents, prose
 
 SCANNER = Scanner()
-CODE = 'import os\n\ndef connect(region):\n    client = Client(region=region, retries=3)\n    client.signing_key = "{}"\n'
+CODE = 'import os\n\ndef connect(region):\n    client = Client(region, retries=3)\n    client.signing_key = "{}"\n'
 KEY = "q7Vx0LmZ3pRt8KcW1nYb5HsD"
-PARTS = ["Token", "api_key", "paſſword", "toKen", "secret", "=", ":", " ", '"', "'", "\n", "é😀", "AKIA", "ABCDEFGH"]
+PARTS = ["Token", "api_key", "paſſword", "to\u212aen", "secret", "=", ":", " ", '"', "'", "\n", "é😀"]
+PARTS += ["AKIA", "ABCDEFGH", "0123456789ab", "abc", "token=", "PASSWD: "]
 
 
 def novel(text, scanner=SCANNER):
@@ -23,7 +24,7 @@ def novel(text, scanner=SCANNER):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*PARTS, "0123456789ab", "abc", "token=", "PASSWD: "]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
 def test_known_forms_equal_plain_patterns(text):
     assert [span for span in SCANNER.scan(pa.array([text]))[0] if span.kind != "novel"] == known_secrets(text)
 

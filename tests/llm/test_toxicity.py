@@ -19,7 +19,7 @@ MATCHER = Matcher(TERMS, ["pond scum", "idiot proof"], folding())
     [
         ("You IDIOTS!!", ["idiot*"]),
         ("1d10t, l0$er and $tup!d", ["idiot*", "loser", "stupid"]),
-        ("ѕсuм ｓｃｕｍ 𝐬𝐜𝐮𝐦 sc​um s̶cum SCUΜ", ["scum"] * 6),
+        ("ѕсuм ｓｃｕｍ 𝐬𝐜𝐮𝐦 sc\u200bum s\u0336cum SCUΜ", ["scum"] * 6),
         ("Shut\n  up.", ["shut up"]),
         ("closer to the scummy stupidity", []),
         ("Pond scum is idiot-proof", []),

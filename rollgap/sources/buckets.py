@@ -11,7 +11,7 @@ from rollgap.runtime import scratch_dir, task_count
 
 
 class Buckets:
-    """Rows in the shared scratch folder, bucketed by ``keys``. A lookup shuffles its own keys and none of these rows."""
+    """Rows in the shared scratch folder, bucketed by ``keys``. A lookup shuffles only its own keys."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)

@@ -113,7 +113,7 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
             sifted = materialize(ranges.mapInArrow(lambda part: _sift_partition(part, False), _SIFTED))
         settled.append(sifted.where("certain").select("a", "b", "weight").distinct())
         labels = connected_components(sifted.where("certain"), task_rows=task_rows)
-        edges, n_before = relabel(sifted.where("NOT certain"), labels, "src", "dst"), n_edges
+        edges, n_before = relabel(sifted.where("NOT certain").drop("certain"), labels, "src", "dst"), n_edges
     # At most task_rows edges are left.
     rest = edges.repartition(1).mapInArrow(lambda part: _sift_partition(part, True), _SIFTED)
     return union_all([*settled, rest.select("a", "b", "weight")])

@@ -39,6 +39,7 @@ class LookupCache:
 
     def refresh_batch(self, rows: DataFrame, provider: Provider, added_by: str) -> DataFrame:
         """Like ``refresh``, for one of many small batches: the cache is laid out by key once and never shuffled."""
+        self.warehouse.compact(self.name)
         known = self.warehouse.read_among(self.name, [self.key], rows)
         return self._add(materialize(pending_keys(rows, known, self.key)), provider, added_by)
 
@@ -56,9 +57,7 @@ class LookupCache:
 
     def _add(self, pending: DataFrame, provider: Provider, added_by: str) -> DataFrame:
         answers = look_up(pending, self.key, provider).withColumn("added_by", F.lit(added_by))
-        added = self.warehouse.append(self.name, self._entries(answers))
-        self.warehouse.compact(self.name)
-        return added
+        return self.warehouse.append(self.name, self._entries(answers))
 
     def _entries(self, answers: DataFrame) -> DataFrame:
         key, lon, lat = F.col(self.key), F.col("ss_lon"), F.col("ss_lat")

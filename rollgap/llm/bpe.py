@@ -24,8 +24,6 @@ from rollgap.llm.merge_tree import Merges
 from rollgap.llm.tasks import chunks, text_fields
 from rollgap.llm.words import Words, as_lists, as_objects, bounds_of, ranges
 
-_CHUNK_BYTES = 4 << 20
-
 # How the supported tokenizers prepare a text: compose, fold white space, lower-case, split, and spell as bytes.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
@@ -176,7 +174,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fals
             yield {**columns, "decoded": vocabulary.decode(ids, bounds)} if decoded else columns
 
     fields = "ids binary, n_tokens long" + (", decoded string" if decoded else "")
-    return docs.withColumns(text_fields(encode, fields, _CHUNK_BYTES))
+    return docs.withColumns(text_fields(encode, fields))
 
 
 def with_decoded(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from rollgap.llm.near_duplicates import near_duplicate_components
 from rollgap.llm.quality import learn_quality_rules, with_quality
 from rollgap.llm.secret_scan import FORMS, common_identifiers, with_secrets
 from rollgap.llm.substrings import remove_repeated_passages
+from rollgap.llm.tasks import use_small_batches
 from rollgap.llm.toxicity import learn_lexicon, with_toxicity
 from rollgap.llm.warc_reader import read_warc, resolve_revisits
 from rollgap.llm.warc_writer import PAGE_FIELD, write_warc
@@ -26,7 +27,8 @@ TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder."""
+    """A table of the data folder, in a session that is made ready for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,9 +18,18 @@ from rollgap.runtime import broadcast_if_small, materialize
 CHUNK_BYTES = 2 << 20
 
 _BYTES_PER_KEY = 128
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts go to Python 4 MB at a time, unless the session sets a size of its own.
+
+    Spark's default is 64 MB, which the executor and its worker each hold more than once, outside the heap.
+    """
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, "4m"))
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column as tasks get it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rollgap.runtime import checkpoint
 
+LISTED_KEYS = 10_000
+
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is sure to split a crowded key of ``rows`` over many tasks.
@@ -22,11 +24,21 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with at most ``limit`` rows, and the rows of all other keys, or None if there are no others."""
-    crowded = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit))
-    if crowded.isEmpty():
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], limit: int, listed_keys: int = LISTED_KEYS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``limit`` rows, and the rows of all other keys, or None if there are no others.
+
+    Up to ``listed_keys`` crowded keys are broadcast, so that the rows part without a shuffle.
+    """
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+    listed = crowded.limit(listed_keys + 1).toArrow()
+    if not listed.num_rows:
         return rows, None
+    if listed.num_rows <= listed_keys:
+        crowded = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    else:
+        crowded = checkpoint(crowded)
     return skew_join(rows, crowded, keys, "left_anti"), skew_join(rows, crowded, keys, "left_semi")
 
 

@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 
 from rollgap.functions.geometry import z_order
 from rollgap.operators.box_tree import BOX, BoxTree, kd_order, merge_boxes, site_boxes
-from rollgap.operators.skew import skew_join
 from rollgap.runtime import BROADCAST_BYTES, arrow_rows, checkpoint, checkpoint_counted, checkpoint_measured, task_count
 
 TILE_SITES = 4096
@@ -33,6 +32,7 @@ TILE_SITES = 4096
 _MAX_TILES = BROADCAST_BYTES // BOX.itemsize
 _TILES_PER_TASK = 128
 _TILES_PER_CUT = 16
+_TASKS_PER_DELIVERY = 16
 _GATHERED_BYTES = 16 << 20
 _ASKERS_AT_ONCE = 1024
 
@@ -183,9 +183,10 @@ def _search_away(batches: Iterator[pa.RecordBatch], questions: Sequence[Question
 
 
 def _deliveries(parcels: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Each tile with all its parcels, or with a share of them if they are too many for one row."""
-    loads = parcels.groupBy("tile").agg(F.ceil(F.sum(F.length("probes")) / _GATHERED_BYTES).alias("n_shares"))
-    shares = skew_join(parcels, loads, ["tile"]).groupBy("tile", F.pmod(F.xxhash64("probes"), F.col("n_shares")))
+    """Each tile once for all small parcels from a run of neighbouring tasks, and once for each large parcel."""
+    is_small = F.length("probes") < TILE_SITES * _SITE.itemsize
+    share = F.when(is_small, F.floor(F.spark_partition_id() / _TASKS_PER_DELIVERY)).otherwise(F.xxhash64("probes"))
+    shares = parcels.withColumn("share", share).groupBy("tile", "share")
     gathered = shares.agg(F.collect_list("probes").alias("probes")).select("tile", "probes")
     return gathered.join(tiles.select("tile", "sites").hint("merge"), "tile")
 

@@ -1,6 +1,6 @@
 import pytest
 
-from rollgap.operators.skew import skew_join, thin_repeats
+from rollgap.operators.skew import skew_join, split_crowded, thin_repeats
 from tests.tables import frame, rows_of
 
 
@@ -25,6 +25,14 @@ def test_a_crowded_key_is_split_when_joined_to_its_own_aggregate(spark, how):
     assert not is_split(rows.join(counts, "key", how))
 
 
+@pytest.mark.parametrize("listed_keys", [1, 2])
+def test_crowded_keys_are_split_off_however_many_there_are(spark, listed_keys):
+    rows = frame(spark, "key string", [(key,) for key in "aaabbbccd"])
+    few, many = split_crowded(rows, ["key"], 2, listed_keys)
+    assert ["".join(key for (key,) in rows_of(part)) for part in (few, many)] == ["ccd", "aaabbb"]
+    assert split_crowded(rows, ["key"], 3, listed_keys)[1] is None
+
+
 def test_thinning_keeps_one_of_each_row(spark):
     rows = frame(spark, "a string, b int", [("x", 1), (None, 1), ("x", 1), (None, 1), ("x", None)]).coalesce(1)
     assert rows_of(thin_repeats(rows)) == [(None, 1), ("x", None), ("x", 1)]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rollgap.llm.tasks import chunks, store_and_release, text_fields, whole_text
 from rollgap.llm.window_network import EDGE, N_CLASSES, N_SYMBOLS, Network
-from rollgap.llm.words import Words, hash_strings, numbered, positions_in
+from rollgap.llm.words import Words, hash_strings, numbered
 
 LISTED_WORDS = 200_000
 
@@ -33,6 +34,7 @@ _WORD_CLASSES = N_CLASSES // 2
 _LEARNING_RATE = 0.1
 _SCORED_TOGETHER = 2048
 _WEIGHT_SLICES = 32
+_CHUNK_BYTES = 4 << 20
 
 
 def _spellings(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -48,27 +50,24 @@ def _classes(ranks: np.ndarray, endings: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordShares:
-    """The sorted ``hashes`` of the listed words, with their ``ranks`` by frequency and ``log_shares`` of their class.
+    """The ``hashes`` of the listed words, the most frequent first, with the ``log_shares`` they have of their class.
 
     The other words of a class, and one more for all that were never seen, split the rest of it evenly: ``log_rest``.
     """
 
-    hashes: np.ndarray
-    ranks: np.ndarray
+    hashes: pd.Index
     log_shares: np.ndarray
     log_rest: np.ndarray
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's input symbol, its class and the logarithm of its share of that class."""
         hashes, endings = _spellings(words)
-        at = positions_in(self.hashes, hashes)
-        listed = at >= 0
-        ranks = np.full(len(at), -1)
-        ranks[listed] = self.ranks[at[listed]]
+        ranks = self.hashes.get_indexer(hashes)
+        listed = ranks >= 0
         symbols = EDGE + 1 + np.where(listed & (ranks < _WORD_SYMBOLS), ranks, _WORD_SYMBOLS + endings)
         classes = _classes(ranks, endings)
         log_shares = self.log_rest[classes]
-        log_shares[listed] = self.log_shares[at[listed]]
+        log_shares[listed] = self.log_shares[ranks[listed]]
         return symbols[words.codes], classes[words.codes], log_shares[words.codes]
 
 
@@ -81,7 +80,7 @@ class MaskedModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 8 << 20):
+    for chunk in chunks(batches, _CHUNK_BYTES):
         words = Words.of(chunk["text"])
         hashes, endings = _spellings(words)
         counts = np.bincount(words.codes, minlength=len(hashes))
@@ -93,7 +92,11 @@ def _word_shares(texts: DataFrame, listed_words: int) -> tuple[WordShares, np.nd
     counts = store_and_release(
         texts.mapInArrow(_count, "hash long, ending long, n long").groupBy("hash", "ending").agg(F.sum("n").alias("n"))
     )
-    listed = counts.orderBy(F.desc("n"), "hash").limit(listed_words).toArrow()
+    # Counts that sum to N take at most sqrt(2N) values, so their histogram is small, and says where the list ends.
+    histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    unlisted = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > listed_words]
+    listed = counts.where(F.col("n") > int(unlisted.max(initial=0))).toArrow()
+    listed = listed.sort_by([("n", "descending"), ("hash", "ascending")])
     hashes, endings, n = (column.to_numpy() for column in listed.columns)
     totals = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
     all_endings, n_tokens, n_words = (column.to_numpy() for column in totals.columns)
@@ -107,8 +110,7 @@ def _word_shares(texts: DataFrame, listed_words: int) -> tuple[WordShares, np.nd
     classes = _classes(np.arange(len(n)), endings)
     class_tokens = np.maximum(np.bincount(classes, n, N_CLASSES) + rest_tokens, 1)
     log_rest = np.log(np.maximum(rest_tokens, 1) / rest_words / class_tokens)
-    order = np.argsort(hashes)
-    shares = WordShares(hashes[order], order, np.log(n / class_tokens[classes])[order], log_rest)
+    shares = WordShares(pd.Index(hashes), np.log(n / class_tokens[classes]), log_rest)
     return shares, np.log(class_tokens / class_tokens.sum())
 
 
@@ -119,7 +121,7 @@ def _train_on(texts: DataFrame, model: MaskedModel, batch_words: int) -> Network
         weights = model.network.weights.copy()
         network, energy = replace(model.network, weights=weights), np.ones_like(weights)
         random, n_seen = np.random.default_rng(0), 0
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             words = Words.of(chunk["text"])
             symbols, classes, _ = model.shares.look_up(words)
             contexts, order = network.contexts(symbols, words.owners()), random.permutation(len(symbols))
@@ -152,9 +154,9 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on all of ``text``, with ``radius`` words to each side of the masked one and ``width`` hidden units.
 
-    An epoch takes the documents in ``shards`` parts, and the tasks' weights are averaged after each. The
-    ``listed_words`` most frequent words keep their own counts. Null texts count as empty, and repeated rows as often
-    as they occur. Without any words, all classes are equally likely. The same input splits give the same model.
+    An epoch takes the documents in ``shards`` parts, and the tasks' weights are averaged after each. Up to
+    ``listed_words`` of the most frequent words keep their own counts. Null texts count as empty, and repeated rows as
+    often as they occur. Without any words, all classes are equally likely. The same input splits give the same model.
     """
     texts = docs.select(whole_text())
     shares, class_log_shares = _word_shares(texts, listed_words)
@@ -183,5 +185,5 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
                 logs[some] += model.network.log_probabilities(contexts[:, some], classes[some])
             yield {"n_tokens": words.counts(), "log_likelihood": np.bincount(owners, logs, len(texts)).astype(float)}
 
-    scored = docs.withColumns(text_fields(score, "n_tokens long, log_likelihood double"))
+    scored = docs.withColumns(text_fields(score, "n_tokens long, log_likelihood double", _CHUNK_BYTES))
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

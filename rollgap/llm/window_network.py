@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-N_SYMBOLS = 2048
+N_SYMBOLS = 1 << 11
 N_CLASSES = 64
 EDGE = 0
 
@@ -37,35 +37,35 @@ class Network:
     def contexts(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The embedding rows of each word's neighbours, a column per word. Beyond its text stands ``EDGE``."""
         at = np.arange(len(symbols)) + (owners + 1) * self.radius
-        padded = np.full(at.max(initial=0) + self.radius + 1, EDGE, np.int32)
+        padded = np.full(at.max(initial=0) + self.radius + 1, EDGE)
         padded[at] = symbols
         offsets = [offset for offset in range(-self.radius, self.radius + 1) if offset]
         return np.stack([padded[at + offset] + place * N_SYMBOLS for place, offset in enumerate(offsets)])
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden units, a row per word, and the probabilities of the classes, a column per word."""
+        """The hidden units, a row per word, and the relative odds of the classes, a column per word."""
         embeddings, output, bias = self._layers()
         hidden = np.tanh(embeddings.take(contexts, axis=0).sum(axis=0))
         scores = output @ hidden.T
         scores += bias
         scores -= scores.max(axis=0)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=0)
-        return hidden, scores
+        return hidden, np.exp(scores, out=scores)
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each word's class."""
-        chosen = self._forward(contexts)[1][classes, np.arange(len(classes))]
+        _, odds = self._forward(contexts)
+        chosen = odds[classes, np.arange(len(classes))] / odds.sum(axis=0)
         return np.log(np.maximum(chosen, np.finfo(np.float32).tiny))
 
     def slopes(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities, laid out like the weights."""
         embeddings, output, _ = self._layers()
         hidden, errors = self._forward(contexts)
+        errors *= 1 / errors.sum(axis=0)
         errors[classes, np.arange(len(classes))] -= 1
         inner = ((output.T @ errors) * (1 - hidden * hidden).T).astype(float)
 
         by_unit = np.zeros(embeddings.shape[::-1], self.weights.dtype)
-        for table, rows in zip(np.split(by_unit, len(contexts), axis=1), contexts.astype(np.intp) % N_SYMBOLS):
+        for table, rows in zip(np.split(by_unit, len(contexts), axis=1), contexts & (N_SYMBOLS - 1)):
             table[:] = [np.bincount(rows, unit, N_SYMBOLS) for unit in inner]
         return np.concatenate([by_unit.T.ravel(), (errors @ hidden).ravel(), errors.sum(axis=1)])

@@ -96,9 +96,9 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def broadcast_if_small(df: DataFrame, n_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Broadcast a side whose measured size is within the limit; leave a larger one to a shuffle join."""
-    return F.broadcast(df) if n_bytes <= limit else df.hint("merge")
+def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
+    """Broadcast a side whose measured size is within ``BROADCAST_BYTES``; leave a larger one to a shuffle join."""
+    return F.broadcast(df) if n_bytes <= BROADCAST_BYTES else df.hint("merge")
 
 
 def task_count(spark: SparkSession) -> int:

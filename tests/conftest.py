@@ -28,3 +28,15 @@ def test_data() -> Path:
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     return Settings(out_dir=str(tmp_path / "out"))
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Run a test a second time as on a large input, where every measured side is too large to broadcast."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    if request.param == "shuffled":
+        monkeypatch.setattr("rollgap.runtime.BROADCAST_BYTES", -1)
+        spark.conf.set(threshold, "-1")
+    yield
+    spark.conf.set(threshold, before)

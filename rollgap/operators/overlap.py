@@ -2,48 +2,88 @@
 
 A shape is the signed sum of the regions below its edges. The area common to two shapes is therefore a sum over the
 pairs of edges that lie above one another: half the area between the two, added if one is an upper and the other a
-lower edge, and subtracted otherwise. No polygon has to be clipped, and no task sees more than single edges.
+lower edge, and subtracted otherwise. Both layers are first cut along the same horizontal lines into bands, so that an
+edge meets only those in its own cells of a grid, however far the layers reach to the north and south.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.functions.geometry import bounds, orient, rings
+from rollgap.functions.geometry import orient, rings
 from rollgap.operators.areas import ring_edges
-from rollgap.runtime import broadcast_if_small, checkpoint_measured
+from rollgap.runtime import broadcast_if_small, checkpoint_measured, concurrently
+
+BAND_EDGES = 32
 
 _EDGE_BYTES = 100
 
 # Rounding leaves less than this share of the summed terms between shapes that do not meet.
-_NOISE = 1e-12
+_NOISE = 1e-9
+
+
+def _edges(layer: DataFrame, id_col: str) -> DataFrame:
+    outlined = layer.select(F.col(id_col).alias("id"), rings(orient(F.col("geom"))).alias("rings"))
+    return ring_edges(outlined.selectExpr("id", "explode_outer(rings) AS ring")).hint("rebalance")
+
+
+def _in_bands(edges: DataFrame, height: float) -> DataFrame:
+    """The edges, but for vertical ones, of the closed parts that each feature has in each ``band``.
+
+    A feature covers a line between two bands from each odd crossing to the next. Those stretches close both parts.
+    """
+
+    def x_at(y: str) -> str:
+        return f"if({y} = y2, x2, x1 + (x2 - x1) * try_divide({y} - y1, y2 - y1))"
+
+    step = f"{height!r}D"
+    pieces = (
+        edges.selectExpr("*", f"explode(sequence(floor(y1 / {step}), floor(y2 / {step}))) AS band")
+        .selectExpr("*", f"band * {step} AS south")
+        .selectExpr("*", *(f"least(greatest({y}, south), south + {step}) AS cut_{y}" for y in ("y1", "y2")))
+    )
+    ends = [f"if(cut_y1 = y1, x1, {x_at('cut_y1')}) AS x1", "cut_y1 AS y1", f"{x_at('cut_y2')} AS x2", "cut_y2 AS y2"]
+    eastwards = "OVER (PARTITION BY id, band ORDER BY x1)"
+    lids = (
+        pieces.where("least(y1, y2) < south")
+        .selectExpr("id", "band", "south", f"{x_at('south')} AS x1")
+        .selectExpr("*", f"lead(x1) {eastwards} AS x2", f"row_number() {eastwards} AS crossing")
+        .where("crossing % 2 = 1")
+        .selectExpr("*", "explode(array(true, false)) AS eastward")
+        .selectExpr("id", "if(eastward, band, band - 1) AS band", "x1", "south AS y1", "x2", "south AS y2", "eastward")
+    )
+    return pieces.selectExpr("id", "band", *ends, "eastward").unionByName(lids).where("x1 < x2")
 
 
-def _signed_edges(layer: DataFrame, id_col: str) -> tuple[DataFrame, int, float]:
-    """The edges that are not vertical, their number and their total width."""
-    geom = F.col("geom")
-    outlined = layer.select(F.col(id_col).alias("id"), *bounds(geom)[1::2], rings(orient(geom)).alias("rings"))
-    edges = ring_edges(outlined.selectExpr("id", "min_y", "max_y", "explode_outer(rings) AS ring")).where("x1 < x2")
-    edges, measured = checkpoint_measured(edges.hint("rebalance"), n=F.count("*"), width=F.expr("sum(x2 - x1)"))
-    return edges, measured["n"], measured["width"] or 0.0
+def _measured(sides: list[DataFrame], extent: str) -> tuple[list[DataFrame], list[int], float]:
+    """The sides' edges stored, how many each has, and the greater of their mean extents."""
+    store = partial(checkpoint_measured, n=F.count("*"), mean=F.expr(f"coalesce(avg({extent}), 0)"))
+    stored, figures = zip(*concurrently(sides[0].sparkSession, *(partial(store, side) for side in sides)))
+    return list(stored), [side["n"] for side in figures], max(side["mean"] for side in figures) or 1.0
 
 
-def _in_strips(edges: DataFrame, width: float, name: str) -> DataFrame:
+def _in_cells(edges: DataFrame, width: float, name: str) -> DataFrame:
     strips = f"explode(sequence(floor(x1 / {width!r}D), floor(x2 / {width!r}D))) AS strip"
-    return edges.selectExpr(f"struct(*) AS {name}", strips)
+    return edges.selectExpr(f"struct(* EXCEPT (band)) AS {name}", "band", strips)
 
 
-def common_areas(layer: DataFrame, id_col: str, regions: DataFrame, region_id: str) -> DataFrame:
+def common_areas(
+    layer: DataFrame, id_col: str, regions: DataFrame, region_id: str, band_edges: float = BAND_EDGES
+) -> DataFrame:
     """The pairs of feature and region that overlap, with their ``common_area``. Both layers share one planar SRID.
 
-    Each edge of ``layer`` meets the region borders due north and south of it, so ``regions`` should be the coarser.
+    A band is at least as high as ``band_edges`` mean edges, which changes the cost and not the result.
     """
-    edges, n_edges, edges_width = _signed_edges(layer, id_col)
-    borders, n_borders, borders_width = _signed_edges(regions, region_id)
+    sides, _, rise = _measured([_edges(layer, id_col), _edges(regions, region_id)], "abs(y2 - y1)")
+    # A power of two, so that division is exact and no vertex is put on the wrong side of a line.
+    height = 2.0 ** math.ceil(math.log2(band_edges * rise))
     # No narrower than the mean edge of either side, so each side grows at most threefold.
-    width = max(edges_width / (n_edges or 1), borders_width / (n_borders or 1)) or 1.0
-    borders = broadcast_if_small(_in_strips(borders, width, "f"), 3 * n_borders * _EDGE_BYTES)
+    (edges, borders), (_, n_borders), width = _measured([_in_bands(side, height) for side in sides], "x2 - x1")
+    borders = broadcast_if_small(_in_cells(borders, width, "f"), 3 * n_borders * _EDGE_BYTES)
 
     def gap_at(x: str) -> str:
         e, f = (f"({edge}.y2 - {edge}.y1) * (({x} - {edge}.x1) / ({edge}.x2 - {edge}.x1))" for edge in "ef")
@@ -55,10 +95,10 @@ def common_areas(layer: DataFrame, id_col: str, regions: DataFrame, region_id: s
         (west_gap * west_gap + east_gap * east_gap) / abs(west_gap - east_gap)
     ) / 2"""
     terms = (
-        _in_strips(edges, width, "e")
-        .join(borders, "strip")
+        _in_cells(edges, width, "e")
+        .join(borders, ["band", "strip"])
         .selectExpr("*", "greatest(e.x1, f.x1) AS west", "least(e.x2, f.x2) AS east")
-        .where(f"west < east AND strip = floor(west / {width!r}D) AND e.min_y < f.max_y AND f.min_y < e.max_y")
+        .where(f"west < east AND strip = floor(west / {width!r}D)")
         .selectExpr("*", gap_at("west"), gap_at("east"))
         .selectExpr(
             f"e.id AS {id_col}",

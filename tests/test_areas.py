@@ -67,7 +67,8 @@ def test_a_layer_in_another_srid_is_refused(spark):
         AreaIndex(layer(spark, SHAPES, srid=4326), "name", 3081)
 
 
-def test_common_areas_are_exact(spark):
+@pytest.mark.parametrize("band_edges", [0.1, 32])
+def test_common_areas_are_exact(spark, band_edges):
     def far_away(shapes):
         return {
             name: [[[(x + 1e6, y + 9e5) for x, y in r] for r in p] for p in shape] for name, shape in shapes.items()
@@ -80,9 +81,27 @@ def test_common_areas_are_exact(spark):
         "slanted": [[ring((6, -10), (10, -6), (6, -6))]],
         "with a hole": [[rectangle(-3, -3, 0, 0), rectangle(-1, -1, -0.5, -0.5)]],
     }
-    found = common_areas(
-        layer(spark, far_away(parcels)), "name", layer(spark, far_away({"frame": SHAPES["frame"]}), "r"), "r"
-    )
+    regions = layer(spark, far_away({"frame": SHAPES["frame"]}), "r")
+    found = common_areas(layer(spark, far_away(parcels)), "name", regions, "r", band_edges)
     assert dict(rows_of(found, "name", "common_area")) == pytest.approx(
         {"across the hole": 4, "slanted": 4, "with a hole": 0.75}
     )
+
+
+def test_triangles_that_tile_the_plane_share_out_each_area(spark, either_join):
+    stars = {f"star {seed}": [[star(seed, (seed, -seed), 6, 17)]] for seed in range(4)}
+    tiles = {
+        f"{x} {y} {corner}": [[ring((x, y), corner, (x + 3, y + 3))]]
+        for x in range(-12, 12, 3)
+        for y in range(-12, 12, 3)
+        for corner in ((x + 3, y), (x, y + 3))
+    }
+    cut, whole = (
+        {(row.name, row.r): row.common_area for row in found.collect()}
+        for found in (common_areas(layer(spark, stars), "name", layer(spark, tiles, "r"), "r", n) for n in (0.3, 100))
+    )
+    assert cut == pytest.approx(whole)
+    for name, [[outline]] in stars.items():
+        x, y = np.array(outline).T
+        area = abs(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
+        assert sum(common for (owner, _), common in cut.items() if owner == name) == pytest.approx(area)

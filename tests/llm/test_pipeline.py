@@ -24,12 +24,12 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_decision_takes_effect(spark, folder):
+def test_every_decision_takes_effect(spark, folder, either_join):
     labelled = [(n, prose(n, 50) if n % 2 else prose(n, 50).upper()) for n in range(100, 160)]
     original, leaking = prose("original", 200), f"{prose(5, 30)} {edited(ITEM, 9)}"
     dropped = [(1, original.upper()), (3, original), (4, edited(original, 90)), (5, leaking)]
     rows = [*labelled, *dropped, (2, original), (6, f"{prose(6, 30)} password=hunter22"), (7, "short"), (8, None)]
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet", mode="overwrite")
 
     kept = [(2, original), (6, f"{prose(6, 30)} password=<SECRET>"), *labelled[1::2]]
     found = bag(corpus_pipeline.run(spark, folder), "doc_id", "text", "n_chars", "n_tokens")

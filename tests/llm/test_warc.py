@@ -24,7 +24,7 @@ def stored_member(block):
 
 
 @pytest.mark.parametrize("compressed, least", [(True, 0), (False, 5)])
-def test_round_trip_with_revisits_on_odd_rows(spark, tmp_path, compressed, least):
+def test_round_trip_with_revisits_on_odd_rows(spark, tmp_path, compressed, least, either_join):
     quoting = record(b"quoted").decode() * 3
     rows = [(n, f"http://example.org/{n}", "<p>é</p>" if n % 3 else prose(n, 50)) for n in range(30)]
     rows += [(40, None, None), (41, "", ""), (42, "a\r\nWARC-Type: x é", quoting), (None, "u", quoting)]

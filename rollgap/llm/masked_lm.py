@@ -5,13 +5,16 @@ that class in the corpus. The most frequent words are classes of their own and t
 Words are separated by ASCII white space and lower-cased.
 
 Every word of every document is counted and trained on. Tasks descend on their own splits and Spark averages their
-weights (McDonald, Hall and Mann, 2010), so no text is ever shuffled.
+weights (McDonald, Hall and Mann, 2010), so training shuffles no text. The vocabulary has no limit: tasks hold the
+counts of the frequent words, and those of all others are a table that scoring joins.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,12 +22,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.llm.tasks import chunks, store_and_release, text_fields, whole_text
 from rollgap.llm.window_network import EDGE, N_CLASSES, N_SYMBOLS, Network
-from rollgap.llm.words import Words, hash_strings, numbered
+from rollgap.llm.words import Words, as_lists, bounds_of, hash_strings, numbered
 
 LISTED_WORDS = 200_000
 
@@ -36,6 +39,9 @@ _SCORED_TOGETHER = 2048
 _WEIGHT_SLICES = 32
 _CHUNK_BYTES = 4 << 20
 
+# Logarithms are summed across tasks as whole multiples of this, so that their order does not matter.
+_LOG_UNIT = 2.0**-24
+
 
 def _spellings(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each vocabulary entry, a hash of it in lower case and a small one of its last two characters."""
@@ -48,35 +54,55 @@ def _classes(ranks: np.ndarray, endings: np.ndarray) -> np.ndarray:
     return np.where((ranks >= 0) & (ranks < _WORD_CLASSES), ranks, _WORD_CLASSES + endings % _WORD_CLASSES)
 
 
+class Tokens(NamedTuple):
+    """Each word's input symbol, its class and the logarithm of its share of that class.
+
+    A word that is not listed has the share of a single occurrence. ``unlisted`` has the hashes of those, text by text.
+    """
+
+    symbols: np.ndarray
+    classes: np.ndarray
+    log_shares: np.ndarray
+    unlisted: pa.ListArray
+
+
 @dataclass(frozen=True)
 class WordShares:
-    """The ``hashes`` of the listed words, the most frequent first, with the ``log_shares`` they have of their class.
+    """The listed words' ``hashes``, the most frequent first, their ``log_counts`` and each class's ``log_totals``.
 
-    The other words of a class, and one more for all that were never seen, split the rest of it evenly: ``log_rest``.
+    A class of endings counts one occurrence more than it has, for the words that were never seen.
     """
 
     hashes: pd.Index
-    log_shares: np.ndarray
-    log_rest: np.ndarray
+    log_counts: np.ndarray
+    log_totals: np.ndarray
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's input symbol, its class and the logarithm of its share of that class."""
+    def look_up(self, words: Words) -> Tokens:
+        """What the network and the scores need to know about each word."""
         hashes, endings = _spellings(words)
         ranks = self.hashes.get_indexer(hashes)
         listed = ranks >= 0
         symbols = EDGE + 1 + np.where(listed & (ranks < _WORD_SYMBOLS), ranks, _WORD_SYMBOLS + endings)
         classes = _classes(ranks, endings)
-        log_shares = self.log_rest[classes]
-        log_shares[listed] = self.log_shares[ranks[listed]]
-        return symbols[words.codes], classes[words.codes], log_shares[words.codes]
+        log_shares = -self.log_totals[classes]
+        log_shares[listed] += self.log_counts[ranks[listed]]
+        codes = words.codes.astype(np.intp)
+        is_unlisted = ~listed[codes]
+        unlisted = as_lists(hashes[codes[is_unlisted]], bounds_of(is_unlisted)[words.bounds])
+        return Tokens(symbols[codes], classes[codes], log_shares[codes], unlisted)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. It takes a few megabytes, set by its parameters and not by the corpus."""
+    """A trained model. ``shares`` and ``network`` take a few megabytes and go to every task.
+
+    ``rare_words`` grows with the corpus and stays in the shared folder. It has the ``hash`` and count ``n`` of every
+    unlisted word that occurs more than once.
+    """
 
     shares: WordShares
     network: Network
+    rare_words: DataFrame
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,43 +113,39 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": hashes, "ending": endings, "n": counts}).filter(pa.array(counts > 0))
 
 
-def _word_shares(texts: DataFrame, listed_words: int) -> tuple[WordShares, np.ndarray]:
-    """Count all words. Returns their shares of their classes, and the logarithm of each class's share."""
+def _word_shares(texts: DataFrame, listed_words: int) -> tuple[WordShares, DataFrame]:
+    """Count all words, and part them into the listed ones and the rare ones."""
     counts = store_and_release(
         texts.mapInArrow(_count, "hash long, ending long, n long").groupBy("hash", "ending").agg(F.sum("n").alias("n"))
     )
     # Counts that sum to N take at most sqrt(2N) values, so their histogram is small, and says where the list ends.
     histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     unlisted = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > listed_words]
-    listed = counts.where(F.col("n") > int(unlisted.max(initial=0))).toArrow()
-    listed = listed.sort_by([("n", "descending"), ("hash", "ascending")])
+    is_listed = F.col("n") > int(unlisted.max(initial=0))
+    listed = counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("hash", "ascending")])
     hashes, endings, n = (column.to_numpy() for column in listed.columns)
-    totals = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
-    all_endings, n_tokens, n_words = (column.to_numpy() for column in totals.columns)
-
-    def by_ending(some_endings: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(_WORD_CLASSES + some_endings % _WORD_CLASSES, values, N_CLASSES)
+    rest = counts.where(~is_listed)
+    rest_endings, rest_n = (column.to_numpy() for column in rest.groupBy("ending").sum("n").toArrow().columns)
 
-    unseen = np.arange(N_CLASSES) >= _WORD_CLASSES
-    rest_tokens = by_ending(all_endings, n_tokens) - by_ending(endings, n) + unseen
-    rest_words = by_ending(all_endings, n_words) - by_ending(endings) + 1
-    classes = _classes(np.arange(len(n)), endings)
-    class_tokens = np.maximum(np.bincount(classes, n, N_CLASSES) + rest_tokens, 1)
-    log_rest = np.log(np.maximum(rest_tokens, 1) / rest_words / class_tokens)
-    shares = WordShares(pd.Index(hashes), np.log(n / class_tokens[classes]), log_rest)
-    return shares, np.log(class_tokens / class_tokens.sum())
+    totals = (
+        np.bincount(_classes(np.arange(len(n)), endings), n, N_CLASSES)
+        + np.bincount(_classes(np.full(len(rest_n), -1), rest_endings), rest_n, N_CLASSES)
+        + (np.arange(N_CLASSES) >= _WORD_CLASSES)
+    )
+    shares = WordShares(pd.Index(hashes), np.log(n), np.log(np.maximum(totals, 1)))
+    return shares, rest.where("n > 1").select("hash", "n")
 
 
-def _train_on(texts: DataFrame, model: MaskedModel, batch_words: int) -> Network:
-    """Let every task run Adagrad over its texts from the model's weights, and average the results by words seen."""
+def _train_on(texts: DataFrame, shares: WordShares, initial: Network, batch_words: int) -> Network:
+    """Let every task run Adagrad over its texts from the initial weights, and average the results by words seen."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = model.network.weights.copy()
-        network, energy = replace(model.network, weights=weights), np.ones_like(weights)
+        weights = initial.weights.copy()
+        network, energy = replace(initial, weights=weights), np.ones_like(weights)
         random, n_seen = np.random.default_rng(0), 0
         for chunk in chunks(batches, _CHUNK_BYTES):
             words = Words.of(chunk["text"])
-            symbols, classes, _ = model.shares.look_up(words)
+            symbols, classes, *_ = shares.look_up(words)
             contexts, order = network.contexts(symbols, words.owners()), random.permutation(len(symbols))
             for start in range(0, len(order), batch_words):
                 some = order[start : start + batch_words]
@@ -138,9 +160,9 @@ def _train_on(texts: DataFrame, model: MaskedModel, batch_words: int) -> Network
     mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("n")).alias("mean")
     trained = texts.mapInArrow(descend, "slice long, weights array<double>, n double")
     if not (slices := trained.groupBy("slice").agg(mean).collect()):
-        return model.network
+        return initial
     weights = np.concatenate([row.mean.toArray() for row in sorted(slices, key=lambda row: row.slice)])
-    return replace(model.network, weights=weights.astype(np.float32))
+    return replace(initial, weights=weights.astype(np.float32))
 
 
 def train_masked_model(
@@ -155,35 +177,59 @@ def train_masked_model(
     """Train on all of ``text``, with ``radius`` words to each side of the masked one and ``width`` hidden units.
 
     An epoch takes the documents in ``shards`` parts, and the tasks' weights are averaged after each. Up to
-    ``listed_words`` of the most frequent words keep their own counts. Null texts count as empty, and repeated rows as
-    often as they occur. Without any words, all classes are equally likely. The same input splits give the same model.
+    ``listed_words`` of the most frequent words are looked up within tasks, and the others by a join; each keeps its own
+    count. Null texts count as empty, and repeated rows as often as they occur. Without any words, all classes are
+    equally likely. The same input splits give the same model.
     """
     texts = docs.select(whole_text())
-    shares, class_log_shares = _word_shares(texts, listed_words)
-    model = MaskedModel(shares, Network.untrained(radius, width, class_log_shares))
+    shares, rare_words = _word_shares(texts, listed_words)
+    network = Network.untrained(radius, width, shares.log_totals - np.logaddexp.reduce(shares.log_totals))
     for step in range(epochs * shards):
         shard = texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        model = replace(model, network=_train_on(shard, model, batch_words))
-    return model
+        network = _train_on(shard, shares, network, batch_words)
+    return MaskedModel(shares, network, rare_words)
 
 
-def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood``, the sum over all words of ln P(word | neighbours), and ``perplexity``.
-
-    A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Rows are independent, other
-    columns pass through unless they have one of the new names, and an empty table stays empty.
-    """
+def _listed_scores(shares: WordShares, network: Network) -> dict[str, Column]:
+    """The ``n_tokens`` of ``text``, its ``log_likelihood`` if its ``unlisted`` words were seen once, and those."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[dict]:
         for texts in batches:
             words = Words.of(texts)
-            symbols, classes, logs = model.shares.look_up(words)
+            symbols, classes, logs, unlisted = shares.look_up(words)
             owners = words.owners()
-            contexts = model.network.contexts(symbols, owners)
+            contexts = network.contexts(symbols, owners)
             for start in range(0, len(logs), _SCORED_TOGETHER):
                 some = slice(start, start + _SCORED_TOGETHER)
-                logs[some] += model.network.log_probabilities(contexts[:, some], classes[some])
-            yield {"n_tokens": words.counts(), "log_likelihood": np.bincount(owners, logs, len(texts)).astype(float)}
+                logs[some] += network.log_probabilities(contexts[:, some], classes[some])
+            sums = np.bincount(owners, logs, len(texts)).astype(float)
+            yield {"n_tokens": words.counts(), "log_likelihood": sums, "unlisted": unlisted}
+
+    return text_fields(score, "n_tokens long, log_likelihood double, unlisted array<long>", _CHUNK_BYTES)
+
+
+def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Add ``n_tokens``, ``log_likelihood``, the sum over all words of ln P(word | neighbours), and ``perplexity``.
+
+    A word that the model has not seen is scored as if seen once. A null or blank text has no tokens, a log-likelihood
+    of 0 and a null perplexity. Rows are independent, other columns pass through unless they have one of the new names,
+    and an empty table stays empty.
+    """
+    digest = F.unhex(F.sha2(whole_text(), 256))
+    scored = docs.select(whole_text()).withColumns({"digest": digest, **_listed_scores(model.shares, model.network)})
+    distinct = scored.drop("text").dropDuplicates(["digest"])
+    texts = store_and_release(distinct.withColumn("number", F.monotonically_increasing_id()))
+    gains = (
+        texts.select("number", F.explode("unlisted").alias("hash"))
+        .join(model.rare_words, "hash")
+        .groupBy("number")
+        .agg((F.sum((F.log("n") / _LOG_UNIT).cast("long")) * _LOG_UNIT).alias("gain"))
+    )
 
-    scored = docs.withColumns(text_fields(score, "n_tokens long, log_likelihood double", _CHUNK_BYTES))
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    name = f"scores_{uuid.uuid4().hex}"
+    whole = F.expr("struct(digest, n_tokens, log_likelihood + coalesce(gain, 0) AS log_likelihood)")
+    found = docs.join(texts.join(gains, "number", "left").select(whole.alias(name)), digest == F.col(name).digest)
+    n_tokens, log_likelihood = F.col(name).n_tokens, F.col(name).log_likelihood
+    perplexity = F.exp(-F.try_divide(log_likelihood, n_tokens))
+    columns = {"n_tokens": n_tokens, "log_likelihood": log_likelihood, "perplexity": perplexity}
+    return found.withColumns(columns).drop(name)

@@ -21,19 +21,26 @@ def walk(seed):
     return [VOCABULARY[at % 50] for at in np.cumsum([chance.randrange(50), *chance.choices([1, 2], k=79)])]
 
 
+COUNTS = Counter(word for number in range(600) for word in walk(number))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, " ".join(walk(number))) for number in range(600)] + [(None, None), (1, "")]
     return train_masked_model(frame(spark, rows), batch_words=128, listed_words=40)
 
 
-def log_probabilities(model, words):
-    """Each word's score from a window that is cut out by hand."""
-    for at in range(len(words)):
-        window = Words.of(pa.array([" ".join(words[max(at - 2, 0) : at + 3])]))
-        symbols, classes, log_shares = model.shares.look_up(window)
+def log_probabilities(model, words, counts=COUNTS):
+    """Each word's score from a window that is cut out by hand, and from plain counts of the training words."""
+    class_counts = Counter(range(N_CLASSES // 2, N_CLASSES))
+    for word, its_class in zip(counts, model.shares.look_up(Words.of(pa.array(list(counts)))).classes):
+        class_counts[its_class] += counts[word]
+    for at, word in enumerate(words):
+        window, middle = Words.of(pa.array([" ".join(words[max(at - 2, 0) : at + 3])])), min(at, 2)
+        symbols, classes, *_ = model.shares.look_up(window)
         contexts = model.network.contexts(symbols, window.owners())
-        yield (model.network.log_probabilities(contexts, classes) + log_shares)[min(at, 2)]
+        share = counts.get(word.lower(), 1) / class_counts[classes[middle]]
+        yield model.network.log_probabilities(contexts, classes)[middle] + math.log(share)
 
 
 def test_held_out_texts_score_far_better_than_their_shuffled_words(spark, model):
@@ -65,6 +72,21 @@ def test_scores_sum_over_all_words_of_odd_rows(spark, model):
             assert row.log_likelihood == pytest.approx(sum(log_probabilities(model, words_of(row.text))), rel=1e-4)
 
 
+def test_words_beyond_the_list_keep_their_own_counts(spark):
+    counts = Counter({f"{n}-times": n for n in range(1, 61)})
+    words = random.Random(0).sample(list(counts.elements()), counts.total())
+    rows = [(start, " ".join(words[start : start + 30])) for start in range(0, len(words), 30)]
+    short_list = train_masked_model(frame(spark, rows), shards=1, listed_words=5)
+    assert sorted(row.n for row in short_list.rare_words.collect()) == list(range(2, 56))
+
+    docs = frame(spark, [*rows, *rows[:3], (None, "unseen 7-TIMES")]).selectExpr("*", "1 AS digest", "2 AS n_tokens")
+    scored = with_pseudo_likelihood(docs, short_list).collect()
+    assert len(scored) == len(rows) + 4
+    for row in scored:
+        assert (row.digest, row.n_tokens) == (1, len(row.text.split()))
+        assert row.log_likelihood == pytest.approx(sum(log_probabilities(short_list, row.text.split(), counts)), 1e-5)
+
+
 def test_slopes_are_the_gradient():
     chance, untrained = np.random.default_rng(0), Network.untrained(2, 4, np.zeros(N_CLASSES))
     weights, direction = chance.normal(0, 0.3, (2, len(untrained.weights)))

@@ -2,6 +2,9 @@
 
 Each place in the window has its own table of embeddings. Their sum goes through ``tanh`` and a softmax. The middle of
 the window is never an input, so every word of a text is predicted as if it alone were masked, in a single pass.
+
+The softmax is a tree of two levels (Goodman, 2001): its root chooses among groups of classes, and the group's own fork
+chooses the class. Only the two forks on the way to a word's class are normalised.
 """
 
 from __future__ import annotations
@@ -10,11 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_BRANCHES = 8
+_FORKS = 1 + _BRANCHES
+_OUTPUTS = _FORKS * _BRANCHES
+
 N_SYMBOLS = 1 << 11
-N_CLASSES = 64
+N_CLASSES = _BRANCHES**2
 EDGE = 0
 
 
+def _paths(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word, the fork and the branch taken for the first step of every word, and then for the second."""
+    groups, members = np.divmod(classes, _BRANCHES)
+    forks = np.concatenate([np.zeros_like(groups), 1 + groups])
+    return np.tile(np.arange(len(classes)), 2), forks, np.concatenate([groups, members])
+
+
 @dataclass(frozen=True)
 class Network:
     """``radius`` words to each side and ``width`` hidden units. All ``weights`` lie in one array, to be averaged."""
@@ -26,13 +40,14 @@ class Network:
     @classmethod
     def untrained(cls, radius: int, width: int, class_log_shares: np.ndarray) -> Network:
         """A network that gives each class its share of the corpus, whatever the context."""
-        output = np.random.default_rng(0).normal(0, width**-0.5, width * N_CLASSES)
-        weights = np.concatenate([np.zeros(2 * radius * N_SYMBOLS * width), output, class_log_shares])
+        output = np.random.default_rng(0).normal(0, width**-0.5, width * _OUTPUTS)
+        group_log_shares = np.logaddexp.reduce(class_log_shares.reshape(-1, _BRANCHES), axis=1)
+        weights = np.concatenate([np.zeros(2 * radius * N_SYMBOLS * width), output, group_log_shares, class_log_shares])
         return cls(radius, width, weights.astype(np.float32))
 
     def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, output, bias = np.split(self.weights, [-(self.width + 1) * N_CLASSES, -N_CLASSES])
-        return embeddings.reshape(-1, self.width), output.reshape(N_CLASSES, self.width), bias[:, None]
+        embeddings, output, bias = np.split(self.weights, [-(self.width + 1) * _OUTPUTS, -_OUTPUTS])
+        return embeddings.reshape(-1, self.width), output.reshape(_OUTPUTS, self.width), bias.reshape(_FORKS, -1)
 
     def contexts(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The embedding rows of each word's neighbours, a column per word. Beyond its text stands ``EDGE``."""
@@ -42,30 +57,35 @@ class Network:
         offsets = [offset for offset in range(-self.radius, self.radius + 1) if offset]
         return np.stack([padded[at + offset] + place * N_SYMBOLS for place, offset in enumerate(offsets)])
 
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden units, a row per word, and the relative odds of the classes, a column per word."""
+    def _forward(self, contexts: np.ndarray, words: np.ndarray, forks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden units, a row per word, and the probabilities of the branches, a column per word and fork."""
         embeddings, output, bias = self._layers()
         hidden = np.tanh(embeddings.take(contexts, axis=0).sum(axis=0))
-        scores = output @ hidden.T
-        scores += bias
+        at_forks = (hidden @ output.T).reshape(-1, _BRANCHES).take(words * _FORKS + forks, axis=0)
+        scores = (at_forks + bias.take(forks, axis=0)).T.copy()
         scores -= scores.max(axis=0)
-        return hidden, np.exp(scores, out=scores)
+        odds = np.exp(scores, out=scores)
+        odds *= 1 / odds.sum(axis=0)
+        return hidden, odds
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each word's class."""
-        _, odds = self._forward(contexts)
-        chosen = odds[classes, np.arange(len(classes))] / odds.sum(axis=0)
-        return np.log(np.maximum(chosen, np.finfo(np.float32).tiny))
+        words, forks, taken = _paths(classes)
+        _, branches = self._forward(contexts, words, forks)
+        steps = np.maximum(branches[taken, np.arange(len(taken))], np.finfo(np.float32).tiny)
+        return np.log(steps).reshape(2, -1).sum(axis=0)
 
     def slopes(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities, laid out like the weights."""
         embeddings, output, _ = self._layers()
-        hidden, errors = self._forward(contexts)
-        errors *= 1 / errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] -= 1
-        inner = ((output.T @ errors) * (1 - hidden * hidden).T).astype(float)
+        words, forks, taken = _paths(classes)
+        hidden, branches = self._forward(contexts, words, forks)
+        branches[taken, np.arange(len(taken))] -= 1
+        errors = np.zeros((len(classes), _OUTPUTS), self.weights.dtype)
+        errors.reshape(-1, _BRANCHES)[words * _FORKS + forks] = branches.T
+        inner = ((errors @ output) * (1 - hidden * hidden)).T.astype(float, order="C")
 
         by_unit = np.zeros(embeddings.shape[::-1], self.weights.dtype)
         for table, rows in zip(np.split(by_unit, len(contexts), axis=1), contexts & (N_SYMBOLS - 1)):
             table[:] = [np.bincount(rows, unit, N_SYMBOLS) for unit in inner]
-        return np.concatenate([by_unit.T.ravel(), (errors @ hidden).ravel(), errors.sum(axis=1)])
+        return np.concatenate([by_unit.T.ravel(), (errors.T @ hidden).ravel(), errors.sum(axis=0)])

@@ -23,7 +23,7 @@ BAND_EDGES = 32
 _EDGE_BYTES = 100
 
 # Rounding leaves less than this share of the summed terms between shapes that do not meet.
-_NOISE = 1e-9
+_NOISE = 1e-12
 
 
 def _edges(layer: DataFrame, id_col: str) -> DataFrame:

@@ -14,7 +14,9 @@ from rollgap.llm.bpe import Vocabulary, with_token_ids
 from rollgap.llm.decontamination import flag_contaminated
 from rollgap.llm.masked_lm import train_masked_model, with_pseudo_likelihood
 from rollgap.llm.near_duplicates import near_duplicate_components
+from rollgap.llm.periodic_runs import with_periodic_runs
 from rollgap.llm.quality import learn_quality_rules, with_quality
+from rollgap.llm.quality_classifier import train_quality_classifier, with_quality_score, with_statistics
 from rollgap.llm.secret_scan import FORMS, common_identifiers, with_secrets
 from rollgap.llm.substrings import remove_repeated_passages
 from rollgap.llm.tasks import use_small_batches
@@ -24,6 +26,7 @@ from rollgap.llm.warc_writer import PAGE_FIELD, write_warc
 from rollgap.runtime import materialize, scratch_dir
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,14 +83,42 @@ def close_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
+def _held_out() -> Column:
+    """A quarter of the ids, whose labels are never learned from, so that scores can be judged on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def _predictions(scored: DataFrame, score: str, least: float) -> DataFrame:
+    predicted = (F.col(score) >= least).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), F.col(score).alias("score"), predicted)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its toxicity. A quarter of the ids is held out from learning, so that the scores can be judged."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    """Per document, its toxicity and whether it was held out from learning."""
     docs = table(spark, data_dir, "documents")
-    scored = with_toxicity(docs, learn_lexicon(docs, table(spark, data_dir, "labels").where(~held_out)))
-    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int")
-    return scored.select(
-        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted")
+    scored = with_toxicity(docs, learn_lexicon(docs, table(spark, data_dir, "labels").where(~_held_out())))
+    return _predictions(scored, "toxicity", TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is good and whether it was held out from learning."""
+    described = materialize(with_statistics(table(spark, data_dir, "documents")).select("doc_id", "statistics"))
+    classifier = train_quality_classifier(described, table(spark, data_dir, "labels").where(~_held_out()))
+    return _predictions(with_quality_score(described, classifier), "quality_score", GOOD_FROM)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the first that repeats most often, and digests of all and the rest."""
+    keep_steeper = "(best, run) -> if(run.length * best.period > best.length * run.period, run, best)"
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    found = with_periodic_runs(docs).withColumn("best", F.expr(f"aggregate(runs, get(runs, 0), {keep_steeper})"))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
     )
 
 

@@ -98,17 +98,14 @@ def store_and_release(df: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
-    """The ``text`` and boolean ``label`` of up to ``max_examples`` labelled ids, picked by hash, with their ``doc_id``.
-
-    Null ids and labels are ignored. An id that is labelled both ways is ignored too.
-    """
+def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One boolean ``label`` per ``doc_id``. Null ids and labels are ignored, as is an id that is labelled both ways."""
     verdicts = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).cast("boolean").alias("label"))
-    agreed = (
-        verdicts.dropna()
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-    )
-    sample = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).select("doc_id", "label")
+    both = verdicts.dropna().groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    return both.where("label = highest").drop("highest")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``label`` for up to ``max_examples`` of the ``agreed_labels``, picked by hash."""
+    sample = agreed_labels(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return id_and_text(docs).join(F.broadcast(sample), "doc_id")

@@ -29,6 +29,10 @@ def labels_of(folder, column):
     return dict(rows_of(folder, "labels", ["doc_id", column]))
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 def test_repeated_passages(spark, folder):
     found = queries.repeated_passages(spark, folder)
     expected = [(i, *counts, digest(kept)) for i, kept, *counts in without_earlier_windows(rows_of(folder), 13)]
@@ -70,12 +74,32 @@ def test_close_copies(spark, folder):
 def test_toxicity_on_held_out_labels(spark, test_data):
     folder = str(test_data / "sf0.1")
     found, labels = queries.toxicity_scores(spark, folder).collect(), labels_of(folder, "toxic")
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
+    assert all(row.held_out == is_held_out(row.doc_id) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in labels)
     assert outcomes[1, 1] >= 9 * max(outcomes[1, 0], outcomes[0, 1], 1)
 
 
+def test_quality_scores_on_held_out_labels(spark, test_data):
+    folder = str(test_data / "sf0.1")
+    found, labels = queries.quality_scores(spark, folder).collect(), labels_of(folder, "quality")
+    assert sorted(row.doc_id for row in found) == sorted(doc_id for doc_id, _ in rows_of(folder))
+    assert all(row.held_out == is_held_out(row.doc_id) for row in found)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in labels)
+    assert outcomes[0, 0] >= 19 * max(outcomes[0, 1], outcomes[1, 0], 1)
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
+def test_held_out_labels_change_no_score(spark, folder, tmp_path, query):
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
+    labels.loc[labels.doc_id.map(is_held_out), ["quality", "toxic"]] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{folder}/documents.parquet"), tmp_path / "documents.parquet")
+    given, flipped = ({row.doc_id: row.score for row in query(spark, at).collect()} for at in (folder, str(tmp_path)))
+    assert flipped == pytest.approx(given, abs=1e-9)
+
+
 def test_archived_pages(spark, folder):
     payloads = [(page_id, html.encode()) for page_id, html in rows_of(folder, "pages", ["page_id", "html"])]
     keepers = {payload: page_id for page_id, payload in sorted(payloads)}

@@ -141,16 +141,17 @@ def plan_repairs(conversations: DataFrame, costs: EditCosts = EditCosts(), page_
     """The cheapest edits that turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into well-formed dialogues.
 
     Roles count by their initial, and must end up as ``(s?(ua)+)?``. A turn has the first of these faults that holds:
-    ``blank`` (only ASCII white space), ``duplicate`` (an earlier turn has its role and text) and ``truncated`` (does not
-    end in ``.``, ``!`` or ``?``). Blank and duplicate turns must be deleted.
+    ``blank`` (only ASCII white space), ``duplicate`` (an earlier turn has its role and text) and ``truncated`` (does
+    not end in ``.``, ``!`` or ``?``). Blank and duplicate turns must be deleted.
 
     There is a row per ``conv_id`` and ``page`` of ``page_turns`` turns, so nearly always one, which ``is_whole``. Each
     of its ``steps`` has the ``edit`` (D, I, K or R), its ``cost``, the turn's number ``turn``, ``fault`` and
-    ``old_role``, all null for an insertion, and the resulting ``role`` and ``text``. Ties go to the edits that sort first.
+    ``old_role``, all null for an insertion, and the resulting ``role`` and ``text``. Ties go to the edits that sort
+    first.
 
-    Turns are ordered by ``turn`` (null first), then role and text, and a repeated row is a duplicate. A null role or text
-    is empty, and rows without ``conv_id`` are one conversation. Very long texts stay whole, so a task must hold a page of
-    them. Other columns are ignored, and an empty table gives no rows.
+    Turns are ordered by ``turn`` (null first), then role and text, and a repeated row is a duplicate. A null role or
+    text is empty, and rows without ``conv_id`` are one conversation. Very long texts stay whole, so a task must hold a
+    page of them. Other columns are ignored, and an empty table gives no rows.
     """
     if page_turns < 2:
         raise ValueError("page_turns must be at least 2")
@@ -199,8 +200,9 @@ def audit_repairs(repairs: DataFrame, expected: DataFrame | None = None) -> Data
 
     It counts the ``gaps`` (missing turn numbers, ignoring nulls), the turns with each fault, and the ``illegal``
     neighbours, whose initials are not ``su``, ``ua`` or ``au``. ``cost`` and ``audit`` are the edits' sum and letters,
-    and ``repaired_sha256`` covers the resulting lines of ``role:text``. A digest is sequential, but takes in one page at
-    a time. Given ``expected``, there is a row for each of its ``conv_id`` values instead, with zeros if it has no turns.
+    and ``repaired_sha256`` covers the resulting lines of ``role:text``. A digest is sequential, but takes in one page
+    at a time. Given ``expected``, there is a row for each of its ``conv_id`` values instead, with zeros if it has no
+    turns.
     """
 
     def account(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +215,5 @@ def audit_repairs(repairs: DataFrame, expected: DataFrame | None = None) -> Data
     if expected is None:
         return report
     ids, nothing = expected.selectExpr("bigint(conv_id) AS id").distinct(), _account(None, iter(()))
-    return ids.join(report, F.expr("id <=> conv_id"), "left").select(
-        F.col("id").alias("conv_id"), *(F.coalesce(name, F.lit(nothing[name])).alias(name) for name in _REPORT.names[1:])
-    )
+    figures = (F.coalesce(name, F.lit(nothing[name])).alias(name) for name in _REPORT.names[1:])
+    return ids.join(report, F.expr("id <=> conv_id"), "left").select(F.col("id").alias("conv_id"), *figures)

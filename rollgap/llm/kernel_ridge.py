@@ -41,7 +41,7 @@ def _blocks(vectors: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Maps vectors to the sines and cosines of random projections. Values are first held within ``low`` and ``high``."""
+    """Maps vectors, clipped to ``low`` and ``high``, to the sines and cosines of random projections."""
 
     frequencies: np.ndarray
     low: np.ndarray | float = -np.inf
@@ -148,7 +148,7 @@ def fit_classifier(
 ) -> KernelClassifier | None:
     """Learn the boolean ``label`` from the finite, equally long ``vector`` of all rows; None if there are none.
 
-    Each dimension is scaled by its own spread, so that two typical vectors have a kernel value of about 1/e. Equal
+    The kernel's exponent is the mean squared difference of two vectors, in standard deviations of each dimension. Equal
     vectors share a fold, so that copies cannot vouch for each other.
     """
     fold = F.pmod(F.xxhash64("vector"), F.lit(N_FOLDS)).alias("fold")
@@ -158,7 +158,7 @@ def fit_classifier(
     if not spreads.num_rows:
         return None
     _, counts, deviations, low, high = (column.to_numpy() for column in spreads.columns)
-    bandwidths = np.where(low < high, deviations, 1) * np.sqrt(len(deviations))
+    bandwidths = np.where(low < high, deviations, 1) * np.sqrt(len(deviations) / 2)
     features = FourierFeatures.draw(bandwidths, n_features, seed, low, high)
 
     equations = normal_equations(examples.coalesce(1 + int(counts[0]) // _TASK_EXAMPLES), features, N_FOLDS)

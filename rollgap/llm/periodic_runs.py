@@ -123,7 +123,7 @@ def _describe(texts: pa.Array, min_repeats: int, min_words: int) -> dict[str, pa
 
 
 def with_periodic_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int = MIN_WORDS) -> DataFrame:
-    """Add the ``runs`` in ``text`` of at least ``min_repeats`` periods and ``min_words`` words, and the text without them.
+    """Add the ``runs`` in ``text`` of at least ``min_repeats`` periods and ``min_words`` words, and ``collapsed``.
 
     A run has its ``start``, counting words from 0, its ``length`` and its ``period``; runs are ordered by start and
     then period, and may overlap. ``collapsed`` is the words that follow the first period of no run, with one space

@@ -1,7 +1,7 @@
 """Scoring the quality of documents with a kernel classifier on their statistics.
 
-Unlike rules, which keep or reject, it gives a calibrated probability by which a corpus can be ranked or mixed. Texts are
-read only by ``with_statistics``. Store its few numbers per document, and training and scoring share one pass.
+Unlike rules, which keep or reject, it gives a calibrated probability by which a corpus can be ranked or mixed. Texts
+are read only by ``with_statistics``. Store its few numbers per document, and training and scoring share one pass.
 """
 
 from __future__ import annotations

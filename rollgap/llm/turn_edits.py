@@ -121,7 +121,7 @@ class Editor:
         )
 
     def transition(self, symbols: Sequence[Symbol], closes: bool) -> Transition:
-        """The transition of some turns. If it ``closes`` the dialogue, it completes that and leads back to ``START``."""
+        """The transition of some turns. One that ``closes`` the dialogue completes it and ends in ``START``."""
         runs = ((symbol, sum(1 for _ in equal)) for symbol, equal in groupby(symbols))
         powers = [self._power(symbol, bit) for symbol, n in runs for bit in range(n.bit_length()) if n >> bit & 1]
         return reduce(Transition.then, [*powers, self._closing] if closes else powers)

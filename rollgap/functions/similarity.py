@@ -5,13 +5,14 @@ from itertools import zip_longest
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD_BITS = 31
 _FULL_WORD = (1 << _WORD_BITS) - 1
 _MATRIX_CELLS = 30_000
+_BATCH_PAIRS = 2048
 
 
 def ratio(a: str, b: str) -> float:
@@ -38,6 +39,65 @@ def ratio(a: str, b: str) -> float:
     return 2 * matched / (len(a) + len(b))
 
 
+def _equal_places(left: np.ndarray, right: np.ndarray, lengths: np.ndarray, word: np.dtype) -> np.ndarray:
+    """Per place in the left text and pair, one bit for each place in the right text with the same character."""
+    height, width = max(lengths[0].max(), 1), 8 * word.itemsize
+    ours, theirs = (side.astype(f"U{n}").view(np.int32).reshape(-1, n) for side, n in ((left, height), (right, width)))
+    ours[np.arange(height) >= lengths[0, :, None]] = -1
+    theirs[np.arange(width) >= lengths[1, :, None]] = -2
+    return np.packbits(ours.T[:, :, None] == theirs, bitorder="little").view(word).reshape(height, -1)
+
+
+def _longest_matches(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per pair, the start on either side and the length of the first longest run of set bits along a diagonal."""
+
+    def followed(first: np.ndarray, rest: np.ndarray, step: int) -> np.ndarray:
+        both = np.zeros_like(first)
+        np.bitwise_and(first[:-step], rest[step:] >> step, out=both[:-step])
+        return both
+
+    # Where runs of 1, 2, 4 and so on start. The longest run is then put together from them, bit by bit of its length.
+    powers = [equal]
+    while (doubled := followed(powers[-1], powers[-1], 1 << len(powers) - 1)).any():
+        powers.append(doubled)
+    starts, lengths = equal, np.zeros(equal.shape[1], int)
+    for bit, power in reversed(list(enumerate(powers))):
+        longer = np.where(lengths > 0, followed(power, starts, 1 << bit), power)
+        grows = longer.any(axis=0)
+        starts, lengths = np.where(grows, longer, starts), lengths + grows * (1 << bit)
+    ours = (starts != 0).argmax(axis=0)
+    bits = starts[ours, np.arange(len(ours))]
+    return ours, np.bitwise_count(~bits & (bits - 1)), lengths
+
+
+def _matched_characters(equal: np.ndarray) -> np.ndarray:
+    """Take each pair's longest match, clear the bits that would cross or overlap it, and go on while any are left."""
+    matched, pairs = np.zeros(equal.shape[1], int), np.arange(equal.shape[1])
+    places, all_bits = np.arange(len(equal))[:, None], ~equal.dtype.type(0)
+    while (has_more := equal.any(axis=0)).any():
+        equal, pairs = equal.compress(has_more, axis=1), pairs[has_more]
+        ours, theirs, lengths = _longest_matches(equal)
+        matched[pairs] += lengths
+        before, after = ~(all_bits << theirs), all_bits << (theirs + lengths).astype(equal.dtype)
+        equal &= (places < ours) * before | (places >= ours + lengths) * after
+    return matched
+
+
+def ratios(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """``ratio`` for many pairs at once, with one machine word per character. Texts that fit none go one by one."""
+    left, right = np.asarray(left, object), np.asarray(right, object)
+    lengths = np.array([np.fromiter(map(len, texts), int, len(texts)) for texts in (left, right)])
+    longest, scores = lengths.max(axis=0), np.ones(len(left))
+    for word, shortest in ((np.dtype("<u4"), 1), (np.dtype("<u8"), 33)):
+        alike = np.flatnonzero((longest >= shortest) & (longest <= 8 * word.itemsize))
+        alike = alike[np.argsort(lengths[0, alike], kind="stable")]
+        for batch in (alike[start : start + _BATCH_PAIRS] for start in range(0, len(alike), _BATCH_PAIRS)):
+            equal = _equal_places(left[batch], right[batch], lengths[:, batch], word)
+            scores[batch] = 2 * _matched_characters(equal) / lengths[:, batch].sum(axis=0)
+    scores[longest > 64] = list(map(ratio, left[longest > 64], right[longest > 64]))
+    return scores
+
+
 def _common_subsequences(rows: list[str], columns: list[str], n_words: int) -> np.ndarray:
     """The length of the longest common subsequence of each row and column, bit-parallel (Hyyrö, 2004).
 
@@ -86,22 +146,27 @@ def ratio_ceilings(rows: Sequence[str], columns: Sequence[str]) -> np.ndarray:
     return np.divide(2 * common, total, out=np.ones(total.shape), where=total > 0)
 
 
+def as_texts(strings: pa.Array) -> np.ndarray:
+    """Python strings, with an empty one for null."""
+    return strings.fill_null("").to_numpy(zero_copy_only=False)
+
+
 def similarity(a: Column | str, b: Column | str) -> Column:
     """``ratio`` of two text columns; null counts as empty."""
 
-    @F.pandas_udf("double")
-    def ratios(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([ratio(one or "", other or "") for one, other in zip(left, right)], dtype="float64")
+    @F.arrow_udf("double")
+    def one_way(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(ratios(as_texts(left), as_texts(right)))
 
-    return ratios(a, b)
+    return one_way(a, b)
 
 
 def similarity_both_ways(a: Column | str, b: Column | str) -> Column:
     """A struct of the ``ratio`` from ``a`` to ``b``, ``forth``, and from ``b`` to ``a``, ``back``; null is empty."""
 
-    @F.pandas_udf("forth double, back double")
-    def ratios(left: pd.Series, right: pd.Series) -> pd.DataFrame:
-        pairs = zip(left.fillna(""), right.fillna(""))
-        return pd.DataFrame([(ratio(*pair), ratio(*pair[::-1])) for pair in pairs], columns=["forth", "back"])
+    @F.arrow_udf("forth double, back double")
+    def both_ways(left: pa.Array, right: pa.Array) -> pa.Array:
+        texts = as_texts(left), as_texts(right)
+        return pa.record_batch({"forth": ratios(*texts), "back": ratios(*texts[::-1])}).to_struct_array()
 
-    return ratios(a, b)
+    return both_ways(a, b)

@@ -1,28 +1,26 @@
 """Similarity joins between two tables of texts, within blocks.
 
-Pairs of texts never become rows. A block is cut into bundles of bounded size, so that a crowded one spreads over
-many tasks; there a cheap ceiling on the similarity decides which few pairs need the exact score. Nothing that
-could win is skipped.
+A block's pairs never become rows. A crowded block is searched through an index, and what that leaves open is cut into
+bundles of bounded size, which spread over many tasks. Within a bundle, a cheap ceiling on the similarity decides which
+few pairs need the exact score. Nothing that could win is skipped.
 """
 
-import heapq
-from collections.abc import Iterator, Sequence
-from itertools import repeat
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.functions.similarity import ratio, ratio_ceilings
+from rollgap.functions.similarity import as_texts, ratio_ceilings, ratios, similarity
+from rollgap.operators.deletion_index import PAIRS_PER_ENTRY, search_index
 from rollgap.operators.skew import skew_join, split_crowded
 from rollgap.runtime import task_count, union_all
 
 BUNDLE_SIZE = 1500
 
-_FEW_PAIRS = 48
+_FEW_PAIRS = 200
 _SCORED = "array<struct<text:string,candidate:string,rank_score:double,score:double>>"
-_PAIR = pa.struct({"text": pa.string(), "candidate": pa.string(), "rank_score": pa.float64(), "score": pa.float64()})
 
 
 def _cut_into_bundles(crowded: DataFrame, block: Sequence[str], size: int) -> DataFrame:
@@ -38,47 +36,55 @@ def _cut_into_bundles(crowded: DataFrame, block: Sequence[str], size: int) -> Da
     return sized.withColumn("text_share", shares("text")).withColumn("candidate_share", shares("candidate"))
 
 
-def _bundles(texts: DataFrame, candidates: DataFrame, block: Sequence[str], size: int) -> DataFrame:
+def _bundles(ordinary: DataFrame, crowded: DataFrame | None, block: Sequence[str], size: int) -> DataFrame:
     """Rows of about ``size`` texts and candidates at most, in which each pair of a block meets exactly once."""
-    both = union_all([texts.select(*block, "text"), candidates.select(*block, "candidate")])
-    ordinary, crowded = split_crowded(both, block, size)
     cut = ["text_share", "candidate_share", "n_candidates"]
     rows = ordinary.withColumns(dict.fromkeys(cut, F.lit(None).cast("long")))
     if crowded is not None:
         rows = union_all([rows, _cut_into_bundles(crowded, block, size)])
     return (
-        rows.repartition(task_count(texts.sparkSession), *block, *cut)
+        rows.repartition(task_count(rows.sparkSession), *block, *cut)
         .groupBy(*block, *cut)
-        .agg(F.collect_list("text").alias("texts"), F.collect_list("candidate").alias("candidates"))
+        .agg(F.collect_list("text").alias("texts"), F.sort_array(F.collect_list("candidate")).alias("candidates"))
         .where("size(texts) > 0 AND size(candidates) > 0")
         .withColumn("n_candidates", F.coalesce("n_candidates", F.size("candidates")))
     )
 
 
-def _by_falling_ceiling(ceilings: np.ndarray, candidates: Sequence[str]) -> Iterator[tuple[float, str]]:
-    # Few are ever taken, so picking them one by one is cheaper than sorting.
-    for _ in candidates:
-        place = ceilings.argmax()
-        yield ceilings[place], candidates[place]
-        ceilings[place] = -1
-
-
-def _score_bundle(texts: Sequence[str], candidates: Sequence[str], cutoff: float, top: int | None) -> list[tuple]:
-    if len(texts) * len(candidates) <= _FEW_PAIRS:
-        prospects = repeat([(1.0, candidate) for candidate in candidates])
-    else:
-        prospects = (_by_falling_ceiling(ceilings, candidates) for ceilings in ratio_ceilings(texts, candidates))
-    scored = []
-    for text, hopeful in zip(texts, prospects):
-        best, needed = [], cutoff
-        for ceiling, candidate in hopeful:
-            if ceiling < needed:
-                break
-            if (rank_score := ratio(candidate, text)) >= needed:
-                (heapq.heappushpop if len(best) == top else heapq.heappush)(best, (rank_score, candidate))
-                needed = best[0][0] if len(best) == top else cutoff
-        scored += ((text, candidate, rank_score, ratio(text, candidate)) for rank_score, candidate in best)
-    return scored
+def _hopeful_pairs(texts: np.ndarray, candidates: np.ndarray, cutoff: float, top: int | None) -> np.ndarray:
+    """The pairs of one bundle whose ceiling reaches the cutoff and the scores of the text's most promising ones."""
+    ceilings, needed = ratio_ceilings(texts, candidates), cutoff
+    if top and top < len(candidates):
+        promising = np.argpartition(ceilings, -top)[:, -top:] if top > 1 else ceilings.argmax(axis=1)
+        scores = ratios(candidates[promising.ravel()], texts.repeat(top)).reshape(-1, top)
+        needed = np.maximum(scores.min(axis=1, keepdims=True), cutoff)
+    return np.argwhere(ceilings >= needed)
+
+
+def _places_among_equals(ordered: np.ndarray) -> np.ndarray:
+    return np.arange(len(ordered)) - ordered.searchsorted(ordered)
+
+
+def _score_bundles(left: pa.ListArray, right: pa.ListArray, cutoff: float, top: int | None) -> pa.ListArray:
+    """The similar pairs of each bundle, scored together. Candidates are sorted, so their places settle ties."""
+    texts, candidates = as_texts(left.flatten()), as_texts(right.flatten())
+    sizes = np.column_stack([left.value_lengths(), right.value_lengths()]).astype(int)
+    firsts, n_pairs = np.cumsum(sizes, axis=0) - sizes, sizes.prod(axis=1)
+
+    small = np.repeat(np.arange(len(sizes)), np.where(n_pairs <= _FEW_PAIRS, n_pairs, 0))
+    pairs = [firsts[small] + np.column_stack(divmod(_places_among_equals(small), sizes[small, 1]))]
+    for bundle in np.flatnonzero(n_pairs > _FEW_PAIRS):
+        rows, columns = map(slice, firsts[bundle], firsts[bundle] + sizes[bundle])
+        pairs.append(firsts[bundle] + _hopeful_pairs(texts[rows], candidates[columns], cutoff, top))
+    text, candidate = np.concatenate(pairs).T
+
+    rank_scores = ratios(candidates[candidate], texts[text])
+    ranked = np.lexsort([-candidate, -rank_scores, text])
+    kept = ranked[(rank_scores[ranked] >= cutoff) & (_places_among_equals(text[ranked]) < (top or np.inf))]
+    winners = texts[text[kept]], candidates[candidate[kept]]
+    columns = [*(pa.array(side, pa.string()) for side in winners), rank_scores[kept], ratios(*winners)]
+    scored = pa.record_batch(columns, ["text", "candidate", "rank_score", "score"]).to_struct_array()
+    return pa.ListArray.from_arrays(text[kept].searchsorted([*firsts[:, 0], len(texts)]), scored)
 
 
 def similar_pairs(
@@ -88,6 +94,7 @@ def similar_pairs(
     cutoff: float,
     top: int | None = None,
     bundle_size: int = BUNDLE_SIZE,
+    pairs_per_entry: float = PAIRS_PER_ENTRY,
 ) -> DataFrame:
     """Pair distinct ``text`` values with the similar distinct ``candidate`` values of their block.
 
@@ -98,8 +105,13 @@ def similar_pairs(
 
     @F.arrow_udf(_SCORED)
     def score_bundles(left: pa.Array, right: pa.Array) -> pa.Array:
-        scored = [_score_bundle(*bundle, cutoff, top) for bundle in zip(left.to_pylist(), right.to_pylist())]
-        return pa.array(scored, pa.list_(_PAIR))
+        return _score_bundles(left, right, cutoff, top)
 
-    bundles = _bundles(texts, candidates, block, bundle_size)
-    return bundles.select(*block, "n_candidates", F.inline(score_bundles("texts", "candidates")))
+    both = union_all([texts.select(*block, "text"), candidates.select(*block, "candidate")])
+    ordinary, crowded = split_crowded(both, block, bundle_size)
+    indexed = []
+    if crowded is not None and top:
+        found, crowded = search_index(crowded, block, cutoff, top, pairs_per_entry)
+        indexed = [found.withColumn("score", similarity("text", "candidate"))]
+    bundles = _bundles(ordinary, crowded, block, bundle_size)
+    return union_all([bundles.select(*block, "n_candidates", F.inline(score_bundles("texts", "candidates"))), *indexed])

@@ -1,9 +1,11 @@
 import random
+import string
 
 import numpy as np
 import pytest
 
-from rollgap.operators import linkage
+from rollgap.functions import similarity
+from rollgap.operators import fuzzy, linkage
 from rollgap.operators.cross_zip import cross_zip_matches
 from rollgap.operators.fuzzy import similar_pairs
 from tests.brute_force import ratio
@@ -79,6 +81,58 @@ def test_a_crowded_block_gives_the_same_as_scoring_all_pairs(spark, top, bundle_
         assert sorted(own, reverse=True)[:top] == sorted((row for row in scored if row[0] >= 0.6), reverse=True)[:top]
 
 
+def misspelt_block(n_streets, letters=string.ascii_uppercase, most_typos=1):
+    """Made-up streets under one house number and ZIP, and a misspelling of each."""
+    choose = random.Random(n_streets)
+    names = ["".join(choose.choices(letters, k=choose.randint(5, 9))) for _ in range(n_streets)]
+    streets, said = [name + choose.choice([" ST", " DR", " AVE"]) for name in names], []
+    for street in streets:
+        for _ in range(choose.randint(1, most_typos)):
+            place, letter = choose.randrange(len(street)), choose.choice(letters)
+            street = street[:place] + choose.choice(["", letter, letter + street[place]]) + street[place + 1 :]
+        said.append(street)
+    return (sorted({f"1 {street} 78701" for street in side}) for side in (said, streets))
+
+
+def best_pairs(spark, texts, candidates, top, **options):
+    named, found = {"text": texts, "candidate": candidates}, {}
+    sides = (frame(spark, f"block int, {name} string", [(0, key) for key in named[name]]) for name in named)
+    for row in similar_pairs(*sides, ["block"], 0.6, top, **options).collect():
+        found.setdefault(row.text, []).append((row.rank_score, row.candidate, row.score))
+    return {text: sorted(pairs, reverse=True)[:top] for text, pairs in found.items()}
+
+
+@pytest.mark.parametrize(("top", "most_sharers"), [(1, 128), (3, 3)])
+def test_the_index_finds_the_best_of_many_ties_at_any_depth(spark, monkeypatch, top, most_sharers):
+    monkeypatch.setattr("rollgap.operators.deletion_index._MOST_SHARERS", most_sharers)
+    texts, candidates = misspelt_block(160, "ABÑ", most_typos=5)
+    texts.append("1 " + "X" * 40 + " 78701")
+    ranked = {text: sorted(((ratio(other, text), other) for other in candidates), reverse=True) for text in texts}
+    expected = {key: [(*pair, ratio(key, pair[1])) for pair in ranked[key][:top] if pair[0] >= 0.6] for key in texts}
+    found = best_pairs(spark, texts, candidates, top, bundle_size=50, pairs_per_entry=0.2)
+    assert found == {text: pairs for text, pairs in expected.items() if pairs}
+
+
+def test_doubling_a_block_about_doubles_its_comparisons(spark, monkeypatch):
+    compared, totals = spark.sparkContext.accumulator(0), []
+
+    def counted(compare):
+        def count(*sides):
+            scores = compare(*sides)
+            compared.add(scores.size)
+            return scores
+
+        return count
+
+    for module, name in ((fuzzy, "ratio_ceilings"), (fuzzy, "ratios"), (similarity, "ratios")):
+        monkeypatch.setattr(module, name, counted(getattr(module, name)))
+    for n_streets in (8000, 16_000):
+        texts, candidates = misspelt_block(n_streets)
+        assert len(best_pairs(spark, texts, candidates, 1)) == len(texts)
+        totals.append(compared.value - sum(totals))
+    assert totals[0] < 10 * 8000 and totals[1] < 2.2 * totals[0]
+
+
 def pairs_across_zips(asked, keys, threshold):
     """By brute force. A pair is skipped only if the two keys have too few characters in common, in any order."""
     counts = np.array([np.bincount(list(key.upper().encode()), minlength=128) for key in keys])

@@ -1,8 +1,11 @@
+import random
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollgap.functions.similarity import ratio, ratio_ceilings, similarity
+from rollgap.functions.similarity import ratio, ratio_ceilings, ratios, similarity
 from tests import brute_force
 from tests.tables import frame, rows_of
 
@@ -15,6 +18,20 @@ def test_ratio_equals_the_standard_library(a, b):
     assert ratio(a, b) == brute_force.ratio(a, b)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(*[st.text("AB\0é𝟕", max_size=70)] * 2), max_size=20))
+def test_batches_of_any_texts_equal_the_standard_library(pairs):
+    left, right = [a for a, _ in pairs], [b for _, b in pairs]
+    assert ratios(left, right).tolist() == list(map(brute_force.ratio, left, right))
+
+
+def test_batches_at_the_edges_of_a_word_in_both_directions():
+    chance, lengths = random.Random(5), [0, 1, 2, 16, 31, 32, 33, 63, 64, 65]
+    texts = ["".join(chance.choices(letters, k=n)) for n in lengths for letters in ("A", "AB", "ABC", "ABCDEFGH") * 2]
+    left, right = zip(*product(texts, repeat=2))
+    assert ratios(left, right).tolist() == list(map(brute_force.ratio, left, right))
+
+
 @settings(deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=5), st.lists(TEXTS, min_size=1, max_size=5), st.integers(1, 4))
 def test_ceilings_hold_in_both_directions(rows, columns, repeats):

@@ -19,7 +19,8 @@ from rollgap.plans.run import Run
 from rollgap.runtime import spread
 from rollgap.settings import DEFAULTS, Settings
 from rollgap.sources.geo_tables import GeoTable, declare_geometry
-from rollgap.sources.shapefiles import field_names, read_shapefiles, write_point_shapefiles
+from rollgap.sources.shapefile_source import field_names
+from rollgap.sources.shapefiles import read_shapefiles, write_point_shapefiles
 
 
 def _usable() -> Column:

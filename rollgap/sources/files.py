@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -49,6 +50,14 @@ class Folder:
         child = self._child(name)
         return self._fs.getFileStatus(child).getModificationTime(), self._fs.getContentSummary(child).getLength()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file that must not exist yet."""
         stream = self._fs.create(self._child(name), False)
@@ -87,6 +96,12 @@ def _entries(root: str, below: str, recursive: bool) -> pa.Table:
     return pa.table([names, paths, [info.size for info in infos], [info.mtime_ns for info in infos]], schema=_LISTING)
 
 
+def file_sizes(folder: str) -> dict[str, int]:
+    """The size of every file below an existing folder by its relative name, without a session."""
+    files = _entries(folder, "", recursive=True).select(["name", "size"]).drop_null()
+    return dict(zip(*files.to_pydict().values()))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative ``name``, full ``path``, ``size`` and time ``modified`` of every file below an existing folder.
 
@@ -116,3 +131,28 @@ def write_file(path: str, chunks: Iterable[bytes]) -> None:
         for chunk in chunks:
             stream.write(chunk)
     filesystem.move(draft, inner)
+
+
+class Drafts:
+    """A new folder of its own beside ``target``, in whose subfolders tasks write what may become part of that."""
+
+    def __init__(self, target: str):
+        self._target = target
+        self.path = posixpath.join(posixpath.dirname(target), f".drafts-{uuid.uuid4().hex}")
+
+    def commit(self, files: Iterable[tuple[str, str]]) -> None:
+        """Make the given subfolders' named files the target, in one rename where there is such a thing."""
+        filesystem, drafts = _resolve(self.path)
+        filesystem.create_dir(whole := f"{drafts}/whole")
+        target, renames_folders = _resolve(self._target)[1], filesystem.type_name in ("local", "hdfs")
+        for subfolder, name in files:
+            filesystem.move(f"{drafts}/{subfolder}/{name}", f"{whole if renames_folders else target}/{name}")
+        if renames_folders:
+            filesystem.move(whole, target)
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the drafts, as far as no lost attempt is still writing there."""
+        filesystem, drafts = _resolve(self.path)
+        with suppress(OSError):
+            filesystem.delete_dir(drafts)

@@ -20,7 +20,8 @@ ADDRESS_COLUMNS = ["row_id", "oa_street_address", "oa_number", "oa_street", "oa_
 # The most streets of one house number and postcode that are sorted together.
 SORTED_ROWS = 1000
 
-_HOUSE = ["oa_postcode", "oa_number"]
+# Only addresses that agree in these can drop each other, or compete for a voter.
+ADDRESS_BLOCK = ["oa_postcode", "oa_number"]
 
 
 def invalid_reason() -> Column:
@@ -65,13 +66,13 @@ def _street_endings(addresses: DataFrame) -> DataFrame:
     into an equi-join, however many streets share the number and postcode.
     """
     # One bit per length; lengths 64 apart share a bit, which only costs a needless ending.
-    lengths = addresses.groupBy(*_HOUSE).agg(
+    lengths = addresses.groupBy(*ADDRESS_BLOCK).agg(
         F.expr("bit_or(shiftleft(1L, length(oa_street) % 64)) AS _lengths"),
         F.expr("min(length(oa_street)) AS _shortest"),
         F.expr("max(length(oa_street)) AS _longest"),
     )
     return (
-        skew_join(addresses, lengths.where("_shortest < _longest"), _HOUSE)
+        skew_join(addresses, lengths.where("_shortest < _longest"), ADDRESS_BLOCK)
         .where("_shortest < length(oa_street)")
         .selectExpr("*", "explode(sequence(_shortest, length(oa_street) - 1)) AS _length")
         .where("getbit(_lengths, _length % 64) = 1")
@@ -81,7 +82,7 @@ def _street_endings(addresses: DataFrame) -> DataFrame:
 
 def _longest_by_sorting(addresses: DataFrame) -> DataFrame:
     """Spelled backwards, a street that ends another is the start of the next different one in order."""
-    house = ", ".join(_HOUSE)
+    house = ", ".join(ADDRESS_BLOCK)
     in_order = f"OVER (PARTITION BY _hash, {house} ORDER BY _backwards)"
     return (
         addresses.selectExpr("*", f"xxhash64({house}) AS _hash", "reverse(oa_street) AS _backwards")
@@ -98,10 +99,10 @@ def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = SORTED_ROWS) -
     Sources often list ``N MAIN ST`` a second time as ``MAIN ST``. The ending is literal and may start inside a word.
     Up to ``sorted_rows`` streets of one number and postcode are sorted in one task; more are joined on their endings.
     """
-    few, many = split_crowded(addresses, _HOUSE, sorted_rows)
+    few, many = split_crowded(addresses, ADDRESS_BLOCK, sorted_rows)
     if many is None:
         return _longest_by_sorting(few)
-    keys = [*_HOUSE, "oa_street"]
+    keys = [*ADDRESS_BLOCK, "oa_street"]
     longest = many.join(_street_endings(many).select(*keys).distinct(), keys, "left_anti")
     return _longest_by_sorting(few).unionByName(longest).select(*addresses.columns)
 
@@ -111,7 +112,7 @@ def shorter_streets(addresses: DataFrame) -> DataFrame:
 
     The replacement is the longest street with that ending, and among those the first loaded.
     """
-    keys = [*_HOUSE, "oa_street"]
+    keys = [*ADDRESS_BLOCK, "oa_street"]
     endings = _street_endings(addresses).selectExpr(
         *keys, "row_id AS kept_row_id", "longer_street AS kept_street", "-length(longer_street) AS _brevity"
     )

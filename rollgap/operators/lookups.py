@@ -14,7 +14,8 @@ REQUEST = ["street", "zipcode"]
 STATUSES = ["residential", "vacant", "active"]
 ANSWER = [*STATUSES, "ss_lon", "ss_lat"]
 
-# Takes a table of requests, and returns one row of request and answer for each that has a candidate.
+# Takes a table of requests, and returns one row of request and answer for each that has a candidate. One that can fail
+# also returns a row for each request that it has given up on, with the reason in a further column, ``error``.
 Provider = Callable[[DataFrame], DataFrame]
 
 
@@ -29,11 +30,16 @@ def directory_provider(directory: DataFrame) -> Provider:
 
 
 def look_up(rows: DataFrame, key: str, provider: Provider) -> DataFrame:
-    """Add the answer for each row's key. Without a candidate, ``residential`` is ``invalid`` and the rest null."""
+    """Add the answer for each row's key, and ``failed``.
+
+    Without a candidate, ``residential`` is ``invalid`` and the rest null. Where the lookup failed, all of it is null.
+    """
     asking = rows.withColumns({"street": F.upper(key_street(F.col(key))), "zipcode": key_zip(F.col(key))})
-    answers = provider(asking.select(*REQUEST)).withColumn("_answered", F.lit(True))
-    residential = "if(_answered, residential, 'invalid') AS residential"
-    return asking.join(answers, REQUEST, "left").selectExpr(*rows.columns, residential, *ANSWER[1:])
+    answers = provider(asking.select(*REQUEST))
+    failed = "error IS NOT NULL" if "error" in answers.columns else "false"
+    outcomes = asking.join(answers.selectExpr(*REQUEST, *ANSWER, f"{failed} AS _failed"), REQUEST, "left")
+    residential = "if(_failed IS NULL, 'invalid', residential) AS residential"
+    return outcomes.selectExpr(*rows.columns, residential, *ANSWER[1:], "_failed IS TRUE AS failed")
 
 
 def pending_keys(rows: DataFrame, cache: DataFrame | None, key: str, weight: str | None = None) -> DataFrame:
@@ -43,9 +49,10 @@ def pending_keys(rows: DataFrame, cache: DataFrame | None, key: str, weight: str
 
 
 def renew_answers(cached: DataFrame, key: str, provider: Provider) -> DataFrame:
-    """Look up cached keys again and add ``changed``. An entry takes the new answer only if a status differs."""
+    """Look up cached keys again and add ``changed``. An entry changes only for an answer with another status."""
     fields = [name for name in ANSWER if name in cached.columns]
     asked = look_up(cached.withColumn("_old", F.struct(*fields)).drop(*fields), key, provider)
-    changed = F.expr(" OR ".join(f"NOT {name} <=> _old.{name}" for name in STATUSES if name in fields))
+    differs = F.expr(" OR ".join(f"NOT {name} <=> _old.{name}" for name in STATUSES if name in fields))
+    changed = differs & ~F.col("failed")
     current = {name: F.when(changed, F.col(name)).otherwise(F.col(f"_old.{name}")) for name in fields}
     return asked.withColumns({**current, "changed": changed}).select(*cached.columns, "changed")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rollgap.operators.cluster_stats import cluster_sizes
 from rollgap.plans.addresses import ADDRESS_TABLES
 from rollgap.plans.boundaries import BOUNDARY_TABLES
 from rollgap.plans.clusters import export_labelled_homes
@@ -14,7 +14,6 @@ from rollgap.plans.heat_maps import store_heat_map
 from rollgap.plans.matching import EXACT_TABLES, FUZZY_TABLES, LOCATED_TABLES
 from rollgap.plans.run import Run
 from rollgap.plans.stages import open_warehouse
-from rollgap.runtime import union_all
 from rollgap.settings import DEFAULTS, Settings
 from rollgap.sources.schemas import SCHEMAS
 
@@ -22,7 +21,7 @@ STAGE_COUNTS = "stage_counts"
 
 _JOB = "all_stages"
 
-TABLES = (
+SEARCH_TABLES = (
     *BOUNDARY_TABLES,
     "prepared_voters",
     "voter_addresses",
@@ -35,8 +34,8 @@ TABLES = (
     "masked_addresses",
     "eligible_homes",
     "unregistered_homes",
-    "labelled_homes",
 )
+TABLES = (*SEARCH_TABLES, "labelled_homes", "clusters")
 
 _COUNTED_AS_NAMED = (
     "raw_addresses",
@@ -47,6 +46,7 @@ _COUNTED_AS_NAMED = (
     "located_voters",
     "eligible_homes",
     "unregistered_homes",
+    "clusters",
 )
 
 
@@ -57,7 +57,7 @@ def _last_run_stopped(spark: SparkSession, settings: Settings) -> bool:
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store every stage (boundaries, voters, addresses, linkage, clusters, heat map) and count its rows.
+    """Store every stage (boundaries, voters, addresses, linkage, clusters, heat map), counting its rows on the way.
 
     The inputs are checked before anything runs. A run that stopped goes on with its unfinished tables, provided the
     inputs and parameters are unchanged. After a finished run, a new one replaces all tables but keeps the caches.
@@ -70,12 +70,13 @@ def run_all_stages(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     run.store_kept()
     export_labelled_homes(run)
-    counted = {
-        "boundaries": union_all(getattr(run, name).select("srid") for name in BOUNDARY_TABLES),
-        "voters": run.prepared_voters,
-        **{name: getattr(run, name) for name in _COUNTED_AS_NAMED},
-        "clusters": cluster_sizes(run.labelled_homes),
-        "heat_map_cells": store_heat_map(run) if settings.heat_map else spark.range(0),
+    if settings.heat_map:
+        store_heat_map(run)
+    counts = {
+        "boundaries": sum(run.counts(*BOUNDARY_TABLES).values()),
+        "voters": run.figures("prepared_voters")["n_rows"],
+        **run.counts(*_COUNTED_AS_NAMED),
+        "heat_map_cells": run.figures("heat_map_cells")["n_rows"] if settings.heat_map else 0,
     }
-    counts = union_all(rows.selectExpr(f"'{name}' AS stage", "count(*) AS n") for name, rows in counted.items())
-    return run.store(STAGE_COUNTS, counts.coalesce(1))
+    listed = spark.createDataFrame(pa.table({"stage": list(counts), "n": list(counts.values())}))
+    return run.store(STAGE_COUNTS, listed.coalesce(1))

@@ -16,7 +16,7 @@ from rollgap.operators.ordering import top_per_key, with_rank_by_count
 from rollgap.operators.turfs import split_into_turfs
 from rollgap.operators.voters import PERSON
 from rollgap.plans.run import Run
-from rollgap.runtime import concurrently, materialize, union_all
+from rollgap.runtime import concurrently, materialize
 from rollgap.settings import DEFAULTS, Settings
 
 SWEPT_METRES = (5, 10, 15, 20, 30, 50, 100)
@@ -34,8 +34,8 @@ def proximity_mask(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def eligible_homes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the addresses with no voter at or near them, unless they are known to be no home, inactive or vacant."""
     run = Run(spark, data_dir, settings, keep=["masked_addresses", "eligible_homes"])
-    remaining = run.eligible_homes.count()
-    run.report("eligible_homes", masked=run.masked_addresses.where("join_mask = 1").count(), remaining=remaining)
+    remaining = run.figures("eligible_homes")["n_rows"]
+    run.report("eligible_homes", masked=run.figures("masked_addresses")["n_masked"], remaining=remaining)
     return run.eligible_homes.select("row_id", *_HOME_COLUMNS)
 
 
@@ -49,13 +49,12 @@ def unregistered_homes(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings, keep=["unregistered_homes"])
 
     def count_voters() -> dict[str, int]:
-        counts = run.key_matches.where("side != 'address'").selectExpr(
-            "coalesce(sum(n_records), 0) AS located_voters", "count(DISTINCT vf_street_address) AS voter_addresses"
-        )
-        return counts.first().asDict()
+        # Distinct values cannot be counted during a write.
+        n_keys = run.voter_addresses.select("vf_street_address").distinct().count()
+        return {"located_voters": run.figures("key_matches")["n_placed_records"], "voter_addresses": n_keys}
 
-    n_homes, about_voters = concurrently(spark, lambda: run.unregistered_homes.count(), count_voters)
-    run.report("unregistered_homes", **about_voters, homes=n_homes)
+    homes, about_voters = concurrently(spark, lambda: run.figures("unregistered_homes"), count_voters)
+    run.report("unregistered_homes", **about_voters, homes=homes["n_rows"])
     claim = ["claim_record_id", "claim_score"] if settings.keep_rejected_claims else []
     return run.unregistered_homes.select(*_TAGGED_HOME, *_HOME_COLUMNS, *claim)
 
@@ -96,22 +95,9 @@ def unregistered_homes_folded_case(spark: SparkSession, data_dir: str, settings:
 def address_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every raw address row, the step at which it left the search, or ``unregistered`` if it never did."""
     run = Run(spark, data_dir, settings, keep=["selected_addresses", "judged_addresses"])
-    # From the last table to the first: what became of a row that got this far and no further.
-    endings = [
-        (run.unregistered_homes, F.lit("unregistered")),
-        (run.judged_addresses, F.expr("if(join_mask = 1, 'near_voter', coalesce(status_fault, 'no_precinct'))")),
-        (run.leftover_addresses, F.lit("fuzzy_match")),
-        (run.selected_addresses, F.lit("exact_match")),
-        (run.prepared_addresses, F.lit("outside_districts")),
-        (run.distinct_addresses, F.lit("shorter_street")),
-    ]
-    reached = union_all(
-        table.select("row_id", F.lit(place).alias("place"), outcome.alias("outcome"))
-        for place, (table, outcome) in enumerate(endings)
-    )
-    furthest = reached.groupBy("row_id").agg(F.min_by("outcome", "place").alias("outcome"))
     outcome = F.coalesce("outcome", F.when(invalid_reason().isNull(), "duplicate").otherwise("invalid"))
-    return run.raw_addresses.join(furthest, "row_id", "left").select("row_id", "source_file", outcome.alias("outcome"))
+    explained = run.raw_addresses.join(run.outcomes(("distinct_addresses", "'shorter_street'")), "row_id", "left")
+    return explained.select("row_id", "source_file", outcome.alias("outcome"))
 
 
 def precinct_registration_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,18 +13,28 @@ from rollgap.functions.projection import STATE_GRID, WGS84
 from rollgap.operators import addresses, density, homes, linkage, voters
 from rollgap.operators.addresses import ADDRESS_COLUMNS
 from rollgap.operators.areas import AreaIndex
+from rollgap.operators.cluster_stats import cluster_sizes
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.geometry import reproject, set_srid, with_metres, with_points
-from rollgap.operators.lookups import Provider, directory_provider
+from rollgap.operators.lookups import REQUEST, Provider, best_candidates, directory_provider
 from rollgap.operators.voters import VOTER_ADDRESS
 from rollgap.plans.stages import Stages, stage
-from rollgap.runtime import spread
+from rollgap.runtime import spread, union_all
 from rollgap.sources.geo_tables import declare_geometry
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.service import ServiceProvider
 
 _INDEXES = ("zip_index", "district_index", "precinct_index")
 
+# From the last stage to the first: what became of an address that got this far and no further.
+_ENDINGS = (
+    ("unregistered_homes", "'unregistered'"),
+    ("judged_addresses", "if(join_mask = 1, 'near_voter', coalesce(status_fault, 'no_precinct'))"),
+    ("leftover_addresses", "'fuzzy_match'"),
+    ("selected_addresses", "'exact_match'"),
+    ("prepared_addresses", "'outside_districts'"),
+)
+
 
 class Run(Stages):
     """One pass from raw inputs to homes, clusters and heat map under one set of parameters."""
@@ -41,15 +51,6 @@ class Run(Stages):
         other._values.update(zip(_INDEXES, self.need(*_INDEXES)))
         return other
 
-    def starting_from(self, **stages: DataFrame) -> Run:
-        """A run with the same parameters, boundaries and caches in which the given tables stand for those stages."""
-        settings = replace(self.settings, out_dir=None, resume=False)
-        other = Run(self.spark, self.inputs.folder.path, settings)
-        shared = (*_INDEXES, "validation_cache", "geocode_cache", "provider")
-        other._values.update(zip(shared, self.need(*shared)), **stages)
-        other.tag = self.tag
-        return other
-
     # Boundaries
 
     @stage
@@ -140,7 +141,7 @@ class Run(Stages):
 
     # Matching by equal key
 
-    @stage(reused=True)
+    @stage(reused=True, n_placed_records="coalesce(sum(n_records), 0)")
     def key_matches(self) -> DataFrame:
         """The distinct voter addresses and the selected addresses, paired where their keys are equal."""
         return linkage.match_by_key(*self.need("voter_addresses", "selected_addresses"))
@@ -219,6 +220,13 @@ class Run(Stages):
             return ServiceProvider(self.settings.service, self.warehouse)
         return directory_provider(self.inputs.table("postal_directory"))
 
+    @stage
+    def batch_provider(self) -> Provider:
+        """Like ``provider``, for a few requests at a time: the directory's answers are stored by key, once."""
+        if self.settings.service is not None:
+            return self.provider
+        return self.lookup("directory_answers", REQUEST, lambda: best_candidates(self.inputs.table("postal_directory")))
+
     @stage
     def validation_cache(self) -> LookupCache:
         """The stored answers about addresses."""
@@ -259,7 +267,7 @@ class Run(Stages):
         """Where voters are on the state grid, with the lowest ``record_id`` of each voter address."""
         return with_metres(self.placements, "lon", "lat").selectExpr("first_record_id AS record_id", "x", "y")
 
-    @stage
+    @stage(n_without_point="count_if(lon IS NULL)")
     def located_voters(self) -> DataFrame:
         """Every voter record with its tier, and its point in degrees."""
         records, placements = self.need("prepared_voters", "placements")
@@ -274,7 +282,7 @@ class Run(Stages):
 
     # Homes
 
-    @stage
+    @stage(n_masked="count_if(join_mask = 1)")
     def masked_addresses(self) -> DataFrame:
         """The voterless addresses on the state grid, flagged where a voter is close."""
         return homes.mask_near_voters(*self.need("voterless_addresses", "voter_points"), self.settings.mask_metres)
@@ -295,6 +303,14 @@ class Run(Stages):
         eligible, precincts = self.need("eligible_homes", "precinct_index")
         return precincts.join(eligible, "x", "y", include_border=False)
 
+    def outcomes(self, *earlier: tuple[str, str]) -> DataFrame:
+        """The key and ``outcome`` of each clean address, and of the rows of ``earlier`` stages; see ``_ENDINGS``."""
+        reached = union_all(
+            getattr(self, name).selectExpr("row_id", "oa_street_address", f"{place} AS place", f"{outcome} AS outcome")
+            for place, (name, outcome) in enumerate((*_ENDINGS, *earlier))
+        )
+        return reached.groupBy("row_id", "oa_street_address").agg(F.min_by("outcome", "place").alias("outcome"))
+
     # Analysis
 
     @stage(reused=True)
@@ -302,6 +318,11 @@ class Run(Stages):
         """The unregistered homes with the label of their density-based cluster."""
         return cluster_points(self.unregistered_homes, "row_id", "oa_lon", "oa_lat", self.settings.min_cluster_size)
 
+    @stage
+    def clusters(self) -> DataFrame:
+        """Each cluster's label and size."""
+        return cluster_sizes(self.labelled_homes)
+
     @stage
     def heat_map_grid(self) -> density.Grid:
         """The grid over the eligible homes, in degrees."""

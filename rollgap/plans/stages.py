@@ -6,14 +6,14 @@ import hashlib
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollgap.runtime import concurrently, materialize, scratch_dir
+from rollgap.runtime import concurrently, materialize_measured, measure, scratch_dir
 from rollgap.settings import DEFAULTS, Settings
 from rollgap.sources.inputs import Inputs
 from rollgap.sources.warehouse import Warehouse
@@ -32,20 +32,29 @@ def report(warehouse: Warehouse, name: str, **figures: Any) -> None:
     warehouse.publish_json(f"reports/{name}", figures)
 
 
-def stage(build: Callable | None = None, *, reused: bool = False) -> Any:
+class _Stage(property):
+    """A stage's property, with the counts and sums that describe its rows."""
+
+    figures: Mapping[str, str]
+
+
+def stage(build: Callable | None = None, *, reused: bool = False, **figures: str) -> Any:
     """Make a method a property that is built once, on first use.
 
     A stage that the run keeps is stored under the method's name. Otherwise it stays a lazy plan, unless it is marked
     ``reused``: several later stages read it, so it is written to the scratch folder rather than computed again.
+    Either write counts the rows, and takes the ``figures``, which are counts or sums in SQL.
     """
     if build is None:
-        return partial(stage, reused=reused)
+        return partial(stage, reused=reused, **figures)
 
     @wraps(build)
     def get(stages: Stages) -> Any:
-        return stages.resolve(build.__name__, partial(build, stages), reused)
+        return stages.resolve(build.__name__, partial(build, stages), reused, figures)
 
-    return property(get)
+    declared = _Stage(get)
+    declared.figures = figures
+    return declared
 
 
 class Stages:
@@ -64,6 +73,7 @@ class Stages:
         self.warehouse = open_warehouse(spark, settings)
         self.tag = self._choose_tag(job) if settings.out_dir else "run"
         self._values: dict[str, Any] = {}
+        self._figures: dict[str, dict[str, int]] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     def need(self, *names: str) -> list[Any]:
@@ -71,18 +81,35 @@ class Stages:
         concurrently(self.spark, *(partial(getattr, self, name) for name in names if name not in self._values))
         return [self._values[name] for name in names]
 
+    def figures(self, name: str) -> dict[str, int]:
+        """A stage's ``n_rows`` and declared figures. They cost a job only if the stage was never written."""
+        rows = getattr(self, name)
+        return self._figures[name] if name in self._figures else measure(rows, getattr(type(self), name).figures)
+
     def counts(self, *names: str) -> dict[str, int]:
         """The number of rows in each of the named stages."""
-        return dict(zip(names, concurrently(self.spark, *(rows.count for rows in self.need(*names)))))
+        figures = concurrently(self.spark, *(partial(self.figures, name) for name in names))
+        return {name: taken["n_rows"] for name, taken in zip(names, figures)}
 
     def store_kept(self) -> None:
         """Build and store every kept stage."""
         self.need(*self.keep)
 
-    def store(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
-        """Replace a table of the warehouse and return its stored rows."""
+    def store(self, name: str, df: DataFrame, *partition_by: str, **figures: str) -> DataFrame:
+        """Replace a table of the warehouse, recording the figures, and return its stored rows."""
         log.info("storing %s in %s", name, self.warehouse.folder.path)
-        return self.warehouse.replace(name, df, tag=self.tag, partition_by=partition_by)
+        return self.warehouse.replace(name, df, tag=self.tag, partition_by=partition_by, figures=figures)
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table was last written by any run with the same inputs and parameters."""
+        latest = self.warehouse.latest(name)
+        return latest is not None and latest.tag.partition("-")[0] == self.tag.partition("-")[0]
+
+    def lookup(self, name: str, keys: Sequence[str], build: Callable[[], DataFrame]) -> Callable:
+        """A function from wanted keys to their rows in a table, which is built and stored unless it is current."""
+        if not self.is_current(name):
+            self.store(name, build())
+        return partial(self.warehouse.read_among, name, keys)
 
     def has_stored(self, name: str) -> bool:
         """Whether this run, or the one that it resumes, has finished writing that table or export."""
@@ -93,16 +120,19 @@ class Stages:
         """Log a few figures and keep them in the warehouse."""
         report(self.warehouse, name, **figures)
 
-    def resolve(self, name: str, build: Callable[[], Any], reused: bool) -> Any:
+    def resolve(self, name: str, build: Callable[[], Any], reused: bool, figures: Mapping[str, str]) -> Any:
         """The value of a stage: remembered, else read from the resumed run, else built."""
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._values:
-                if self.settings.resume and self.has_stored(name):
-                    self._values[name] = self.warehouse.read(name)
-                elif name in self.keep:
-                    self._values[name] = self.store(name, build())
+                is_stored = self.settings.resume and self.has_stored(name)
+                if is_stored or name in self.keep:
+                    value = self.warehouse.read(name) if is_stored else self.store(name, build(), **figures)
+                    self._figures[name] = self.warehouse.figures(name, figures)
+                elif reused:
+                    value, self._figures[name] = materialize_measured(build(), figures)
                 else:
-                    self._values[name] = materialize(build()) if reused else build()
+                    value = build()
+                self._values[name] = value
             return self._values[name]
 
     def _choose_tag(self, job: str) -> str:

@@ -5,14 +5,14 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
@@ -77,13 +77,40 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint().toDF(*df.columns)
 
 
+def _write_scratch(path: str, df: DataFrame) -> None:
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later steps read only the columns they need and know the true size."""
     path = scratch_dir(df.sparkSession, "table")
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    _write_scratch(path, df)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _figure_columns(figures: Mapping[str, str]) -> list[Column]:
+    return [F.expr(aggregate).alias(name) for name, aggregate in {"n_rows": "count(*)", **figures}.items()]
+
+
+def measure(df: DataFrame, figures: Mapping[str, str]) -> dict[str, Any]:
+    """``n_rows`` and the named SQL aggregates of ``df``, by a job of their own."""
+    return df.agg(*_figure_columns(figures)).first().asDict()
+
+
+def write_measured(df: DataFrame, write: Callable[[DataFrame], None], figures: Mapping[str, str]) -> dict[str, Any]:
+    """Like ``measure``, but from the rows on their way to ``write``. A task that is repeated counts once."""
+    observation = Observation()
+    write(df.observe(observation, *_figure_columns(figures)))
+    return observation.get
+
+
+def materialize_measured(df: DataFrame, figures: Mapping[str, str] | None = None) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``df``, and take ``n_rows`` and the named SQL aggregates on the way."""
+    path = scratch_dir(df.sparkSession, "table")
+    taken = write_measured(df, partial(_write_scratch, path), figures or {})
+    return df.sparkSession.read.schema(df.schema).parquet(path), taken
+
+
 def checkpoint_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and evaluate the named aggregates over it."""
     stored = checkpoint(df)

@@ -9,7 +9,7 @@ from rollgap.functions.geometry import is_usable, vertex
 from rollgap.functions.keys import key_street, key_zip
 from rollgap.functions.projection import WGS84
 from rollgap.operators.lookups import Provider, look_up, pending_keys, renew_answers
-from rollgap.runtime import materialize
+from rollgap.runtime import materialize, materialize_measured
 from rollgap.sources.schemas import SCHEMAS, ddl
 from rollgap.sources.warehouse import Warehouse
 
@@ -18,7 +18,8 @@ class LookupCache:
     """The ``validation_cache`` or the ``geocode_cache``: one stored row per key.
 
     A cache that is not stored yet starts from the ``initial`` rows, or empty. Beside the answer a row holds the
-    street and ZIP that its key splits into, the answer's point, and in ``added_by`` the run that asked for it.
+    street and ZIP that its key splits into, the answer's point, and in ``added_by`` the run that asked for it. A key
+    whose lookup failed is not stored, so that it is asked for again.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, initial: DataFrame | None = None):
@@ -33,30 +34,35 @@ class LookupCache:
         """All entries."""
         return self.warehouse.read(self.name)
 
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The entries for the keys of some rows. A few keys cost a small part of a large cache."""
+        return self.warehouse.read_among(self.name, [self.key], rows)
+
     def refresh(self, rows: DataFrame, provider: Provider, added_by: str) -> DataFrame:
         """Look up the keys of ``rows`` that the cache lacks, append the answers in one step, and return them."""
         return self._add(pending_keys(rows, self.read(), self.key), provider, added_by)
 
     def refresh_batch(self, rows: DataFrame, provider: Provider, added_by: str) -> DataFrame:
-        """Like ``refresh``, for one of many small batches: the cache is laid out by key once and never shuffled."""
+        """Like ``refresh``, for one of many small batches: the cache is read only where it could have their keys."""
         self.warehouse.compact(self.name)
-        known = self.warehouse.read_among(self.name, [self.key], rows)
-        return self._add(materialize(pending_keys(rows, known, self.key)), provider, added_by)
+        return self._add(materialize(pending_keys(rows, self.among(rows), self.key)), provider, added_by)
 
     def renew(self, provider: Provider, added_by: str | None = None) -> DataFrame:
         """Ask about every key again, store the statuses that differ, and return all entries with ``changed``.
 
-        If ``added_by`` is given, the entries that changed are credited to it.
+        If ``added_by`` is given, the entries that changed are credited to it. A failed lookup changes nothing.
         """
-        renewed = renew_answers(self.read().select(self.key, *self.fields, "added_by"), self.key, provider)
+        entries = self.read()
+        renewed = renew_answers(entries.select(self.key, *self.fields, "added_by"), self.key, provider)
         credit = F.coalesce(F.when(F.col("changed"), added_by), "added_by")
-        renewed = materialize(renewed.withColumn("added_by", credit))
-        if not renewed.where("changed").isEmpty():
-            self.warehouse.replace(self.name, self._entries(renewed))
+        renewed, figures = materialize_measured(renewed.withColumn("added_by", credit), {"n": "count_if(changed)"})
+        if figures["n"]:
+            changed = self._entries(renewed.where("changed"))
+            self.warehouse.revise(self.name, entries.join(changed, self.key, "left_semi"), changed)
         return renewed
 
     def _add(self, pending: DataFrame, provider: Provider, added_by: str) -> DataFrame:
-        answers = look_up(pending, self.key, provider).withColumn("added_by", F.lit(added_by))
+        answers = look_up(pending, self.key, provider).where("NOT failed").withColumn("added_by", F.lit(added_by))
         return self.warehouse.append(self.name, self._entries(answers))
 
     def _entries(self, answers: DataFrame) -> DataFrame:

@@ -1,32 +1,39 @@
-"""Answers from a paid lookup service: limited concurrency, retries, and no request sent twice."""
+"""Answers from a paid lookup service: limited calls, no request paid for twice, and none that holds up the others."""
 
 from __future__ import annotations
 
 import json
+import math
 import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from datetime import datetime, timezone
+from functools import cached_property, partial
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollgap.operators.lookups import REQUEST
-from rollgap.runtime import arrow_rows, for_each_partition, materialize
+from rollgap.runtime import arrow_rows, for_each_partition, materialize, materialize_measured, union_all
 from rollgap.sources.files import file_names, write_file
 from rollgap.sources.warehouse import Warehouse
 
-_ANSWERS = "service_answers"
-_JOURNALS = "service_journals"
-_JOURNAL_SCHEMA = (
-    "street string, zipcode string, found boolean, "
-    "residential string, vacant string, active string, ss_lon double, ss_lat double"
-)
+FAILED_REQUESTS = "quarantine/failed_requests"
+
+_ANSWERS, _ERRORS, _JOURNALS = "service_answers", "service_errors", "service_journals"
+_REQUEST_SCHEMA = "street string, zipcode string"
+_OUTCOME_SCHEMAS = {
+    _ERRORS: "error string, failed_at timestamp, run string",
+    _ANSWERS: "found boolean, residential string, vacant string, active string, ss_lon double, ss_lat double",
+}
 
 
 class Request(NamedTuple):
@@ -47,6 +54,11 @@ class Answer(NamedTuple):
 
 
 Client = Callable[[Sequence[Request]], Sequence[Answer | None]]
+Outcome = Answer | Exception | None
+
+
+class ServiceDown(RuntimeError):
+    """So many requests in a row have failed that the fault is not theirs."""
 
 
 @dataclass(frozen=True)
@@ -55,11 +67,13 @@ class Service:
 
     Attributes:
         connect: Makes a client, once per task. The client takes a batch of requests and returns one answer for
-            each, None where there is no candidate. It raises an exception for anything worth trying again.
+            each, None where there is no candidate. It raises an exception if it cannot answer them all.
         concurrency: The most clients that work at once.
         batch_size: The most requests in one call.
-        attempts: How often a call is tried before the task fails.
-        backoff_seconds: The pause after the first failure; it doubles with each further one.
+        attempts: How often one run sends a failing request on its own before it goes on without an answer.
+        backoff_seconds: The first pause before trying again; it doubles with each further one.
+        calls_per_second: The most calls that all clients together start, or None for no limit.
+        outage_after: The job stops once a client has had this many new requests in a row fail.
     """
 
     connect: Callable[[], Client]
@@ -67,72 +81,165 @@ class Service:
     batch_size: int = 100
     attempts: int = 5
     backoff_seconds: float = 1.0
+    calls_per_second: float | None = None
+    outage_after: int = 10
 
+    def __post_init__(self) -> None:
+        if min(self.concurrency, self.batch_size, self.attempts, self.outage_after) < 1:
+            raise ValueError("concurrency, batch_size, attempts and outage_after must be at least 1")
+        if self.calls_per_second is not None and self.calls_per_second <= 0:
+            raise ValueError("calls_per_second must be positive")
 
-def _call(service: Service, client: Client, requests: list[Request]) -> list[tuple[Request, Answer | None]]:
-    failures = 0
-    while True:
-        try:
-            return list(zip(requests, client(requests), strict=True))
-        except Exception:
-            failures += 1
-            if failures >= service.attempts:
-                raise
-            time.sleep(service.backoff_seconds * 2 ** (failures - 1))
+    def back_off(self, n_failures: int) -> None:
+        """Pause for as long as is due after that many failures."""
+        if n_failures > 0:
+            time.sleep(math.ldexp(self.backoff_seconds, n_failures - 1))
 
 
-def _journal_line(request: Request, answer: Answer | None) -> bytes:
-    fields = {} if answer is None else Answer(*answer)._asdict()
-    return json.dumps({**request._asdict(), "found": answer is not None, **fields}).encode() + b"\n"
+class Caller:
+    """The ``number``-th of a job's clients, counting from 0."""
 
+    def __init__(self, service: Service, number: int):
+        self._service, self._number = service, number
+        self._round = self._failed_in_a_row = 0
 
-def _ask_partition(service: Service, journal: str, batches: Iterator[pa.RecordBatch]) -> None:
+    def ask(self, requests: Sequence[Request]) -> Iterator[Outcome]:
+        """The outcome of each request in turn. A call that fails is halved until those at fault stand alone."""
+        try:
+            outcomes = self._call(requests)
+        except Exception as error:
+            outcomes = [error]
+        if not isinstance(outcomes[0], Exception):
+            self._failed_in_a_row = 0
+            yield from outcomes
+        elif half := len(requests) // 2:
+            yield from self.ask(requests[:half])
+            yield from self.ask(requests[half:])
+        else:
+            yield outcomes[0]
+            self._suspect_outage(outcomes[0])
+
+    def ask_again(self, requests: Sequence[Request]) -> Iterator[Outcome]:
+        """Like ``ask``, for requests that have failed before. Each goes alone, and failing again suggests no outage."""
+        for request in requests:
+            try:
+                (outcome,) = self._call([request])
+            except Exception as error:
+                outcome = error
+            yield outcome
+
+    def _suspect_outage(self, error: Exception) -> None:
+        self._failed_in_a_row += 1
+        if self._failed_in_a_row >= self._service.outage_after:
+            raise ServiceDown(f"{self._failed_in_a_row} requests in a row have failed: {error!r}") from error
+        self._service.back_off(self._failed_in_a_row - 1)
+
+    @cached_property
+    def _client(self) -> Client:
+        return self._service.connect()
+
+    def _call(self, requests: Sequence[Request]) -> list[Outcome]:
+        client = self._client
+        self._wait_for_turn()
+        return [answer and Answer(*answer) for _, answer in zip(requests, client(requests), strict=True)]
+
+    def _wait_for_turn(self) -> None:
+        """The clock is cut into slots of one call, which the clients own in rotation, so they need not talk."""
+        if rate := self._service.calls_per_second:
+            n_clients = self._service.concurrency
+            self._round = max(self._round + 1, math.ceil((time.time() * rate - self._number) / n_clients))
+            time.sleep(max((self._round * n_clients + self._number) / rate - time.time(), 0))
+
+
+def _journal_line(request: Request, outcome: Outcome, run: str) -> bytes:
+    if isinstance(outcome, Exception):
+        fields = {"error": repr(outcome), "failed_at": datetime.now(timezone.utc).isoformat(), "run": run}
+    else:
+        fields = {"found": outcome is not None, **(outcome._asdict() if outcome else {})}
+    return json.dumps(request._asdict() | fields).encode() + b"\n"
+
+
+def _ask_partition(service: Service, run: str, journal: str, batches: Iterator[pa.RecordBatch]) -> None:
     """Send one sorted partition. Each file is named for the requests done, which a repeated attempt then skips."""
-    folder = f"{journal}/{TaskContext.get().partitionId()}"
+    number = TaskContext.get().partitionId()
+    caller, folder = Caller(service, number), f"{journal}/{number}"
     done = max((int(name.removesuffix(".json")) for name in file_names(folder) if name.endswith(".json")), default=0)
-    remaining = islice((Request(**row) for row in arrow_rows(batches)), done, None)
-    client = None
-    while requests := list(islice(remaining, service.batch_size)):
-        client = client or service.connect()
-        lines = [_journal_line(*pair) for pair in _call(service, client, requests)]
-        done += len(requests)
-        write_file(f"{folder}/{done}.json", lines)
+    for has_failed, rows in groupby(islice(arrow_rows(batches), done, None), itemgetter("has_failed")):
+        while requests := [Request(row["street"], row["zipcode"]) for row in islice(rows, service.batch_size)]:
+            lines = []
+            try:
+                for outcome in (caller.ask_again if has_failed else caller.ask)(requests):
+                    lines.append(_journal_line(requests[len(lines)], outcome, run))
+            finally:
+                if lines:
+                    done += len(lines)
+                    write_file(f"{folder}/{done}.json", lines)
 
 
 class ServiceProvider:
     """A provider that asks a service from the executors.
 
-    The answers of each call go to a journal on shared storage before the next call starts, and finished or
-    abandoned journals are collected in the ``service_answers`` table. A lost executor or a restarted job therefore
-    repeats at most the calls that were under way. Errors are never stored.
+    The outcomes of each batch go to a journal on shared storage before the next is sent. Finished or abandoned journals
+    are collected in the tables ``service_answers`` and ``service_errors``. A lost executor or a restarted job therefore
+    repeats at most the batches that were under way.
+
+    Requests that fail are set aside and tried again together, so the job pauses once per attempt and not once per
+    request. Those that still have no answer are listed in ``FAILED_REQUESTS``, and a later run asks for them again.
     """
 
     def __init__(self, service: Service, warehouse: Warehouse):
         self.service = service
         self.warehouse = warehouse
+        self._run = uuid.uuid4().hex
         self._one_at_a_time = threading.Lock()
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        waiting = wanted = materialize(requests.distinct())
         with self._one_at_a_time:
-            return self._answer(requests)
-
-    def _answer(self, requests: DataFrame) -> DataFrame:
-        self._collect_journals()
-        unanswered = requests.distinct()
-        if self.warehouse.exists(_ANSWERS):
-            unanswered = unanswered.join(self.warehouse.read(_ANSWERS), REQUEST, "left_anti")
-        shares = materialize(unanswered).repartition(self.service.concurrency, *REQUEST).sortWithinPartitions(*REQUEST)
-
-        journal = f"{_JOURNALS}/{uuid.uuid4().hex}"
-        self.warehouse.folder.create(journal)
-        for_each_partition(shares, partial(_ask_partition, self.service, f"{self.warehouse.folder.path}/{journal}"))
-
+            self._collect_journals()
+            for n_failures in range(self.service.attempts):
+                waiting, figures = materialize_measured(self._still_to_ask(waiting.select(*REQUEST)))
+                if not figures["n_rows"]:
+                    break
+                self.service.back_off(n_failures)
+                self._send(waiting)
+            failed = self._list_failures().join(wanted, REQUEST, "left_semi").select(*REQUEST, "error")
+            return union_all([self._outcomes(_ANSWERS, wanted).where("found").drop("found"), failed])
+
+    def _outcomes(self, table: str, requests: DataFrame | None = None) -> DataFrame:
+        if requests is not None and self.warehouse.exists(table):
+            return self.warehouse.read_among(table, REQUEST, requests)
+        return self.warehouse.read(table, StructType.fromDDL(f"{_REQUEST_SCHEMA}, {_OUTCOME_SCHEMAS[table]}"))
+
+    def _unanswered(self, requests: DataFrame) -> DataFrame:
+        return requests.join(self._outcomes(_ANSWERS, requests), REQUEST, "left_anti")
+
+    def _still_to_ask(self, requests: DataFrame) -> DataFrame:
+        in_this_run = F.count_if(F.col("run") == self._run).alias("n")
+        tried = self._outcomes(_ERRORS, requests).groupBy(*REQUEST).agg(in_this_run)
+        unanswered = self._unanswered(requests).join(tried, REQUEST, "left")
+        hopeful = unanswered.where(f"coalesce(n, 0) < {self.service.attempts}")
+        return hopeful.selectExpr(*REQUEST, "n IS NOT NULL AS has_failed")
+
+    def _send(self, requests: DataFrame) -> None:
+        shares = requests.repartition(self.service.concurrency, *REQUEST).sortWithinPartitions("has_failed", *REQUEST)
+        folder, journal = self.warehouse.folder, f"{_JOURNALS}/{uuid.uuid4().hex}"
+        folder.create(journal)
+        for_each_partition(shares, partial(_ask_partition, self.service, self._run, f"{folder.path}/{journal}"))
         self._collect_journals()
-        return self.warehouse.read(_ANSWERS).where("found").drop("found")
 
     def _collect_journals(self) -> None:
-        folder, reader = self.warehouse.folder, self.warehouse.spark.read.schema(_JOURNAL_SCHEMA)
+        folder = self.warehouse.folder
         collected = {version.tag for version in self.warehouse.versions(_ANSWERS)}
         for name in sorted(set(folder.names(_JOURNALS)) - collected):
-            lines = reader.json(f"{folder.path}/{_JOURNALS}/{name}", recursiveFileLookup=True, mode="FAILFAST")
-            self.warehouse.append(_ANSWERS, lines.hint("rebalance"), tag=name)
+            # The answers come last, since they mark a journal as collected.
+            for table, schema in _OUTCOME_SCHEMAS.items():
+                reader = self.warehouse.spark.read.schema(f"{_REQUEST_SCHEMA}, {schema}")
+                lines = reader.json(f"{folder.path}/{_JOURNALS}/{name}", recursiveFileLookup=True, mode="FAILFAST")
+                own = lines.dropna("all", subset=lines.columns[len(REQUEST) :])
+                self.warehouse.append(table, own.hint("rebalance"), tag=name)
+
+    def _list_failures(self) -> DataFrame:
+        last = F.max_by("error", "failed_at").alias("error"), F.max("failed_at").alias("failed_at")
+        tally = self._outcomes(_ERRORS).groupBy(*REQUEST).agg(F.count("*").alias("n_failures"), *last)
+        return self.warehouse.replace(FAILED_REQUESTS, self._unanswered(tally))

@@ -1,15 +1,19 @@
 """Named Parquet tables in a folder, changed all-or-nothing.
 
 Every write goes to a new numbered subfolder and counts only once an empty ``.done`` file stands beside it, so a
-stopped job leaves the previous state readable. Nothing is ever deleted; folders below a table's last ``full``
-version are no longer read. A table has one writer at a time.
+stopped job leaves the previous state readable. A write holds the ``full`` table, rows that are ``added``, or rows that
+are ``revised``: added or taken back, by their ``_weight`` of 1 or -1. Nothing is ever deleted; folders below a table's
+last ``full`` version are no longer part of it. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,62 +21,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollgap.operators.ordering import last_per_key
-from rollgap.sources.buckets import Buckets
+from rollgap.operators.revisions import WEIGHT, apply_revisions, difference, net_weights
+from rollgap.runtime import measure, union_all, write_measured
 from rollgap.sources.files import Folder
+from rollgap.sources.key_ranges import WantedKeys, range_bits, write_ranges
 
-_VERSION_NAME = re.compile(r"(?P<folder>(?P<number>\d+)\.(?P<mode>full|added)\.(?P<tag>[\w-]+))(?P<done>\.done)?")
-_UNTAGGED = "untagged"
+_VERSION_NAME = re.compile(r"(?P<folder>(?P<number>\d+)\.(?P<mode>[a-z]+)\.(?P<tag>[\w-]+))(?P<done>\.done)?")
+_UNTAGGED, _COMPACTED = "untagged", "compacted"
+_DESCRIPTION = "_table.json"
+_KEY_RANGES = "key_ranges"
+
+# The session setting that names the warehouse whose tables are views there.
+_VIEWED = "rollgap.views.folder"
 
 # Opening a change set costs about as much as reading this many bytes, and a few of them are not worth a rewrite.
 _OPEN_COST_BYTES = 4 << 20
 _TOLERATED_BYTES = 8 * _OPEN_COST_BYTES
 
+# For lookups, change sets are laid out together by powers of this, so that a lookup opens few however many there are.
+_TIER = 8
+
 
 class Version(NamedTuple):
     """One finished write."""
 
     path: str
-    is_full: bool
+    number: int
+    mode: str
     tag: str
 
+    @property
+    def is_full(self) -> bool:
+        """Whether it replaces all earlier ones."""
+        return self.mode == "full"
+
+
+def _tiers(live: list[Version]) -> Iterator[list[Version]]:
+    """The full version, and then the change sets in groups of falling size. A group stays the same until it grows."""
+    yield live[:1]
+    changes, size = live[1:], _TIER ** len(live).bit_length()
+    while changes:
+        while size > len(changes):
+            size //= _TIER
+        yield changes[:size]
+        changes = changes[size:]
+
 
 class Warehouse:
     """The stored tables and exports below one root folder.
 
-    A write may carry a *tag* that names its cause, such as a run or a micro-batch. Appending under a tag that the
-    table already has does nothing, which makes repeated attempts harmless.
+    A write may carry a *tag* that names its cause, such as a run or a micro-batch. Appending or revising under a tag
+    that the table already has does nothing, which makes repeated attempts harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._schemas: dict[str, StructType] = {}
+        self._descriptions: dict[str, dict] = {}
         self._sizes: dict[str, int] = {}
-        self._buckets: dict[tuple[str, ...], tuple[Buckets, list[str]]] = {}
+        self._ranges: dict[tuple[str, ...], dict[tuple, DataFrame]] = {}
+        self._laying_out: dict[tuple[str, ...], threading.Lock] = {}
+
+    # Versions
 
     def versions(self, name: str) -> list[Version]:
         """The finished writes of a table, oldest first."""
-        finished = (found for found in self._listing(name) if found["done"])
-        table = f"{self.folder.path}/{name}"
-        return [Version(f"{table}/{found['folder']}", found["mode"] == "full", found["tag"]) for found in finished]
+        table, finished = f"{self.folder.path}/{name}", (found for found in self._listing(name) if found["done"])
+        return [Version(f"{table}/{v['folder']}", int(v["number"]), v["mode"], v["tag"]) for v in finished]
 
     def latest(self, name: str) -> Version | None:
         """The last finished write of a table, if there is one."""
         return next(reversed(self.versions(name)), None)
 
+    def tagged(self, name: str, tag: str) -> Version | None:
+        """The first finished write of a table under that tag, if there is one."""
+        return next((version for version in self.versions(name) if version.tag == tag), None)
+
     def exists(self, name: str) -> bool:
         """Whether a write of the table has finished."""
         return self.latest(name) is not None
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The rows of the last full version and of all appended since. Given a schema, a missing table is empty."""
-        if schema is not None and not self.exists(name):
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self._read([version.path for version in self._live(name)])
-
-    def publish(self, name: str, write: Callable[[str], Any], *, tag: str = _UNTAGGED, is_full: bool = True) -> str:
+    def publish(self, name: str, write: Callable[[str], Any], *, tag: str = _UNTAGGED, mode: str = "full") -> str:
         """Let ``write`` fill a new version folder in any format, mark it finished and return its path."""
-        version = f"{self._next_number(name):08d}.{'full' if is_full else 'added'}.{tag}"
+        version = f"{self._next_number(name):08d}.{mode}.{tag}"
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', unlike {tag!r}")
         path = f"{self.folder.path}/{name}/{version}"
@@ -85,22 +116,44 @@ class Warehouse:
         text = json.dumps(content, indent=2)
         self.publish(name, lambda path: Folder(self.spark, path).write_text("part.json", text), tag=tag)
 
-    def replace(self, name: str, df: DataFrame, *, tag: str = _UNTAGGED, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``df`` the whole table and return the stored rows. ``df`` may itself read the table."""
-        return self._write(name, df, tag, True, partition_by)
+    def read_json(self, name: str) -> dict[str, Any]:
+        """The last document that ``publish_json`` stored under that name."""
+        return json.loads(Folder(self.spark, self._live(name)[0].path).read_text("part.json"))
+
+    # Writing rows
+
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        *,
+        tag: str = _UNTAGGED,
+        partition_by: Sequence[str] = (),
+        figures: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Make ``df`` the whole table and return the stored rows. ``df`` may itself read the table.
+
+        The rows are counted as they are written, and the SQL aggregates in ``figures`` are recorded too.
+        """
+        return self._write(name, df, tag, "full", figures or {}, partition_by)
 
     def append(self, name: str, df: DataFrame, *, tag: str = _UNTAGGED) -> DataFrame:
         """Add rows, creating the table on first use, and return the rows stored under the tag."""
-        versions = self.versions(name)
-        for version in versions:
-            if version.tag == tag != _UNTAGGED:
-                return self._read([version.path])
-        if versions and (stored := self._read([versions[-1].path]).dtypes) != df.dtypes:
-            raise ValueError(f"{name} has the columns {stored}, not {df.dtypes}")
-        return self._write(name, df, tag, not versions)
+        return self._change(name, df, tag, "added", {})
+
+    def revise(self, name: str, before: DataFrame, after: DataFrame, *, tag: str = _UNTAGGED) -> DataFrame:
+        """In a table of distinct rows, put ``after`` in place of its rows ``before``. Only what differs is written.
+
+        That is returned too, with its ``_weight``, and is counted in the figures ``n_added`` and ``n_removed``.
+        """
+        counts = {"n_added": f"count_if({WEIGHT} > 0)", "n_removed": f"count_if({WEIGHT} < 0)"}
+        figures = {**counts, "n_rows": " - ".join(counts.values())}
+        stored = self._change(name, difference(before, after), tag, "revised", figures)
+        self.compact(name)
+        return stored
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], *, tag: str = _UNTAGGED) -> DataFrame:
-        """Insert or replace rows by key, for ``read_merged``, and return the changes stored under the tag.
+        """Insert or replace rows by key without knowing the old ones, for ``read_merged``, and return those stored.
 
         Only the changes are written, until ``compact`` finds them worth folding.
         """
@@ -113,23 +166,38 @@ class Warehouse:
 
         A row is thus rewritten only a few times, however many small writes there are.
         """
-        full, *changes = (self._size(version.path) for version in self._live(name))
+        full, *changes = map(self._size, self._live(name))
         if sum(changes) + len(changes) * _OPEN_COST_BYTES > full + _TOLERATED_BYTES:
-            self.replace(name, fold(self.read(name)))
+            self.replace(name, fold(self.read(name)), tag=_COMPACTED)
 
-    def read_among(self, name: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``wanted``, for a job that asks again and again.
+    # Reading rows
 
-        The table is laid out by key on the first call, and later calls add only what was appended since.
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of the last full version, with all changes since. Given a schema, a missing table is empty."""
+        if schema is not None and not self.exists(name):
+            return self._nothing(schema)
+        live = self._live(name)
+        rows, revised = self.scan([v for v in live if v.mode != "revised"]), [v for v in live if v.mode == "revised"]
+        return apply_revisions(rows, self.scan(revised)) if revised else rows
+
+    def scan(self, versions: list[Version]) -> DataFrame:
+        """The rows of some versions as they were written. If any are revised, the others' ``_weight`` is null."""
+        schema = self._schema(max(versions, key=lambda version: version.mode == "revised"))
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+
+    def read_among(
+        self, name: str, keys: Sequence[str], wanted: DataFrame, values: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows in which the SQL expressions ``keys`` equal the ``values``, by default the same, of a wanted row.
+
+        Of a large table only the ranges with those keys are read; see ``lay_out``, which is done here if need be.
         """
-        paths = [version.path for version in self._live(name)]
-        buckets, copied = self._buckets.pop((name, *keys), (None, []))
-        if copied[:1] != paths[:1]:
-            buckets = Buckets(self._read(paths), keys)
-        elif added := paths[len(copied) :]:
-            buckets.add(self._read(added))
-        self._buckets[(name, *keys)] = buckets, paths
-        return buckets.among(wanted)
+        parts = self.lay_out(name, keys)
+        asked = WantedKeys(wanted, values or keys, max(bits or 0 for _, bits in parts))
+        found = asked.pick(union_all(rows if bits is None else asked.prune(rows, bits) for rows, bits in parts), keys)
+        if WEIGHT not in found.columns:
+            return found
+        return net_weights(found.fillna(1, WEIGHT)).where(f"{WEIGHT} > 0").drop(WEIGHT)
 
     def read_merged(
         self, name: str, keys: Sequence[str], schema: StructType | None = None, among: DataFrame | None = None
@@ -140,10 +208,92 @@ class Warehouse:
         rows = self.read(name) if among is None else self.read_among(name, keys, among)
         return last_per_key(rows, keys, ["_version"]).drop("_version")
 
-    def _size(self, path: str) -> int:
-        if path not in self._sizes:
-            _, self._sizes[path] = Folder(self.spark, path).stamp()
-        return self._sizes[path]
+    def lay_out(self, name: str, keys: Sequence[str]) -> list[tuple[DataFrame, int | None]]:
+        """Copy into ranges of the keys whatever is large in a table and has no such copy yet. Later sessions find it.
+
+        The result is the table's parts, each with its number of range bits, or None if it is read as it was written.
+        """
+        parts, small, current = [], [], {}
+        with self._laying_out.setdefault((name, *keys), threading.Lock()):
+            for tier in _tiers(self._live(name)):
+                bits = range_bits(sum(map(self._size, tier)))
+                if bits or len(tier) > 1:
+                    known = self._ranges.get((name, *keys), {}).get((*tier, bits))
+                    current[(*tier, bits)] = self._open_ranges(name, keys, tier, bits) if known is None else known
+                    parts.append((current[(*tier, bits)], bits))
+                else:
+                    small += tier
+            self._ranges[(name, *keys)] = current
+        return [*parts, (self.scan(small), None)] if small else parts
+
+    def changes_since(self, name: str, number: int) -> DataFrame | None:
+        """All rows that were added or taken back after a version, with their ``_weight``; None if it was replaced."""
+        later = [version for version in self.versions(name) if version.number > number and version.tag != _COMPACTED]
+        if any(version.is_full for version in later):
+            return None
+        rows = self.scan(later) if later else self._nothing(self._schema(self._live(name)[0]))
+        return rows.fillna(1, WEIGHT) if WEIGHT in rows.columns else rows.withColumn(WEIGHT, F.lit(1))
+
+    # Figures
+
+    def recorded(self, version: Version) -> dict[str, Any]:
+        """The figures that were taken while a version was written."""
+        return self._description(version)["figures"]
+
+    def figures(self, name: str, sums: Mapping[str, str] | None = None) -> dict[str, Any]:
+        """A table's ``n_rows`` and the named counts or sums. Rows are read only if its writes did not record those."""
+        names, recorded = ["n_rows", *(sums or {})], [self.recorded(version) for version in self._live(name)]
+        if all(figure in figures for figures in recorded for figure in names):
+            return {figure: sum(figures[figure] for figures in recorded) for figure in names}
+        return measure(self.read(name), sums or {})
+
+    # Views
+
+    def create_views(self) -> list[str]:
+        """Make every table a temporary view, with ``_`` for ``/`` in its name, and return the views' names.
+
+        They follow what this session writes here from now on. Call it again to see what other sessions wrote.
+        """
+        self.spark.conf.set(_VIEWED, self.folder.path)
+        return [self._create_view(name) for name in self._tables("")]
+
+    def _create_view(self, name: str) -> str:
+        view = re.sub(r"\W", "_", name)
+        self.read(name).createOrReplaceTempView(view)
+        return view
+
+    def _tables(self, below: str) -> Iterator[str]:
+        for name in (f"{below}/{child}".lstrip("/") for child in self.folder.names(below) if child.isidentifier()):
+            if latest := self.latest(name):
+                yield from [name] if Folder(self.spark, latest.path).exists(_DESCRIPTION) else []
+            elif not below and name != _KEY_RANGES:
+                yield from self._tables(name)
+
+    def _open_ranges(self, name: str, keys: Sequence[str], versions: list[Version], bits: int) -> DataFrame:
+        digest, rows = hashlib.sha256(repr(list(keys)).encode()).hexdigest()[:12], self.scan(versions)
+        copy = f"{_KEY_RANGES}/{name}/{digest}-{versions[0].number}-{versions[-1].number}-{bits}"
+        if not self.exists(copy):
+            self.publish(copy, partial(write_ranges, rows, keys, bits))
+        schema = f"{rows.schema.toDDL()}, key_hash bigint, key_range int"
+        return self.spark.read.schema(schema).parquet(self.latest(copy).path)
+
+    def _size(self, version: Version) -> int:
+        if version.path not in self._sizes:
+            _, self._sizes[version.path] = Folder(self.spark, version.path).stamp()
+        return self._sizes[version.path]
+
+    def _description(self, version: Version) -> dict:
+        if version.path not in self._descriptions:
+            folder = Folder(self.spark, version.path)
+            if folder.exists(_DESCRIPTION):
+                described = json.loads(folder.read_text(_DESCRIPTION))
+            else:
+                described = {"schema": self.spark.read.parquet(version.path).schema.jsonValue(), "figures": {}}
+            self._descriptions[version.path] = described
+        return self._descriptions[version.path]
+
+    def _schema(self, version: Version) -> StructType:
+        return StructType.fromJson(self._description(version)["schema"])
 
     def _listing(self, name: str) -> list[re.Match]:
         return [found for found in map(_VERSION_NAME.fullmatch, self.folder.names(name)) if found]
@@ -157,12 +307,26 @@ class Warehouse:
             raise FileNotFoundError(f"no finished table {name!r} in {self.folder.path}")
         return versions[max(place for place, version in enumerate(versions) if version.is_full) :]
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = self._schemas.get(paths[-1])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+    def _nothing(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
-    def _write(self, name: str, df: DataFrame, tag: str, is_full: bool, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = self.publish(name, df.write.partitionBy(*partition_by).parquet, tag=tag, is_full=is_full)
-        self._schemas[path] = df.schema
-        stored = self._read([path])
-        return stored.select(*df.columns) if partition_by else stored
+    def _change(self, name: str, df: DataFrame, tag: str, mode: str, figures: Mapping[str, str]) -> DataFrame:
+        if tag != _UNTAGGED and (written := self.tagged(name, tag)):
+            return self.scan([written])
+        latest = self.latest(name)
+        if latest and (stored := self.scan([latest]).drop(WEIGHT).dtypes) != df.drop(WEIGHT).dtypes:
+            raise ValueError(f"{name} has the columns {stored}, not {df.dtypes}")
+        return self._write(name, df, tag, mode if latest else "full", figures)
+
+    def _write(
+        self, name: str, df: DataFrame, tag: str, mode: str, figures: Mapping[str, str], folders: Sequence[str] = ()
+    ) -> DataFrame:
+        def write(path: str) -> None:
+            taken = write_measured(df, lambda rows: rows.write.partitionBy(*folders).parquet(path), figures)
+            self._descriptions[path] = {"schema": df.schema.jsonValue(), "figures": taken}
+            Folder(self.spark, path).write_text(_DESCRIPTION, json.dumps(self._descriptions[path]))
+
+        stored = self.spark.read.schema(df.schema).parquet(self.publish(name, write, tag=tag, mode=mode))
+        if self.spark.conf.get(_VIEWED, None) == self.folder.path:
+            self._create_view(name)
+        return stored.select(*df.columns) if folders else stored

@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollgap.operators.lookups import REQUEST, best_candidates
 from rollgap.operators.ordering import first_per_key
 from rollgap.operators.skew import skew_join, thin_repeats
 from rollgap.operators.voters import PERSON, current_records, with_precinct_key, with_voter_keys
 from rollgap.plans.run import Run
 from rollgap.runtime import materialize, union_all
 from rollgap.settings import DEFAULTS, Settings
-from rollgap.sources.buckets import Buckets
 from rollgap.sources.schemas import SCHEMAS
 from rollgap.streaming.arrivals import Inbox, wait_for
 
@@ -43,17 +41,21 @@ def stream_current_voters(spark: SparkSession, data_dir: str, inbox: Inbox, sett
 def stream_voter_matching(spark: SparkSession, data_dir: str, inbox: Inbox, settings: Settings = DEFAULTS) -> DataFrame:
     """Match arriving records to the selected addresses by key, and queue the others for fuzzy matching.
 
-    Where keys differ only in case, a record takes the address with the lowest ``row_id``.
+    Where keys differ only in case, a record takes the address with the lowest ``row_id``. The addresses are stored by
+    key when the job first sees these inputs, and a batch reads only the ranges that its own keys lie in.
     """
     run = Run(spark, data_dir, settings)
     warehouse, tables = run.warehouse, {"matched_arrivals": "n_addresses > 0", "fuzzy_queue": "n_addresses = 0"}
-    place = ["row_id", "oa_lon", "oa_lat"]
-    keyed = run.selected_addresses.selectExpr("upper(oa_street_address) AS vf_street_address", *place)
-    key = ["vf_street_address"]
-    addresses = Buckets(first_per_key(keyed, key, ["row_id"], F.count("*").alias("n")), key)
+    key, place = ["vf_street_address"], ["row_id", "oa_lon", "oa_lat"]
+
+    def keyed_addresses() -> DataFrame:
+        keyed = run.selected_addresses.selectExpr("upper(oa_street_address) AS vf_street_address", *place)
+        return first_per_key(keyed, key, ["row_id"], F.count("*").alias("n"))
+
+    addresses_of = run.lookup("matchable_addresses", key, keyed_addresses)
 
     def match(records: DataFrame) -> DataFrame:
-        found = skew_join(records, addresses.among(records), key, "left")
+        found = skew_join(records, addresses_of(records), key, "left")
         return found.selectExpr("record_id", *key, "int(coalesce(n, 0)) AS n_addresses", *place)
 
     def store(batch: DataFrame, tag: str) -> None:
@@ -69,11 +71,12 @@ def stream_voter_matching(spark: SparkSession, data_dir: str, inbox: Inbox, sett
 
 
 def stream_geocode_cache(spark: SparkSession, data_dir: str, inbox: Inbox, settings: Settings = DEFAULTS) -> DataFrame:
-    """Geocode each arriving voter key that the cache lacks, once, and return the whole cache."""
+    """Geocode each arriving voter key that the cache lacks, once, and return the whole cache.
+
+    A key whose lookup keeps failing stays out of the cache, and is asked for when it arrives after the next start.
+    """
     run = Run(spark, data_dir, settings)
-    cache, provider = run.need("geocode_cache", "provider")
-    if settings.service is None:
-        provider = Buckets(best_candidates(run.inputs.table("postal_directory")), REQUEST).among
+    cache, provider = run.need("geocode_cache", "batch_provider")
     keys = keyed_arrivals(run, inbox).select("vf_street_address")
     wait_for(inbox.start(keys, run.warehouse, cache.name, lambda batch, tag: cache.refresh_batch(batch, provider, tag)))
     return cache.read().selectExpr(*SCHEMAS["geocode_cache"], "added_by IS NOT NULL AS looked_up")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +40,25 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def costs(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the ``n_jobs`` that it ran and the ``bytes_read`` from files by all threads of the session."""
+
+    def so_far() -> tuple[int, int]:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return spark._jsc.sc().dagScheduler().numTotalJobs(), sum(counts.getBytesRead() for counts in file_systems)
+
+    # Vectored reads bypass the file system's counts.
+    vectored, cost = "parquet.hadoop.vectored.io.enabled", SimpleNamespace()
+    spark.conf.set(vectored, "false")
+    before = so_far()
+    try:
+        yield cost
+    finally:
+        spark.conf.unset(vectored)
+    cost.n_jobs, cost.bytes_read = (now - then for now, then in zip(so_far(), before))
+
+
 def points_frame(spark: SparkSession, xy, first_id: int = 0) -> DataFrame:
     rows = [(first_id + number, float(x), float(y)) for number, (x, y) in enumerate(xy)]
     return frame(spark, "id long, x double, y double", rows)

@@ -1,3 +1,4 @@
+import time
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -8,7 +9,7 @@ from rollgap.operators.lookups import directory_provider, look_up
 from rollgap.runtime import for_each_partition
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.schemas import ddl
-from rollgap.sources.service import Answer, Service, ServiceProvider
+from rollgap.sources.service import FAILED_REQUESTS, Answer, Caller, Request, Service, ServiceProvider
 from rollgap.sources.warehouse import Warehouse
 from tests.tables import answer, frame, rows_of
 
@@ -64,32 +65,42 @@ def test_a_renewal_follows_statuses_but_not_points(spark, warehouse):
     assert cache.renew(provider).where("changed").isEmpty()
 
 
-def billed_service(ledger: Path) -> Service:
-    """A made-up service. It writes down what it answered, fails each client's first call, and can be switched off."""
+def billed_service(ledger: Path, **options) -> Service:
+    """A made-up service. It writes down its calls and what it answered, and fails each client's first batch.
+
+    It also fails on the streets that the file ``refused`` lists, and on all from the street in ``down`` on.
+    """
+
+    def listed(name):
+        return (ledger / name).read_text().splitlines() if (ledger / name).exists() else []
 
     def connect():
         calls = []
 
         def client(requests):
-            calls.append(requests)
-            if len(calls) == 1 or ((ledger / "down").exists() and any(r.street == "77 A" for r in requests)):
+            streets = [request.street for request in requests]
+            calls.append(streets)
+            (ledger / f"{time.time():.6f}-{uuid.uuid4().hex}.call").write_text("\n".join(streets))
+            if (len(calls) == 1 < len(streets)) or any(max(streets) >= first for first in listed("down")):
                 raise ConnectionError("the service is down")
-            (ledger / f"{uuid.uuid4()}.bill").write_text("\n".join(request.street for request in requests))
-            return [None if r.street == "13 A" else Answer("Residential", "N", "Y", -97.0, 30.0) for r in requests]
+            if set(streets) & set(listed("refused")):
+                raise ValueError("a request is malformed")
+            (ledger / f"{uuid.uuid4()}.bill").write_text("\n".join(streets))
+            return [None if street == "13 A" else Answer("Residential", "N", "Y", -97.0, 30.0) for street in streets]
 
         return client
 
-    return Service(connect, concurrency=1, batch_size=7, attempts=2, backoff_seconds=0)
+    return Service(connect, **{"concurrency": 1, "batch_size": 7, "attempts": 2, "backoff_seconds": 0, **options})
 
 
-def billed(ledger: Path) -> Counter:
-    return Counter(line for bill in ledger.glob("*.bill") for line in bill.read_text().splitlines())
+def billed(ledger: Path, kind: str = "bill") -> Counter:
+    return Counter(line for bill in ledger.glob(f"*.{kind}") for line in bill.read_text().splitlines())
 
 
 def test_a_service_is_paid_once_per_request_across_a_failure(spark, warehouse, tmp_path):
     wanted = keys(spark, *(f"{number} {street} 78701" for number in range(100) for street in "Aa"))
     cache = LookupCache(warehouse, "validation_cache")
-    (tmp_path / "down").touch()
+    (tmp_path / "down").write_text("77 A")
     with pytest.raises(Exception, match="the service is down"):
         cache.refresh(wanted, ServiceProvider(billed_service(tmp_path), warehouse), "first")
     assert cache.read().isEmpty() and 0 < len(billed(tmp_path)) < 100
@@ -114,3 +125,47 @@ def test_a_repeated_task_skips_what_its_first_attempt_sent(spark, warehouse, tmp
     found = look_up(wanted, "oa_street_address", ServiceProvider(billed_service(tmp_path), warehouse))
     assert rows_of(found, "residential") == [("Residential",)] * 30
     assert billed(tmp_path) == Counter(f"{number} B" for number in range(30))
+
+
+def test_a_bad_request_is_isolated_in_few_calls(tmp_path):
+    (tmp_path / "refused").write_text("41")
+    outcomes = list(Caller(billed_service(tmp_path), 0).ask([Request(str(n), "") for n in range(128)]))
+    assert [n for n, outcome in enumerate(outcomes) if not isinstance(outcome, Answer)] == [41] and len(outcomes) == 128
+    assert len(list(tmp_path.glob("*.call"))) == 1 + 2 * 7 and set(billed(tmp_path).values()) == {1}
+
+
+def test_failures_hold_up_nothing_and_are_all_that_a_restart_asks_for(spark, warehouse, tmp_path):
+    streets, cache = [f"{number} C" for number in range(60)], LookupCache(warehouse, "validation_cache")
+    wanted, service = keys(spark, *(f"{street} 78701" for street in streets)), billed_service(tmp_path, outage_after=4)
+
+    def refresh(refused):
+        (tmp_path / "refused").write_text("\n".join(refused))
+        before, provider = billed(tmp_path, "call"), ServiceProvider(service, warehouse)
+        cache.refresh(wanted, provider, "run")
+        assert rows_of(cache.read(), "street") == sorted((street,) for street in streets if street not in refused)
+        return billed(tmp_path, "call") - before
+
+    bad = streets[::10]
+    refresh(bad)
+    assert refresh(bad[1:]) == Counter(bad + bad[1:])
+    failed = rows_of(warehouse.read(FAILED_REQUESTS), "street", "n_failures", "error")
+    assert failed == [(street, 4, "ValueError('a request is malformed')") for street in bad[1:]]
+    assert refresh([]) == Counter(bad[1:]) and warehouse.read(FAILED_REQUESTS).isEmpty()
+    assert billed(tmp_path) == Counter(streets)
+
+
+def test_a_failed_renewal_keeps_the_old_answer(spark, warehouse, tmp_path):
+    cached = frame(spark, ddl("validation_cache"), [(f"{n} D 78701", "Commercial", "N", "Y") for n in (1, 2)])
+    (tmp_path / "refused").write_text("1 D")
+    cache = LookupCache(warehouse, "validation_cache", cached)
+    cache.renew(ServiceProvider(billed_service(tmp_path, attempts=1), warehouse))
+    assert rows_of(cache.read(), "street", "residential") == [("1 D", "Commercial"), ("2 D", "Residential")]
+
+
+def test_all_clients_together_keep_the_rate(spark, warehouse, tmp_path):
+    service = billed_service(tmp_path, concurrency=4, batch_size=1, calls_per_second=20.0)
+    wanted = keys(spark, *(f"{number} E 78701" for number in range(48)))
+    assert look_up(wanted, "oa_street_address", ServiceProvider(service, warehouse)).where("NOT failed").count() == 48
+    starts = sorted(float(call.name.partition("-")[0]) for call in tmp_path.glob("*.call"))
+    # A call may start late, so each of the four clients may bring one more into a second.
+    assert len(starts) == 48 and all(later - start > 1 for start, later in zip(starts, starts[25:]))

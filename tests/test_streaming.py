@@ -1,17 +1,19 @@
 """Each stream is stopped between storing a batch and recording it as done, and then started again."""
 
 from datetime import date, datetime, timezone
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollgap import Settings
 from rollgap.sources.warehouse import Warehouse
 from rollgap.streaming import voters
 from rollgap.streaming.addresses import stream_address_dedupe
 from rollgap.streaming.arrivals import Inbox, wait_for
 from rollgap.streaming.occupancy import stream_addresses_without_voters
-from tests.tables import address, answer, plan_of, rows_of, voter, write_inputs, write_table
+from tests.tables import address, answer, costs, plan_of, rows_of, voter, write_inputs, write_table
 
 
 def record(record_id, person, number, day, **more):
@@ -110,3 +112,24 @@ def test_resent_changes_count_once_and_late_ones_in_their_week(run_with_a_stop,
 
 def test_a_move_empties_an_address_again(run_with_a_stop):
     assert rows_of(run_with_a_stop(stream_addresses_without_voters)) == [("78701", 5, 3, 2)]
+
+
+@pytest.mark.parametrize("job", [voters.stream_geocode_cache, voters.stream_voter_matching])
+def test_a_batch_reads_no_more_when_the_stored_tables_grow_tenfold(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("rollgap.sources.key_ranges.RANGE_BYTES", 100_000)
+    read = []
+    for n_rows in (4000, 40_000):
+        streets = ["OAK ST", *(sha256(str(n).encode()).hexdigest().upper() for n in range(1, n_rows))]
+        data = write_inputs(
+            tmp_path / f"data{n_rows}",
+            address_points=[address(n, str(n + 1), street, -97.5) for n, street in enumerate(streets)],
+            geocode_cache=[(f"9 {street} 78701", "invalid") for street in streets],
+            postal_directory=[answer(n, f"2 {street}") for n, street in enumerate(streets)],
+        )
+        inbox, settings = Inbox(str(tmp_path / f"inbox{n_rows}")), Settings(str(tmp_path / f"out{n_rows}"))
+        for number, rows in enumerate(ARRIVALS[:2]):
+            write_table(Path(inbox.folder) / f"{number}.parquet", "voter_records", rows)
+            with costs(spark) as cost:
+                job(spark, data, inbox, settings)
+        read.append(cost.bytes_read)
+    assert 0 < read[1] < 2 * read[0]

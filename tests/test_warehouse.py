@@ -1,3 +1,4 @@
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from rollgap.operators.geometry import with_points
 from rollgap.runtime import shared_dir
 from rollgap.sources.geo_tables import GeoTable
 from rollgap.sources.warehouse import Warehouse
-from tests.tables import frame, plan_of, points_frame, rectangle, rows_of
+from tests.tables import costs, frame, plan_of, points_frame, rectangle, rows_of
 
 
 @pytest.fixture
@@ -75,18 +76,75 @@ def test_changes_are_folded_only_once_they_outweigh_the_table(spark, warehouse,
     assert warehouse.latest("t").is_full and warehouse.read("t").count() == 60_000
 
 
+def keyed_rows(session, start, stop):
+    return session.range(start, stop, numPartitions=2).selectExpr("id", "sha2(string(id), 256) AS payload")
+
+
 def test_looking_up_keys_shuffles_no_stored_row(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    warehouse, wanted = Warehouse(session, str(tmp_path)), session.range(5, 400, 100)
-    for start, expected in ((0, [5]), (100, [5, 105])):
-        warehouse.append("t", session.range(start, start + 100))
+    warehouse, wanted = Warehouse(session, str(tmp_path)), session.range(5, 200_000, 50_000)
+    for start, expected in ((0, [5]), (50_000, [5, 50_005])):
+        warehouse.append("t", keyed_rows(session, start, start + 50_000))
         found = warehouse.read_among("t", ["id"], wanted)
-        assert plan_of(found).count("Exchange") == 1 and "Bucketed: true" in plan_of(found)
-        assert rows_of(found) == [(key,) for key in expected]
-    warehouse.replace("t", session.range(200, 300))
-    assert rows_of(warehouse.read_among("t", ["id"], wanted)) == [(205,)]
-    assert not session.catalog.listTables()
+        assert "hashpartitioning(id" not in plan_of(found) and "PartitionFilters: [key_range" in plan_of(found)
+        assert rows_of(found, "id") == [(key,) for key in expected]
+    warehouse.replace("t", keyed_rows(session, 100_000, 150_000))
+    assert rows_of(warehouse.read_among("t", ["id"], wanted), "id") == [(100_005,)]
+    assert warehouse.read_among("t", ["id"], wanted.limit(0)).isEmpty() and not session.catalog.listTables()
+    with pytest.raises(TypeError, match="bigint"):
+        warehouse.read_among("t", ["id"], wanted, ["int(id)"])
+
+
+def test_a_lookup_reads_no_more_of_a_table_ten_times_the_size(spark, tmp_path):
+    wanted, read = spark.range(7, 10_000, 2500), []
+    for name, n_rows in (("small", 150_000), ("large", 1_500_000)):
+        Warehouse(spark, str(tmp_path)).replace(name, keyed_rows(spark, 0, n_rows))
+        Warehouse(spark, str(tmp_path)).lay_out(name, ["id"])
+        with costs(spark) as cost:
+            assert len(Warehouse(spark, str(tmp_path)).read_among(name, ["id"], wanted).collect()) == 4
+        read.append(cost.bytes_read)
+    assert 0 < read[1] < 2 * read[0] and read[1] < 5 << 20
+
+
+def test_many_change_sets_are_looked_up_in_few_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rollgap.sources.warehouse._TIER", 2)
+    for step in range(12):
+        warehouse.append("t", spark.range(step, step + 1, numPartitions=1))
+    assert len(warehouse.lay_out("t", ["id"])) == 3
+    assert rows_of(warehouse.read_among("t", ["id"], spark.range(0, 99, 5))) == [(0,), (5,), (10,)]
+
+
+def test_revisions_are_seen_by_any_key_and_survive_being_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rollgap.sources.key_ranges.RANGE_BYTES", 300)
+    chance, schema = random.Random(0), "id int, place string"
+    rows = {(number, None) for number in range(9)}
+    warehouse.replace("t", frame(spark, schema, rows))
+    for _ in range(9):
+        ids = chance.sample(range(12), 3)
+        before, after = {row for row in rows if row[0] in ids}, {(n, chance.choice(["a", "A", None])) for n in ids[1:]}
+        warehouse.revise("t", frame(spark, schema, before), frame(spark, schema, after))
+        rows = rows - before | after
+        found = warehouse.read_among("t", ["upper(place)"], spark.range(1), ["'A'"])
+        assert rows_of(found) == sorted(row for row in rows if row[1])
+        assert rows_of(warehouse.read("t")) == sorted(rows) and warehouse.figures("t") == {"n_rows": len(rows)}
+
+    assert sum(version.is_full for version in warehouse.versions("t")) == 2
+    assert warehouse.changes_since("t", 1).selectExpr("sum(_weight)").first()[0] == len(rows) - 9
+    warehouse.replace("t", frame(spark, schema, []))
+    assert warehouse.changes_since("t", 1) is None
+
+
+def test_figures_are_taken_while_writing_and_outlive_the_session(spark, warehouse):
+    sums = {"n_odd": "count_if(id % 2 = 1)"}
+    with costs(spark) as cost:
+        warehouse.replace("t", spark.range(7), figures=sums)
+        assert Warehouse(spark, warehouse.folder.path).figures("t", sums) == {"n_rows": 7, "n_odd": 3}
+    assert cost.n_jobs == 1
+    warehouse.append("t", spark.range(2))
+    assert warehouse.figures("t", sums) == {"n_rows": 9, "n_odd": 4}
+    warehouse.replace("t", spark.range(9).join(spark.range(9).where("id * id < 0").distinct(), "id"), figures=sums)
+    assert warehouse.recorded(warehouse.latest("t")) == {"n_rows": 0, "n_odd": 0}
 
 
 def test_a_point_table_is_searched_by_box_at_the_scan(spark, warehouse):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from rollgap.plans import (
     addresses,
     all_stages,
+    asking,
     boundaries,
     clusters,
     deliveries,
@@ -49,6 +50,7 @@ _MODULES = (
     lookups,
     homes,
     publishing,
+    asking,
     clusters,
     heat_maps,
     models,
@@ -81,7 +83,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     elif isinstance(default, tuple):
         parser.add_argument(flag, default=default, type=lambda text: tuple(text.split(",")), help="comma-separated")
     else:
-        parser.add_argument(flag, default=default, type=str if default is None else type(default), help="[%(default)s]")
+        shown = None if "\n" in str(default) else "[%(default)s]"
+        parser.add_argument(flag, default=default, type=str if default is None else type(default), help=shown)
 
 
 def _parser() -> argparse.ArgumentParser:

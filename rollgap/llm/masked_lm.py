@@ -1,12 +1,13 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model that is trained on the corpus.
 
-A word's probability is that of its class, which ``window_network`` predicts from both sides, times the word's share of
-that class in the corpus. The most frequent words are classes of their own and the others are classed by how they end.
+``window_network`` predicts each word's leaf in a tree from both sides. The frequent words have a leaf each. All others
+are hashed to 786,432 further leaves, and those that meet in one divide its probability by their counts. The vocabulary
+has no limit: tasks hold the counts of the frequent words, and those of all others are a table that scoring joins.
 Words are separated by ASCII white space and lower-cased.
 
-Every word of every document is counted and trained on. Tasks descend on their own splits and Spark averages their
-weights (McDonald, Hall and Mann, 2010), so training shuffles no text. The vocabulary has no limit: tasks hold the
-counts of the frequent words, and those of all others are a table that scoring joins.
+Every word of every document is counted and trained on. Documents are dealt into shards and ordered by their hashes, so
+the model does not depend on how the input is split. Tasks descend on a shard each, and Spark averages their weights
+(McDonald, Hall and Mann, 2010).
 """
 
 from __future__ import annotations
@@ -20,87 +21,116 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.llm.tasks import chunks, store_and_release, text_fields, whole_text
-from rollgap.llm.window_network import EDGE, N_CLASSES, N_SYMBOLS, Network
+from rollgap.llm.window_network import BRANCHES, N_LEAVES, N_SYMBOLS, Network, Stretch, branch_shares, rough_exp
 from rollgap.llm.words import Words, as_lists, bounds_of, hash_strings, numbered
 
 LISTED_WORDS = 200_000
+SHARD_WORDS = 1_500_000
+
+# A word's embedding has a row for its ending, one for its beginning, and one of its own or else by its hash.
+_EDGE, _N_AFFIXES = 0, 512
+_OWN_SYMBOLS = N_SYMBOLS // 2
+_HASHED_SYMBOLS = N_SYMBOLS - _OWN_SYMBOLS - 2 * _N_AFFIXES - 1
+
+# Half of the root's branches are the most frequent words, and the others part the rest by ending. The first leaves
+# below such a branch are its listed words by rank.
+_ROOT_WORDS = BRANCHES[0] // 2
+_BRANCH_LEAVES = N_LEAVES // BRANCHES[0]
+_OWN_LEAVES = _BRANCH_LEAVES // 4
+_HASHED_LEAVES = _BRANCH_LEAVES - _OWN_LEAVES
 
-_N_ENDINGS = 512
-_WORD_SYMBOLS = N_SYMBOLS - _N_ENDINGS - 1
-_WORD_CLASSES = N_CLASSES // 2
 _LEARNING_RATE = 0.1
 _SCORED_TOGETHER = 2048
 _WEIGHT_SLICES = 32
+_MOST_SHARDS = 8192
 _CHUNK_BYTES = 4 << 20
 
 # Logarithms are summed across tasks as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-24
 
 
-def _spellings(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each vocabulary entry, a hash of it in lower case and a small one of its last two characters."""
-    lower = pc.utf8_lower(words.vocabulary)
-    codes, endings = numbered(pc.utf8_slice_codeunits(lower, -2))
-    return hash_strings(lower).view(np.int64), (hash_strings(endings) % _N_ENDINGS).astype(np.int64)[codes]
+def _affixes(spellings: pa.Array, *part: int) -> np.ndarray:
+    codes, affixes = numbered(pc.utf8_slice_codeunits(spellings, *part))
+    return (hash_strings(affixes) % _N_AFFIXES).astype(np.int64)[codes]
+
 
+def _hashed_leaves(hashes, endings):
+    """The leaves of words that have none of their own, from arrays or from columns."""
+    return (_ROOT_WORDS + endings % _ROOT_WORDS) * _BRANCH_LEAVES + _OWN_LEAVES + hashes % _HASHED_LEAVES
 
-def _classes(ranks: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    return np.where((ranks >= 0) & (ranks < _WORD_CLASSES), ranks, _WORD_CLASSES + endings % _WORD_CLASSES)
+
+def _hashes(spellings: pa.Array) -> np.ndarray:
+    return (hash_strings(spellings) >> 1).view(np.int64)
 
 
 class Tokens(NamedTuple):
-    """Each word's input symbol, its class and the logarithm of its share of that class.
+    """Each word's embedding rows, its leaf and the logarithm of its share of that leaf.
 
     A word that is not listed has the share of a single occurrence. ``unlisted`` has the hashes of those, text by text.
     """
 
     symbols: np.ndarray
-    classes: np.ndarray
+    leaves: np.ndarray
     log_shares: np.ndarray
     unlisted: pa.ListArray
 
+    def stretches(self, owners: np.ndarray, radius: int, size: int) -> Iterator[Stretch]:
+        """All words in order, with edges around each text, in stretches that predict ``size`` places."""
+        at = np.arange(len(owners)) + (owners + 1) * radius
+        n_places = at.max(initial=0) + 1 + radius
+        symbols, leaves = np.full((len(self.symbols), n_places), _EDGE), np.full(n_places, -1)
+        symbols[:, at], leaves[at] = self.symbols, self.leaves
+        for start in range(0, n_places - 2 * radius, size):
+            some = slice(start, start + size + 2 * radius)
+            yield Stretch(symbols[:, some], np.maximum(leaves[some], 0), leaves[some] >= 0)
+
 
 @dataclass(frozen=True)
-class WordShares:
-    """The listed words' ``hashes``, the most frequent first, their ``log_counts`` and each class's ``log_totals``.
+class WordTree:
+    """The listed words' ``hashes``, the most frequent first, with their ``leaves`` and ``counts``; and all leaves'.
 
-    A class of endings counts one occurrence more than it has, for the words that were never seen.
+    The hashed leaves of an ending count one occurrence more between them, for the words that were never seen.
     """
 
     hashes: pd.Index
-    log_counts: np.ndarray
-    log_totals: np.ndarray
+    leaves: np.ndarray
+    counts: np.ndarray
+    leaf_counts: np.ndarray
+    shares: list[np.ndarray]
 
     def look_up(self, words: Words) -> Tokens:
         """What the network and the scores need to know about each word."""
-        hashes, endings = _spellings(words)
+        spellings = pc.utf8_lower(words.vocabulary)
+        hashes, endings, beginnings = _hashes(spellings), _affixes(spellings, -2), _affixes(spellings, 0, 2)
         ranks = self.hashes.get_indexer(hashes)
         listed = ranks >= 0
-        symbols = EDGE + 1 + np.where(listed & (ranks < _WORD_SYMBOLS), ranks, _WORD_SYMBOLS + endings)
-        classes = _classes(ranks, endings)
-        log_shares = -self.log_totals[classes]
-        log_shares[listed] += self.log_counts[ranks[listed]]
+        own = np.where(listed & (ranks < _OWN_SYMBOLS), ranks, _OWN_SYMBOLS + hashes % _HASHED_SYMBOLS)
+        symbols = _EDGE + 1 + np.stack([endings, _N_AFFIXES + beginnings, 2 * _N_AFFIXES + own]).astype(np.int16)
+        leaves, counts = _hashed_leaves(hashes, endings), np.ones(len(hashes))
+        leaves[listed], counts[listed] = self.leaves[ranks[listed]], self.counts[ranks[listed]]
+        log_shares = np.log(counts / np.maximum(self.leaf_counts[leaves], 1))
         codes = words.codes.astype(np.intp)
         is_unlisted = ~listed[codes]
         unlisted = as_lists(hashes[codes[is_unlisted]], bounds_of(is_unlisted)[words.bounds])
-        return Tokens(symbols[codes], classes[codes], log_shares[codes], unlisted)
+        return Tokens(symbols.take(codes, axis=1), leaves[codes], log_shares[codes], unlisted)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. ``shares`` and ``network`` take a few megabytes and go to every task.
+    """A trained model. The broadcast ``tree`` and the ``network`` take about 25 MB, whatever the corpus.
 
     ``rare_words`` grows with the corpus and stays in the shared folder. It has the ``hash`` and count ``n`` of every
     unlisted word that occurs more than once.
     """
 
-    shares: WordShares
+    tree: Broadcast[WordTree]
     network: Network
     rare_words: DataFrame
 
@@ -108,12 +138,13 @@ class MaskedModel:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         words = Words.of(chunk["text"])
-        hashes, endings = _spellings(words)
-        counts = np.bincount(words.codes, minlength=len(hashes))
-        yield pa.record_batch({"hash": hashes, "ending": endings, "n": counts}).filter(pa.array(counts > 0))
+        spellings = pc.utf8_lower(words.vocabulary)
+        counts = np.bincount(words.codes, minlength=len(spellings))
+        counted = pa.record_batch({"hash": _hashes(spellings), "ending": _affixes(spellings, -2), "n": counts})
+        yield counted.filter(pa.array(counts > 0))
 
 
-def _word_shares(texts: DataFrame, listed_words: int) -> tuple[WordShares, DataFrame]:
+def _word_tree(texts: DataFrame, listed_words: int) -> tuple[WordTree, DataFrame]:
     """Count all words, and part them into the listed ones and the rare ones."""
     counts = store_and_release(
         texts.mapInArrow(_count, "hash long, ending long, n long").groupBy("hash", "ending").agg(F.sum("n").alias("n"))
@@ -125,41 +156,39 @@ def _word_shares(texts: DataFrame, listed_words: int) -> tuple[WordShares, DataF
     listed = counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("hash", "ascending")])
     hashes, endings, n = (column.to_numpy() for column in listed.columns)
     rest = counts.where(~is_listed)
-    rest_endings, rest_n = (column.to_numpy() for column in rest.groupBy("ending").sum("n").toArrow().columns)
+    hashed = rest.groupBy(_hashed_leaves(F.col("hash"), F.col("ending")).cast("int")).sum("n").toArrow()
 
-    totals = (
-        np.bincount(_classes(np.arange(len(n)), endings), n, N_CLASSES)
-        + np.bincount(_classes(np.full(len(rest_n), -1), rest_endings), rest_n, N_CLASSES)
-        + (np.arange(N_CLASSES) >= _WORD_CLASSES)
-    )
-    shares = WordShares(pd.Index(hashes), np.log(n), np.log(np.maximum(totals, 1)))
-    return shares, rest.where("n > 1").select("hash", "n")
+    ranks = np.arange(len(n))
+    branches = np.where(ranks < _ROOT_WORDS, ranks, _ROOT_WORDS + endings % _ROOT_WORDS)
+    places = pd.Series(branches).groupby(branches).cumcount().to_numpy()
+    leaves = np.where(places < _OWN_LEAVES, branches * _BRANCH_LEAVES + places, _hashed_leaves(hashes, endings))
+    leaf_counts = np.bincount(leaves, n, N_LEAVES).astype(np.float32)
+    leaf_counts[hashed[0].to_numpy()] += hashed[1].to_numpy()
+    leaf_counts.reshape(-1, _BRANCH_LEAVES)[_ROOT_WORDS:, _OWN_LEAVES:] += 1 / _HASHED_LEAVES
+    tree = WordTree(pd.Index(hashes), leaves, n, leaf_counts, branch_shares(leaf_counts))
+    return tree, rest.where("n > 1").select("hash", "n")
 
 
-def _train_on(texts: DataFrame, shares: WordShares, initial: Network, batch_words: int) -> Network:
+def _train_on(shards: DataFrame, tree: Broadcast[WordTree], initial: Network, batch_words: int) -> Network:
     """Let every task run Adagrad over its texts from the initial weights, and average the results by words seen."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = initial.weights.copy()
-        network, energy = replace(initial, weights=weights), np.ones_like(weights)
-        random, n_seen = np.random.default_rng(0), 0
+        network, energy, n_seen = replace(initial, weights=weights), np.ones_like(weights), 0
         for chunk in chunks(batches, _CHUNK_BYTES):
             words = Words.of(chunk["text"])
-            symbols, classes, *_ = shares.look_up(words)
-            contexts, order = network.contexts(symbols, words.owners()), random.permutation(len(symbols))
-            for start in range(0, len(order), batch_words):
-                some = order[start : start + batch_words]
-                slopes = network.slopes(contexts.take(some, axis=1), classes[some])
+            for stretch in tree.value.look_up(words).stretches(words.owners(), network.radius, batch_words):
+                slopes = network.slopes(stretch, tree.value.shares, rough_exp)
                 energy += slopes * slopes
                 weights -= _LEARNING_RATE * slopes / np.sqrt(energy)
-            n_seen += len(order)
+            n_seen += len(words.codes)
         if n_seen:
             slices = np.array_split(weights.astype(float), _WEIGHT_SLICES)
             yield pa.record_batch({"slice": range(len(slices)), "weights": slices, "n": [float(n_seen)] * len(slices)})
 
     mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("n")).alias("mean")
-    trained = texts.mapInArrow(descend, "slice long, weights array<double>, n double")
-    if not (slices := trained.groupBy("slice").agg(mean).collect()):
+    trained = shards.mapInArrow(descend, "slice long, weights array<double>, n double")
+    if not (slices := store_and_release(trained.groupBy("slice").agg(mean)).collect()):
         return initial
     weights = np.concatenate([row.mean.toArray() for row in sorted(slices, key=lambda row: row.slice)])
     return replace(initial, weights=weights.astype(np.float32))
@@ -170,40 +199,46 @@ def train_masked_model(
     radius: int = 2,
     width: int = 16,
     epochs: int = 1,
-    shards: int = 3,
+    steps: int = 3,
     batch_words: int = 4096,
     listed_words: int = LISTED_WORDS,
+    shard_words: int = SHARD_WORDS,
 ) -> MaskedModel:
     """Train on all of ``text``, with ``radius`` words to each side of the masked one and ``width`` hidden units.
 
-    An epoch takes the documents in ``shards`` parts, and the tasks' weights are averaged after each. Up to
-    ``listed_words`` of the most frequent words are looked up within tasks, and the others by a join; each keeps its own
-    count. Null texts count as empty, and repeated rows as often as they occur. Without any words, all classes are
-    equally likely. The same input splits give the same model.
-    """
-    texts = docs.select(whole_text())
-    shares, rare_words = _word_shares(texts, listed_words)
-    network = Network.untrained(radius, width, shares.log_totals - np.logaddexp.reduce(shares.log_totals))
-    for step in range(epochs * shards):
-        shard = texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        network = _train_on(shard, shares, network, batch_words)
-    return MaskedModel(shares, network, rare_words)
-
+    An epoch takes the documents in ``steps`` parts. Each part is dealt into shards of about ``shard_words``, by a hash
+    of the text and of ``doc_id`` if there is one, and the shards' weights are averaged. Up to ``listed_words`` of the
+    most frequent words are looked up within tasks, and the others by a join; each keeps its own count.
 
-def _listed_scores(shares: WordShares, network: Network) -> dict[str, Column]:
+    Null texts count as empty, and repeated rows as often as they occur. A very long text is trained on whole by one
+    task. Without any words, all hashed leaves are equally likely. The same rows give the same model in any
+    partitioning.
+    """
+    tree, rare_words = _word_tree(docs.select(whole_text()), listed_words)
+    n_shards = min(int(tree.leaf_counts.sum(dtype=float) / steps / shard_words) + 1, _MOST_SHARDS)
+    tree, network = docs.sparkSession.sparkContext.broadcast(tree), Network.untrained(radius, width)
+    texts = docs.select(whole_text(), F.xxhash64(*{"doc_id"} & {*docs.columns}, whole_text()).alias("lot"))
+    for step in range(epochs * steps):
+        shard = F.expr(f"int(pmod(lot div {steps}, {n_shards}))")
+        shards = texts.where(f"pmod(lot, {steps}) = {step % steps}").repartitionById(n_shards, shard)
+        network = _train_on(shards.sortWithinPartitions("lot").select("text"), tree, network, batch_words)
+    return MaskedModel(tree, network, rare_words)
+
+
+def _listed_scores(tree: Broadcast[WordTree], network: Network) -> dict[str, Column]:
     """The ``n_tokens`` of ``text``, its ``log_likelihood`` if its ``unlisted`` words were seen once, and those."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[dict]:
         for texts in batches:
             words = Words.of(texts)
-            symbols, classes, logs, unlisted = shares.look_up(words)
-            owners = words.owners()
-            contexts = network.contexts(symbols, owners)
-            for start in range(0, len(logs), _SCORED_TOGETHER):
-                some = slice(start, start + _SCORED_TOGETHER)
-                logs[some] += network.log_probabilities(contexts[:, some], classes[some])
-            sums = np.bincount(owners, logs, len(texts)).astype(float)
-            yield {"n_tokens": words.counts(), "log_likelihood": sums, "unlisted": unlisted}
+            tokens, owners, done = tree.value.look_up(words), words.owners(), 0
+            for stretch in tokens.stretches(owners, network.radius, _SCORED_TOGETHER):
+                is_word = stretch.is_word[network.radius : -network.radius]
+                logs = network.log_probabilities(stretch, tree.value.shares)[is_word]
+                tokens.log_shares[done : done + len(logs)] += logs
+                done += len(logs)
+            sums = np.bincount(owners, tokens.log_shares, len(texts)).astype(float)
+            yield {"n_tokens": words.counts(), "log_likelihood": sums, "unlisted": tokens.unlisted}
 
     return text_fields(score, "n_tokens long, log_likelihood double, unlisted array<long>", _CHUNK_BYTES)
 
@@ -212,11 +247,11 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood``, the sum over all words of ln P(word | neighbours), and ``perplexity``.
 
     A word that the model has not seen is scored as if seen once. A null or blank text has no tokens, a log-likelihood
-    of 0 and a null perplexity. Rows are independent, other columns pass through unless they have one of the new names,
-    and an empty table stays empty.
+    of 0 and a null perplexity. A very long text is scored whole by one task. Rows are independent, other columns pass
+    through unless they have one of the new names, and an empty table stays empty.
     """
     digest = F.unhex(F.sha2(whole_text(), 256))
-    scored = docs.select(whole_text()).withColumns({"digest": digest, **_listed_scores(model.shares, model.network)})
+    scored = docs.select(whole_text()).withColumns({"digest": digest, **_listed_scores(model.tree, model.network)})
     distinct = scored.drop("text").dropDuplicates(["digest"])
     texts = store_and_release(distinct.withColumn("number", F.monotonically_increasing_id()))
     gains = (

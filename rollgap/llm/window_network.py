@@ -1,32 +1,59 @@
-"""A small network that predicts a masked word's class from the words on both sides of it.
+"""A small network that predicts a masked word from the words on both sides of it.
 
-Each place in the window has its own table of embeddings. Their sum goes through ``tanh`` and a softmax. The middle of
-the window is never an input, so every word of a text is predicted as if it alone were masked, in a single pass.
+A word's embedding is the sum of a few rows of one table (Svenstrup, Hansen and Winther, 2017). The neighbours'
+embeddings, each through the matrix of its place, make a ``tanh`` layer. The middle of the window is never an input, so
+every word of a text is predicted as if it alone were masked, in a single pass.
 
-The softmax is a tree of two levels (Goodman, 2001): its root chooses among groups of classes, and the group's own fork
-chooses the class. Only the two forks on the way to a word's class are normalised.
+The output is a hierarchical softmax (Morin and Bengio, 2005) down to a word's *leaf*. At every fork on the way, a
+branch's odds are its share of the corpus times a factor that the hidden layer gives. The forks of one level share those
+output weights. Leaves' probabilities sum to 1 in any context, and an untrained network gives each its plain share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from math import log, prod
+from typing import NamedTuple
 
 import numpy as np
 
-_BRANCHES = 8
-_FORKS = 1 + _BRANCHES
-_OUTPUTS = _FORKS * _BRANCHES
+N_SYMBOLS = 1 << 13
 
-N_SYMBOLS = 1 << 11
-N_CLASSES = _BRANCHES**2
-EDGE = 0
+# The number of branches at each level, from the root down.
+BRANCHES = (64, 8, 8, 8, 8, 8)
+N_LEAVES = prod(BRANCHES)
 
+_LEVEL_STARTS = np.cumsum([0, *BRANCHES])
+_LARGEST_SCORE = 60
 
-def _paths(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word, the fork and the branch taken for the first step of every word, and then for the second."""
-    groups, members = np.divmod(classes, _BRANCHES)
-    forks = np.concatenate([np.zeros_like(groups), 1 + groups])
-    return np.tile(np.arange(len(classes)), 2), forks, np.concatenate([groups, members])
+
+def rough_exp(scores: np.ndarray) -> np.ndarray:
+    """The exponential to within 3%, by writing it into a float's exponent (Schraudolph, 1999). That does for slopes."""
+    scores *= 2**23 / log(2)
+    scores += (127 - 0.043) * 2**23
+    return scores.astype(np.int32).view(np.float32)
+
+
+def branch_shares(leaf_counts: np.ndarray) -> list[np.ndarray]:
+    """Per level, a row for each fork with its branches' shares of the counts below it."""
+    levels, counts = [], leaf_counts
+    for n_branches in reversed(BRANCHES):
+        forks = counts.reshape(-1, n_branches)
+        counts = forks.sum(axis=1)
+        levels.append((forks / np.where(counts > 0, counts, 1)[:, None]).astype(np.float32))
+    return levels[::-1]
+
+
+class Stretch(NamedTuple):
+    """Consecutive places. Per place: a column of embedding rows, the leaf to predict, and whether a word is there.
+
+    A place without a word is the edge of a text. The first and last ``radius`` places are only context.
+    """
+
+    symbols: np.ndarray
+    leaves: np.ndarray
+    is_word: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -38,54 +65,58 @@ class Network:
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, radius: int, width: int, class_log_shares: np.ndarray) -> Network:
-        """A network that gives each class its share of the corpus, whatever the context."""
-        output = np.random.default_rng(0).normal(0, width**-0.5, width * _OUTPUTS)
-        group_log_shares = np.logaddexp.reduce(class_log_shares.reshape(-1, _BRANCHES), axis=1)
-        weights = np.concatenate([np.zeros(2 * radius * N_SYMBOLS * width), output, group_log_shares, class_log_shares])
-        return cls(radius, width, weights.astype(np.float32))
-
-    def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, output, bias = np.split(self.weights, [-(self.width + 1) * _OUTPUTS, -_OUTPUTS])
-        return embeddings.reshape(-1, self.width), output.reshape(_OUTPUTS, self.width), bias.reshape(_FORKS, -1)
-
-    def contexts(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """The embedding rows of each word's neighbours, a column per word. Beyond its text stands ``EDGE``."""
-        at = np.arange(len(symbols)) + (owners + 1) * self.radius
-        padded = np.full(at.max(initial=0) + self.radius + 1, EDGE)
-        padded[at] = symbols
-        offsets = [offset for offset in range(-self.radius, self.radius + 1) if offset]
-        return np.stack([padded[at + offset] + place * N_SYMBOLS for place, offset in enumerate(offsets)])
-
-    def _forward(self, contexts: np.ndarray, words: np.ndarray, forks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden units, a row per word, and the probabilities of the branches, a column per word and fork."""
-        embeddings, output, bias = self._layers()
-        hidden = np.tanh(embeddings.take(contexts, axis=0).sum(axis=0))
-        at_forks = (hidden @ output.T).reshape(-1, _BRANCHES).take(words * _FORKS + forks, axis=0)
-        scores = (at_forks + bias.take(forks, axis=0)).T.copy()
-        scores -= scores.max(axis=0)
-        odds = np.exp(scores, out=scores)
-        odds *= 1 / odds.sum(axis=0)
-        return hidden, odds
-
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each word's class."""
-        words, forks, taken = _paths(classes)
-        _, branches = self._forward(contexts, words, forks)
-        steps = np.maximum(branches[taken, np.arange(len(taken))], np.finfo(np.float32).tiny)
-        return np.log(steps).reshape(2, -1).sum(axis=0)
-
-    def slopes(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def untrained(cls, radius: int, width: int) -> Network:
+        """A network that ignores the context. Its places start as rotations, so that none outweighs another."""
+        random = np.random.default_rng(0)
+        places, _ = np.linalg.qr(random.normal(size=(2 * radius, width, width)))
+        rows = [np.zeros((N_SYMBOLS, width)), *places, random.normal(0, width**-0.5, (sum(BRANCHES), width))]
+        return cls(radius, width, np.concatenate(rows).ravel().astype(np.float32))
+
+    def layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The embeddings, the matrix of each place from left to right, and a row for each branch of each level."""
+        rows = self.weights.reshape(-1, self.width)
+        embeddings, places, output = np.split(rows, [N_SYMBOLS, -sum(BRANCHES)])
+        return embeddings, places.reshape(-1, self.width, self.width), output
+
+    def log_probabilities(self, stretch: Stretch, shares: list[np.ndarray]) -> np.ndarray:
+        """The natural logarithm of the probability of each leaf, and 0 where there is no word."""
+        *_, odds, totals, taken = self._forward(stretch, shares, np.exp)
+        steps = np.maximum(odds.ravel().take(taken) / totals, np.finfo(np.float32).tiny)
+        return np.log(steps).sum(axis=0) * stretch.is_word[self.radius : -self.radius]
+
+    def slopes(self, stretch: Stretch, shares: list[np.ndarray], exp: Callable = np.exp) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities, laid out like the weights."""
-        embeddings, output, _ = self._layers()
-        words, forks, taken = _paths(classes)
-        hidden, branches = self._forward(contexts, words, forks)
-        branches[taken, np.arange(len(taken))] -= 1
-        errors = np.zeros((len(classes), _OUTPUTS), self.weights.dtype)
-        errors.reshape(-1, _BRANCHES)[words * _FORKS + forks] = branches.T
-        inner = ((errors @ output) * (1 - hidden * hidden)).T.astype(float, order="C")
-
-        by_unit = np.zeros(embeddings.shape[::-1], self.weights.dtype)
-        for table, rows in zip(np.split(by_unit, len(contexts), axis=1), contexts & (N_SYMBOLS - 1)):
-            table[:] = [np.bincount(rows, unit, N_SYMBOLS) for unit in inner]
-        return np.concatenate([by_unit.T.ravel(), (errors.T @ hidden).ravel(), errors.sum(axis=0)])
+        _, places, output = self.layers()
+        inputs, hidden, errors, totals, taken = self._forward(stretch, shares, exp)
+        is_word = stretch.is_word[self.radius : -self.radius]
+        for level, total in zip(np.split(errors, _LEVEL_STARTS[1:-1]), totals):
+            level *= is_word / total
+        errors.ravel()[taken] -= is_word
+        inner, by_input = (output.T @ errors) * (1 - hidden * hidden), np.zeros(inputs.shape[::-1], inputs.dtype)
+        for matrix, window in zip(places, self._windows(stretch)):
+            by_input[:, window] += matrix.T @ inner
+        by_place = [inner @ inputs[window] for window in self._windows(stretch)]
+        rows, repeated = stretch.symbols.ravel(), np.tile(by_input.astype(float), len(stretch.symbols))
+        by_symbol = np.array([np.bincount(rows, unit, N_SYMBOLS) for unit in repeated], inputs.dtype)
+        return np.concatenate([by_symbol.T, *by_place, errors @ hidden.T]).ravel()
+
+    def _windows(self, stretch: Stretch) -> list[slice]:
+        n_predicted = len(stretch.leaves) - 2 * self.radius
+        return [slice(at, at + n_predicted) for at in range(2 * self.radius + 1) if at != self.radius]
+
+    def _forward(self, stretch: Stretch, shares: list[np.ndarray], exp: Callable) -> tuple[np.ndarray, ...]:
+        """The embeddings; and a column per word of hidden units, odds, their sums by level, and the cells taken."""
+        embeddings, places, output = self.layers()
+        inputs = embeddings.take(stretch.symbols, axis=0).sum(axis=0)
+        hidden = np.tanh(sum(matrix @ inputs[window].T for matrix, window in zip(places, self._windows(stretch))))
+        scores, may_overflow = output @ hidden, np.abs(output).sum(axis=1).max() > _LARGEST_SCORE
+        odds = exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE) if may_overflow else scores)
+
+        leaves, below, totals, taken = stretch.leaves[self.radius : -self.radius], N_LEAVES, [], []
+        for start, n_branches, forks in zip(_LEVEL_STARTS, BRANCHES, shares):
+            level = odds[start : start + n_branches]
+            level *= (forks.take(leaves // below, axis=0) if start else forks).T
+            below //= n_branches
+            totals.append(np.maximum(level.sum(axis=0), np.finfo(np.float32).tiny))
+            taken.append(start + (leaves // below & n_branches - 1))
+        return inputs, hidden, odds, np.array(totals), np.array(taken) * len(leaves) + np.arange(len(leaves))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from rollgap.llm.masked_lm import train_masked_model, with_pseudo_likelihood
-from rollgap.llm.window_network import N_CLASSES, Network
+from rollgap.llm.window_network import BRANCHES, N_LEAVES, Network, Stretch, branch_shares
 from rollgap.llm.words import Words
 from tests.llm.corpus import frame, odd_documents, words_of
 
@@ -31,16 +31,26 @@ def model(spark):
 
 
 def log_probabilities(model, words, counts=COUNTS):
-    """Each word's score from a window that is cut out by hand, and from plain counts of the training words."""
-    class_counts = Counter(range(N_CLASSES // 2, N_CLASSES))
-    for word, its_class in zip(counts, model.shares.look_up(Words.of(pa.array(list(counts)))).classes):
-        class_counts[its_class] += counts[word]
+    """Each word's score by a forward pass that is written out word by word, from plain counts of the training words."""
+
+    def described(words):
+        return model.tree.value.look_up(Words.of(pa.array([" ".join(words)])))[:2]
+
+    tree = np.zeros(BRANCHES)
+    tree[32:, 2:] = 1 / tree[0, 2:].size
+    np.add.at(tree.reshape(-1), described(counts)[1], list(counts.values()))
+    levels = [tree.sum(axis=tuple(range(depth + 1, tree.ndim))) for depth in range(tree.ndim)]
+    (symbols, leaves), (embeddings, places, output) = described(words), model.network.layers()
+    vectors = [sum(embeddings[row] for row in rows) for rows in [[0] * 3] * 2 + symbols.T.tolist() + [[0] * 3] * 2]
     for at, word in enumerate(words):
-        window, middle = Words.of(pa.array([" ".join(words[max(at - 2, 0) : at + 3])])), min(at, 2)
-        symbols, classes, *_ = model.shares.look_up(window)
-        contexts = model.network.contexts(symbols, window.owners())
-        share = counts.get(word.lower(), 1) / class_counts[classes[middle]]
-        yield model.network.log_probabilities(contexts, classes)[middle] + math.log(share)
+        neighbours = vectors[at : at + 2] + vectors[at + 3 : at + 5]
+        factors = np.exp(output @ np.tanh(sum(matrix @ vector for matrix, vector in zip(places, neighbours))))
+        path = np.unravel_index(leaves[at], BRANCHES)
+        probability = counts.get(word.lower(), 1) / max(tree[path], 1)
+        for depth, level in enumerate(levels):
+            odds = level[path[:depth]] * factors[sum(BRANCHES[:depth]) :][: BRANCHES[depth]]
+            probability *= odds[path[depth]] / odds.sum()
+        yield math.log(probability)
 
 
 def test_held_out_texts_score_far_better_than_their_shuffled_words(spark, model):
@@ -76,7 +86,7 @@ def test_words_beyond_the_list_keep_their_own_counts(spark):
     counts = Counter({f"{n}-times": n for n in range(1, 61)})
     words = random.Random(0).sample(list(counts.elements()), counts.total())
     rows = [(start, " ".join(words[start : start + 30])) for start in range(0, len(words), 30)]
-    short_list = train_masked_model(frame(spark, rows), shards=1, listed_words=5)
+    short_list = train_masked_model(frame(spark, rows), steps=1, listed_words=5)
     assert sorted(row.n for row in short_list.rare_words.collect()) == list(range(2, 56))
 
     docs = frame(spark, [*rows, *rows[:3], (None, "unseen 7-TIMES")]).selectExpr("*", "1 AS digest", "2 AS n_tokens")
@@ -87,20 +97,43 @@ def test_words_beyond_the_list_keep_their_own_counts(spark):
         assert row.log_likelihood == pytest.approx(sum(log_probabilities(short_list, row.text.split(), counts)), 1e-5)
 
 
+def test_rare_words_with_one_ending_swap_rank_with_their_contexts(spark):
+    planted = ["north wind {} south sea", "red fox {} blue hen"]
+    rows = [(n, " ".join(walk(n))) for n in range(200)]
+    rows += [(-n, planted[n % 2].format(["zorbing", "quilting"][n % 2])) for n in range(1, 25)]
+    trained = train_masked_model(frame(spark, rows), epochs=2, steps=1, batch_words=128, listed_words=50)
+    assert len(trained.tree.value.look_up(Words.of(pa.array(["zorbing quilting"]))).unlisted[0]) == 2
+    asked = [(0, context.format(word)) for context in planted for word in ("zorbing", "quilting")]
+    scores = {row.text: row.log_likelihood for row in with_pseudo_likelihood(frame(spark, asked), trained).collect()}
+    fitting, swapped, other_swapped, other_fitting = (scores[text] for _, text in asked)
+    assert fitting > swapped + 1 and other_fitting > other_swapped + 1
+
+
+def test_scores_do_not_depend_on_the_splits(spark):
+    docs = frame(spark, [(number, " ".join(walk(number))) for number in range(300)] + odd_documents())
+
+    def scores(n_splits):
+        trained = train_masked_model(docs.repartition(n_splits), steps=2, batch_words=512, shard_words=10_000)
+        return {row.text: row.log_likelihood for row in with_pseudo_likelihood(docs, trained).collect()}
+
+    assert scores(4) == pytest.approx(scores(32), rel=1e-6)
+
+
 def test_slopes_are_the_gradient():
-    chance, untrained = np.random.default_rng(0), Network.untrained(2, 4, np.zeros(N_CLASSES))
+    chance, untrained = np.random.default_rng(0), Network.untrained(2, 4)
     weights, direction = chance.normal(0, 0.3, (2, len(untrained.weights)))
-    contexts = untrained.contexts(chance.integers(1, 9, 50), np.arange(50) // 20)
-    classes = chance.integers(0, N_CLASSES, 50)
+    stretch = Stretch(chance.integers(0, 9, (3, 50)), chance.integers(0, N_LEAVES, 50), chance.random(50) < 0.8)
+    shares = branch_shares(chance.random(N_LEAVES))
     up, down = (
-        -replace(untrained, weights=weights + step * direction).log_probabilities(contexts, classes).sum()
+        -replace(untrained, weights=weights + step * direction).log_probabilities(stretch, shares).sum()
         for step in (1e-6, -1e-6)
     )
-    slopes = replace(untrained, weights=weights).slopes(contexts, classes)
+    slopes = replace(untrained, weights=weights).slopes(stretch, shares)
     assert slopes @ direction == pytest.approx((up - down) / 2e-6, rel=1e-5)
 
 
 def test_an_empty_corpus_gives_a_uniform_model(spark):
-    uniform = train_masked_model(frame(spark, []), shards=1)
+    uniform = train_masked_model(frame(spark, []), steps=1)
     assert with_pseudo_likelihood(frame(spark, []), uniform).collect() == []
-    assert with_pseudo_likelihood(frame(spark, [(1, "a b")]), uniform).first().perplexity == pytest.approx(N_CLASSES)
+    scored = with_pseudo_likelihood(frame(spark, [(1, "a b")]), uniform)
+    assert scored.first().perplexity == pytest.approx(786_432, rel=1e-4)

@@ -4,15 +4,21 @@ A seed is the hash of the words that a mask picks from a stretch of text; the ma
 are chosen so that, wherever the allowed substitutions fall in a window, some mask fits between them (Kucherov, Noé
 and Roytberg, 2005). Joining the seeds of both sides therefore meets every overlap, and each meeting is then verified
 on the words around it.
+
+A seed that many items have, as from a shared instruction, would pair each of them with every document that has it. Such
+a seed is refined: it gives way to the masks of whole windows around it, which ignore only the substitutions. Those meet
+only in true overlaps, and the items that have one are carried as a *family*, not one by one.
 """
 
 from __future__ import annotations
 
 import string
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,34 +26,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.llm.tasks import chunks, row_key, rows_by_key, store_and_release, whole_text
-from rollgap.llm.words import Words, as_objects, pattern_hashes
+from rollgap.llm.tasks import chunks, row_key, rows_by_key, store_and_release, text_fields, whole_text
+from rollgap.llm.words import Words, as_objects, mix, pattern_hashes
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import materialize
+from rollgap.runtime import materialize, union_all
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 # The filter has a 64-bit cell per benchmark seed, but takes at most 32 MB.
 _MOST_FILTER_CELLS = 1 << 22
-_SEEDS_PER_BATCH = 50_000
+_SEEDS_PER_BATCH = 20_000
+
+# A seed is refined if it occurs in the benchmark more often than this.
+_CROWDED_SEED = 16
+
+Filter = Callable[[np.ndarray], np.ndarray]
+
+
+class _Mask(NamedTuple):
+    """The ``offsets`` that a mask counts, and the windows that it serves: ``size`` words with ``slack`` replaced."""
+
+    offsets: list[int]
+    size: int
+    slack: int
 
 
 @dataclass(frozen=True)
 class Seeds:
     """What counts as an overlap, and the masks that find all of them: ``#`` is a word that counts and ``-`` a gap.
 
-    An overlap is ``window_words`` aligned words of which at most ``substitutions`` differ. A benchmark item that is
-    shorter than that, but has ``min_item_words``, overlaps where it occurs whole and unchanged.
+    An overlap is ``window_words`` aligned words, or all those of a shorter item, of which at most ``substitutions`` in
+    ``window_words`` differ. By default that allows two in 13 words, one from 7 on, and none below. An item as short as
+    "yes" thus overlaps every text with that word; leave such items out of the benchmark if that is not wanted.
     """
 
     window_words: int = 13
     substitutions: int = 2
-    min_item_words: int = 8
     masks: tuple[str, ...] = ("#####-#", "##---#--###")
 
     def __post_init__(self):
-        if min(len(mask) for mask in self.masks) > min(self.min_item_words, self.window_words):
-            raise ValueError("no mask fits into the shortest overlap")
         placements = [
             {shift + offset for offset in offsets}
             for offsets in self.offsets()
@@ -61,6 +78,12 @@ class Seeds:
         """For each mask, the positions that count."""
         return [[at for at, mark in enumerate(mask.strip("-")) if mark == "#"] for mask in self.masks]
 
+    def for_windows(self, size: int) -> list[_Mask]:
+        """The masks for overlaps of that many words. A short one is cut into more parts than may have a change."""
+        slack = self.substitutions * size // self.window_words
+        offsets = self.offsets() if size == self.window_words else [list(range(size // (slack + 1)))]
+        return [_Mask(own, size, slack) for own in offsets]
+
 
 def _letters_and_digits(word: str) -> str:
     folded = unicodedata.normalize("NFKC", word).casefold()
@@ -76,41 +99,72 @@ def _plain_words(texts: pa.Array) -> Words:
     return words.respelled(pc.replace_with_mask(words.vocabulary, foreign, folded))
 
 
-def _seed_table(rows: DataFrame, seeds: Seeds, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """In place of ``text``, a row per wanted ``seed`` with its ``position`` and the word hashes ``around`` it.
+def _refined(coarse: np.ndarray, around: np.ndarray, mask: _Mask) -> tuple[np.ndarray, ...]:
+    """The hit, seed, start and end for every window around each hit and every choice of its substitutions."""
+    reach = around.shape[1] // 2
+    windows = [range(-shift, mask.size - shift) for shift in range(mask.size - mask.offsets[-1])]
+    choices = [(own, gaps) for own in windows for gaps in combinations(sorted({*own} - {*mask.offsets}), mask.slack)]
+    counted = np.array([[at for at in window if at not in gaps] for window, gaps in choices])
+    seeds = mix(coarse[:, None], np.arange(len(choices), dtype=np.uint64))
+    for places in counted.T:
+        seeds = mix(seeds, around[:, reach + places])
+    hits, numbers = np.nonzero(around[:, [[reach + own[0], reach + own[-1]] for own, _ in choices]].all(axis=2))
+    return hits, seeds[hits, numbers], counted[numbers, 0], counted[numbers, -1] + 1
+
+
+def _seed_table(
+    rows: DataFrame, masks: Sequence[_Mask], reach: int, is_crowded: Filter | None = None, wanted: Filter | None = None
+) -> DataFrame:
+    """In place of ``text``, a row per ``seed`` with its ``position``: the ``wanted`` ones, or else those of items.
 
-    Those reach as far as a window with the seed can, and are 0 outside the text, so verifying needs no other join.
+    The word hashes ``around`` a seed reach as far as a window with it can, and are 0 outside the text, so verifying
+    needs no other join. A refined seed has no such hashes but the ``end`` of its words, and a crowded one has neither.
     """
-    reach = np.arange(-seeds.window_words, seeds.window_words)
+
+    def seeds_at(words: Words, hashes: np.ndarray, at: np.ndarray, values: np.ndarray, mask: _Mask) -> Iterator[tuple]:
+        owners = np.searchsorted(words.bounds, at, "right") - 1
+        fits = at + mask.offsets[-1] < words.bounds[owners + 1]
+        if not wanted:
+            fits &= np.minimum(words.counts(), reach)[owners] == mask.size
+        at, owners, values = at[fits], owners[fits], values[fits]
+        near, positions = at[:, None] + np.arange(-reach, reach), at - words.bounds[owners]
+        inside = (near >= words.bounds[owners, None]) & (near < words.bounds[owners + 1, None])
+        around = np.where(inside, hashes.take(near, mode="clip"), np.uint64(0))
+        crowded = is_crowded(values) if is_crowded else np.zeros(len(at), bool)
+        yield owners[~crowded], values[~crowded], positions[~crowded], [row.tobytes() for row in around[~crowded]], None
+        if crowded.any():
+            hits, refined, starts, ends = _refined(values[crowded], around[crowded], mask)
+            kept = wanted(refined) if wanted else slice(None)
+            hits = np.flatnonzero(crowded)[hits[kept]]
+            yield owners[hits], refined[kept], positions[hits] + starts[kept], None, positions[hits] + ends[kept]
+            if not wanted:
+                yield owners[crowded], values[crowded], positions[crowded], None, None
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = _plain_words(chunk["text"])
             hashes = words.hashes()
-            for number, offsets in enumerate(seeds.offsets()):
-                values = pattern_hashes(hashes, offsets) + np.uint64(number)
+            for number, mask in enumerate(masks):
+                values = pattern_hashes(hashes, mask.offsets) + np.uint64(number)
                 found = np.flatnonzero(wanted(values)) if wanted else np.arange(len(values))
                 for at in np.split(found, range(_SEEDS_PER_BATCH, len(found), _SEEDS_PER_BATCH)):
-                    owners = np.searchsorted(words.bounds, at, "right") - 1
-                    fits = at + offsets[-1] < words.bounds[owners + 1]
-                    at, owners = at[fits], owners[fits]
-                    near = at[:, None] + reach
-                    inside = (near >= words.bounds[owners, None]) & (near < words.bounds[owners + 1, None])
-                    around = np.where(inside, hashes.take(near, mode="clip"), np.uint64(0))
-                    yield (
-                        chunk.drop_columns("text")
-                        .take(owners)
-                        .append_column("seed", pa.array(values[at].view(np.int64)))
-                        .append_column("position", pa.array(at - words.bounds[owners]))
-                        .append_column("around", pa.array([row.tobytes() for row in around], pa.binary()))
-                    )
-
-    schema = rows.drop("text").schema.toDDL() + ", seed long, position long, around binary"
-    return rows.mapInArrow(seed, schema)
-
-
-def _seed_filter(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A blocked Bloom filter of the benchmark's seeds. It keeps the rest of the corpus out of the shuffle."""
+                    for owners, seeds, positions, around, ends in seeds_at(words, hashes, at, values[at], mask):
+                        blanks = [None] * len(owners)
+                        yield (
+                            chunk.drop_columns("text")
+                            .take(owners)
+                            .append_column("seed", pa.array(seeds.view(np.int64)))
+                            .append_column("position", pa.array(positions))
+                            .append_column("around", pa.array(around or blanks, pa.binary()))
+                            .append_column("end", pa.array(blanks if ends is None else ends, pa.int64()))
+                        )
+
+    carried = rows.drop("text").schema.toDDL()
+    return rows.mapInArrow(seed, f"{carried}, seed long, position long, around binary, end long")
+
+
+def _seed_filter(items: DataFrame) -> Filter:
+    """A blocked Bloom filter of some of the benchmark's seeds."""
     n_cells = min(1 << items.count().bit_length(), _MOST_FILTER_CELLS)
     shifts = (46, 52, 58)
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in shifts)
@@ -145,37 +199,82 @@ def _verified(hits: pa.RecordBatch, seeds: Seeds) -> pa.RecordBatch:
     passing = (per_window(aligned) == size) & (per_window(equal) >= size - seeds.substitutions)
     in_window = per_window(np.pad(passing, ((0, 0), (size - 1, size - 1)))) > 0
     item_words = (theirs != 0).sum(axis=1)
-    whole_item = (item_words >= seeds.min_item_words) & (item_words < size) & (equal.sum(axis=1) == item_words)
+    is_close = equal.sum(axis=1) >= item_words - seeds.substitutions * item_words // size
+    whole_item = (item_words < size) & (aligned.sum(axis=1) == item_words) & is_close
 
     matched = equal & (in_window | whole_item[:, None])
     first = hits["position"].to_numpy() - size
     spans = (
-        hits.select(["key", "item_id"])
+        hits.select(["key", "family"])
         .append_column("start", pa.array(first + matched.argmax(axis=1)))
         .append_column("end", pa.array(first + 2 * size - matched[:, ::-1].argmax(axis=1)))
     )
     return spans.filter(pa.array(matched.any(axis=1)))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
+def _spans(meetings: pa.RecordBatch, seeds: Seeds) -> Iterator[pa.RecordBatch]:
+    """The overlaps among some meetings. A refined seed covers all the words that must agree, so it is one already."""
+    is_refined = meetings["end"].is_valid()
+    yield _verified(meetings.filter(pc.invert(is_refined)), seeds)
+    yield meetings.filter(is_refined).select(["key", "family", "position", "end"]).rename_columns({"position": "start"})
+
+
+def _benchmark_seeds(items: DataFrame, seeds: Seeds) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The seeds of the items, and a function that gives those seeds of documents that may be among them."""
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[dict]:
+        return ({"size": np.minimum(_plain_words(texts).counts(), seeds.window_words)} for texts in batches)
+
+    sizes = items.withColumns(text_fields(count, "size long")).select("size").distinct().collect()
+    masks = [mask for (size,) in sorted(sizes) if size for mask in seeds.for_windows(size)]
+    table = partial(_seed_table, masks=masks, reach=seeds.window_words)
+    known = materialize(table(items))
+    crowded = known.groupBy("seed").count().where(F.col("count") > _CROWDED_SEED)
+    if not crowded.isEmpty():
+        # A seed that the filter mistakes for a crowded one is refined on both sides alike.
+        table = partial(table, is_crowded=_seed_filter(crowded))
+        known = materialize(table(items))
+    return known, partial(table, wanted=_seed_filter(known))
+
+
+def _meetings(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds, each with the ``family`` of items that it meets, and the ``item_id`` values of each family.
+
+    A family is named by a hash of its items. Where a seed is not refined, each item is a family of its own.
+    """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text()).distinct()
-    known = materialize(_seed_table(items, seeds).selectExpr("item_id", "seed", "around AS item_around"))
-    suspects = _seed_table(docs.select(row_key().alias("key"), whole_text()), seeds, _seed_filter(known))
-    spans = skew_join(suspects, known, ["seed"]).mapInArrow(
-        lambda batches: (_verified(batch, seeds) for batch in batches),
-        suspects.select("key").schema.toDDL() + ", item_id long, start long, end long",
+    known, suspects = _benchmark_seeds(items, seeds)
+    alone = known.where("around IS NOT NULL").selectExpr("seed", "xxhash64(item_id) AS family", "around AS item_around")
+    refined = known.where("end IS NOT NULL").select("seed", "item_id").distinct()
+    families = refined.groupBy("seed").agg(F.expr("bit_xor(xxhash64(item_id)) AS family"))
+    members = skew_join(refined, families, ["seed"]).select("family", "item_id")
+    found = suspects(docs.select(row_key().alias("key"), whole_text()))
+    meetings = skew_join(found, union_all([alone, families]), ["seed"])
+    return meetings, members.union(items.selectExpr("xxhash64(item_id)", "item_id")).distinct()
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> tuple[DataFrame, DataFrame]:
+    """Each document ``key`` and ``family`` that overlap, from ``start`` to ``end``; and the families' members."""
+    meetings, members = _meetings(docs, benchmark, seeds)
+    spans = meetings.mapInArrow(
+        lambda batches: (found for batch in batches for found in _spans(batch, seeds)),
+        meetings.select("key").schema.toDDL() + ", family long, start long, end long",
     )
-    return spans.groupBy("key", "item_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.groupBy("key", "family").agg(F.min("start").alias("start"), F.max("end").alias("end")), members
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """One row per ``doc_id`` and benchmark item (``item_id``, ``text``) that overlap; see ``Seeds``.
 
     ``start`` and ``end``, exclusive, are the document's word positions from the first overlap with the item to the
-    last. Case, character width and punctuation do not count. Null and empty texts overlap nothing, null ids are
-    carried along, repeated rows count once, other columns are ignored, and an empty table gives an empty result.
+    last. Case, character width and punctuation do not count. A very long text is searched whole by one task. Null and
+    empty texts overlap nothing, null ids are carried along, repeated rows count once, other columns are ignored, and an
+    empty table gives an empty result.
     """
-    return _overlaps(docs, benchmark, seeds).select("key.doc_id", "item_id", "start", "end")
+    overlaps, members = _overlaps(docs, benchmark, seeds)
+    per_item = skew_join(overlaps, members, ["family"]).groupBy("key", "item_id")
+    spans = per_item.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.select("key.doc_id", "item_id", "start", "end")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -183,7 +282,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
 
     Each row is judged by its own text under the rules of ``benchmark_overlaps``, also if its id is null or repeated.
     """
-    found = _overlaps(docs, benchmark, seeds).groupBy("key").count()
+    overlaps, members = _overlaps(docs, benchmark, seeds)
+    met = materialize(overlaps.groupBy("key").agg(F.sort_array(F.collect_list("family")).alias("families")))
+    # Documents that meet the same families share one count of their items.
+    listed = met.select("families").distinct().selectExpr("xxhash64(families) AS mix", "explode(families) AS family")
+    counts = skew_join(listed, members, ["family"]).groupBy("mix").agg(F.count_distinct(F.struct("item_id")))
+    found = skew_join(met.selectExpr("key", "xxhash64(families) AS mix"), counts.toDF("mix", "count"), ["mix"])
     return skew_join(docs.select(row_key().alias("key")), found, ["key"], "left").selectExpr(
         "key.doc_id", "count IS NOT NULL AS contaminated", "coalesce(count, 0) AS n_items"
     )
@@ -191,4 +295,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """The rows that ``flag_contaminated`` would not flag, with their columns as they are."""
-    return rows_by_key(docs, store_and_release(_overlaps(docs, benchmark, seeds).select("key").distinct()), "left_anti")
+    overlaps, _ = _overlaps(docs, benchmark, seeds)
+    return rows_by_key(docs, store_and_release(overlaps.select("key").distinct()), "left_anti")

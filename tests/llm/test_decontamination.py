@@ -3,28 +3,48 @@ from itertools import combinations
 
 import pytest
 
+from rollgap.llm import decontamination
 from rollgap.llm.decontamination import Seeds, benchmark_overlaps, flag_contaminated
 from tests.llm.corpus import bag, edited, frame, odd_documents, prose
 
 ITEMS = "item_id long, text string"
 
 
-def plain_overlap(text, item):
-    """The matching words of all aligned windows of 13 with at most two differences, from the first to the last."""
-    ours, theirs, matched = text.split(), item.split(), []
-    for i in range(len(ours) - 12):
-        for j in range(len(theirs) - 12):
-            equal = [i + step for step in range(13) if ours[i + step] == theirs[j + step]]
-            matched += equal if len(equal) >= 11 else []
+def plain_overlap(ours, theirs):
+    """The matching words, from the first to the last, of all aligned windows with at most two differences in 13."""
+    size, matched = min(len(theirs), 13), []
+    for i in range(len(ours) - size + 1):
+        for j in range(len(theirs) - size + 1):
+            equal = [i + step for step in range(size) if ours[i + step] == theirs[j + step]]
+            matched += equal if 13 * (size - len(equal)) <= 2 * size else []
     return (min(matched), max(matched) + 1) if matched else None
 
 
-def test_equals_brute_force_on_texts_full_of_near_misses(spark):
-    rows = [(number, prose(number, 30, n_distinct=2)) for number in range(60)]
+@pytest.mark.parametrize("crowded_from", [16, 1, 0])
+def test_equals_brute_force_on_texts_full_of_near_misses(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr(decontamination, "_CROWDED_SEED", crowded_from)
+    rows = [(number, prose(number, 30, n_distinct=2)) for number in range(60)] + [(60, prose(-106, 5, 2))]
     items = [(number, prose(-number, 14, n_distinct=2)) for number in range(1, 9)]
-    expected = [(d, i, *span) for d, text in rows for i, item in items if (span := plain_overlap(text, item))]
-    assert 50 < len(expected) < 400
-    assert bag(benchmark_overlaps(frame(spark, rows), frame(spark, items, ITEMS))) == Counter(expected)
+    items += [(100 + size, prose(-100 - size, size, n_distinct=2)) for size in range(14)] + [(99, items[0][1])]
+    pairs = ((d, i, plain_overlap(text.split(), item.split())) for d, text in rows for i, item in items)
+    expected = [(d, i, *span) for d, i, span in pairs if span]
+    assert 50 < sum(item < 9 for _, item, *_ in expected) < 400
+    docs, benchmark, n_items = frame(spark, rows), frame(spark, items, ITEMS), Counter(row[0] for row in expected)
+    assert bag(benchmark_overlaps(docs, benchmark)) == Counter(expected)
+    assert bag(flag_contaminated(docs, benchmark), "doc_id", "n_items") == Counter((d, n_items[d]) for d, _ in rows)
+
+
+@pytest.mark.parametrize("shared_words", [7, 13])
+def test_a_shared_instruction_pairs_no_document_with_every_item(spark, shared_words):
+    instruction, n_meetings = prose("instruction", shared_words), []
+    for n in (100, 200):
+        items = [(number, f"{instruction} {prose(number, 8)}") for number in range(n)]
+        rows = [(number, f"{prose(n + number, 9)} {instruction} {prose(2 * n + number, 9)}") for number in range(1, n)]
+        docs, benchmark = frame(spark, [*rows, (0, edited(items[5][1], 8, 11))]), frame(spark, items, ITEMS)
+        n_meetings.append(decontamination._meetings(docs, benchmark, Seeds())[0].count())
+    assert n_meetings[1] < 2.2 * n_meetings[0]
+    expected = {(200,): 200} if shared_words == 13 else {(0,): 199, (1,): 1}
+    assert bag(flag_contaminated(docs, benchmark), "n_items") == expected
 
 
 def test_any_two_substitutions_are_found_and_three_are_not(spark):
@@ -38,7 +58,8 @@ def test_short_items_case_punctuation_and_odd_rows(spark):
     nine, seven = "Wie groß ist die Summe aus zwei und drei?", "what is the capital of this country"
     items = [(1, nine), (1, nine), (2, seven), (None, prose("no id", 20)), (4, None), (5, ""), (6, prose("a", 15))]
     leaks = [(1, '{"q":"WIE GROSS ist „die“ Summe,\naus ｚｗｅｉ und drei"}'), (None, prose("no id", 40))]
-    rows = [leaks[0], (2, seven), (3, nine.replace("zwei", "vier")), *odd_documents()]
+    leaks += [(2, seven), (3, nine.replace("zwei", "vier"))]
+    rows = [leaks[0], *leaks[2:], (4, edited(nine, 1, 5)), *odd_documents()]
     found = flag_contaminated(frame(spark, rows), frame(spark, items, ITEMS))
     flags = [row in leaks or row[1] == prose("a", 40) for row in rows]
     assert bag(found) == Counter((doc_id, flag, int(flag)) for (doc_id, _), flag in zip(rows, flags))

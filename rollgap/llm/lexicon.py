@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -40,11 +40,15 @@ _LOOKALIKES = {
     "z": "Ζ",
 }
 
-# Signs that stand for a letter when a letter follows, and are punctuation otherwise.
+# Signs that may be punctuation or may stand for a letter.
 _SIGNS = {"@": "a", "$": "s", "!": "i", "|": "i"}
+_SIGNS_AS_LETTERS = str.maketrans(_SIGNS)
 
 _SPACE, _INVISIBLE = 0x20, 0
 
+# The start and end of a match, and the numbers of its terms.
+Span = tuple[int, int, list[int]]
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -61,34 +65,32 @@ class Lexicon:
 
 
 class Folding:
-    """Rewrites text to lower-case words of plain letters, with one space before, between and after them.
-
-    Letters with accents are letters of their own, as they tell words apart in most languages.
-    """
+    """Rewrites text to lower-case words of plain letters without accents, with one space around each."""
 
     def __init__(self):
         latin = {lookalike: letter for letter, lookalikes in _LOOKALIKES.items() for lookalike in lookalikes}
 
         def folded(character: str) -> int:
-            if len(plain := unicodedata.normalize("NFKC", character)) == 1 and character not in latin:
-                character = plain
+            plain = [part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part)]
+            if len(plain) == 1 and character not in latin:
+                character = plain[0]
             if character.isalnum():
                 lower = character.lower()[0]
                 return ord(latin.get(character) or latin.get(lower, lower))
+            if character in _SIGNS:
+                return ord(character)
             return _INVISIBLE if unicodedata.category(character) in ("Mn", "Mc", "Me", "Cf") else _SPACE
 
         # The planes above these two hold nothing that folds.
-        self._letters = np.array([folded(chr(point)) for point in range(0x20000)], "<u4")
-        self._signs = np.array([ord(_SIGNS.get(chr(point), " ")) for point in range(0x81)], "<u4")
+        self._with_signs = np.array([folded(chr(point)) for point in range(0x20000)], "<u4")
+        self._without_signs = np.where(np.isin(self._with_signs, list(map(ord, _SIGNS))), _SPACE, self._with_signs)
 
-    def __call__(self, text: str) -> str:
+    def __call__(self, text: str, keep_signs: bool = False) -> str:
+        table = self._with_signs if keep_signs else self._without_signs
         points = np.frombuffer(unicodedata.normalize("NFC", f" {text} ").encode("utf-32-le"), "<u4")
-        letters = np.where(points < len(self._letters), self._letters.take(points, mode="clip"), points)
+        letters = np.where(points < len(table), table.take(points, mode="clip"), points)
         if not letters.all():
-            points, letters = points[letters != _INVISIBLE], letters[letters != _INVISIBLE]
-        blank = letters == _SPACE
-        leading = np.flatnonzero(blank[:-1] & ~blank[1:])
-        letters[leading] = self._signs.take(points[leading], mode="clip")
+            letters = letters[letters != _INVISIBLE]
         blank = letters == _SPACE
         return " " + letters[1:][~(blank[1:] & blank[:-1])].tobytes().decode("utf-32-le")
 
@@ -103,29 +105,71 @@ def folding() -> Folding:
     return Folding()
 
 
+def _automaton(patterns: Iterable[tuple[str, tuple]]) -> ahocorasick.Automaton:
+    """Finds the given texts, each with the list of all values that were given for it."""
+    automaton = ahocorasick.Automaton()
+    for text, value in patterns:
+        automaton.add_word(text, [*automaton.get(text, []), value])
+    automaton.make_automaton()
+    return automaton
+
+
+def _unexcused(spans: list[Span]) -> list[Span]:
+    """The spans of terms that lie within no span of an exception, which has no term numbers."""
+    excused = sorted((start, end) for start, end, numbers in spans if not numbers)
+    starts, reach = [start for start, _ in excused], [-1, *accumulate((end for _, end in excused), max)]
+    return [span for span in spans if span[1] > reach[bisect_right(starts, span[0])]]
+
+
 class Matcher:
-    """Finds all terms in one pass over a text, however many terms there are."""
+    """Finds all terms in one pass over a text, however many terms there are.
+
+    A text with signs is read twice: with all of them as punctuation, and then for matches in which some are letters. A
+    sign beside such a match still ends the word.
+    """
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str], fold: Folding):
         numbers: dict[str, list[int]] = {}
         for number, term in enumerate(terms):
             numbers.setdefault(fold.pattern(term), []).append(number)
         numbers |= {fold.pattern(phrase): [] for phrase in exceptions}
+        entries = [entry for entry in numbers.items() if entry[0].strip()]
         self._fold = fold
-        self._automaton = ahocorasick.Automaton()
-        for pattern, found in numbers.items():
-            if pattern.strip():
-                self._automaton.add_word(pattern, (len(pattern), found))
-        self._automaton.make_automaton()
+        self._words = _automaton((entry[0], entry) for entry in entries)
+        self._anywhere = _automaton((entry[0].strip(), entry) for entry in entries)
 
     def find(self, text: str) -> tuple[list[int], int]:
         """The term's number for every match outside the exceptions, and the number of words."""
         folded = self._fold(text)
-        matches = self._automaton.iter(folded) if len(self._automaton) else ()
-        spans = [(end - length, end, numbers) for end, (length, numbers) in matches]
-
-        excused = sorted((start, end) for start, end, numbers in spans if not numbers)
-        starts = [start for start, _ in excused]
-        reach = [-1, *accumulate((end for _, end in excused), max)]
-        counted = (numbers for start, end, numbers in spans if end > reach[bisect_right(starts, start)])
-        return list(chain.from_iterable(counted)), folded.count(" ") - 1
+        spans = self._plain_spans(folded)
+        if not text.isascii() or any(sign in text for sign in _SIGNS):
+            spans += self._disguised_spans(self._fold(text, keep_signs=True))
+        return [number for *_, numbers in spans for number in numbers], folded.count(" ") - 1
+
+    def phrases(self, text: str) -> set[str]:
+        """Each match in folded form with the word before it, and with the word after it."""
+        folded, found = self._fold(text), set()
+        for start, end, _ in self._plain_spans(folded):
+            end = folded.index(" ", end - 1)
+            if start:
+                found.add(folded[folded.rindex(" ", 0, start) + 1 : end])
+            if end + 1 < len(folded):
+                found.add(folded[start + 1 : folded.index(" ", end + 1)])
+        return found
+
+    def _plain_spans(self, folded: str) -> list[Span]:
+        matches = self._words.iter(folded) if len(self._words) else ()
+        return _unexcused([(last + 1 - len(pattern), last + 1, numbers) for last, [(pattern, numbers)] in matches])
+
+    def _disguised_spans(self, signed: str) -> list[Span]:
+        if not len(self._anywhere) or not any(sign in signed for sign in _SIGNS):
+            return []
+        lettered, spans, ends_word = signed.translate(_SIGNS_AS_LETTERS), [], {" ", *_SIGNS}
+        for last, entries in self._anywhere.iter(lettered):
+            for pattern, numbers in entries:
+                start = last + 1 - len(pattern.strip())
+                if signed[start - 1] in ends_word and (signed[last + 1] in ends_word or not pattern.endswith(" ")):
+                    spans.append((start, last + 1, numbers))
+        # Without a sign the first reading has the match, and without a letter it is only punctuation.
+        written = ((span, set(signed[span[0] : span[1]])) for span in _unexcused(spans))
+        return [span for span, characters in written if characters & _SIGNS.keys() and characters - ends_word]

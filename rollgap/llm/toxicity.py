@@ -19,7 +19,6 @@ from rollgap.llm.words import Words, as_objects
 from rollgap.runtime import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
 
 # General English abuse, and harmless phrases that contain some of it. Labels add the terms of other languages.
 _THREATS = ("go to hell", "i hate you", "i will kill you", "kill yourself", "piece of shit", "shut the hell up")
@@ -33,6 +32,9 @@ STARTER_LEXICON = Lexicon(
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 
+# A phrase around a term is an exception if this many clean examples have it, and no toxic one.
+_HARMLESS_EXAMPLES = 3
+
 # The fit's penalties on the size of weights and on their square, and its number of steps.
 _LASSO, _RIDGE, _STEPS = 0.3, 0.02, 400
 
@@ -41,7 +43,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
+def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     """The words and stems that set toxic examples apart most clearly.
 
     A stem must be in more examples than any longer term that starts with it, or it would only invite false matches.
@@ -70,11 +72,25 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) ->
         .where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= F.col("n") * (1 + 2 * toxic_share) / 3))
         .orderBy(F.desc(F.col("n_toxic") * F.log(lift)), "term")
     )
-    best = ranked.select("term", "n").limit(max_terms).collect()
+    best = ranked.select("term", "n").collect()
     needless = {(f"{term[:length]}*", n) for term, n in best for length in _STEM_LENGTHS if term[length:] != "*"}
     return [term for term, n in best if (term, n) not in needless]
 
 
+def _harmless_phrases(examples: DataFrame, terms: list[str], start: Lexicon) -> list[str]:
+    fold = folding()
+
+    def find(batches: Iterator[pa.Array]) -> Iterator[dict]:
+        matcher = Matcher(terms, start.exceptions, fold)
+        for texts in batches:
+            yield {"phrases": pa.array(map(list, map(matcher.phrases, as_objects(texts))), pa.list_(pa.string()))}
+
+    found = examples.withColumns(text_fields(find, "phrases array<string>"))
+    tally = found.select("label", F.explode_outer("phrases").alias("phrase")).groupBy("phrase")
+    counts = tally.agg(F.count("phrase").alias("n"), F.bool_or("label").alias("is_toxic"))
+    return sorted(row.phrase for row in counts.where(f"n >= {_HARMLESS_EXAMPLES} AND NOT is_toxic").collect())
+
+
 def _densities(examples: DataFrame, terms: list[str], start: Lexicon) -> pa.Table:
     """Per example its ``label``, the ``terms`` that it has and the ``densities`` by which their weights count."""
     fold = folding()
@@ -111,15 +127,11 @@ def _fit(examples: pa.Table, floor: np.ndarray, prior_bias: float) -> tuple[np.n
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = STARTER_LEXICON,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, start: Lexicon = STARTER_LEXICON, max_examples: int = MAX_EXAMPLES
 ) -> Lexicon:
-    """``start`` with the terms and higher weights that explain ``labels`` (``doc_id``, ``toxic``).
+    """``start`` with the terms, exceptions and higher weights that explain ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``max_examples`` labelled documents are used, and ``max_terms`` of their words and stems are tried. Null
+    At most ``max_examples`` labelled documents are used, and all their telling words and stems are tried. Null
     and contradictory labels are ignored, an id counts once, and without examples of both kinds ``start`` is returned.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples)
@@ -129,8 +141,9 @@ def learn_lexicon(
         return start
 
     known = {folding().pattern(term) for term in start.weights}
-    new = [term for term in _candidate_terms(examples, toxic_share, max_terms) if folding().pattern(term) not in known]
+    new = [term for term in _candidate_terms(examples, toxic_share) if folding().pattern(term) not in known]
     terms, floor = [*start.weights, *new], np.array([*start.weights.values(), *[0.0] * len(new)])
+    start = replace(start, exceptions=(*start.exceptions, *_harmless_phrases(examples, terms, start)))
     weights, bias = _fit(_densities(examples, terms, start), floor, start.bias)
     return replace(start, weights={term: float(w) for term, w in zip(terms, weights) if w}, bias=bias)
 
@@ -138,8 +151,9 @@ def learn_lexicon(
 def with_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``n_toxic_terms``, the number of matches behind it. Only ``text`` is read.
 
-    A text without matches, as a null or empty one is, gets the score of the lexicon's bias. Rows are independent,
-    other columns pass through unless they have one of the new names, and an empty table stays empty.
+    A text without matches, as a null or empty one is, gets the score of the lexicon's bias. A very long one is matched
+    whole by one task. Rows are independent, other columns pass through unless they have one of the new names, and an
+    empty table stays empty.
     """
     fold, weights = folding(), np.array(list(lexicon.weights.values()), float)
 

@@ -1,16 +1,19 @@
 """The abuse here is made up for the tests."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rollgap.llm.lexicon import Lexicon, Matcher, folding
 from rollgap.llm.toxicity import STARTER_LEXICON, learn_lexicon, with_toxicity
 from tests.llm.corpus import frame, odd_documents, prose
 
 LABELS = "doc_id long, toxic int"
-TERMS = ["idiot*", "loser", "scum", "shut up", "stupid"]
+TERMS = ["idiot*", "loser", "scum", "shut up", "stupid", "asshole"]
 MATCHER = Matcher(TERMS, ["pond scum", "idiot proof"], folding())
 
 
@@ -24,6 +27,9 @@ MATCHER = Matcher(TERMS, ["pond scum", "idiot proof"], folding())
         ("closer to the scummy stupidity", []),
         ("Pond scum is idiot-proof", []),
         ("pond scum scum", ["scum"]),
+        ("you scum!go, hi @loser |stupid|x", ["scum", "loser", "stupid"]),
+        ("ídiot, a$$hole and @l0$er!!", ["idiot*", "asshole", "loser"]),
+        ("pond $cum", []),
         ("", []),
     ],
 )
@@ -31,6 +37,32 @@ def test_matches_see_through_disguises_but_respect_words_and_exceptions(text, te
     assert [TERMS[number] for number in MATCHER.find(text)[0]] == terms
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"aá4@Ss5$bв .\u200b", "ass", "sab", "b as"]), max_size=25).map("".join))
+def test_matches_equal_a_scan_of_every_place(text):
+    plain, terms, expected = text.translate(str.maketrans("á4S5в.", "aassb ", "\u200b")), ["ass", "sab*", "b as"], []
+    for number, term in enumerate(terms):
+        ending = "" if term.endswith("*") else "(?![abs])"
+        as_punctuation = term.rstrip("*").replace(" ", "[ @$]+")
+        as_letters = term.rstrip("*").replace("a", "[a@]").replace("s", "[s$]").replace(" ", " +")
+        scans = (re.findall(f"(?<![abs])(?=({form}){ending})", plain) for form in (as_punctuation, as_letters))
+        expected += [number] * len(next(scans))
+        expected += [number for found in next(scans) if re.search("[@$]", found) and re.search("[abs]", found)]
+    assert sorted(Matcher(terms, [], folding()).find(text)[0]) == expected
+
+
+def test_harmless_phrases_are_learned(spark):
+    def text(number):
+        planted = ["you vile grobzor", "grobzor", "salted grobzor", *["and"] * 5][number % 8]
+        return f"{prose(number, 20)} {planted} {prose(-number, 20)}"
+
+    docs = frame(spark, [(number, text(number)) for number in range(400)])
+    lexicon = learn_lexicon(docs, frame(spark, [(number, int(number % 8 < 2)) for number in range(300)], LABELS))
+    assert lexicon.exceptions == (*STARTER_LEXICON.exceptions, folding()("salted grobzor").strip())
+    flagged = with_toxicity(docs, lexicon).where("toxicity >= 0.3")
+    assert {row.doc_id for row in flagged.collect()} == {number for number in range(400) if number % 8 < 2}
+
+
 def test_scores_follow_weights_and_length_on_odd_rows(spark):
     lexicon = Lexicon({"scum": 4.0, "loser": 2.0}, bias=-2.0, pivot_words=10)
     rows = [(1, f"scum loser {prose(1, 8)}"), (2, f"{prose(1, 59_988)} scum loser"), *odd_documents()]

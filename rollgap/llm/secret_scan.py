@@ -2,8 +2,8 @@
 
 A name such as ``session_timeout_seconds`` costs a compressor few bytes once it has seen the text around it and the
 usual parts of identifiers. A key costs nearly its whole length. The *novelty* of a string is the number of bytes that
-it adds to its compressed surroundings, per character. Long strings that follow a sensitive word are reported if it is
-high.
+it adds to its compressed surroundings, per character. Strings in a sensitive place are reported if it is high: long
+ones after a sensitive word of their statement, values of sensitive names, passwords in URLs and private keys.
 """
 
 from __future__ import annotations
@@ -33,13 +33,22 @@ FORMS = {
 }
 KINDS = (*FORMS, "novel")
 
-# Words and issuers' prefixes that make what follows them on the same line suspect.
+# Words and issuers' prefixes that make the rest of their statement suspect.
 _SENSITIVE = (
     r"(?i:passw|passphrase|pwd|secret|token|key|auth\b|authoriz|bearer|credential|signature|session|cookie)"
     r"|\b(?:gh[opsu]_|github_pat_|glpat-|xox[abps]-|[sr]k_live_|sk-|AIza|eyJ)"
 )
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-_SENSITIVE_REACH = 40
+
+# A statement is a line, and goes on to the next after a sign that asks for more.
+_STATEMENT = r"""(?:[=:(\[{\\][\s"'|>]*|[^\n])+"""
+
+# Places that hold a secret of any characters, which is the pattern's group.
+_PRIVATE_KEY = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*((?:[^-]|-[^-])*[^\s-])\s*(?:--|$)"
+_URL_PASSWORD = r"://[^\s/:@]*:([^\s/]{8,})@"
+_ASSIGNED = r"""[:=]>?\s*(?:"([^"\s]{8,})"|'([^'\s]{8,})'|([^\s"'()\[\]{}/]{7,}[^\s"'()\[\]{}/.,;])(?![^\s.,;]))"""
+
+# The compressor's statistics come from this many characters on either side.
 _CONTEXT_CHARACTERS = 1000
 
 # Common parts of names in source code and configuration.
@@ -66,13 +75,27 @@ class Span(NamedTuple):
     end: int
 
 
-def _having(texts: pa.Array, *patterns: str) -> Iterator[tuple[int, str]]:
-    """The numbered texts in which all patterns occur. Arrow rules out the many others without entering Python."""
-    numbers = pa.array(range(len(texts)))
-    for pattern in patterns:
-        found = pc.match_substring_regex(texts, pattern)
-        numbers, texts = numbers.filter(found), texts.filter(found)
-    return zip(numbers.to_pylist(), as_objects(texts))
+def _having(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
+    """The numbered texts in which a pattern occurs. Arrow rules out the many others without entering Python."""
+    found = pc.match_substring_regex(texts, pattern)
+    return zip(pc.indices_nonzero(found).to_pylist(), as_objects(texts.filter(found)))
+
+
+def _is_mixed(value: str) -> bool:
+    """Whether it has three of lower case, upper case, digits and signs. Short plain words look novel too."""
+    return sum(bool(re.search(kind, value)) for kind in ("[a-z]", ".[A-Z]", "[0-9]", r"[^\w.-]")) >= 3
+
+
+def _suspects(text: str) -> Iterator[tuple[int, int]]:
+    """The places of the strings whose novelty decides, those that may contain others first."""
+    yield from (match.span(1) for match in re.finditer(_PRIVATE_KEY, text))
+    yield from (url.span(1) for url in re.finditer(_URL_PASSWORD, text) if len(url[1]) >= 16 or _is_mixed(url[1]))
+    sensitive, assigned, candidate = (re.compile(pattern, re.ASCII) for pattern in (_SENSITIVE, _ASSIGNED, _CANDIDATE))
+    for start, end in (match.span() for match in re.finditer(_STATEMENT, text)):
+        if cue := sensitive.search(text, start, end):
+            values = (match.span(match.lastindex) for match in assigned.finditer(text, cue.end(), end))
+            yield from (span for span in values if _is_mixed(text[slice(*span)]))
+            yield from (match.span() for match in candidate.finditer(text, start, end) if match.start() >= cue.start())
 
 
 class Scanner:
@@ -92,24 +115,23 @@ class Scanner:
         """The compressed bytes per character that ``text[start:end]`` adds to its surroundings.
 
         Its own repetitions are taken out of them first, since a key that is written twice is no less a key. A
-        hexadecimal digit holds four bits where other keys hold six, and so counts as two thirds of a character.
+        hexadecimal digit holds four bits where other keys hold six, and so counts as two thirds of a character. Beyond
+        a hundred characters the compressor learns any alphabet, so the further ones count as six bits, not eight.
         """
         candidate = text[start:end]
         around = text[max(start - _CONTEXT_CHARACTERS, 0) : end + _CONTEXT_CHARACTERS].replace(candidate, "").encode()
         added = len(self._compress(around + candidate.encode())) - len(self._compress(around))
-        return added / len(candidate) * (1.5 if re.fullmatch("[0-9A-Fa-f-]+", candidate) else 1)
+        n_characters = min(len(candidate), 25 + 0.75 * len(candidate))
+        return added / n_characters * (1.5 if re.fullmatch("[0-9A-Fa-f-]+", candidate) else 1)
 
     def _novel(self, text: str, known: list[Span]) -> Iterator[Span]:
         taken = bytearray(len(text))
         for span in known:
             taken[span.start : span.end] = b"\1" * (span.end - span.start)
-        sensitive = re.compile(_SENSITIVE, re.ASCII)
-        for start, end in (match.span() for match in re.finditer(_CANDIDATE, text)):
-            reach = max(start - _SENSITIVE_REACH, 0)
-            cue = sensitive.search(text, max(text.rfind("\n", reach, start) + 1, reach), end)
-            if cue and cue.start() <= start and 0 in taken[start:end]:
-                if self.novelty(text, start, end) >= self._min_novelty:
-                    yield Span("novel", start, end)
+        for start, end in _suspects(text):
+            if 0 in taken[start:end] and self.novelty(text, start, end) >= self._min_novelty:
+                taken[start:end] = b"\1" * (end - start)
+                yield Span("novel", start, end)
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text by start, and then in the order of ``KINDS``."""
@@ -119,7 +141,7 @@ class Scanner:
             for number, text in _having(texts, pattern):
                 spans = (Span(kind, *match.span(form.groups)) for match in form.finditer(text))
                 found[number] += [span for span in spans if span.end - span.start >= least]
-        for number, text in _having(texts, _SENSITIVE, _CANDIDATE):
+        for number, text in _having(texts, f"{_SENSITIVE}|{_URL_PASSWORD}"):
             found[number] += list(self._novel(text, found[number]))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
@@ -148,8 +170,8 @@ def with_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty:
 
     They are ordered by start and then as in ``KINDS``. Spans of different kinds may overlap, but a ``novel`` one is
     reported only if the others leave part of it open. ``identifiers``, as from ``common_identifiers``, extend the
-    built-in dictionary. A null or empty text has no secrets. Rows are independent, other columns pass through unless
-    they have the new name, and an empty table stays empty.
+    built-in dictionary. A null or empty text has no secrets, and a very long one is scanned whole by one task. Rows are
+    independent, other columns pass through unless they have the new name, and an empty table stays empty.
     """
     spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 

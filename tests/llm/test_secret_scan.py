@@ -1,5 +1,6 @@
 """All credentials here are made up for the tests."""
 
+import base64
 import random
 import string
 from collections import Counter
@@ -46,12 +47,35 @@ def test_random_keys_in_a_sensitive_place_are_novel(alphabet, length):
         CODE.format("x" * 32),
         f"The picture is called {KEY}.",
         f"The key is lost.\n{KEY}",
+        'signing_key = os.environ["SIGNING_KEY_2"]',
+        "DATABASE = postgres://admin:your_password@localhost/shop",
+        "The key: Perseverance, mostly.",
     ],
 )
 def test_names_placeholders_and_harmless_places_are_not(text):
     assert novel(text) == []
 
 
+@pytest.mark.parametrize(
+    "place, alphabet",
+    [
+        ("signing_key =\n    {}\n", ""),
+        ("signing_key" + " " * 90 + "= {}", ""),
+        ("postgres://reader:{}@db.example.org/shop", "!$%&*"),
+        ('db_pwd: "{}"', "!#$%&()*,;<>?@[]^{|}~"),
+    ],
+)
+def test_keys_far_from_their_name_in_urls_and_with_punctuation(place, alphabet):
+    keys = ["".join(random.Random(n).choices(string.ascii_letters + string.digits + alphabet, k=18)) for n in range(50)]
+    assert [novel(place.format(key)) for key in keys] == [[key] for key in keys]
+
+
+def test_the_whole_body_of_a_private_key():
+    body = base64.encodebytes(random.Random(0).randbytes(1200)).decode().strip()
+    armoured = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----\n"
+    assert novel(armoured.format(body)) == [body] and novel(armoured.format("your_private_key_here")) == []
+
+
 def test_a_key_stays_novel_when_repeated_or_marked_only_by_its_prefix():
     assert novel(f"Authorization: Bearer {KEY}\n" * 2) == [KEY, KEY]
     assert novel(f"clone with ghp_{KEY}{KEY[::-1]}") == [f"ghp_{KEY}{KEY[::-1]}"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -13,7 +14,7 @@ import pyarrow as pa
 _VERSION, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _BREAK = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
-_LONGEST_HEAD = 1 << 20
+_UNFINISHED_HEAD = re.compile(rb"WARC/1\.\d+\r\n(?:(?:[^\s:]+:|[ \t])[^\r\n]*\r\n)*[^\n]*")
 _READ_BYTES = 1 << 13
 
 
@@ -91,7 +92,9 @@ class Stretch:
         if self._compressed:
             return next((end for _, end in self._inflate(offset) if end), None)
         data = self._read(offset, _READ_BYTES)
-        if not (head := _parse_head(data if _BREAK in data else self._read(offset, _LONGEST_HEAD))):
+        while offset + len(data) < self._size and _BREAK not in data and _UNFINISHED_HEAD.fullmatch(data):
+            data = self._read(offset, 2 * len(data))
+        if not (head := _parse_head(data)):
             return None
         end = offset + head[2]
         return end + len(_BREAK) if self._read(end, len(_BREAK)) == _BREAK else None

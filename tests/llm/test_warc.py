@@ -29,6 +29,7 @@ def test_round_trip_with_revisits_on_odd_rows(spark, tmp_path, compressed, least
     rows = [(n, f"http://example.org/{n}", "<p>é</p>" if n % 3 else prose(n, 50)) for n in range(30)]
     rows += [(40, None, None), (41, "", ""), (42, "a\r\nWARC-Type: x é", quoting), (None, "u", quoting)]
     rows += [(43, "u", prose("long", 100_000)), (44, "u", "twice"), (44, "u", "twice"), (-1, "u", "twice")]
+    rows += [(45, "u" * 3_000_000, "after a long header")]
     write_warc(frame(spark, rows, PAGES).selectExpr("*", "1 AS payload"), str(tmp_path), least, compressed)
     records = resolve_revisits(materialize(read_warc(spark, str(tmp_path), stretch_bytes=100_000)))
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PARCELS = "group long, parcel binary"
 
+# A parcel compresses well from about this size on. A task holds one for each receiver, so those are limited.
+_PARCEL_BYTES = 32 << 10
+MOST_RECEIVERS = 2048
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def pack(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
     """One row for each group, with all its records in their order."""
@@ -29,6 +36,61 @@ def unpack(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches([pa.ipc.read_record_batch(data, schema) for data in contents], schema).combine_chunks()
 
 
+def pack_filled(records: Iterable[pa.RecordBatch], n_receivers: int, modulus: int) -> Batches:
+    """Parcels by the records' ``group`` modulo a number, each time that enough for all receivers have come together."""
+    held, n_bytes = [], 0
+    for batch in chain(records, [None]):
+        if batch is not None:
+            held.append(batch)
+            n_bytes += batch.nbytes
+        if held and (batch is None or n_bytes >= min(n_receivers, MOST_RECEIVERS) * _PARCEL_BYTES):
+            together, held, n_bytes = pa.concat_batches(held), [], 0
+            yield pack(together, together["group"].to_numpy() % modulus)
+
+
+def _deliver(parcels: DataFrame, n_tasks: int) -> DataFrame:
+    """Each parcel goes to the task with its number. Hashing would leave a third of them empty."""
+    return parcels.repartitionById(n_tasks, F.col("group").cast("int"))
+
+
+def _per_group(parcels: DataFrame, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def apply(batches: Batches) -> Batches:
+        runs = (
+            batch.slice(start, end - start)
+            for batch in batches
+            for start, end in pairwise([*np.flatnonzero(np.diff(batch["group"].to_numpy(), prepend=-1)), len(batch)])
+        )
+        for _, own in groupby(runs, lambda run: run["group"][0].as_py()):
+            yield from reduce(pa.Table.from_batches(own)).to_batches()
+
+    return parcels.mapInArrow(apply, schema)
+
+
 def by_group(parcels: DataFrame, n_groups: int, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a function to the parcels of each group. The caller has made the groups small enough for a task."""
-    return parcels.repartition(n_groups, "group").groupBy("group").applyInArrow(reduce, schema)
+    return _per_group(_deliver(parcels, n_groups), reduce, schema)
+
+
+def exchange(
+    rows: DataFrame,
+    deal: Callable[[Batches], Batches],
+    records: pa.Schema,
+    n_groups: int,
+    reduce: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each ``group`` of the records that ``deal`` makes of the rows, however many groups there are.
+
+    With more groups than receivers, parcels would shrink towards one record. So each receiver gets several groups
+    mixed, and parts them on its own disk.
+    """
+    n_tasks = min(n_groups, MOST_RECEIVERS)
+    parcels = _deliver(rows.mapInArrow(lambda batches: pack_filled(deal(batches), n_tasks, n_tasks), PARCELS), n_tasks)
+
+    def part(batches: Batches) -> Batches:
+        mixed = (batch for some in batches for batch in unpack(some, records).to_batches())
+        return pack_filled(mixed, n_groups // n_tasks + 1, n_groups)
+
+    if n_groups > n_tasks:
+        parcels = parcels.mapInArrow(part, PARCELS).sortWithinPartitions("group")
+    return _per_group(parcels, lambda own: reduce(unpack(own, records)), schema)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.llm.parcels import PARCELS, by_group, pack, unpack
+from rollgap.llm.parcels import exchange
 from rollgap.llm.suffix_trees import ANCHOR_WORDS, Windows, repeats_of_earlier
 from rollgap.llm.tasks import chunks, id_and_text, store_and_release
 from rollgap.llm.words import Words, as_lists, bounds_of, positions_in, run_sums
@@ -32,11 +32,13 @@ _PREFIXES_PER_GROUP = 8
 _CROWDED_PROBES = 32
 _CHUNK_BYTES = 4 << 20
 
-# A stretch of words that starts at word ``start`` of its document; ``version`` tells rows of one id apart.
-_LEAVES = pa.schema(
-    {"doc_id": pa.int64(), "version": pa.int32(), "start": pa.int32(), "n_before": pa.int32(), "words": pa.string()}
-)
+# The plan is broadcast, and takes 16 bytes per prefix.
+_MOST_PREFIXES = 1 << 21
+
+# A stretch that starts at word ``start`` of its document; ``version`` tells rows of one id apart. A record is either a
+# repeat, with an ``end`` above 0, or a leaf with its ``words``.
 _SPANS = pa.schema({"doc_id": pa.int64(), "version": pa.int32(), "start": pa.int32(), "end": pa.int32()})
+_RECORDS = pa.schema([*_SPANS, ("n_before", pa.int32()), ("words", pa.string()), ("group", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ def _plan(docs: DataFrame, size: int, group_windows: int) -> _Partitioning:
     """Find the crowded prefixes from evenly thinned probes, as a range partitioner finds its bounds.
 
     The probes decide only how even the groups are, never what is found. There are at most eight crowded prefixes of
-    each length per group, so the plan is a few hundred bytes per task.
+    each length per group, so the plan is a few hundred bytes per task. Should they exceed ``_MOST_PREFIXES``, the least
+    crowded stay whole, and their groups get larger.
     """
     stride = max(group_windows // (_PREFIXES_PER_GROUP * _CROWDED_PROBES), 1)
 
@@ -72,6 +75,8 @@ def _plan(docs: DataFrame, size: int, group_windows: int) -> _Partitioning:
         .groupBy("prefix")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("witness"))
         .where(F.col("n") >= _CROWDED_PROBES)
+        .orderBy(F.desc("n"), "prefix")
+        .limit(_MOST_PREFIXES)
         .toArrow()
     )
     n_windows = stride * (pc.max(tally["n"]).as_py() or 0)
@@ -82,8 +87,8 @@ def _plan(docs: DataFrame, size: int, group_windows: int) -> _Partitioning:
     return _Partitioning(n_groups, prefixes[order], crowded["witness"].to_numpy()[order])
 
 
-def _parcels(chunk: pa.RecordBatch, size: int, plan: _Partitioning) -> Iterator[pa.RecordBatch]:
-    """A chunk's suffixes as one parcel per group, and parcels of the spans that are ``settled`` already."""
+def _records(chunk: pa.RecordBatch, size: int, plan: _Partitioning) -> Iterator[pa.RecordBatch]:
+    """The spans of a chunk that are settled already, and its suffixes, each with its group."""
     windows = Windows.of(chunk["text"], size)
     owners = windows.words.owners()[windows.starts]
 
@@ -98,27 +103,24 @@ def _parcels(chunk: pa.RecordBatch, size: int, plan: _Partitioning) -> Iterator[
     settled = whole[chunk["doc_id"].to_numpy()[owners[whole]] > witnesses]
     firsts, lengths = windows.stretches(settled)
     spans = places(firsts)
-    repeats = pa.record_batch({**spans, "end": spans["start"] + lengths}, _SPANS)
-    parcels = pack(repeats, repeats["doc_id"].to_numpy() % plan.n_groups)
-    yield parcels.append_column("settled", pa.repeat(True, len(parcels)))
+    repeats = {"end": spans["start"] + lengths, "n_before": 0 * lengths, "words": pa.repeat("", len(firsts))}
+    yield pa.record_batch({**spans, **repeats, "group": spans["doc_id"].to_numpy() % plan.n_groups}, _RECORDS)
 
     groups = prefixes % np.uint64(plan.n_groups)
     firsts, lengths = windows.stretches(np.delete(np.arange(len(groups)), settled), windows.anchors, groups)
     suffixes = {"n_before": (windows.anchors - windows.starts)[firsts], "words": windows.text(firsts, lengths)}
-    parcels = pack(pa.record_batch({**places(firsts), **suffixes}, _LEAVES), groups[firsts])
-    yield parcels.append_column("settled", pa.repeat(False, len(parcels)))
+    yield pa.record_batch({**places(firsts), **suffixes, "end": 0 * lengths, "group": groups[firsts]}, _RECORDS)
 
 
-def _repeated_spans(docs: DataFrame, size: int, group_windows: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, size: int, plan: _Partitioning) -> DataFrame:
     """Per document with repeats, the ``starts`` and ``ends`` of word spans that cover them; the spans may overlap."""
-    plan = _plan(docs, size, group_windows)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            yield from _parcels(chunk, size, plan)
+            yield from _records(chunk, size, plan)
 
     def search(group: pa.Table) -> pa.Table:
-        leaves = unpack(group.filter(pc.invert(group["settled"])), _LEAVES)
+        leaves = group.filter(pc.equal(group["end"], 0))
         suffixes = Words.of(leaves["words"].combine_chunks())
         found, starts, ends = repeats_of_earlier(
             suffixes, leaves["n_before"].to_numpy(), leaves["doc_id"].to_numpy(), size
@@ -126,11 +128,10 @@ def _repeated_spans(docs: DataFrame, size: int, group_windows: int) -> DataFrame
         rows = leaves.select(["doc_id", "version", "start"]).take(found)
         offsets = rows["start"].to_numpy()
         spans = pa.table([rows["doc_id"], rows["version"], offsets + starts, offsets + ends], schema=_SPANS)
-        return pa.concat_tables([spans, unpack(group.filter(group["settled"]), _SPANS)])
+        return pa.concat_tables([spans, group.select(_SPANS.names).filter(pc.greater(group["end"], 0))])
 
-    parcels = docs.mapInArrow(deal, f"{PARCELS}, settled boolean")
     return store_and_release(
-        by_group(parcels, plan.n_groups, search, "doc_id long, version int, start int, end int")
+        exchange(docs, deal, _RECORDS, plan.n_groups, search, "doc_id long, version int, start int, end int")
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         .selectExpr("doc_id", "version", "spans.start AS starts", "spans.end AS ends")
@@ -168,14 +169,19 @@ def remove_repeated_passages(
     one row per input row: ``doc_id``, ``text`` (the kept words with single spaces), ``n_words``, ``n_removed`` and
     ``removed``, the maximal repeats as word positions ``start`` to ``end``, exclusive. Other columns are ignored.
 
-    A null or empty text has no words. Repeats within a document stay, and so do those between rows of the same id. A
-    row without an id neither loses words nor takes any from others. An empty table gives an empty result.
-    ``group_windows`` is about how many windows a task indexes at once; it does not change the result.
+    A null or empty text has no words, and a very long one is held whole by one task. Repeats within a document stay,
+    and so do those between rows of the same id. A row without an id neither loses words nor takes any from others. An
+    empty table gives an empty result. ``group_windows`` is about how many windows a task indexes at once; it does not
+    change the result.
     """
     if window_words < ANCHOR_WORDS:
         raise ValueError(f"window_words must be at least {ANCHOR_WORDS}")
     rows = id_and_text(docs).withColumn("version", F.hash("text"))
-    spans = _repeated_spans(rows.where("doc_id IS NOT NULL"), window_words, group_windows)
-    return rows.join(spans.hint("shuffle_hash"), ["doc_id", "version"], "left").mapInArrow(
+    named, key = rows.where("doc_id IS NOT NULL"), ["doc_id", "version"]
+    plan = _plan(named, window_words, group_windows)
+    # A hash join spares sorting the texts. Each task holds the spans for about as many windows as a few groups have.
+    n_tasks = max(plan.n_groups // 4, task_count(docs.sparkSession))
+    spans = _repeated_spans(named, window_words, plan).repartition(n_tasks, *key).hint("shuffle_hash")
+    return rows.repartition(n_tasks, *key).join(spans, key, "left").mapInArrow(
         _cut, "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
     )

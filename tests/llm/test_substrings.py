@@ -21,8 +21,9 @@ def test_equals_plain_windows_with_crowded_prefixes_and_odd_rows(spark):
     assert bag(found, *COLUMNS) == Counter(without_earlier_windows(rows, 13))
 
 
-@pytest.mark.parametrize("size", [3, 6])
-def test_other_window_sizes(spark, size):
+@pytest.mark.parametrize("size, n_receivers", [(3, 2048), (6, 2048), (6, 3)])
+def test_other_window_sizes_and_several_groups_per_task(spark, monkeypatch, size, n_receivers):
+    monkeypatch.setattr("rollgap.llm.parcels.MOST_RECEIVERS", n_receivers)
     rows = [(number, prose(number, 80, n_distinct=24 // size)) for number in range(40)]
     found = remove_repeated_passages(frame(spark, rows), size, group_windows=300)
     assert bag(found, *COLUMNS) == Counter(without_earlier_windows(rows, size))

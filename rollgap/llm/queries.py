@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollgap.llm.bpe import Vocabulary, with_token_ids
+from rollgap.llm.chat import audit_examples, expand_prefix_targets
 from rollgap.llm.decontamination import flag_contaminated
 from rollgap.llm.masked_lm import train_masked_model, with_pseudo_likelihood
 from rollgap.llm.near_duplicates import near_duplicate_components
@@ -40,6 +41,11 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def example_digests(conversations: DataFrame) -> DataFrame:
+    """Expand the conversations into training examples, and read each back from those."""
+    return audit_examples(expand_prefix_targets(conversations, keep_tail=True))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words it loses to runs of 13 that a lower id has, and a digest of what is left."""
     cut = remove_repeated_passages(table(spark, data_dir, "documents"))

@@ -11,14 +11,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollgap.llm import queries, sql
+from rollgap.llm.quality import learn_quality_rules, with_quality
 from tests.llm.corpus import bag, base_counts, components, digest, known_secrets, without_earlier_windows, words_of
 from tests.llm.test_bpe import LIBRARY, library_ids
+from tests.llm.test_chat import audits
+from tests.llm.test_decontamination import plain_overlap
 from tests.plain_sql import PlainSql, assert_same_table
 
 
-@pytest.fixture(scope="module")
-def folder(test_data):
-    return str(test_data / "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, test_data):
+    if not (test_data / request.param).exists():
+        pytest.skip("the samples have no tables with odd rows")
+    return str(test_data / request.param)
 
 
 def rows_of(folder, table="documents", columns=("doc_id", "text")):
@@ -26,13 +31,19 @@ def rows_of(folder, table="documents", columns=("doc_id", "text")):
 
 
 def labels_of(folder, column):
-    return dict(rows_of(folder, "labels", ["doc_id", column]))
+    return {doc_id: label for doc_id, label in rows_of(folder, "labels", ["doc_id", column]) if label is not None}
 
 
 def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
+def test_example_digests(spark, folder):
+    found = queries.example_digests(queries.table(spark, folder, "conversations")).collect()
+    expected = audits(rows_of(folder, "conversations", ["conv_id", "turn", "role", "text"]))
+    assert Counter(row[:5] for row in found) == Counter(expected)
+
+
 def test_repeated_passages(spark, folder):
     found = queries.repeated_passages(spark, folder)
     expected = [(i, *counts, digest(kept)) for i, kept, *counts in without_earlier_windows(rows_of(folder), 13)]
@@ -51,7 +62,7 @@ def test_secret_spans(spark, folder):
 
 
 def test_token_digests(spark, folder):
-    encoded = [(doc_id, library_ids(text)) for doc_id, text in rows_of(folder)]
+    encoded = [(doc_id, library_ids(text or "")) for doc_id, text in rows_of(folder)]
     assert bag(queries.token_digests(spark, folder)) == Counter(
         (doc_id, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), digest(LIBRARY.decode(ids, False)))
         for doc_id, ids in encoded
@@ -65,6 +76,13 @@ def test_quality_verdicts(spark, folder):
     assert np.mean(judged) > 0.99
 
 
+def test_quality_rules_on_held_out_labels(spark, test_data):
+    docs, labels = (queries.table(spark, str(test_data / "sf0.1"), name) for name in ("documents", "labels"))
+    judged = with_quality(docs, learn_quality_rules(docs, labels.where("doc_id % 4 > 0"))).where("NOT base_failed")
+    unseen = judged.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    assert unseen.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.99
+
+
 def test_close_copies(spark, folder):
     found = queries.close_copies(spark, folder)
     assert bag(found) == Counter(components(rows_of(folder), 3, 0.9))
@@ -91,7 +109,8 @@ def test_quality_scores_on_held_out_labels(spark, test_data):
 
 
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
-def test_held_out_labels_change_no_score(spark, folder, tmp_path, query):
+def test_held_out_labels_change_no_score(spark, test_data, tmp_path, query):
+    folder = str(test_data / "sf0.01")
     labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
     labels.loc[labels.doc_id.map(is_held_out), ["quality", "toxic"]] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
@@ -101,7 +120,7 @@ def test_held_out_labels_change_no_score(spark, folder, tmp_path, query):
 
 
 def test_archived_pages(spark, folder):
-    payloads = [(page_id, html.encode()) for page_id, html in rows_of(folder, "pages", ["page_id", "html"])]
+    payloads = [(page_id, (html or "").encode()) for page_id, html in rows_of(folder, "pages", ["page_id", "html"])]
     keepers = {payload: page_id for page_id, payload in sorted(payloads)}
     assert bag(queries.archived_pages(spark, folder)) == Counter(
         (page_id, len(payload), base64.b32encode(sha1(payload).digest()).decode())
@@ -118,13 +137,15 @@ def test_pseudo_likelihoods(spark, folder):
 
 
 def test_benchmark_leaks(spark, folder):
-    def runs(text, size):
-        words = re.findall(r"[^\W_]+", text.casefold())
-        return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
-
-    def sharing(size):
-        known = set().union(*(runs(text, size) for _, text in rows_of(folder, "benchmark", ["item_id", "text"])))
-        return {doc_id for doc_id, text in rows_of(folder) if runs(text, size) & known}
-
-    flagged = {row.doc_id for row in queries.benchmark_leaks(spark, folder).collect() if row.contaminated}
-    assert set() < sharing(13) <= flagged <= sharing(4)
+    def described(text):
+        words = re.findall(r"[^\W_]+", (text or "").casefold())
+        return words, set(zip(words, words[1:], words[2:], words[3:]))
+
+    def n_items(ours, own_runs):
+        # Eight words with one change, or 13 with two, have four unchanged ones in a row.
+        return sum(bool(plain_overlap(ours, theirs)) for theirs, runs in items if len(theirs) < 8 or runs & own_runs)
+
+    items = [described(text) for _, text in set(rows_of(folder, "benchmark", ["item_id", "text"]))]
+    expected = [(doc_id, n_items(*described(text))) for doc_id, text in rows_of(folder)]
+    assert any(n for _, n in expected)
+    assert bag(queries.benchmark_leaks(spark, folder)) == Counter((doc_id, n > 0, n) for doc_id, n in expected)

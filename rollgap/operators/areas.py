@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import BROADCAST_BYTES, checkpoint, task_count
+from rollgap.runtime import BROADCAST_BYTES, checkpoint_measured, task_count
 
 _EDGE_BYTES = 56
 _PIECE_BYTES = 120
@@ -137,10 +137,13 @@ class AreaIndex:
         cells_per_vertex: float = 0.25,
     ):
         self.id_col = id_col
-        self._cells = checkpoint(_cover(_border_cells(layer, id_col, srid, cells_per_vertex)))
-        sizes = dict(self._cells.groupBy("level").sum("n_bytes").collect())
-        levels = sorted(sizes, key=sizes.get)
-        n_small = sum(total <= broadcast_bytes for total in accumulate(map(sizes.get, levels)))
+        cells = _cover(_border_cells(layer, id_col, srid, cells_per_vertex))
+        self._cells, whole = checkpoint_measured(cells, levels=F.collect_set("level"), n_bytes=F.sum("n_bytes"))
+        levels, n_small = sorted(whole["levels"]), len(whole["levels"])
+        if (whole["n_bytes"] or 0) > broadcast_bytes:
+            sizes = dict(self._cells.groupBy("level").sum("n_bytes").collect())
+            levels.sort(key=sizes.get)
+            n_small = sum(total <= broadcast_bytes for total in accumulate(map(sizes.get, levels)))
         self._broadcast_levels, self._shuffled_levels = levels[:n_small], levels[n_small:]
 
     def lookup(self, points: DataFrame, x: str, y: str, *, include_border: bool, output: str = "areas") -> DataFrame:

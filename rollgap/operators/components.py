@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import TASK_ROWS, materialize
+from rollgap.runtime import TASK_ROWS, materialize, materialize_counted
 
 _LABELS = "node long, component long"
 
@@ -97,8 +97,7 @@ def connected_components(edges: DataFrame, at_most: int | None = None, task_rows
     edges = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").where("src != dst")
     n_edges = at_most
     if n_edges is None or n_edges > task_rows:
-        edges = materialize(edges)
-        n_edges = edges.count()
+        edges, n_edges = materialize_counted(edges)
 
     merges = []
     while n_edges > task_rows:
@@ -106,8 +105,7 @@ def connected_components(edges: DataFrame, at_most: int | None = None, task_rows
         ranks = {"src_rank": F.xxhash64("src", seed), "dst_rank": F.xxhash64("dst", seed)}
         partial_labels = in_ranges(edges, n_edges, task_rows).withColumns(ranks).mapInArrow(_label_partition, _LABELS)
         labels = materialize(partial_labels.groupBy("node").agg(F.min("component").alias("component")))
-        edges = materialize(one_way(relabel(edges, labels, "src", "dst")).distinct())
-        n_edges = edges.count()
+        edges, n_edges = materialize_counted(one_way(relabel(edges, labels, "src", "dst")).distinct())
         merges.append(labels)
 
     # At most task_rows edges are left.

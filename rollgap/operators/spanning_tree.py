@@ -20,7 +20,7 @@ from rollgap.operators.components import connected_components, find_root, in_ran
 from rollgap.operators.nearest import distinct_sites, norm, with_site_cores
 from rollgap.operators.ordering import first_per_key
 from rollgap.operators.tile_search import TILE_SITES, search
-from rollgap.runtime import TASK_ROWS, materialize, union_all
+from rollgap.runtime import TASK_ROWS, materialize, materialize_counted, union_all
 
 # ``a`` < ``b`` name an edge for good; ``src`` and ``dst`` are the contracted nodes that it currently joins.
 _EDGES = "src long, dst long, a long, b long, weight double"
@@ -101,8 +101,7 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
     """
     settled, n_before = [], np.inf
     while True:
-        edges = materialize(first_per_key(one_way(edges), ["src", "dst"], ["weight", "a", "b"]))
-        n_edges = edges.count()
+        edges, n_edges = materialize_counted(first_per_key(one_way(edges), ["src", "dst"], ["weight", "a", "b"]))
         if n_edges <= task_rows:
             break
         if n_edges > _STALLED * n_before:

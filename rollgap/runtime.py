@@ -111,16 +111,23 @@ def materialize_measured(df: DataFrame, figures: Mapping[str, str] | None = None
     return df.sparkSession.read.schema(df.schema).parquet(path), taken
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``df``, and count its rows on the way."""
+    stored, figures = materialize_measured(df)
+    return stored, figures["n_rows"]
+
+
 def checkpoint_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and evaluate the named aggregates over it."""
-    stored = checkpoint(df)
-    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
+    """Checkpoint ``df``, and evaluate the named aggregates over its rows on the way."""
+    observation = Observation()
+    stored = checkpoint(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and count its rows."""
-    stored = checkpoint(df)
-    return stored, stored.count()
+    """Checkpoint ``df``, and count its rows on the way."""
+    stored, figures = checkpoint_measured(df, n_rows=F.count("*"))
+    return stored, figures["n_rows"]
 
 
 def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:

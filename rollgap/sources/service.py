@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollgap.operators.lookups import REQUEST
-from rollgap.runtime import arrow_rows, for_each_partition, materialize, materialize_measured, union_all
+from rollgap.runtime import arrow_rows, for_each_partition, materialize, materialize_counted, union_all
 from rollgap.sources.files import file_names, write_file
 from rollgap.sources.warehouse import Warehouse
 
@@ -198,8 +198,8 @@ class ServiceProvider:
         with self._one_at_a_time:
             self._collect_journals()
             for n_failures in range(self.service.attempts):
-                waiting, figures = materialize_measured(self._still_to_ask(waiting.select(*REQUEST)))
-                if not figures["n_rows"]:
+                waiting, n_waiting = materialize_counted(self._still_to_ask(waiting.select(*REQUEST)))
+                if not n_waiting:
                     break
                 self.service.back_off(n_failures)
                 self._send(waiting)

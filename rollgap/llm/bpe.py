@@ -162,8 +162,9 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fals
     """Add ``ids`` and ``n_tokens`` for each ``text``; with ``decoded``, also that column of ``with_decoded``.
 
     The ids are those that the ``tokenizers`` library gives without added special tokens, truncation or padding. Special
-    tokens that stand in a text get their ids. A null or blank text has no ids. Rows are independent, other columns
-    pass through unless they have one of the new names, and an empty table stays empty.
+    tokens that stand in a text get their ids. A null or blank text has no ids, and a very long one is encoded whole by
+    one task. Rows are independent, other columns pass through unless they have one of the new names, and an empty table
+    stays empty.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[dict]:

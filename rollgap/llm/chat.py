@@ -117,8 +117,8 @@ def expand_prefix_targets(
     target gets one more example with all its turns and nothing to train on.
 
     Turns are ordered by ``turn`` (null last), then role and text; repeated rows are turns of their own. A null role or
-    text is empty, and rows without ``conv_id`` are one conversation. Other columns are ignored, and an empty table
-    gives no examples.
+    text is empty, and rows without ``conv_id`` are one conversation. Very long texts stay whole, so a task must hold a
+    page of them. Other columns are ignored, and an empty table gives no examples.
     """
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),

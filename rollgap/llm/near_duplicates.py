@@ -191,7 +191,8 @@ def near_duplicate_components(
 
     Two documents link if the Jaccard similarity of their sets of ``shingle_words`` consecutive words reaches the
     threshold. Words are separated by ASCII white space, and A to Z count as a to z. A shorter text has one shingle. A
-    null or blank text has none and links with nothing.
+    null or blank text has none and links with nothing. A very long one keeps all its shingles, in a group of its own if
+    need be.
 
     Every row is judged by its own text, also if it repeats an id. A row without an id links like any other but names
     no component, so ``component_id`` is null where no member has an id. Other columns are ignored, and an empty table

@@ -131,8 +131,9 @@ def with_quality(docs: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """Add the columns of ``text_counts``, ``base_failed``, ``kept`` and the reason ``rejected_by``.
 
     The fixed rules fail a text of under 20 words, as a null or empty one is, and one with over 30% of its words in
-    repeated runs. Other texts are kept unless one of ``rules`` holds. Rows are independent, other columns pass through
-    unless they have one of the new names, and an empty table stays empty.
+    repeated runs. Other texts are kept unless one of ``rules`` holds. A very long text is counted whole by one task.
+    Rows are independent, other columns pass through unless they have one of the new names, and an empty table stays
+    empty.
     """
     counts = text_counts()
     reason = _rejection(counts, rules)

@@ -43,10 +43,11 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 # A statement is a line, and goes on to the next after a sign that asks for more.
 _STATEMENT = r"""(?:[=:(\[{\\][\s"'|>]*|[^\n])+"""
 
-# Places that hold a secret of any characters, which is the pattern's group.
+# Places that hold a secret of any characters, which is the pattern's group. Outside quotes, some signs mean code.
 _PRIVATE_KEY = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*((?:[^-]|-[^-])*[^\s-])\s*(?:--|$)"
 _URL_PASSWORD = r"://[^\s/:@]*:([^\s/]{8,})@"
-_ASSIGNED = r"""[:=]>?\s*(?:"([^"\s]{8,})"|'([^'\s]{8,})'|([^\s"'()\[\]{}/]{7,}[^\s"'()\[\]{}/.,;])(?![^\s.,;]))"""
+_ASSIGNED = r"""[:=]>?\s*(?:"([^"\s]{8,})"|'([^'\s]{8,})'|([^\s"']{7,}[^\s"'.,;]))"""
+_CODE_SIGNS = frozenset("()[]{}/")
 
 # The compressor's statistics come from this many characters on either side.
 _CONTEXT_CHARACTERS = 1000
@@ -93,8 +94,9 @@ def _suspects(text: str) -> Iterator[tuple[int, int]]:
     sensitive, assigned, candidate = (re.compile(pattern, re.ASCII) for pattern in (_SENSITIVE, _ASSIGNED, _CANDIDATE))
     for start, end in (match.span() for match in re.finditer(_STATEMENT, text)):
         if cue := sensitive.search(text, start, end):
-            values = (match.span(match.lastindex) for match in assigned.finditer(text, cue.end(), end))
-            yield from (span for span in values if _is_mixed(text[slice(*span)]))
+            for value in assigned.finditer(text, cue.end(), end):
+                if _is_mixed(value[value.lastindex]) and _CODE_SIGNS.isdisjoint(value[3] or ""):
+                    yield value.span(value.lastindex)
             yield from (match.span() for match in candidate.finditer(text, start, end) if match.start() >= cue.start())
 
 

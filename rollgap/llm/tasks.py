@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +24,10 @@ _BYTES_PER_KEY = 128
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the setting as each thread found it. The last to leave restores what the first found.
+_cleanup_users: dict[SparkSession, list[str]] = defaultdict(list)
+_cleanup_lock = threading.Lock()
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Have texts go to Python 4 MB at a time, unless the session sets a size of its own.
@@ -84,18 +91,26 @@ def rows_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(listed, row_key() == F.col(name), how)
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Switch the session's setting on for as long as any thread is within."""
+    with _cleanup_lock:
+        _cleanup_users[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_users[spark].pop())
+
+
 def store_and_release(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, and have Spark drop the shuffle files that led to it at once.
 
     They are as large as the corpus, and would otherwise stay until the session's next garbage collection.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(df.sparkSession):
         return materialize(df)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:

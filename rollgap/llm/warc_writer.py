@@ -52,9 +52,10 @@ def write_warc(
 ) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into a new or empty folder, one archive per task.
 
-    The payload is the page in UTF-8; null counts as empty. Of pages with the same payload of ``min_revisit_bytes`` or
-    more, that with the highest ``page_id`` is a ``response`` and the others are a ``revisit`` of it. Rows that tie for
-    the highest id are all responses, and a null id is the lowest. The id is kept in the field ``WARC-Page-ID``.
+    The payload is the page in UTF-8; null counts as empty, and a very long one is held whole by one task. Of pages with
+    the same payload of ``min_revisit_bytes`` or more, that with the highest ``page_id`` is a ``response`` and the
+    others are a ``revisit`` of it. Rows that tie for the highest id are all responses, and a null id is the lowest. The
+    id is kept in the field ``WARC-Page-ID``.
 
     A null or empty URL becomes ``about:blank``, and what a URL may not hold is percent-encoded. Other columns are
     ignored, and no rows give no files. A task that is repeated replaces its own file, which appears only when whole.

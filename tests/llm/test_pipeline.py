@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from rollgap.runtime import materialize
-from tests.llm.corpus import bag, edited, frame, odd_documents, prose
+from tests.llm.corpus import bag, base_counts, components, edited, frame, known_secrets, odd_documents, prose
 from tests.llm.test_bpe import library_ids
 
 ITEM = prose("item", 20)
@@ -45,3 +45,14 @@ def test_each_stage_on_odd_rows_and_none(spark, folder, name, stage):
     assert Counter(row.doc_id for row in materialize(result).collect()) == ids - Counter(gone.get(name, []))
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_what_is_left_of_the_sample_documents(spark, test_data):
+    folder = test_data / ("odd" if (test_data / "odd").exists() else "sf0.01")
+    given = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    kept = corpus_pipeline.run(spark, str(folder)).collect()
+    originals = [(row.doc_id, given[row.doc_id]) for row in kept]
+    assert 0.6 * len(given) < len(kept) == len({component for *_, component in components(originals, 5, 0.8)})
+    for row in kept:
+        assert base_counts(given[row.doc_id])[0] >= 20 and not known_secrets(row.text)
+        assert row.n_tokens == len(library_ids(row.text))

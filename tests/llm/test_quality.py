@@ -1,8 +1,9 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from rollgap.llm.decision_list import Condition, Rule, learn_rules
+from rollgap.llm.decision_list import Condition, Rule, _best_condition, learn_rules
 from rollgap.llm.quality import learn_quality_rules, with_quality
 from tests.llm.corpus import bag, base_counts, frame, odd_documents, prose
 
@@ -59,3 +60,16 @@ def test_nothing_to_learn_from(spark):
     assert learn_quality_rules(frame(spark, []), frame(spark, [(1, 0)], LABELS)) == []
     assert learn_quality_rules(frame(spark, [(1, prose(1, 30))]), frame(spark, [], LABELS)) == []
     assert with_quality(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_a_condition_is_the_best_of_all_thresholds(seed):
+    chance = np.random.default_rng(seed)
+    table, targets = {name: chance.integers(0, 12, 80) / 4 for name in "abc"}, chance.random(80) < 0.3
+
+    def gain(condition):
+        covered = targets[condition.holds(table)]
+        return covered.sum() * np.log2(covered.mean() / targets.mean()) if covered.any() else 0
+
+    tried = [Condition(name, above, value) for name in table for above in (False, True) for value in table[name]]
+    assert gain(_best_condition(table, targets, np.arange(80))) == pytest.approx(max(map(gain, tried)))

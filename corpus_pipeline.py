@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the other tables. Every
-row is judged by its own text, also if its id is null or repeated. Further columns pass through, and no rows give none.
+row is judged by its own text, also if its id is null or repeated. A very long text is held whole by one task. Further
+columns pass through, except that ``n_chars``, ``ids`` and ``n_tokens`` are replaced by the stages that name them. No
+rows give none.
 """
 
 from __future__ import annotations

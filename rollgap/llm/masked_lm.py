@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.llm.tasks import chunks, store_and_release, text_fields, whole_text
-from rollgap.llm.window_network import BRANCHES, N_LEAVES, N_SYMBOLS, Network, Stretch, branch_shares, rough_exp
+from rollgap.llm.window_network import N_LEAVES, N_LIMBS, N_SYMBOLS, Network, Stretch, branch_shares, rough_exp
 from rollgap.llm.words import Words, as_lists, bounds_of, hash_strings, numbered
 
 LISTED_WORDS = 200_000
@@ -39,15 +39,15 @@ _EDGE, _N_AFFIXES = 0, 512
 _OWN_SYMBOLS = N_SYMBOLS // 2
 _HASHED_SYMBOLS = N_SYMBOLS - _OWN_SYMBOLS - 2 * _N_AFFIXES - 1
 
-# Half of the root's branches are the most frequent words, and the others part the rest by ending. The first leaves
-# below such a branch are its listed words by rank.
-_ROOT_WORDS = BRANCHES[0] // 2
-_BRANCH_LEAVES = N_LEAVES // BRANCHES[0]
-_OWN_LEAVES = _BRANCH_LEAVES // 4
-_HASHED_LEAVES = _BRANCH_LEAVES - _OWN_LEAVES
+# Half of the tree's limbs are the most frequent words, and the others part the rest by ending. The first leaves of
+# such a limb are its listed words by rank.
+_LIMB_WORDS = N_LIMBS // 2
+_LIMB_LEAVES = N_LEAVES // N_LIMBS
+_OWN_LEAVES = _LIMB_LEAVES // 4
+_HASHED_LEAVES = _LIMB_LEAVES - _OWN_LEAVES
 
 _LEARNING_RATE = 0.1
-_SCORED_TOGETHER = 2048
+_SCORED_TOGETHER = 10_000
 _WEIGHT_SLICES = 32
 _MOST_SHARDS = 8192
 _CHUNK_BYTES = 4 << 20
@@ -63,7 +63,7 @@ def _affixes(spellings: pa.Array, *part: int) -> np.ndarray:
 
 def _hashed_leaves(hashes, endings):
     """The leaves of words that have none of their own, from arrays or from columns."""
-    return (_ROOT_WORDS + endings % _ROOT_WORDS) * _BRANCH_LEAVES + _OWN_LEAVES + hashes % _HASHED_LEAVES
+    return (_LIMB_WORDS + endings % _LIMB_WORDS) * _LIMB_LEAVES + _OWN_LEAVES + hashes % _HASHED_LEAVES
 
 
 def _hashes(spellings: pa.Array) -> np.ndarray:
@@ -159,12 +159,12 @@ def _word_tree(texts: DataFrame, listed_words: int) -> tuple[WordTree, DataFrame
     hashed = rest.groupBy(_hashed_leaves(F.col("hash"), F.col("ending")).cast("int")).sum("n").toArrow()
 
     ranks = np.arange(len(n))
-    branches = np.where(ranks < _ROOT_WORDS, ranks, _ROOT_WORDS + endings % _ROOT_WORDS)
-    places = pd.Series(branches).groupby(branches).cumcount().to_numpy()
-    leaves = np.where(places < _OWN_LEAVES, branches * _BRANCH_LEAVES + places, _hashed_leaves(hashes, endings))
+    limbs = np.where(ranks < _LIMB_WORDS, ranks, _LIMB_WORDS + endings % _LIMB_WORDS)
+    places = pd.Series(limbs).groupby(limbs).cumcount().to_numpy()
+    leaves = np.where(places < _OWN_LEAVES, limbs * _LIMB_LEAVES + places, _hashed_leaves(hashes, endings))
     leaf_counts = np.bincount(leaves, n, N_LEAVES).astype(np.float32)
     leaf_counts[hashed[0].to_numpy()] += hashed[1].to_numpy()
-    leaf_counts.reshape(-1, _BRANCH_LEAVES)[_ROOT_WORDS:, _OWN_LEAVES:] += 1 / _HASHED_LEAVES
+    leaf_counts.reshape(-1, _LIMB_LEAVES)[_LIMB_WORDS:, _OWN_LEAVES:] += 1 / _HASHED_LEAVES
     tree = WordTree(pd.Index(hashes), leaves, n, leaf_counts, branch_shares(leaf_counts))
     return tree, rest.where("n > 1").select("hash", "n")
 
@@ -173,14 +173,15 @@ def _train_on(shards: DataFrame, tree: Broadcast[WordTree], initial: Network, ba
     """Let every task run Adagrad over its texts from the initial weights, and average the results by words seen."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = initial.weights.copy()
+        weights, scratch = initial.weights.copy(), np.empty_like(initial.weights)
         network, energy, n_seen = replace(initial, weights=weights), np.ones_like(weights), 0
         for chunk in chunks(batches, _CHUNK_BYTES):
             words = Words.of(chunk["text"])
             for stretch in tree.value.look_up(words).stretches(words.owners(), network.radius, batch_words):
                 slopes = network.slopes(stretch, tree.value.shares, rough_exp)
-                energy += slopes * slopes
-                weights -= _LEARNING_RATE * slopes / np.sqrt(energy)
+                energy += np.square(slopes, out=scratch)
+                slopes /= np.sqrt(energy, out=scratch)
+                weights -= np.multiply(slopes, _LEARNING_RATE, out=slopes)
             n_seen += len(words.codes)
         if n_seen:
             slices = np.array_split(weights.astype(float), _WEIGHT_SLICES)

@@ -5,27 +5,36 @@ embeddings, each through the matrix of its place, make a ``tanh`` layer. The mid
 every word of a text is predicted as if it alone were masked, in a single pass.
 
 The output is a hierarchical softmax (Morin and Bengio, 2005) down to a word's *leaf*. At every fork on the way, a
-branch's odds are its share of the corpus times a factor that the hidden layer gives. The forks of one level share those
-output weights. Leaves' probabilities sum to 1 in any context, and an untrained network gives each its plain share.
+branch's odds are its share of the corpus times a factor that the hidden layer gives. Below the second level, the forks
+of one level share their output weights. Leaves' probabilities sum to 1 in any context, and an untrained network gives
+each its plain share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 from math import log, prod
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 
 N_SYMBOLS = 1 << 13
 
-# The number of branches at each level, from the root down.
-BRANCHES = (64, 8, 8, 8, 8, 8)
-N_LEAVES = prod(BRANCHES)
+# The tree's levels, each of eight branches. Two levels lead to a *limb*, and the first half of those are one leaf each.
+BRANCHES = (8,) * 7
+N_LEAVES, N_LIMBS = prod(BRANCHES), prod(BRANCHES[:2])
 
-_LEVEL_STARTS = np.cumsum([0, *BRANCHES])
+_N_OUTPUTS = N_LIMBS + sum(BRANCHES[1:])
 _LARGEST_SCORE = 60
+_TINY = np.finfo(np.float32).tiny
+
+
+def _node(leaves: np.ndarray, depth: int) -> np.ndarray:
+    """The number of each leaf's ancestor at a depth."""
+    return leaves >> 3 * (len(BRANCHES) - depth)
 
 
 def rough_exp(scores: np.ndarray) -> np.ndarray:
@@ -67,56 +76,77 @@ class Network:
     @classmethod
     def untrained(cls, radius: int, width: int) -> Network:
         """A network that ignores the context. Its places start as rotations, so that none outweighs another."""
+        if width % 2:
+            raise ValueError("width must be even")
         random = np.random.default_rng(0)
         places, _ = np.linalg.qr(random.normal(size=(2 * radius, width, width)))
-        rows = [np.zeros((N_SYMBOLS, width)), *places, random.normal(0, width**-0.5, (sum(BRANCHES), width))]
+        rows = [np.zeros((N_SYMBOLS, width)), *places, random.normal(0, width**-0.5, (_N_OUTPUTS, width))]
         return cls(radius, width, np.concatenate(rows).ravel().astype(np.float32))
 
     def layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The embeddings, the matrix of each place from left to right, and a row for each branch of each level."""
+        """The embeddings, the matrix of each place from left to right, and the output rows from the root down."""
         rows = self.weights.reshape(-1, self.width)
-        embeddings, places, output = np.split(rows, [N_SYMBOLS, -sum(BRANCHES)])
+        embeddings, places, output = np.split(rows, [N_SYMBOLS, -_N_OUTPUTS])
         return embeddings, places.reshape(-1, self.width, self.width), output
 
     def log_probabilities(self, stretch: Stretch, shares: list[np.ndarray]) -> np.ndarray:
         """The natural logarithm of the probability of each leaf, and 0 where there is no word."""
-        *_, odds, totals, taken = self._forward(stretch, shares, np.exp)
-        steps = np.maximum(odds.ravel().take(taken) / totals, np.finfo(np.float32).tiny)
-        return np.log(steps).sum(axis=0) * stretch.is_word[self.radius : -self.radius]
+        order, leaves, _, hidden = self._hidden(stretch)
+        probabilities, logs = np.ones(len(order)), np.zeros(len(stretch.leaves) - 2 * self.radius)
+        for _, words, odds, totals, taken in self._forks(hidden, leaves, shares, lambda x: np.exp(x, out=x)):
+            probabilities[words] *= np.maximum(odds.ravel().take(taken) / totals, _TINY).prod(axis=0, dtype=float)
+        logs[order] = np.log(probabilities)
+        return logs
 
     def slopes(self, stretch: Stretch, shares: list[np.ndarray], exp: Callable = np.exp) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities, laid out like the weights."""
-        _, places, output = self.layers()
-        inputs, hidden, errors, totals, taken = self._forward(stretch, shares, exp)
-        is_word = stretch.is_word[self.radius : -self.radius]
-        for level, total in zip(np.split(errors, _LEVEL_STARTS[1:-1]), totals):
-            level *= is_word / total
-        errors.ravel()[taken] -= is_word
-        inner, by_input = (output.T @ errors) * (1 - hidden * hidden), np.zeros(inputs.shape[::-1], inputs.dtype)
-        for matrix, window in zip(places, self._windows(stretch)):
-            by_input[:, window] += matrix.T @ inner
-        by_place = [inner @ inputs[window] for window in self._windows(stretch)]
-        rows, repeated = stretch.symbols.ravel(), np.tile(by_input.astype(float), len(stretch.symbols))
-        by_symbol = np.array([np.bincount(rows, unit, N_SYMBOLS) for unit in repeated], inputs.dtype)
-        return np.concatenate([by_symbol.T, *by_place, errors @ hidden.T]).ravel()
+        (_, places, output), (order, leaves, inputs, hidden) = self.layers(), self._hidden(stretch)
+        slopes, by_hidden = replace(self, weights=np.zeros_like(self.weights)), np.zeros_like(hidden)
+        by_symbol, by_place, by_output = slopes.layers()
+        for rows, words, odds, totals, taken in self._forks(hidden, leaves, shares, exp):
+            odds *= (1 / totals)[:, None]
+            odds.ravel()[taken] -= 1
+            errors = odds.reshape(len(output[rows]), -1)
+            by_output[rows] = errors @ hidden[words]
+            by_hidden[words] += errors.T @ output[rows]
+
+        inner, by_input = np.zeros_like(inputs[2 * self.radius :]), np.zeros_like(inputs)
+        inner[order] = by_hidden * (1 - hidden * hidden)
+        for place, window in enumerate(self._windows(stretch)):
+            by_place[place] = inner.T @ inputs[window]
+            by_input[window] += inner @ places[place]
+        # Seen as complex numbers, two units are added at once.
+        sums, pairs = (rows.view(f"c{2 * rows.itemsize}") for rows in (by_symbol, by_input))
+        for symbols in stretch.symbols:
+            for unit in range(pairs.shape[1]):
+                np.add.at(sums[:, unit], symbols, pairs[:, unit])
+        return slopes.weights
 
     def _windows(self, stretch: Stretch) -> list[slice]:
         n_predicted = len(stretch.leaves) - 2 * self.radius
         return [slice(at, at + n_predicted) for at in range(2 * self.radius + 1) if at != self.radius]
 
-    def _forward(self, stretch: Stretch, shares: list[np.ndarray], exp: Callable) -> tuple[np.ndarray, ...]:
-        """The embeddings; and a column per word of hidden units, odds, their sums by level, and the cells taken."""
-        embeddings, places, output = self.layers()
+    def _hidden(self, stretch: Stretch) -> tuple[np.ndarray, ...]:
+        """The words' places by first branch, their leaves, all embeddings, and the words' hidden units."""
+        embeddings, places, _ = self.layers()
+        at, leaves = np.flatnonzero(stretch.is_word[self.radius : -self.radius]), stretch.leaves[self.radius :]
+        order = at[np.argsort(_node(leaves[at], 1).astype(np.int8), kind="stable")]
         inputs = embeddings.take(stretch.symbols, axis=0).sum(axis=0)
-        hidden = np.tanh(sum(matrix @ inputs[window].T for matrix, window in zip(places, self._windows(stretch))))
-        scores, may_overflow = output @ hidden, np.abs(output).sum(axis=1).max() > _LARGEST_SCORE
-        odds = exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE) if may_overflow else scores)
-
-        leaves, below, totals, taken = stretch.leaves[self.radius : -self.radius], N_LEAVES, [], []
-        for start, n_branches, forks in zip(_LEVEL_STARTS, BRANCHES, shares):
-            level = odds[start : start + n_branches]
-            level *= (forks.take(leaves // below, axis=0) if start else forks).T
-            below //= n_branches
-            totals.append(np.maximum(level.sum(axis=0), np.finfo(np.float32).tiny))
-            taken.append(start + (leaves // below & n_branches - 1))
-        return inputs, hidden, odds, np.array(totals), np.array(taken) * len(leaves) + np.arange(len(leaves))
+        summed = reduce(iadd, (inputs[window] @ matrix.T for matrix, window in zip(places, self._windows(stretch))))
+        return order, leaves[order], inputs, np.tanh(summed.take(order, axis=0))
+
+    def _forks(self, hidden: np.ndarray, leaves: np.ndarray, shares: list[np.ndarray], exp: Callable) -> Iterator:
+        """Output rows, the words that pass them, odds by level, branch and word, their sums, and the cells taken."""
+        output = self.layers()[2]
+        may_overflow = np.abs(output).sum(axis=1).max() > _LARGEST_SCORE
+        starts = _node(leaves, 1).searchsorted(range(9))
+        second = [([1], slice(8 + 8 * fork, 16 + 8 * fork), slice(*starts[fork : fork + 2])) for fork in range(8)]
+        deeper = range(2, len(BRANCHES)), slice(8 + N_LIMBS, None), slice(starts[4], None)
+        for levels, rows, words in [([0], slice(8), slice(None)), *second, deeper]:
+            scores, own = output[rows] @ hidden[words].T, leaves[words]
+            odds = exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE) if may_overflow else scores)
+            odds = odds.reshape(len(levels), 8, -1)
+            for level, branches in zip(levels, odds):
+                branches *= shares[level].take(_node(own if level > 1 else own[:1], level), axis=0).T
+            taken = np.array([8 * n + (_node(own, level + 1) & 7) for n, level in enumerate(levels)])
+            yield rows, words, odds, np.maximum(odds.sum(axis=1), _TINY), taken * len(own) + np.arange(len(own))

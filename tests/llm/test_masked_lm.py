@@ -37,7 +37,7 @@ def log_probabilities(model, words, counts=COUNTS):
         return model.tree.value.look_up(Words.of(pa.array([" ".join(words)])))[:2]
 
     tree = np.zeros(BRANCHES)
-    tree[32:, 2:] = 1 / tree[0, 2:].size
+    tree[4:, :, 2:] = 1 / tree[0, 0, 2:].size
     np.add.at(tree.reshape(-1), described(counts)[1], list(counts.values()))
     levels = [tree.sum(axis=tuple(range(depth + 1, tree.ndim))) for depth in range(tree.ndim)]
     (symbols, leaves), (embeddings, places, output) = described(words), model.network.layers()
@@ -48,7 +48,7 @@ def log_probabilities(model, words, counts=COUNTS):
         path = np.unravel_index(leaves[at], BRANCHES)
         probability = counts.get(word.lower(), 1) / max(tree[path], 1)
         for depth, level in enumerate(levels):
-            odds = level[path[:depth]] * factors[sum(BRANCHES[:depth]) :][: BRANCHES[depth]]
+            odds = level[path[:depth]] * factors.reshape(-1, 8)[[0, 1 + path[0], *range(9, 14)][depth]]
             probability *= odds[path[depth]] / odds.sum()
         yield math.log(probability)
 

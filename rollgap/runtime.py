@@ -11,9 +11,10 @@ from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSourceArrowWriter
 
 BROADCAST_BYTES = 64 << 20
 
@@ -167,6 +168,19 @@ def for_each_partition(df: DataFrame, action: Callable[[Iterator[pa.RecordBatch]
     df.mapInArrow(act, df.schema).write.format("noop").mode("append").save()
 
 
+def run_writer(df: DataFrame, writer: DataSourceArrowWriter) -> None:
+    """Write ``df`` and commit or abort, as ``DataFrame.write`` would, but without starting three Python processes."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"message": [cloudpickle.dumps(writer.write(batches))]})
+
+    try:
+        writer.commit([cloudpickle.loads(row.message) for row in df.mapInArrow(write, "message binary").collect()])
+    except BaseException:
+        writer.abort([])
+        raise
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail does not leave executors idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rollgap.llm.parcels import PARCELS, by_group, pack, unpack
 from rollgap.llm.shingles import shingle_sets
 from rollgap.llm.tasks import row_key, rows_by_key, store_and_release, text_fields, whole_text
-from rollgap.llm.token_groups import GROUP_SETS, open_groups, place, qualifying_pairs, store_groups
+from rollgap.llm.token_groups import GROUP_SETS, open_groups, place, place_by_content, qualifying_pairs, store_groups
 from rollgap.llm.words import as_objects
 from rollgap.operators.components import connected_components
 from rollgap.operators.skew import skew_join
@@ -155,7 +155,8 @@ def _links(join: _Join, group_sets: int) -> DataFrame:
     """Enough links to connect all that is connected.
 
     In a crowded family every group would qualify for every other. So each first meets only its family's hub, which
-    is linear. What that connects is regrouped into one block, and is then compared with outsiders alone.
+    is linear. What that connects is regrouped into one block, and is then compared with outsiders alone. A crowd that
+    stays unconnected, such as form letters, is parted by content, so that the unions rule out most pairs of its groups.
     """
     sets, families = join.sets, join.families
     places = materialize(place(families, group_sets))
@@ -167,7 +168,8 @@ def _links(join: _Join, group_sets: int) -> DataFrame:
         regrouped = families.join(skew_join(known, large, ["component"], "left_semi"), "node", "left").withColumn(
             "family", F.when(F.col("component").isNull(), F.col("family")).otherwise(F.xxhash64("component"))
         )
-        places = materialize(place(regrouped, group_sets).withColumn("block", F.coalesce("component", "group")))
+        places = place_by_content(sets, regrouped, group_sets, divisible="component IS NULL")
+        places = places.withColumn("block", F.coalesce("component", "group"))
 
     groups = store_groups(sets, places)
     links = open_groups(groups, qualifying_pairs(groups, join.threshold), join.threshold)
@@ -230,7 +232,7 @@ def similar_pairs(
     different copies of one text have as many links as pairs; ask for components if that is not wanted.
     """
     join = _Join(docs.where("doc_id IS NOT NULL"), shingle_words, threshold)
-    groups = store_groups(join.sets, materialize(place(join.families, group_sets)))
+    groups = store_groups(join.sets, place_by_content(join.sets, join.families, group_sets))
     links = open_groups(groups, qualifying_pairs(groups, join.threshold), join.threshold, every_link=True)
     for end in ("src", "dst"):
         links = skew_join(links, join.nodes.selectExpr(f"node AS {end}", f"key.doc_id AS {end}_id"), [end])

@@ -78,15 +78,43 @@ class Group:
         chosen = rarest_first[ranges(bounds_of(self.sizes)[:-1], n_probes)]
         return self.tokens[np.unique(chosen[spread[chosen] > 1])]
 
-    def links(self, group: Group, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes of all pairs of a set here and one of ``group`` that reach the threshold, and their similarity.
+    def dividers(self, n_wanted: int) -> list[list[int]]:
+        """Up to ``n_wanted`` lists of tokens, each such that about half of the sets hold one of them.
 
-        A set shares no more with any member than with the union, so most never get to look at the members.
+        The tokens of a list never meet in a set, like the values of one field of a form, so the two halves have
+        different unions. A later list uses only tokens that every earlier one left on both sides.
+        """
+        n_sets, counts = len(self.nodes), np.bincount(self.cells)
+        varied = np.flatnonzero((counts > 1) & (3 * counts <= 2 * n_sets))
+        varied = varied[np.argsort(-counts[varied], kind="stable")][:_SLAB_TOKENS]
+        columns = np.full(len(self.tokens), -1)
+        columns[varied] = np.arange(len(varied))
+        holds, counts = _incidence(self._owners(), columns[self.cells], n_sets, len(varied)), counts[varied]
+
+        found, undivided = [], np.ones(len(varied), bool)
+        while len(found) < n_wanted and undivided.any():
+            chosen, inside = [], np.zeros(len(varied))
+            for column in np.flatnonzero(undivided):
+                if not inside[column] and 2 * counts[chosen].sum() + counts[column] <= n_sets:
+                    chosen.append(column)
+                    inside += holds[:, column] @ holds
+            undivided &= (inside > 0) & (inside < counts)
+            found.append(self.tokens[varied[chosen]].tolist())
+        return found
+
+    def may_link(self, union: np.ndarray, smallest: int, threshold: Fraction) -> np.ndarray:
+        """Which sets could have a partner in a group of which only the union and the smallest size are known.
+
+        A set shares no more with any member than with the union.
         """
+        most = run_sums((positions_in(union, self.tokens) >= 0)[self.cells], bounds_of(self.sizes))
+        return threshold.denominator * most >= threshold.numerator * (self.sizes + np.maximum(smallest - most, 0))
+
+    def links(self, group: Group, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes of all pairs of a set here and one of ``group`` that reach the threshold, and their similarity."""
         p, q = threshold.numerator, threshold.denominator
         columns = positions_in(group.tokens, self.tokens)[self.cells]
-        most = run_sums(columns >= 0, bounds_of(self.sizes))
-        qualifies = q * most >= p * (self.sizes + np.maximum(group.sizes.min() - most, 0))
+        qualifies = self.may_link(group.tokens, group.sizes.min(), threshold)
         queries = np.flatnonzero(qualifies)
 
         overlaps = np.zeros((len(queries), len(group.nodes)), np.int64)

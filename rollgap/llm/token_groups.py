@@ -21,12 +21,15 @@ from rollgap.llm.shingles import Group
 from rollgap.llm.tasks import store_and_release
 from rollgap.operators.components import lowest_connected
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import broadcast_if_small
+from rollgap.runtime import broadcast_if_small, materialize
 
 GROUP_SETS = 256
 _GROUP_SHINGLES = 250_000
 _BYTES_PER_LISTED_ROW = 80
 
+# A group whose sets take this many times the bytes of their union sends the union ahead.
+_UNION_SAVING = 4
+
 
 def place(sets: DataFrame, group_sets: int) -> DataFrame:
     """Add a ``group``: the set's family, or an even part of it if it has too many sets or tokens for one task.
@@ -53,22 +56,62 @@ def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         tokens = pa.array([group.tokens for group in groups], pa.list_(pa.int64()))
         sets = pa.array([group.to_bytes() for group in groups], pa.binary())
-        yield pa.record_batch({"group": batch["group"], "block": batch["block"], "tokens": tokens, "sets": sets})
+        smallest = pa.array([group.sizes.min() for group in groups], pa.int64())
+        yield pa.record_batch(
+            {"group": batch["group"], "block": batch["block"], "tokens": tokens, "smallest": smallest, "sets": sets}
+        )
 
 
 def store_groups(sets: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per ``group`` of the stored ``places``, with its ``block``, its ``sets`` and their union ``tokens``."""
+    """Per ``group`` of the stored ``places``: ``block``, ``sets``, their union ``tokens`` and ``smallest`` size."""
     listed = broadcast_if_small(places.select("node", "group", "block"), places.count() * _BYTES_PER_LISTED_ROW)
     members = F.collect_set(F.struct("node", "shingles")).alias("members")
     gathered = sets.join(listed, "node").groupBy("group", "block").agg(members)
-    return store_and_release(gathered.mapInArrow(_unite, "group long, block long, tokens array<long>, sets binary"))
+    schema = "group long, block long, tokens array<long>, smallest long, sets binary"
+    return store_and_release(gathered.mapInArrow(_unite, schema))
 
 
-def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs ``group``, ``other`` in which the matrix cannot rule out a link, each once.
+def _branches(sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Per ``node`` of the ``crowded`` places, a ``branch`` with one bit for each divider that its hub suggests."""
 
-    Groups of one block are never paired, so a block may have any number of groups that all hold the same tokens.
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dividers = [Group.from_bytes(row["sets"]).dividers(row["depth"]) for row in batch.to_pylist()]
+            yield pa.record_batch({"hub": batch["hub"], "dividers": pa.array(dividers, pa.list_(pa.list_(pa.int64())))})
+
+    def branch_of(row: dict) -> int:
+        held = set(np.frombuffer(row["shingles"], "<i8").tolist())
+        return sum(held.isdisjoint(tokens) << bit for bit, tokens in enumerate(row["dividers"]))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            branches = pa.array(map(branch_of, batch.to_pylist()), pa.int64())
+            yield pa.record_batch({"node": batch["node"], "branch": branches})
+
+    depths = crowded.groupBy("hub").agg(F.ceil(F.log2(F.count_distinct("group"))).alias("depth"))
+    hubs = store_groups(sets, crowded.where("group = hub")).selectExpr("group AS hub", "sets").join(depths, "hub")
+    dividers = hubs.mapInArrow(learn, "hub long, dividers array<array<long>>")
+    listed = broadcast_if_small(crowded.select("node", "hub"), crowded.count() * _BYTES_PER_LISTED_ROW)
+    members = skew_join(sets.join(listed, "node"), dividers, ["hub"])
+    return store_and_release(members.mapInArrow(follow, "node long, branch long"))
+
+
+def place_by_content(sets: DataFrame, families: DataFrame, group_sets: int, divisible: str = "true") -> DataFrame:
+    """Like ``place``, and stored, but the ``divisible`` sets of a crowded family are first parted by their tokens.
+
+    Even parts of a family all have nearly the same union, which rules nothing out. These parts differ, and the more of
+    them there are, the smaller is the share of their pairs that can hold a link.
     """
+    places = materialize(place(families, group_sets))
+    crowded = places.where("hub IS NOT NULL").where(divisible)
+    if crowded.isEmpty():
+        return places
+    branched = families.join(_branches(sets, crowded), "node", "left")
+    return materialize(place(branched.withColumn("family", F.xxhash64("family", "branch")).drop("branch"), group_sets))
+
+
+def _probed_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of groups from different blocks in which one holds a probe token of the other."""
 
     def choose_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,6 +141,52 @@ def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.selectExpr("least(group, other) AS group", "greatest(group, other) AS other").distinct()
 
 
+def _bound_by_unions(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs in which a set of ``group`` overlaps enough with the union of ``other``, which has ``n_tokens``.
+
+    Only unions travel for each pair. They come to a group in bundles of bounded size.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = []
+            for sets, unions in zip(batch["sets"], batch["unions"]):
+                group, qualified = Group.from_bytes(sets.as_py()), []
+                for other, tokens, smallest in zip(*unions.values.flatten()):
+                    if group.may_link(tokens.values.to_numpy(), smallest.as_py(), threshold).any():
+                        qualified.append(other.as_py())
+                others.append(qualified)
+            yield pa.record_batch({"group": batch["group"], "others": pa.array(others, pa.list_(pa.int64()))})
+
+    loads = pairs.groupBy("group").agg(F.ceil(F.sum("n_tokens") / _GROUP_SHINGLES).alias("n_bundles"))
+    unions = groups.selectExpr("group AS other", "tokens", "smallest")
+    bundles = (
+        skew_join(skew_join(pairs, loads, ["group"]), unions, ["other"])
+        .groupBy("group", F.pmod("other", "n_bundles").alias("bundle"))
+        .agg(F.collect_list(F.struct(*unions.columns)).alias("unions"))
+    )
+    met = skew_join(bundles, groups.select("group", "sets"), ["group"])
+    return met.mapInArrow(bound, "group long, others array<long>").select("group", F.explode("others").alias("other"))
+
+
+def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``group``, ``other`` in which the matrix cannot rule out a link, each once.
+
+    Groups of one block are never paired, so a block may have any number of groups that all hold the same tokens.
+    Where both unions are much smaller than their sets, the overlap is bounded here, before any set travels to another.
+    For the other pairs that would save nothing, and it is bounded as they are opened.
+    """
+    dense = groups.where(F.length("sets") >= _UNION_SAVING * 8 * F.size("tokens").cast("long"))
+    sizes = materialize(dense.select("group", F.size("tokens").alias("n_own")))
+    pairs = _probed_pairs(groups, threshold)
+    if sizes.isEmpty():
+        return pairs
+    pairs = skew_join(skew_join(pairs, sizes, ["group"], "left"), sizes.toDF("other", "n_tokens"), ["other"], "left")
+    pairs, both_dense = store_and_release(pairs), F.expr("n_own IS NOT NULL AND n_tokens IS NOT NULL")
+    bounded = store_and_release(_bound_by_unions(dense, pairs.where(both_dense), threshold))
+    return pairs.where(~both_dense).select("group", "other").union(bounded)
+
+
 def _spanning(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same nodes as the given ones, but are fewer than the nodes."""
     nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)

@@ -1,7 +1,8 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
+from math import comb
 
 import numpy as np
 import pytest
@@ -54,6 +55,52 @@ def test_groups_of_a_connected_crowd_are_not_compared_in_pairs(spark, monkeypatc
     assert sum(n_pairs) < 4 * 60
 
 
+def form_letters(n_letters):
+    """Made-up letters of 120 words with 12 fields of 6 values each, and the values. Some nearly repeat another."""
+    chance, words = np.random.default_rng(n_letters), prose("form", 120).split()
+    values = chance.integers(6, size=(n_letters, 12), dtype=np.int8)
+    values[::20] = np.where(chance.random(values[::20].shape) < 0.2, values[::20], values[1::20])
+    values, rows = np.unique(values, axis=0), []
+    for doc_id, letter in enumerate(values):
+        words[5::10] = [f"field{field}value{value}" for field, value in enumerate(letter)]
+        rows.append((doc_id, " ".join(words)))
+    return rows, values
+
+
+def letter_components(rows, values):
+    """By comparing all pairs. Letters that differ in over three fields share too little to need a closer look."""
+    labels = np.arange(len(rows))
+    for doc_id, text in rows:
+        for other in np.flatnonzero((values[:doc_id] != values[doc_id]).sum(axis=1) <= 3):
+            if linked(shingles(text, 3), shingles(rows[other][1], 3), 0.9):
+                low, high = sorted(labels[[doc_id, other]])
+                labels[labels == high] = low
+    return Counter(enumerate(labels.tolist()))
+
+
+def test_more_form_letters_open_a_smaller_share_of_group_pairs(spark, monkeypatch, record_property):
+    opened, shares, open_groups = [], [], near_duplicates.open_groups
+
+    def counting(groups, pairs, threshold):
+        opened.append((pairs.count(), comb(groups.count(), 2)))
+        return open_groups(groups, pairs, threshold)
+
+    monkeypatch.setattr(near_duplicates, "open_groups", counting)
+    for n_letters in (4000, 16_000):
+        rows, values = form_letters(n_letters)
+        found = bag(near_duplicate_components(frame(spark, rows), 3, 0.9), "doc_id", "component_id")
+        assert found == letter_components(rows, values) and sum(a != b for a, b in found) > n_letters / 100
+        record_property(f"opened_of_{n_letters}", opened[-1])
+        shares.append(Fraction(*opened[-1]))
+    assert shares[1] < 0.7 * shares[0] and shares[1] < 0.5
+
+
+def test_dividers_halve_the_sets_by_one_field_each():
+    forms = [np.array([first, 10 + second, 20 + third, 99]) for first, second, third in product(range(4), repeat=3)]
+    assert Group.of(dict(enumerate(forms))).dividers(5) == [[0, 1], [10, 11], [20, 21]]
+    assert Group.of({0: forms[0]}).dividers(5) == []
+
+
 SETS = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=5)
 
 

@@ -8,12 +8,13 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import cached_property, partial
-from itertools import groupby, islice
+from functools import partial
+from itertools import count, groupby, islice
 from operator import itemgetter
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -53,12 +54,24 @@ class Answer(NamedTuple):
     ss_lat: float | None
 
 
-Client = Callable[[Sequence[Request]], Sequence[Answer | None]]
 Outcome = Answer | Exception | None
+Client = Callable[[Sequence[Request]], Sequence[Outcome]]
+
+
+class Throttled(Exception):
+    """For a client to raise when the service asks it to slow down, with the ``seconds`` to wait if it names any."""
+
+    def __init__(self, seconds: float = 0.0):
+        super().__init__(seconds)
+        self.seconds = seconds
+
+
+class NoReply(TimeoutError):
+    """A call was given up while it was still under way."""
 
 
 class ServiceDown(RuntimeError):
-    """So many requests in a row have failed that the fault is not theirs."""
+    """So many requests in a row have failed or been throttled that the fault is not theirs."""
 
 
 @dataclass(frozen=True)
@@ -66,14 +79,18 @@ class Service:
     """How to reach the service.
 
     Attributes:
-        connect: Makes a client, once per task. The client takes a batch of requests and returns one answer for
-            each, None where there is no candidate. It raises an exception if it cannot answer them all.
+        connect: Makes a client, which takes a batch of requests and returns one outcome for each: an answer, None where
+            there is no candidate, or an exception. If it cannot tell which are at fault, it raises instead. A task
+            replaces its client once that hangs, or raises ``ConnectionError`` twice in a row.
         concurrency: The most clients that work at once.
         batch_size: The most requests in one call.
         attempts: How often one run sends a failing request on its own before it goes on without an answer.
         backoff_seconds: The first pause before trying again; it doubles with each further one.
         calls_per_second: The most calls that all clients together start, or None for no limit.
-        outage_after: The job stops once a client has had this many new requests in a row fail.
+        outage_after: The job stops once a client has had this many new requests in a row fail, or one call
+            throttled this often.
+        timeout_seconds: How long connecting or a call may take before it counts as failed, or None for no limit. With a
+            limit, each runs in a thread of its own. One that is given up cannot be stopped, and may still be billed.
     """
 
     connect: Callable[[], Client]
@@ -83,12 +100,13 @@ class Service:
     backoff_seconds: float = 1.0
     calls_per_second: float | None = None
     outage_after: int = 10
+    timeout_seconds: float | None = None
 
     def __post_init__(self) -> None:
         if min(self.concurrency, self.batch_size, self.attempts, self.outage_after) < 1:
             raise ValueError("concurrency, batch_size, attempts and outage_after must be at least 1")
-        if self.calls_per_second is not None and self.calls_per_second <= 0:
-            raise ValueError("calls_per_second must be positive")
+        if any(limit is not None and limit <= 0 for limit in (self.calls_per_second, self.timeout_seconds)):
+            raise ValueError("timeout_seconds and calls_per_second must be positive")
 
     def back_off(self, n_failures: int) -> None:
         """Pause for as long as is due after that many failures."""
@@ -96,52 +114,86 @@ class Service:
             time.sleep(math.ldexp(self.backoff_seconds, n_failures - 1))
 
 
+def _within(seconds: float | None, action: Callable[[], Any]) -> Any:
+    """The result of ``action``, or ``NoReply``. A daemon thread runs it, so a hung one holds up no exit."""
+    if seconds is None:
+        return action()
+    result = Future()
+
+    def run() -> None:
+        try:
+            result.set_result(action())
+        except BaseException as error:
+            result.set_exception(error)
+
+    threading.Thread(target=run, daemon=True).start()
+    if not wait([result], seconds).done:
+        raise NoReply(f"no reply within {seconds} seconds")
+    return result.result()
+
+
 class Caller:
     """The ``number``-th of a job's clients, counting from 0."""
 
     def __init__(self, service: Service, number: int):
         self._service, self._number = service, number
-        self._round = self._failed_in_a_row = 0
+        self._round = self._failed_in_a_row = self._cut_off_in_a_row = 0
+        self._client: Client | None = None
 
     def ask(self, requests: Sequence[Request]) -> Iterator[Outcome]:
         """The outcome of each request in turn. A call that fails is halved until those at fault stand alone."""
-        try:
-            outcomes = self._call(requests)
-        except Exception as error:
-            outcomes = [error]
-        if not isinstance(outcomes[0], Exception):
-            self._failed_in_a_row = 0
-            yield from outcomes
-        elif half := len(requests) // 2:
+        reply = self._reply(requests)
+        if isinstance(reply, Exception) and (half := len(requests) // 2):
             yield from self.ask(requests[:half])
             yield from self.ask(requests[half:])
         else:
-            yield outcomes[0]
-            self._suspect_outage(outcomes[0])
+            outcomes = [reply] if isinstance(reply, Exception) else reply
+            yield from outcomes
+            self._watch_for_outage(outcomes)
 
     def ask_again(self, requests: Sequence[Request]) -> Iterator[Outcome]:
         """Like ``ask``, for requests that have failed before. Each goes alone, and failing again suggests no outage."""
         for request in requests:
-            try:
-                (outcome,) = self._call([request])
-            except Exception as error:
-                outcome = error
-            yield outcome
+            reply = self._reply([request])
+            yield reply if isinstance(reply, Exception) else reply[0]
 
-    def _suspect_outage(self, error: Exception) -> None:
-        self._failed_in_a_row += 1
+    def _watch_for_outage(self, outcomes: list[Outcome]) -> None:
+        all_failed, last = all(isinstance(outcome, Exception) for outcome in outcomes), outcomes[-1]
+        self._failed_in_a_row = self._failed_in_a_row + len(outcomes) if all_failed else 0
         if self._failed_in_a_row >= self._service.outage_after:
-            raise ServiceDown(f"{self._failed_in_a_row} requests in a row have failed: {error!r}") from error
+            raise ServiceDown(f"{self._failed_in_a_row} requests in a row have failed: {last!r}") from last
         self._service.back_off(self._failed_in_a_row - 1)
 
-    @cached_property
-    def _client(self) -> Client:
-        return self._service.connect()
+    def _reply(self, requests: Sequence[Request]) -> list[Outcome] | Exception:
+        """The outcomes of a call, or what it raised. Throttling is no request's fault, so the call is repeated."""
+        for n_throttled in count(1):
+            try:
+                outcomes = self._call(requests)
+            except Throttled as pause:
+                if n_throttled >= self._service.outage_after:
+                    raise ServiceDown(f"a call was throttled {n_throttled} times in a row") from pause
+                if pause.seconds > 0:
+                    time.sleep(pause.seconds)
+                else:
+                    self._service.back_off(n_throttled)
+            except Exception as error:
+                self._cut_off_in_a_row = self._cut_off_in_a_row + 1 if isinstance(error, ConnectionError) else 0
+                if isinstance(error, NoReply) or self._cut_off_in_a_row > 1:
+                    self._client, self._cut_off_in_a_row = None, 0
+                return error
+            else:
+                self._cut_off_in_a_row = 0
+                return outcomes
 
     def _call(self, requests: Sequence[Request]) -> list[Outcome]:
-        client = self._client
+        if self._client is None:
+            self._client = _within(self._service.timeout_seconds, self._service.connect)
         self._wait_for_turn()
-        return [answer and Answer(*answer) for _, answer in zip(requests, client(requests), strict=True)]
+        outcomes = _within(self._service.timeout_seconds, partial(self._client, requests))
+        return [
+            outcome if isinstance(outcome, Exception) else outcome and Answer(*outcome)
+            for _, outcome in zip(requests, outcomes, strict=True)
+        ]
 
     def _wait_for_turn(self) -> None:
         """The clock is cut into slots of one call, which the clients own in rotation, so they need not talk."""

@@ -1,3 +1,4 @@
+import threading
 import time
 import uuid
 from collections import Counter
@@ -9,7 +10,16 @@ from rollgap.operators.lookups import directory_provider, look_up
 from rollgap.runtime import for_each_partition
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.schemas import ddl
-from rollgap.sources.service import FAILED_REQUESTS, Answer, Caller, Request, Service, ServiceProvider
+from rollgap.sources.service import (
+    FAILED_REQUESTS,
+    Answer,
+    Caller,
+    Request,
+    Service,
+    ServiceDown,
+    ServiceProvider,
+    Throttled,
+)
 from rollgap.sources.warehouse import Warehouse
 from tests.tables import answer, frame, rows_of
 
@@ -134,6 +144,75 @@ def test_a_bad_request_is_isolated_in_few_calls(tmp_path):
     assert len(list(tmp_path.glob("*.call"))) == 1 + 2 * 7 and set(billed(tmp_path).values()) == {1}
 
 
+EIGHT_REQUESTS = [Request(f"{number} F", "78701") for number in range(8)]
+
+
+def scripted_caller(*replies, **options):
+    """A caller of a made-up service that gives or raises the replies and then finds nothing, and a log of its calls."""
+    script, log = iter(replies), []
+
+    def client(requests):
+        log.append(len(requests))
+        if isinstance(reply := next(script, [None] * len(requests)), Exception):
+            raise reply
+        return reply
+
+    def connect():
+        log.append("connect")
+        return client
+
+    return Caller(Service(connect, **options), 0), log
+
+
+def test_a_throttled_call_waits_and_is_repeated_whole(monkeypatch):
+    pauses = []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    caller, log = scripted_caller(Throttled(30), Throttled(), Throttled())
+    assert list(caller.ask(EIGHT_REQUESTS)) == [None] * 8
+    assert log == ["connect", 8, 8, 8, 8] and pauses == [30, 2, 4]
+
+
+@pytest.mark.parametrize("way", [Caller.ask, Caller.ask_again])
+def test_endless_throttling_is_an_outage_and_blames_no_request(way):
+    caller, log = scripted_caller(*[Throttled()] * 9, outage_after=3, backoff_seconds=0)
+    with pytest.raises(ServiceDown, match="throttled 3 times"):
+        next(way(caller, EIGHT_REQUESTS))
+    assert len(log) == 1 + 3
+
+
+def test_errors_that_a_client_names_need_no_halving():
+    reply = [ValueError("malformed"), *[None] * 7]
+    caller, log = scripted_caller(reply, reply[:1] * 8, outage_after=8)
+    assert list(caller.ask(EIGHT_REQUESTS)) == reply and log == ["connect", 8]
+    with pytest.raises(ServiceDown, match="8 requests in a row"):
+        list(caller.ask(EIGHT_REQUESTS))
+
+
+def test_a_dead_connection_is_replaced_before_a_request_fails():
+    caller, log = scripted_caller(ConnectionResetError(), BrokenPipeError())
+    assert list(caller.ask(EIGHT_REQUESTS)) == [None] * 8
+    assert log == ["connect", 8, 4, "connect", 2, 2, 4]
+
+
+def test_a_request_that_hangs_is_set_aside(spark, warehouse):
+    def connect():
+        busy = threading.Lock()
+
+        def client(requests):
+            with busy:
+                time.sleep(60 * (Request("5 G", "78701") in requests))
+                return [None] * len(requests)
+
+        return client
+
+    service = Service(connect, concurrency=1, batch_size=4, attempts=1, timeout_seconds=0.5)
+    cache, wanted = LookupCache(warehouse, "validation_cache"), keys(spark, *(f"{n} G 78701" for n in range(9)))
+    cache.refresh(wanted, ServiceProvider(service, warehouse), "run")
+    assert rows_of(cache.read(), "street") == [(f"{n} G",) for n in range(9) if n != 5]
+    failed = rows_of(warehouse.read(FAILED_REQUESTS), "street", "error")
+    assert failed == [("5 G", "NoReply('no reply within 0.5 seconds')")]
+
+
 def test_failures_hold_up_nothing_and_are_all_that_a_restart_asks_for(spark, warehouse, tmp_path):
     streets, cache = [f"{number} C" for number in range(60)], LookupCache(warehouse, "validation_cache")
     wanted, service = keys(spark, *(f"{street} 78701" for street in streets)), billed_service(tmp_path, outage_after=4)

@@ -1,23 +1,39 @@
 """Parquet that is partitioned by ranges of a key's hash, so that Spark reads only the files that wanted keys lie in.
 
 A hash spreads any keys evenly, and the range of a key follows from the key alone. The number of ranges follows the
-table's size, so a key costs about the same in a small table and in a large one.
+table's size, so a key costs about the same in a small table and in a large one. Within a range the rows are sorted
+by the hash and cut into short row groups, so that all columns of a wanted key come in one small read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollgap.runtime import broadcast_if_small
+from rollgap.runtime import broadcast_if_small, union_all
 
 RANGE_BYTES = 1 << 20
 
-# Beyond this many ranges they grow instead. Their rows are sorted, so that a few keys still skip most row groups.
+# Beyond this many bits the ranges grow instead, and have longer row groups so that their footers stay small.
 _MOST_BITS = 16
-_FEW_RANGES = 64
+_ROW_GROUP_BYTES = 32 << 10
+
+# Every lookup reads a footer, so it describes the values of the hash alone.
+_LEAN_FOOTER = {
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#key_hash": "true",
+}
+
+# Keys are named to the scan while they are this few in all and per range. More would leave little to skip.
+_NAMED_KEYS = 1024
+_NAMED_KEYS_PER_RANGE = 4
+
+# Parquet prunes by the two ends of an IN list only, so each key is a term of its own, and a scan takes this many.
+_KEYS_PER_SCAN = 64
 
 
 def range_bits(n_bytes: int) -> int:
@@ -34,32 +50,58 @@ def _placed(keys: Sequence[str], bits: int) -> dict[str, Column]:
 def write_ranges(rows: DataFrame, keys: Sequence[str], bits: int, path: str) -> None:
     """Write one folder per range of the ``keys``, which are SQL expressions. A crowded range is split over tasks."""
     ranges = rows.withColumns(_placed(keys, bits)).hint("rebalance", "key_range")
-    ranges.sortWithinPartitions("key_range", "key_hash").write.partitionBy("key_range").parquet(path)
+    writer = ranges.sortWithinPartitions("key_range", "key_hash").write.partitionBy("key_range")
+    group_bytes = _ROW_GROUP_BYTES if bits < _MOST_BITS else RANGE_BYTES
+    writer.options(**_LEAN_FOOTER).option("parquet.block.size", group_bytes).parquet(path)
+
+
+def read_ranges(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Open what ``write_ranges`` wrote. Its row groups are too short for a look at the page index to save anything."""
+    reader = spark.read.schema(f"{schema.toDDL()}, key_hash bigint, key_range int")
+    return reader.option("parquet.filter.columnindex.enabled", "false").parquet(path)
 
 
 class WantedKeys:
     """The distinct values of some expressions in ``rows``, for tables whose ranges have at most ``bits`` bits.
 
-    What comes to the session is one line per range with a wanted key, and nothing if ``bits`` is 0.
+    What comes to the session is one line per range with a wanted key, the keys' hashes if they are few, and nothing if
+    ``bits`` is 0.
     """
 
     def __init__(self, rows: DataFrame, values: Sequence[str], bits: int):
         self._keys = rows.selectExpr(*(f"{value} AS _wanted{n}" for n, value in enumerate(values))).distinct()
-        self._bits, self._ranges = bits, []
-        if bits:
-            n_bytes = F.octet_length(F.concat_ws("", *self._keys.columns)) + 16 * (len(values) + 1)
-            per_range = self._keys.withColumns(_placed(self._keys.columns, bits)).groupBy("key_range")
-            self._ranges = per_range.agg(F.min("key_hash"), F.max("key_hash"), F.sum(n_bytes)).collect()
-            self._keys = broadcast_if_small(self._keys, sum(size for *_, size in self._ranges))
+        self._bits, self._ranges, self._named = bits, [], []
+        if not bits:
+            return
+        n_bytes = F.octet_length(F.concat_ws("", *self._keys.columns)) + 16 * (len(values) + 1)
+        placed = self._keys.withColumns(_placed(self._keys.columns, bits))
+        ends = F.array(F.min("key_hash"), F.max("key_hash")).alias("ends")
+        lines = placed.groupBy("key_range").agg(ends, F.count("*").alias("n"), F.sum(n_bytes).alias("size")).collect()
+        self._keys = broadcast_if_small(self._keys, sum(line.size for line in lines))
+        self._ranges, n_keys = [line.key_range for line in lines], sum(line.n for line in lines)
+        if n_keys <= min(_NAMED_KEYS, _NAMED_KEYS_PER_RANGE << bits):
+            named = {(line.key_range, key_hash) for line in lines for key_hash in line.ends}
+            if len(named) < n_keys:
+                named = set(map(tuple, placed.select("key_range", "key_hash").collect()))
+            self._named = sorted(named)
 
     def prune(self, ranges: DataFrame, bits: int) -> DataFrame:
         """Of what ``write_ranges`` wrote, the part in which the keys can be."""
-        if bits:
-            numbers = {number >> (self._bits - bits) for number, *_ in self._ranges}
-            ranges = ranges.where(f"key_range IN ({', '.join(map(str, numbers)) or 'NULL'})")
-        if 0 < len(self._ranges) <= _FEW_RANGES:
-            ranges = ranges.where(" OR ".join(f"key_hash >= {a} AND key_hash <= {b}" for _, a, b, _ in self._ranges))
-        return ranges.drop("key_range", "key_hash")
+
+        def folders(numbers: Sequence[int]) -> DataFrame:
+            own = sorted({number >> (self._bits - bits) for number in numbers})
+            return ranges.where(f"key_range IN ({', '.join(map(str, own)) or 'NULL'})") if bits else ranges
+
+        def row_groups(named: Sequence[tuple[int, int]]) -> DataFrame:
+            numbers, hashes = zip(*named)
+            return folders(numbers).where(" OR ".join(f"key_hash = {key_hash}L" for key_hash in hashes))
+
+        if 0 < len(self._named) <= _NAMED_KEYS_PER_RANGE << bits:
+            starts = range(0, len(self._named), _KEYS_PER_SCAN)
+            part = union_all(row_groups(self._named[start : start + _KEYS_PER_SCAN]) for start in starts)
+        else:
+            part = folders(self._ranges)
+        return part.drop("key_range", "key_hash")
 
     def pick(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows in which the expressions ``keys`` have wanted values."""

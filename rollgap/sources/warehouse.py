@@ -24,7 +24,7 @@ from rollgap.operators.ordering import last_per_key
 from rollgap.operators.revisions import WEIGHT, apply_revisions, difference, net_weights
 from rollgap.runtime import measure, union_all, write_measured
 from rollgap.sources.files import Folder
-from rollgap.sources.key_ranges import WantedKeys, range_bits, write_ranges
+from rollgap.sources.key_ranges import WantedKeys, range_bits, read_ranges, write_ranges
 
 _VERSION_NAME = re.compile(r"(?P<folder>(?P<number>\d+)\.(?P<mode>[a-z]+)\.(?P<tag>[\w-]+))(?P<done>\.done)?")
 _UNTAGGED, _COMPACTED = "untagged", "compacted"
@@ -274,8 +274,7 @@ class Warehouse:
         copy = f"{_KEY_RANGES}/{name}/{digest}-{versions[0].number}-{versions[-1].number}-{bits}"
         if not self.exists(copy):
             self.publish(copy, partial(write_ranges, rows, keys, bits))
-        schema = f"{rows.schema.toDDL()}, key_hash bigint, key_range int"
-        return self.spark.read.schema(schema).parquet(self.latest(copy).path)
+        return read_ranges(self.spark, rows.schema, self.latest(copy).path)
 
     def _size(self, version: Version) -> int:
         if version.path not in self._sizes:

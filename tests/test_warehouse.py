@@ -107,6 +107,19 @@ def test_a_lookup_reads_no_more_of_a_table_ten_times_the_size(spark, tmp_path):
     assert 0 < read[1] < 2 * read[0] and read[1] < 5 << 20
 
 
+def test_more_keys_than_ranges_still_read_a_small_part(spark, warehouse, record_property):
+    warehouse.replace("t", keyed_rows(spark, 0, 800_000))
+    ((_, bits),), read = warehouse.lay_out("t", ["id"]), {}
+    for n_keys in (4, 160, 2000):
+        step = 800_000 // n_keys
+        with costs(spark) as cost:
+            found = rows_of(warehouse.read_among("t", ["id"], spark.range(0, 800_000, step)))
+        assert [key for key, _ in found] == list(range(0, 800_000, step))
+        read[n_keys] = cost.bytes_read
+    record_property("bytes_read", read)
+    assert 2**bits < 160 and read[160] < read[2000] / 5 and read[4] < read[2000] / 100
+
+
 def test_many_change_sets_are_looked_up_in_few_parts(spark, warehouse, monkeypatch):
     monkeypatch.setattr("rollgap.sources.warehouse._TIER", 2)
     for step in range(12):

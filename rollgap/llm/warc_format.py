@@ -1,4 +1,4 @@
-"""Single WARC records (ISO 28500), either plain or each in a gzip member of its own."""
+"""WARC records (ISO 28500), either plain or in gzip members of one or more records each."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,6 +58,20 @@ def _parse_head(data: bytes) -> tuple[dict[str, str], int, int] | None:
     return fields, end + len(_BREAK), end + len(_BREAK) + int(length)
 
 
+def _take_record(data: bytearray, head: tuple[dict[str, str], int, int]) -> Record | None:
+    """Remove the record with that head from the start of ``data``. It is None unless it ends where the head says."""
+    fields, start, end = head
+    if not data.startswith(_BREAK, end):
+        return None
+    record = Record(fields, bytes(data[start:end]))
+    del data[: end + len(_BREAK)]
+    return record
+
+
+def _may_become_head(data: bytes) -> bool:
+    return _BREAK not in data and (len(data) < _READ_BYTES or bool(_UNFINISHED_HEAD.fullmatch(data)))
+
+
 class Stretch:
     """The bytes ``start`` to ``end`` of an archive, which are read at once, and whatever records need beyond them."""
 
@@ -92,22 +106,42 @@ class Stretch:
         if self._compressed:
             return next((end for _, end in self._inflate(offset) if end), None)
         data = self._read(offset, _READ_BYTES)
-        while offset + len(data) < self._size and _BREAK not in data and _UNFINISHED_HEAD.fullmatch(data):
+        while offset + len(data) < self._size and _may_become_head(data):
             data = self._read(offset, 2 * len(data))
         if not (head := _parse_head(data)):
             return None
         end = offset + head[2]
         return end + len(_BREAK) if self._read(end, len(_BREAK)) == _BREAK else None
 
-    def record(self, offset: int) -> tuple[Record | None, int | None]:
-        """The record at ``offset`` and the offset after it. Each is None if it cannot be made out."""
-        if self._compressed:
-            pieces = list(self._inflate(offset))
-            data, end = b"".join(piece for piece, _ in pieces), pieces[-1][1] if pieces else None
-        else:
-            end = self.successor(offset)
-            data = self._read(offset, end - offset) if end else b""
-        head = _parse_head(data) if end else None
-        if not head or head[2] + len(_BREAK) != len(data):
-            return None, end
-        return Record(head[0], data[head[1] : head[2]]), end
+    def records(self) -> Iterator[tuple[int, Record | None]]:
+        """The offsets and records on the chain from the stretch's start. None is something that cannot be made out."""
+        offset, read = self._start, self._member_records if self._compressed else self._plain_record
+        while offset is not None and offset < self._end:
+            offset = yield from read(offset)
+
+    def _plain_record(self, offset: int) -> Generator[tuple[int, Record | None], None, int | None]:
+        end = self.successor(offset)
+        data = self._read(offset, end - offset) if end else b""
+        head = _parse_head(data)
+        yield offset, head and Record(head[0], data[head[1] : head[2]])
+        return end
+
+    def _member_records(self, offset: int) -> Generator[tuple[int, Record | None], None, int | None]:
+        """Yield a member's records as they are inflated, and return its end. The last one waits for the checksum."""
+        data, head, end, is_broken, is_empty = bytearray(), None, None, False, True
+        for piece, end in self._inflate(offset):
+            if not is_broken:
+                data += piece
+            while data and not is_broken:
+                if not (head := head or _parse_head(data)):
+                    is_broken = not _may_become_head(data)
+                    break
+                if end is None and len(data) <= head[2] + len(_BREAK):
+                    break
+                record, head = _take_record(data, head), None
+                is_broken, is_empty = record is None, False
+                if record:
+                    yield offset, record
+        if data or is_empty:
+            yield offset, None
+        return end

@@ -70,11 +70,9 @@ def _entries(starts: DataFrame, exits: DataFrame, most_stretches: int) -> DataFr
     return reached
 
 
-def _stretch_records(path: str, offset: int | None, end: int, payloads: bool) -> Iterator[dict]:
+def _stretch_records(path: str, start: int, end: int, payloads: bool) -> Iterator[dict]:
     with open_file(path) as file:
-        stretch = Stretch(file, offset, end)
-        while offset is not None and offset < end:
-            record, successor = stretch.record(offset)
+        for offset, record in Stretch(file, start, end).records():
             row = {"path": path, "offset": offset, "record_type": "unreadable"}
             if record:
                 fields, payload = record.fields, record.payload()
@@ -89,7 +87,6 @@ def _stretch_records(path: str, offset: int | None, end: int, payloads: bool) ->
                     "payload_digest": payload_digest(payload),
                 }
             yield row
-            offset = successor
 
 
 def _batched(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +109,10 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True, stretch_b
 
     What cannot be read gives a row of type ``unreadable``. If its end cannot be told either, nothing after it in that
     file is trusted. Empty files and folders give no rows. ``stretch_bytes`` does not change the result.
+
+    A gzip member may hold many records, as when a whole archive was compressed afterwards. They share its ``offset``,
+    and one task streams them, since a member can only be inflated from its start. If such a member is damaged, the
+    records before the place where that shows are returned unverified, with an ``unreadable`` row of the same offset.
     """
     files = materialize(list_files(spark, folder).where(r"name RLIKE '\\.warc(\\.gz)?$' AND size > 0").drop("name"))
     n_stretches = F.ceil(F.col("size") / stretch_bytes)

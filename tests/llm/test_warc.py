@@ -1,11 +1,13 @@
 import base64
 import gzip
+import tracemalloc
 from collections import Counter
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 
-from rollgap.llm.warc_format import encode_record
+from rollgap.llm.warc_format import Stretch, encode_record
 from rollgap.llm.warc_reader import read_warc, resolve_revisits
 from rollgap.llm.warc_writer import write_warc
 from rollgap.runtime import materialize
@@ -71,6 +73,40 @@ def test_damage_is_reported(spark, tmp_path):
     assert found == {("resource", b"a"): 1, ("resource", b"b"): 1, ("resource", b"d"): 1, ("unreadable", None): 4}
 
 
+def test_members_with_many_records_are_read_whole(spark, tmp_path):
+    blocks = [prose(n, 40 * (n % 50)).encode() for n in range(200)] + [record(b"quoted"), stored_member(b"quoted")]
+    plain = list(map(record, blocks))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(plain)))
+    members = (gzip.compress(b"".join(plain[at : at + 7]), compresslevel=0) for at in range(0, len(plain), 7))
+    (tmp_path / "sevens.warc.gz").write_bytes(b"".join(members))
+    found = bag(read_warc(spark, str(tmp_path), stretch_bytes=200_000), "record_type", "payload")
+    assert found == Counter(("resource", block) for block in 2 * blocks)
+
+
+def blocks_of(archive):
+    return (found and found.block for _, found in Stretch(pa.BufferReader(archive), 0, len(archive)).records())
+
+
+def test_damage_within_a_member_keeps_what_came_before():
+    # Members that are corrupted on purpose for the test.
+    two, after = record(b"a") + record(b"b"), stored_member(b"c")
+    assert list(blocks_of(gzip.compress(two + b"junk " * 9000) + after)) == [b"a", b"b", None, b"c"]
+    assert list(blocks_of(gzip.compress(two[:-3]) + after)) == [b"a", None, b"c"]
+    assert list(blocks_of(gzip.compress(b"") + after)) == [None, b"c"]
+    assert list(blocks_of(gzip.compress(two)[:-8])) == [b"a", None]
+
+
+def test_a_large_member_is_not_held_in_memory():
+    block = prose("large", 20_000).encode()
+    archive = gzip.compress(record(block) * 200, compresslevel=1)
+    tracemalloc.start()
+    n_whole = sum(found == block for found in blocks_of(archive))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_whole == 200
+    assert peak < len(archive) + 10 * len(block)
+
+
 def test_no_pages_and_a_folder_in_use(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), str(tmp_path / "new"))
     assert read_warc(spark, str(tmp_path / "new")).collect() == []

@@ -47,12 +47,13 @@ class LookupCache:
         self.warehouse.compact(self.name)
         return self._add(materialize(pending_keys(rows, self.among(rows), self.key)), provider, added_by)
 
-    def renew(self, provider: Provider, added_by: str | None = None) -> DataFrame:
-        """Ask about every key again, store the statuses that differ, and return all entries with ``changed``.
+    def renew(self, provider: Provider, added_by: str | None = None, part: int = 0, parts: int = 1) -> DataFrame:
+        """Ask about the keys of one ``part`` again, store the statuses that differ, and return them with ``changed``.
 
-        If ``added_by`` is given, the entries that changed are credited to it. A failed lookup changes nothing.
+        Keys are dealt into ``parts`` by a hash of their request, so spellings that share one are paid for once. If
+        ``added_by`` is given, the entries that changed are credited to it. A failed lookup changes nothing.
         """
-        entries = self.read()
+        entries = self.read().where(F.pmod(F.xxhash64(F.upper("street"), "zipcode"), F.lit(parts)) == part)
         renewed = renew_answers(entries.select(self.key, *self.fields, "added_by"), self.key, provider)
         credit = F.coalesce(F.when(F.col("changed"), added_by), "added_by")
         renewed, figures = materialize_measured(renewed.withColumn("added_by", credit), {"n": "count_if(changed)"})

@@ -255,7 +255,7 @@ class ServiceProvider:
                     break
                 self.service.back_off(n_failures)
                 self._send(waiting)
-            failed = self._list_failures().join(wanted, REQUEST, "left_semi").select(*REQUEST, "error")
+            failed = self._list_failures(wanted).join(wanted, REQUEST, "left_semi").select(*REQUEST, "error")
             return union_all([self._outcomes(_ANSWERS, wanted).where("found").drop("found"), failed])
 
     def _outcomes(self, table: str, requests: DataFrame | None = None) -> DataFrame:
@@ -291,7 +291,10 @@ class ServiceProvider:
                 own = lines.dropna("all", subset=lines.columns[len(REQUEST) :])
                 self.warehouse.append(table, own.hint("rebalance"), tag=name)
 
-    def _list_failures(self) -> DataFrame:
+    def _list_failures(self, wanted: DataFrame) -> DataFrame:
+        """Only the wanted requests and those listed before are looked at, however many errors were overcome earlier."""
+        listed = self.warehouse.read(FAILED_REQUESTS, StructType.fromDDL(_REQUEST_SCHEMA))
+        errors = self._outcomes(_ERRORS, union_all([wanted, listed]).select(*REQUEST))
         last = F.max_by("error", "failed_at").alias("error"), F.max("failed_at").alias("failed_at")
-        tally = self._outcomes(_ERRORS).groupBy(*REQUEST).agg(F.count("*").alias("n_failures"), *last)
+        tally = materialize(errors.groupBy(*REQUEST).agg(F.count("*").alias("n_failures"), *last))
         return self.warehouse.replace(FAILED_REQUESTS, self._unanswered(tally))

@@ -2,11 +2,13 @@ import threading
 import time
 import uuid
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from rollgap.operators.lookups import directory_provider, look_up
+from rollgap.plans.lookups import renew_validation_cache
 from rollgap.runtime import for_each_partition
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.schemas import ddl
@@ -21,7 +23,7 @@ from rollgap.sources.service import (
     Throttled,
 )
 from rollgap.sources.warehouse import Warehouse
-from tests.tables import answer, frame, rows_of
+from tests.tables import answer, frame, rows_of, write_inputs
 
 
 def keys(spark, *texts):
@@ -241,6 +243,46 @@ def test_a_failed_renewal_keeps_the_old_answer(spark, warehouse, tmp_path):
     assert rows_of(cache.read(), "street", "residential") == [("1 D", "Commercial"), ("2 D", "Residential")]
 
 
+def test_a_stopped_renewal_is_finished_without_paying_twice(spark, settings, tmp_path):
+    streets = [f"{number} H" for number in range(10, 50)]
+    data = write_inputs(tmp_path / "data", validation_cache=[(f"{street} 78701", "Commercial") for street in streets])
+    settings = replace(settings, service=billed_service(tmp_path, attempts=1, outage_after=3))
+    (tmp_path / "down").write_text("30 H")
+    with pytest.raises(Exception, match="the service is down"):
+        renew_validation_cache(spark, data, settings)
+    assert billed(tmp_path) == Counter(streets[:20])
+
+    (tmp_path / "down").write_text("")
+    assert renew_validation_cache(spark, data, settings).where("changed").count() == len(streets)
+    assert billed(tmp_path) == Counter(streets)
+    assert renew_validation_cache(spark, data, settings).where("changed").isEmpty()
+    assert billed(tmp_path) == Counter(2 * streets)
+
+
+def test_renewals_in_parts_give_every_key_one_turn(spark, settings, warehouse, tmp_path):
+    cached = [(f"{number} {street} 78701", "Commercial") for number in range(30) for street in "Jj"]
+    directory = [answer(number, f"{number} J") for number in range(30)]
+    data = write_inputs(tmp_path / "data", validation_cache=cached, postal_directory=directory)
+    *cycle, next_first = (
+        [row.oa_street_address for row in renew_validation_cache(spark, data, settings, renew_parts=3).collect()]
+        for _ in range(4)
+    )
+    assert sorted(key for part in cycle for key in part) == sorted(key for key, _ in cached)
+    assert all(set(Counter(map(str.upper, part)).values()) == {2} for part in cycle)
+    assert sorted(next_first) == sorted(cycle[0])
+    assert rows_of(warehouse.read("validation_cache"), "residential") == [("Residential",)] * len(cached)
+
+
+def test_a_batch_keeps_earlier_failures_listed_and_reads_errors_by_key(spark, warehouse, tmp_path, monkeypatch):
+    (tmp_path / "refused").write_text("1 K\n3 K")
+    provider, read, whole_reads = ServiceProvider(billed_service(tmp_path, attempts=1), warehouse), warehouse.read, []
+    look_up(keys(spark, "1 K 78701", "2 K 78701"), "oa_street_address", provider)
+    monkeypatch.setattr(warehouse, "read", lambda name, *schema: whole_reads.append(name) or read(name, *schema))
+    look_up(keys(spark, "3 K 78701", "4 K 78701"), "oa_street_address", provider)
+    assert whole_reads == [FAILED_REQUESTS]
+    assert rows_of(read(FAILED_REQUESTS), "street", "n_failures") == [("1 K", 1), ("3 K", 1)]
+
+
 def test_all_clients_together_keep_the_rate(spark, warehouse, tmp_path):
     service = billed_service(tmp_path, concurrency=4, batch_size=1, calls_per_second=20.0)
     wanted = keys(spark, *(f"{number} E 78701" for number in range(48)))

@@ -12,7 +12,6 @@ the model does not depend on how the input is split. Tasks descend on a shard ea
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from rollgap.llm.tasks import chunks, store_and_release, text_fields, whole_text
 from rollgap.llm.window_network import N_LEAVES, N_LIMBS, N_SYMBOLS, Network, Stretch, branch_shares, rough_exp
 from rollgap.llm.words import Words, as_lists, bounds_of, hash_strings, numbered
+from rollgap.runtime import broadcast_if_small
 
 LISTED_WORDS = 200_000
 SHARD_WORDS = 1_500_000
@@ -51,6 +51,7 @@ _SCORED_TOGETHER = 10_000
 _WEIGHT_SLICES = 32
 _MOST_SHARDS = 8192
 _CHUNK_BYTES = 4 << 20
+_BYTES_PER_GAIN = 64
 
 # Logarithms are summed across tasks as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-24
@@ -218,7 +219,9 @@ def train_masked_model(
     tree, rare_words = _word_tree(docs.select(whole_text()), listed_words)
     n_shards = min(int(tree.leaf_counts.sum(dtype=float) / steps / shard_words) + 1, _MOST_SHARDS)
     tree, network = docs.sparkSession.sparkContext.broadcast(tree), Network.untrained(radius, width)
-    texts = docs.select(whole_text(), F.xxhash64(*{"doc_id"} & {*docs.columns}, whole_text()).alias("lot"))
+    # Texts are hashed as they are stored, so that a step checks the encoding of its own part only.
+    lot = F.xxhash64(*{"doc_id"} & {*docs.columns}, F.expr("coalesce(string(text), '')"))
+    texts = docs.select(whole_text(), lot.alias("lot"))
     for step in range(epochs * steps):
         shard = F.expr(f"int(pmod(lot div {steps}, {n_shards}))")
         shards = texts.where(f"pmod(lot, {steps}) = {step % steps}").repartitionById(n_shards, shard)
@@ -244,28 +247,34 @@ def _listed_scores(tree: Broadcast[WordTree], network: Network) -> dict[str, Col
     return text_fields(score, "n_tokens long, log_likelihood double, unlisted array<long>", _CHUNK_BYTES)
 
 
-def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel, keep_text: bool = True) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood``, the sum over all words of ln P(word | neighbours), and ``perplexity``.
 
     A word that the model has not seen is scored as if seen once. A null or blank text has no tokens, a log-likelihood
     of 0 and a null perplexity. A very long text is scored whole by one task. Rows are independent, other columns pass
     through unless they have one of the new names, and an empty table stays empty.
+
+    The documents are read once, and stored with their scores; without ``keep_text``, the text is left out. Only the
+    unlisted words are then joined with their counts. None of those is a crowded key, or it would have been listed.
     """
-    digest = F.unhex(F.sha2(whole_text(), 256))
-    scored = docs.select(whole_text()).withColumns({"digest": digest, **_listed_scores(model.tree, model.network)})
-    distinct = scored.drop("text").dropDuplicates(["digest"])
-    texts = store_and_release(distinct.withColumn("number", F.monotonically_increasing_id()))
+    # The caller's columns travel under their positions, since their names may be anything, or even repeat.
+    names = {f"_{at}": name for at, name in enumerate(docs.columns)}
+    dropped = {"n_tokens", "log_likelihood", "perplexity", *([] if keep_text else ["text"])}
+    passed = [place for place, name in names.items() if name.lower() not in dropped]
+    scores = {**_listed_scores(model.tree, model.network), "number": F.monotonically_increasing_id()}
+    rows = store_and_release(docs.select("text", "*").toDF("text", *names).withColumns(scores).select(*passed, *scores))
     gains = (
-        texts.select("number", F.explode("unlisted").alias("hash"))
+        rows.select("number", F.explode("unlisted").alias("hash"))
         .join(model.rare_words, "hash")
         .groupBy("number")
         .agg((F.sum((F.log("n") / _LOG_UNIT).cast("long")) * _LOG_UNIT).alias("gain"))
     )
-
-    name = f"scores_{uuid.uuid4().hex}"
-    whole = F.expr("struct(digest, n_tokens, log_likelihood + coalesce(gain, 0) AS log_likelihood)")
-    found = docs.join(texts.join(gains, "number", "left").select(whole.alias(name)), digest == F.col(name).digest)
-    n_tokens, log_likelihood = F.col(name).n_tokens, F.col(name).log_likelihood
-    perplexity = F.exp(-F.try_divide(log_likelihood, n_tokens))
-    columns = {"n_tokens": n_tokens, "log_likelihood": log_likelihood, "perplexity": perplexity}
-    return found.withColumns(columns).drop(name)
+    if keep_text:
+        gains = broadcast_if_small(store_and_release(gains), rows.count() * _BYTES_PER_GAIN)
+
+    return rows.join(gains, "number", "left").select(
+        *(F.col(place).alias(names[place]) for place in passed),
+        "n_tokens",
+        (log_likelihood := F.expr("log_likelihood + coalesce(gain, 0)")).alias("log_likelihood"),
+        F.exp(-F.try_divide(log_likelihood, "n_tokens")).alias("perplexity"),
+    )

@@ -148,9 +148,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its pseudo-likelihood under a model that is trained on all documents."""
-    docs = table(spark, data_dir, "documents")
-    scored = with_pseudo_likelihood(docs, train_masked_model(docs))
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_pseudo_likelihood(docs, train_masked_model(docs), keep_text=False)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

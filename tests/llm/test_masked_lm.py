@@ -10,7 +10,7 @@ import pytest
 from rollgap.llm.masked_lm import train_masked_model, with_pseudo_likelihood
 from rollgap.llm.window_network import BRANCHES, N_LEAVES, Network, Stretch, branch_shares
 from rollgap.llm.words import Words
-from tests.llm.corpus import frame, odd_documents, words_of
+from tests.llm.corpus import bag, frame, odd_documents, words_of
 
 VOCABULARY = [f"word{number}" for number in range(50)]
 
@@ -82,6 +82,14 @@ def test_scores_sum_over_all_words_of_odd_rows(spark, model):
             assert row.log_likelihood == pytest.approx(sum(log_probabilities(model, words_of(row.text))), rel=1e-4)
 
 
+def test_scores_are_the_same_without_the_text(spark, model, either_join):
+    docs = frame(spark, [(1, " ".join(walk(1)))] * 2 + [(None, "word7 unseen"), (2, None)]).select("doc_id", "text")
+    whole, lean = (with_pseudo_likelihood(docs, model, keep_text) for keep_text in (True, False))
+    assert lean.columns == ["doc_id", "n_tokens", "log_likelihood", "perplexity"]
+    assert bag(lean) == bag(whole, *lean.columns)
+    assert bag(with_pseudo_likelihood(docs.select("text"), model, keep_text=False)) == bag(lean.drop("doc_id"))
+
+
 def test_words_beyond_the_list_keep_their_own_counts(spark):
     counts = Counter({f"{n}-times": n for n in range(1, 61)})
     words = random.Random(0).sample(list(counts.elements()), counts.total())

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from rollgap.llm.tasks import chunks, store_and_release, text_fields, whole_text
 from rollgap.llm.window_network import N_LEAVES, N_LIMBS, N_SYMBOLS, Network, Stretch, branch_shares, rough_exp
-from rollgap.llm.words import Words, as_lists, bounds_of, hash_strings, numbered
+from rollgap.llm.word_hashes import hash_words, numbered_by_hash
+from rollgap.llm.words import Words, as_lists, hash_strings, numbered
 from rollgap.runtime import broadcast_if_small
 
 LISTED_WORDS = 200_000
@@ -68,7 +69,7 @@ def _hashed_leaves(hashes, endings):
 
 
 def _hashes(spellings: pa.Array) -> np.ndarray:
-    return (hash_strings(spellings) >> 1).view(np.int64)
+    return (hash_words(spellings) >> 1).view(np.int64)
 
 
 class Tokens(NamedTuple):
@@ -87,7 +88,8 @@ class Tokens(NamedTuple):
         at = np.arange(len(owners)) + (owners + 1) * radius
         n_places = at.max(initial=0) + 1 + radius
         symbols, leaves = np.full((len(self.symbols), n_places), _EDGE), np.full(n_places, -1)
-        symbols[:, at], leaves[at] = self.symbols, self.leaves
+        for spaced, dense in zip([*symbols, leaves], [*self.symbols, self.leaves]):
+            spaced[at] = dense
         for start in range(0, n_places - 2 * radius, size):
             some = slice(start, start + size + 2 * radius)
             yield Stretch(symbols[:, some], np.maximum(leaves[some], 0), leaves[some] >= 0)
@@ -117,9 +119,9 @@ class WordTree:
         leaves, counts = _hashed_leaves(hashes, endings), np.ones(len(hashes))
         leaves[listed], counts[listed] = self.leaves[ranks[listed]], self.counts[ranks[listed]]
         log_shares = np.log(counts / np.maximum(self.leaf_counts[leaves], 1))
-        codes = words.codes.astype(np.intp)
-        is_unlisted = ~listed[codes]
-        unlisted = as_lists(hashes[codes[is_unlisted]], bounds_of(is_unlisted)[words.bounds])
+        codes = words.codes.astype(np.intp, copy=False)
+        strangers = np.flatnonzero(~listed[codes])
+        unlisted = as_lists(hashes[codes[strangers]], strangers.searchsorted(words.bounds))
         return Tokens(symbols.take(codes, axis=1), leaves[codes], log_shares[codes], unlisted)
 
 
@@ -138,7 +140,7 @@ class MaskedModel:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        words = Words.of(chunk["text"])
+        words = Words.of(chunk["text"], numbered_by_hash)
         spellings = pc.utf8_lower(words.vocabulary)
         counts = np.bincount(words.codes, minlength=len(spellings))
         counted = pa.record_batch({"hash": _hashes(spellings), "ending": _affixes(spellings, -2), "n": counts})
@@ -177,7 +179,7 @@ def _train_on(shards: DataFrame, tree: Broadcast[WordTree], initial: Network, ba
         weights, scratch = initial.weights.copy(), np.empty_like(initial.weights)
         network, energy, n_seen = replace(initial, weights=weights), np.ones_like(weights), 0
         for chunk in chunks(batches, _CHUNK_BYTES):
-            words = Words.of(chunk["text"])
+            words = Words.of(chunk["text"], numbered_by_hash)
             for stretch in tree.value.look_up(words).stretches(words.owners(), network.radius, batch_words):
                 slopes = network.slopes(stretch, tree.value.shares, rough_exp)
                 energy += np.square(slopes, out=scratch)
@@ -234,7 +236,7 @@ def _listed_scores(tree: Broadcast[WordTree], network: Network) -> dict[str, Col
 
     def score(batches: Iterator[pa.Array]) -> Iterator[dict]:
         for texts in batches:
-            words = Words.of(texts)
+            words = Words.of(texts, numbered_by_hash)
             tokens, owners, done = tree.value.look_up(words), words.owners(), 0
             for stretch in tokens.stretches(owners, network.radius, _SCORED_TOGETHER):
                 is_word = stretch.is_word[network.radius : -network.radius]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,15 +81,15 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, number: Callable = numbered) -> Words:
         """Split at spaces and at the characters 9 to 13. A null text has no words."""
-        return cls.of_lists(pc.ascii_split_whitespace(texts.fill_null("")))
+        return cls.of_lists(pc.ascii_split_whitespace(texts.fill_null("")), number)
 
     @classmethod
-    def of_lists(cls, lists: pa.ListArray) -> Words:
+    def of_lists(cls, lists: pa.ListArray, number: Callable = numbered) -> Words:
         """Take the strings of each list, except empty ones, as its words."""
         bounds = bounds_of(pc.list_value_length(lists).to_numpy())
-        return cls(*numbered(lists.flatten()), bounds)._without_empty()
+        return cls(*number(lists.flatten()), bounds)._without_empty()
 
     def _without_empty(self) -> Words:
         filled = pc.binary_length(self.vocabulary).to_numpy() > 0

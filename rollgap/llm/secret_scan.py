@@ -103,7 +103,7 @@ def _suspects(text: str) -> Iterator[tuple[int, int]]:
 class Scanner:
     """Finds the secrets of texts within one task."""
 
-    def __init__(self, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY):
+    def __init__(self, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY, with_names: bool = False):
         # The most common parts come last, where references to them are cheapest.
         parts = [*reversed(identifiers), *IDENTIFIER_PARTS]
         content = "".join(f"_{part.upper()}_{part}_{part.capitalize()}-{part}-" for part in parts).encode()
@@ -111,7 +111,7 @@ class Scanner:
         settings = zstandard.ZstdCompressionParameters.from_level(9, source_size=4096, dict_size=len(content))
         dictionary.precompute_compress(compression_params=settings)
         self._compress = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress
-        self._min_novelty = min_novelty
+        self._min_novelty, self._with_names = min_novelty, with_names
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that ``text[start:end]`` adds to its surroundings.
@@ -141,8 +141,8 @@ class Scanner:
         for kind, (pattern, least) in FORMS.items():
             form = re.compile(pattern, re.ASCII)
             for number, text in _having(texts, pattern):
-                spans = (Span(kind, *match.span(form.groups)) for match in form.finditer(text))
-                found[number] += [span for span in spans if span.end - span.start >= least]
+                matches = (match for match in form.finditer(text) if len(match[form.groups]) >= least)
+                found[number] += [Span(kind, *match.span(0 if self._with_names else form.groups)) for match in matches]
         for number, text in _having(texts, f"{_SENSITIVE}|{_URL_PASSWORD}"):
             found[number] += list(self._novel(text, found[number]))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
@@ -167,18 +167,22 @@ def common_identifiers(docs: DataFrame, n_words: int = DICTIONARY_WORDS) -> list
     return [row.part for row in totals.orderBy(F.desc("n"), "part").limit(n_words).collect()]
 
 
-def with_secrets(docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY, with_names: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each secret in ``text``, in code points.
 
     They are ordered by start and then as in ``KINDS``. Spans of different kinds may overlap, but a ``novel`` one is
     reported only if the others leave part of it open. ``identifiers``, as from ``common_identifiers``, extend the
     built-in dictionary. A null or empty text has no secrets, and a very long one is scanned whole by one task. Rows are
     independent, other columns pass through unless they have the new name, and an empty table stays empty.
+
+    An ``assign`` span is the assigned value or, ``with_names``, the whole assignment from its sensitive word on.
     """
     spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[dict]:
-        scanner = Scanner(identifiers, min_novelty)
+        scanner = Scanner(identifiers, min_novelty, with_names)
         for texts in batches:
             yield {"secrets": pa.array(scanner.scan(texts), spans)}
 

@@ -101,10 +101,10 @@ def base_counts(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def known_secrets(text):
-    """The kind, start and end of the secrets that have a fixed form."""
+def known_secrets(text, group=2):
+    """The kind, start and end of the secrets that have a fixed form. Of an assignment, those of that ``group``."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assignment, text or "") if len(found[2]) >= 6]
+    spans = [("assign", *found.span(group)) for found in re.finditer(assignment, text or "") if len(found[2]) >= 6]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text or "") if len(found[0]) >= 20]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text or "") if len(found[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

@@ -54,7 +54,7 @@ def test_repeated_passages(spark, folder):
 def test_secret_spans(spark, folder):
     texts = dict(rows_of(folder))
     for doc_id, *counts, base, listed in queries.secret_spans(spark, folder).collect():
-        spans = known_secrets(texts.pop(doc_id))
+        spans = known_secrets(texts.pop(doc_id), group=0)
         names = [":".join(map(str, span)) for span in spans]
         assert counts == [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert base == digest(",".join(names)) and set(names) <= set(listed.split(","))

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rollgap.llm.queries import secret_spans
 from rollgap.llm.secret_scan import Scanner, common_identifiers, redact_secrets, with_secrets
-from tests.llm.corpus import bag, frame, known_secrets, odd_documents, prose
+from tests.llm.corpus import bag, digest, frame, known_secrets, odd_documents, prose
 
 SCANNER = Scanner()
 CODE = 'import os\n\ndef connect(region):\n    client = Client(region, retries=3)\n    client.signing_key = "{}"\n'
@@ -103,5 +104,12 @@ def test_spans_and_masks_on_odd_rows(spark):
     assert bag(redact_secrets(docs), "doc_id", "text") == Counter(masked)
 
 
+def test_the_report_lists_whole_assignments_whose_value_is_long_enough(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"0a" * 12}" password=short AKIA{"B" * 16}'), (2, None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = bag(secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    assert found == Counter([(1, 1, 1, 1, digest("assign:2:35,hex:11:35,access:52:72")), (2, 0, 0, 0, digest(""))])
+
+
 def test_empty_table(spark):
     assert common_identifiers(frame(spark, [])) == with_secrets(frame(spark, [])).collect() == []

@@ -110,3 +110,9 @@ def write_inputs(folder: Path, **tables) -> str:
 
 def read_report(settings: Settings, name: str) -> dict:
     return json.loads(max(Path(settings.out_dir).glob(f"reports/{name}/*/part.json")).read_text())
+
+
+def codecs_of(df: DataFrame) -> set[str]:
+    """How the local Parquet files that ``df`` reads are compressed."""
+    footers = (pq.read_metadata(name) for name in df.inputFiles())
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}

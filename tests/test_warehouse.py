@@ -9,7 +9,7 @@ from rollgap.operators.geometry import with_points
 from rollgap.runtime import shared_dir
 from rollgap.sources.geo_tables import GeoTable
 from rollgap.sources.warehouse import Warehouse
-from tests.tables import costs, frame, plan_of, points_frame, rectangle, rows_of
+from tests.tables import codecs_of, costs, frame, plan_of, points_frame, rectangle, rows_of
 
 
 @pytest.fixture
@@ -189,3 +189,9 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_and_their_changes_are_compressed_well(spark, warehouse):
+    warehouse.replace("numbers", spark.range(100))
+    warehouse.append("numbers", spark.range(100, 110))
+    assert codecs_of(warehouse.read("numbers")) == {"ZSTD"} and warehouse.read("numbers").count() == 110

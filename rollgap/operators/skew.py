@@ -20,8 +20,12 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     partitioning. Neither holds when rows are joined to an aggregate of their own key. A hash as a further join key
     gives this join shuffles of its own, and a cheap first column to sort by. The keys' types must agree.
     """
-    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, other))
-    return left.join(right, ["_hash", *keys], how).drop("_hash")
+    further, order = F.xxhash64(*keys), ["_hash", *keys]
+    if dict(rows.dtypes).get(keys[0]) == "bigint":
+        # A number sorts as cheaply as its hash, which would be half of a narrow row. This flag compresses to nothing.
+        further, order = further == 0, [*keys, "_hash"]
+    left, right = (side.withColumn("_hash", further) for side in (rows, other))
+    return left.join(right, order, how).drop("_hash")
 
 
 def split_crowded(

@@ -1,6 +1,7 @@
 import pytest
 
 from rollgap.operators.skew import skew_join, split_crowded, thin_repeats
+from tests.shuffles import shuffles_with, without_broadcasts
 from tests.tables import frame, rows_of
 
 
@@ -36,3 +37,10 @@ def test_crowded_keys_are_split_off_however_many_there_are(spark, listed_keys):
 def test_thinning_keeps_one_of_each_row(spark):
     rows = frame(spark, "a string, b int", [("x", 1), (None, 1), ("x", 1), (None, 1), ("x", None)]).coalesce(1)
     assert rows_of(thin_repeats(rows)) == [(None, 1), ("x", None), ("x", 1)]
+
+
+@without_broadcasts
+def test_rows_of_numbers_take_no_more_room_than_in_a_plain_join(spark, either_join):
+    rows, other = spark.range(20_000).selectExpr("id", "id * 7 AS value"), spark.range(0, 20_000, 2)
+    (ours,), (plain,) = (shuffles_with(df, "value") for df in (skew_join(rows, other, ["id"]), rows.join(other, "id")))
+    assert ours.n_rows == plain.n_rows and ours.n_bytes < 1.25 * plain.n_bytes

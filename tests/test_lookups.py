@@ -23,6 +23,7 @@ from rollgap.sources.service import (
     Throttled,
 )
 from rollgap.sources.warehouse import Warehouse
+from tests.shuffles import shuffles_with, without_broadcasts
 from tests.tables import answer, frame, rows_of, write_inputs
 
 
@@ -290,3 +291,13 @@ def test_all_clients_together_keep_the_rate(spark, warehouse, tmp_path):
     starts = sorted(float(call.name.partition("-")[0]) for call in tmp_path.glob("*.call"))
     # A call may start late, so each of the four clients may bring one more into a second.
     assert len(starts) == 48 and all(later - start > 1 for start, later in zip(starts, starts[25:]))
+
+
+@without_broadcasts
+def test_entries_that_nobody_asks_for_are_not_shuffled(spark, either_join):
+    directory = frame(spark, ddl("postal_directory"), [answer(n, f"{n} OAK ST") for n in range(2000)])
+    known = [(f"{n} OAK ST", "78701") for n in range(10, 30)]
+    requests = frame(spark, "street string, zipcode string", [*known, *known, ("1 ELM ST", "78701"), (None, None)])
+    answers = directory_provider(directory)(requests)
+    assert max(shuffle.n_rows for shuffle in shuffles_with(answers, "entry_id")) < 40
+    assert rows_of(answers, "street", "zipcode") == known

@@ -84,8 +84,10 @@ def _longest_by_sorting(addresses: DataFrame) -> DataFrame:
     """Spelled backwards, a street that ends another is the start of the next different one in order."""
     house = ", ".join(ADDRESS_BLOCK)
     in_order = f"OVER (PARTITION BY _hash, {house} ORDER BY _backwards)"
+    # Shuffling first keeps the columns that only serve the sort out of the shuffle.
     return (
-        addresses.selectExpr("*", f"xxhash64({house}) AS _hash", "reverse(oa_street) AS _backwards")
+        addresses.repartition(*ADDRESS_BLOCK)
+        .selectExpr("*", f"xxhash64({house}) AS _hash", "reverse(oa_street) AS _backwards")
         .selectExpr("*", f"lead(_backwards, 1, '') {in_order} AS _next")
         .selectExpr("*", f"max(_next) {in_order} AS _next_different")
         .where("_next_different = _backwards OR NOT startswith(_next_different, _backwards)")

@@ -7,6 +7,7 @@ from rollgap.operators import addresses
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.geometry import set_srid
 from rollgap.sources.schemas import ddl
+from tests.shuffles import shuffles_with
 from tests.tables import BOUNDARIES, address, frame, rows_of
 
 
@@ -73,3 +74,11 @@ def test_shorter_streets_equal_a_comparison_of_all_pairs(spark):
     survivors = [row for row in rows if row[0] not in {dropped[0] for dropped in expected}]
     for sorted_rows in (100, 1000):
         assert rows_of(addresses.drop_shorter_streets(table, sorted_rows)) == survivors
+
+
+def test_streets_are_shuffled_without_their_sort_keys(spark):
+    streets = [("78701", "1", "MAIN ST"), ("78701", "1", "N MAIN ST")]
+    rows = frame(spark, "oa_postcode string, oa_number string, oa_street string", streets)
+    kept = addresses.drop_shorter_streets(rows)
+    assert [shuffle.columns for shuffle in shuffles_with(kept)] == [set(rows.columns)]
+    assert rows_of(kept) == streets[1:]

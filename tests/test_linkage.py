@@ -2,6 +2,7 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollgap.functions import similarity
@@ -174,3 +175,10 @@ def test_no_threshold_loses_a_pair(spark, threshold):
     )
     found = rows_of(cross_zip_matches(voter_addresses(spark, *asked), addresses(spark, *keys), threshold))
     assert found == sorted(pairs_across_zips(asked, keys, threshold)) and found
+
+
+def test_plainly_different_keys_of_a_small_block_are_never_scored(monkeypatch):
+    scored, texts = set(), ["12 MAIN ST 78701", "12 BLUEWOOD CV 79936"]
+    monkeypatch.setattr(fuzzy, "ratios", lambda a, b: scored.update(a, b) or similarity.ratios(a, b))
+    (found,) = fuzzy._score_bundles(pa.array([texts]), pa.array([["12 MAIN ST 78702"]]), 0.867, None).to_pylist()
+    assert [pair["text"] for pair in found] == texts[:1] and texts[1] not in scored

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollgap.functions.similarity import ratio, ratio_ceilings, ratios, similarity
+from rollgap.functions.similarity import character_tallies, may_reach, ratio, ratio_ceilings, ratios, similarity
 from tests import brute_force
 from tests.tables import frame, rows_of
 
@@ -57,3 +57,11 @@ def test_null_counts_as_empty(spark):
         (None, "x", 0),
         ("ab", "b", 2 / 3),
     ]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("AB0p é😀\0", max_size=70), min_size=1, max_size=4))
+def test_tallies_rule_out_no_score_that_is_reached(texts):
+    tallies = character_tallies(texts)
+    for a, b in product(range(len(texts)), repeat=2):
+        assert may_reach(tallies[[a]], tallies[[b]], ratio(texts[a], texts[b])).all()

@@ -20,6 +20,9 @@ from rollgap.runtime import BROADCAST_BYTES, checkpoint_measured, task_count
 _EDGE_BYTES = 56
 _PIECE_BYTES = 120
 
+# Whole rows visit up to this many grids for less than it costs to send their places ahead and join the result back.
+_VISITED_GRIDS = 2
+
 # Cells are 4^level wide, so that division is exact and a layer needs few grids.
 _LEVEL = """
     int(round(log(4, greatest(
@@ -125,7 +128,8 @@ class AreaIndex:
     """A polygon layer (``geom``, ``srid`` and a unique id), cut into cells once for any number of lookups.
 
     As many grids are broadcast as their measured sizes allow. If that is all of them a lookup shuffles nothing, and
-    else it shuffles the points' rows once. More ``cells_per_vertex`` make the index larger and each lookup cheaper.
+    else it shuffles the points' rows once or twice. More ``cells_per_vertex`` make the index larger and each lookup
+    cheaper.
     """
 
     def __init__(
@@ -154,7 +158,11 @@ class AreaIndex:
             return F.expr(_HOLDERS.format(pieces=pieces, x=x, y=y, include_border=include_border))
 
         found = points.withColumn(output, F.array())
-        if self._shuffled_levels or not self._broadcast_levels:
+        if 0 < len(self._shuffled_levels) <= _VISITED_GRIDS:
+            for level in self._shuffled_levels:
+                visited = self._with_pieces(found, x, y, level)
+                found = visited.withColumn(output, F.array_union(output, holders("_pieces"))).drop("_pieces")
+        elif self._shuffled_levels or not self._broadcast_levels:
             found = self._shuffled_lookup(points, x, y, holders("pieces"), output)
         names = [f"_pieces{number}" for number in range(len(self._broadcast_levels))]
         for name, level in zip(names, self._broadcast_levels):
@@ -172,6 +180,13 @@ class AreaIndex:
         """The points that some feature holds, each once."""
         return self._explode(points, x, y, include_border, "slice(areas, 1, 1)").drop(self.id_col)
 
+    def _with_pieces(self, points: DataFrame, x: str, y: str, level: int) -> DataFrame:
+        """Add the ``_pieces`` of each point's cell in a grid that is too large to broadcast."""
+        cells = self._cells.where(f"level = {level}").selectExpr("cx AS _cx", "cy AS _cy", "pieces AS _pieces")
+        cx, cy = (f"if({_is_finite(x, y)}, floor({axis} / {4.0**level!r}D), NULL)" for axis in (x, y))
+        placed = points.selectExpr("*", f"{cx} AS _cx", f"{cy} AS _cy")
+        return skew_join(placed, cells.hint("merge"), ["_cx", "_cy"], "left").drop("_cx", "_cy")
+
     def _shuffled_lookup(self, points: DataFrame, x: str, y: str, holders: Column, output: str) -> DataFrame:
         """Only the distinct places visit the grids that are too large to broadcast, and all of those in one join."""
         levels = F.lit(self._shuffled_levels).cast("array<int>")

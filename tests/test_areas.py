@@ -7,6 +7,7 @@ from rollgap.functions.geometry import SHAPE_TYPE
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.overlap import common_areas
 from tests.brute_force import locate
+from tests.shuffles import shuffles_with, without_broadcasts
 from tests.tables import frame, points_frame, rectangle, ring, rows_of
 
 
@@ -105,3 +106,14 @@ def test_triangles_that_tile_the_plane_share_out_each_area(spark, either_join):
         x, y = np.array(outline).T
         area = abs(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
         assert sum(common for (owner, _), common in cut.items() if owner == name) == pytest.approx(area)
+
+
+@without_broadcasts
+@pytest.mark.parametrize("sides", [[40], [40, 400], [40, 400, 4000]])
+def test_points_visit_a_few_large_grids_directly(spark, either_join, sides):
+    index = AreaIndex(layer(spark, {str(side): [[rectangle(0, 0, side, side)]] for side in sides}), "name", 3081, 0)
+    places = [(1.0, 1.0), (1.0, 1.0), (50.0, 1.0), (-1.0, 1.0), (None, 1.0), (math.nan, 1.0), (math.inf, 1.0)]
+    points = frame(spark, "id int, x double, y double", [(n, *place) for n, place in enumerate(places)])
+    joined = index.join(points, "x", "y", include_border=False)
+    assert len(sides) > 2 or len(shuffles_with(joined, "x", "y")) == len(sides)
+    assert rows_of(joined, "id", "name") == [(n, str(side)) for n in range(3) for side in sides if places[n][0] < side]

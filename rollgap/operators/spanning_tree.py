@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rollgap.operators.components import connected_components, find_root, in_ranges, one_way, partition_columns, relabel
 from rollgap.operators.nearest import distinct_sites, norm, with_site_cores
 from rollgap.operators.ordering import first_per_key
-from rollgap.operators.tile_search import TILE_SITES, search
+from rollgap.operators.tile_search import TILE_SITES, gathered, search
 from rollgap.runtime import TASK_ROWS, materialize, materialize_counted, union_all
 
 # ``a`` < ``b`` name an edge for good; ``src`` and ``dst`` are the contracted nodes that it currently joins.
@@ -87,6 +87,13 @@ def _sift_partition(batches: Iterator[pa.RecordBatch], is_whole_graph: bool) ->
     yield pa.record_batch({**{name: values[kept] for name, values in edges.items()}, "certain": certain})
 
 
+def _without_cycles(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.RecordBatch]:
+    """The lightest forest of each run of edges. The heaviest edge of a cycle there is in no minimum spanning tree."""
+    for run in gathered(batches, task_rows):
+        for forest in _sift_partition(iter(run.to_batches()), True):
+            yield forest.drop_columns("certain").sort_by("src")
+
+
 def _lightest_of_each_node(edges: DataFrame) -> DataFrame:
     """A step of Borůvka's algorithm: every node's lightest edge is ``certain``, which at least halves the nodes."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "weight", "a", "b")
@@ -121,7 +128,9 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
 def site_tree(cored_sites: DataFrame, tile_sites: int = TILE_SITES, task_rows: int = TASK_ROWS) -> DataFrame:
     """The tree (``a``, ``b``, ``weight``) over the ids of distinct sites that have a ``core`` distance."""
     candidates = search(cored_sites.selectExpr("*", "true AS asks"), _CONES, _EDGES, tile_sites=tile_sites)
-    return minimum_spanning_forest(candidates, task_rows)
+    # The edges come tile by tile, so most of their cycles can be broken before anything is shuffled.
+    sparse = candidates.mapInArrow(lambda part: _without_cycles(part, task_rows), _EDGES)
+    return minimum_spanning_forest(sparse, task_rows)
 
 
 def reachability_tree(

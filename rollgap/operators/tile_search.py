@@ -68,7 +68,7 @@ def _compact_runs(z: np.ndarray, size: int) -> Iterator[slice]:
         pending += (middle, stop), (start, middle)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+def gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Join batches until they have ``n_rows`` rows."""
     held = []
     for batch in batches:
@@ -83,7 +83,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut a partition that is sorted by ``z`` into tiles. A tile is named after its first slot."""
     slot = TaskContext.get().partitionId() << 36
-    for table in _gathered(batches, size * _TILES_PER_CUT):
+    for table in gathered(batches, size * _TILES_PER_CUT):
         sites = np.zeros(len(table), _SITE)
         for name in _GIVEN_COLUMNS:
             sites[name] = table[name].to_numpy()
@@ -187,8 +187,8 @@ def _deliveries(parcels: DataFrame, tiles: DataFrame) -> DataFrame:
     is_small = F.length("probes") < TILE_SITES * _SITE.itemsize
     share = F.when(is_small, F.floor(F.spark_partition_id() / _TASKS_PER_DELIVERY)).otherwise(F.xxhash64("probes"))
     shares = parcels.withColumn("share", share).groupBy("tile", "share")
-    gathered = shares.agg(F.collect_list("probes").alias("probes")).select("tile", "probes")
-    return gathered.join(tiles.select("tile", "sites").hint("merge"), "tile")
+    bundled = shares.agg(F.collect_list("probes").alias("probes")).select("tile", "probes")
+    return bundled.join(tiles.select("tile", "sites").hint("merge"), "tile")
 
 
 def _directory(tiles: DataFrame) -> Broadcast:

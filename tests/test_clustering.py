@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rollgap.operators import cluster_stats
+from rollgap.operators import cluster_stats, spanning_tree
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.hulls import convex_hulls
 from rollgap.operators.spanning_tree import minimum_spanning_forest, reachability_tree
@@ -122,3 +122,9 @@ def test_turfs_are_converged(spark, block_turfs):
     assert sorted(homes.id) == list(range(len(places)))
     for _, group in homes.groupby("grp"):
         brute_force.assert_converged_turfs(group, 20)
+
+
+def test_most_cycles_are_broken_before_the_edges_are_shuffled(spark, monkeypatch):
+    sites = points_frame(spark, np.random.default_rng(0).random((500, 2))).selectExpr("*", "1L AS weight", "0D AS core")
+    monkeypatch.setattr(spanning_tree, "minimum_spanning_forest", lambda edges, task_rows: edges)
+    assert 499 <= spanning_tree.site_tree(sites).count() < 1000

@@ -126,7 +126,8 @@ def flag_near(
     points: DataFrame, id_col: str, others: DataFrame, radius: float, output: str, cell_sites: int = CELL_SITES
 ) -> DataFrame:
     """Add a column that is 1 if one of the other points lies within the radius, inclusive, and else 0."""
-    grid = _grid_of_four(radius)
+    # In cells this wide a circle touches one and a half on average. Crowded ones are split as in any grid.
+    grid = _Grid(radius, _SPLIT * _grid_of_four(radius).side)
     near = _hits(grid.probes(points.select(id_col, "x", "y")), _sites(others), grid, cell_sites, one_per=[id_col])
     flags = near.select(id_col).distinct().withColumn(output, F.lit(1))
     return points.join(flags, id_col, "left").fillna(0, [output]).select(*points.columns, output)

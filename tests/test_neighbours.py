@@ -7,6 +7,7 @@ from rollgap.operators import nearest, radius
 from rollgap.operators.components import connected_components
 from tests import brute_force
 from tests.brute_force import distances, lowest_in_component, scattered
+from tests.shuffles import shuffles_with, without_broadcasts
 from tests.tables import frame, points_frame, rows_of
 
 LATTICE = np.array([(6.0 * x - 40, 8.0 * y - 40) for x in range(12) for y in range(12) if (x * y) % 5 != 1])
@@ -74,3 +75,11 @@ def test_core_distances_equal_all_pairs(spark, tile_sites):
 def test_too_few_points_have_no_core_distance(spark):
     found = nearest.core_distances(points_frame(spark, POINTS[:9]), "id", "x", "y", 10)
     assert rows_of(found, "core_distance") == [(None,)] * 9
+
+
+@without_broadcasts
+def test_a_point_is_sent_to_fewer_than_two_cells_on_average(spark, either_join):
+    xy = np.random.default_rng(0).uniform(0, 5000, (1000, 2))
+    flagged = radius.flag_near(points_frame(spark, xy), "id", points_frame(spark, xy + 7), 10, "near")
+    (probes,) = shuffles_with(flagged, "id", "cx")
+    assert probes.n_rows < 2 * len(xy) and rows_of(flagged, "near") == [(1,)] * len(xy)

@@ -20,9 +20,10 @@ END AS status_fault"""
 def mask_near_voters(addresses: DataFrame, voter_points: DataFrame, metres: float) -> DataFrame:
     """Put the addresses on the state grid and add ``join_mask``: 1 if a voter's point is within the distance.
 
-    Such an address is most likely that voter's home under another spelling.
+    Such an address is most likely that voter's home under another spelling. Rows of one key must have one point.
     """
-    masked = flag_near(with_metres(addresses), "row_id", voter_points, metres, "join_mask")
+    # The flags join by the key, which leaves the rows where ``with_delivery_status`` needs them.
+    masked = flag_near(with_metres(addresses), "oa_street_address", voter_points, metres, "join_mask")
     return with_points(masked, "x", "y", STATE_GRID)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollgap.functions.keys import DEFAULT_RULES, RuleSet, address_key
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.geometry import with_points
+from rollgap.operators.membership import is_identified_by, join_ids
 from rollgap.operators.ordering import first_per_key
 from rollgap.operators.skew import skew_join, split_crowded
 
@@ -55,7 +56,13 @@ def clean_addresses(addresses: DataFrame, zips: AreaIndex, rules: RuleSet = DEFA
 
 
 def dedupe_addresses(addresses: DataFrame) -> DataFrame:
-    """The first-loaded row of each key. The unit is no part of the key, so a building becomes one row."""
+    """The first-loaded row of each key. The unit is no part of the key, so a building becomes one row.
+
+    The rows are read more than once, so that only keys and ids need be shuffled.
+    """
+    if is_identified_by(addresses, "row_id"):
+        firsts = addresses.groupBy("oa_street_address").agg(F.min("row_id").alias("row_id"))
+        return join_ids(addresses, firsts, "row_id")
     return first_per_key(addresses, ["oa_street_address"], ["row_id"])
 
 
@@ -95,12 +102,7 @@ def _longest_by_sorting(addresses: DataFrame) -> DataFrame:
     )
 
 
-def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = SORTED_ROWS) -> DataFrame:
-    """Drop a row whose street is the ending of another's at the same number and postcode.
-
-    Sources often list ``N MAIN ST`` a second time as ``MAIN ST``. The ending is literal and may start inside a word.
-    Up to ``sorted_rows`` streets of one number and postcode are sorted in one task; more are joined on their endings.
-    """
+def _longest(addresses: DataFrame, sorted_rows: int) -> DataFrame:
     few, many = split_crowded(addresses, ADDRESS_BLOCK, sorted_rows)
     if many is None:
         return _longest_by_sorting(few)
@@ -109,6 +111,17 @@ def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = SORTED_ROWS) -
     return _longest_by_sorting(few).unionByName(longest).select(*addresses.columns)
 
 
+def drop_shorter_streets(addresses: DataFrame, sorted_rows: int = SORTED_ROWS) -> DataFrame:
+    """Drop a row whose street is the ending of another's at the same number and postcode.
+
+    Sources often list ``N MAIN ST`` a second time as ``MAIN ST``. The ending is literal and may start inside a word.
+    Up to ``sorted_rows`` streets of one number and postcode are sorted in one task; more are joined on their endings.
+    If the rows have ids, their other columns stay out of those shuffles.
+    """
+    longest = _longest(addresses, sorted_rows)
+    return join_ids(addresses, longest, "row_id") if is_identified_by(addresses, "row_id") else longest
+
+
 def shorter_streets(addresses: DataFrame) -> DataFrame:
     """The rows that ``drop_shorter_streets`` drops, with the ``kept_row_id`` and ``kept_street`` that replace them.
 

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.functions.keys import DEFAULT_RULES, RuleSet, voter_key
+from rollgap.operators.abridging import abridge_keyed, abridge_voters
 from rollgap.operators.fuzzy import similar_pairs
+from rollgap.operators.membership import sift
 from rollgap.operators.ordering import first_per_key, last_per_key, top_per_key
 from rollgap.operators.skew import skew_join
 from rollgap.operators.voters import VOTER_ADDRESS
@@ -17,14 +19,21 @@ from rollgap.runtime import union_all
 
 MATCH_TIERS = ("exact", "fuzzy", "geocoded", "unlocated")
 
+_FOLDED_KEY = "upper(oa_street_address)"
+
 
 def _same_key() -> Column:
-    return F.expr("upper(oa_street_address) = vf_street_address")
+    return F.expr(f"{_FOLDED_KEY} = vf_street_address")
+
+
+def _join_abridged(voters: DataFrame, addresses: DataFrame, on: Column, how: str = "inner") -> DataFrame:
+    (voters, restore_voters), (addresses, restore_addresses) = abridge_voters(voters), abridge_keyed(addresses)
+    return restore_addresses(restore_voters(voters.join(addresses, on, how)))
 
 
 def exact_pairs(voters: DataFrame, addresses: DataFrame, how: str = "inner") -> DataFrame:
     """Each voter with every address whose upper-cased key is the voter's key. A ``left`` join keeps the others too."""
-    return voters.join(addresses, _same_key(), how)
+    return _join_abridged(voters, addresses, _same_key(), how)
 
 
 def addresses_without_match(addresses: DataFrame, voters: DataFrame) -> DataFrame:
@@ -43,13 +52,16 @@ def match_by_key(voters: DataFrame, addresses: DataFrame) -> DataFrame:
     That is ``both`` for a pair, and ``voter`` or ``address`` for a row whose other columns are null.
     """
     side = "CASE WHEN row_id IS NULL THEN 'voter' WHEN vf_street_address IS NULL THEN 'address' ELSE 'both' END"
-    return voters.join(addresses, _same_key(), "full").withColumn("side", F.expr(side))
+    keys = voters.select("vf_street_address")
+    joined = _join_abridged(voters, sift(addresses, [_FOLDED_KEY], keys), _same_key(), "full")
+    return union_all([joined, sift(addresses, [_FOLDED_KEY], keys, "left_anti")]).withColumn("side", F.expr(side))
 
 
 def _close_candidates(voter_addresses: DataFrame, addresses: DataFrame, cutoff: float, top: int) -> DataFrame:
     texts = voter_addresses.selectExpr("vf_streetno", "vf_zip5", "vf_street_address AS text")
     candidates = addresses.selectExpr("oa_number vf_streetno", "oa_postcode vf_zip5", "oa_street_address candidate")
-    pairs = similar_pairs(texts, candidates, ["vf_streetno", "vf_zip5"], cutoff, top)
+    block = ["vf_streetno", "vf_zip5"]
+    pairs = similar_pairs(texts, sift(candidates, block, texts.select(block)), block, cutoff, top)
     return pairs.withColumnsRenamed({"text": "vf_street_address", "candidate": "oa_street_address"})
 
 
@@ -79,7 +91,12 @@ def fuzzy_matches(voter_addresses: DataFrame, addresses: DataFrame, cutoff: floa
 
 def fuzzy_pairs(matches: DataFrame, addresses: DataFrame) -> DataFrame:
     """The accepted matches, each with its address."""
-    return matches.where("accepted").join(addresses, F.expr("fuzzy_match = oa_street_address"))
+    return _join_abridged(matches.where("accepted"), addresses, F.expr("fuzzy_match = oa_street_address"))
+
+
+def maybe_taken(addresses: DataFrame, matches: DataFrame) -> DataFrame:
+    """All addresses that an accepted match took and a few others, found without shuffling the addresses."""
+    return sift(addresses, ["oa_street_address"], matches.where("accepted").select("fuzzy_match"))
 
 
 def voterless_addresses(addresses: DataFrame, matches: DataFrame, keep_rejected_claims: bool = False) -> DataFrame:

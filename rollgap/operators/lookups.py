@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.functions.keys import key_street, key_zip
+from rollgap.operators.membership import sift
 from rollgap.operators.ordering import first_per_key
 
 REQUEST = ["street", "zipcode"]
@@ -18,26 +19,19 @@ ANSWER = [*STATUSES, "ss_lon", "ss_lat"]
 # also returns a row for each request that it has given up on, with the reason in a further column, ``error``.
 Provider = Callable[[DataFrame], DataFrame]
 
-# The most rows that are broadcast to sift a directory, however many requests there are.
-_BITMAP_WORDS = 1 << 20
-
 
 def best_candidates(directory: DataFrame) -> DataFrame:
     """The answer to each request of a postal directory: its best candidate, and of equal ones the first entered."""
     return first_per_key(directory, REQUEST, ["candidate_index", "entry_id"]).select(*REQUEST, *ANSWER)
 
 
-def _maybe_requested(directory: DataFrame, requests: DataFrame) -> DataFrame:
-    """All requested entries and a few others. A bitmap of the requests' hashes finds them without a shuffle."""
-    code = f"xxhash64({', '.join(REQUEST)})"
-    word, bit = f"pmod(shiftright({code}, 6), {_BITMAP_WORDS})", f"int({code} & 63)"
-    bitmap = requests.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
-    return directory.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND getbit(_bits, {bit}) = 1"), "left_semi")
+def _requested(directory: DataFrame, requests: DataFrame) -> DataFrame:
+    return sift(directory, REQUEST, requests.select(REQUEST)).join(requests, REQUEST, "left_semi")
 
 
 def directory_provider(directory: DataFrame) -> Provider:
     """A provider that picks its answers from a postal directory, for the requests that are made and no others."""
-    return lambda requests: best_candidates(_maybe_requested(directory, requests).join(requests, REQUEST, "left_semi"))
+    return lambda requests: best_candidates(_requested(directory, requests))
 
 
 def look_up(rows: DataFrame, key: str, provider: Provider) -> DataFrame:

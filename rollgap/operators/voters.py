@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollgap.functions.keys import DEFAULT_RULES, RuleSet, precinct_key, spaced, voter_key
+from rollgap.operators.abridging import abridge_keyed, abridge_voters, key_parts
 from rollgap.operators.ordering import last_per_key, with_previous
 from rollgap.operators.skew import skew_join
 
@@ -39,9 +40,20 @@ def with_precinct_key(voters: DataFrame, county_codes: DataFrame) -> DataFrame:
 
 def distinct_voter_addresses(voters: DataFrame) -> DataFrame:
     """One row per house number, ZIP and key, with its ``n_records`` and their lowest id, ``first_record_id``."""
-    return voters.groupBy(*VOTER_ADDRESS).agg(
-        F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id")
-    )
+    short, restore = abridge_keyed(voters.select(*VOTER_ADDRESS, "record_id"))
+    figures = F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id")
+    return restore(short.groupBy(*VOTER_ADDRESS).agg(*figures))
+
+
+def join_by_address(voters: DataFrame, about_addresses: DataFrame) -> DataFrame:
+    """An inner join on ``VOTER_ADDRESS`` that shuffles number and ZIP only where the key does not spell them."""
+    number, _, zip5 = key_parts("vf_street_address")
+    spelled_out = "concat(length(vf_streetno), ' ', vf_streetno, vf_zip5)"
+    block = F.expr(f"if(vf_streetno = {number} AND vf_zip5 = {zip5}, '', {spelled_out})")
+    short, restore = abridge_voters(voters.withColumn("_block", block))
+    facts = about_addresses.withColumn("_block", block).drop("vf_streetno", "vf_zip5")
+    joined = restore(short.join(facts, ["vf_street_address", "_block"]))
+    return joined.select(*dict.fromkeys([*VOTER_ADDRESS, *voters.columns, *about_addresses.columns]))
 
 
 def current_records(voters: DataFrame, *aggregates: Column) -> DataFrame:

@@ -27,17 +27,22 @@ WITH addresses AS (
     SELECT row_id, oa_postcode, address_rewrites(upper(oa_street)) AS street, to_metres(oa_lon, oa_lat) AS point
     FROM selected_addresses
 ), streets AS (
-    SELECT oa_postcode, street, count(*) AS n_addresses, count(homes.row_id) AS n_unregistered,
+    SELECT oa_postcode, street, count(*) AS n_addresses,
            min(point.x) AS min_x, min(point.y) AS min_y, max(point.x) AS max_x, max(point.y) AS max_y
-    FROM addresses LEFT JOIN (SELECT DISTINCT row_id FROM unregistered_homes) homes ON homes.row_id = addresses.row_id
+    FROM addresses
     GROUP BY oa_postcode, street
-), people AS (
-    SELECT oa_postcode, street, count(DISTINCT vf_voter_file_vanid) AS n_people
-    FROM addresses JOIN located_voters USING (row_id)
+), found AS (
+    SELECT row_id, vf_voter_file_vanid AS person, NULL AS home FROM located_voters
+    UNION ALL
+    SELECT row_id, NULL, row_id FROM unregistered_homes
+), tallies AS (
+    SELECT oa_postcode, street, count(person) AS n_people, count(home) AS n_unregistered
+    FROM (SELECT DISTINCT oa_postcode, street, person, home FROM addresses JOIN found USING (row_id))
     GROUP BY oa_postcode, street
 )
-SELECT oa_postcode, street, n_addresses, coalesce(n_people, 0) AS n_people, n_unregistered, min_x, min_y, max_x, max_y
-FROM streets LEFT JOIN people USING (oa_postcode, street)
+SELECT oa_postcode, street, n_addresses, coalesce(n_people, 0) AS n_people,
+       coalesce(n_unregistered, 0) AS n_unregistered, min_x, min_y, max_x, max_y
+FROM streets LEFT JOIN tallies USING (oa_postcode, street)
 """
 
 

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from rollgap.functions.keys import RuleSet, rule_set
 from rollgap.functions.projection import STATE_GRID, WGS84
 from rollgap.operators import addresses, density, homes, linkage, voters
+from rollgap.operators.abridging import abridge
 from rollgap.operators.addresses import ADDRESS_COLUMNS
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.cluster_stats import cluster_sizes
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.geometry import reproject, set_srid, with_metres, with_points
 from rollgap.operators.lookups import REQUEST, Provider, best_candidates, directory_provider
-from rollgap.operators.voters import VOTER_ADDRESS
+from rollgap.operators.membership import is_identified_by, join_ids, sift
 from rollgap.plans.stages import Stages, stage
-from rollgap.runtime import spread, union_all
+from rollgap.runtime import materialize, spread, union_all
 from rollgap.sources.geo_tables import declare_geometry
 from rollgap.sources.lookup_cache import LookupCache
 from rollgap.sources.service import ServiceProvider
@@ -122,11 +123,17 @@ class Run(Stages):
         """The valid address rows with repaired postcode and key, duplicates included."""
         return addresses.clean_addresses(*self.need("raw_addresses", "zip_index"), self.rules)
 
-    @stage(reused=True)
+    @stage
     def distinct_addresses(self) -> DataFrame:
         """One row per key. Columns that the linkage does not need are carried only if this stage is kept."""
         valid = self.valid_addresses
-        return addresses.dedupe_addresses(valid if "distinct_addresses" in self.keep else valid.select(ADDRESS_COLUMNS))
+        if "distinct_addresses" not in self.keep:
+            valid = valid.select(ADDRESS_COLUMNS)
+        if "valid_addresses" not in self.keep:
+            plain_key = "concat(oa_number, ' ', oa_street, ' ', oa_postcode)"
+            short, restore = abridge(valid, {"oa_street_address": plain_key})
+            valid = restore(materialize(short))
+        return addresses.dedupe_addresses(valid)
 
     @stage
     def prepared_addresses(self) -> DataFrame:
@@ -146,16 +153,11 @@ class Run(Stages):
         """The distinct voter addresses and the selected addresses, paired where their keys are equal."""
         return linkage.match_by_key(*self.need("voter_addresses", "selected_addresses"))
 
-    @stage(reused=True)
-    def record_matches(self) -> DataFrame:
-        """Every voter record with each selected address of its key, or with nulls, for jobs that list the records."""
-        return linkage.exact_pairs(*self.need("keyed_voters", "selected_addresses"), how="left")
-
     @stage
     def leftover_addresses(self) -> DataFrame:
         """The selected addresses without an exact voter. A run that stores the pairs need not match the keys again."""
         if "exact_pairs" in self.keep:
-            return self.selected_addresses.join(self.record_matches.select("row_id").distinct(), "row_id", "left_anti")
+            return join_ids(*self.need("selected_addresses", "exact_pairs"), "row_id", "left_anti")
         return self.key_matches.where("side = 'address'").select(ADDRESS_COLUMNS)
 
     @stage
@@ -166,13 +168,18 @@ class Run(Stages):
     @stage
     def exact_pairs(self) -> DataFrame:
         """Voter records with each selected address of their key."""
-        return self.record_matches.where("row_id IS NOT NULL")
+        records, selected = self.need("keyed_voters", "selected_addresses")
+        if "key_matches" in self.keep:
+            shared = self.key_matches.where("side = 'both'").select("vf_street_address")
+            records = sift(records, ["vf_street_address"], shared)
+            selected = sift(selected, ["upper(oa_street_address)"], shared)
+        return linkage.exact_pairs(records, selected).where("row_id IS NOT NULL")
 
     @stage
     def leftover_voters(self) -> DataFrame:
         """The voter records without an exact address."""
-        if "exact_pairs" in self.keep:
-            return self.record_matches.where("row_id IS NULL").drop(*ADDRESS_COLUMNS)
+        if "exact_pairs" in self.keep and is_identified_by(self.keyed_voters, "record_id"):
+            return join_ids(self.keyed_voters, self.exact_pairs, "record_id", "left_anti")
         return linkage.voters_without_match(*self.need("keyed_voters", "selected_addresses"))
 
     # Matching by similar key
@@ -186,18 +193,27 @@ class Run(Stages):
     @stage
     def scored_voters(self) -> DataFrame:
         """The leftover voter records with the fuzzy match of their address."""
-        records, matches = self.need("keyed_voters", "fuzzy_matches")
-        return records.join(matches.drop("n_records", "first_record_id"), VOTER_ADDRESS)
+        return self._records_of(self.fuzzy_matches)
 
     @stage
     def fuzzy_voters(self) -> DataFrame:
         """The voter records whose fuzzy match is accepted, with that address."""
-        return linkage.fuzzy_pairs(self.scored_voters, self.leftover_addresses)
+        taken = linkage.maybe_taken(*self.need("leftover_addresses", "fuzzy_matches"))
+        return linkage.fuzzy_pairs(self._scored_voters("accepted"), taken)
 
     @stage
     def unmatched_voters(self) -> DataFrame:
         """The voter records that neither kind of matching placed."""
-        return self.scored_voters.where("NOT accepted")
+        return self._scored_voters("NOT accepted")
+
+    def _scored_voters(self, condition: str) -> DataFrame:
+        if "scored_voters" in self.keep:
+            return self.scored_voters.where(condition)
+        return self._records_of(self.fuzzy_matches.where(condition))
+
+    def _records_of(self, matches: DataFrame) -> DataFrame:
+        records = sift(self.keyed_voters, ["vf_street_address"], matches.select("vf_street_address"))
+        return voters.join_by_address(records, matches.drop("n_records", "first_record_id"))
 
     @stage
     def unmatched_voter_addresses(self) -> DataFrame:
@@ -259,7 +275,8 @@ class Run(Stages):
         """Each distinct voter address with its tier and point; twice if it equals the keys of two addresses."""
         geocodes = self.geocodes
         exact = self.key_matches.where("side = 'both'")
-        fuzzy = linkage.fuzzy_pairs(self.fuzzy_matches, self.leftover_addresses)
+        leftovers, matches = self.need("leftover_addresses", "fuzzy_matches")
+        fuzzy = linkage.fuzzy_pairs(matches, linkage.maybe_taken(leftovers, matches))
         return linkage.combine_tiers(exact, fuzzy, self.unmatched_voter_addresses, geocodes)
 
     @stage
@@ -272,7 +289,7 @@ class Run(Stages):
         """Every voter record with its tier, and its point in degrees."""
         records, placements = self.need("prepared_voters", "placements")
         described = ["vf_voter_file_vanid", "vf_sex", "vf_age", "vf_street_address", "vf_multi_unit", "vf_cntyvtd"]
-        located = records.join(placements, VOTER_ADDRESS)
+        located = voters.join_by_address(records.select("record_id", "vf_streetno", "vf_zip5", *described), placements)
         return with_points(located.select("record_id", "row_id", "match_tier", "lon", "lat", *described), "lon", "lat")
 
     @stage

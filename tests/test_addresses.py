@@ -82,3 +82,15 @@ def test_streets_are_shuffled_without_their_sort_keys(spark):
     kept = addresses.drop_shorter_streets(rows)
     assert [shuffle.columns for shuffle in shuffles_with(kept)] == [set(rows.columns)]
     assert rows_of(kept) == streets[1:]
+
+
+def test_duplicates_and_shorter_streets_go_without_a_shuffle_of_whole_rows(spark, zips):
+    rows = [address(n, "1", street, -97.5) for n, street in enumerate(["MAIN ST", "N MAIN ST", "N MAIN ST"])]
+
+    def prepared(given):
+        cleaned = addresses.clean_addresses(raw(spark, given), zips)
+        return addresses.drop_shorter_streets(addresses.dedupe_addresses(cleaned))
+
+    kept = prepared(rows)
+    assert not shuffles_with(kept, "oa_lon")
+    assert rows_of(kept, "row_id") == rows_of(prepared(rows * 2), "row_id") == [(1,)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollgap.functions.geometry import z_order
 from rollgap.operators.cluster_selection import most_stable
 from rollgap.operators.components import connected_components, relabel
 from rollgap.operators.dendrogram import single_linkage
@@ -17,13 +18,22 @@ from rollgap.operators.nearest import distinct_sites, with_site_cores
 from rollgap.operators.skew import skew_join
 from rollgap.operators.spanning_tree import site_tree
 from rollgap.operators.tile_search import TILE_SITES
-from rollgap.runtime import TASK_ROWS, checkpoint_measured, materialize
+from rollgap.runtime import TASK_ROWS, materialize, materialize_measured
 
 NOISE = -1
 
 # The least that a pair can weigh, which keeps the density of coincident points finite.
 _LEAST_WEIGHT = "1e-12"
 
+_EXTENT = {"x0": "min(x)", "y0": "min(y)", "span": "greatest(max(x) - min(x), max(y) - min(y))"}
+
+
+def _numbered_by_place(sites: DataFrame, x0: float, y0: float, span: float) -> DataFrame:
+    """Give the sites new ids that rise along a Z-order curve, so that a range of ids holds most edges of its sites."""
+    placed = sites.drop("id").withColumn("z", z_order(F.col("x"), F.col("y"), x0, y0, span or 1.0))
+    ordered = placed.repartitionByRange("z", "x", "y").sortWithinPartitions("z", "x", "y")
+    return materialize(ordered.drop("z").withColumn("id", F.monotonically_increasing_id()))
+
 
 def _condense(nodes: DataFrame, min_size: int, n_nodes: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
     """The cluster that each node of the hierarchy belongs to, and the clusters below the root.
@@ -65,12 +75,14 @@ def cluster_points(
     numbered = distinct_sites(points, id_col, x, y).selectExpr(
         "x", "y", "weight", "id AS lowest_id", "monotonically_increasing_id() AS id"
     )
-    sites, size = checkpoint_measured(numbered, n_sites=F.count("*"), n_points=F.sum("weight"))
+    sites, size = materialize_measured(numbered, {"n_sites": "count(*)", "n_points": "sum(weight)", **_EXTENT})
     if size["n_sites"] < 2 or size["n_points"] < max(2 * min_cluster_size, min_samples):
         return points.withColumn("hdb_labels", F.lit(NOISE).cast("long"))
 
-    sites = materialize(with_site_cores(sites, min_samples, tile_sites))
-    leaves = sites.selectExpr("id AS node", "weight AS size", f"greatest(core, {_LEAST_WEIGHT}) AS level")
+    sites = _numbered_by_place(with_site_cores(sites, min_samples, tile_sites), *map(size.get, _EXTENT))
+    # A site's own level counts only if it is heavy enough to be a cluster.
+    own_level = f"greatest(if(weight >= {min_cluster_size}, core, 0), {_LEAST_WEIGHT}) AS level"
+    leaves = sites.selectExpr("id AS node", "weight AS size", own_level)
     tree = site_tree(sites, tile_sites, task_rows).selectExpr("a", "b", f"greatest(weight, {_LEAST_WEIGHT}) AS level")
     nodes = materialize(single_linkage(leaves, tree, size["n_sites"], task_rows))
     members, clusters = _condense(nodes, min_cluster_size, 2 * size["n_sites"], task_rows)

@@ -1,20 +1,66 @@
-"""The single-linkage hierarchy of a spanning tree, built in bands of bounded size.
+"""The single-linkage hierarchy of a spanning tree, built in pieces of bounded size.
 
-The edges are sorted by weight and cut into bands. A band can be merged on its own once each of its edges knows which
-components the earlier bands have built at its two ends. That is settled for all bands together by halving: the
-components of each earlier half relabel the later half (Wang, Yu, Gu and Shun, 2021).
+Each range of nodes first carries out the merges that nothing outside it can precede. The remaining edges are sorted by
+weight and cut into bands. A band can be merged on its own once each of its edges knows which components the earlier
+bands have built at its two ends. That is settled for all bands together by halving: the components of each earlier
+half relabel the later half (Wang, Yu, Gu and Shun, 2021).
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollgap.operators.components import connected_components, find_root
+from rollgap.operators.components import connected_components, find_root, partition_columns
 from rollgap.operators.skew import skew_join
-from rollgap.runtime import TASK_ROWS, materialize, task_count
+from rollgap.runtime import TASK_ROWS, materialize, materialize_measured, task_count, union_all
 
 _NODES = "node long, size long, level double, parent long, parent_level double"
 
+# A node that a range has merged, or one that it leaves without a parent, or one such as an end of the edge (a, b).
+_CONTRACTED = f"{_NODES}, a long, b long"
+_CONTRACTED_FIELDS = pa.schema(
+    (name, pa.int64() if kind == "long" else pa.float64()) for name, kind in map(str.split, _CONTRACTED.split(","))
+)
+
+# Each range has this many bits to number its merges.
+_RANGE_BITS = 33
+
+
+def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge within a range of sources, by rising level. A leaf is given as a loop, and an edge from both its ends.
+
+    A component must wait from its first edge that leaves the range or meets a waiting one. So must the first and the
+    last node, of which other ranges may hold edges.
+    """
+    if not (given := partition_columns(batches)):
+        return
+    src, dst, size, level = (given[name] for name in ("src", "dst", "size", "level"))
+    is_leaf = src == dst
+    tops = {leaf[0]: leaf for leaf in zip(*(column[is_leaf].tolist() for column in (src, size, level)))}
+    free = set(tops) - {src.min(), src.max()}
+    order = np.lexsort((np.maximum(src, dst), np.minimum(src, dst), level))
+    parents, rows, node = {}, [], -(TaskContext.get().partitionId() << _RANGE_BITS)
+    for here, there, at in zip(*(column[order[~is_leaf[order]]].tolist() for column in (src, dst, level))):
+        left, right = find_root(parents, here), find_root(parents, there)
+        if left == right:
+            continue
+        if left in free and right in free:
+            node -= 1
+            children = tops.pop(left), tops.pop(right)
+            rows += [(*child, node, at, None, None) for child in children]
+            parents[left] = parents[right] = node
+            tops[node] = (node, children[0][1] + children[1][1], at)
+            free.add(node)
+        else:
+            free.discard(left)
+            rows.append((left, None, at, None, None, min(here, there), max(here, there)))
+    rows += [(*top, None, None, None, None) for top in tops.values()]
+    yield pa.record_batch(list(zip(*rows)), schema=_CONTRACTED_FIELDS)
+
 
 def _merge_band(band: pa.Table) -> pa.Table:
     """Carry out a band's merges in order. The ends ``a`` and ``b`` are the (node, size, level) before the band."""
@@ -49,12 +95,8 @@ def _after(early: DataFrame, late: DataFrame, task_rows: int) -> DataFrame:
     return late
 
 
-def single_linkage(leaves: DataFrame, tree: DataFrame, n_leaves: int, task_rows: int = TASK_ROWS) -> DataFrame:
-    """One row per leaf and per merge but the last: ``node``, ``size``, ``level``, ``parent`` and ``parent_level``.
-
-    ``leaves`` has a non-negative ``node``, a ``size`` and a ``level``; ``tree`` joins nodes ``a`` and ``b`` at a
-    ``level``. Merges get negative numbers that fall as they get later, so an ancestor always has a lower number.
-    """
+def _merge_in_bands(leaves: DataFrame, tree: DataFrame, n_leaves: int, first: int, task_rows: int) -> DataFrame:
+    """The hierarchy above any nodes, with its merges numbered downwards from ``first``."""
     for end in ("a", "b"):
         tree = tree.join(leaves.selectExpr(f"node AS {end}", f"struct(node, size, level) AS leaf_{end}"), end)
     n_bands = 1 + n_leaves // task_rows
@@ -62,7 +104,7 @@ def single_linkage(leaves: DataFrame, tree: DataFrame, n_leaves: int, task_rows:
     merges = materialize(
         ordered.selectExpr(
             "spark_partition_id() AS band",
-            "-1 - monotonically_increasing_id() AS node",
+            f"{first} - monotonically_increasing_id() AS node",
             "level",
             "leaf_a AS a",
             "leaf_b AS b",
@@ -74,3 +116,24 @@ def single_linkage(leaves: DataFrame, tree: DataFrame, n_leaves: int, task_rows:
         merges = materialize(early.unionByName(_after(early, late, task_rows)))
     bands = merges.repartition(min(2 * n_bands, task_count(tree.sparkSession)), "band")
     return bands.groupBy("band").applyInArrow(_merge_band, _NODES)
+
+
+def single_linkage(leaves: DataFrame, tree: DataFrame, n_leaves: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """One row per leaf and per merge but the last: ``node``, ``size``, ``level``, ``parent`` and ``parent_level``.
+
+    ``leaves`` has a non-negative ``node``, a ``size`` and a ``level``; ``tree`` joins nodes ``a`` and ``b`` at a
+    ``level``. Merges get negative numbers, and an ancestor always has a lower number. It costs least when the
+    numbers of an edge's ends tend to be close.
+    """
+    if n_leaves < task_rows:
+        return _merge_in_bands(leaves, tree, n_leaves, -1, task_rows)
+    loops = leaves.selectExpr("node AS src", "node AS dst", "size", "level")
+    edges = tree.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "0L AS size", "level")
+    n_ranges = 1 + 3 * n_leaves // task_rows
+    ranges = union_all([loops, edges]).repartitionByRange(n_ranges, "src", "dst")
+    is_top = "parent IS NULL AND a IS NULL"
+    rows, figures = materialize_measured(ranges.mapInArrow(_merge_range, _CONTRACTED), {"n": f"count_if({is_top})"})
+    ends = rows.where("a IS NOT NULL").groupBy(F.struct("a", "b").alias("edge"), "level")
+    waiting = ends.agg(F.min("node").alias("a"), F.max("node").alias("b")).drop("edge")
+    above = _merge_in_bands(rows.where(is_top), waiting, figures["n"], -1 - (n_ranges << _RANGE_BITS), task_rows)
+    return rows.where("parent IS NOT NULL").drop("a", "b").unionByName(above)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollgap.functions.geometry import z_order
 from rollgap.operators.cluster_selection import most_stable
-from rollgap.operators.components import connected_components, relabel
+from rollgap.operators.components import connected_components, forest_roots, relabel
 from rollgap.operators.dendrogram import single_linkage
 from rollgap.operators.nearest import distinct_sites, with_site_cores
 from rollgap.operators.skew import skew_join
@@ -36,7 +36,7 @@ def _numbered_by_place(sites: DataFrame, x0: float, y0: float, span: float) -> D
 
 
 def _condense(nodes: DataFrame, min_size: int, n_nodes: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The cluster that each node of the hierarchy belongs to, and the clusters below the root.
+    """The cluster that each leaf of the hierarchy belongs to, and the clusters below the root.
 
     A cluster is named after the node at which it is born. It has a ``parent``, a ``size`` and a ``stability``.
     """
@@ -49,11 +49,11 @@ def _condense(nodes: DataFrame, min_size: int, n_nodes: int, task_rows: int) ->
 
     # Every other node stays in the cluster of its parent.
     continuing = nodes.join(births, "node", "left_anti").selectExpr("node AS src", "parent AS dst")
-    members = connected_components(continuing, n_nodes, task_rows)
+    members = forest_roots(continuing, n_nodes, task_rows)
     lifetimes = relabel(large, members, "node").groupBy("node")
     stabilities = lifetimes.agg(F.expr("sum(size * (1 / level - 1 / parent_level)) AS stability"))
-    clusters = relabel(births, members, "parent").join(stabilities, "node").withColumnRenamed("node", "cluster")
-    return members, clusters
+    clusters = relabel(births, members.where("node < 0"), "parent").join(stabilities, "node")
+    return members.where("node >= 0"), clusters.withColumnRenamed("node", "cluster")
 
 
 def cluster_points(

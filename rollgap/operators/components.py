@@ -117,3 +117,19 @@ def connected_components(edges: DataFrame, at_most: int | None = None, task_rows
         labels = materialize(relabel(earlier, labels, "component"))
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     return materialize(skew_join(labels, lowest, ["component"]).selectExpr("node", "lowest AS component"))
+
+
+def forest_roots(links: DataFrame, at_most: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Each node's root as a label for ``relabel``, given at most so many links from ``src`` to its parent ``dst``.
+
+    A parent must have a lower number than its children. Each range of parents is climbed in one task, and only the
+    nodes at which that ends are left to ``connected_components``.
+    """
+    if at_most <= task_rows:
+        return connected_components(links, at_most, task_rows)
+    ranges = links.repartitionByRange(1 + at_most // task_rows, "dst", "src")
+    ranked = ranges.selectExpr("src", "dst", "src AS src_rank", "dst AS dst_rank")
+    climbed = materialize(ranked.mapInArrow(_label_partition, _LABELS))
+    onward = climbed.join(climbed.selectExpr("component AS node").distinct(), "node", "left_semi")
+    roots = connected_components(onward.selectExpr("node AS src", "component AS dst"), task_rows=task_rows)
+    return materialize(relabel(climbed, roots, "component"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollgap.functions.keys import RuleSet, rule_set
 from rollgap.functions.projection import STATE_GRID, WGS84
 from rollgap.operators import addresses, density, homes, linkage, voters
-from rollgap.operators.abridging import abridge
+from rollgap.operators.abridging import abridge, abridge_keyed
 from rollgap.operators.addresses import ADDRESS_COLUMNS
 from rollgap.operators.areas import AreaIndex
 from rollgap.operators.cluster_stats import cluster_sizes
@@ -332,8 +332,12 @@ class Run(Stages):
 
     @stage(reused=True)
     def labelled_homes(self) -> DataFrame:
-        """The unregistered homes with the label of their density-based cluster."""
-        return cluster_points(self.unregistered_homes, "row_id", "oa_lon", "oa_lat", self.settings.min_cluster_size)
+        """The unregistered homes with the label of their cluster. Only a kept stage carries all their columns."""
+        tagged = self.unregistered_homes
+        if "labelled_homes" not in self.keep:
+            tagged = tagged.select("row_id", "cntyvtd", "oa_lon", "oa_lat")
+        short, restore = abridge_keyed(tagged)
+        return restore(cluster_points(short, "row_id", "oa_lon", "oa_lat", self.settings.min_cluster_size))
 
     @stage
     def clusters(self) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from rollgap.operators.components import connected_components
+from rollgap.operators.components import connected_components, forest_roots
 from tests.brute_force import lowest_in_component
 from tests.tables import frame, rows_of
 
@@ -26,3 +26,11 @@ def test_chains_hubs_and_tangles(spark, task_rows):
 
 def test_no_edges(spark):
     assert connected_components(frame(spark, "src long, dst long", [])).isEmpty()
+
+
+def test_roots_are_found_across_ranges(spark):
+    random = np.random.default_rng(3)
+    links = [(node, node - 3 * int(random.integers(1, 20))) for node in range(-500, 500) if node % 97]
+    roots = lowest_in_component({node for link in links for node in link}, links)
+    found = forest_roots(frame(spark, "src long, dst long", links), len(links), task_rows=200)
+    assert rows_of(found) == [(node, roots[node]) for node, _ in links]

@@ -106,9 +106,9 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
 
     It takes fewest passes when the node numbers ``src`` and ``dst`` of an edge tend to be close.
     """
-    settled, n_before = [], np.inf
+    edges, settled, n_before = one_way(edges), [], np.inf
     while True:
-        edges, n_edges = materialize_counted(first_per_key(one_way(edges), ["src", "dst"], ["weight", "a", "b"]))
+        edges, n_edges = materialize_counted(edges)
         if n_edges <= task_rows:
             break
         if n_edges > _STALLED * n_before:
@@ -119,7 +119,8 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
             sifted = materialize(ranges.mapInArrow(lambda part: _sift_partition(part, False), _SIFTED))
         settled.append(sifted.where("certain").select("a", "b", "weight").distinct())
         labels = connected_components(sifted.where("certain"), task_rows=task_rows)
-        edges, n_before = relabel(sifted.where("NOT certain").drop("certain"), labels, "src", "dst"), n_edges
+        contracted = relabel(sifted.where("NOT certain").drop("certain"), labels, "src", "dst")
+        edges, n_before = first_per_key(one_way(contracted), ["src", "dst"], ["weight", "a", "b"]), n_edges
     # At most task_rows edges are left.
     rest = edges.repartition(1).mapInArrow(lambda part: _sift_partition(part, True), _SIFTED)
     return union_all([*settled, rest.select("a", "b", "weight")])
@@ -127,7 +128,12 @@ def minimum_spanning_forest(edges: DataFrame, task_rows: int = TASK_ROWS) -> Dat
 
 def site_tree(cored_sites: DataFrame, tile_sites: int = TILE_SITES, task_rows: int = TASK_ROWS) -> DataFrame:
     """The tree (``a``, ``b``, ``weight``) over the ids of distinct sites that have a ``core`` distance."""
-    candidates = search(cored_sites.selectExpr("*", "true AS asks"), _CONES, _EDGES, tile_sites=tile_sites)
+
+    def forest_of_tile(edges: list[pa.RecordBatch], _: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _without_cycles(iter(edges), np.inf)
+
+    asking = cored_sites.selectExpr("*", "true AS asks")
+    candidates = search(asking, _CONES, _EDGES, tile_sites=tile_sites, condense=forest_of_tile)
     # The edges come tile by tile, so most of their cycles can be broken before anything is shuffled.
     sparse = candidates.mapInArrow(lambda part: _without_cycles(part, task_rows), _EDGES)
     return minimum_spanning_forest(sparse, task_rows)

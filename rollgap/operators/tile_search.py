@@ -10,7 +10,8 @@ Only one box per tile is collected and broadcast. Tiles grow with the data so th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import Protocol
@@ -44,6 +45,9 @@ _GIVEN_COLUMNS = _SITE.names[:-1]
 _ASKER = np.dtype([("id", "i8"), ("x", "f8"), ("y", "f8"), ("core", "f8"), ("slot", "i8")])
 _PROBE = np.dtype([("asker", _ASKER), ("question", "i8"), ("bound", "f8")])
 
+# Shortens what a tile answers its own sites before that is stored, given the ids of those that ask other tiles too.
+Condense = Callable[[list[pa.RecordBatch], np.ndarray], Iterable[pa.RecordBatch]]
+
 
 class Question(Protocol):
     """What every asking site wants to know about the others."""
@@ -138,15 +142,22 @@ def _probes(askers: np.ndarray, question_no: int, bound: np.ndarray) -> np.ndarr
 
 
 def _parcels(tiles: np.ndarray, probes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each tile, with all probes that go to it."""
-    order = np.argsort(tiles, kind="stable")
+    """One row for each tile, with all probes that go to it. An asker's probes lie together, where they compress."""
+    order = np.lexsort((probes["asker"]["slot"], tiles))
     addressees, starts = np.unique(tiles[order], return_index=True)
     for tile, parcel in zip(addressees, np.split(probes.take(order), starts[1:])):
-        yield pa.record_batch({"tile": [tile], "probes": [parcel.tobytes()]})
+        yield pa.record_batch(
+            {"tile": [tile], "probes": [zlib.compress(parcel.tobytes(), 1)], "probe_bytes": [parcel.nbytes]}
+        )
 
 
 def _search_at_home(
-    batches: Iterator[pa.RecordBatch], names: np.ndarray, boxes: np.ndarray, questions: Sequence[Question], limit: float
+    batches: Iterator[pa.RecordBatch],
+    names: np.ndarray,
+    boxes: np.ndarray,
+    questions: Sequence[Question],
+    limit: float,
+    condense: Condense | None,
 ) -> Iterator[pa.RecordBatch]:
     """Answer each asker from its own tile, and address it to the other tiles whose boxes could do as well.
 
@@ -155,15 +166,17 @@ def _search_at_home(
     directory = BoxTree(boxes)
     tiles, probes, n_bytes = [], [], 0
     for row in arrow_rows(batches):
-        home = _Tile(row["sites"])
+        home, answers, travellers = _Tile(row["sites"]), [], []
         for question_no, question in enumerate(questions):
             bound = np.full(len(home.askers), limit)
-            yield from home.answers(question, home.askers, bound)
+            answers += home.answers(question, home.askers, bound)
             asker, tile = directory.search(question.assess, home.askers, bound)
             away = names[tile] != row["tile"]
             tiles.append(names[tile[away]])
             probes.append(_probes(home.askers.take(asker[away]), question_no, bound[asker[away]]))
+            travellers.append(probes[-1]["asker"]["id"])
             n_bytes += probes[-1].nbytes
+        yield from condense(answers, np.concatenate(travellers)) if condense else answers
         if n_bytes > _GATHERED_BYTES:
             yield from _parcels(np.concatenate(tiles), np.concatenate(probes))
             tiles, probes, n_bytes = [], [], 0
@@ -176,7 +189,8 @@ def _search_away(batches: Iterator[pa.RecordBatch], questions: Sequence[Question
     for _, parcels in groupby(arrow_rows(batches), itemgetter("tile")):
         tile = None
         for parcel in parcels:
-            tile, probes = tile or _Tile(parcel["sites"]), np.frombuffer(b"".join(parcel["probes"]), _PROBE)
+            tile = tile or _Tile(parcel["sites"])
+            probes = np.frombuffer(b"".join(map(zlib.decompress, parcel["probes"])), _PROBE)
             for question_no in np.unique(probes["question"]):
                 asked = probes[probes["question"] == question_no]
                 yield from tile.answers(questions[question_no], asked["asker"].copy(), asked["bound"].copy())
@@ -184,7 +198,7 @@ def _search_away(batches: Iterator[pa.RecordBatch], questions: Sequence[Question
 
 def _deliveries(parcels: DataFrame, tiles: DataFrame) -> DataFrame:
     """Each tile once for all small parcels from a run of neighbouring tasks, and once for each large parcel."""
-    is_small = F.length("probes") < TILE_SITES * _SITE.itemsize
+    is_small = F.col("probe_bytes") < TILE_SITES * _SITE.itemsize
     share = F.when(is_small, F.floor(F.spark_partition_id() / _TASKS_PER_DELIVERY)).otherwise(F.xxhash64("probes"))
     shares = parcels.withColumn("share", share).groupBy("tile", "share")
     bundled = shares.agg(F.collect_list("probes").alias("probes")).select("tile", "probes")
@@ -200,7 +214,12 @@ def _directory(tiles: DataFrame) -> Broadcast:
 
 
 def search(
-    sites: DataFrame, questions: Sequence[Question], schema: str, limit: float = math.inf, tile_sites: int = TILE_SITES
+    sites: DataFrame,
+    questions: Sequence[Question],
+    schema: str,
+    limit: float = math.inf,
+    tile_sites: int = TILE_SITES,
+    condense: Condense | None = None,
 ) -> DataFrame:
     """The parts of the answers that each tile holds, for the caller to combine per asker.
 
@@ -209,15 +228,15 @@ def search(
     """
     tiles = _tiles(sites.select(*_GIVEN_COLUMNS), tile_sites)
     directory = _directory(tiles)
-    answer_or_parcel = StructType.fromDDL(f"{schema}, tile long, probes binary")
+    answer_or_parcel = StructType.fromDDL(f"{schema}, tile long, probes binary, probe_bytes long")
     fields = to_arrow_schema(answer_or_parcel)
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _search_at_home(batches, *directory.value, questions, float(limit)):
+        for batch in _search_at_home(batches, *directory.value, questions, float(limit), condense):
             blanks = {field.name: pa.nulls(len(batch), field.type) for field in fields}
             yield pa.record_batch(blanks | dict(zip(batch.column_names, batch.columns)))
 
     found = checkpoint(tiles.select("tile", "sites").mapInArrow(first_pass, answer_or_parcel))
-    at_home = found.where("tile IS NULL").drop("tile", "probes")
-    delivered = _deliveries(found.where("tile IS NOT NULL").select("tile", "probes"), tiles)
+    at_home = found.where("tile IS NULL").drop("tile", "probes", "probe_bytes")
+    delivered = _deliveries(found.where("tile IS NOT NULL").select("tile", "probes", "probe_bytes"), tiles)
     return at_home.unionByName(delivered.mapInArrow(lambda batches: _search_away(batches, questions), schema))

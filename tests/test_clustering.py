@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rollgap.operators import cluster_stats, spanning_tree
+from rollgap.operators import cluster_stats, spanning_tree, tile_search
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.hulls import convex_hulls
 from rollgap.operators.spanning_tree import minimum_spanning_forest, reachability_tree
@@ -128,3 +128,11 @@ def test_most_cycles_are_broken_before_the_edges_are_shuffled(spark, monkeypatch
     sites = points_frame(spark, np.random.default_rng(0).random((500, 2))).selectExpr("*", "1L AS weight", "0D AS core")
     monkeypatch.setattr(spanning_tree, "minimum_spanning_forest", lambda edges, task_rows: edges)
     assert 499 <= spanning_tree.site_tree(sites).count() < 1000
+
+
+def test_a_tile_stores_only_the_forest_of_its_edges(spark, monkeypatch):
+    sites = points_frame(spark, np.random.default_rng(0).random((500, 2))).selectExpr("*", "1L AS weight", "0D AS core")
+    stored, checkpoint = [], tile_search.checkpoint
+    monkeypatch.setattr(tile_search, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    assert spanning_tree.site_tree(sites).count() == 499
+    assert [rows.count() for rows in stored] == [499]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +51,16 @@ class _Closest:
         )
 
 
+def _only_farthest(answers: list[pa.RecordBatch], travellers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Of a site that asks no other tile only the last distance matters. Zeros for the others compress to nothing."""
+    for batch in answers:
+        offsets, distances = batch["distances"].offsets.to_numpy(), batch["distances"].values.to_numpy()
+        matters = np.isin(batch["id"].to_numpy(), travellers).repeat(np.diff(offsets))
+        matters[offsets[1:] - 1] = True
+        shortened = pa.ListArray.from_arrays(offsets, np.where(matters, distances, 0))
+        yield batch.drop_columns("distances").append_column("distances", shortened)
+
+
 def distinct_sites(points: DataFrame, id_col: str, x: str, y: str) -> DataFrame:
     """One row per distinct point: ``x``, ``y``, its lowest ``id`` and its number of rows as ``weight``."""
     located = points.selectExpr(f"{x} AS x", f"{y} AS y", f"bigint({id_col}) AS id").dropna()
@@ -59,7 +70,7 @@ def distinct_sites(points: DataFrame, id_col: str, x: str, y: str) -> DataFrame:
 def with_site_cores(sites: DataFrame, k: int, tile_sites: int = TILE_SITES) -> DataFrame:
     """Add ``core`` to distinct sites: the distance to the k-th closest point, their own included; null with fewer."""
     asking = sites.selectExpr("*", "0D AS core", "true AS asks")
-    parts = search(asking, [_Closest(k)], _CLOSEST, tile_sites=tile_sites)
+    parts = search(asking, [_Closest(k)], _CLOSEST, tile_sites=tile_sites, condense=_only_farthest)
     kth = F.get(F.sort_array(F.flatten(F.collect_list("distances"))), k - 1)
     return sites.join(parts.groupBy("id").agg(kth.alias("core")), "id")
 

@@ -47,3 +47,14 @@ def is_identified_by(rows: DataFrame, id_col: str) -> bool:
     if dict(rows.dtypes).get(id_col) != "bigint":
         return False
     return _bitmap(rows, id_col).where("NOT bit_count(_bits) <=> _n_rows").isEmpty()
+
+
+def with_first_label(rows: DataFrame, labelled: DataFrame, id_col: str, label: str, order: str) -> DataFrame:
+    """Add the ``label`` that comes first by ``order`` among those of a row's whole-numbered id, or null without any.
+
+    There must be few different labels. The ids of each are shuffled as a bitmap.
+    """
+    bitmaps = _bitmap(labelled, id_col, order, label).groupBy("_word")
+    words = bitmaps.agg(F.sort_array(F.collect_list(F.struct(order, label, "_bits"))).alias("_labels"))
+    first = f"get(filter(_labels, listed -> getbit(listed._bits, int({id_col} & 63)) = 1), 0).{label} AS {label}"
+    return rows.join(words, F.expr(f"_word = shiftright({id_col}, 6)"), "left").selectExpr(*rows.columns, first)

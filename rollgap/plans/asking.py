@@ -48,7 +48,7 @@ FROM streets LEFT JOIN tallies USING (oa_postcode, street)
 
 def store_register(run: Run) -> None:
     """Replace the register: each clean address's ``outcome``, ``n_people`` and, if unregistered, first precinct."""
-    outcomes = run.outcomes()
+    outcomes = run.outcomes(run.prepared_addresses.select("row_id", "oa_street_address"))
     residents = run.keyed_voters.join(run.placements.where("row_id IS NOT NULL"), VOTER_ADDRESS)
     people = residents.groupBy("row_id").agg(F.count_distinct(PERSON).alias("n_people"))
     precincts = run.unregistered_homes.groupBy("row_id").agg(F.min("cntyvtd").alias("cntyvtd"))

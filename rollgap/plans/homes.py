@@ -95,8 +95,9 @@ def unregistered_homes_folded_case(spark: SparkSession, data_dir: str, settings:
 def address_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every raw address row, the step at which it left the search, or ``unregistered`` if it never did."""
     run = Run(spark, data_dir, settings, keep=["selected_addresses", "judged_addresses"])
-    outcome = F.coalesce("outcome", F.when(invalid_reason().isNull(), "duplicate").otherwise("invalid"))
-    explained = run.raw_addresses.join(run.outcomes(("distinct_addresses", "'shorter_street'")), "row_id", "left")
+    rows = run.raw_addresses.select("row_id", "source_file", invalid_reason().isNull().alias("is_valid"))
+    outcome = F.coalesce("outcome", F.when(F.col("is_valid"), "duplicate").otherwise("invalid"))
+    explained = run.outcomes(rows, ("distinct_addresses", "'shorter_street'"))
     return explained.select("row_id", "source_file", outcome.alias("outcome"))
 
 

@@ -18,7 +18,7 @@ from rollgap.operators.cluster_stats import cluster_sizes
 from rollgap.operators.clustering import cluster_points
 from rollgap.operators.geometry import reproject, set_srid, with_metres, with_points
 from rollgap.operators.lookups import REQUEST, Provider, best_candidates, directory_provider
-from rollgap.operators.membership import is_identified_by, join_ids, sift
+from rollgap.operators.membership import is_identified_by, join_ids, sift, with_first_label
 from rollgap.plans.stages import Stages, stage
 from rollgap.runtime import materialize, spread, union_all
 from rollgap.sources.geo_tables import declare_geometry
@@ -320,13 +320,13 @@ class Run(Stages):
         eligible, precincts = self.need("eligible_homes", "precinct_index")
         return precincts.join(eligible, "x", "y", include_border=False)
 
-    def outcomes(self, *earlier: tuple[str, str]) -> DataFrame:
-        """The key and ``outcome`` of each clean address, and of the rows of ``earlier`` stages; see ``_ENDINGS``."""
+    def outcomes(self, rows: DataFrame, *earlier: tuple[str, str]) -> DataFrame:
+        """Add the ``outcome`` of the rows that are clean addresses or in ``earlier`` stages; see ``_ENDINGS``."""
         reached = union_all(
-            getattr(self, name).selectExpr("row_id", "oa_street_address", f"{place} AS place", f"{outcome} AS outcome")
+            getattr(self, name).selectExpr("row_id", f"{place} AS place", f"{outcome} AS outcome")
             for place, (name, outcome) in enumerate((*_ENDINGS, *earlier))
         )
-        return reached.groupBy("row_id", "oa_street_address").agg(F.min_by("outcome", "place").alias("outcome"))
+        return with_first_label(rows, reached, "row_id", "outcome", "place")
 
     # Analysis
 

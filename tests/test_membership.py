@@ -1,6 +1,7 @@
 import pytest
 
 from rollgap.operators import membership
+from tests.shuffles import shuffles_with
 from tests.tables import frame, rows_of
 
 IDS = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
@@ -26,3 +27,11 @@ def test_a_sieve_that_is_too_small_loses_no_row(spark, monkeypatch):
     rows, wanted = spark.range(500), spark.range(20)
     passed, rest = (rows_of(membership.sift(rows, ["id"], wanted, how)) for how in ("left_semi", "left_anti"))
     assert set(rows_of(wanted)) < set(passed) and rest and sorted(passed + rest) == rows_of(rows)
+
+
+def test_labels_travel_as_bitmaps_and_the_first_one_counts(spark):
+    early = spark.range(-3000, 3000, 2).selectExpr("id", "0 AS place", "'z' AS label")
+    labelled = spark.range(3000).selectExpr("id", "1 AS place", "'a' AS label").union(early)
+    found = membership.with_first_label(ids(spark, [None, -2, -1, 0, 63, 63, 9000]), labelled, "id", "label", "place")
+    assert max(shuffle.n_rows for shuffle in shuffles_with(found)) < 200
+    assert rows_of(found) == [(None, None), (-2, "z"), (-1, None), (0, "z"), (63, "a"), (63, "a"), (9000, None)]

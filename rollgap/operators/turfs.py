@@ -10,12 +10,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollgap.functions.geometry import z_order
 from rollgap.operators.ordering import with_row_index
-from rollgap.operators.skew import skew_join
+from rollgap.operators.skew import skew_join, split_crowded
 from rollgap.runtime import materialize, task_count, union_all
 
 BLOCK_TURFS = 200
@@ -74,14 +74,39 @@ def _along_curve(rows: DataFrame, u: Column, v: Column, tie: str) -> DataFrame:
     return with_row_index(curve, ["grp"], ["z", tie], "place").drop("z")
 
 
-def _first_turfs(points: DataFrame, turf_size: int) -> DataFrame:
-    """The sites of each group, dealt out to its turfs in equal stretches."""
-    sites = points.groupBy("grp", "x", "y").agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
-    sizes = sites.groupBy("grp").agg(
-        F.count("*").alias("n_sites"),
-        F.least(F.ceil(F.sum("weight") / turf_size), F.count("*")).cast("int").alias("n_turfs"),
+def _sites(points: DataFrame) -> DataFrame:
+    return points.groupBy("grp", "x", "y").agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
+
+
+def _placed_in_ranges(points: DataFrame) -> DataFrame:
+    """The sites with their ``place`` along the curve, and the ``n_sites`` and ``n_points`` of their group."""
+    sites = materialize(_sites(points))
+    sizes = sites.groupBy("grp").agg(F.count("*").alias("n_sites"), F.sum("weight").alias("n_points"))
+    return _along_curve(skew_join(sites, sizes, ["grp"]), F.col("x"), F.col("y"), "first_id")
+
+
+def _placed_in_tasks(points: DataFrame) -> DataFrame:
+    """Like ``_placed_in_ranges`` but with a single shuffle, for groups that one task can sort."""
+    group = Window.partitionBy("grp")
+    west, east, south, north = (limit(axis).over(group) for axis in "xy" for limit in (F.min, F.max))
+    framed = _sites(points.where("grp IS NOT NULL").repartition("grp")).withColumns(
+        {
+            "n_sites": F.count("*").over(group),
+            "n_points": F.sum("weight").over(group),
+            "west": west,
+            "south": south,
+            "span": F.greatest(east - west, north - south, F.lit(1)),
+        }
     )
-    in_order = _along_curve(skew_join(sites, sizes, ["grp"]), F.col("x"), F.col("y"), "first_id")
+    curve = framed.withColumn("z", z_order(*map(F.col, ("x", "y", "west", "south", "span"))))
+    return curve.withColumn("place", F.row_number().over(group.orderBy("z", "first_id")).cast("long") - 1)
+
+
+def _first_turfs(points: DataFrame, turf_size: int, sorted_rows: int) -> DataFrame:
+    """The sites of each group, dealt out to its turfs in equal stretches."""
+    few, many = split_crowded(points, ["grp"], sorted_rows)
+    placed = _placed_in_tasks(few) if many is None else union_all([_placed_in_tasks(few), _placed_in_ranges(many)])
+    in_order = placed.withColumn("n_turfs", F.least(F.ceil(F.col("n_points") / turf_size), "n_sites").cast("int"))
     return in_order.selectExpr(*_SITE, "place * n_turfs DIV n_sites AS turf").withColumn("place", F.col("turf"))
 
 
@@ -161,7 +186,7 @@ def split_into_turfs(
     from 0 by their lowest id, which must not occur at two points of a group.
     """
     narrow = points.selectExpr(f"{group} AS grp", f"{id_col} AS id", "x", "y")
-    sites = _converge(_first_turfs(narrow, turf_size), block_turfs)
+    sites = _converge(_first_turfs(narrow, turf_size, turf_size * block_turfs), block_turfs)
     numbers = with_row_index(sites.groupBy(*_TURF).agg(F.min("first_id").alias("lowest")), ["grp"], ["lowest"])
     turfs = sites.join(numbers, _TURF).selectExpr(
         f"grp AS {group}", "x", "y", "n_turfs", "int(row_index) AS turf_no", "centre_x", "centre_y"

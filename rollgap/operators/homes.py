@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollgap.functions.projection import STATE_GRID
+from rollgap.operators.abridging import abridge_keyed
 from rollgap.operators.geometry import with_metres, with_points
 from rollgap.operators.lookups import STATUSES
 from rollgap.operators.radius import flag_near
@@ -22,15 +23,18 @@ def mask_near_voters(addresses: DataFrame, voter_points: DataFrame, metres: floa
 
     Such an address is most likely that voter's home under another spelling. Rows of one key must have one point.
     """
+    short, restore = abridge_keyed(addresses)
     # The flags join by the key, which leaves the rows where ``with_delivery_status`` needs them.
-    masked = flag_near(with_metres(addresses), "oa_street_address", voter_points, metres, "join_mask")
-    return with_points(masked, "x", "y", STATE_GRID)
+    masked = flag_near(with_metres(short), "oa_street_address", voter_points, metres, "join_mask")
+    # Converting once more keeps the metres out of that shuffle.
+    return with_points(with_metres(restore(masked)), "x", "y", STATE_GRID)
 
 
 def with_delivery_status(addresses: DataFrame, validation_cache: DataFrame) -> DataFrame:
     """Add the cached statuses and ``status_fault``, the first of them that says nobody lives there, or null."""
     statuses = validation_cache.select("oa_street_address", *STATUSES)
-    validated = addresses.join(statuses, "oa_street_address", "left")
+    short, restore = abridge_keyed(addresses)
+    validated = restore(short.join(statuses, "oa_street_address", "left"))
     return validated.selectExpr(*addresses.columns, *STATUSES, _STATUS_FAULT)
 
 

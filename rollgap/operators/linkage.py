@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollgap.functions.keys import DEFAULT_RULES, RuleSet, voter_key
 from rollgap.operators.abridging import abridge_keyed, abridge_voters
 from rollgap.operators.fuzzy import similar_pairs
-from rollgap.operators.membership import sift
+from rollgap.operators.membership import sift, without_keys
 from rollgap.operators.ordering import first_per_key, last_per_key, top_per_key
 from rollgap.operators.skew import skew_join
 from rollgap.operators.voters import VOTER_ADDRESS
@@ -105,11 +105,11 @@ def voterless_addresses(addresses: DataFrame, matches: DataFrame, keep_rejected_
     With ``keep_rejected_claims``, an address that was chosen appears instead once per rejected row of ``matches``,
     whether or not another was accepted, with that row's ``claim_record_id`` and ``claim_score``.
     """
-    chosen = F.expr("fuzzy_match = oa_street_address")
     if keep_rejected_claims:
+        chosen = F.expr("fuzzy_match = oa_street_address")
         claimed = addresses.join(matches, chosen, "left").where("accepted IS NOT TRUE")
         return claimed.selectExpr(*addresses.columns, "record_id AS claim_record_id", "fuzzy_score AS claim_score")
-    return addresses.join(matches.where("accepted").select("fuzzy_match").distinct(), chosen, "left_anti")
+    return without_keys(addresses, matches.where("accepted").selectExpr("fuzzy_match AS oa_street_address"))
 
 
 def combine_tiers(exact: DataFrame, fuzzy: DataFrame, unmatched: DataFrame, geocodes: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ def sift(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, how: str = "le
     return _join_bitmap(rows, ours, F.broadcast(_bitmap(wanted, theirs)), how)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """An exact anti join on all columns of ``unwanted``, in which most rows that stay are not shuffled."""
+    keys = unwanted.columns
+    cleared = sift(rows, keys, unwanted).join(unwanted.distinct(), keys, "left_anti")
+    return sift(rows, keys, unwanted, "left_anti").unionByName(cleared)
+
+
 def join_ids(rows: DataFrame, others: DataFrame, id_col: str, how: str = "left_semi") -> DataFrame:
     """An exact semi or anti join on a whole-numbered id. The rows stay in place if the ids' bitmap fits a broadcast."""
     bitmap, n_words = materialize_counted(_bitmap(others, id_col).drop("_n_rows"))

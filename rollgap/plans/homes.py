@@ -11,6 +11,7 @@ from rollgap.operators.addresses import invalid_reason
 from rollgap.operators.geometry import with_metres
 from rollgap.operators.homes import with_delivery_status
 from rollgap.operators.lookups import STATUSES
+from rollgap.operators.membership import without_keys
 from rollgap.operators.nearest import nearest
 from rollgap.operators.ordering import top_per_key, with_rank_by_count
 from rollgap.operators.turfs import split_into_turfs
@@ -138,7 +139,7 @@ def single_family_homes(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings)
     homes = run.unregistered_homes
     with_units = run.valid_addresses.where("oa_unit != ''").select("oa_street_address").distinct()
-    single = homes.join(with_units, "oa_street_address", "left_anti")
+    single = without_keys(homes, materialize(with_units))
     return single.select(*_TAGGED_HOME, "oa_street_address", "oa_lon", "oa_lat")
 
 

@@ -319,7 +319,8 @@ class Run(Stages):
     def unregistered_homes(self) -> DataFrame:
         """The eligible homes, once per precinct that holds them strictly inside."""
         eligible, precincts = self.need("eligible_homes", "precinct_index")
-        return precincts.join(eligible, "x", "y", include_border=False)
+        short, restore = abridge_keyed(eligible)
+        return restore(precincts.join(short, "x", "y", include_border=False))
 
     def outcomes(self, rows: DataFrame, *earlier: tuple[str, str]) -> DataFrame:
         """Add the ``outcome`` of the rows that are clean addresses or in ``earlier`` stages; see ``_ENDINGS``."""

@@ -15,3 +15,11 @@ def test_addresses_are_shuffled_once_for_mask_and_status(spark, either_join):
     judged = with_delivery_status(mask_near_voters(addresses, with_metres(addresses.where("row_id = 1")), 10), cache)
     assert len(shuffles_with(judged, "oa_lon")) == 1
     assert rows_of(judged, "row_id", "join_mask", "status_fault") == [(1, 1, None), *[(2, 0, "vacant")] * 2]
+
+
+@without_broadcasts
+def test_addresses_are_shuffled_without_their_metres(spark, either_join):
+    addresses = frame(spark, "oa_street_address string, oa_lon double, oa_lat double", [("1 OAK ST", -97.5, 30.25)])
+    masked = mask_near_voters(addresses, with_metres(addresses), 10)
+    assert not shuffles_with(masked, "oa_lon", "x")
+    assert rows_of(masked, "x", "y") == rows_of(with_metres(addresses), "x", "y")

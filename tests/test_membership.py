@@ -1,7 +1,7 @@
 import pytest
 
 from rollgap.operators import membership
-from tests.shuffles import shuffles_with
+from tests.shuffles import shuffles_with, without_broadcasts
 from tests.tables import frame, rows_of
 
 IDS = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
@@ -35,3 +35,11 @@ def test_labels_travel_as_bitmaps_and_the_first_one_counts(spark):
     found = membership.with_first_label(ids(spark, [None, -2, -1, 0, 63, 63, 9000]), labelled, "id", "label", "place")
     assert max(shuffle.n_rows for shuffle in shuffles_with(found)) < 200
     assert rows_of(found) == [(None, None), (-2, "z"), (-1, None), (0, "z"), (63, "a"), (63, "a"), (9000, None)]
+
+
+@without_broadcasts
+def test_rows_that_no_key_removes_are_not_shuffled(spark, either_join):
+    rows, unwanted = ids(spark, [None, *range(1000)]).selectExpr("-id AS load", "id"), ids(spark, [None, 3, 3, 7])
+    kept = membership.without_keys(rows, unwanted)
+    assert sum(shuffle.n_rows for shuffle in shuffles_with(kept, "load")) < 10
+    assert rows_of(kept) == rows_of(rows.join(unwanted, "id", "left_anti"), "load", "id")
